@@ -1,0 +1,7 @@
+"""Reader and writer options that every source and sink shares."""
+
+# Nothing here waits for a _SUCCESS file, so no write pays for one.
+NO_SUCCESS_MARKER = {"mapreduce.fileoutputcommitter.marksuccessfuljobs": "false"}
+
+# By default a file stream silently skips files that are a week older than the newest one it has seen.
+ANY_FILE_AGE = {"maxFileAge": "36500d"}
