@@ -1,8 +1,11 @@
 """Expressions over the raw text of a log line."""
 
+from functools import reduce
+from operator import getitem
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
-from pyspark.sql.types import BooleanType, DataType, IntegralType, StructField, StructType, VariantType
+from pyspark.sql.types import BooleanType, IntegralType, StructField, StructType, VariantType
 
 # A string literal as the JSON reader accepts it, in either kind of quotes. The quantifiers are possessive, so
 # matching takes linear time and no stack, however long the line.
@@ -15,27 +18,14 @@ def record_id() -> Column:
     return F.sha2(F.concat_ws("||", "source_file", "raw_payload"), 256)
 
 
-def deferred_type(data_type: DataType) -> DataType:
-    """The type to hand to `from_json` so that `strict_value` can decide on integers and booleans afterwards.
-
-    Read directly, a mistyped value leaves an earlier value of the same key in place. Read as a variant, the last
-    value of a key always wins.
-    """
-    if isinstance(data_type, StructType):
-        return StructType([StructField(field.name, deferred_type(field.dataType)) for field in data_type])
-    return VariantType() if isinstance(data_type, (IntegralType, BooleanType)) else data_type
-
-
-def strict_value(value: Column, data_type: DataType) -> Column:
-    """A value read as `deferred_type(data_type)`, or null if it was written as anything else: "45" and 45.0 are
-    no integers."""
-    if isinstance(data_type, StructType):
-        fields = [strict_value(value[field.name], field.dataType).alias(field.name) for field in data_type]
-        return F.when(value.isNotNull(), F.struct(*fields))
-    if isinstance(data_type, (IntegralType, BooleanType)):
-        written_as = "BOOLEAN" if isinstance(data_type, BooleanType) else "BIGINT"
-        return F.when(F.schema_of_variant(value) == written_as, value.try_cast(data_type))
-    return value
+def last_value_has_type(payload: Column, path: str, data_type: IntegralType | BooleanType) -> Column:
+    """Whether the last value that the payload gives for the dotted path is written as an integer, or a boolean, that
+    fits `data_type`. "45" and 45.0 are not."""
+    fields = path.split(".")
+    schema = reduce(lambda inner, name: StructType([StructField(name, inner)]), reversed(fields), VariantType())
+    value = reduce(getitem, fields, F.from_json(payload, schema))
+    written_as = "BOOLEAN" if isinstance(data_type, BooleanType) else "BIGINT"
+    return (F.schema_of_variant(value) == written_as) & value.try_cast(data_type).isNotNull()
 
 
 def key_types(payload: Column) -> Column:

@@ -15,6 +15,7 @@ class OnMatch(Enum):
 
     REPLACE = "replace the stored row, even with an older one"
     KEEP_LATEST = "replace the stored row only with a strictly later one"
+    KEEP_STORED = "keep the stored row, and of a new record the row first seen"
 
 
 def first_per_key(rows: DataFrame, key: Sequence[str], order: Sequence[Column | str], *extras: Column) -> DataFrame:
@@ -33,11 +34,6 @@ def latest_records(records: DataFrame) -> DataFrame:
     return first_per_key(records, ["record_id"], [latest_first("ingested_at"), "source_file"])
 
 
-def earliest_records(records: DataFrame) -> DataFrame:
-    """One row per `record_id`: the first ingested, then that of the smallest file name."""
-    return first_per_key(records, ["record_id"], ["ingested_at", "source_file"])
-
-
 def distinct_records(bronze: DataFrame) -> DataFrame:
     """The last ingested bronze row of each record, with the time it was first seen and its number of copies."""
     return first_per_key(
@@ -49,17 +45,25 @@ def distinct_records(bronze: DataFrame) -> DataFrame:
     )
 
 
-def merge_records(stored: DataFrame, incoming: DataFrame, on_match: OnMatch = OnMatch.REPLACE) -> DataFrame:
-    """`stored` after an upsert of `incoming`, one row per `record_id`; `is_new` marks the inserted records.
+def merge_records(
+    stored: DataFrame, incoming: DataFrame, on_match: OnMatch = OnMatch.REPLACE, apart_by: Sequence[str] = ()
+) -> DataFrame:
+    """`stored` after an upsert of `incoming`: one row per `record_id` (and value of `apart_by`), with `is_new` for
+    the inserted ones and `copies`, the number of incoming rows it stands for.
 
-    `incoming` may repeat a record. Deduplicating it and matching it with the stored rows share a single shuffle.
+    Deduplicating `incoming` and matching it with the stored rows share a single shuffle.
     """
-    both = stored.withColumn("was_stored", F.lit(True)).unionByName(incoming.withColumn("was_stored", F.lit(False)))
+    both = incoming.withColumn("was_stored", F.lit(False)).unionByName(
+        stored.withColumn("was_stored", F.lit(True)), allowMissingColumns=True
+    )
+    is_incoming = ~F.col("was_stored")
     order = {
         OnMatch.REPLACE: ["was_stored", latest_first("ingested_at"), "source_file"],
-        OnMatch.KEEP_LATEST: [latest_first("ingested_at"), ~F.col("was_stored"), "source_file"],
+        OnMatch.KEEP_LATEST: [latest_first("ingested_at"), is_incoming, "source_file"],
+        OnMatch.KEEP_STORED: [is_incoming, "ingested_at", "source_file"],
     }[on_match]
-    return first_per_key(both, ["record_id"], order, (~F.max("was_stored")).alias("is_new")).drop("was_stored")
+    tallies = [F.every(is_incoming).alias("is_new"), F.count_if(is_incoming).alias("copies")]
+    return first_per_key(both, ["record_id", *apart_by], order, *tallies).drop("was_stored")
 
 
 def merge_changes(stored: DataFrame, incoming: DataFrame) -> DataFrame:

@@ -2,9 +2,14 @@
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import BooleanType, DataType, IntegralType
 
-from logsmelt.functions.payload import deferred_type, record_id, strict_value
+from logsmelt.functions.payload import last_value_has_type, record_id
 from logsmelt.log_format import AGENT_LOG_FORMAT, PayloadFormat
+from logsmelt.schemas import STRING, extended
+
+# The field in which the JSON reader notes that some part of a line did not fit the schema.
+_FAULT = "_faulty_line"
 
 
 def with_column_once(rows: DataFrame, name: str, costly: Column) -> DataFrame:
@@ -16,18 +21,36 @@ def with_column_once(rows: DataFrame, name: str, costly: Column) -> DataFrame:
     return rows.withColumn(name, F.explode(F.array(costly)))
 
 
+def spread(scan: DataFrame) -> DataFrame:
+    """Share a file scan among all cores if it has too few splits to occupy half of them; a large scan is left as is.
+
+    Logs compress so well that one small file can hold seconds of parsing. Only give this a plain or filtered scan,
+    whose rows come in the same order every time.
+    """
+    cores = scan.sparkSession.sparkContext.defaultParallelism
+    has_few_splits = 0 < 2 * scan.rdd.getNumPartitions() < cores
+    return scan.repartition(cores, F.monotonically_increasing_id()) if has_few_splits else scan
+
+
 def read_fields(lines: DataFrame, payload_format: PayloadFormat = AGENT_LOG_FORMAT) -> DataFrame:
     """Put the format's columns, read from `raw_payload`, in front of the existing ones.
 
     No row is dropped. A field that is missing or mistyped is null while the others stay; a line that is no JSON
     object has only nulls. Keys are case-sensitive, and of a repeated key the last counts.
     """
-    parsed = with_column_once(lines, "payload", F.from_json("raw_payload", deferred_type(payload_format.schema)))
-    fields = [
-        strict_value(F.col(f"payload.{path}"), payload_format.column_type(column)).alias(column)
-        for column, path in payload_format.columns.items()
-    ]
-    return parsed.select(*fields, *lines.columns)
+    schema = extended(payload_format.schema, **{_FAULT: STRING})
+    payload = F.from_json("raw_payload", schema, {"columnNameOfCorruptRecord": _FAULT})
+    fields = [_field(path, payload_format.column_type(name)).alias(name) for name, path in payload_format.columns.items()]
+    return with_column_once(lines, "payload", payload).select(*fields, *lines.columns)
+
+
+def _field(path: str, data_type: DataType) -> Column:
+    value = F.col(f"payload.{path}")
+    if not isinstance(data_type, (IntegralType, BooleanType)):
+        return value
+    # A mistyped value leaves an earlier value of the same key in place. Only lines with a fault need a second look.
+    is_certain = F.col(f"payload.{_FAULT}").isNull() | value.isNull()
+    return F.when(is_certain, value).when(last_value_has_type(F.col("raw_payload"), path, data_type), value)
 
 
 def parse_payloads(bronze: DataFrame, payload_format: PayloadFormat = AGENT_LOG_FORMAT) -> DataFrame:

@@ -4,11 +4,13 @@ from collections.abc import Mapping, Sequence
 from dataclasses import dataclass
 from functools import reduce
 from operator import and_
+from typing import NamedTuple
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from logsmelt.functions.numbers import share
+from logsmelt.functions.times import utc_now
 
 # Rule name -> condition that a good row meets, as a Column or as SQL text.
 Rules = Mapping[str, Column | str]
@@ -73,6 +75,17 @@ def tag_failures(rows: DataFrame, rules: Rules) -> DataFrame:
     return rows.withColumns({"dq_failed_rules": F.concat(none, *failures), "is_valid": passes_all(rules)})
 
 
+class Split(NamedTuple):
+    valid: DataFrame
+    rejected: DataFrame
+
+
+def split_rows(rows: DataFrame, rules: Rules) -> Split:
+    """Each row on exactly one side. Rejected rows gain `dq_failed_rules` and `quarantined_at`."""
+    rejected = tag_failures(rows, rules).where("NOT is_valid").drop("is_valid")
+    return Split(rows.where(passes_all(rules)), rejected.withColumn("quarantined_at", utc_now()))
+
+
 def failure_column(rule_name: str) -> str:
     return f"{rule_name}_failures"
 

@@ -11,6 +11,7 @@ from logsmelt.lake import Lake
 from logsmelt.sources import landing
 from logsmelt.sources.scratch import staged
 from logsmelt.sources.table import Bookmarks, Table
+from logsmelt.sources.writes import append, overwrite_partitions
 
 logger = logging.getLogger(__name__)
 
@@ -18,7 +19,7 @@ logger = logging.getLogger(__name__)
 def append_lines(lake: Lake, lines: DataFrame, bookmarks: Bookmarks | None = None) -> int:
     """Stamp lines with the time of this run and the name of the feed, and append them. Returns their number."""
     stamps = [utc_now().alias("ingested_at"), F.lit(lake.config.source_system).alias("source_system")]
-    written = lake.bronze.append(lines.select("raw_payload", "source_file", *stamps), bookmarks)
+    written = append(lake.bronze, lines.select("raw_payload", "source_file", *stamps), bookmarks)
     logger.info("Appended %d lines to %s", written, lake.config.bronze_table)
     return written
 
@@ -50,4 +51,4 @@ def by_date_table(lake: Lake) -> Table:
 
 def store_by_date(lake: Lake, bronze: DataFrame) -> None:
     """Store bronze rows under their ingest dates. The dates that occur are replaced; the others stay."""
-    by_date_table(lake).overwrite_partitions(bronze.withColumn("ingest_date", ingest_date()))
+    overwrite_partitions(by_date_table(lake), bronze.withColumn("ingest_date", ingest_date()))

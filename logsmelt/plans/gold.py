@@ -11,7 +11,7 @@ from logsmelt.lake import Lake
 from logsmelt.operators.performance import agent_performance
 from logsmelt.sources.scratch import staged
 from logsmelt.sources.table import Table
-from logsmelt.sources.writes import replace_rows
+from logsmelt.sources.writes import overwrite, overwrite_partitions, replace_rows
 
 logger = logging.getLogger(__name__)
 
@@ -22,7 +22,7 @@ def rebuild_gold(lake: Lake) -> int:
     """The gold job: recompute every agent from silver and replace the table. Returns the number of agents."""
     version = lake.silver.current()
     figures = agent_performance(lake.silver.read(version)).withColumn("computed_at", utc_now())
-    agents = lake.gold.overwrite(figures, {_SILVER_VERSION: version.number})
+    agents = overwrite(lake.gold, figures, {_SILVER_VERSION: version.number})
     logger.info("Stored %d agents in %s", agents, lake.config.gold_table)
     return agents
 
@@ -65,4 +65,4 @@ def daily_table(lake: Lake) -> Table:
 def store_daily_gold(lake: Lake, silver: DataFrame) -> None:
     """Recompute the dates that occur in `silver`, which must hold all runs of those dates. Other dates stay."""
     figures = agent_performance(silver.withColumn("ingest_date", ingest_date()), ["agent_id", "ingest_date"])
-    daily_table(lake).overwrite_partitions(figures.withColumn("computed_at", utc_now()))
+    overwrite_partitions(daily_table(lake), figures.withColumn("computed_at", utc_now()))

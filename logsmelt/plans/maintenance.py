@@ -15,7 +15,7 @@ from logsmelt.lake import Lake
 from logsmelt.operators.quality import passes_all
 from logsmelt.operators.repair import repair_records
 from logsmelt.sources.scratch import materialize, staged
-from logsmelt.sources.table import Table, Version
+from logsmelt.sources.table import REWRITTEN, Table, Version
 from logsmelt.sources.writes import delete_rows, upsert_records
 
 logger = logging.getLogger(__name__)
@@ -36,7 +36,8 @@ def compact(table: Table, order: Sequence[str] = SILVER_ORDER, target_file_bytes
     """Rewrite a table into files near the target size, sorted so that filters on `order` skip most of them."""
     files_before = table.file_count()
     wanted_files = max(math.ceil(table.current().size / target_file_bytes), 1)
-    table.rewrite("compact", lambda rows: rows.repartitionByRange(wanted_files, *order).sortWithinPartitions(*order))
+    with table.draft("compact") as draft:
+        draft.write(draft.take_out().repartitionByRange(wanted_files, *order).sortWithinPartitions(*order), REWRITTEN)
     result = Compaction(files_before, table.file_count())
     logger.info("Compacted %s from %d files to %d", table.folder.name, result.files_before, result.files_after)
     return result

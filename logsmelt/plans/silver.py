@@ -2,21 +2,21 @@
 
 import logging
 from collections.abc import Callable
-from contextlib import AbstractContextManager
 from dataclasses import asdict
 from datetime import date
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame, Observation
+from pyspark.sql import functions as F
 
 from logsmelt import schemas
+from logsmelt.functions.payload import record_id
 from logsmelt.functions.times import ingested_between
 from logsmelt.lake import Lake
-from logsmelt.operators.merge import OnMatch, latest_records
-from logsmelt.operators.parse import parse_payloads
-from logsmelt.operators.quality import QualityCounts
-from logsmelt.plans.validation import CheckedRows, check_rows
-from logsmelt.sources.table import Bookmarks, Version
-from logsmelt.sources.writes import insert_unseen_records, replace_rows, upsert_records
+from logsmelt.operators.merge import OnMatch, merge_records
+from logsmelt.operators.parse import read_fields, spread
+from logsmelt.operators.quality import QualityCounts, passes_all, split_rows
+from logsmelt.sources.table import NEW, REWRITTEN, SET_ASIDE, Bookmarks, Draft, Version
+from logsmelt.sources.writes import replace_rows
 
 logger = logging.getLogger(__name__)
 
@@ -24,39 +24,60 @@ _CLEANED_VERSION = "cleaned bronze version"
 _CLEANED_COUNTS = "cleaned bronze rows"
 
 
-def check_bronze(lake: Lake, bronze: DataFrame) -> AbstractContextManager[CheckedRows]:
-    """Parse bronze rows and check them against the lake's rules."""
-    return check_rows(parse_payloads(bronze, lake.config.payload_format), lake.config.rules, lake.spark)
+def merge_bronze(
+    lake: Lake, draft: Draft, bronze: DataFrame, on_match: OnMatch, hold_back: Column | None = None
+) -> QualityCounts:
+    """Merge the valid records among bronze rows into a draft of silver, and set aside one row of each other record.
 
-
-def quarantine_rejected(lake: Lake, checked: CheckedRows, bookmarks: Bookmarks | None = None) -> None:
-    """Store each rejected record once, in place of whatever the quarantine held for it."""
-    rejected = checked.rejected.select(*schemas.QUARANTINE.names)
-    replace_rows(lake.quarantine, rejected.select("record_id").distinct(), latest_records(rejected), bookmarks)
-
-
-def clean_bronze(lake: Lake, *, recheck_all: bool = False, after_quarantine: Callable[[], None] | None = None) -> QualityCounts:
+    All of that takes one parse, one shuffle and one write. Rows for which `hold_back` is true are set aside and
+    counted like invalid ones. The counts are taken by the writing tasks, which Spark counts once even after a retry.
+    """
+    keyed = bronze.withColumn("record_id", record_id())
+    admitted = passes_all(lake.config.rules) if hold_back is None else passes_all(lake.config.rules) & ~hold_back
+    records = read_fields(keyed, lake.config.payload_format).select(*lake.silver.schema.names, admitted.alias("admitted"))
+    draft.check_schema(records.drop("admitted"))
+
+    insert_only = on_match is OnMatch.KEEP_STORED
+    keys = keyed.select("record_id")
+    stored = draft.look_up(keys).select("record_id") if insert_only else draft.take_out(keys)
+    observation = Observation()
+    merged = merge_records(stored.withColumn("admitted", F.lit(True)), records, on_match, ["admitted"]).observe(
+        observation,
+        F.expr("zeroifnull(sum(copies)) AS total"),
+        F.expr("zeroifnull(sum(IF(admitted, 0, copies))) AS invalid"),
+    )
+    origin = F.when(~F.col("admitted"), SET_ASIDE).when(F.col("is_new"), NEW).otherwise(REWRITTEN)
+    draft.write_mixed(merged.where("is_new") if insert_only else merged, origin, "admitted", "is_new", "copies")
+    return QualityCounts(**observation.get)
+
+
+def quarantine_invalid(lake: Lake, records: DataFrame, bookmarks: Bookmarks | None = None) -> None:
+    """Store the invalid ones among distinct records, each in place of whatever the quarantine held for it."""
+    rejected = split_rows(records, lake.config.rules).rejected.select(*schemas.QUARANTINE.names)
+    replace_rows(lake.quarantine, rejected.select("record_id"), rejected, bookmarks)
+
+
+def clean_bronze(
+    lake: Lake, *, recheck_all: bool = False, after_quarantine: Callable[[], None] = lambda: None
+) -> QualityCounts:
     """The silver job: check bronze, quarantine the invalid records, apply the gate and upsert the valid ones.
 
     The gate and the returned counts cover all of bronze. If it trips, `QualityGateError` is raised and silver is
     untouched. Rows that an earlier successful run cleaned are not parsed again: their counts are remembered in
     silver. After a change of rules, pass `recheck_all`.
     """
-    version = lake.bronze.current()
+    version, scope = lake.bronze.current(), f"all of {lake.config.bronze_table}"
     pending, counts = (lake.bronze.read(version), QualityCounts()) if recheck_all else _uncleaned(lake, version)
-    scope = f"all of {lake.config.bronze_table}"
     if pending is None:
         counts.enforce(lake.config.max_quarantine_ratio, scope)
         return counts
-    with check_bronze(lake, pending) as checked:
-        counts += checked.counts
-        quarantine_rejected(lake, checked)
-        if after_quarantine:
-            after_quarantine()
+    with lake.silver.draft("upsert") as draft:
+        counts += merge_bronze(lake, draft, spread(pending), OnMatch.REPLACE)
+        logger.info("Checked %s, %s", scope, counts)
+        quarantine_invalid(lake, draft.set_aside())
+        after_quarantine()
         counts.enforce(lake.config.max_quarantine_ratio, scope)
-        progress = {_CLEANED_VERSION: version.number, _CLEANED_COUNTS: asdict(counts)}
-        upsert_records(lake.silver, checked.valid, OnMatch.REPLACE, progress)
-    logger.info("Cleaned %s, %s", scope, counts)
+        draft.bookmarks |= {_CLEANED_VERSION: version.number, _CLEANED_COUNTS: asdict(counts)}
     return counts
 
 
@@ -74,31 +95,32 @@ def _uncleaned(lake: Lake, version: Version) -> tuple[DataFrame | None, QualityC
 
 
 def load_ungated(lake: Lake, bronze: DataFrame, on_match: OnMatch = OnMatch.REPLACE) -> QualityCounts:
-    """Quarantine the invalid and upsert the valid among the given bronze rows, whatever their ratio."""
-    with check_bronze(lake, bronze) as checked:
-        quarantine_rejected(lake, checked)
-        upsert_records(lake.silver, checked.valid, on_match)
-        return checked.counts
+    """Quarantine the invalid and merge the valid among the given bronze rows, whatever their ratio."""
+    with lake.silver.draft("upsert") as draft:
+        counts = merge_bronze(lake, draft, bronze, on_match)
+        quarantine_invalid(lake, draft.set_aside())
+    logger.info("Loaded %s", counts)
+    return counts
 
 
 def backfill(lake: Lake, first_day: date, last_day: date) -> QualityCounts:
     """Replay a range of ingest dates, both included. No record moves back in time, so any replay is harmless."""
     if first_day > last_day:
         raise ValueError(f"The range ends on {last_day}, before it starts on {first_day}")
-    return load_ungated(lake, lake.bronze.read().where(ingested_between(first_day, last_day)), OnMatch.KEEP_LATEST)
+    in_range = lake.bronze.read().where(ingested_between(first_day, last_day))
+    return load_ungated(lake, spread(in_range), OnMatch.KEEP_LATEST)
 
 
 def insert_unseen(lake: Lake) -> QualityCounts:
     """Add the records that silver lacks, with their first-seen times. No stored silver file is rewritten."""
-    with check_bronze(lake, lake.bronze.read()) as checked:
-        quarantine_rejected(lake, checked)
-        logger.info("Added %d records to %s", insert_unseen_records(lake.silver, checked.valid), lake.config.silver_table)
-        return checked.counts
+    return load_ungated(lake, spread(lake.bronze.read()), OnMatch.KEEP_STORED)
 
 
 def rebuild(lake: Lake) -> QualityCounts:
     """Replace silver, and its schema, with what the lake's payload format reads from all of bronze. No gate applies."""
-    with check_bronze(lake, lake.bronze.read()) as checked:
-        quarantine_rejected(lake, checked)
-        lake.silver.overwrite(latest_records(checked.valid))
-        return checked.counts
+    with lake.silver.draft("rebuild") as draft:
+        draft.start_empty()
+        counts = merge_bronze(lake, draft, spread(lake.bronze.read()), OnMatch.REPLACE)
+        quarantine_invalid(lake, draft.set_aside())
+    logger.info("Rebuilt %s from %s", lake.config.silver_table, counts)
+    return counts

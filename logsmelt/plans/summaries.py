@@ -7,6 +7,7 @@ from logsmelt.lake import Lake
 from logsmelt.operators.sketches import daily_agent_summaries, daily_latency_summaries
 from logsmelt.schemas import DATE, INT, LONG, STRING, schema_of
 from logsmelt.sources.table import Table
+from logsmelt.sources.writes import overwrite_partitions
 
 LATENCY_SUMMARIES = schema_of(agent_id=STRING, ingest_date=DATE, buckets=MapType(INT, LONG))
 AGENT_SUMMARIES = schema_of(ingest_date=DATE, runs=LONG, agents=BinaryType())
@@ -22,9 +23,9 @@ def agent_summaries_table(lake: Lake) -> Table:
 
 def store_latency_summaries(lake: Lake, silver: DataFrame) -> None:
     """Summarise the dates that occur in `silver`, which must hold all runs of those dates. Other dates stay."""
-    latency_summaries_table(lake).overwrite_partitions(daily_latency_summaries(silver))
+    overwrite_partitions(latency_summaries_table(lake), daily_latency_summaries(silver))
 
 
 def store_agent_summaries(lake: Lake, silver: DataFrame) -> None:
     """Like `store_latency_summaries`, for the sketches of distinct agents."""
-    agent_summaries_table(lake).overwrite_partitions(daily_agent_summaries(silver))
+    overwrite_partitions(agent_summaries_table(lake), daily_agent_summaries(silver))

@@ -1,69 +1,42 @@
 """Guard any table: check rows against named rules, and batches against the declared schema."""
 
 import logging
-from collections.abc import Iterator, Mapping
-from contextlib import contextmanager
-from dataclasses import dataclass
+from collections.abc import Mapping
 from functools import reduce
 
-from pyspark.sql import DataFrame, Observation, SparkSession
+from pyspark.sql import DataFrame, Observation
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, StructType
 
-from logsmelt.functions.times import utc_now
-from logsmelt.operators.quality import QualityCounts, Rules, tag_failures
+from logsmelt.operators.quality import QualityCounts, Rules, passes_all, split_rows
 from logsmelt.schemas import STRING, TIMESTAMP, extended
-from logsmelt.sources.scratch import staged
-from logsmelt.sources.table import SchemaMismatchError, Table
+from logsmelt.sources.table import NEW, SET_ASIDE, SchemaMismatchError, Table
+from logsmelt.sources.writes import append, overwrite
 
 logger = logging.getLogger(__name__)
 
 
-@dataclass(frozen=True)
-class CheckedRows:
-    """Rows after their quality check. Each is in exactly one of `valid` and `rejected`."""
-
-    tagged: DataFrame
-    counts: QualityCounts
-
-    @property
-    def valid(self) -> DataFrame:
-        return self.tagged.where("is_valid").drop("is_valid", "dq_failed_rules")
-
-    @property
-    def rejected(self) -> DataFrame:
-        """The failing rows with `dq_failed_rules` and `quarantined_at`."""
-        return self.tagged.where("NOT is_valid").drop("is_valid").withColumn("quarantined_at", utc_now())
-
-
-@contextmanager
-def check_rows(rows: DataFrame, rules: Rules, spark: SparkSession | None = None) -> Iterator[CheckedRows]:
-    """Evaluate `rows` and the rules exactly once, and hold the result in shared scratch space during the block.
-
-    The counts are taken by the tasks that write that result. Spark counts each of those once, also after a retry.
-    """
-    observation = Observation()
-    tagged = tag_failures(rows, rules).observe(
-        observation, F.count("*").alias("total"), F.count_if(~F.col("is_valid")).alias("invalid")
-    )
-    with staged(tagged, spark) as stored:
-        counts = QualityCounts(**observation.get)
-        logger.info("Checked %s", counts)
-        yield CheckedRows(stored, counts)
-
-
 def quarantine_schema(schema: StructType) -> StructType:
     """The schema of the quarantine for a table of the given schema."""
     return extended(schema, dq_failed_rules=ArrayType(STRING), quarantined_at=TIMESTAMP)
 
 
 def split_by_quality(rows: DataFrame, rules: Rules, threshold: float, clean: Table, quarantine: Table) -> QualityCounts:
-    """Replace `quarantine` with the failing rows and then, unless the gate trips, `clean` with the passing ones."""
-    with check_rows(rows, rules) as checked:
-        quarantine.overwrite(checked.rejected)
-        checked.counts.enforce(threshold, clean.folder.name)
-        clean.overwrite(checked.valid)
-        return checked.counts
+    """Replace `quarantine` with the failing rows and then, unless the gate trips, `clean` with the passing ones.
+
+    `rows` is read once: the same pass writes the passing rows, sets the others aside and counts both.
+    """
+    is_valid, observation = F.col("is_valid"), Observation()
+    checked = rows.withColumn("is_valid", passes_all(rules)).observe(
+        observation, F.count("*").alias("total"), F.count_if(~is_valid).alias("invalid")
+    )
+    with clean.draft("overwrite") as draft:
+        draft.start_empty()
+        draft.write_mixed(checked, F.when(is_valid, NEW).otherwise(SET_ASIDE), "is_valid")
+        overwrite(quarantine, split_rows(draft.set_aside(), rules).rejected)
+        counts = QualityCounts(**observation.get)
+        counts.enforce(threshold, clean.folder.name)
+    return counts
 
 
 def append_batches(table: Table, batches: Mapping[str, DataFrame]) -> DataFrame:
@@ -75,7 +48,7 @@ def append_batches(table: Table, batches: Mapping[str, DataFrame]) -> DataFrame:
     for attempt, (name, batch) in enumerate(batches.items(), start=1):
         offending_column = None
         try:
-            table.append(batch)
+            append(table, batch)
         except SchemaMismatchError as refusal:
             logger.warning("Refused batch '%s'. %s", name, refusal)
             offending_column = refusal.column

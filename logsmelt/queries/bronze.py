@@ -8,7 +8,7 @@ from logsmelt.operators.merge import distinct_records
 from logsmelt.plans.bronze import by_date_table, ingest_all_files, store_by_date
 from logsmelt.queries.sandbox import sandbox_lake
 from logsmelt.reports.audit import control_totals
-from logsmelt.sources.extract import BRONZE, LANDING_LINES, read
+from logsmelt.sources.extract import BRONZE, LANDING_LINES, read, read_for_parsing
 
 
 def bronze_ingest(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -30,9 +30,9 @@ def bronze_partition_by_date(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def parse_payloads(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each bronze row with its typed fields and its record key. What cannot be read is null; no row is dropped."""
-    return parse.parse_payloads(read(spark, data_dir, BRONZE))
+    return parse.parse_payloads(read_for_parsing(spark, data_dir))
 
 
 def dedupe_records(spark: SparkSession, data_dir: str) -> DataFrame:
     """Bronze with one row per record, however often a line was repeated or its file read again."""
-    return distinct_records(read(spark, data_dir, BRONZE))
+    return distinct_records(read_for_parsing(spark, data_dir))

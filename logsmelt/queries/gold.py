@@ -8,7 +8,7 @@ from logsmelt.operators.sketches import active_agents, weekly_latency
 from logsmelt.plans import gold, summaries
 from logsmelt.plans.silver import load_ungated
 from logsmelt.queries.sandbox import sandbox_lake
-from logsmelt.sources.extract import BRONZE, SILVER, read
+from logsmelt.sources.extract import SILVER, read, read_for_parsing
 
 
 def gold_agent_performance(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -23,7 +23,7 @@ def gold_incremental_refresh(spark: SparkSession, data_dir: str) -> DataFrame:
     lake = sandbox_lake(spark, data_dir, SILVER)
     gold.rebuild_gold(lake)
     previous = lake.gold.read().select("agent_id", F.col("total_runs").alias("previous_runs"))
-    load_ungated(lake, read(spark, data_dir, BRONZE))
+    load_ungated(lake, read_for_parsing(spark, data_dir))
     gold.refresh_gold(lake)
     return lake.gold.read().drop("computed_at").join(previous, "agent_id", "left").fillna(0, "previous_runs")
 

@@ -10,7 +10,7 @@ from logsmelt.operators.quality import Rules, passes_all, tag_failures
 from logsmelt.plans.validation import quarantine_schema, split_by_quality
 from logsmelt.queries.sandbox import reporting_gate_failure, sandbox_lake
 from logsmelt.reports import payloads, quality, quarantine
-from logsmelt.sources.extract import BRONZE, QUARANTINE, SILVER, read
+from logsmelt.sources.extract import BRONZE, QUARANTINE, SILVER, read, read_for_parsing
 
 # A proposed change: allow cancelled runs, but refuse padded names and runs of over ten minutes.
 CANDIDATE_RULES = {
@@ -30,24 +30,24 @@ ORDER_RULES = {
 
 def quality_tag_failures(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every bronze row with the names of the rules it fails."""
-    return tag_failures(parse_payloads(read(spark, data_dir, BRONZE)), AGENT_LOG_RULES).select(
+    return tag_failures(parse_payloads(read_for_parsing(spark, data_dir)), AGENT_LOG_RULES).select(
         "record_id", "ingested_at", "agent_id", "execution_status", "duration_ms", "dq_failed_rules", "is_valid"
     )
 
 
 def quality_report(spark: SparkSession, data_dir: str) -> DataFrame:
     """Bronze in one row: totals, failures per rule, the quarantine ratio and the gate's verdict."""
-    return quality.overall_quality(read(spark, data_dir, BRONZE))
+    return quality.overall_quality(read_for_parsing(spark, data_dir))
 
 
 def quality_by_file(spark: SparkSession, data_dir: str) -> DataFrame:
     """The gate applied to each load of each file, so that a broken file cannot hide among clean ones."""
-    return quality.quality_by_load(read(spark, data_dir, BRONZE))
+    return quality.quality_by_load(read_for_parsing(spark, data_dir))
 
 
 def quality_daily_trend(spark: SparkSession, data_dir: str) -> DataFrame:
     """The quarantine ratio by day, marking the bad days that a gate over all of bronze lets through."""
-    return quality.quality_by_day(read(spark, data_dir, BRONZE))
+    return quality.quality_by_day(read_for_parsing(spark, data_dir))
 
 
 def approx_gate_precheck(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -59,17 +59,17 @@ def rule_change_impact(
     spark: SparkSession, data_dir: str, current: Rules = AGENT_LOG_RULES, candidate: Rules = CANDIDATE_RULES
 ) -> DataFrame:
     """Per feed, how many bronze rows would switch sides under the candidate rules."""
-    return quality.compare_rules(read(spark, data_dir, BRONZE), current, candidate)
+    return quality.compare_rules(read_for_parsing(spark, data_dir), current, candidate)
 
 
 def payload_defect_diagnosis(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per feed, the root causes of its invalid lines."""
-    return payloads.diagnose_defects(read(spark, data_dir, BRONZE))
+    return payloads.diagnose_defects(read_for_parsing(spark, data_dir))
 
 
 def payload_schema_drift(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every payload key and value type seen, since when, and whether the declared schema expects it."""
-    return payloads.schema_drift(read(spark, data_dir, BRONZE))
+    return payloads.schema_drift(read_for_parsing(spark, data_dir))
 
 
 def quarantine_reason_summary(spark: SparkSession, data_dir: str) -> DataFrame:

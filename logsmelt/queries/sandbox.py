@@ -12,6 +12,7 @@ from logsmelt.operators.quality import QualityGateError
 from logsmelt.sources import extract
 from logsmelt.sources.landing import write_files
 from logsmelt.sources.scratch import scratch_folder
+from logsmelt.sources.writes import adopt
 
 logger = logging.getLogger(__name__)
 
@@ -32,7 +33,7 @@ def sandbox_lake(spark: SparkSession, data_dir: str, *tables: str, **settings) -
         if name == extract.LANDING_LINES:
             write_files(extract.read(spark, data_dir, name), lake.landing)
         else:
-            stored[name].adopt(extract.dataset_path(data_dir, name))
+            adopt(stored[name], extract.dataset_path(data_dir, name))
     return lake
 
 

@@ -10,12 +10,13 @@ from logsmelt.functions.times import ingest_date, utc_timestamp
 from logsmelt.lake import Lake
 from logsmelt.log_format import AGENT_LOG_RULES, WIDE_AGENT_LOG_FORMAT
 from logsmelt.operators.merge import merge_changes
-from logsmelt.operators.parse import parse_payloads
+from logsmelt.operators.parse import parse_payloads, spread
 from logsmelt.operators.quality import passes_all
 from logsmelt.plans import maintenance, silver
 from logsmelt.queries.sandbox import reporting_gate_failure, sandbox_lake
 from logsmelt.reports.audit import control_totals
-from logsmelt.sources.extract import BRONZE, QUARANTINE, SILVER, read
+from logsmelt.sources.extract import BRONZE, QUARANTINE, SILVER, read, read_for_parsing
+from logsmelt.sources.writes import adopt, create, restore
 
 
 def silver_clean(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -35,16 +36,16 @@ def silver_first_load(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def silver_quarantine_write(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Store bronze's rejected records, once each, in the existing quarantine; returns it without `quarantined_at`."""
-    lake = sandbox_lake(spark, data_dir, QUARANTINE)
-    with silver.check_bronze(lake, read(spark, data_dir, BRONZE)) as checked:
-        silver.quarantine_rejected(lake, checked)
+    """Run the silver job and return its other output: the quarantine, with each new reject once and no stamp."""
+    lake = sandbox_lake(spark, data_dir, BRONZE, QUARANTINE)
+    with reporting_gate_failure():
+        silver.clean_bronze(lake)
     return lake.quarantine.read().drop("quarantined_at")
 
 
 def silver_merge_changes(spark: SparkSession, data_dir: str) -> DataFrame:
     """What an upsert of bronze would do to silver, record by record. Nothing is written."""
-    valid = parse_payloads(read(spark, data_dir, BRONZE)).where(passes_all(AGENT_LOG_RULES))
+    valid = parse_payloads(read_for_parsing(spark, data_dir)).where(passes_all(AGENT_LOG_RULES))
     return merge_changes(read(spark, data_dir, SILVER), valid)
 
 
@@ -67,7 +68,7 @@ def silver_backfill_range(
 def silver_widen_schema(spark: SparkSession, data_dir: str) -> DataFrame:
     """Rebuild silver from bronze with the trace, error, token and cache fields as new columns; returns silver."""
     lake = sandbox_lake(spark, data_dir, BRONZE)
-    lake.silver.create()
+    create(lake.silver)
     widened = Lake(spark, replace(lake.config, payload_format=WIDE_AGENT_LOG_FORMAT))
     silver.rebuild(widened)
     return lake.silver.read()
@@ -77,10 +78,10 @@ def silver_version_history(spark: SparkSession, data_dir: str, second_load_from:
     """Upsert bronze in two loads and roll the second back; returns what each of the four versions holds."""
     lake = sandbox_lake(spark, data_dir, SILVER)
     bronze, is_early = read(spark, data_dir, BRONZE), F.col("ingested_at") < utc_timestamp(second_load_from)
-    silver.load_ungated(lake, bronze.where(is_early))
+    silver.load_ungated(lake, spread(bronze.where(is_early)))
     last_good = lake.silver.current()
-    silver.load_ungated(lake, bronze.where(~is_early))
-    lake.silver.restore(last_good.number)
+    silver.load_ungated(lake, spread(bronze.where(~is_early)))
+    restore(lake.silver, last_good.number)
     return maintenance.version_history(lake.silver)
 
 
@@ -91,7 +92,7 @@ def silver_compact_files(spark: SparkSession, data_dir: str) -> DataFrame:
     by_day = read(spark, data_dir, SILVER).withColumn("day", ingest_date()).hint("rebalance", "day")
     by_day.write.partitionBy("day").parquet(daily_files.path)
     if daily_files.children():
-        lake.silver.adopt(daily_files.path)
+        adopt(lake.silver, daily_files.path)
     maintenance.compact(lake.silver)
     return control_totals(lake.silver.read(), "agent_id", F.sum("duration_ms").alias("total_duration_ms"))
 

@@ -8,6 +8,8 @@ from contextlib import contextmanager
 
 from pyspark.sql import SparkSession
 
+_HIDDEN = ("_", ".")
+
 
 class Location:
     """A file or folder, with the few metadata operations that Spark's readers and writers do not offer.
@@ -22,9 +24,7 @@ class Location:
         self.path: str = self._file_system.makeQualified(given).toString()
 
     def __truediv__(self, name: str) -> "Location":
-        child = copy.copy(self)
-        child.path = f"{self.path.rstrip('/')}/{name}"
-        return child
+        return self._at(f"{self.path.rstrip('/')}/{name}")
 
     def __str__(self) -> str:
         return self.path
@@ -41,18 +41,17 @@ class Location:
 
     def children(self) -> list["Location"]:
         """The entries of this folder in name order, without those that Spark treats as hidden."""
-        names = sorted(status.getPath().getName() for status in self._file_system.listStatus(self._hadoop_path()))
-        return [self / name for name in names if not name.startswith(("_", "."))]
-
-    def files(self) -> list["Location"]:
-        """This file, or all files below this folder."""
-        if self._file_system.getFileStatus(self._hadoop_path()).isFile():
-            return [self]
-        return [file for child in self.children() for file in child.files()]
-
-    def size(self) -> int:
-        """The bytes in this file or below this folder."""
-        return self._file_system.getContentSummary(self._hadoop_path()).getLength()
+        names = sorted(status.getPath().getName() for status in self._list())
+        return [self / name for name in names if not name.startswith(_HIDDEN)]
+
+    def file_sizes(self) -> dict[str, int]:
+        """Path -> bytes for this file, or for each file below this folder that is not hidden."""
+        sizes = {}
+        for status in self._list():
+            entry = self._at(status.getPath().toString())
+            if not entry.name.startswith(_HIDDEN):
+                sizes |= entry.file_sizes() if status.isDirectory() else {entry.path: status.getLen()}
+        return sizes
 
     def read_text(self) -> str:
         stream = self._file_system.open(self._hadoop_path())
@@ -93,6 +92,15 @@ class Location:
         self._file_system.deleteOnExit(folder._hadoop_path())
         return folder
 
+    def _at(self, path: str) -> "Location":
+        other = copy.copy(self)
+        other.path = path
+        return other
+
+    def _list(self) -> list:
+        statuses = self._file_system.listStatus(self._hadoop_path())
+        return [statuses[index] for index in range(len(statuses))]
+
     def _hadoop_path(self):
         return self._new_path(self.path)
 

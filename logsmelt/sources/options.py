@@ -1,7 +1,12 @@
 """Reader and writer options that every source and sink shares."""
 
-# Nothing here waits for a _SUCCESS file, so no write pays for one.
-NO_SUCCESS_MARKER = {"mapreduce.fileoutputcommitter.marksuccessfuljobs": "false"}
+PARQUET_WRITE = {
+    # Nothing here waits for a _SUCCESS file, so no write pays for one.
+    "mapreduce.fileoutputcommitter.marksuccessfuljobs": "false",
+    # These values hardly repeat; Parquet would build a dictionary for them only to give it up.
+    "parquet.enable.dictionary#record_id": "false",
+    "parquet.enable.dictionary#raw_payload": "false",
+}
 
 # By default a file stream silently skips files that are a week older than the newest one it has seen.
 ANY_FILE_AGE = {"maxFileAge": "36500d"}

@@ -7,7 +7,7 @@ from contextlib import contextmanager
 from pyspark.sql import DataFrame, SparkSession
 
 from logsmelt.sources.location import Location, literal_pattern
-from logsmelt.sources.options import NO_SUCCESS_MARKER
+from logsmelt.sources.options import PARQUET_WRITE
 
 CHECKPOINT_DIR = "spark.checkpoint.dir"
 
@@ -45,5 +45,5 @@ def staged(rows: DataFrame, spark: SparkSession | None = None) -> Iterator[DataF
 
 
 def _write_and_read(rows: DataFrame, folder: Location, spark: SparkSession) -> DataFrame:
-    rows.write.mode("append").options(**NO_SUCCESS_MARKER).parquet(folder.path)
+    rows.write.mode("append").options(**PARQUET_WRITE).parquet(folder.path)
     return spark.read.schema(rows.schema).parquet(literal_pattern(folder))

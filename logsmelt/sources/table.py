@@ -1,4 +1,4 @@
-"""Parquet tables whose writes are all or nothing.
+"""Parquet tables whose writes are all or nothing: write, audit, publish.
 
 Spark writes the new files into a hidden folder, a small note that lists everything the table then consists of is
 added, and the folder is renamed to `table_version=<n>`. Readers follow the note of the highest version, so they
@@ -13,31 +13,35 @@ never see half a write. Stored files are never changed or deleted, which keeps e
 """
 
 import json
-from collections.abc import Callable, Iterable, Mapping
-from dataclasses import asdict, dataclass, replace
+from collections import Counter
+from collections.abc import Iterable, Iterator, Mapping
+from contextlib import contextmanager
+from dataclasses import asdict, dataclass
 from datetime import datetime, timezone
 from pathlib import PurePosixPath
 from urllib.parse import unquote
 
-from pyspark.sql import DataFrame, Observation, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from logsmelt.sources.location import Location, literal_pattern
-from logsmelt.sources.options import ANY_FILE_AGE, NO_SUCCESS_MARKER
+from logsmelt.sources.options import ANY_FILE_AGE, PARQUET_WRITE
 
 # Up to this size, rewriting a whole table is cheaper than searching it for the files to rewrite.
 SMALL_TABLE_BYTES = 32 * 1024 * 1024
 
+# What a written row is to the table. Rows that are set aside share the write, but are never published.
+NEW, REWRITTEN, SET_ASIDE = "new", "rewritten", "aside"
+
 _VERSION_PREFIX = "table_version="
 _NOTE = "_version.json"
 _ORIGIN = "row_origin"
-_NEW_ROWS = f"{_ORIGIN}=new"
 
 # File or folder -> size in bytes. Paths inside the table's folder are relative to it.
 Parts = dict[str, int]
 
-# How far a writer has got in its input. Bookmarks are committed with the rows, so the two cannot disagree.
+# How far a writer has got in its input. Bookmarks are published with the rows, so the two cannot disagree.
 Bookmarks = Mapping[str, object]
 
 
@@ -53,11 +57,11 @@ class SchemaMismatchError(ValueError):
 
 @dataclass(frozen=True)
 class Version:
-    """One committed state of a table."""
+    """One published state of a table."""
 
     number: int
     operation: str
-    committed_at: str
+    published_at: str
     schema_json: dict
     parts: Parts
     bookmarks: dict[str, object]
@@ -72,11 +76,7 @@ class Version:
 
 
 class Table:
-    """A versioned Parquet table. An absent table reads as empty and is created by its first write.
-
-    Of two writers that start from the same version, the second to finish fails with `FileExistsError` and stores
-    nothing.
-    """
+    """A versioned Parquet table. An absent table reads as empty and is created by its first write."""
 
     def __init__(
         self,
@@ -95,6 +95,7 @@ class Table:
 
     def current(self) -> Version:
         """The latest version; number -1 if the table is absent."""
+        # Versions are numbered without gaps, so growing steps find the last one without listing them all.
         number, step = self._latest.number, 1
         while step:
             if self._version_folder(number + step).exists():
@@ -127,140 +128,47 @@ class Table:
 
     def read_difference(self, old: Version, new: Version) -> tuple[DataFrame, DataFrame]:
         """The rows of the files that only `old` has, and of those that only `new` has. Shared files are not read."""
-        before = self._files(old.parts.keys() - new.parts.keys())
-        after = self._files(new.parts.keys() - old.parts.keys())
-        return self._read(before.keys() - after.keys(), old.schema), self._read(after.keys() - before.keys(), new.schema)
+        before = self._files(old.parts.keys() - new.parts.keys()).keys()
+        after = self._files(new.parts.keys() - old.parts.keys()).keys()
+        return self._read(before - after, old.schema), self._read(after - before, new.schema)
 
     def stream(self) -> DataFrame:
         """The rows that writes add to the table, as a stream. Updates, deletions and adopted files are not in it."""
-        pattern = f"{literal_pattern(self.folder)}/{_VERSION_PREFIX}*/{_NEW_ROWS}"
+        pattern = f"{literal_pattern(self.folder)}/{_VERSION_PREFIX}*/{_ORIGIN}={NEW}"
         schema = self.current().schema
         reader = self.spark.readStream.schema(schema).options(**self._read_options(), **ANY_FILE_AGE)
         return reader.parquet(pattern).select(*schema.names)
 
-    def create(self) -> None:
-        """Create the table, empty and under its declared schema, unless it exists."""
-        if not self.exists():
-            self._commit(self.current(), "create", {})
-
-    def adopt(self, path: str) -> None:
-        """Add existing Parquet data to the table where it lies, without copying or ever changing it."""
-        if self.partition_by:
-            raise ValueError("A partitioned table cannot adopt outside files")
-        base, source = self.current(), Location(self.spark, path)
-        self._conform(self.spark.read.options(**self._read_options()).parquet(literal_pattern(source)), base.schema)
-        self._commit(base, "adopt", {**base.parts, source.path: source.size()})
-
-    def append(self, rows: DataFrame, bookmarks: Bookmarks | None = None) -> int:
-        """Add rows, leaving the stored files alone. Returns their number."""
-        base, counted = self.current(), Observation()
-        rows = self._conform(rows, base.schema).observe(counted, F.count("*").alias("rows"))
-        self._commit(base, "append", base.parts, rows, bookmarks)
-        return counted.get["rows"]
-
-    def overwrite(self, rows: DataFrame, bookmarks: Bookmarks | None = None) -> int:
-        """Replace the rows and bookmarks, and the stored schema with the declared one. Returns the number of rows."""
-        base, counted = replace(self.current(), schema_json=self.schema.jsonValue(), bookmarks={}), Observation()
-        rows = self._conform(rows, self.schema).observe(counted, F.count("*").alias("rows"))
-        self._commit(base, "overwrite", {}, rows, bookmarks)
-        return counted.get["rows"]
-
-    def overwrite_partitions(self, rows: DataFrame) -> None:
-        """Replace the partitions that occur in `rows` and keep the others."""
-        if not self.partition_by:
-            raise ValueError(f"{self.folder} is not partitioned")
-        base = self.current()
-        # Rebalancing gives a small partition one file and splits a large one over many tasks.
-        rows = self._conform(rows, base.schema).hint("rebalance", self.partition_by)
-        with self.folder.temporary_folder("_pending") as pending:
-            written = self._write(rows, pending, base.number + 1)
-            replaced = {PurePosixPath(part).name for part in written}
-            kept = {part: size for part, size in base.parts.items() if PurePosixPath(part).name not in replaced}
-            self._publish(pending, base, "overwrite partitions", {**kept, **written})
-
-    def rewrite(
-        self,
-        operation: str,
-        change: Callable[[DataFrame], DataFrame],
-        keys: DataFrame | None = None,
-        bookmarks: Bookmarks | None = None,
-    ) -> None:
-        """Replace the files that hold any of `keys`, or all files, with `change` applied to their rows.
-
-        `change` may be given more files than that, and must pass on the rows it has no business with. It marks the
-        rows that it adds in a boolean column `is_new`, if there are any.
-        """
-        base = self.current()
-        if keys is None or base.size <= self.small_table_bytes:
-            touched, kept = list(base.parts), {}
-        else:
-            touched, kept = self._split_by_keys(base, keys)
-        rows = change(self._read(touched, base.schema))
-        self._conform(rows.drop("is_new"), base.schema)
-        is_new = F.col("is_new") if "is_new" in rows.columns else F.lit(False)
-        origin = F.when(is_new, "new").otherwise("rewritten").alias(_ORIGIN)
-        self._commit(base, operation, kept, rows.select(*base.schema.names, origin), bookmarks)
-
-    def restore(self, number: int) -> None:
-        """Make the rows, schema and bookmarks of an earlier version current again, as a new version. No data moves."""
-        earlier = self.version(number)
-        self._commit(replace(earlier, number=self.current().number), f"restore version {number}", earlier.parts)
-
-    def _conform(self, rows: DataFrame, schema: StructType) -> DataFrame:
-        """`rows` in the declared column order. Nothing is cast, filled in or dropped to make them fit."""
-        declared = {field.name: field.dataType.simpleString() for field in schema}
-        offered = dict(rows.dtypes)
-        for column in {**declared, **offered}:
-            if declared.get(column) != offered.get(column):
-                raise SchemaMismatchError(self.folder.name, column, declared.get(column), offered.get(column))
-        return rows.select(*schema.names)
+    @contextmanager
+    def draft(self, operation: str, bookmarks: Bookmarks | None = None) -> Iterator["Draft"]:
+        """Prepare the next version. It is published when the block ends, and discarded if the block raises.
 
-    def _split_by_keys(self, version: Version, keys: DataFrame) -> tuple[list[str], Parts]:
-        """The files that may hold one of `keys`, and the rest of the table. Only 8-byte key hashes are joined."""
-        key_hash = F.xxhash64(*keys.columns).alias("key_hash")
-        stored = self._read(version.parts, version.schema).select(key_hash, "_metadata.file_path")
-        hits = stored.join(keys.select(key_hash).distinct(), "key_hash", "left_semi").select("file_path").distinct()
-        touched = {self._part_name(Location(self.spark, unquote(hit.file_path))) for hit in hits.collect()}
-        enclosing = {path for file in map(PurePosixPath, touched) for path in (file, *file.parents)}
-        opened = {part for part in version.parts if PurePosixPath(part) in enclosing}
-        kept = {part: size for part, size in version.parts.items() if part not in opened} | self._files(opened)
-        for file in touched:
-            del kept[file]
-        return sorted(touched), kept
+        Of two drafts that start from the same version, the second to end fails with `FileExistsError`.
+        """
+        with self.folder.temporary_folder("_draft") as workspace:
+            draft = Draft(self, self.current(), workspace)
+            yield draft
+            version = Version(
+                draft.number,
+                operation,
+                datetime.now(timezone.utc).isoformat(),
+                draft.schema.jsonValue(),
+                draft.parts,
+                {**draft.bookmarks, **(bookmarks or {})},
+            )
+            (draft.folder / _NOTE).write_text(json.dumps(asdict(version)))
+            draft.folder.move_to(self._version_folder(version.number))
+            self._latest = version
 
     def _read(self, parts: Iterable[str], schema: StructType) -> DataFrame:
         paths = [literal_pattern(self._locate(part)) for part in sorted(parts)]
+        rows = self.spark.read.schema(schema).options(**self._read_options()).parquet(*paths)
         if not paths:
-            return self.spark.read.schema(schema).parquet().limit(0)
-        return self.spark.read.schema(schema).options(**self._read_options()).parquet(*paths).select(*schema.names)
+            return rows.limit(0)
+        return rows.select(*schema.names) if self.partition_by else rows
 
     def _read_options(self) -> dict[str, str]:
-        return {"basePath": self.folder.path} if self.partition_by else {"recursiveFileLookup": "true"}
-
-    def _commit(
-        self, base: Version, operation: str, kept: Parts, rows: DataFrame | None = None, bookmarks: Bookmarks | None = None
-    ) -> None:
-        with self.folder.temporary_folder("_pending") as pending:
-            written = {} if rows is None else self._write(rows, pending, base.number + 1)
-            self._publish(pending, base, operation, {**kept, **written}, bookmarks)
-
-    def _write(self, rows: DataFrame, pending: Location, number: int) -> Parts:
-        """Write `rows` below `pending`; returns the leaf folders under the names they will have in version `number`."""
-        levels = [column for column in (_ORIGIN, self.partition_by) if column in rows.columns]
-        leaves = [pending if _ORIGIN in levels else pending / _NEW_ROWS]
-        rows.write.options(**NO_SUCCESS_MARKER).partitionBy(*levels).parquet(leaves[0].path)
-        for _ in levels:
-            leaves = [child for leaf in leaves for child in leaf.children()]
-        return {f"{_VERSION_PREFIX}{number}{leaf.path.removeprefix(pending.path)}": leaf.size() for leaf in leaves}
-
-    def _publish(
-        self, pending: Location, base: Version, operation: str, parts: Parts, bookmarks: Bookmarks | None = None
-    ) -> None:
-        now = datetime.now(timezone.utc).isoformat()
-        version = Version(base.number + 1, operation, now, base.schema_json, parts, {**base.bookmarks, **(bookmarks or {})})
-        (pending / _NOTE).write_text(json.dumps(asdict(version)))
-        pending.move_to(self._version_folder(version.number))
-        self._latest = version
+        return {"basePath": self.folder.path} if self.partition_by and self.exists() else {"recursiveFileLookup": "true"}
 
     def _version_folder(self, number: int) -> Location:
         return self.folder / f"{_VERSION_PREFIX}{number}"
@@ -268,8 +176,88 @@ class Table:
     def _locate(self, part: str) -> Location:
         return self.folder / part if part.startswith(_VERSION_PREFIX) else Location(self.spark, part)
 
-    def _part_name(self, location: Location) -> str:
-        return location.path.removeprefix(f"{self.folder}/")
+    def _part_name(self, path: str) -> str:
+        return path.removeprefix(f"{self.folder}/")
 
     def _files(self, parts: Iterable[str]) -> Parts:
-        return {self._part_name(file): file.size() for part in parts for file in self._locate(part).files()}
+        sizes = [self._locate(part).file_sizes() for part in parts]
+        return {self._part_name(path): size for files in sizes for path, size in files.items()}
+
+
+class Draft:
+    """The next version of a table while it is being prepared. It starts with all that the current one has."""
+
+    def __init__(self, table: Table, base: Version, workspace: Location):
+        self.number = base.number + 1
+        self.folder = workspace / workspace.name
+        self._table = table
+        self._aside = workspace / SET_ASIDE
+        self.start_from(base)
+
+    def start_from(self, version: Version) -> None:
+        self.schema, self.parts, self.bookmarks = version.schema, dict(version.parts), dict(version.bookmarks)
+
+    def start_empty(self) -> None:
+        """Drop all rows and bookmarks, and take on the declared schema in place of the stored one."""
+        self.schema, self.parts, self.bookmarks = self._table.schema, {}, {}
+
+    def take_out(self, keys: DataFrame | None = None) -> DataFrame:
+        """Remove the files that hold any of `keys`, or all files, and return their rows.
+
+        Rows with other keys come along and have to be written back.
+        """
+        taken = self._parts_holding(keys)
+        enclosing = {path for part in map(PurePosixPath, taken) for path in part.parents}
+        for folder in [part for part in self.parts if PurePosixPath(part) in enclosing]:
+            del self.parts[folder]
+            self.parts |= self._table._files([folder])
+        for part in taken:
+            del self.parts[part]
+        return self._table._read(taken, self.schema)
+
+    def look_up(self, keys: DataFrame) -> DataFrame:
+        """The rows that `take_out` would return, left where they are."""
+        return self._table._read(self._parts_holding(keys), self.schema)
+
+    def check_schema(self, rows: DataFrame) -> None:
+        """Raise `SchemaMismatchError` unless the names and types are the table's. Their order does not matter."""
+        declared = {field.name: field.dataType.simpleString() for field in self.schema}
+        offered = dict(rows.dtypes)
+        for column in declared | offered:
+            if declared.get(column) != offered.get(column):
+                raise SchemaMismatchError(self._table.folder.name, column, declared.get(column), offered.get(column))
+
+    def write(self, rows: DataFrame, origin: str = NEW) -> Parts:
+        """Write rows that all have the same origin. Returns the folders that were added."""
+        self.check_schema(rows)
+        return self._write(rows.select(*self.schema.names), self.folder / f"{_ORIGIN}={origin}")
+
+    def write_mixed(self, rows: DataFrame, origin: Column, *helper_columns: str) -> None:
+        """Write rows of several origins in one pass. `origin` may use `helper_columns`, which are not stored."""
+        self.check_schema(rows.drop(*helper_columns))
+        self._write(rows.select(*self.schema.names, origin.alias(_ORIGIN)), self.folder, _ORIGIN)
+
+    def set_aside(self) -> DataFrame:
+        """The rows that were written as `SET_ASIDE`. They can be read until the draft ends."""
+        return self._table._read([self._aside.path] if self._aside.exists() else [], self.schema)
+
+    def _write(self, rows: DataFrame, target: Location, *levels: str) -> Parts:
+        levels = [level for level in (*levels, self._table.partition_by) if level]
+        rows.write.options(**PARQUET_WRITE).partitionBy(*levels).parquet(target.path)
+        aside = self.folder / f"{_ORIGIN}={SET_ASIDE}"
+        if aside.exists():
+            aside.move_to(self._aside)
+        written = Counter()
+        for path, size in target.file_sizes().items():
+            written[f"{_VERSION_PREFIX}{self.number}{path.removeprefix(self.folder.path).rpartition('/')[0]}"] += size
+        self.parts |= written
+        return written
+
+    def _parts_holding(self, keys: DataFrame | None) -> list[str]:
+        """Only the key columns are read and only their 8-byte hashes joined; what comes back is file names."""
+        if keys is None or sum(self.parts.values()) <= self._table.small_table_bytes:
+            return list(self.parts)
+        key_hash = F.xxhash64(*keys.columns).alias("key_hash")
+        stored = self._table._read(self.parts, self.schema).select(key_hash, "_metadata.file_path")
+        hits = stored.join(keys.select(key_hash).distinct(), "key_hash", "left_semi").select("file_path").distinct()
+        return [self._table._part_name(Location(keys.sparkSession, unquote(uri)).path) for (uri,) in hits.collect()]

@@ -1,22 +1,66 @@
-"""Keyed writes to a stored table. Each is one commit and rewrites only the files that hold a matching key."""
+"""The ways to change a stored table. Each publishes one version; keyed ones rewrite only the files they must."""
 
-from pyspark.sql import DataFrame
+from pathlib import PurePosixPath
+
+from pyspark.sql import DataFrame, Observation
 from pyspark.sql import functions as F
 
-from logsmelt.operators.merge import OnMatch, earliest_records, merge_records
-from logsmelt.sources.table import Bookmarks, Table
+from logsmelt.operators.merge import OnMatch, merge_records
+from logsmelt.sources.location import Location, literal_pattern
+from logsmelt.sources.table import NEW, REWRITTEN, Bookmarks, Draft, Table
+
+
+def create(table: Table) -> None:
+    """Create the table, empty and under its declared schema, unless it exists."""
+    if not table.exists():
+        with table.draft("create") as draft:
+            draft.start_empty()
+
+
+def adopt(table: Table, path: str) -> None:
+    """Add existing Parquet data to the table where it lies, without copying or ever changing it."""
+    if table.partition_by:
+        raise ValueError("A partitioned table cannot adopt outside files")
+    source = Location(table.spark, path)
+    with table.draft("adopt") as draft:
+        draft.check_schema(table.spark.read.parquet(literal_pattern(source), recursiveFileLookup=True))
+        draft.parts[source.path] = sum(source.file_sizes().values())
+
+
+def append(table: Table, rows: DataFrame, bookmarks: Bookmarks | None = None) -> int:
+    """Add rows, leaving the stored files alone. Returns their number."""
+    with table.draft("append", bookmarks) as draft:
+        return _write_counting(draft, rows)
+
+
+def overwrite(table: Table, rows: DataFrame, bookmarks: Bookmarks | None = None) -> int:
+    """Replace all rows, and the stored schema with the declared one. Returns the number of rows."""
+    with table.draft("overwrite", bookmarks) as draft:
+        draft.start_empty()
+        return _write_counting(draft, rows)
+
+
+def overwrite_partitions(table: Table, rows: DataFrame) -> None:
+    """Replace the partitions that occur in `rows` and keep the others."""
+    if not table.partition_by:
+        raise ValueError(f"{table.folder} is not partitioned")
+    with table.draft("overwrite partitions") as draft:
+        stored = list(draft.parts)
+        # Rebalancing gives a small partition one file and splits a large one over many tasks.
+        replaced = {PurePosixPath(part).name for part in draft.write(rows.hint("rebalance", table.partition_by))}
+        for part in stored:
+            if PurePosixPath(part).name in replaced:
+                del draft.parts[part]
 
 
 def upsert_records(
     table: Table, records: DataFrame, on_match: OnMatch = OnMatch.REPLACE, bookmarks: Bookmarks | None = None
 ) -> None:
     """Insert unknown records and update known ones, by `record_id`. `records` may hold repeats."""
-    table.rewrite("upsert", lambda stored: merge_records(stored, records, on_match), records.select("record_id"), bookmarks)
-
-
-def insert_unseen_records(table: Table, records: DataFrame) -> int:
-    """Append the first-seen row of each record that the table lacks. Returns the number added."""
-    return table.append(earliest_records(records).join(table.read(), "record_id", "left_anti"))
+    with table.draft("upsert", bookmarks) as draft:
+        draft.check_schema(records)
+        merged = merge_records(draft.take_out(records.select("record_id")), records, on_match)
+        draft.write_mixed(merged, F.when(F.col("is_new"), NEW).otherwise(REWRITTEN), "is_new", "copies")
 
 
 def replace_rows(table: Table, keys: DataFrame, rows: DataFrame, bookmarks: Bookmarks | None = None) -> None:
@@ -25,14 +69,26 @@ def replace_rows(table: Table, keys: DataFrame, rows: DataFrame, bookmarks: Book
     `keys` should be free of repeats. The stored rows may repeat a key any number of times: they are the side of the
     join that adaptive execution can split.
     """
-
-    def change(stored: DataFrame) -> DataFrame:
-        others = stored.join(keys, keys.columns, "left_anti")
-        return others.withColumn("is_new", F.lit(False)).unionByName(rows.withColumn("is_new", F.lit(True)))
-
-    table.rewrite("replace", change, keys, bookmarks)
+    with table.draft("replace", bookmarks) as draft:
+        draft.check_schema(rows)
+        others = draft.take_out(keys).join(keys, keys.columns, "left_anti")
+        both = others.withColumn("origin", F.lit(REWRITTEN)).unionByName(rows.withColumn("origin", F.lit(NEW)))
+        draft.write_mixed(both, F.col("origin"), "origin")
 
 
 def delete_rows(table: Table, keys: DataFrame) -> None:
     """Delete all stored rows that match a row of `keys` in its columns."""
-    table.rewrite("delete", lambda stored: stored.join(keys, keys.columns, "left_anti"), keys)
+    with table.draft("delete") as draft:
+        draft.write(draft.take_out(keys).join(keys, keys.columns, "left_anti"), REWRITTEN)
+
+
+def restore(table: Table, number: int) -> None:
+    """Make the rows, schema and bookmarks of an earlier version current again, as a new version. No data moves."""
+    with table.draft(f"restore version {number}") as draft:
+        draft.start_from(table.version(number))
+
+
+def _write_counting(draft: Draft, rows: DataFrame) -> int:
+    observation = Observation()
+    draft.write(rows.observe(observation, F.count("*").alias("rows")))
+    return observation.get["rows"]
