@@ -3,11 +3,13 @@
 from collections.abc import Sequence
 from enum import Enum
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from logsmelt.functions.payload import record_id
-from logsmelt.functions.times import latest_first
+
+# Sorts ascending when `ingested_at` sorts descending.
+LATEST_FIRST = "TIMESTAMP_NTZ '1970-01-01' - ingested_at"
 
 
 class OnMatch(Enum):
@@ -18,20 +20,29 @@ class OnMatch(Enum):
     KEEP_STORED = "keep the stored row, and of a new record the row first seen"
 
 
-def first_per_key(rows: DataFrame, key: Sequence[str], order: Sequence[Column | str], *extras: Column) -> DataFrame:
-    """The first row of each key in ascending `order`, followed by any `extras` aggregated over all its rows.
+# Of a record's stored and incoming rows, the first in this order wins.
+_PRECEDENCE = {
+    OnMatch.REPLACE: ("was_stored", LATEST_FIRST, "source_file"),
+    OnMatch.KEEP_LATEST: (LATEST_FIRST, "NOT was_stored", "source_file"),
+    OnMatch.KEEP_STORED: ("NOT was_stored", "ingested_at", "source_file"),
+}
+
+
+def first_per_key(rows: DataFrame, key: Sequence[str], order: Sequence[str], **totals: str) -> DataFrame:
+    """The first row of each key in ascending `order`, key first, followed by `totals` over all the key's rows.
 
-    This is an aggregation, so copies of a row collapse before the shuffle and a hot key costs one row per task.
+    `order` and `totals` are SQL expressions. This is an aggregation, so copies of a row collapse before the shuffle
+    and a hot key costs one row per task.
     """
-    values = [name for name in rows.columns if name not in key]
-    grouped = rows.groupBy(*key).agg(F.min_by(F.struct(*values), F.struct(*order)).alias("first_row"), *extras)
-    columns = [name if name in key else F.col("first_row")[name].alias(name) for name in rows.columns]
-    return grouped.select(*columns, *grouped.columns[len(key) + 1 :])
+    values = ", ".join(f"`{name}`" for name in rows.columns if name not in key)
+    aggregates = {"first_row": f"min_by(struct({values}), struct({', '.join(order)}))", **totals}
+    grouped = rows.groupBy(*key).agg(*[F.expr(f"{aggregate} AS {name}") for name, aggregate in aggregates.items()])
+    return grouped.selectExpr(*key, "first_row.*", *totals)
 
 
 def latest_records(records: DataFrame) -> DataFrame:
-    """One row per `record_id`: the last ingested, then that of the smallest file name."""
-    return first_per_key(records, ["record_id"], [latest_first("ingested_at"), "source_file"])
+    """One row per `record_id`: the last ingested, then that of the smallest file name, then the smallest line."""
+    return first_per_key(records, ["record_id"], [LATEST_FIRST, "source_file", "raw_payload"])
 
 
 def distinct_records(bronze: DataFrame) -> DataFrame:
@@ -39,31 +50,30 @@ def distinct_records(bronze: DataFrame) -> DataFrame:
     return first_per_key(
         bronze.select(record_id().alias("record_id"), "raw_payload", "source_file", "source_system", "ingested_at"),
         ["record_id"],
-        [latest_first("ingested_at"), "source_file", "source_system"],
-        F.min("ingested_at").alias("first_ingested_at"),
-        F.count("*").alias("copies"),
+        [LATEST_FIRST, "source_file", "source_system"],
+        first_ingested_at="min(ingested_at)",
+        copies="count(*)",
     )
 
 
 def merge_records(
     stored: DataFrame, incoming: DataFrame, on_match: OnMatch = OnMatch.REPLACE, apart_by: Sequence[str] = ()
 ) -> DataFrame:
-    """`stored` after an upsert of `incoming`: one row per `record_id` (and value of `apart_by`), with `is_new` for
-    the inserted ones and `copies`, the number of incoming rows it stands for.
+    """`stored` after an upsert of `incoming`: one row per `record_id` and value of `apart_by`.
 
-    Deduplicating `incoming` and matching it with the stored rows share a single shuffle.
+    `is_new` marks the inserted rows, and `copies` counts the incoming rows that a row stands for. Deduplicating
+    `incoming` and matching it with the stored rows share a single shuffle.
     """
-    both = incoming.withColumn("was_stored", F.lit(False)).unionByName(
-        stored.withColumn("was_stored", F.lit(True)), allowMissingColumns=True
+    both = incoming.selectExpr("*", "false AS was_stored").unionByName(
+        stored.selectExpr("*", "true AS was_stored"), allowMissingColumns=True
     )
-    is_incoming = ~F.col("was_stored")
-    order = {
-        OnMatch.REPLACE: ["was_stored", latest_first("ingested_at"), "source_file"],
-        OnMatch.KEEP_LATEST: [latest_first("ingested_at"), is_incoming, "source_file"],
-        OnMatch.KEEP_STORED: [is_incoming, "ingested_at", "source_file"],
-    }[on_match]
-    tallies = [F.every(is_incoming).alias("is_new"), F.count_if(is_incoming).alias("copies")]
-    return first_per_key(both, ["record_id", *apart_by], order, *tallies).drop("was_stored")
+    return first_per_key(
+        both,
+        ["record_id", *apart_by],
+        _PRECEDENCE[on_match],
+        is_new="NOT bool_or(was_stored)",
+        copies="count_if(NOT was_stored)",
+    ).drop("was_stored")
 
 
 def merge_changes(stored: DataFrame, incoming: DataFrame) -> DataFrame:
@@ -71,13 +81,10 @@ def merge_changes(stored: DataFrame, incoming: DataFrame) -> DataFrame:
     values = F.struct(*[name for name in stored.columns if name != "record_id"])
     new = latest_records(incoming).select("record_id", values.alias("new"))
     old = stored.select("record_id", values.alias("old"))
-    change_type = (
-        F.when(F.col("old").isNull(), "insert").when(F.col("old") == F.col("new"), "unchanged").otherwise("update")
-    )
-    return new.join(old, "record_id", "left").select(
+    return new.join(old, "record_id", "left").selectExpr(
         "record_id",
-        change_type.alias("change_type"),
+        "CASE WHEN old IS NULL THEN 'insert' WHEN old = new THEN 'unchanged' ELSE 'update' END AS change_type",
         "new.agent_id",
-        F.col("old.ingested_at").alias("old_ingested_at"),
-        F.col("new.ingested_at").alias("new_ingested_at"),
+        "old.ingested_at AS old_ingested_at",
+        "new.ingested_at AS new_ingested_at",
     )

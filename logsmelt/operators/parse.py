@@ -1,10 +1,12 @@
 """Read raw log lines into typed columns."""
 
+from functools import reduce
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import BooleanType, DataType, IntegralType
 
-from logsmelt.functions.payload import last_value_has_type, record_id
+from logsmelt.functions.payload import record_id
 from logsmelt.log_format import AGENT_LOG_FORMAT, PayloadFormat
 from logsmelt.schemas import STRING, extended
 
@@ -21,17 +23,6 @@ def with_column_once(rows: DataFrame, name: str, costly: Column) -> DataFrame:
     return rows.withColumn(name, F.explode(F.array(costly)))
 
 
-def spread(scan: DataFrame) -> DataFrame:
-    """Share a file scan among all cores if it has too few splits to occupy half of them; a large scan is left as is.
-
-    Logs compress so well that one small file can hold seconds of parsing. Only give this a plain or filtered scan,
-    whose rows come in the same order every time.
-    """
-    cores = scan.sparkSession.sparkContext.defaultParallelism
-    has_few_splits = 0 < 2 * scan.rdd.getNumPartitions() < cores
-    return scan.repartition(cores, F.monotonically_increasing_id()) if has_few_splits else scan
-
-
 def read_fields(lines: DataFrame, payload_format: PayloadFormat = AGENT_LOG_FORMAT) -> DataFrame:
     """Put the format's columns, read from `raw_payload`, in front of the existing ones.
 
@@ -40,20 +31,32 @@ def read_fields(lines: DataFrame, payload_format: PayloadFormat = AGENT_LOG_FORM
     """
     schema = extended(payload_format.schema, **{_FAULT: STRING})
     payload = F.from_json("raw_payload", schema, {"columnNameOfCorruptRecord": _FAULT})
-    fields = [_field(path, payload_format.column_type(name)).alias(name) for name, path in payload_format.columns.items()]
-    return with_column_once(lines, "payload", payload).select(*fields, *lines.columns)
-
-
-def _field(path: str, data_type: DataType) -> Column:
-    value = F.col(f"payload.{path}")
-    if not isinstance(data_type, (IntegralType, BooleanType)):
-        return value
-    # A mistyped value leaves an earlier value of the same key in place. Only lines with a fault need a second look.
-    is_certain = F.col(f"payload.{_FAULT}").isNull() | value.isNull()
-    return F.when(is_certain, value).when(last_value_has_type(F.col("raw_payload"), path, data_type), value)
+    fields = [
+        f"{_field(path, payload_format.column_type(name))} AS `{name}`" for name, path in payload_format.columns.items()
+    ]
+    return with_column_once(lines, "payload", payload).selectExpr(*fields, "* EXCEPT (payload)")
 
 
 def parse_payloads(bronze: DataFrame, payload_format: PayloadFormat = AGENT_LOG_FORMAT) -> DataFrame:
     """Bronze rows as records: the format's columns, the line with its lineage, and `record_id`."""
     lines = bronze.select("raw_payload", "source_file", "ingested_at")
     return read_fields(lines, payload_format).withColumn("record_id", record_id())
+
+
+def _field(path: str, data_type: DataType) -> str:
+    """The SQL expression for the field at a dotted path of the parsed `payload`.
+
+    When a key is repeated with a value of the wrong type, the JSON reader leaves the earlier value in place. So a line
+    that has both a value and a fault is read once more, untyped, to see how its last value is written.
+    """
+    steps = [f"`{step}`" for step in path.split(".")]
+    value = f"payload.{'.'.join(steps)}"
+    if not isinstance(data_type, (IntegralType, BooleanType)):
+        return value
+    untyped = reduce(lambda inner, step: f"struct<{step}: {inner}>", reversed(steps), "variant")
+    last_value = f"from_json(raw_payload, '{untyped}').{'.'.join(steps)}"
+    written_as = "BOOLEAN" if isinstance(data_type, BooleanType) else "BIGINT"
+    return f"""CASE
+        WHEN payload.{_FAULT} IS NULL OR {value} IS NULL THEN {value}
+        WHEN schema_of_variant({last_value}) = '{written_as}' THEN try_cast({last_value} AS {data_type.simpleString()})
+    END"""

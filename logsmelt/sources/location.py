@@ -5,6 +5,7 @@ import re
 import uuid
 from collections.abc import Iterator
 from contextlib import contextmanager
+from urllib.parse import unquote
 
 from pyspark.sql import SparkSession
 
@@ -23,6 +24,11 @@ class Location:
         self._file_system = given.getFileSystem(spark._jsc.hadoopConfiguration())
         self.path: str = self._file_system.makeQualified(given).toString()
 
+    @classmethod
+    def from_uri(cls, spark: SparkSession, uri: str) -> "Location":
+        """A path as Spark reports it, percent-encoded."""
+        return cls(spark, unquote(uri))
+
     def __truediv__(self, name: str) -> "Location":
         return self._at(f"{self.path.rstrip('/')}/{name}")
 
@@ -44,6 +50,10 @@ class Location:
         names = sorted(status.getPath().getName() for status in self._list())
         return [self / name for name in names if not name.startswith(_HIDDEN)]
 
+    def size(self) -> int:
+        """The bytes of this file, or of everything below this folder."""
+        return self._file_system.getContentSummary(self._hadoop_path()).getLength()
+
     def file_sizes(self) -> dict[str, int]:
         """Path -> bytes for this file, or for each file below this folder that is not hidden."""
         sizes = {}

@@ -6,8 +6,8 @@ from contextlib import contextmanager
 
 from pyspark.sql import DataFrame, SparkSession
 
-from logsmelt.sources.location import Location, literal_pattern
-from logsmelt.sources.options import PARQUET_WRITE
+from logsmelt.sources.files import read_parquet, write_parquet
+from logsmelt.sources.location import Location
 
 CHECKPOINT_DIR = "spark.checkpoint.dir"
 
@@ -28,11 +28,7 @@ def scratch_folder(spark: SparkSession) -> Location:
 
 
 def materialize(rows: DataFrame) -> DataFrame:
-    """Compute `rows` once and keep them until the application ends.
-
-    This cuts the lineage, and tells Spark the true size: in a join it broadcasts the result only if that is below
-    its threshold, and shuffles it otherwise.
-    """
+    """Compute `rows` once and keep them until the application ends. This cuts the lineage and makes the size known."""
     return _write_and_read(rows, scratch_folder(rows.sparkSession), rows.sparkSession)
 
 
@@ -45,5 +41,5 @@ def staged(rows: DataFrame, spark: SparkSession | None = None) -> Iterator[DataF
 
 
 def _write_and_read(rows: DataFrame, folder: Location, spark: SparkSession) -> DataFrame:
-    rows.write.mode("append").options(**PARQUET_WRITE).parquet(folder.path)
-    return spark.read.schema(rows.schema).parquet(literal_pattern(folder))
+    write_parquet(rows, folder)
+    return read_parquet(spark, [folder], rows.schema, folder.size())

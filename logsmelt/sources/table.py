@@ -1,8 +1,8 @@
-"""Parquet tables whose writes are all or nothing: write, audit, publish.
+"""Plain Parquet tables that change all at once and keep their earlier versions.
 
-Spark writes the new files into a hidden folder, a small note that lists everything the table then consists of is
-added, and the folder is renamed to `table_version=<n>`. Readers follow the note of the highest version, so they
-never see half a write. Stored files are never changed or deleted, which keeps every earlier version readable.
+Every write adds a folder `table_version=<n>`, with the new files and a small note that lists all the files and folders
+the table then consists of. Readers follow the note of the highest version, so they never see half a write. Stored
+files are never changed or deleted. `logsmelt.sources.draft` is the writing side.
 
     agent_logs_clean/
         table_version=0/_version.json
@@ -13,51 +13,31 @@ never see half a write. Stored files are never changed or deleted, which keeps e
 """
 
 import json
-from collections import Counter
-from collections.abc import Iterable, Iterator, Mapping
-from contextlib import contextmanager
-from dataclasses import asdict, dataclass
-from datetime import datetime, timezone
-from pathlib import PurePosixPath
-from urllib.parse import unquote
-
-from pyspark.sql import Column, DataFrame, SparkSession
-from pyspark.sql import functions as F
+from dataclasses import dataclass
+
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
+from logsmelt.sources.files import ANY_FILE_AGE, read_parquet
 from logsmelt.sources.location import Location, literal_pattern
-from logsmelt.sources.options import ANY_FILE_AGE, PARQUET_WRITE
 
-# Up to this size, rewriting a whole table is cheaper than searching it for the files to rewrite.
-SMALL_TABLE_BYTES = 32 * 1024 * 1024
+VERSION_PREFIX = "table_version="
+VERSION_NOTE = "_version.json"
 
 # What a written row is to the table. Rows that are set aside share the write, but are never published.
+ORIGIN = "row_origin"
 NEW, REWRITTEN, SET_ASIDE = "new", "rewritten", "aside"
 
-_VERSION_PREFIX = "table_version="
-_NOTE = "_version.json"
-_ORIGIN = "row_origin"
+# Up to this size, rewriting a whole table is cheaper than searching it for the files to rewrite.
+SMALL_TABLE_BYTES = 32 * 1024 * 1024
 
 # File or folder -> size in bytes. Paths inside the table's folder are relative to it.
 Parts = dict[str, int]
 
-# How far a writer has got in its input. Bookmarks are published with the rows, so the two cannot disagree.
-Bookmarks = Mapping[str, object]
-
-
-class SchemaMismatchError(ValueError):
-    """Rows were offered to a table whose declared columns they do not match."""
-
-    def __init__(self, table: str, column: str, declared: str | None, offered: str | None):
-        super().__init__(
-            f"Column '{column}' is {offered or 'missing'} in the rows, but {declared or 'not declared'} in {table}"
-        )
-        self.column = column
-
 
 @dataclass(frozen=True)
 class Version:
-    """One published state of a table."""
+    """One published state of a table. `bookmarks` say how far its writers had got in their inputs."""
 
     number: int
     operation: str
@@ -98,7 +78,7 @@ class Table:
         # Versions are numbered without gaps, so growing steps find the last one without listing them all.
         number, step = self._latest.number, 1
         while step:
-            if self._version_folder(number + step).exists():
+            if self.version_folder(number + step).exists():
                 number, step = number + step, step * 2
             else:
                 step //= 2
@@ -107,7 +87,7 @@ class Table:
         return self._latest
 
     def version(self, number: int) -> Version:
-        note = self._version_folder(number) / _NOTE
+        note = self.version_folder(number) / VERSION_NOTE
         if not note.exists():
             raise LookupError(f"{self.folder} has no version {number}")
         return Version(**json.loads(note.read_text()))
@@ -118,146 +98,46 @@ class Table:
     def exists(self) -> bool:
         return self.current().number >= 0
 
-    def file_count(self) -> int:
-        return len(self._files(self.current().parts))
-
     def read(self, version: Version | None = None) -> DataFrame:
         """The rows of a version, by default the current one. Later writes do not affect the result."""
         version = version or self.current()
-        return self._read(version.parts, version.schema)
+        return self.read_parts(version.parts, version.schema)
 
     def read_difference(self, old: Version, new: Version) -> tuple[DataFrame, DataFrame]:
         """The rows of the files that only `old` has, and of those that only `new` has. Shared files are not read."""
-        before = self._files(old.parts.keys() - new.parts.keys()).keys()
-        after = self._files(new.parts.keys() - old.parts.keys()).keys()
-        return self._read(before - after, old.schema), self._read(after - before, new.schema)
+        before, after = self.files(_without(old.parts, new.parts)), self.files(_without(new.parts, old.parts))
+        return self.read_parts(_without(before, after), old.schema), self.read_parts(_without(after, before), new.schema)
 
-    def stream(self) -> DataFrame:
-        """The rows that writes add to the table, as a stream. Updates, deletions and adopted files are not in it."""
-        pattern = f"{literal_pattern(self.folder)}/{_VERSION_PREFIX}*/{_ORIGIN}={NEW}"
-        schema = self.current().schema
-        reader = self.spark.readStream.schema(schema).options(**self._read_options(), **ANY_FILE_AGE)
-        return reader.parquet(pattern).select(*schema.names)
-
-    @contextmanager
-    def draft(self, operation: str, bookmarks: Bookmarks | None = None) -> Iterator["Draft"]:
-        """Prepare the next version. It is published when the block ends, and discarded if the block raises.
-
-        Of two drafts that start from the same version, the second to end fails with `FileExistsError`.
-        """
-        with self.folder.temporary_folder("_draft") as workspace:
-            draft = Draft(self, self.current(), workspace)
-            yield draft
-            version = Version(
-                draft.number,
-                operation,
-                datetime.now(timezone.utc).isoformat(),
-                draft.schema.jsonValue(),
-                draft.parts,
-                {**draft.bookmarks, **(bookmarks or {})},
-            )
-            (draft.folder / _NOTE).write_text(json.dumps(asdict(version)))
-            draft.folder.move_to(self._version_folder(version.number))
-            self._latest = version
-
-    def _read(self, parts: Iterable[str], schema: StructType) -> DataFrame:
-        paths = [literal_pattern(self._locate(part)) for part in sorted(parts)]
-        rows = self.spark.read.schema(schema).options(**self._read_options()).parquet(*paths)
-        if not paths:
-            return rows.limit(0)
+    def read_parts(self, parts: Parts, schema: StructType) -> DataFrame:
+        paths = [self._locate(part) for part in sorted(parts)]
+        rows = read_parquet(self.spark, paths, schema, sum(parts.values()), **self._read_options(bool(parts)))
         return rows.select(*schema.names) if self.partition_by else rows
 
-    def _read_options(self) -> dict[str, str]:
-        return {"basePath": self.folder.path} if self.partition_by and self.exists() else {"recursiveFileLookup": "true"}
+    def stream(self) -> DataFrame:
+        """The rows that writes add to the table, as a stream. Updates, deletions and adopted files are not in it."""
+        version = self.current()
+        options = self._read_options(bool(version.parts)) | ANY_FILE_AGE
+        pattern = f"{literal_pattern(self.folder)}/{VERSION_PREFIX}*/{ORIGIN}={NEW}"
+        rows = self.spark.readStream.schema(version.schema).options(**options).parquet(pattern)
+        return rows.select(*version.schema.names)
+
+    def files(self, parts: Parts | None = None) -> Parts:
+        """The single files of some parts, by default of the current version."""
+        listings = [self._locate(part).file_sizes() for part in (self.current().parts if parts is None else parts)]
+        return {self.part_name(path): size for listing in listings for path, size in listing.items()}
+
+    def part_name(self, path: str) -> str:
+        return path.removeprefix(f"{self.folder}/")
 
-    def _version_folder(self, number: int) -> Location:
-        return self.folder / f"{_VERSION_PREFIX}{number}"
+    def version_folder(self, number: int) -> Location:
+        return self.folder / f"{VERSION_PREFIX}{number}"
 
     def _locate(self, part: str) -> Location:
-        return self.folder / part if part.startswith(_VERSION_PREFIX) else Location(self.spark, part)
+        return Location(self.spark, part) if ":/" in part else self.folder / part
+
+    def _read_options(self, has_files: bool) -> dict[str, str]:
+        return {"basePath": self.folder.path} if self.partition_by and has_files else {"recursiveFileLookup": "true"}
 
-    def _part_name(self, path: str) -> str:
-        return path.removeprefix(f"{self.folder}/")
 
-    def _files(self, parts: Iterable[str]) -> Parts:
-        sizes = [self._locate(part).file_sizes() for part in parts]
-        return {self._part_name(path): size for files in sizes for path, size in files.items()}
-
-
-class Draft:
-    """The next version of a table while it is being prepared. It starts with all that the current one has."""
-
-    def __init__(self, table: Table, base: Version, workspace: Location):
-        self.number = base.number + 1
-        self.folder = workspace / workspace.name
-        self._table = table
-        self._aside = workspace / SET_ASIDE
-        self.start_from(base)
-
-    def start_from(self, version: Version) -> None:
-        self.schema, self.parts, self.bookmarks = version.schema, dict(version.parts), dict(version.bookmarks)
-
-    def start_empty(self) -> None:
-        """Drop all rows and bookmarks, and take on the declared schema in place of the stored one."""
-        self.schema, self.parts, self.bookmarks = self._table.schema, {}, {}
-
-    def take_out(self, keys: DataFrame | None = None) -> DataFrame:
-        """Remove the files that hold any of `keys`, or all files, and return their rows.
-
-        Rows with other keys come along and have to be written back.
-        """
-        taken = self._parts_holding(keys)
-        enclosing = {path for part in map(PurePosixPath, taken) for path in part.parents}
-        for folder in [part for part in self.parts if PurePosixPath(part) in enclosing]:
-            del self.parts[folder]
-            self.parts |= self._table._files([folder])
-        for part in taken:
-            del self.parts[part]
-        return self._table._read(taken, self.schema)
-
-    def look_up(self, keys: DataFrame) -> DataFrame:
-        """The rows that `take_out` would return, left where they are."""
-        return self._table._read(self._parts_holding(keys), self.schema)
-
-    def check_schema(self, rows: DataFrame) -> None:
-        """Raise `SchemaMismatchError` unless the names and types are the table's. Their order does not matter."""
-        declared = {field.name: field.dataType.simpleString() for field in self.schema}
-        offered = dict(rows.dtypes)
-        for column in declared | offered:
-            if declared.get(column) != offered.get(column):
-                raise SchemaMismatchError(self._table.folder.name, column, declared.get(column), offered.get(column))
-
-    def write(self, rows: DataFrame, origin: str = NEW) -> Parts:
-        """Write rows that all have the same origin. Returns the folders that were added."""
-        self.check_schema(rows)
-        return self._write(rows.select(*self.schema.names), self.folder / f"{_ORIGIN}={origin}")
-
-    def write_mixed(self, rows: DataFrame, origin: Column, *helper_columns: str) -> None:
-        """Write rows of several origins in one pass. `origin` may use `helper_columns`, which are not stored."""
-        self.check_schema(rows.drop(*helper_columns))
-        self._write(rows.select(*self.schema.names, origin.alias(_ORIGIN)), self.folder, _ORIGIN)
-
-    def set_aside(self) -> DataFrame:
-        """The rows that were written as `SET_ASIDE`. They can be read until the draft ends."""
-        return self._table._read([self._aside.path] if self._aside.exists() else [], self.schema)
-
-    def _write(self, rows: DataFrame, target: Location, *levels: str) -> Parts:
-        levels = [level for level in (*levels, self._table.partition_by) if level]
-        rows.write.options(**PARQUET_WRITE).partitionBy(*levels).parquet(target.path)
-        aside = self.folder / f"{_ORIGIN}={SET_ASIDE}"
-        if aside.exists():
-            aside.move_to(self._aside)
-        written = Counter()
-        for path, size in target.file_sizes().items():
-            written[f"{_VERSION_PREFIX}{self.number}{path.removeprefix(self.folder.path).rpartition('/')[0]}"] += size
-        self.parts |= written
-        return written
-
-    def _parts_holding(self, keys: DataFrame | None) -> list[str]:
-        """Only the key columns are read and only their 8-byte hashes joined; what comes back is file names."""
-        if keys is None or sum(self.parts.values()) <= self._table.small_table_bytes:
-            return list(self.parts)
-        key_hash = F.xxhash64(*keys.columns).alias("key_hash")
-        stored = self._table._read(self.parts, self.schema).select(key_hash, "_metadata.file_path")
-        hits = stored.join(keys.select(key_hash).distinct(), "key_hash", "left_semi").select("file_path").distinct()
-        return [self._table._part_name(Location(keys.sparkSession, unquote(uri)).path) for (uri,) in hits.collect()]
+def _without(parts: Parts, others: Parts) -> Parts:
+    return {part: size for part, size in parts.items() if part not in others}

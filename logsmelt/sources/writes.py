@@ -5,15 +5,17 @@ from pathlib import PurePosixPath
 from pyspark.sql import DataFrame, Observation
 from pyspark.sql import functions as F
 
+from logsmelt.operators.lookup import join_lookup
 from logsmelt.operators.merge import OnMatch, merge_records
+from logsmelt.sources.draft import Bookmarks, Draft, new_version
 from logsmelt.sources.location import Location, literal_pattern
-from logsmelt.sources.table import NEW, REWRITTEN, Bookmarks, Draft, Table
+from logsmelt.sources.table import NEW, ORIGIN, REWRITTEN, Table
 
 
 def create(table: Table) -> None:
     """Create the table, empty and under its declared schema, unless it exists."""
     if not table.exists():
-        with table.draft("create") as draft:
+        with new_version(table, "create") as draft:
             draft.start_empty()
 
 
@@ -22,20 +24,20 @@ def adopt(table: Table, path: str) -> None:
     if table.partition_by:
         raise ValueError("A partitioned table cannot adopt outside files")
     source = Location(table.spark, path)
-    with table.draft("adopt") as draft:
+    with new_version(table, "adopt") as draft:
         draft.check_schema(table.spark.read.parquet(literal_pattern(source), recursiveFileLookup=True))
-        draft.parts[source.path] = sum(source.file_sizes().values())
+        draft.parts[table.part_name(source.path)] = source.size()
 
 
 def append(table: Table, rows: DataFrame, bookmarks: Bookmarks | None = None) -> int:
     """Add rows, leaving the stored files alone. Returns their number."""
-    with table.draft("append", bookmarks) as draft:
+    with new_version(table, "append", bookmarks) as draft:
         return _write_counting(draft, rows)
 
 
 def overwrite(table: Table, rows: DataFrame, bookmarks: Bookmarks | None = None) -> int:
     """Replace all rows, and the stored schema with the declared one. Returns the number of rows."""
-    with table.draft("overwrite", bookmarks) as draft:
+    with new_version(table, "overwrite", bookmarks) as draft:
         draft.start_empty()
         return _write_counting(draft, rows)
 
@@ -44,7 +46,7 @@ def overwrite_partitions(table: Table, rows: DataFrame) -> None:
     """Replace the partitions that occur in `rows` and keep the others."""
     if not table.partition_by:
         raise ValueError(f"{table.folder} is not partitioned")
-    with table.draft("overwrite partitions") as draft:
+    with new_version(table, "overwrite partitions") as draft:
         stored = list(draft.parts)
         # Rebalancing gives a small partition one file and splits a large one over many tasks.
         replaced = {PurePosixPath(part).name for part in draft.write(rows.hint("rebalance", table.partition_by))}
@@ -57,38 +59,40 @@ def upsert_records(
     table: Table, records: DataFrame, on_match: OnMatch = OnMatch.REPLACE, bookmarks: Bookmarks | None = None
 ) -> None:
     """Insert unknown records and update known ones, by `record_id`. `records` may hold repeats."""
-    with table.draft("upsert", bookmarks) as draft:
+    with new_version(table, "upsert", bookmarks) as draft:
         draft.check_schema(records)
         merged = merge_records(draft.take_out(records.select("record_id")), records, on_match)
-        draft.write_mixed(merged, F.when(F.col("is_new"), NEW).otherwise(REWRITTEN), "is_new", "copies")
+        origin = F.when(F.col("is_new"), NEW).otherwise(REWRITTEN)
+        draft.write_mixed(merged.withColumn(ORIGIN, origin).drop("is_new", "copies"))
 
 
 def replace_rows(table: Table, keys: DataFrame, rows: DataFrame, bookmarks: Bookmarks | None = None) -> None:
     """Delete all stored rows that match a row of `keys` in its columns, and add `rows`.
 
-    `keys` should be free of repeats. The stored rows may repeat a key any number of times: they are the side of the
-    join that adaptive execution can split.
+    `keys` is a lookup in the sense of `join_lookup`. The stored rows may repeat a key any number of times.
     """
-    with table.draft("replace", bookmarks) as draft:
+    with new_version(table, "replace", bookmarks) as draft:
+        if not draft.parts:
+            draft.write(rows)
+            return
         draft.check_schema(rows)
-        others = draft.take_out(keys).join(keys, keys.columns, "left_anti")
-        both = others.withColumn("origin", F.lit(REWRITTEN)).unionByName(rows.withColumn("origin", F.lit(NEW)))
-        draft.write_mixed(both, F.col("origin"), "origin")
+        others = join_lookup(draft.take_out(keys), keys, keys.columns, "left_anti")
+        draft.write_mixed(rows.withColumn(ORIGIN, F.lit(NEW)).unionByName(others.withColumn(ORIGIN, F.lit(REWRITTEN))))
 
 
 def delete_rows(table: Table, keys: DataFrame) -> None:
-    """Delete all stored rows that match a row of `keys` in its columns."""
-    with table.draft("delete") as draft:
-        draft.write(draft.take_out(keys).join(keys, keys.columns, "left_anti"), REWRITTEN)
+    """Delete all stored rows that match a row of `keys`, a lookup in the sense of `join_lookup`, in its columns."""
+    with new_version(table, "delete") as draft:
+        draft.write(join_lookup(draft.take_out(keys), keys, keys.columns, "left_anti"), REWRITTEN)
 
 
 def restore(table: Table, number: int) -> None:
     """Make the rows, schema and bookmarks of an earlier version current again, as a new version. No data moves."""
-    with table.draft(f"restore version {number}") as draft:
+    with new_version(table, f"restore version {number}") as draft:
         draft.start_from(table.version(number))
 
 
 def _write_counting(draft: Draft, rows: DataFrame) -> int:
     observation = Observation()
-    draft.write(rows.observe(observation, F.count("*").alias("rows")))
-    return observation.get["rows"]
+    draft.write(rows.observe(observation, F.expr("count(*) AS written")))
+    return observation.get["written"]
