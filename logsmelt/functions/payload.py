@@ -1,11 +1,7 @@
 """Expressions over the raw text of a log line."""
 
-from functools import reduce
-from operator import getitem
-
 from pyspark.sql import Column
 from pyspark.sql import functions as F
-from pyspark.sql.types import BooleanType, IntegralType, StructField, StructType, VariantType
 
 # A string literal as the JSON reader accepts it, in either kind of quotes. The quantifiers are possessive, so
 # matching takes linear time and no stack, however long the line.
@@ -18,16 +14,6 @@ def record_id() -> Column:
     return F.sha2(F.concat_ws("||", "source_file", "raw_payload"), 256)
 
 
-def last_value_has_type(payload: Column, path: str, data_type: IntegralType | BooleanType) -> Column:
-    """Whether the last value that the payload gives for the dotted path is written as an integer, or a boolean, that
-    fits `data_type`. "45" and 45.0 are not."""
-    fields = path.split(".")
-    schema = reduce(lambda inner, name: StructType([StructField(name, inner)]), reversed(fields), VariantType())
-    value = reduce(getitem, fields, F.from_json(payload, schema))
-    written_as = "BOOLEAN" if isinstance(data_type, BooleanType) else "BIGINT"
-    return (F.schema_of_variant(value) == written_as) & value.try_cast(data_type).isNotNull()
-
-
 def key_types(payload: Column) -> Column:
     """The top-level keys of a JSON object, in written order and with repeats, as (key_name, value_type) structs.
 

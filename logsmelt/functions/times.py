@@ -28,11 +28,6 @@ def to_utc_time(instant: Column) -> Column:
     return utc_timestamp(EPOCH) + F.make_dt_interval(secs=F.unix_seconds(instant))
 
 
-def latest_first(timestamp: str) -> Column:
-    """A value that sorts ascending when the timestamp sorts descending."""
-    return utc_timestamp(EPOCH) - F.col(timestamp)
-
-
 def ingest_date() -> Column:
     """The UTC date of `ingested_at`. A log line has no time of its own, so every calendar goes by this one."""
     return F.col("ingested_at").cast("date")

@@ -5,9 +5,8 @@ from pyspark.sql import functions as F
 
 from logsmelt.functions.payload import without_zero_fractions
 from logsmelt.functions.text import tidy_word
-from logsmelt.functions.times import latest_first
 from logsmelt.log_format import AGENT_LOG_FORMAT, PayloadFormat
-from logsmelt.operators.merge import first_per_key
+from logsmelt.operators.merge import LATEST_FIRST, first_per_key
 from logsmelt.operators.parse import read_fields, with_column_once
 
 
@@ -20,7 +19,7 @@ def repair_records(quarantine: DataFrame, payload_format: PayloadFormat = AGENT_
     records = first_per_key(
         quarantine.select("record_id", "raw_payload", "source_file", "ingested_at"),
         ["record_id"],
-        [latest_first("ingested_at"), "source_file", "raw_payload"],
+        [LATEST_FIRST, "source_file", "raw_payload"],
     )
     as_text = F.from_json(without_zero_fractions(F.col("raw_payload")), "duration_ms string")["duration_ms"]
     parsed = with_column_once(read_fields(records, payload_format), "duration_text", as_text)

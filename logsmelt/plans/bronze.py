@@ -8,9 +8,11 @@ from pyspark.sql import functions as F
 from logsmelt import schemas
 from logsmelt.functions.times import ingest_date, utc_now
 from logsmelt.lake import Lake
+from logsmelt.operators.lookup import join_lookup
 from logsmelt.sources import landing
+from logsmelt.sources.draft import Bookmarks
 from logsmelt.sources.scratch import staged
-from logsmelt.sources.table import Bookmarks, Table
+from logsmelt.sources.table import Table
 from logsmelt.sources.writes import append, overwrite_partitions
 
 logger = logging.getLogger(__name__)
@@ -41,7 +43,7 @@ def ingest_new_files(lake: Lake) -> int:
             return 0
         # Files older than the oldest new one are not even opened.
         recent = landing.read_lines(lake.spark, lake.landing).where(F.col("modified_at") >= F.timestamp_micros(F.lit(oldest)))
-        return append_lines(lake, recent.join(new_files, "source_file", "left_semi"))
+        return append_lines(lake, join_lookup(recent, new_files.select("source_file"), "source_file", "left_semi"))
 
 
 def by_date_table(lake: Lake) -> Table:

@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from logsmelt import schemas
 from logsmelt.functions.times import ingest_date, utc_now
 from logsmelt.lake import Lake
+from logsmelt.operators.lookup import join_lookup
 from logsmelt.operators.performance import agent_performance
 from logsmelt.sources.scratch import staged
 from logsmelt.sources.table import Table
@@ -40,7 +41,7 @@ def refresh_gold(lake: Lake) -> None:
     elif computed_from < version.number:
         removed, added = lake.silver.read_difference(lake.silver.version(computed_from), version)
         with staged(changed_agents(removed, added)) as agents:
-            runs = lake.silver.read(version).join(agents, "agent_id", "left_semi")
+            runs = join_lookup(lake.silver.read(version), agents, "agent_id", "left_semi")
             figures = agent_performance(runs).withColumn("computed_at", utc_now())
             replace_rows(lake.gold, agents, figures, {_SILVER_VERSION: version.number})
 

@@ -12,8 +12,10 @@ from pyspark.sql import functions as F
 
 from logsmelt.functions.numbers import share
 from logsmelt.lake import Lake
+from logsmelt.operators.lookup import join_lookup
 from logsmelt.operators.quality import passes_all
 from logsmelt.operators.repair import repair_records
+from logsmelt.sources.draft import new_version
 from logsmelt.sources.scratch import materialize, staged
 from logsmelt.sources.table import REWRITTEN, Table, Version
 from logsmelt.sources.writes import delete_rows, upsert_records
@@ -34,11 +36,11 @@ class Compaction:
 
 def compact(table: Table, order: Sequence[str] = SILVER_ORDER, target_file_bytes: int = TARGET_FILE_BYTES) -> Compaction:
     """Rewrite a table into files near the target size, sorted so that filters on `order` skip most of them."""
-    files_before = table.file_count()
+    files_before = len(table.files())
     wanted_files = max(math.ceil(table.current().size / target_file_bytes), 1)
-    with table.draft("compact") as draft:
+    with new_version(table, "compact") as draft:
         draft.write(draft.take_out().repartitionByRange(wanted_files, *order).sortWithinPartitions(*order), REWRITTEN)
-    result = Compaction(files_before, table.file_count())
+    result = Compaction(files_before, len(table.files()))
     logger.info("Compacted %s from %d files to %d", table.folder.name, result.files_before, result.files_after)
     return result
 
@@ -59,7 +61,7 @@ def retract_bad_files(lake: Lake) -> None:
     is_bad = share("rejected", F.col("accepted") + F.col("rejected")) > lake.config.max_quarantine_ratio
     with staged(accepted.join(rejected, "source_file").where(is_bad).select("source_file")) as bad_files:
         if not bad_files.isEmpty():
-            upsert_records(withdrawn_table(lake), silver.join(bad_files, "source_file", "left_semi"))
+            upsert_records(withdrawn_table(lake), join_lookup(silver, bad_files, "source_file", "left_semi"))
             delete_rows(lake.silver, bad_files)
 
 

@@ -13,9 +13,11 @@ from logsmelt.functions.payload import record_id
 from logsmelt.functions.times import ingested_between
 from logsmelt.lake import Lake
 from logsmelt.operators.merge import OnMatch, merge_records
-from logsmelt.operators.parse import read_fields, spread
+from logsmelt.operators.parse import read_fields
 from logsmelt.operators.quality import QualityCounts, passes_all, split_rows
-from logsmelt.sources.table import NEW, REWRITTEN, SET_ASIDE, Bookmarks, Draft, Version
+from logsmelt.sources.draft import Bookmarks, Draft, new_version
+from logsmelt.sources.files import spread
+from logsmelt.sources.table import NEW, ORIGIN, REWRITTEN, SET_ASIDE, Version
 from logsmelt.sources.writes import replace_rows
 
 logger = logging.getLogger(__name__)
@@ -47,7 +49,8 @@ def merge_bronze(
         F.expr("zeroifnull(sum(IF(admitted, 0, copies))) AS invalid"),
     )
     origin = F.when(~F.col("admitted"), SET_ASIDE).when(F.col("is_new"), NEW).otherwise(REWRITTEN)
-    draft.write_mixed(merged.where("is_new") if insert_only else merged, origin, "admitted", "is_new", "copies")
+    to_write = merged.where("is_new") if insert_only else merged
+    draft.write_mixed(to_write.select(*lake.silver.schema.names, origin.alias(ORIGIN)))
     return QualityCounts(**observation.get)
 
 
@@ -71,7 +74,7 @@ def clean_bronze(
     if pending is None:
         counts.enforce(lake.config.max_quarantine_ratio, scope)
         return counts
-    with lake.silver.draft("upsert") as draft:
+    with new_version(lake.silver, "upsert") as draft:
         counts += merge_bronze(lake, draft, spread(pending), OnMatch.REPLACE)
         logger.info("Checked %s, %s", scope, counts)
         quarantine_invalid(lake, draft.set_aside())
@@ -96,7 +99,7 @@ def _uncleaned(lake: Lake, version: Version) -> tuple[DataFrame | None, QualityC
 
 def load_ungated(lake: Lake, bronze: DataFrame, on_match: OnMatch = OnMatch.REPLACE) -> QualityCounts:
     """Quarantine the invalid and merge the valid among the given bronze rows, whatever their ratio."""
-    with lake.silver.draft("upsert") as draft:
+    with new_version(lake.silver, "upsert") as draft:
         counts = merge_bronze(lake, draft, bronze, on_match)
         quarantine_invalid(lake, draft.set_aside())
     logger.info("Loaded %s", counts)
@@ -118,7 +121,7 @@ def insert_unseen(lake: Lake) -> QualityCounts:
 
 def rebuild(lake: Lake) -> QualityCounts:
     """Replace silver, and its schema, with what the lake's payload format reads from all of bronze. No gate applies."""
-    with lake.silver.draft("rebuild") as draft:
+    with new_version(lake.silver, "rebuild") as draft:
         draft.start_empty()
         counts = merge_bronze(lake, draft, spread(lake.bronze.read()), OnMatch.REPLACE)
         quarantine_invalid(lake, draft.set_aside())

@@ -10,7 +10,8 @@ from pyspark.sql.types import ArrayType, StructType
 
 from logsmelt.operators.quality import QualityCounts, Rules, passes_all, split_rows
 from logsmelt.schemas import STRING, TIMESTAMP, extended
-from logsmelt.sources.table import NEW, SET_ASIDE, SchemaMismatchError, Table
+from logsmelt.sources.draft import SchemaMismatchError, new_version
+from logsmelt.sources.table import NEW, ORIGIN, SET_ASIDE, Table
 from logsmelt.sources.writes import append, overwrite
 
 logger = logging.getLogger(__name__)
@@ -30,9 +31,9 @@ def split_by_quality(rows: DataFrame, rules: Rules, threshold: float, clean: Tab
     checked = rows.withColumn("is_valid", passes_all(rules)).observe(
         observation, F.count("*").alias("total"), F.count_if(~is_valid).alias("invalid")
     )
-    with clean.draft("overwrite") as draft:
+    with new_version(clean, "overwrite") as draft:
         draft.start_empty()
-        draft.write_mixed(checked, F.when(is_valid, NEW).otherwise(SET_ASIDE), "is_valid")
+        draft.write_mixed(checked.withColumn(ORIGIN, F.when(is_valid, NEW).otherwise(SET_ASIDE)).drop("is_valid"))
         overwrite(quarantine, split_rows(draft.set_aside(), rules).rejected)
         counts = QualityCounts(**observation.get)
         counts.enforce(threshold, clean.folder.name)

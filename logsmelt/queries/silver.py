@@ -10,12 +10,13 @@ from logsmelt.functions.times import ingest_date, utc_timestamp
 from logsmelt.lake import Lake
 from logsmelt.log_format import AGENT_LOG_RULES, WIDE_AGENT_LOG_FORMAT
 from logsmelt.operators.merge import merge_changes
-from logsmelt.operators.parse import parse_payloads, spread
+from logsmelt.operators.parse import parse_payloads
 from logsmelt.operators.quality import passes_all
 from logsmelt.plans import maintenance, silver
 from logsmelt.queries.sandbox import reporting_gate_failure, sandbox_lake
 from logsmelt.reports.audit import control_totals
 from logsmelt.sources.extract import BRONZE, QUARANTINE, SILVER, read, read_for_parsing
+from logsmelt.sources.files import spread
 from logsmelt.sources.writes import adopt, create, restore
 
 

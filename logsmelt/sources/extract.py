@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from logsmelt import schemas
-from logsmelt.operators.parse import spread
+from logsmelt.sources.files import spread
 from logsmelt.sources.location import literal_pattern
 
 LANDING_LINES = "landing_lines"

@@ -16,8 +16,8 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from logsmelt.functions.numbers import whole_quotient
+from logsmelt.sources.files import ANY_FILE_AGE
 from logsmelt.sources.location import Location, literal_pattern
-from logsmelt.sources.options import ANY_FILE_AGE
 
 LINES_PER_PIECE = 250_000
 
