@@ -1,8 +1,10 @@
 """Settings of a lake: where it lies, what its tables are called and how strict it is."""
 
+import tomllib
 from dataclasses import dataclass, field
+from pathlib import Path
 
-from logsmelt.log_format import AGENT_LOG_FORMAT, AGENT_LOG_RULES, MAX_QUARANTINE_RATIO, PayloadFormat
+from logsmelt.log_format import AGENT_LOG_FORMAT, AGENT_LOG_RULES, MAX_QUARANTINE_RATIO, PAYLOAD_FORMATS, PayloadFormat
 from logsmelt.operators.quality import Rules
 
 
@@ -35,6 +37,15 @@ class LakeConfig:
         if len(set(self.table_names)) < len(self.table_names):
             raise ValueError(f"Each table needs a name of its own: {self.table_names}")
 
+    @classmethod
+    def from_toml(cls, path: Path | str) -> "LakeConfig":
+        """Read a file whose keys are the fields above. Rules are SQL conditions, and the payload format is a name."""
+        settings = tomllib.loads(Path(path).read_text(encoding="utf-8"))
+        format_name = settings.pop("payload_format", "standard")
+        if format_name not in PAYLOAD_FORMATS:
+            raise ValueError(f"payload_format must be one of {list(PAYLOAD_FORMATS)}, not '{format_name}'")
+        return cls(**settings, payload_format=PAYLOAD_FORMATS[format_name])
+
     @property
     def table_names(self) -> tuple[str, ...]:
         return self.bronze_table, self.silver_table, self.quarantine_table, self.gold_table

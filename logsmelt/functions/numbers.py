@@ -9,17 +9,12 @@ def whole_quotient(numerator: Column, denominator: Column) -> Column:
     return F.call_function("div", numerator, denominator)
 
 
-def rounded_quotient(numerator: Column, count: Column) -> Column:
-    """`numerator / count` to two decimals, halves away from zero; null if `count` is 0."""
-    hundredths = whole_quotient(F.abs(numerator) * 200 + count, count * 2)
-    return F.when(count > 0, F.when(numerator < 0, -hundredths).otherwise(hundredths) / 100)
+def rounded_quotient(total: str, count: str) -> Column:
+    """The quotient of two columns to two decimals, halves away from zero; null if `count` is 0."""
+    hundredths = f"(abs(CAST({total} AS decimal(32, 6))) * 200 + {count}) div (2 * nullif({count}, 0))"
+    return F.expr(f"IF({total} < 0, -1, 1) * ({hundredths}) / 100")
 
 
 def share(part: Column | str, whole: Column | str) -> Column:
     """`part / whole`, unrounded; 0 for an empty whole."""
     return F.coalesce(F.try_divide(part, whole), F.lit(0.0))
-
-
-def nearest_rank(percent: int, count: Column) -> Column:
-    """The position, from 1, of a percentile among `count` ordered values: ceil(percent * count / 100)."""
-    return F.lit(1) if percent == 0 else whole_quotient(count * percent + 99, F.lit(100))

@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 # matching takes linear time and no stack, however long the line.
 _DOUBLE_QUOTED_REST = r'(?:[^"\\]++|\\.)*+"'
 _SINGLE_QUOTED_REST = r"(?:[^'\\]++|\\.)*+'"
+_STRING = f"\"{_DOUBLE_QUOTED_REST}|'{_SINGLE_QUOTED_REST}"
 
 
 def record_id() -> Column:
@@ -14,6 +15,16 @@ def record_id() -> Column:
     return F.sha2(F.concat_ws("||", "source_file", "raw_payload"), 256)
 
 
+def skeleton(payload: Column) -> Column:
+    """The payload with its plain string values emptied and its digits, outside strings, replaced by 1.
+
+    It is valid JSON exactly if the payload is, with the same keys and value types, and most lines share theirs.
+    """
+    plain_value = r'"[^"\\\x00-\x1f]*+"(?!\s*+:)'
+    emptied = F.regexp_replace(payload, rf"""\G((?:[^"']++|(?!{plain_value})(?:{_STRING}))*+){plain_value}""", '$1""')
+    return F.regexp_replace(emptied, rf"""\G((?:[^"'1-9]++|{_STRING})*+)[0-9]{{1,18}}+(?![0-9])""", r"$1\1")
+
+
 def key_types(payload: Column) -> Column:
     """The top-level keys of a JSON object, in written order and with repeats, as (key_name, value_type) structs.
 
@@ -44,5 +55,4 @@ def _value_type(text: Column) -> Column:
 
 def without_zero_fractions(payload: Column) -> Column:
     """The payload with numbers such as 45.0 or 45.00 written as 45. Text inside strings is left alone."""
-    strings = f"\"{_DOUBLE_QUOTED_REST}|'{_SINGLE_QUOTED_REST}"
-    return F.regexp_replace(payload, rf"({strings})|(?<=[0-9])\.0++(?![0-9eE])", "$1")
+    return F.regexp_replace(payload, rf"({_STRING})|(?<=[0-9])\.0++(?![0-9eE])", "$1")

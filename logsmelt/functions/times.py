@@ -33,6 +33,15 @@ def ingest_date() -> Column:
     return F.col("ingested_at").cast("date")
 
 
+def ingest_hour() -> Column:
+    """`ingested_at` cut to the hour."""
+    return ingest_date().cast("timestamp_ntz") + F.make_dt_interval(hours=F.hour("ingested_at"))
+
+
+def hours_between(start: Column, end: Column) -> Column:
+    return (end - start).cast("decimal(18, 6)").cast("double") / 3600
+
+
 def ingested_between(first_day: date, last_day: date) -> Column:
     """Whether `ingested_at` falls on these days, both included, in a form that Parquet statistics can prune by."""
     moment = F.col("ingested_at")

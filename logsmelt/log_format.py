@@ -58,3 +58,5 @@ WIDE_AGENT_LOG_FORMAT = PayloadFormat(
         "cached": "cached",
     },
 )
+
+PAYLOAD_FORMATS = {"standard": AGENT_LOG_FORMAT, "wide": WIDE_AGENT_LOG_FORMAT}

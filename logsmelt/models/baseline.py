@@ -1,14 +1,14 @@
 """Each agent's normal latency band, found by repeatedly setting aside its extreme runs (sigma clipping)."""
 
-from functools import reduce
-
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from logsmelt.functions.runs import succeeded
+from logsmelt.operators.percentiles import CELL_WIDTH
 from logsmelt.sources.scratch import materialize
 
 _EXACT = "decimal(38, 0)"
+_MOMENTS = ("runs", "total", "squared")
 
 
 def clipped_baseline(silver: DataFrame, deviations: int = 3, max_passes: int = 10) -> DataFrame:
@@ -16,58 +16,81 @@ def clipped_baseline(silver: DataFrame, deviations: int = 3, max_passes: int = 1
 
     Each pass drops the runs strictly beyond that distance for good; `rounds` counts the passes that dropped any.
     What is kept is always a range of durations, so the state is one row per agent. A pass reads the counts per
-    distinct duration, not the runs, and only for the agents that the pass before still changed.
+    distinct duration, not the runs, and meets them in blocks of bounded size, so no task gets a whole agent.
     """
-    durations = materialize(silver.where(succeeded()).groupBy("agent_id", "duration_ms").agg(F.count("*").alias("runs")))
-    state = _measure(durations, []).withColumns({"success_runs": F.col("kept_runs"), "rounds": F.lit(0)})
-    settled = []
-    for done in range(1, max_passes + 1):
-        kept = durations.join(state, "agent_id").where(_is_kept(deviations))
-        measured = _measure(kept.withColumnRenamed("kept_runs", "runs_before"), ["success_runs", "runs_before"])
-        passes = F.when(F.col("kept_runs") < F.col("runs_before"), done).otherwise(done - 1)
-        state = materialize(measured.withColumn("rounds", passes).drop("runs_before"))
-        settled.append(state if done == max_passes else state.where(F.col("rounds") < done))
-        state = state.where(F.col("rounds") == done)
-        if state.isEmpty():
-            break
-    return reduce(DataFrame.union, settled).selectExpr(
-        "agent_id",
-        "success_runs",
-        "kept_runs",
-        "rounds",
-        "centre + excess / kept_runs AS mean_ms",
-        "sqrt((double(squares) - pow(excess, 2) / kept_runs) / kept_runs) AS stddev_ms",
-        "max_kept_ms",
+    durations = materialize(
+        silver.where(succeeded())
+        .groupBy("agent_id", "duration_ms")
+        .agg(F.count("*").alias("runs"))
+        .selectExpr(
+            "*",
+            f"duration_ms div {CELL_WIDTH} AS block",
+            "runs * duration_ms AS total",
+            f"CAST(runs AS {_EXACT}) * duration_ms * duration_ms AS squared",
+        )
+    )
+    kept = durations.groupBy("agent_id").agg(
+        F.collect_set("block").alias("blocks"),
+        F.sum("runs").alias("success_runs"),
+        F.lit(0).alias("rounds"),
+        F.min("duration_ms").alias("lowest"),
+        F.max("duration_ms").alias("highest"),
+        *[F.sum(moment).alias(f"kept_{moment}") for moment in _MOMENTS],
+    )
+    for _ in range(max_passes):
+        kept = _clip(_with_statistics(kept), durations, deviations)
+    return (
+        _meet(_with_statistics(kept), durations, "duration_ms <= highest")
+        .groupBy("agent_id", "success_runs", "kept_runs", "rounds", "mean_ms", "stddev_ms")
+        .agg(F.max("duration_ms").alias("max_kept_ms"))
     )
 
 
-def _measure(durations: DataFrame, carried: list[str]) -> DataFrame:
-    """The moments of each agent's runs in whole numbers: the mean is `centre + excess / kept_runs`, and `squares`
-    sums the squared distances from `centre`."""
-    total = F.col("duration_ms").cast(_EXACT) * F.col("runs")
+def _clip(kept: DataFrame, durations: DataFrame, deviations: int) -> DataFrame:
+    """One pass: narrow each agent's range, and subtract the runs that fall out of it from the agent's moments."""
+    narrowed = kept.selectExpr(
+        "*", f"greatest(lowest, {_limit(-1, deviations)}) AS low", f"least(highest, {_limit(1, deviations)}) AS high"
+    )
     return (
-        durations.groupBy("agent_id", *carried)
+        _meet(narrowed, durations, "duration_ms BETWEEN lowest AND highest AND duration_ms NOT BETWEEN low AND high")
+        .groupBy("agent_id", "blocks", "success_runs", F.expr("low AS lowest"), F.expr("high AS highest"))
         .agg(
-            F.sum("runs").alias("kept_runs"),
-            F.min("duration_ms").alias("min_kept_ms"),
-            F.max("duration_ms").alias("max_kept_ms"),
-            F.sum(total).alias("total"),
-            F.sum(total * F.col("duration_ms")).alias("raw_squares"),
+            F.expr("max(rounds) + int(count(runs) > 0) AS rounds"),
+            *[F.expr(f"max(kept_{moment}) - zeroifnull(sum({moment})) AS kept_{moment}") for moment in _MOMENTS],
         )
-        .withColumns({"centre": F.expr("total div kept_runs"), "excess": F.expr("bigint(total % kept_runs)")})
-        .withColumn("squares", F.expr("raw_squares - centre * (total + excess)"))
-        .drop("total", "raw_squares")
     )
 
 
-def _is_kept(deviations: int) -> Column:
-    """(duration - mean)² <= deviations² * variance, multiplied out so that nothing is rounded.
+def _meet(agents: DataFrame, durations: DataFrame, condition: str) -> DataFrame:
+    """Each agent with those of its durations that meet the condition, if any."""
+    return agents.withColumn("own_block", F.explode("blocks")).join(
+        durations.withColumnRenamed("agent_id", "owner"),
+        F.expr(f"owner = agent_id AND block = own_block AND {condition}"),
+        "left",
+    )
 
-    Runs do lie exactly on the limit: one that differs from nine equal ones is three deviations away, and must stay.
+
+def _with_statistics(kept: DataFrame) -> DataFrame:
+    """Add the mean and deviation, also in whole numbers: the mean is `centre + excess / kept_runs`, and `squares`
+    sums the squared distances from `centre`."""
+    return kept.selectExpr(
+        "*",
+        "kept_total div kept_runs AS centre",
+        "kept_total % kept_runs AS excess",
+        f"kept_squared - CAST(centre AS {_EXACT}) * (kept_total + excess) AS squares",
+        "centre + excess / kept_runs AS mean_ms",
+        "sqrt((double(squares) - pow(excess, 2) / kept_runs) / kept_runs) AS stddev_ms",
+    )
+
+
+def _limit(side: int, deviations: int) -> str:
+    """SQL for the last whole number below (`side` -1) or above (1) the mean that is within `deviations` deviations.
+
+    Runs do lie exactly on a limit: one that differs from nine equal ones is three deviations away, and must stay. So
+    floating point only names a candidate, which is then tested with the squares multiplied out.
     """
-    distance, factor = f"(CAST(duration_ms AS {_EXACT}) - centre)", deviations**2
+    candidate = f"bigint(rint(mean_ms + {side * deviations} * stddev_ms))"
+    distance, factor = f"CAST({candidate} - centre AS {_EXACT})", deviations**2
     correction = f"({factor + 1} * CAST(excess AS {_EXACT}) * excess + kept_runs - 1) div kept_runs"
-    return F.expr(
-        "duration_ms BETWEEN min_kept_ms AND max_kept_ms"
-        f" AND {distance} * (kept_runs * {distance} - 2 * excess) + {correction} <= {factor} * squares"
-    )
+    is_within = f"{distance} * (kept_runs * {distance} - 2 * excess) + {correction} <= {factor} * squares"
+    return f"{candidate} - IF({is_within}, 0, {side})"

@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 from logsmelt.functions.runs import succeeded
 from logsmelt.functions.times import ingest_date, utc_timestamp
 from logsmelt.models.holdout import WEEK_DAYS, latest_week_start
+from logsmelt.operators.lookup import join_lookup
 from logsmelt.sources.scratch import materialize
 
 
@@ -43,7 +44,7 @@ class FailureModel:
     def score(self, runs: DataFrame) -> DataFrame:
         """Add `failure_probability`, which depends on `agent_id` alone. An unseen agent gets the fleet's rate."""
         probability = F.coalesce("agent_rate", F.lit(self.fleet_rate)).alias("failure_probability")
-        return runs.join(self.agent_rates, "agent_id", "left").select(*runs.columns, probability)
+        return join_lookup(runs, self.agent_rates, "agent_id", "left").select(*runs.columns, probability)
 
 
 def fit_failure_model(silver: DataFrame, before: date) -> FailureModel:

@@ -3,6 +3,7 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from logsmelt.operators.lookup import join_lookup
 from logsmelt.operators.parse import with_column_once
 from logsmelt.sources.scratch import materialize
 
@@ -57,11 +58,12 @@ def _mask_rare_words(shapes: DataFrame, min_variants: int) -> DataFrame:
         "shape_id", "length", F.posexplode("words").alias("position", "word")
     )
     slot = ["length", "position", "word"]
-    support = words.groupBy(*slot).agg(F.count("*").alias("support"))
+    support = materialize(words.groupBy(*slot).agg(F.count("*").alias("support")).where("support > 1"))
     typical = F.col("typical")
     masked = F.transform("words", lambda w: F.when(w["support"] * min_variants <= typical, WILDCARD).otherwise(w["word"]))
     lines = (
-        words.join(support, slot)
+        join_lookup(words, support, slot, "left")
+        .fillna(1, "support")
         .groupBy("shape_id")
         .agg(F.sort_array(F.collect_list(F.struct("position", "word", "support"))).alias("words"))
     )

@@ -7,6 +7,7 @@ import pandas as pd
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from logsmelt.operators.lookup import join_lookup
 from logsmelt.sources.scratch import materialize
 
 
@@ -32,12 +33,13 @@ def connected_components(edges: DataFrame) -> DataFrame:
         if edges.isEmpty():
             break
     smallest = labels.groupBy("leader").agg(F.min("node").alias("component"))
-    return labels.join(materialize(smallest), "leader").select("node", "component")
+    return join_lookup(labels, materialize(smallest), "leader").select("node", "component")
 
 
 def _rename(rows: DataFrame, column: str, leaders: DataFrame) -> DataFrame:
     names = leaders.select(F.col("node").alias(column), F.col("leader").alias("new_name"))
-    return rows.join(names, column, "left").withColumn(column, F.coalesce("new_name", column)).select(*rows.columns)
+    named = join_lookup(rows, names, column, "left")
+    return named.withColumn(column, F.coalesce("new_name", column)).select(*rows.columns)
 
 
 def _local_leaders(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:

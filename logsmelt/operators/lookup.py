@@ -1,4 +1,4 @@
-"""Join rows of any skew with a table that has one row per key, such as runs with their agents or lines with files."""
+"""Join rows of any skew with a table that has few rows per key, such as runs with their agents or lines with files."""
 
 import math
 from collections.abc import Sequence
@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from logsmelt.sources.files import input_bytes
 
 # A lookup is broadcast only if all of its files together are no larger than this.
-BROADCAST_BYTES = 8 * 1024 * 1024
+BROADCAST_BYTES = 10 * 1024 * 1024
 
 # At most this many keys are split. Any other key has less than one in this many rows.
 _MAX_HOT_KEYS = 4096
@@ -24,7 +24,7 @@ def join_lookup(rows: DataFrame, lookup: DataFrame, on: str | Sequence[str], how
     out over as many slices as its share calls for, and its lookup row is copied to each slice.
     """
     keys = [on] if isinstance(on, str) else list(on)
-    if _fits_broadcast(lookup):
+    if fits_broadcast(lookup):
         return rows.join(F.broadcast(lookup), keys, how)
     hot_keys = F.broadcast(_hot_keys(rows, keys))
 
@@ -37,10 +37,10 @@ def join_lookup(rows: DataFrame, lookup: DataFrame, on: str | Sequence[str], how
     return dealt.join(copied, [*keys, "slice"], how).drop("slice")
 
 
-def _fits_broadcast(lookup: DataFrame) -> bool:
+def fits_broadcast(lookup: DataFrame) -> bool:
+    """Whether the files that `lookup` is read from are small enough to broadcast, and the session allows it."""
     is_forbidden = lookup.sparkSession.conf.get("spark.sql.autoBroadcastJoinThreshold").startswith("-")
-    size = input_bytes(lookup, enough=BROADCAST_BYTES)
-    return not is_forbidden and (size <= BROADCAST_BYTES if size else lookup.isEmpty())
+    return not is_forbidden and input_bytes(lookup) <= BROADCAST_BYTES
 
 
 def _hot_keys(rows: DataFrame, keys: list[str]) -> DataFrame:

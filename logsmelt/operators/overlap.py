@@ -17,6 +17,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from logsmelt.operators.components import connected_components
+from logsmelt.operators.lookup import join_lookup
 from logsmelt.sources.scratch import materialize
 
 # Items with about the same number of holders are spread over this many rarity classes.
@@ -35,9 +36,9 @@ def overlap_groups(members: DataFrame, threshold: Fraction) -> DataFrame:
     """
     if not 0 < threshold <= 1:
         raise ValueError(f"The threshold must be above 0 and at most 1, not {threshold}")
-    members = materialize(_with_rarity(members.distinct()))
+    members = _with_rarity(materialize(members.distinct()))
     sets = materialize(_plan_probes(members, threshold))
-    shared = members.where("holders > 1")
+    shared = materialize(members.where("holders > 1").drop("holders"))
     groups = sets.select("set_id", "size", F.col("set_id").alias("group_id"))
 
     turns = math.ceil(math.log(sets.agg(F.max("crowd")).first()[0] or 1, _TURN_GROWTH))
@@ -58,9 +59,9 @@ def _with_rarity(members: DataFrame) -> DataFrame:
 
     There are at most a few thousand classes, so a probe can be chosen from class counts without sorting its set.
     """
-    holders = members.groupBy("item").agg(F.count("set_id").alias("holders")).where("holders > 1")
+    holders = materialize(members.groupBy("item").agg(F.count("*").alias("holders")).where("holders > 1"))
     rarity = F.floor(F.log2("holders") * 4) * _SLICES + F.pmod(F.hash("item"), F.lit(_SLICES))
-    return members.join(holders, "item", "left").fillna(1, "holders").withColumn("rarity", rarity)
+    return join_lookup(members, holders, "item", "left").fillna(1, "holders").withColumn("rarity", rarity)
 
 
 def _at_least(count: Column, share: Fraction, whole: Column) -> Column:
@@ -115,7 +116,7 @@ def _candidates(shared: DataFrame, waiting: DataFrame, threshold: Fraction) -> D
     def probes(role: str) -> DataFrame:
         owner = F.struct("size", "set_id", "group_id", "is_due", f"as_{role}.*").alias(role)
         in_probe = F.col("rarity") <= F.col(f"as_{role}.last_rarity")
-        return shared.join(waiting, "set_id").where(in_probe).select("item", owner)
+        return join_lookup(shared, waiting, "set_id").where(in_probe).select("item", owner)
 
     # The joins must not even walk through the unwanted pairs. So whether the partner is due is part of the key, and
     # a set meets the groups that hold its item before it meets their members.
@@ -148,7 +149,7 @@ def _candidates(shared: DataFrame, waiting: DataFrame, threshold: Fraction) -> D
 def _verify(candidates: DataFrame, shared: DataFrame, threshold: Fraction) -> DataFrame:
     """The candidates that are similar when all their items are counted."""
     return (
-        candidates.join(shared.select(F.col("set_id").alias("left"), "item"), "left")
+        join_lookup(shared.select(F.col("set_id").alias("left"), "item"), candidates, "left")
         .join(shared.select(F.col("set_id").alias("right"), "item"), ["right", "item"])
         .groupBy("left", "right", "both_sizes")
         .agg(F.count("*").alias("common"))

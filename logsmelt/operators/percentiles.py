@@ -1,37 +1,39 @@
-"""Exact percentiles of groups of any size.
+"""Exact percentiles of whole numbers, for groups of any size.
 
-Sorting a group to find a rank would send the whole group to one task. Instead, values are counted in ordered
-bands, the band counts show which band holds each wanted rank, and only the distinct values of those bands are
-sorted. A band is the whole part of the square root of its values, so a group of 32-bit integers has fewer than
-100,000 bands with fewer than 100,000 distinct values each, however many rows it has.
+Sorting a group to find a rank would send the whole group to one task. Instead, values are counted in ordered cells,
+and the counts show which cell holds each wanted rank. A value near zero is a cell of its own, which settles most ranks
+at once. Larger values share wide cells, of which only those that hold a rank are opened. A group of 32-bit integers
+thus has under 200,000 cells with at most 65,536 distinct values each, however many rows it has.
 """
 
-from collections.abc import Mapping, Sequence
-from functools import reduce
-from operator import or_
+from collections.abc import Iterable, Mapping, Sequence
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
+from pyspark.sql.types import IntegralType
 
-from logsmelt.functions.numbers import nearest_rank
 from logsmelt.functions.times import days_from
 
 # Output column -> percent from 0 (the minimum) to 100 (the maximum).
 Percentiles = Mapping[str, int]
 
+# Output column -> term to add up over a group's rows.
+Sums = Mapping[str, Column]
+
+CELL_WIDTH = 2**16
+
 
 def exact_percentiles(
-    rows: DataFrame, keys: Sequence[str], value: str, percentiles: Percentiles, sums: Mapping[str, Column] | None = None
+    rows: DataFrame, keys: Sequence[str], value: str, percentiles: Percentiles, sums: Sums | None = None
 ) -> DataFrame:
-    """Per group: `value_count`, the sum of each of `sums`, and each percentile by nearest rank.
+    """Per group: `value_count`, each of `sums`, and each percentile by nearest rank.
 
     A percentile is always one of the group's own values. Null values are not ranked but count in `sums`; null keys
     form groups of their own.
     """
     sums = sums or {}
-    located = _locate_ranks(_count_bands(rows, keys, value, sums), keys, percentiles, list(sums))
-    candidates = _join_values(located, _count_values(rows, keys, value), keys)
-    return _pick_values(candidates, keys, percentiles, list(sums))
+    located = _locate_ranks(_count_cells(rows, keys, value, sums), keys, percentiles, sums)
+    return _pick_values(_open_cells(located, _count_wide_values(rows, keys, value), keys), keys, percentiles, sums)
 
 
 def trailing_percentiles(
@@ -41,77 +43,89 @@ def trailing_percentiles(
     days: int,
     value: str,
     percentiles: Percentiles,
-    sums: Mapping[str, Column] | None = None,
+    sums: Sums | None = None,
 ) -> DataFrame:
     """`exact_percentiles` for each group and `day` with rows, over that day and the `days - 1` days before it.
 
-    Only band counts are copied into the overlapping windows, not the rows.
+    Only counts are copied into the overlapping windows, not the rows.
     """
     sums = sums or {}
     day_keys, window_keys = [*keys, day], [*keys, "window_end"]
-    window_bands = (
-        _count_bands(rows, day_keys, value, sums)
-        .withColumn("window_end", F.explode(days_from(day, days - 1)))
+    window_ends = F.explode(days_from(day, days - 1)).alias("window_end")
+    on_last_day = F.count_if(F.col(day) == F.col("window_end")).alias("on_last_day")
+    cells = (
+        _count_cells(rows, day_keys, value, sums)
+        .select("*", window_ends)
         .repartition(*window_keys)
-        .groupBy(*window_keys, "band")
-        .agg(F.max(day).alias("last_day"), *[F.sum(name).alias(name) for name in ["in_band", *sums]])
-        .withColumn("last_day", F.max("last_day").over(Window.partitionBy(*window_keys)))
-        .where(F.col("last_day") == F.col("window_end"))
+        .groupBy(*window_keys, "cell")
+        .agg(on_last_day, *[F.sum(name).alias(name) for name in ("in_cell", *sums)])
     )
-    located = _locate_ranks(window_bands, window_keys, percentiles, list(sums))
-    located_by_day = located.withColumn(day, F.explode(days_from("window_end", 1 - days)))
-    candidates = _join_values(located_by_day, _count_values(rows, day_keys, value), day_keys)
-    return _pick_values(candidates, window_keys, percentiles, list(sums)).withColumnRenamed("window_end", day)
+    located = _locate_ranks(cells, window_keys, percentiles, [*sums, "on_last_day"]).where("on_last_day > 0")
+    wide_values = _count_wide_values(rows, day_keys, value).select("*", window_ends)
+    opened = _open_cells(located, wide_values, window_keys)
+    return _pick_values(opened, window_keys, percentiles, sums).withColumnRenamed("window_end", day)
+
+
+def rank_of(percent: int, count: str) -> str:
+    """SQL for the position, from 1, of a percentile among `count` ordered values: ceil(percent * count / 100)."""
+    if percent not in range(101):
+        raise ValueError(f"A percentile is a whole number from 0 to 100, not {percent}")
+    return f"greatest(({count} * {percent} + 99) div 100, 1)"
+
+
+def _is_wide(value: str) -> str:
+    return f"`{value}` >= {CELL_WIDTH} OR `{value}` <= {-CELL_WIDTH}"
 
 
-def _band(value: str) -> Column:
-    number = F.col(value).cast("double")
-    return F.floor(F.signum(number) * F.sqrt(F.abs(number))).alias("band")
+def _cell(value: str) -> Column:
+    return F.expr(f"IF({_is_wide(value)}, `{value}` - `{value}` % {CELL_WIDTH}, `{value}`) AS cell")
 
 
-def _count_bands(rows: DataFrame, keys: Sequence[str], value: str, sums: Mapping[str, Column]) -> DataFrame:
+def _count_cells(rows: DataFrame, keys: Sequence[str], value: str, sums: Sums) -> DataFrame:
+    if not isinstance(rows.schema[value].dataType, IntegralType):
+        raise TypeError(f"Exact percentiles need whole numbers, which '{value}' does not hold")
     totals = [F.sum(term).alias(name) for name, term in sums.items()]
-    return rows.groupBy(*keys, _band(value)).agg(F.count(value).alias("in_band"), *totals)
+    return rows.groupBy(*keys, _cell(value)).agg(F.count(value).alias("in_cell"), *totals)
 
 
-def _count_values(rows: DataFrame, keys: Sequence[str], value: str) -> DataFrame:
-    counts = rows.groupBy(*keys, F.col(value).alias("ranked_value")).agg(F.count("*").alias("occurrences"))
-    return counts.select("*", _band("ranked_value"))
+def _count_wide_values(rows: DataFrame, keys: Sequence[str], value: str) -> DataFrame:
+    counts = rows.where(_is_wide(value)).groupBy(*keys, value).agg(F.count("*").alias("occurrences"))
+    return counts.select(*keys, _cell(value), F.col(value).alias("wide_value"), "occurrences")
 
 
-def _locate_ranks(bands: DataFrame, keys: Sequence[str], percentiles: Percentiles, sums: list[str]) -> DataFrame:
-    """The bands that hold a wanted rank, each with the number of values below it and its group's totals."""
-    ordered = Window.partitionBy(*keys).orderBy("band")
-    group = ordered.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
-    placed = bands.select(
+def _locate_ranks(cells: DataFrame, keys: Sequence[str], percentiles: Percentiles, sums: Iterable[str]) -> DataFrame:
+    """The cells that hold a wanted rank, each with the number of values below it and its group's totals."""
+    in_order = Window.partitionBy(*keys).orderBy("cell")
+    so_far = in_order.rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    group = in_order.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
+    placed = cells.select(
         *keys,
-        "band",
-        "in_band",
-        (F.sum("in_band").over(ordered) - F.col("in_band")).alias("below_band"),
-        F.sum("in_band").over(group).alias("value_count"),
+        "cell",
+        "in_cell",
+        (F.sum("in_cell").over(so_far) - F.col("in_cell")).alias("below"),
+        F.sum("in_cell").over(group).alias("value_count"),
         *[F.sum(name).over(group).alias(name) for name in sums],
     )
-    count, first, last = F.col("value_count"), F.col("below_band") + 1, F.col("below_band") + F.col("in_band")
-    holds_rank = [nearest_rank(percent, count).between(first, last) for percent in percentiles.values()]
-    return placed.where(reduce(or_, holds_rank, count == 0))
+    holds = [f"{rank_of(percent, 'value_count')} - below BETWEEN 1 AND in_cell" for percent in percentiles.values()]
+    return placed.where(" OR ".join(["value_count = 0", *holds]))
 
 
-def _join_values(located: DataFrame, values: DataFrame, keys: Sequence[str]) -> DataFrame:
+def _open_cells(located: DataFrame, wide_values: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """The located cells, the wide ones among them once for each of their values."""
     # Null fields of a struct are equal to each other, which keeps the groups that have a null key.
-    cell = F.struct(*keys, "band").alias("cell")
-    return values.select(cell, "ranked_value", "occurrences").join(located.select("*", cell), "cell")
+    place = F.struct(*keys, "cell").alias("place")
+    return located.select("*", place).join(wide_values.select(place, "wide_value", "occurrences"), "place", "left")
 
 
-def _pick_values(candidates: DataFrame, keys: Sequence[str], percentiles: Percentiles, sums: list[str]) -> DataFrame:
-    within_band = Window.partitionBy(*keys, "band").orderBy("ranked_value")
-    last_rank, count, value = F.col("last_rank"), F.col("value_count"), F.col("ranked_value")
+def _pick_values(opened: DataFrame, keys: Sequence[str], percentiles: Percentiles, sums: Iterable[str]) -> DataFrame:
+    in_cell_so_far = F.sum("occurrences").over(Window.partitionBy(*keys, "cell").orderBy("wide_value"))
     picks = [
-        F.min(F.when(last_rank >= nearest_rank(percent, count), value)).alias(name)
-        for name, percent in percentiles.items()
+        F.expr(f"min(coalesce(wide_value, cell)) FILTER (WHERE last_rank >= {rank_of(percent, 'value_count')})")
+        for percent in percentiles.values()
     ]
     return (
-        candidates.repartition(*keys)
-        .withColumn("last_rank", F.col("below_band") + F.sum("occurrences").over(within_band))
+        opened.repartition(*keys)
+        .withColumn("last_rank", F.col("below") + F.coalesce(in_cell_so_far, "in_cell"))
         .groupBy(*keys, "value_count", *sums)
-        .agg(*picks)
+        .agg(*[pick.alias(name) for name, pick in zip(percentiles, picks)])
     )

@@ -10,54 +10,39 @@ from logsmelt.functions.numbers import rounded_quotient
 from logsmelt.log_format import SUCCESS
 from logsmelt.operators.percentiles import exact_percentiles
 
-# The sketched percentile is exact below half this many values, and at most one position in this many off beyond.
-SKETCH_ACCURACY = 20_000
 
-
-def entity_performance(
-    rows: DataFrame, entity: Sequence[str], outcome: str, success: object, measure: str, *, exact: bool = False
-) -> DataFrame:
+def entity_performance(rows: DataFrame, entity: Sequence[str], outcome: str, success: object, measure: str) -> DataFrame:
     """Per entity: `total`, `successes`, `success_rate`, and the `mean`, `p95` and `max` of the non-null measures.
 
-    The rate and the mean are exact quotients rounded to two decimals. `p95` is one of the entity's own values. By
-    default it comes from a sketch of bounded size, so that everything takes one pass and one shuffle; `exact`
-    trades that for a second pass.
+    The rate and the mean are exact quotients rounded to two decimals. `p95` is one of the entity's own values: exactly
+    the right one for a whole-number measure, and at most one position in 10,000 off for a fractional one.
     """
-    # Decimal sums neither overflow nor depend on the order of the rows.
-    whole = isinstance(rows.schema[measure].dataType, IntegralType)
-    sums = {
-        "total": F.lit(1),
-        "successes": F.col(outcome).eqNullSafe(success).cast("int"),
-        "measure_sum": F.col(measure).cast("decimal(20, 0)" if whole else "decimal(26, 6)"),
-    }
-    if exact:
+    counts = {"total": F.lit(1), "successes": F.col(outcome).eqNullSafe(success).cast("int")}
+    if isinstance(rows.schema[measure].dataType, IntegralType):
+        # Counting values beats `percentile_approx` here: all sketches of a hot entity would meet in one task.
+        sums = {**counts, "measure_sum": F.col(measure)}
         figures = exact_percentiles(rows, entity, measure, {"p95": 95, "max": 100}, sums)
     else:
         figures = rows.groupBy(*entity).agg(
-            *[F.sum(term).alias(name) for name, term in sums.items()],
+            *[F.sum(term).alias(name) for name, term in counts.items()],
+            F.sum(F.col(measure).cast("decimal(22, 6)")).alias("measure_sum"),
             F.count(measure).alias("value_count"),
-            F.percentile_approx(measure, 0.95, SKETCH_ACCURACY).alias("p95"),
+            F.percentile_approx(measure, 0.95).alias("p95"),
             F.max(measure).alias("max"),
         )
     return figures.select(
         *entity,
         "total",
         "successes",
-        rounded_quotient(F.col("successes"), F.col("total")).alias("success_rate"),
-        rounded_quotient(F.col("measure_sum"), F.col("value_count")).alias("mean"),
+        rounded_quotient("successes", "total").alias("success_rate"),
+        rounded_quotient("measure_sum", "value_count").alias("mean"),
         "p95",
         "max",
     )
 
 
-def agent_performance(silver: DataFrame, by: Sequence[str] = ("agent_id",), *, exact: bool = False) -> DataFrame:
+def agent_performance(silver: DataFrame, by: Sequence[str] = ("agent_id",)) -> DataFrame:
     """The gold KPIs of silver runs. Runs of every status count in the duration figures."""
-    return entity_performance(silver, by, "execution_status", SUCCESS, "duration_ms", exact=exact).withColumnsRenamed(
-        {
-            "total": "total_runs",
-            "successes": "success_runs",
-            "mean": "avg_duration_ms",
-            "p95": "p95_duration_ms",
-            "max": "max_duration_ms",
-        }
+    return entity_performance(silver, by, "execution_status", SUCCESS, "duration_ms").toDF(
+        *by, "total_runs", "success_runs", "success_rate", "avg_duration_ms", "p95_duration_ms", "max_duration_ms"
     )

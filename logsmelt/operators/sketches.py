@@ -6,8 +6,8 @@ from collections.abc import Mapping
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from logsmelt.functions.numbers import nearest_rank
 from logsmelt.functions.times import ingest_date, week_start
+from logsmelt.operators.percentiles import rank_of
 
 # Latency buckets grow by this factor (DDSketch: Masson, Rim and Lee, VLDB 2019). Every percentile is then within
 # 0.9% of the true one, and about 1,200 buckets cover all 32-bit durations.
@@ -40,7 +40,7 @@ def weekly_latency(summaries: DataFrame, percentiles: Mapping[str, int]) -> Data
     ).withColumns({"last_rank": F.sum("held").over(in_order), "runs": F.sum("held").over(whole_week)})
 
     def estimate(percent: int) -> Column:
-        bucket = F.min(F.when(F.col("last_rank") >= nearest_rank(percent, F.col("runs")), F.col("bucket")))
+        bucket = F.expr(f"min(bucket) FILTER (WHERE last_rank >= {rank_of(percent, 'runs')})")
         return F.when(bucket == _ZERO_BUCKET, 0.0).otherwise(F.pow(_GROWTH, bucket) * (2 / (_GROWTH + 1)))
 
     return placed.groupBy(*week, "runs").agg(*[estimate(percent).alias(name) for name, percent in percentiles.items()])

@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from logsmelt import schemas
+from logsmelt.functions.payload import record_id
 from logsmelt.functions.times import ingest_date, utc_now
 from logsmelt.lake import Lake
 from logsmelt.operators.lookup import join_lookup
@@ -27,7 +28,7 @@ def append_lines(lake: Lake, lines: DataFrame, bookmarks: Bookmarks | None = Non
 
 
 def ingest_all_files(lake: Lake) -> int:
-    """Land every file of the landing folder, also those read before. This picks up files that changed in place."""
+    """Land every file of the landing folder, also those read before."""
     return append_lines(lake, landing.read_lines(lake.spark, lake.landing))
 
 
@@ -42,10 +43,20 @@ def ingest_new_files(lake: Lake) -> int:
             logger.info("No new files in %s", lake.landing)
             return 0
         # Files older than the oldest new one are not even opened.
-        recent = landing.read_lines(lake.spark, lake.landing).where(F.col("modified_at") >= F.timestamp_micros(F.lit(oldest)))
+        recent = landing.read_lines(lake.spark, lake.landing).where(f"modified_at >= timestamp_micros({oldest})")
         return append_lines(lake, join_lookup(recent, new_files.select("source_file"), "source_file", "left_semi"))
 
 
+def ingest_unseen_lines(lake: Lake) -> int:
+    """Land new files whole, and of known files the lines that bronze lacks, for files that grow or are overwritten."""
+    key = F.unhex(record_id()).alias("record_key")
+    with staged(landing.list_files(lake.spark, lake.landing).select("source_file")) as files:
+        stored = join_lookup(lake.bronze.read(), files, "source_file", "left_semi")
+        with staged(stored.select(key).distinct()) as known:
+            lines = landing.read_lines(lake.spark, lake.landing).select("*", key)
+            return append_lines(lake, join_lookup(lines, known, "record_key", "left_anti"))
+
+
 def by_date_table(lake: Lake) -> Table:
     """The copy of bronze that has one folder per ingest date."""
     return lake.table(f"{lake.config.bronze_table}_by_date", schemas.BRONZE_BY_DATE, partition_by="ingest_date")

@@ -2,6 +2,7 @@
 
 import logging
 import math
+from collections import ChainMap
 from collections.abc import Sequence
 from dataclasses import dataclass
 from functools import reduce
@@ -17,7 +18,7 @@ from logsmelt.operators.quality import passes_all
 from logsmelt.operators.repair import repair_records
 from logsmelt.sources.draft import new_version
 from logsmelt.sources.scratch import materialize, staged
-from logsmelt.sources.table import REWRITTEN, Table, Version
+from logsmelt.sources.table import REWRITTEN, VERSION_PREFIX, Table, Version
 from logsmelt.sources.writes import delete_rows, upsert_records
 
 logger = logging.getLogger(__name__)
@@ -34,17 +35,41 @@ class Compaction:
     files_after: int
 
 
-def compact(table: Table, order: Sequence[str] = SILVER_ORDER, target_file_bytes: int = TARGET_FILE_BYTES) -> Compaction:
-    """Rewrite a table into files near the target size, sorted so that filters on `order` skip most of them."""
-    files_before = len(table.files())
-    wanted_files = max(math.ceil(table.current().size / target_file_bytes), 1)
-    with new_version(table, "compact") as draft:
-        draft.write(draft.take_out().repartitionByRange(wanted_files, *order).sortWithinPartitions(*order), REWRITTEN)
-    result = Compaction(files_before, len(table.files()))
+def compact(table: Table, order: Sequence[str] = SILVER_ORDER, target_bytes: int = TARGET_FILE_BYTES) -> Compaction:
+    """Rewrite a table into files near the target size, sorted so that filters on `order` skip most of them.
+
+    Files of at least half that size from earlier compactions in the same order stay, so that a regular run costs what
+    was written since the last one and not what the table holds.
+    """
+    bookmark = f"compactions by {', '.join(order)}"
+    earlier = table.current().bookmarks.get(bookmark, [])
+    sorted_folders = tuple(f"{table.version_folder(number).name}/" for number in earlier)
+    files = table.files()
+    untidy = {file: size for file, size in files.items() if not file.startswith(sorted_folders) or 2 * size < target_bytes}
+    if not all(file.startswith(sorted_folders) for file in untidy):
+        wanted_files = math.ceil(sum(untidy.values()) / target_bytes)
+        with new_version(table, "compact") as draft:
+            arranged = draft.take_out(untidy).repartitionByRange(wanted_files, *order).sortWithinPartitions(*order)
+            draft.write(arranged, REWRITTEN)
+            draft.bookmarks[bookmark] = [*earlier, draft.number]
+    result = Compaction(len(files), len(table.files()))
     logger.info("Compacted %s from %d files to %d", table.folder.name, result.files_before, result.files_after)
     return result
 
 
+def obsolete_files(table: Table, keep_versions: int) -> list[str]:
+    """The table's own data files that none of its last `keep_versions` versions needs.
+
+    Nothing here deletes stored data. Remove these files once no reader or stream is further behind than that.
+    """
+    if keep_versions < 1:
+        raise ValueError("At least the current version has to be kept")
+    history = table.history()
+    old, kept = (ChainMap(*[v.parts for v in part]) for part in (history[:-keep_versions], history[-keep_versions:]))
+    unused = table.files({part: size for part, size in old.items() if part not in kept}).keys() - table.files(kept)
+    return sorted((table.folder / file).path for file in unused if file.startswith(VERSION_PREFIX))
+
+
 def withdrawn_table(lake: Lake) -> Table:
     """The silver rows that `retract_bad_files` took out."""
     return lake.table(f"{lake.config.silver_table}_withdrawn", lake.silver.schema)

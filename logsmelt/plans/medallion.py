@@ -8,7 +8,7 @@ from pyspark.sql import SparkSession
 from logsmelt.config import LakeConfig
 from logsmelt.lake import Lake
 from logsmelt.operators.quality import QualityCounts
-from logsmelt.plans.bronze import ingest_all_files, ingest_new_files
+from logsmelt.plans.bronze import ingest_new_files
 from logsmelt.plans.gold import rebuild_gold
 from logsmelt.plans.silver import clean_bronze
 
@@ -27,7 +27,7 @@ def run_medallion(
     config: LakeConfig,
     *,
     environment: str | None = None,
-    reread_files: bool = False,
+    ingest: Callable[[Lake], int] = ingest_new_files,
     on_progress: Callable[[str], None] = lambda step: None,
 ) -> RunReport:
     """Take the landing files through bronze, quarantine and silver to the per-agent figures in gold.
@@ -35,13 +35,13 @@ def run_medallion(
     Tasks hand over data only through stored tables, and a failed task (`QualityGateError` included) stops those
     after it. Every write is all or nothing, so after any stop the cure is to run again.
 
-    `reread_files` lands all files rather than only the new ones. `on_progress` is told each step once it is stored:
+    `ingest` is one of the jobs in `logsmelt.plans.bronze`. `on_progress` is told each step once it is stored:
     'setup', 'bronze', 'quarantine' (if there were rows to check), 'silver' and 'gold'.
     """
     lake = Lake(spark, config, environment)
     lake.set_up()
     on_progress("setup")
-    landed_lines = ingest_all_files(lake) if reread_files else ingest_new_files(lake)
+    landed_lines = ingest(lake)
     on_progress("bronze")
     quality = clean_bronze(lake, after_quarantine=lambda: on_progress("quarantine"))
     on_progress("silver")

@@ -34,14 +34,14 @@ def merge_bronze(
     All of that takes one parse, one shuffle and one write. Rows for which `hold_back` is true are set aside and
     counted like invalid ones. The counts are taken by the writing tasks, which Spark counts once even after a retry.
     """
-    keyed = bronze.withColumn("record_id", record_id())
     admitted = passes_all(lake.config.rules) if hold_back is None else passes_all(lake.config.rules) & ~hold_back
-    records = read_fields(keyed, lake.config.payload_format).select(*lake.silver.schema.names, admitted.alias("admitted"))
+    parsed = read_fields(spread(bronze).withColumn("record_id", record_id()), lake.config.payload_format)
+    records = parsed.select(*lake.silver.schema.names, admitted.alias("admitted"))
     draft.check_schema(records.drop("admitted"))
 
     insert_only = on_match is OnMatch.KEEP_STORED
-    keys = keyed.select("record_id")
-    stored = draft.look_up(keys).select("record_id") if insert_only else draft.take_out(keys)
+    keys = bronze.select(record_id().alias("record_id"))
+    stored = draft.look_up(keys).select("record_id") if insert_only else draft.take_out_matches(keys)
     observation = Observation()
     merged = merge_records(stored.withColumn("admitted", F.lit(True)), records, on_match, ["admitted"]).observe(
         observation,
@@ -75,7 +75,7 @@ def clean_bronze(
         counts.enforce(lake.config.max_quarantine_ratio, scope)
         return counts
     with new_version(lake.silver, "upsert") as draft:
-        counts += merge_bronze(lake, draft, spread(pending), OnMatch.REPLACE)
+        counts += merge_bronze(lake, draft, pending, OnMatch.REPLACE)
         logger.info("Checked %s, %s", scope, counts)
         quarantine_invalid(lake, draft.set_aside())
         after_quarantine()
@@ -111,19 +111,19 @@ def backfill(lake: Lake, first_day: date, last_day: date) -> QualityCounts:
     if first_day > last_day:
         raise ValueError(f"The range ends on {last_day}, before it starts on {first_day}")
     in_range = lake.bronze.read().where(ingested_between(first_day, last_day))
-    return load_ungated(lake, spread(in_range), OnMatch.KEEP_LATEST)
+    return load_ungated(lake, in_range, OnMatch.KEEP_LATEST)
 
 
 def insert_unseen(lake: Lake) -> QualityCounts:
     """Add the records that silver lacks, with their first-seen times. No stored silver file is rewritten."""
-    return load_ungated(lake, spread(lake.bronze.read()), OnMatch.KEEP_STORED)
+    return load_ungated(lake, lake.bronze.read(), OnMatch.KEEP_STORED)
 
 
 def rebuild(lake: Lake) -> QualityCounts:
     """Replace silver, and its schema, with what the lake's payload format reads from all of bronze. No gate applies."""
     with new_version(lake.silver, "rebuild") as draft:
         draft.start_empty()
-        counts = merge_bronze(lake, draft, spread(lake.bronze.read()), OnMatch.REPLACE)
+        counts = merge_bronze(lake, draft, lake.bronze.read(), OnMatch.REPLACE)
         quarantine_invalid(lake, draft.set_aside())
     logger.info("Rebuilt %s from %s", lake.config.silver_table, counts)
     return counts

@@ -1,10 +1,14 @@
-"""Latency, reliability and activity of the agents in silver."""
+"""Latency, reliability, activity and cost of the agents."""
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
+from logsmelt.log_format import AGENT_LOG_RULES, WIDE_AGENT_LOG_FORMAT
 from logsmelt.models import baseline, change_points, clusters, failure, trend, volume
-from logsmelt.reports import fleet, latency, reliability
-from logsmelt.sources.extract import SILVER, read
+from logsmelt.operators.parse import read_fields
+from logsmelt.operators.quality import passes_all
+from logsmelt.reports import fleet, latency, reliability, usage
+from logsmelt.sources.extract import BRONZE, SILVER, read
 
 
 def agent_latency_percentiles(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -32,6 +36,16 @@ def sla_breach_episodes(spark: SparkSession, data_dir: str) -> DataFrame:
     return latency.breach_episodes(read(spark, data_dir, SILVER))
 
 
+def agent_timeout_headroom(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each agent's time limit, read from its timeouts, and how close its successful runs come to it."""
+    return latency.timeout_headroom(read(spark, data_dir, SILVER))
+
+
+def fleet_incident_hours(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The fleet's failures by hour, flagged where many agents failed at once, as in a shared outage."""
+    return reliability.incident_hours(read(spark, data_dir, SILVER))
+
+
 def fleet_status_rollup(spark: SparkSession, data_dir: str) -> DataFrame:
     """Outcome counts and time spent by agent and week, with subtotals and a fleet total."""
     return reliability.status_rollup(read(spark, data_dir, SILVER))
@@ -90,3 +104,20 @@ def run_failure_model(spark: SparkSession, data_dir: str) -> DataFrame:
 def agent_volume_forecast(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each agent's daily runs in the latest week, forecast from the earlier days, beside the actual counts."""
     return volume.backtest_latest_week(read(spark, data_dir, SILVER))
+
+
+def agent_token_usage(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The tokens that each agent uses and wastes, from the bronze records that report them."""
+    return usage.token_usage(_wide_records(spark, data_dir))
+
+
+def run_error_causes(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Why runs fail, from the error messages in the bronze records, and which agent each cause hits most."""
+    return usage.error_causes(_wide_records(spark, data_dir))
+
+
+def _wide_records(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Bronze's valid records with the optional fields, which the extract's silver table has no columns for."""
+    lines = read(spark, data_dir, BRONZE).groupBy("source_file", "raw_payload")
+    records = lines.agg(F.max("ingested_at").alias("ingested_at"))
+    return read_fields(records, WIDE_AGENT_LOG_FORMAT).where(passes_all(AGENT_LOG_RULES))

@@ -4,6 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from logsmelt.reports import audit
 from logsmelt.sources.extract import BRONZE, LANDING_LINES, QUARANTINE, SILVER, read
+from logsmelt.sources.files import spread
 
 
 def landing_backlog(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -11,6 +12,16 @@ def landing_backlog(spark: SparkSession, data_dir: str) -> DataFrame:
     return audit.file_backlog(read(spark, data_dir, LANDING_LINES), read(spark, data_dir, BRONZE))
 
 
+def feed_ingest_gaps(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The stretches of more than three hours in which a feed delivered nothing to bronze."""
+    return audit.feed_gaps(read(spark, data_dir, BRONZE))
+
+
+def silver_integrity_audit(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per file, the silver rows whose key or fields disagree with their own line, or that fail today's rules."""
+    return audit.silver_integrity(spread(read(spark, data_dir, SILVER)))
+
+
 def layer_reconciliation(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per file, the bronze records that reached silver, quarantine, both or neither."""
     return audit.reconcile_layers(*[read(spark, data_dir, table) for table in (BRONZE, SILVER, QUARANTINE)])

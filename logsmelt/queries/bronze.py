@@ -1,11 +1,14 @@
 """Landing lines in bronze, storing bronze by date, and reading it as records."""
 
+from collections.abc import Callable
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from logsmelt.lake import Lake
 from logsmelt.operators import parse
 from logsmelt.operators.merge import distinct_records
-from logsmelt.plans.bronze import by_date_table, ingest_all_files, store_by_date
+from logsmelt.plans.bronze import by_date_table, ingest_all_files, ingest_unseen_lines, store_by_date
 from logsmelt.queries.sandbox import sandbox_lake
 from logsmelt.reports.audit import control_totals
 from logsmelt.sources.extract import BRONZE, LANDING_LINES, read, read_for_parsing
@@ -13,11 +16,12 @@ from logsmelt.sources.extract import BRONZE, LANDING_LINES, read, read_for_parsi
 
 def bronze_ingest(spark: SparkSession, data_dir: str) -> DataFrame:
     """Append every line of every landing file to the existing bronze table; returns the appended rows as stored."""
-    lake = sandbox_lake(spark, data_dir, LANDING_LINES, BRONZE)
-    before = lake.bronze.current()
-    ingest_all_files(lake)
-    _, appended = lake.bronze.read_difference(before, lake.bronze.current())
-    return appended.drop("ingested_at")
+    return _landed_by(ingest_all_files, sandbox_lake(spark, data_dir, LANDING_LINES, BRONZE))
+
+
+def bronze_catch_up(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Append the new landing files and the new lines of those that have grown; returns the appended rows as stored."""
+    return _landed_by(ingest_unseen_lines, sandbox_lake(spark, data_dir, LANDING_LINES, BRONZE))
 
 
 def bronze_partition_by_date(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -36,3 +40,10 @@ def parse_payloads(spark: SparkSession, data_dir: str) -> DataFrame:
 def dedupe_records(spark: SparkSession, data_dir: str) -> DataFrame:
     """Bronze with one row per record, however often a line was repeated or its file read again."""
     return distinct_records(read_for_parsing(spark, data_dir))
+
+
+def _landed_by(ingest: Callable[[Lake], int], lake: Lake) -> DataFrame:
+    before = lake.bronze.current()
+    ingest(lake)
+    _, appended = lake.bronze.read_difference(before, lake.bronze.current())
+    return appended.drop("ingested_at")

@@ -8,7 +8,7 @@ from logsmelt.operators.sketches import active_agents, weekly_latency
 from logsmelt.plans import gold, summaries
 from logsmelt.plans.silver import load_ungated
 from logsmelt.queries.sandbox import sandbox_lake
-from logsmelt.sources.extract import SILVER, read, read_for_parsing
+from logsmelt.sources.extract import BRONZE, SILVER, read
 
 
 def gold_agent_performance(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -23,7 +23,7 @@ def gold_incremental_refresh(spark: SparkSession, data_dir: str) -> DataFrame:
     lake = sandbox_lake(spark, data_dir, SILVER)
     gold.rebuild_gold(lake)
     previous = lake.gold.read().select("agent_id", F.col("total_runs").alias("previous_runs"))
-    load_ungated(lake, read_for_parsing(spark, data_dir))
+    load_ungated(lake, read(spark, data_dir, BRONZE))
     gold.refresh_gold(lake)
     return lake.gold.read().drop("computed_at").join(previous, "agent_id", "left").fillna(0, "previous_runs")
 
@@ -53,6 +53,6 @@ def supplier_performance(spark: SparkSession, data_dir: str) -> DataFrame:
     """The gold figures for another kind of entity: each supplier's finished share and whole quantities, exactly."""
     quantity = F.when(~F.isnan("l_quantity"), F.floor("l_quantity").try_cast("int"))
     lines = read(spark, data_dir, "lineitem").withColumn("quantity", quantity)
-    return entity_performance(lines, ["l_suppkey"], "l_linestatus", "F", "quantity", exact=True).toDF(
+    return entity_performance(lines, ["l_suppkey"], "l_linestatus", "F", "quantity").toDF(
         "l_suppkey", "total_lines", "finished_lines", "finished_rate", "avg_quantity", "p95_quantity", "max_quantity"
     )

@@ -10,7 +10,9 @@ from pyspark.sql import functions as F
 
 from logsmelt.functions.times import utc_timestamp
 from logsmelt.lake import Lake
+from logsmelt.operators.lookup import join_lookup
 from logsmelt.operators.quality import QualityGateError
+from logsmelt.plans.bronze import ingest_all_files
 from logsmelt.plans.gold import read_gold
 from logsmelt.plans.medallion import run_medallion
 from logsmelt.queries.sandbox import PlannedStop, reporting_gate_failure, sandbox_lake
@@ -34,7 +36,7 @@ def medallion_daily_run(spark: SparkSession, data_dir: str) -> DataFrame:
     """Land all files on top of the existing tables and clean the backlog; returns gold, empty if the gate trips."""
     lake = sandbox_lake(spark, data_dir, LANDING_LINES, BRONZE, SILVER, QUARANTINE)
     with reporting_gate_failure():
-        run_medallion(spark, lake.config, reread_files=True)
+        run_medallion(spark, lake.config, ingest=ingest_all_files)
     return read_gold(lake).drop("computed_at")
 
 
@@ -49,9 +51,9 @@ def medallion_rerun(spark: SparkSession, data_dir: str, second_delivery_from: da
             run_medallion(spark, lake.config)
         return lake_totals(lake).select(F.lit(run_no).alias("run_no"), "*")
 
-    write_files(lines.join(early_files, "source_file", "left_semi"), lake.landing)
+    write_files(join_lookup(lines, early_files, "source_file", "left_semi"), lake.landing)
     first = run(1)
-    write_files(lines.join(early_files, "source_file", "left_anti"), lake.landing)
+    write_files(join_lookup(lines, early_files, "source_file", "left_anti"), lake.landing)
     return first.union(run(2)).union(run(3))
 
 

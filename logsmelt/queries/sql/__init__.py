@@ -9,13 +9,10 @@ from importlib.resources import files
 
 def equivalent_sql() -> dict[str, str]:
     """Query name -> self-contained SQL."""
-    folder = files(__package__)
+    names = sorted(file.name for file in files(__package__).iterdir() if file.name.endswith(".sql"))
+    return {name.removesuffix(".sql"): _expand(name) for name in names}
 
-    def shared(placeholder: re.Match) -> str:
-        return (folder / "shared" / f"{placeholder[1]}.sql").read_text(encoding="utf-8")
 
-    return {
-        file.name.removesuffix(".sql"): re.sub(r"\{\{(\w+)}}", shared, file.read_text(encoding="utf-8"))
-        for file in sorted(folder.iterdir(), key=lambda file: file.name)
-        if file.name.endswith(".sql")
-    }
+def _expand(path: str) -> str:
+    text = files(__package__).joinpath(path).read_text(encoding="utf-8")
+    return re.sub(r"\{\{(\w+)}}", lambda placeholder: _expand(f"shared/{placeholder[1]}.sql"), text)

@@ -2,11 +2,13 @@
 
 from fractions import Fraction
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from logsmelt.functions.payload import record_id
-from logsmelt.log_format import AGENT_LOG_RULES
+from logsmelt.functions.times import hours_between, ingest_hour
+from logsmelt.log_format import AGENT_LOG_FORMAT, AGENT_LOG_RULES, PayloadFormat
+from logsmelt.operators.lookup import join_lookup
 from logsmelt.operators.overlap import overlap_groups
 from logsmelt.operators.parse import read_fields
 from logsmelt.operators.quality import Rules, passes_all
@@ -27,7 +29,8 @@ def control_totals(rows: DataFrame, by: str, *extras: Column) -> DataFrame:
 def file_backlog(landing_lines: DataFrame, bronze: DataFrame) -> DataFrame:
     """Each landing file as 'new' to bronze, 'changed' (it has lines that bronze lacks) or 'ingested'."""
     # Bronze is the whole history and the landing folder a few days of it: the other files go before the shuffle.
-    stored = bronze.join(materialize(landing_lines.select("source_file").distinct()), "source_file", "left_semi")
+    landed_files = materialize(landing_lines.select("source_file").distinct())
+    stored = join_lookup(bronze, landed_files, "source_file", "left_semi")
     lines = (
         landing_lines.select("source_file", F.col("line_text").alias("raw_payload"), "modified_at")
         .unionByName(stored.select("source_file", "raw_payload", "ingested_at"), allowMissingColumns=True)
@@ -48,6 +51,54 @@ def file_backlog(landing_lines: DataFrame, bronze: DataFrame) -> DataFrame:
     return files.select("source_file", state.otherwise("ingested").alias("file_state"), *files.columns[1:])
 
 
+def feed_gaps(bronze: DataFrame, min_hours: int = 3) -> DataFrame:
+    """The silences of more than `min_hours` in each feed. No rule can catch those, since they bring no rows to check.
+
+    A feed that is still silent at the table's latest ingest has no `resumed_at`.
+    """
+    if min_hours < 1:
+        raise ValueError("Silences shorter than an hour are not tracked")
+    # Such a silence cannot lie within one clock hour, so a feed comes down to one row per hour before it is sorted.
+    hours = bronze.groupBy("source_system", ingest_hour()).agg(
+        F.min("ingested_at").alias("first_ingest"), F.max("ingested_at").alias("silent_since")
+    )
+    resumed_at = F.lead("first_ingest").over(Window.partitionBy("source_system").orderBy("first_ingest"))
+    silent_until = F.coalesce("resumed_at", bronze.select(F.max("ingested_at")).scalar())
+    return (
+        hours.select("source_system", "silent_since", resumed_at.alias("resumed_at"))
+        .withColumn("silent_hours", hours_between(F.col("silent_since"), silent_until))
+        .where(F.col("silent_hours") > min_hours)
+    )
+
+
+def silver_integrity(
+    silver: DataFrame, rules: Rules = AGENT_LOG_RULES, payload_format: PayloadFormat = AGENT_LOG_FORMAT
+) -> DataFrame:
+    """Per file, the silver rows that their own line no longer bears out, as after a repair or a change of rules.
+
+    `wrong_keys` have a `record_id` that is not that of their file and line, `altered_rows` have a field that differs
+    from a fresh reading of the line, and `invalid_rows` have stored fields that fail a rule.
+    """
+    fields = F.struct(*payload_format.columns)
+    stored = silver.select(
+        "source_file",
+        "raw_payload",
+        fields.alias("stored_fields"),
+        (F.col("record_id") == record_id()).alias("has_own_key"),
+        passes_all(rules).alias("is_valid"),
+    )
+    return (
+        read_fields(stored, payload_format)
+        .groupBy("source_file")
+        .agg(
+            F.count("*").alias("row_count"),
+            F.count_if(~F.col("has_own_key")).alias("wrong_keys"),
+            F.count_if(fields != F.col("stored_fields")).alias("altered_rows"),
+            F.count_if(~F.col("is_valid")).alias("invalid_rows"),
+        )
+    )
+
+
 def reconcile_layers(bronze: DataFrame, silver: DataFrame, quarantine: DataFrame) -> DataFrame:
     """Per bronze file, how many of its records are in silver, in quarantine, in both, or unaccounted for."""
     records = bronze.groupBy("source_file", record_id().alias("record_id")).agg(F.count("*").alias("copies"))
@@ -97,7 +148,7 @@ def resent_files(bronze: DataFrame, min_overlap: Fraction = Fraction(3, 5)) -> D
     line = F.unhex(F.substring(F.sha2("raw_payload", 256), 1, 32))
     files = overlap_groups(bronze.select(F.col("source_file").alias("set_id"), line.alias("item")), min_overlap)
     group_sizes = materialize(files.groupBy("group_id").agg(F.count("*").alias("group_files")))
-    return files.join(group_sizes, "group_id").select(
+    return join_lookup(files, group_sizes, "group_id").select(
         F.col("set_id").alias("source_file"),
         F.col("size").alias("distinct_lines"),
         F.col("group_id").alias("group_file"),

@@ -5,8 +5,10 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from logsmelt.functions.runs import succeeded
+from logsmelt.functions.runs import has_status, succeeded
 from logsmelt.functions.times import ingest_date
+from logsmelt.log_format import TIMEOUT
+from logsmelt.operators.lookup import join_lookup
 from logsmelt.operators.percentiles import exact_percentiles
 from logsmelt.sources.scratch import materialize
 
@@ -53,15 +55,40 @@ def outlier_runs(silver: DataFrame, min_runs: int = 20, max_score: float = 10) -
     medians = exact_percentiles(runs, ["agent_id"], "duration_ms", {"median_ms": 50})
     medians = materialize(medians.where(F.col("value_count") >= min_runs).drop("value_count"))
     excess = F.col("duration_ms").cast("long") - F.col("median_ms")
-    distances = runs.join(medians, "agent_id").withColumn("distance", F.abs(excess))
+    distances = join_lookup(runs, medians, "agent_id").withColumn("distance", F.abs(excess))
     spreads = materialize(exact_percentiles(distances, ["agent_id", "median_ms"], "distance", {"mad_ms": 50}))
     return (
-        runs.join(spreads, "agent_id")
+        join_lookup(runs, spreads, "agent_id")
         .select(*runs.columns, "median_ms", "mad_ms", (excess / F.greatest("mad_ms", F.lit(1))).alias("score"))
         .where(F.col("score") > max_score)
     )
 
 
+def timeout_headroom(silver: DataFrame) -> DataFrame:
+    """Each agent's time limit, and the share of it that is still free at the p99 of its successful runs.
+
+    Logs do not state the limit, but runs that hit it tie there: it is taken to be the commonest duration among the
+    agent's timeouts, the longest on a tie. Agents whose timeouts never tie are left out.
+    """
+    limits = (
+        silver.where(has_status(TIMEOUT) & (F.col("duration_ms") > 0))
+        .groupBy("agent_id", F.col("duration_ms").alias("limit_ms"))
+        .agg(F.count("*").alias("runs_at_limit"))
+        .where("runs_at_limit > 1")
+        .groupBy("agent_id")
+        .agg(F.max(F.struct("runs_at_limit", "limit_ms")).alias("commonest"))
+    )
+    successes = exact_percentiles(silver.where(succeeded()), ["agent_id"], "duration_ms", {"p99_success_ms": 99})
+    return limits.join(successes, "agent_id", "left").select(
+        "agent_id",
+        "commonest.limit_ms",
+        "commonest.runs_at_limit",
+        F.zeroifnull("value_count").alias("success_runs"),
+        "p99_success_ms",
+        (1 - F.col("p99_success_ms") / F.col("commonest.limit_ms")).alias("headroom"),
+    )
+
+
 def breach_episodes(silver: DataFrame, limit_ms: int = 10_000) -> DataFrame:
     """Stretches of consecutive days on which an agent's exact p95 was above the limit. A day without runs ends one."""
     days = exact_percentiles(

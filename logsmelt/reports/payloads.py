@@ -4,7 +4,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, BooleanType, DataType, FractionalType, IntegralType, MapType, StructType
 
-from logsmelt.functions.payload import key_types
+from logsmelt.functions.payload import key_types, skeleton
 from logsmelt.log_format import AGENT_LOG_FORMAT, AGENT_LOG_RULES, PayloadFormat
 from logsmelt.operators.parse import read_fields, with_column_once
 from logsmelt.operators.quality import passes, passes_all
@@ -52,8 +52,8 @@ def diagnose_defects(bronze: DataFrame) -> DataFrame:
 
 def schema_drift(bronze: DataFrame, payload_format: PayloadFormat = AGENT_LOG_FORMAT) -> DataFrame:
     """Every top-level key and JSON type seen in lines that are objects, and whether the format declares it."""
-    # Lines come in few layouts, so they are counted by layout first and only the layouts are taken apart.
-    layouts = bronze.groupBy(key_types(F.col("raw_payload")).alias("layout"), "source_file").agg(
+    # Lines come in few skeletons, so they are counted by skeleton first and only those are parsed.
+    skeletons = bronze.groupBy(skeleton(F.col("raw_payload")).alias("skeleton"), "source_file").agg(
         F.count("*").alias("row_count"),
         F.min("ingested_at").alias("first_seen"),
         F.max("ingested_at").alias("last_seen"),
@@ -61,7 +61,8 @@ def schema_drift(bronze: DataFrame, payload_format: PayloadFormat = AGENT_LOG_FO
     last_position = F.size("layout") - F.array_position(F.reverse("layout.key_name"), F.col("entry.key_name"))
     declared = [f"{_json_type(field.dataType)} {field.name}" for field in payload_format.schema]
     return (
-        layouts.select("*", F.posexplode("layout").alias("position", "entry"))
+        with_column_once(skeletons, "layout", key_types(F.col("skeleton")))
+        .select("*", F.posexplode("layout").alias("position", "entry"))
         .where(F.col("position") == last_position)
         .select("*", "entry.*")
         .groupBy("key_name", "value_type", F.concat_ws(" ", "value_type", "key_name").isin(declared).alias("declared"))

@@ -6,6 +6,7 @@ from pyspark.sql import functions as F
 from logsmelt.functions.numbers import share
 from logsmelt.functions.times import ingest_date
 from logsmelt.log_format import AGENT_LOG_RULES, MAX_QUARANTINE_RATIO
+from logsmelt.operators.lookup import join_lookup
 from logsmelt.operators.parse import read_fields
 from logsmelt.operators.quality import Rules, count_failures, failure_column, passes_all
 from logsmelt.sources.scratch import materialize
@@ -83,7 +84,7 @@ def estimate_quality_by_feed(
     """
     feeds = materialize(bronze.groupBy("source_system").agg(F.count("*").alias("feed_rows")))
     drawn = bronze.select("source_system", "raw_payload", F.rand(seed).alias("draw"))
-    sample = drawn.join(feeds, "source_system").where(F.col("draw") * F.col("feed_rows") < sample_rows)
+    sample = join_lookup(drawn, feeds, "source_system").where(F.col("draw") * F.col("feed_rows") < sample_rows)
     return count_failures(read_fields(sample), rules, ["source_system", "feed_rows"]).select(
         "source_system",
         F.col("feed_rows").alias("total_rows"),

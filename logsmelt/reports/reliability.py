@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from logsmelt.functions.numbers import share
 from logsmelt.functions.runs import has_status, succeeded
-from logsmelt.functions.times import ingest_date, week_start
+from logsmelt.functions.times import ingest_date, ingest_hour, week_start
 from logsmelt.log_format import STATUSES
 from logsmelt.operators.percentiles import exact_percentiles, trailing_percentiles
 from logsmelt.operators.ranking import with_running_totals
@@ -59,6 +59,33 @@ def failure_pareto(silver: DataFrame) -> DataFrame:
     )
 
 
+def incident_hours(silver: DataFrame, min_score: float = 3.0, min_agents: int = 3) -> DataFrame:
+    """Each hour's unsuccessful runs beside the number to expect from the agents that ran in it.
+
+    `score` is the excess in standard deviations. An hour is an incident if that is above `min_score` and at least
+    `min_agents` agents did worse than usual, which points to something they share and not to one agent.
+    """
+    agent_hours = silver.groupBy("agent_id", ingest_hour().alias("hour_start")).agg(
+        F.count("*").alias("runs"), F.count_if(~succeeded()).alias("failures")
+    )
+    agent, runs, rate = Window.partitionBy("agent_id"), F.col("runs"), F.col("usual_rate")
+    excess = F.col("unsuccessful_runs") - F.col("expected_unsuccessful")
+    return (
+        agent_hours.withColumn("usual_rate", F.sum("failures").over(agent) / F.sum(runs).over(agent))
+        .groupBy("hour_start")
+        .agg(
+            F.sum(runs).alias("runs"),
+            F.sum("failures").alias("unsuccessful_runs"),
+            F.sum(runs * rate).alias("expected_unsuccessful"),
+            F.count_if(F.col("failures") / runs > rate).alias("affected_agents"),
+            F.sum(runs * rate * (1 - rate)).alias("variance"),
+        )
+        .withColumn("score", share(excess, F.sqrt("variance")))
+        .withColumn("is_incident", (F.col("score") > min_score) & (F.col("affected_agents") >= min_agents))
+        .drop("variance")
+    )
+
+
 def rolling_week(silver: DataFrame, error_budget: float = 0.05) -> DataFrame:
     """For each day on which an agent ran: its success rate, exact p95 and budget use over the trailing seven days.
 

@@ -6,9 +6,12 @@ DEFAULT_SETTINGS = {
     "spark.app.name": "logsmelt",
     "spark.ui.enabled": "false",
     "spark.sql.session.timeZone": "UTC",
-    # Skewed joins and partitioned writes rely on adaptive execution to split their hot keys.
+    # Partitioned writes rely on adaptive execution to split their large partitions.
     "spark.sql.adaptive.enabled": "true",
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
+    # Jobs and micro-batches repeat the same plans. These two let them reuse the code generated for the first.
+    "spark.sql.codegen.cache.maxEntries": "2000",
+    "spark.sql.artifact.isolation.enabled": "false",
     # Recording the Python call site of every Column costs more than building the plan does.
     "spark.python.sql.dataFrameDebugging.enabled": "false",
 }
@@ -16,4 +19,5 @@ DEFAULT_SETTINGS = {
 
 def build_session(settings: dict[str, str] | None = None) -> SparkSession:
     """The active session, or a new one with `settings` on top of the defaults."""
-    return SparkSession.getActiveSession() or SparkSession.builder.config(map=DEFAULT_SETTINGS | (settings or {})).getOrCreate()
+    builder = SparkSession.builder.config(map=DEFAULT_SETTINGS | (settings or {}))
+    return SparkSession.getActiveSession() or builder.getOrCreate()

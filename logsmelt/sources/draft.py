@@ -1,18 +1,19 @@
 """Write, audit, publish: prepare the next version of a table out of sight, then make it visible with one rename."""
 
 import json
-from collections.abc import Iterator, Mapping
+from collections.abc import Iterable, Iterator, Mapping
 from contextlib import contextmanager
 from dataclasses import asdict
 from datetime import UTC, datetime
 from pathlib import PurePosixPath
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from logsmelt.sources.files import read_parquet, write_parquet
+from logsmelt.operators.lookup import fits_broadcast
+from logsmelt.sources.files import read_parquet, write_and_read, write_parquet
 from logsmelt.sources.location import Location
-from logsmelt.sources.table import NEW, ORIGIN, SET_ASIDE, VERSION_NOTE, VERSION_PREFIX, Parts, Table, Version
+from logsmelt.sources.table import NEW, ORIGIN, REWRITTEN, SET_ASIDE, VERSION_NOTE, Parts, Table, Version
 
 # How far a writer has got in its input. Bookmarks are published with the rows, so the two cannot disagree.
 Bookmarks = Mapping[str, object]
@@ -57,7 +58,7 @@ class Draft:
         self.number = base.number + 1
         self.folder = workspace / workspace.name
         self._table = table
-        self._aside = workspace / SET_ASIDE
+        self._workspace = workspace
         self.start_from(base)
 
     def start_from(self, version: Version) -> None:
@@ -67,17 +68,37 @@ class Draft:
         """Drop all rows and bookmarks, and take on the declared schema in place of the stored one."""
         self.schema, self.parts, self.bookmarks = self._table.schema, {}, {}
 
-    def take_out(self, keys: DataFrame | None = None) -> DataFrame:
-        """Remove the files that hold any of `keys`, or all files, and return their rows.
+    def take_out(self, parts: Iterable[str]) -> DataFrame:
+        """Remove files or folders and return their rows, of which those that are to stay have to be written back."""
+        parts = list(parts)
+        self._list_singly(parts)
+        return self._table.read_parts({part: self.parts.pop(part) for part in parts}, self.schema)
 
-        Rows with other keys come along and have to be written back.
+    def parts_holding(self, keys: DataFrame) -> list[str]:
+        """The files that may hold a row which matches one of `keys` in its columns."""
+        return list(self.parts) if self._is_small() else self._files_of(self._search(keys))
+
+    def take_out_matches(self, keys: DataFrame) -> DataFrame:
+        """Remove and return the rows that match one of `keys`, and perhaps others.
+
+        If the matches are few, the other rows of their files are copied over here, with no shuffle and in their order.
         """
-        taken = {part: self.parts.pop(part) for part in self._parts_holding(keys)}
-        return self._table.read_parts(taken, self.schema)
+        if self._is_small():
+            return self.take_out(self.parts)
+        hits = write_and_read(self._search(keys), self._workspace / "hits")
+        files = self._files_of(hits)
+        rows = self.take_out(files)
+        if not files or not fits_broadcast(hits):
+            return rows
+        matched, is_match = F.broadcast(hits.select("key_hash")), _key_hash(keys) == F.col("key_hash")
+        self.write(rows.join(matched, is_match, "left_anti"), REWRITTEN)
+        return rows.join(matched, is_match, "left_semi")
 
     def look_up(self, keys: DataFrame) -> DataFrame:
-        """The rows that `take_out` would return, left where they are."""
-        return self._table.read_parts({part: self.parts[part] for part in self._parts_holding(keys)}, self.schema)
+        """The rows that match one of `keys`, and perhaps others, left where they are."""
+        files = self.parts_holding(keys)
+        self._list_singly(files)
+        return self._table.read_parts({file: self.parts[file] for file in files}, self.schema)
 
     def check_schema(self, rows: DataFrame, *helper_columns: str) -> None:
         """Raise `SchemaMismatchError` unless the names and types are the table's. Their order does not matter."""
@@ -99,14 +120,7 @@ class Draft:
 
     def set_aside(self) -> DataFrame:
         """The rows that were written as `SET_ASIDE`. They can be read until the draft ends."""
-        return self._read_back(self._aside)
-
-    def added(self) -> DataFrame:
-        """The rows that were written as `NEW`. They can be read from here until the draft ends."""
-        return self._read_back(self.folder / f"{ORIGIN}={NEW}")
-
-    def _read_back(self, folder: Location) -> DataFrame:
-        folders = [folder] if folder.exists() else []
+        folders = [folder for folder in [self._workspace / SET_ASIDE] if folder.exists()]
         return read_parquet(self._table.spark, folders, self.schema, sum(map(Location.size, folders)))
 
     def _write(self, rows: DataFrame, target: Location, *levels: str) -> Parts:
@@ -114,28 +128,34 @@ class Draft:
         write_parquet(rows, target, *levels)
         aside = self.folder / f"{ORIGIN}={SET_ASIDE}"
         if aside.exists():
-            aside.move_to(self._aside)
+            aside.move_to(self._workspace / SET_ASIDE)
         folders = [target]
         for _ in levels:
             folders = [child for folder in folders for child in folder.children()]
-        published = f"{VERSION_PREFIX}{self.number}"
+        published = self._table.version_folder(self.number).name
         written = {published + folder.path.removeprefix(self.folder.path): folder.size() for folder in folders}
         self.parts |= written
         return written
 
-    def _parts_holding(self, keys: DataFrame | None) -> list[str]:
-        """Only the key columns are read and only their 8-byte hashes joined; what comes back is file names."""
-        if keys is None or sum(self.parts.values()) <= self._table.small_table_bytes:
-            return list(self.parts)
-        key_hash = F.xxhash64(*keys.columns).alias("key_hash")
+    def _is_small(self) -> bool:
+        return sum(self.parts.values()) <= self._table.small_table_bytes
+
+    def _search(self, keys: DataFrame) -> DataFrame:
+        """`key_hash` and `file_path` of the matching rows. Only key columns are read, and only their hashes joined."""
+        key_hash = _key_hash(keys).alias("key_hash")
         stored = self._table.read_parts(self.parts, self.schema).select(key_hash, "_metadata.file_path")
-        hits = stored.join(keys.select(key_hash).distinct(), "key_hash", "left_semi").select("file_path").distinct()
-        files = [self._table.part_name(Location.from_uri(keys.sparkSession, uri).path) for (uri,) in hits.collect()]
-        self._list_singly(files)
-        return files
+        return stored.join(keys.select(key_hash).distinct(), "key_hash", "left_semi")
+
+    def _files_of(self, hits: DataFrame) -> list[str]:
+        uris = hits.select("file_path").distinct().collect()
+        return [self._table.part_name(Location.from_uri(self._table.spark, uri).path) for (uri,) in uris]
 
     def _list_singly(self, files: list[str]) -> None:
         """Replace each part that is a folder around one of `files` with one part per file."""
         enclosing = {folder for file in files for folder in PurePosixPath(file).parents}
         folders = {part: self.parts.pop(part) for part in list(self.parts) if PurePosixPath(part) in enclosing}
         self.parts |= self._table.files(folders)
+
+
+def _key_hash(keys: DataFrame) -> Column:
+    return F.xxhash64(*keys.columns)

@@ -3,8 +3,8 @@
 import math
 from collections.abc import Iterable
 
-from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
+from pyspark.errors import AnalysisException
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
 from logsmelt.sources.location import Location, literal_pattern
@@ -13,9 +13,12 @@ from logsmelt.sources.location import Location, literal_pattern
 ANY_FILE_AGE = {"maxFileAge": "36500d"}
 
 # A task with less Parquet than this to read spends more time on starting than on its rows.
-MIN_TASK_BYTES = 256 * 1024
+MIN_TASK_BYTES = 128 * 1024
+_FULL_SPLIT_BYTES = 64 * 1024 * 1024
 
 _WRITE_OPTIONS = {
+    # Hex keys and JSON text take half the space that they do with the default codec.
+    "compression": "zstd",
     # Nothing here waits for a _SUCCESS file, so no write pays for one.
     "mapreduce.fileoutputcommitter.marksuccessfuljobs": "false",
     # These values hardly repeat; Parquet would build a dictionary for them only to give it up.
@@ -41,27 +44,38 @@ def read_parquet(
     return rows.coalesce(tasks) if tasks < spark.sparkContext.defaultParallelism else rows
 
 
+def write_and_read(rows: DataFrame, folder: Location, spark: SparkSession | None = None) -> DataFrame:
+    """Compute `rows` into an empty folder and read them back, in the session `spark` if not in their own."""
+    write_parquet(rows, folder)
+    return read_parquet(spark or rows.sparkSession, [folder], rows.schema, folder.size())
+
+
 def spread(scan: DataFrame) -> DataFrame:
-    """Share a file scan among more cores if it has too few splits to occupy them. A large scan is left as it is.
+    """Deal the rows of a medium-sized scan out evenly over the cores, ahead of costly work on each row.
 
-    Logs compress so well that one small file can hold seconds of parsing. Only give this a plain or filtered scan,
-    whose rows come in the same order every time.
+    Logs compress so well that one split can hold a minute of parsing. A scan that gives every core such splits is
+    left as it is; in a smaller one, a single large file or row group would keep the other cores waiting.
     """
-    cores, splits = scan.sparkSession.sparkContext.defaultParallelism, scan.rdd.getNumPartitions()
-    if not 0 < splits < cores:
-        return scan
-    tasks = min(cores, _worthwhile_tasks(input_bytes(scan, enough=cores * MIN_TASK_BYTES)))
-    return scan.repartition(tasks, F.monotonically_increasing_id()) if tasks > splits else scan
-
-
-def input_bytes(scan: DataFrame, enough: int) -> int:
-    """The size of the files that `scan` reads. Counting stops as soon as the sum is above `enough`."""
-    size = 0
-    for uri in scan.inputFiles():
-        size += Location.from_uri(scan.sparkSession, uri).size()
-        if size > enough:
-            break
-    return size
+    cores, size = scan.sparkSession.sparkContext.defaultParallelism, input_bytes(scan)
+    is_medium = 4 * MIN_TASK_BYTES <= size < cores * _FULL_SPLIT_BYTES
+    return scan.repartition(min(cores, _worthwhile_tasks(size)), *_row_position(scan)) if is_medium else scan
+
+
+def input_bytes(rows: DataFrame) -> int:
+    """The size of the files that `rows` is computed from, as Spark has listed them. Other sources count as huge."""
+    sources = rows._jdf.queryExecution().analyzed().collectLeaves()
+    return sum(int(str(sources.apply(index).stats().sizeInBytes())) for index in range(sources.size()))
+
+
+def _row_position(scan: DataFrame) -> list[Column]:
+    """Where each row lies in its Parquet file, if that is known. Dealing by it spares the sort that makes a plain
+    repartition safe under retries."""
+    try:
+        metadata = scan.metadataColumn("_metadata")
+    except AnalysisException:
+        return []
+    is_parquet = "row_index" in scan.select(metadata).schema[0].dataType.names
+    return [metadata["file_name"], metadata["row_index"]] if is_parquet else []
 
 
 def _worthwhile_tasks(size: int) -> int:

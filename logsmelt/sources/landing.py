@@ -12,8 +12,9 @@ from urllib.parse import quote
 import pyarrow as pa
 import pyarrow.compute as pc
 from pyarrow import fs
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, DataFrameReader, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.streaming import DataStreamReader
 
 from logsmelt.functions.numbers import whole_quotient
 from logsmelt.sources.files import ANY_FILE_AGE
@@ -24,37 +25,42 @@ LINES_PER_PIECE = 250_000
 # Names that Spark would hide, refuse or take for compressed. `write_files` stores such a file as
 # `escaped~<URL-encoded name>~`, and the readers report it under its true name.
 _UNSAFE_NAME = r"\A\z|\A[._]|\Aescaped~|[/:\x00]|\.(gz|gzip|bz2|deflate|snappy|lz4|zst|zstd|_COPYING_)\z"
-_ESCAPED_NAME = r"\Aescaped~(.*)~\z"
 
 
 def read_lines(spark: SparkSession, folder: Location) -> DataFrame:
-    """One row per line of every file: `raw_payload`, `source_file` and the file's `modified_at`.
+    """One row per line of every file below the folder: `raw_payload`, `source_file` and the file's `modified_at`.
 
     A filter on `modified_at` skips whole files.
     """
-    return _with_lineage(spark.read.text(literal_pattern(folder)), F.col("value").alias("raw_payload"))
+    return _with_lineage(spark.read.format("text"), folder, "value AS raw_payload")
 
 
 def stream_lines(spark: SparkSession, folder: Location, max_files_per_batch: int | None = None) -> DataFrame:
     """`read_lines` as a stream of whole files, each read once. Files must appear in the folder complete."""
-    reader = spark.readStream.options(**ANY_FILE_AGE)
+    reader = spark.readStream.format("text").options(**ANY_FILE_AGE)
     if max_files_per_batch:
         reader = reader.option("maxFilesPerTrigger", max_files_per_batch)
-    return _with_lineage(reader.text(literal_pattern(folder)), F.col("value").alias("raw_payload"))
+    return _with_lineage(reader, folder, "value AS raw_payload")
 
 
 def list_files(spark: SparkSession, folder: Location) -> DataFrame:
     """`source_file` and `modified_at` of every file that is not empty. No file is opened."""
-    return _with_lineage(spark.read.format("binaryFile").load(literal_pattern(folder)))
-
-
-def _with_lineage(files: DataFrame, *columns: Column) -> DataFrame:
-    # The bare name goes into record keys, so that they survive a move of the folder. Spark reports it
-    # percent-encoded, with '+' standing for itself.
-    stored = F.url_decode(F.replace(F.col("_metadata.file_name"), F.lit("+"), F.lit("%2B")))
-    is_escaped = F.col("_metadata.file_name").like("escaped~%~")
-    name = F.coalesce(F.when(is_escaped, F.try_url_decode(F.regexp_extract(stored, _ESCAPED_NAME, 1))), stored)
-    return files.select(*columns, name.alias("source_file"), F.col("_metadata.file_modification_time").alias("modified_at"))
+    return _with_lineage(spark.read.format("binaryFile"), folder)
+
+
+def _with_lineage(reader: DataFrameReader | DataStreamReader, folder: Location, *columns: str) -> DataFrame:
+    """`source_file` is the path within the folder, so that record keys survive a move of the folder."""
+    # Without the recursive lookup, a stream reads a whole batch once more for each name in it with a bracket or a star.
+    files = reader.load(literal_pattern(folder), recursiveFileLookup=True)
+    # Spark reports paths percent-encoded, with '+' standing for itself.
+    encoded = f"substr(_metadata.file_path, {len(folder.uri.rstrip('/')) + 2})"
+    stored = f"IF(contains({encoded}, '%'), url_decode(replace({encoded}, '+', '%2B')), {encoded})"
+    unescaped = f"try_url_decode(regexp_extract({stored}, '^escaped~(.*)~$'))"
+    return files.selectExpr(
+        *columns,
+        f"coalesce(IF({encoded} LIKE 'escaped~%~', {unescaped}, NULL), {stored}) AS source_file",
+        "_metadata.file_modification_time AS modified_at",
+    )
 
 
 def write_files(lines: DataFrame, folder: Location, lines_per_piece: int = LINES_PER_PIECE) -> None:

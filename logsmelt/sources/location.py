@@ -39,6 +39,11 @@ class Location:
     def name(self) -> str:
         return self.path.rpartition("/")[2]
 
+    @property
+    def uri(self) -> str:
+        """The path percent-encoded, as Spark reports it."""
+        return self._hadoop_path().toUri().toString()
+
     def exists(self) -> bool:
         return self._file_system.exists(self._hadoop_path())
 

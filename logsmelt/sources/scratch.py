@@ -6,7 +6,7 @@ from contextlib import contextmanager
 
 from pyspark.sql import DataFrame, SparkSession
 
-from logsmelt.sources.files import read_parquet, write_parquet
+from logsmelt.sources.files import write_and_read
 from logsmelt.sources.location import Location
 
 CHECKPOINT_DIR = "spark.checkpoint.dir"
@@ -29,17 +29,11 @@ def scratch_folder(spark: SparkSession) -> Location:
 
 def materialize(rows: DataFrame) -> DataFrame:
     """Compute `rows` once and keep them until the application ends. This cuts the lineage and makes the size known."""
-    return _write_and_read(rows, scratch_folder(rows.sparkSession), rows.sparkSession)
+    return write_and_read(rows, scratch_folder(rows.sparkSession))
 
 
 @contextmanager
 def staged(rows: DataFrame, spark: SparkSession | None = None) -> Iterator[DataFrame]:
     """Like `materialize`, for the length of a block. `spark` is the session to read back in, if not that of `rows`."""
-    spark = spark or rows.sparkSession
-    with scratch_root(spark).temporary_folder("logsmelt") as folder:
-        yield _write_and_read(rows, folder, spark)
-
-
-def _write_and_read(rows: DataFrame, folder: Location, spark: SparkSession) -> DataFrame:
-    write_parquet(rows, folder)
-    return read_parquet(spark, [folder], rows.schema, folder.size())
+    with scratch_root(rows.sparkSession).temporary_folder("logsmelt") as folder:
+        yield write_and_read(rows, folder, spark)

@@ -29,7 +29,7 @@ ORIGIN = "row_origin"
 NEW, REWRITTEN, SET_ASIDE = "new", "rewritten", "aside"
 
 # Up to this size, rewriting a whole table is cheaper than searching it for the files to rewrite.
-SMALL_TABLE_BYTES = 32 * 1024 * 1024
+SMALL_TABLE_BYTES = 16 * 1024 * 1024
 
 # File or folder -> size in bytes. Paths inside the table's folder are relative to it.
 Parts = dict[str, int]

@@ -61,7 +61,7 @@ def upsert_records(
     """Insert unknown records and update known ones, by `record_id`. `records` may hold repeats."""
     with new_version(table, "upsert", bookmarks) as draft:
         draft.check_schema(records)
-        merged = merge_records(draft.take_out(records.select("record_id")), records, on_match)
+        merged = merge_records(draft.take_out_matches(records.select("record_id")), records, on_match)
         origin = F.when(F.col("is_new"), NEW).otherwise(REWRITTEN)
         draft.write_mixed(merged.withColumn(ORIGIN, origin).drop("is_new", "copies"))
 
@@ -76,14 +76,14 @@ def replace_rows(table: Table, keys: DataFrame, rows: DataFrame, bookmarks: Book
             draft.write(rows)
             return
         draft.check_schema(rows)
-        others = join_lookup(draft.take_out(keys), keys, keys.columns, "left_anti")
+        others = _without_keys(draft, keys)
         draft.write_mixed(rows.withColumn(ORIGIN, F.lit(NEW)).unionByName(others.withColumn(ORIGIN, F.lit(REWRITTEN))))
 
 
 def delete_rows(table: Table, keys: DataFrame) -> None:
     """Delete all stored rows that match a row of `keys`, a lookup in the sense of `join_lookup`, in its columns."""
     with new_version(table, "delete") as draft:
-        draft.write(join_lookup(draft.take_out(keys), keys, keys.columns, "left_anti"), REWRITTEN)
+        draft.write(_without_keys(draft, keys), REWRITTEN)
 
 
 def restore(table: Table, number: int) -> None:
@@ -92,6 +92,11 @@ def restore(table: Table, number: int) -> None:
         draft.start_from(table.version(number))
 
 
+def _without_keys(draft: Draft, keys: DataFrame) -> DataFrame:
+    """Take out the files that hold any of `keys`, and return their other rows."""
+    return join_lookup(draft.take_out(draft.parts_holding(keys)), keys, keys.columns, "left_anti")
+
+
 def _write_counting(draft: Draft, rows: DataFrame) -> int:
     observation = Observation()
     draft.write(rows.observe(observation, F.expr("count(*) AS written")))
