@@ -14,6 +14,10 @@ class LakeConfig:
 
     Tables are named `namespace.table`. `landing_folder` lies inside the environment's folder unless it is an
     absolute path or a URI.
+
+    `trust_record_ids` says that each stored `record_id` is that of the row's own file and line, as the jobs make it.
+    An upsert then only opens the stored files that hold lines of its own source files, which for new source files is
+    none. Turn it off for adopted tables that `logsmelt.reports.audit.silver_integrity` has not cleared.
     """
 
     root: str
@@ -27,6 +31,7 @@ class LakeConfig:
     max_quarantine_ratio: float = MAX_QUARANTINE_RATIO
     rules: Rules = field(default_factory=AGENT_LOG_RULES.copy)
     payload_format: PayloadFormat = AGENT_LOG_FORMAT
+    trust_record_ids: bool = True
 
     def __post_init__(self):
         if not 0 <= self.max_quarantine_ratio <= 1:

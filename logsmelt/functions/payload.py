@@ -15,6 +15,11 @@ def record_id() -> Column:
     return F.sha2(F.concat_ws("||", "source_file", "raw_payload"), 256)
 
 
+def record_origin() -> Column:
+    """What all rows with one `record_id` share: their file's name, up to where it could run into the separator."""
+    return F.substring_index("source_file", "|", 1)
+
+
 def skeleton(payload: Column) -> Column:
     """The payload with its plain string values emptied and its digits, outside strings, replaced by 1.
 

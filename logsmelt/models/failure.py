@@ -1,14 +1,13 @@
 """How likely an agent's next run is to fail or time out.
 
 An agent's own record is shrunk towards the fleet's rate, as under a beta prior, and older runs may count for less.
-How much to shrink and how fast to forget are chosen on the last week of the training runs.
+How much to shrink and how fast to forget are chosen by predicting each of the last training weeks from those before.
 """
 
 from dataclasses import dataclass
 from datetime import date, timedelta
-from itertools import product
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from logsmelt.functions.runs import succeeded
@@ -27,12 +26,13 @@ class Smoothing:
 
 
 DEFAULT_SMOOTHING = Smoothing(prior_runs=20, daily_decay=1.0)
-_PRIOR_RUNS = (2, 5, 10, 20, 50, 200)
-_DAILY_DECAYS = (1.0, 0.97, 0.9, 0.7)
+_PRIOR_RUNS = [2, 5, 10, 20, 50, 200]
+_DAILY_DECAYS = [1.0, 0.97, 0.9, 0.7]
+_VALIDATION_WEEKS = 3
 
-# The default gives way only to a setting whose validation log-likelihood is higher by this much, which chance alone
-# does not achieve. A small table therefore cannot be tuned to its noise.
-_MIN_EVIDENCE = 10.0
+# The default gives way only to a setting that beats it by this many standard errors. An agent's runs fail together on
+# its bad days, so the error is taken over agents and not over runs: one incident, however large, proves nothing.
+_MIN_STANDARD_ERRORS = 3
 
 
 @dataclass(frozen=True)
@@ -54,12 +54,11 @@ def fit_failure_model(silver: DataFrame, before: date) -> FailureModel:
         .groupBy("agent_id", ingest_date().alias("day"))
         .agg(F.count("*").alias("runs"), F.count_if(~succeeded()).alias("failures"))
     )
-    validation_start = before - timedelta(days=WEEK_DAYS)
-    earlier_rate, fleet_rate = daily.agg(_fleet_rate(validation_start), _fleet_rate(before)).first()
-    smoothing = _choose_smoothing(daily, validation_start, earlier_rate)
-    histories = _histories(daily.withColumn("daily_decay", F.lit(smoothing.daily_decay)), before)
-    rate = _agent_rate(F.lit(smoothing.prior_runs), fleet_rate).alias("agent_rate")
-    return FailureModel(smoothing, fleet_rate, materialize(histories.select("agent_id", rate)))
+    cuts = [before - timedelta(weeks=weeks) for weeks in range(1, _VALIDATION_WEEKS + 1)]
+    fleet_rate, *earlier_rates = daily.agg(*map(_fleet_rate, [before, *cuts])).first()
+    smoothing = _choose_smoothing(_predict(daily, dict(zip(cuts, earlier_rates)), _PRIOR_RUNS, _DAILY_DECAYS))
+    rates = _predict(daily, {before: fleet_rate}, [smoothing.prior_runs], [smoothing.daily_decay])
+    return FailureModel(smoothing, fleet_rate, materialize(rates.select("agent_id", "agent_rate")))
 
 
 def score_latest_week(silver: DataFrame) -> DataFrame:
@@ -79,31 +78,39 @@ def _fleet_rate(before: date) -> Column:
     return (_sum_if(is_past, F.col("failures")) + 1) / (_sum_if(is_past, F.col("runs")) + 2)
 
 
-def _histories(daily: DataFrame, cut: date) -> DataFrame:
-    """Per agent and decay: the weighted counts before `cut`, and the plain counts from then on."""
-    is_past = F.col("day") < cut
-    weight = F.pow("daily_decay", F.datediff(F.lit(cut), "day") - 1)
-    return daily.groupBy("agent_id", "daily_decay").agg(
-        _sum_if(is_past, weight * F.col("runs")).alias("past_runs"),
-        _sum_if(is_past, weight * F.col("failures")).alias("past_failures"),
-        _sum_if(~is_past, F.col("runs")).alias("later_runs"),
-        _sum_if(~is_past, F.col("failures")).alias("later_failures"),
+def _predict(daily: DataFrame, fleet_rates: dict[date, float], priors: list[int], decays: list[float]) -> DataFrame:
+    """For each agent, setting and date in `fleet_rates`: the `agent_rate` as of that date, and the week that came."""
+    cuts = [F.struct(F.lit(cut).alias("cut"), F.lit(rate).alias("fleet_rate")) for cut, rate in fleet_rates.items()]
+    age, runs, failures = F.datediff("cut", "day") - 1, F.col("runs"), F.col("failures")
+    weight, is_past, is_next_week = F.pow("daily_decay", age), age >= 0, age.between(-WEEK_DAYS, -1)
+    return (
+        daily.repartition("agent_id")
+        .select("*", F.inline(F.array(*cuts)))
+        .withColumn("daily_decay", F.explode(F.lit(decays)))
+        .groupBy("agent_id", "cut", "fleet_rate", "daily_decay")
+        .agg(
+            _sum_if(is_past, weight * runs).alias("past_runs"),
+            _sum_if(is_past, weight * failures).alias("past_failures"),
+            _sum_if(is_next_week, runs).alias("runs"),
+            _sum_if(is_next_week, failures).alias("failures"),
+        )
+        .withColumn("prior_runs", F.explode(F.lit(priors)))
+        .withColumn("agent_rate", F.expr("(past_failures + prior_runs * fleet_rate) / (past_runs + prior_runs)"))
     )
 
 
-def _agent_rate(prior_runs: Column, fleet_rate: float) -> Column:
-    return (F.col("past_failures") + prior_runs * fleet_rate) / (F.col("past_runs") + prior_runs)
-
-
-def _choose_smoothing(daily: DataFrame, validation_start: date, fleet_rate: float) -> Smoothing:
-    rate, runs, failures = _agent_rate(F.col("prior_runs"), fleet_rate), F.col("later_runs"), F.col("later_failures")
-    settings = (
-        _histories(daily.withColumn("daily_decay", F.explode(F.lit(list(_DAILY_DECAYS)))), validation_start)
-        .withColumn("prior_runs", F.explode(F.lit(list(_PRIOR_RUNS))))
-        .groupBy("prior_runs", "daily_decay")
-        .agg(F.sum(failures * F.ln(rate) + (runs - failures) * F.log1p(-rate)).alias("log_likelihood"))
+def _choose_smoothing(predictions: DataFrame) -> Smoothing:
+    setting, fit, gain = ["prior_runs", "daily_decay"], F.col("log_likelihood"), F.col("gain")
+    default = DEFAULT_SMOOTHING
+    is_default = (F.col("prior_runs") == default.prior_runs) & (F.col("daily_decay") == default.daily_decay)
+    best = (
+        predictions.groupBy("agent_id", *setting)
+        .agg(F.expr("sum(failures * ln(agent_rate) + (runs - failures) * log1p(-agent_rate)) AS log_likelihood"))
+        .withColumn("gain", fit - F.max(F.when(is_default, fit)).over(Window.partitionBy("agent_id")))
+        .groupBy(*setting)
+        .agg(F.sum(gain).alias("total_gain"), F.sqrt(F.sum(gain * gain)).alias("standard_error"))
+        .where(F.col("total_gain") > _MIN_STANDARD_ERRORS * F.col("standard_error"))
+        .orderBy(F.desc("total_gain"), *setting)
+        .first()
     )
-    evidence = {Smoothing(*setting): 0.0 for setting in product(_PRIOR_RUNS, _DAILY_DECAYS)}
-    evidence |= {Smoothing(row.prior_runs, row.daily_decay): row.log_likelihood for row in settings.collect()}
-    evidence[DEFAULT_SMOOTHING] += _MIN_EVIDENCE
-    return max(evidence, key=evidence.get)
+    return Smoothing(best.prior_runs, best.daily_decay) if best else default

@@ -1,6 +1,6 @@
 """Message templates of the quarantined lines that are not JSON, which show who else writes into the logs."""
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from logsmelt.operators.lookup import join_lookup
@@ -13,14 +13,17 @@ BROKEN_JSON_TEMPLATE = "<broken json>"
 
 # A run of letters and digits with a digit in it: a number, a hash, a host index. Only the start of a run is tried.
 _WORD_WITH_DIGIT = r"(?<![A-Za-z0-9])[A-Za-z]*+[0-9][A-Za-z0-9]*+"
+_WORD = r"\p{L}++"
+# A wildcard, a word or any other single character, each with the space that follows it.
+_TOKEN = rf"(?s)(?:\Q{WILDCARD}\E|{_WORD}|.) ?"
 
 
 def line_templates(quarantine: DataFrame, min_variants: int = 3) -> DataFrame:
     """One row per template, with its volume, spread, time span and an example. Every non-JSON row is in exactly one.
 
     Anything with a digit in it is masked outright. Other variable words, such as names, are learned (after Nagappan
-    and Vouk, MSR 2010): among lines of one length, a fixed word recurs at its position as often as its neighbours do,
-    while a variable one is at least `min_variants` times rarer than the line's median word.
+    and Vouk, MSR 2010): among lines of one length, a fixed word recurs at its position as often as the words and
+    punctuation around it do, while a variable one is at least `min_variants` times rarer than the median of those.
     """
     line = F.col("raw_payload")
     is_object = F.from_json(line, "map<string, string>").isNotNull()
@@ -53,19 +56,22 @@ def line_templates(quarantine: DataFrame, min_variants: int = 3) -> DataFrame:
 
 def _mask_rare_words(shapes: DataFrame, min_variants: int) -> DataFrame:
     """The `template` of each distinct shape. Shapes are counted, not rows, so a flood of one line teaches nothing."""
-    split = F.split("shape", " ")
-    words = shapes.select("shape_id", F.size(split).alias("length"), split.alias("words")).select(
-        "shape_id", "length", F.posexplode("words").alias("position", "word")
+
+    def masked(token: Column) -> Column:
+        is_rare = token["support"] * min_variants <= F.col("typical")
+        return F.when(is_rare, F.regexp_replace(token["text"], _WORD, WILDCARD)).otherwise(token["text"])
+
+    tokens = with_column_once(shapes, "tokens", F.regexp_extract_all("shape", F.lit(_TOKEN), 0)).select(
+        "shape_id", F.size("tokens").alias("length"), "tokens"
     )
-    slot = ["length", "position", "word"]
-    support = materialize(words.groupBy(*slot).agg(F.count("*").alias("support")).where("support > 1"))
-    typical = F.col("typical")
-    masked = F.transform("words", lambda w: F.when(w["support"] * min_variants <= typical, WILDCARD).otherwise(w["word"]))
+    placed = tokens.select("shape_id", "length", F.posexplode("tokens").alias("position", "text"))
+    slot = ["length", "position", "text"]
+    support = materialize(placed.groupBy(*slot).agg(F.count("*").alias("support")).where("support > 1"))
     lines = (
-        join_lookup(words, support, slot, "left")
+        join_lookup(placed, support, slot, "left")
         .fillna(1, "support")
         .groupBy("shape_id")
-        .agg(F.sort_array(F.collect_list(F.struct("position", "word", "support"))).alias("words"))
+        .agg(F.sort_array(F.collect_list(F.struct("position", "text", "support"))).alias("tokens"))
     )
-    with_median = with_column_once(lines, "typical", F.expr("sort_array(words.support)[size(words) div 2]"))
-    return with_median.select("shape_id", F.array_join(masked, " ").alias("template"))
+    with_median = with_column_once(lines, "typical", F.expr("sort_array(tokens.support)[size(tokens) div 2]"))
+    return with_median.select("shape_id", F.array_join(F.transform("tokens", masked), "").alias("template"))

@@ -24,16 +24,22 @@ CELL_WIDTH = 2**16
 
 
 def exact_percentiles(
-    rows: DataFrame, keys: Sequence[str], value: str, percentiles: Percentiles, sums: Sums | None = None
+    rows: DataFrame,
+    keys: Sequence[str],
+    value: str,
+    percentiles: Percentiles,
+    sums: Sums | None = None,
+    weight: str | None = None,
 ) -> DataFrame:
     """Per group: `value_count`, each of `sums`, and each percentile by nearest rank.
 
     A percentile is always one of the group's own values. Null values are not ranked but count in `sums`; null keys
-    form groups of their own.
+    form groups of their own. `weight` names a column that says how many equal rows a row stands for.
     """
     sums = sums or {}
-    located = _locate_ranks(_count_cells(rows, keys, value, sums), keys, percentiles, sums)
-    return _pick_values(_open_cells(located, _count_wide_values(rows, keys, value), keys), keys, percentiles, sums)
+    located = _locate_ranks(_count_cells(rows, keys, value, sums, weight), keys, percentiles, sums)
+    opened = _open_cells(located, _count_wide_values(rows, keys, value, weight), keys)
+    return _pick_values(opened, keys, percentiles, sums)
 
 
 def trailing_percentiles(
@@ -81,15 +87,19 @@ def _cell(value: str) -> Column:
     return F.expr(f"IF({_is_wide(value)}, `{value}` - `{value}` % {CELL_WIDTH}, `{value}`) AS cell")
 
 
-def _count_cells(rows: DataFrame, keys: Sequence[str], value: str, sums: Sums) -> DataFrame:
+def _total(term: Column, weight: str | None) -> Column:
+    return F.sum(term * F.col(weight) if weight else term)
+
+
+def _count_cells(rows: DataFrame, keys: Sequence[str], value: str, sums: Sums, weight: str | None = None) -> DataFrame:
     if not isinstance(rows.schema[value].dataType, IntegralType):
         raise TypeError(f"Exact percentiles need whole numbers, which '{value}' does not hold")
-    totals = [F.sum(term).alias(name) for name, term in sums.items()]
-    return rows.groupBy(*keys, _cell(value)).agg(F.count(value).alias("in_cell"), *totals)
+    terms = {"in_cell": F.col(value).isNotNull().cast("int"), **sums}
+    return rows.groupBy(*keys, _cell(value)).agg(*[_total(term, weight).alias(name) for name, term in terms.items()])
 
 
-def _count_wide_values(rows: DataFrame, keys: Sequence[str], value: str) -> DataFrame:
-    counts = rows.where(_is_wide(value)).groupBy(*keys, value).agg(F.count("*").alias("occurrences"))
+def _count_wide_values(rows: DataFrame, keys: Sequence[str], value: str, weight: str | None = None) -> DataFrame:
+    counts = rows.where(_is_wide(value)).groupBy(*keys, value).agg(_total(F.lit(1), weight).alias("occurrences"))
     return counts.select(*keys, _cell(value), F.col(value).alias("wide_value"), "occurrences")
 
 

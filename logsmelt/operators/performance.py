@@ -11,17 +11,20 @@ from logsmelt.log_format import SUCCESS
 from logsmelt.operators.percentiles import exact_percentiles
 
 
-def entity_performance(rows: DataFrame, entity: Sequence[str], outcome: str, success: object, measure: str) -> DataFrame:
+def entity_performance(
+    rows: DataFrame, entity: Sequence[str], outcome: str, success: object, measure: str, weight: str | None = None
+) -> DataFrame:
     """Per entity: `total`, `successes`, `success_rate`, and the `mean`, `p95` and `max` of the non-null measures.
 
     The rate and the mean are exact quotients rounded to two decimals. `p95` is one of the entity's own values: exactly
-    the right one for a whole-number measure, and at most one position in 10,000 off for a fractional one.
+    the right one for a whole-number measure, and at most one position in 10,000 off for a fractional one. With whole
+    numbers, `weight` can name a column that says how many equal rows a row stands for.
     """
     counts = {"total": F.lit(1), "successes": F.col(outcome).eqNullSafe(success).cast("int")}
-    if isinstance(rows.schema[measure].dataType, IntegralType):
+    if weight or isinstance(rows.schema[measure].dataType, IntegralType):
         # Counting values beats `percentile_approx` here: all sketches of a hot entity would meet in one task.
         sums = {**counts, "measure_sum": F.col(measure)}
-        figures = exact_percentiles(rows, entity, measure, {"p95": 95, "max": 100}, sums)
+        figures = exact_percentiles(rows, entity, measure, {"p95": 95, "max": 100}, sums, weight)
     else:
         figures = rows.groupBy(*entity).agg(
             *[F.sum(term).alias(name) for name, term in counts.items()],
@@ -41,8 +44,8 @@ def entity_performance(rows: DataFrame, entity: Sequence[str], outcome: str, suc
     )
 
 
-def agent_performance(silver: DataFrame, by: Sequence[str] = ("agent_id",)) -> DataFrame:
+def agent_performance(silver: DataFrame, by: Sequence[str] = ("agent_id",), weight: str | None = None) -> DataFrame:
     """The gold KPIs of silver runs. Runs of every status count in the duration figures."""
-    return entity_performance(silver, by, "execution_status", SUCCESS, "duration_ms").toDF(
+    return entity_performance(silver, by, "execution_status", SUCCESS, "duration_ms", weight).toDF(
         *by, "total_runs", "success_runs", "success_rate", "avg_duration_ms", "p95_duration_ms", "max_duration_ms"
     )

@@ -5,17 +5,19 @@ import logging
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from logsmelt import schemas
 from logsmelt.functions.times import ingest_date, utc_now
 from logsmelt.lake import Lake
-from logsmelt.operators.lookup import join_lookup
 from logsmelt.operators.performance import agent_performance
+from logsmelt.schemas import DAILY_GOLD, INT, LONG, STRING, schema_of
 from logsmelt.sources.scratch import staged
-from logsmelt.sources.table import Table
+from logsmelt.sources.table import ABSENT, Table, Version
 from logsmelt.sources.writes import overwrite, overwrite_partitions, replace_rows
 
 logger = logging.getLogger(__name__)
 
+RUN_COUNTS = schema_of(agent_id=STRING, execution_status=STRING, duration_ms=INT, runs=LONG)
+
+_RUN = ("agent_id", "execution_status", "duration_ms")
 _SILVER_VERSION = "silver version"
 
 
@@ -29,28 +31,29 @@ def rebuild_gold(lake: Lake) -> int:
 
 
 def refresh_gold(lake: Lake) -> None:
-    """Bring gold up to date by recomputing only the agents whose runs changed since it was last written.
+    """Bring gold up to date by recomputing only the agents whose runs changed. The others keep their `computed_at`.
 
-    Those agents are found from the silver files that differ, so this works after any upsert, retraction or restore.
-    All other agents keep their rows, `computed_at` included.
+    Of silver, only the files that changed are read, whether through an upsert, a retraction or a restore. They update
+    a stored count of runs per agent, status and duration, from which all figures follow exactly.
     """
-    version = lake.silver.current()
-    computed_from = lake.gold.current().bookmarks.get(_SILVER_VERSION, -1)
-    if not 0 <= computed_from <= version.number:
-        rebuild_gold(lake)
-    elif computed_from < version.number:
-        removed, added = lake.silver.read_difference(lake.silver.version(computed_from), version)
-        with staged(changed_agents(removed, added)) as agents:
-            runs = join_lookup(lake.silver.read(version), agents, "agent_id", "left_semi")
-            figures = agent_performance(runs).withColumn("computed_at", utc_now())
-            replace_rows(lake.gold, agents, figures, {_SILVER_VERSION: version.number})
-
-
-def changed_agents(removed: DataFrame, added: DataFrame) -> DataFrame:
-    """The agents for whom the removed and the added runs do not cancel out."""
-    run = ["agent_id", "execution_status", "duration_ms"]
-    signed = removed.select(*run, F.lit(-1).alias("sign")).union(added.select(*run, F.lit(1)))
-    return signed.groupBy(*run).agg(F.sum("sign").alias("balance")).where("balance != 0").select("agent_id").distinct()
+    version, counts = lake.silver.current(), run_counts_table(lake)
+    shown, counted = _silver_version_in(lake.gold), _silver_version_in(counts)
+    if shown == version.number:
+        return
+    bookmark = {_SILVER_VERSION: version.number}
+    with staged(_run_changes(lake.silver, shown, version)) as changes:
+        if counted != version.number:
+            uncounted = changes if counted == shown else _run_changes(lake.silver, counted, version)
+            overwrite(counts, _add_up(counts.read().unionByName(uncounted)), bookmark)
+        agents = changes.select("agent_id").distinct()
+        figures = agent_performance(counts.read().join(agents, "agent_id", "left_semi"), weight="runs")
+        outdated = lake.gold.read().select("agent_id") if shown == ABSENT else agents
+        replace_rows(lake.gold, outdated, figures.withColumn("computed_at", utc_now()), bookmark)
+
+
+def run_counts_table(lake: Lake) -> Table:
+    """The state of `refresh_gold`. It grows with the distinct durations of each agent, not with the runs."""
+    return lake.table(f"{lake.config.gold_table}_run_counts", RUN_COUNTS)
 
 
 def read_gold(lake: Lake) -> DataFrame:
@@ -60,10 +63,24 @@ def read_gold(lake: Lake) -> DataFrame:
 
 def daily_table(lake: Lake) -> Table:
     """Gold per agent and ingest date, with one folder per date."""
-    return lake.table(f"{lake.config.gold_table}_daily", schemas.DAILY_GOLD, partition_by="ingest_date")
+    return lake.table(f"{lake.config.gold_table}_daily", DAILY_GOLD, partition_by="ingest_date")
 
 
 def store_daily_gold(lake: Lake, silver: DataFrame) -> None:
     """Recompute the dates that occur in `silver`, which must hold all runs of those dates. Other dates stay."""
     figures = agent_performance(silver.withColumn("ingest_date", ingest_date()), ["agent_id", "ingest_date"])
     overwrite_partitions(daily_table(lake), figures.withColumn("computed_at", utc_now()))
+
+
+def _silver_version_in(table: Table) -> int:
+    return table.current().bookmarks.get(_SILVER_VERSION, ABSENT)
+
+
+def _run_changes(silver: Table, since: int, version: Version) -> DataFrame:
+    """How many runs of each kind silver gained, or lost, between two versions."""
+    removed, added = silver.read_difference(silver.version(since), version)
+    return _add_up(added.select(*_RUN, F.lit(1).alias("runs")).union(removed.select(*_RUN, F.lit(-1))))
+
+
+def _add_up(counts: DataFrame) -> DataFrame:
+    return counts.groupBy(*_RUN).agg(F.sum("runs").alias("runs")).where("runs != 0")

@@ -9,7 +9,7 @@ from pyspark.sql import Column, DataFrame, Observation
 from pyspark.sql import functions as F
 
 from logsmelt import schemas
-from logsmelt.functions.payload import record_id
+from logsmelt.functions.payload import record_id, record_origin
 from logsmelt.functions.times import ingested_between
 from logsmelt.lake import Lake
 from logsmelt.operators.merge import OnMatch, merge_records
@@ -39,6 +39,8 @@ def merge_bronze(
     records = parsed.select(*lake.silver.schema.names, admitted.alias("admitted"))
     draft.check_schema(records.drop("admitted"))
 
+    if lake.config.trust_record_ids:
+        draft.narrow_search(bronze, record_origin())
     insert_only = on_match is OnMatch.KEEP_STORED
     keys = bronze.select(record_id().alias("record_id"))
     stored = draft.look_up(keys).select("record_id") if insert_only else draft.take_out_matches(keys)
@@ -57,7 +59,8 @@ def merge_bronze(
 def quarantine_invalid(lake: Lake, records: DataFrame, bookmarks: Bookmarks | None = None) -> None:
     """Store the invalid ones among distinct records, each in place of whatever the quarantine held for it."""
     rejected = split_rows(records, lake.config.rules).rejected.select(*schemas.QUARANTINE.names)
-    replace_rows(lake.quarantine, rejected.select("record_id"), rejected, bookmarks)
+    trait = record_origin() if lake.config.trust_record_ids else None
+    replace_rows(lake.quarantine, rejected.select("record_id"), rejected, bookmarks, trait)
 
 
 def clean_bronze(

@@ -26,7 +26,8 @@ def sandbox_lake(spark: SparkSession, data_dir: str, *tables: str, **settings) -
 
     Stored tables are adopted where they lie; the landing lines are laid out as files.
     """
-    lake = Lake(spark, LakeConfig(root=scratch_folder(spark).path, **settings))
+    makes_all_keys = extract.SILVER not in tables and extract.QUARANTINE not in tables
+    lake = Lake(spark, LakeConfig(root=scratch_folder(spark).path, trust_record_ids=makes_all_keys, **settings))
     lake.set_up()
     stored = {extract.BRONZE: lake.bronze, extract.SILVER: lake.silver, extract.QUARANTINE: lake.quarantine}
     for name in tables:

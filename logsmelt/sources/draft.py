@@ -59,6 +59,7 @@ class Draft:
         self.folder = workspace / workspace.name
         self._table = table
         self._workspace = workspace
+        self._narrowed: Parts | None = None
         self.start_from(base)
 
     def start_from(self, version: Version) -> None:
@@ -68,24 +69,34 @@ class Draft:
         """Drop all rows and bookmarks, and take on the declared schema in place of the stored one."""
         self.schema, self.parts, self.bookmarks = self._table.schema, {}, {}
 
+    def narrow_search(self, rows: DataFrame, trait: Column) -> None:
+        """From now on, look for matches only in the files that hold a row with the same `trait` as one of `rows`.
+
+        That pays if rows with equal keys share a trait that is much cheaper to read than the key.
+        """
+        if not self._is_small(self.parts):
+            self._narrowed = self._sizes(self._files_of(self._search(rows, F.xxhash64(trait))))
+
     def take_out(self, parts: Iterable[str]) -> DataFrame:
         """Remove files or folders and return their rows, of which those that are to stay have to be written back."""
-        parts = list(parts)
-        self._list_singly(parts)
-        return self._table.read_parts({part: self.parts.pop(part) for part in parts}, self.schema)
+        taken = self._sizes(list(parts))
+        self.parts = {part: size for part, size in self.parts.items() if part not in taken}
+        return self._table.read_parts(taken, self.schema)
 
-    def parts_holding(self, keys: DataFrame) -> list[str]:
+    def parts_holding(self, keys: DataFrame, is_unique: bool = False) -> list[str]:
         """The files that may hold a row which matches one of `keys` in its columns."""
-        return list(self.parts) if self._is_small() else self._files_of(self._search(keys))
+        if self._is_small(self._searchable()):
+            return list(self._searchable())
+        return self._files_of(self._search(keys, _key_hash(keys), is_unique))
 
     def take_out_matches(self, keys: DataFrame) -> DataFrame:
-        """Remove and return the rows that match one of `keys`, and perhaps others.
+        """Remove and return the rows that match one of `keys`, and perhaps others. Stored keys should be unique.
 
         If the matches are few, the other rows of their files are copied over here, with no shuffle and in their order.
         """
-        if self._is_small():
-            return self.take_out(self.parts)
-        hits = write_and_read(self._search(keys), self._workspace / "hits")
+        if self._is_small(self._searchable()):
+            return self.take_out(self._searchable())
+        hits = write_and_read(self._search(keys, _key_hash(keys), is_unique=True), self._workspace / "hits")
         files = self._files_of(hits)
         rows = self.take_out(files)
         if not files or not fits_broadcast(hits):
@@ -95,10 +106,8 @@ class Draft:
         return rows.join(matched, is_match, "left_semi")
 
     def look_up(self, keys: DataFrame) -> DataFrame:
-        """The rows that match one of `keys`, and perhaps others, left where they are."""
-        files = self.parts_holding(keys)
-        self._list_singly(files)
-        return self._table.read_parts({file: self.parts[file] for file in files}, self.schema)
+        """Like `take_out_matches`, but the rows are left where they are."""
+        return self._table.read_parts(self._sizes(self.parts_holding(keys, is_unique=True)), self.schema)
 
     def check_schema(self, rows: DataFrame, *helper_columns: str) -> None:
         """Raise `SchemaMismatchError` unless the names and types are the table's. Their order does not matter."""
@@ -137,24 +146,31 @@ class Draft:
         self.parts |= written
         return written
 
-    def _is_small(self) -> bool:
-        return sum(self.parts.values()) <= self._table.small_table_bytes
+    def _is_small(self, parts: Parts) -> bool:
+        return sum(parts.values()) <= self._table.small_table_bytes
 
-    def _search(self, keys: DataFrame) -> DataFrame:
-        """`key_hash` and `file_path` of the matching rows. Only key columns are read, and only their hashes joined."""
-        key_hash = _key_hash(keys).alias("key_hash")
-        stored = self._table.read_parts(self.parts, self.schema).select(key_hash, "_metadata.file_path")
-        return stored.join(keys.select(key_hash).distinct(), "key_hash", "left_semi")
+    def _searchable(self) -> Parts:
+        return self.parts if self._narrowed is None else self._narrowed
+
+    def _search(self, rows: DataFrame, key_hash: Column, is_unique: bool = False) -> DataFrame:
+        """`key_hash` and `file_path` of the stored rows that have the same hash as one of `rows`.
+
+        Only the hashed columns are read. A key that may repeat comes down to one row per file before the join.
+        """
+        hashed = key_hash.alias("key_hash")
+        stored = self._table.read_parts(self._searchable(), self.schema).select(hashed, "_metadata.file_path")
+        return (stored if is_unique else stored.distinct()).join(rows.select(hashed).distinct(), "key_hash", "left_semi")
 
     def _files_of(self, hits: DataFrame) -> list[str]:
         uris = hits.select("file_path").distinct().collect()
         return [self._table.part_name(Location.from_uri(self._table.spark, uri).path) for (uri,) in uris]
 
-    def _list_singly(self, files: list[str]) -> None:
-        """Replace each part that is a folder around one of `files` with one part per file."""
-        enclosing = {folder for file in files for folder in PurePosixPath(file).parents}
+    def _sizes(self, paths: list[str]) -> Parts:
+        """The given paths as parts. A part that is a folder around one of them gives way to one part per file."""
+        enclosing = {folder for path in paths for folder in PurePosixPath(path).parents}
         folders = {part: self.parts.pop(part) for part in list(self.parts) if PurePosixPath(part) in enclosing}
         self.parts |= self._table.files(folders)
+        return {path: self.parts[path] for path in paths}
 
 
 def _key_hash(keys: DataFrame) -> Column:

@@ -24,6 +24,9 @@ from logsmelt.sources.location import Location, literal_pattern
 VERSION_PREFIX = "table_version="
 VERSION_NOTE = "_version.json"
 
+# The number of the empty state before the first write.
+ABSENT = -1
+
 # What a written row is to the table. Rows that are set aside share the write, but are never published.
 ORIGIN = "row_origin"
 NEW, REWRITTEN, SET_ASIDE = "new", "rewritten", "aside"
@@ -71,10 +74,10 @@ class Table:
         self.schema = schema
         self.partition_by = partition_by
         self.small_table_bytes = small_table_bytes
-        self._latest = Version(-1, "absent", "", schema.jsonValue(), {}, {})
+        self._latest = self.version(ABSENT)
 
     def current(self) -> Version:
-        """The latest version; number -1 if the table is absent."""
+        """The latest version."""
         # Versions are numbered without gaps, so growing steps find the last one without listing them all.
         number, step = self._latest.number, 1
         while step:
@@ -87,6 +90,8 @@ class Table:
         return self._latest
 
     def version(self, number: int) -> Version:
+        if number == ABSENT:
+            return Version(ABSENT, "absent", "", self.schema.jsonValue(), parts={}, bookmarks={})
         note = self.version_folder(number) / VERSION_NOTE
         if not note.exists():
             raise LookupError(f"{self.folder} has no version {number}")

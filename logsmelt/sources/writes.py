@@ -2,7 +2,7 @@
 
 from pathlib import PurePosixPath
 
-from pyspark.sql import DataFrame, Observation
+from pyspark.sql import Column, DataFrame, Observation
 from pyspark.sql import functions as F
 
 from logsmelt.operators.lookup import join_lookup
@@ -66,16 +66,21 @@ def upsert_records(
         draft.write_mixed(merged.withColumn(ORIGIN, origin).drop("is_new", "copies"))
 
 
-def replace_rows(table: Table, keys: DataFrame, rows: DataFrame, bookmarks: Bookmarks | None = None) -> None:
+def replace_rows(
+    table: Table, keys: DataFrame, rows: DataFrame, bookmarks: Bookmarks | None = None, trait: Column | None = None
+) -> None:
     """Delete all stored rows that match a row of `keys` in its columns, and add `rows`.
 
     `keys` is a lookup in the sense of `join_lookup`. The stored rows may repeat a key any number of times.
+    `trait`, if given, is something that each row to delete shares with one of `rows`; see `Draft.narrow_search`.
     """
     with new_version(table, "replace", bookmarks) as draft:
         if not draft.parts:
             draft.write(rows)
             return
         draft.check_schema(rows)
+        if trait is not None:
+            draft.narrow_search(rows, trait)
         others = _without_keys(draft, keys)
         draft.write_mixed(rows.withColumn(ORIGIN, F.lit(NEW)).unionByName(others.withColumn(ORIGIN, F.lit(REWRITTEN))))
 

@@ -2,9 +2,11 @@
 
 from collections.abc import Iterator
 from dataclasses import replace
+from pathlib import Path
 
 import pytest
 from pyspark import TaskContext
+from pyspark.sql import functions as F
 
 from logsmelt.config import LakeConfig
 from logsmelt.lake import Lake
@@ -150,6 +152,25 @@ def test_insert_only_keeps_stored_files_and_first_seen_times(spark, lake, small_
     assert stored_files.items() <= lake.silver.files().items()
 
 
+def test_an_upsert_finds_its_matches_through_the_source_files(lake, either_join):
+    lake.silver.small_table_bytes = lake.quarantine.small_table_bytes = 0
+    load(lake, bronze_row(line(), "other"), bronze_row("junk", "other"))
+    untouched = [table.files() for table in (lake.silver, lake.quarantine)]
+    load(lake, bronze_row(line(), "a"), bronze_row("junk", "a||b"))
+    load(lake, bronze_row(line(), "a", at(2)), bronze_row("b||junk", "a", at(2)))
+    for table, files in zip((lake.silver, lake.quarantine), untouched):
+        assert rows_of(table.read(), "source_file", "ingested_at") == [("a", at(2)), ("other", at(1))]
+        assert files.items() <= table.files().items()
+
+
+def test_foreign_keys_are_matched_if_the_lake_is_told_of_them(spark, lake):
+    wary = Lake(spark, replace(lake.config, trust_record_ids=False))
+    wary.silver.small_table_bytes = 0
+    append(wary.silver, frame(spark, SILVER, [silver_row(line())]).withColumn("source_file", F.lit("renamed")))
+    load(wary, bronze_row(line()))
+    assert rows_of(wary.silver.read()) == [silver_row(line())]
+
+
 def test_widening_replaces_the_schema_and_keeps_the_old_version(spark, lake):
     land(lake, "a.jsonl", line(usage={"tokens": 7}))
     run_medallion(spark, lake.config)
@@ -177,6 +198,16 @@ def test_refresh_recomputes_only_the_agents_whose_runs_changed(lake, either_join
     assert stamps()["quiet"] == first_stamps["quiet"]
 
 
+def test_refresh_reads_no_silver_file_twice(spark, lake):
+    append(lake.silver, frame(spark, SILVER, [run("a", duration_ms=70_000) for _ in range(19)]))
+    gold.refresh_gold(lake)
+    for file in lake.silver.read().inputFiles():
+        Path(file.removeprefix("file://")).write_bytes(b"spoiled by the test, to show that it is not opened again")
+    append(lake.silver, frame(spark, SILVER, [run("a", "failed", 70_020)]))
+    gold.refresh_gold(lake)
+    assert gold_rows(lake) == [("a", 20, 19, 0.95, 70_001.0, 70_000, 70_020)]
+
+
 def test_daily_gold_replaces_the_dates_it_is_given(spark, lake):
     gold.store_daily_gold(lake, frame(spark, SILVER, [run("a", when=at(1)), run("a", when=at(2))]))
     gold.store_daily_gold(lake, frame(spark, SILVER, [run("b", when=at(2, 23.9))]))

@@ -22,10 +22,11 @@ from tests.comparison import assert_same_rows
 from tests.extracts import write_awkward_extract
 
 
-@pytest.fixture(scope="module", params=["sample", "awkward"])
+@pytest.fixture(scope="module", params=["sf0.01", "sf0.1", "awkward"])
 def extract(request, data_root, tmp_path_factory) -> str:
-    is_sample = request.param == "sample"
-    return str(data_root / "sf0.01" if is_sample else write_awkward_extract(tmp_path_factory.mktemp("awkward")))
+    if request.param == "awkward":
+        return str(write_awkward_extract(tmp_path_factory.mktemp("awkward")))
+    return str(data_root / request.param)
 
 
 @pytest.fixture(scope="module")
@@ -134,16 +135,23 @@ def test_failure_model_holds_its_own_against_smoothed_agent_rates(spark, extract
     assert log_loss(predicted) <= 1.02 * log_loss(simple)
 
 
-def test_failure_model_learns_to_forget_when_agents_change(spark):
+def test_failure_model_learns_to_forget_when_many_agents_change(spark):
     history = [
         run(f"agent-{n}", "failed" if (day > 12) == (n % 2 == 0) else "success", when=at(day))
-        for n, day, _ in product(range(6), range(1, 29), range(4))
+        for n, day, _ in product(range(20), range(1, 29), range(4))
     ]
     model = failure.fit_failure_model(frame(spark, SILVER, history), before=at(29).date())
     scores = dict(rows_of(model.score(frame(spark, "agent_id string", [("agent-0",), ("agent-1",), ("unseen",)]))))
     assert scores["agent-1"] < 0.2 < scores["unseen"] < 0.8 < scores["agent-0"]
 
 
+def test_one_incident_does_not_make_the_failure_model_forget(spark):
+    steady = [run(f"agent-{n}", when=at(day)) for n, day in product(range(20), range(1, 29))]
+    incident = [run("busy", "failed" if day > 19 else "success", when=at(day)) for day in range(1, 29) for _ in range(50)]
+    model = failure.fit_failure_model(frame(spark, SILVER, steady + incident), before=at(29).date())
+    assert model.smoothing.daily_decay == 1
+
+
 def test_predictions_do_not_depend_on_the_held_out_week(spark):
     training = [run(agent, "failed" if day % 3 else "success", when=at(day)) for agent in "aab" for day in range(1, 22)]
     predictions = []
@@ -199,6 +207,7 @@ def test_templates_mask_numbers_and_learn_variable_words(spark):
     names = ["north", "south", "east", "west"]
     lines = [
         *[f"queue {name} is full after {n}ms" for name in names for n in (5, 70)],
+        *[f"at {name}.run(loop:7)" for name in names],
         *["disk almost full"] * 50,
         "disk quota raised",
         "",
@@ -210,6 +219,7 @@ def test_templates_mask_numbers_and_learn_variable_words(spark):
     learned = templates.line_templates(frame(spark, QUARANTINE, map(quarantine_row, lines)))
     assert dict(rows_of(learned, "template", "row_count")) == {
         "queue <*> is full after <*>": 8,
+        "at <*>.run(loop:<*>)": 4,
         "disk almost full": 50,
         "disk quota raised": 1,
         templates.BLANK_TEMPLATE: 2,

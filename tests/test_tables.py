@@ -1,5 +1,6 @@
 """Stored tables: writes are all or nothing, versions stay readable, and keyed writes touch few files."""
 
+import math
 from pathlib import Path
 
 import pytest
@@ -138,7 +139,7 @@ def test_compaction_sorts_the_rows_and_leaves_its_earlier_work_alone(spark, fold
     table = Table(spark, str(folder), SILVER)
     runs = [run(f"agent-{n % 7}", when=at(n % 5 + 1)) for n in range(3000)]
     writes.append(table, frame(spark, SILVER, runs).repartition(9))
-    target_bytes = table.current().size // 3
+    target_bytes = math.ceil(table.current().size / 3)
 
     assert compact(table, target_bytes=target_bytes) == Compaction(files_before=9, files_after=3)
     position = F.struct("agent_id", "ingested_at")
