@@ -38,7 +38,7 @@ _PARAMETERS = {
     "statement": ("statement", {}),
     "first_day": ("first_day", {"type": date.fromisoformat}),
     "last_day": ("last_day", {"type": date.fromisoformat}),
-    "land": ("--land", {"choices": _INGEST_JOBS, "default": "new-files", "help": "what to take from the landing folder"}),
+    "land": ("--land", {"choices": _INGEST_JOBS, "default": "new-files", "help": "what to add to bronze"}),
     "recheck_all": ("--recheck-all", {"action": "store_true", "help": "also check rows that were cleaned before"}),
     "changed_only": ("--changed-only", {"action": "store_true", "help": "recompute only agents whose runs changed"}),
     "keep_versions": ("--keep-versions", {"type": int, "default": 30}),
@@ -47,7 +47,7 @@ _PARAMETERS = {
 
 
 def main(arguments: Sequence[str] | None = None) -> int:
-    """Run one command. Returns the exit status: 0, or `GATE_TRIPPED` so that a scheduler can tell bad data from bugs."""
+    """Run one command. Returns 0, or `GATE_TRIPPED`, so that a scheduler can tell bad data from a crash."""
     options = vars(_parser().parse_args(arguments))
     logging.basicConfig(format="%(asctime)s %(levelname)s %(name)s: %(message)s")
     logging.getLogger(__package__).setLevel(logging.INFO)
@@ -119,8 +119,10 @@ def _retract(lake: Lake) -> None:
 
 
 def _compact(lake: Lake) -> None:
-    """Rewrite silver's recent files into large ones, sorted by agent and time."""
-    maintenance.compact(lake.silver)
+    """Rewrite recent files into large ones: silver's sorted by agent and time, bronze's and quarantine's by load."""
+    maintenance.compact(lake.silver, maintenance.SILVER_ORDER)
+    for table in (lake.bronze, lake.quarantine):
+        maintenance.compact(table, maintenance.LOAD_ORDER)
 
 
 def _history(lake: Lake, table: str) -> None:
@@ -173,7 +175,7 @@ _COMMANDS: dict[str, Callable[..., None]] = {
 
 
 def _parser() -> argparse.ArgumentParser:
-    parser = argparse.ArgumentParser(prog="logsmelt", description="Turn raw agent logs into trusted tables and metrics.")
+    parser = argparse.ArgumentParser(prog="logsmelt", description="Turn raw agent logs into trusted metrics.")
     parser.add_argument("--config", required=True, help="the lake's TOML file")
     parser.add_argument("--environment", help="overrides the configured environment")
     commands = parser.add_subparsers(required=True, metavar="command")

@@ -1,8 +1,7 @@
-"""Upkeep of silver: compacting it, withdrawing broken files, recovering rejects and auditing its versions."""
+"""Upkeep of stored tables: compacting them, withdrawing broken files, recovering rejects and auditing versions."""
 
 import logging
 import math
-from collections import ChainMap
 from collections.abc import Sequence
 from dataclasses import dataclass
 from functools import reduce
@@ -18,42 +17,46 @@ from logsmelt.operators.quality import passes_all
 from logsmelt.operators.repair import repair_records
 from logsmelt.sources.draft import new_version
 from logsmelt.sources.scratch import materialize, staged
-from logsmelt.sources.table import REWRITTEN, VERSION_PREFIX, Table, Version
+from logsmelt.sources.table import COMPACT, REWRITTEN, VERSION_PREFIX, Table, Version
 from logsmelt.sources.writes import delete_rows, upsert_records
 
 logger = logging.getLogger(__name__)
 
 TARGET_FILE_BYTES = 128 * 1024 * 1024
 
-# The unique key comes last, so that even one agent's runs of one moment can be spread over many files.
+# The finest key comes last, so that even one agent's or one file's rows of one moment can be spread over many files.
 SILVER_ORDER = ("agent_id", "ingested_at", "record_id")
+LOAD_ORDER = ("ingested_at", "source_file", "raw_payload")
 
 
 @dataclass(frozen=True)
 class Compaction:
-    files_before: int
-    files_after: int
+    """How many files a compaction replaced, and with how many."""
+
+    files_before: int = 0
+    files_after: int = 0
 
 
 def compact(table: Table, order: Sequence[str] = SILVER_ORDER, target_bytes: int = TARGET_FILE_BYTES) -> Compaction:
     """Rewrite a table into files near the target size, sorted so that filters on `order` skip most of them.
 
-    Files of at least half that size from earlier compactions in the same order stay, so that a regular run costs what
-    was written since the last one and not what the table holds.
+    What earlier compactions in the same order wrote stays, unless it is under half that size. A regular run thus
+    costs what was written since the last one and not what the table holds.
     """
-    bookmark = f"compactions by {', '.join(order)}"
-    earlier = table.current().bookmarks.get(bookmark, [])
+    version, bookmark = table.current(), f"compactions by {', '.join(order)}"
+    earlier = version.bookmarks.get(bookmark, [])
     sorted_folders = tuple(f"{table.version_folder(number).name}/" for number in earlier)
-    files = table.files()
-    untidy = {file: size for file, size in files.items() if not file.startswith(sorted_folders) or 2 * size < target_bytes}
-    if not all(file.startswith(sorted_folders) for file in untidy):
-        wanted_files = math.ceil(sum(untidy.values()) / target_bytes)
-        with new_version(table, "compact") as draft:
-            arranged = draft.take_out(untidy).repartitionByRange(wanted_files, *order).sortWithinPartitions(*order)
-            draft.write(arranged, REWRITTEN)
-            draft.bookmarks[bookmark] = [*earlier, draft.number]
-    result = Compaction(len(files), len(table.files()))
-    logger.info("Compacted %s from %d files to %d", table.folder.name, result.files_before, result.files_after)
+    unsorted = {part: size for part, size in version.parts.items() if not part.startswith(sorted_folders)}
+    if not sum(unsorted.values()):
+        return Compaction()
+    untidy = unsorted | {part: size for part, size in version.parts.items() if 2 * size < target_bytes}
+    wanted_files = math.ceil(sum(untidy.values()) / target_bytes)
+    with new_version(table, COMPACT) as draft:
+        arranged = draft.take_out(untidy).repartitionByRange(wanted_files, *order).sortWithinPartitions(*order)
+        written = draft.write(arranged, REWRITTEN)
+        draft.bookmarks[bookmark] = [*earlier, draft.number]
+    result = Compaction(len(table.files(untidy)), len(table.files(written)))
+    logger.info("Compacted %d files of %s into %d", result.files_before, table.folder.name, result.files_after)
     return result
 
 
@@ -65,9 +68,10 @@ def obsolete_files(table: Table, keep_versions: int) -> list[str]:
     if keep_versions < 1:
         raise ValueError("At least the current version has to be kept")
     history = table.history()
-    old, kept = (ChainMap(*[v.parts for v in part]) for part in (history[:-keep_versions], history[-keep_versions:]))
-    unused = table.files({part: size for part, size in old.items() if part not in kept}).keys() - table.files(kept)
-    return sorted((table.folder / file).path for file in unused if file.startswith(VERSION_PREFIX))
+    needed = {part for version in history[-keep_versions:] for part in version.parts}
+    dropped = {part for version in history[:-keep_versions] for part in version.parts} - needed
+    unused = table.files(part for part in dropped if part.startswith(VERSION_PREFIX)).keys() - table.files(needed)
+    return sorted((table.folder / file).path for file in unused)
 
 
 def withdrawn_table(lake: Lake) -> Table:

@@ -17,7 +17,8 @@ from logsmelt.operators.parse import read_fields
 from logsmelt.operators.quality import QualityCounts, passes_all, split_rows
 from logsmelt.sources.draft import Bookmarks, Draft, new_version
 from logsmelt.sources.files import spread
-from logsmelt.sources.table import NEW, ORIGIN, REWRITTEN, SET_ASIDE, Version
+from logsmelt.sources.search import KeySearch
+from logsmelt.sources.table import ABSENT, NEW, ORIGIN, REWRITTEN, SET_ASIDE, Parts, Version
 from logsmelt.sources.writes import replace_rows
 
 logger = logging.getLogger(__name__)
@@ -37,13 +38,13 @@ def merge_bronze(
     admitted = passes_all(lake.config.rules) if hold_back is None else passes_all(lake.config.rules) & ~hold_back
     parsed = read_fields(spread(bronze).withColumn("record_id", record_id()), lake.config.payload_format)
     records = parsed.select(*lake.silver.schema.names, admitted.alias("admitted"))
-    draft.check_schema(records.drop("admitted"))
+    draft.check_schema(records, "admitted")
 
-    if lake.config.trust_record_ids:
-        draft.narrow_search(bronze, record_origin())
     insert_only = on_match is OnMatch.KEEP_STORED
     keys = bronze.select(record_id().alias("record_id"))
-    stored = draft.look_up(keys).select("record_id") if insert_only else draft.take_out_matches(keys)
+    search = KeySearch(draft).narrow(bronze, *_shared_by_copies(lake))
+    stored = search.look_up(keys).select("record_id") if insert_only else search.take_out(keys)
+
     observation = Observation()
     merged = merge_records(stored.withColumn("admitted", F.lit(True)), records, on_match, ["admitted"]).observe(
         observation,
@@ -59,8 +60,12 @@ def merge_bronze(
 def quarantine_invalid(lake: Lake, records: DataFrame, bookmarks: Bookmarks | None = None) -> None:
     """Store the invalid ones among distinct records, each in place of whatever the quarantine held for it."""
     rejected = split_rows(records, lake.config.rules).rejected.select(*schemas.QUARANTINE.names)
-    trait = record_origin() if lake.config.trust_record_ids else None
-    replace_rows(lake.quarantine, rejected.select("record_id"), rejected, bookmarks, trait)
+    replace_rows(lake.quarantine, rejected.select("record_id"), rejected, bookmarks, _shared_by_copies(lake))
+
+
+def _shared_by_copies(lake: Lake) -> list[Column]:
+    """What, besides its key, a stored record is known to have in common with a new copy of it."""
+    return [record_origin()] if lake.config.trust_record_ids else []
 
 
 def clean_bronze(
@@ -73,12 +78,12 @@ def clean_bronze(
     silver. After a change of rules, pass `recheck_all`.
     """
     version, scope = lake.bronze.current(), f"all of {lake.config.bronze_table}"
-    pending, counts = (lake.bronze.read(version), QualityCounts()) if recheck_all else _uncleaned(lake, version)
-    if pending is None:
+    pending, counts = (version.parts, QualityCounts()) if recheck_all else _uncleaned(lake, version)
+    if not pending and lake.silver.exists():
         counts.enforce(lake.config.max_quarantine_ratio, scope)
         return counts
     with new_version(lake.silver, "upsert") as draft:
-        counts += merge_bronze(lake, draft, pending, OnMatch.REPLACE)
+        counts += merge_bronze(lake, draft, lake.bronze.read_parts(pending, version.schema), OnMatch.REPLACE)
         logger.info("Checked %s, %s", scope, counts)
         quarantine_invalid(lake, draft.set_aside())
         after_quarantine()
@@ -87,17 +92,12 @@ def clean_bronze(
     return counts
 
 
-def _uncleaned(lake: Lake, version: Version) -> tuple[DataFrame | None, QualityCounts]:
-    """The rows of a bronze version that silver has not seen, if any, and the counts of those it has."""
+def _uncleaned(lake: Lake, version: Version) -> tuple[Parts, QualityCounts]:
+    """The parts of a bronze version that silver has not seen, and the counts of the rows that it has."""
     bookmarks = lake.silver.current().bookmarks
-    cleaned_number = bookmarks.get(_CLEANED_VERSION, -1)
-    if 0 <= cleaned_number <= version.number:
-        cleaned, counts = lake.bronze.version(cleaned_number), QualityCounts(**bookmarks[_CLEANED_COUNTS])
-        if cleaned.parts == version.parts:
-            return None, counts
-        if cleaned.parts.keys() < version.parts.keys():
-            return lake.bronze.read_difference(cleaned, version)[1], counts
-    return lake.bronze.read(version), QualityCounts()
+    cleaned = bookmarks.get(_CLEANED_VERSION, ABSENT)
+    added = lake.bronze.parts_added(cleaned, version.number) if ABSENT < cleaned <= version.number else None
+    return (version.parts, QualityCounts()) if added is None else (added, QualityCounts(**bookmarks[_CLEANED_COUNTS]))
 
 
 def load_ungated(lake: Lake, bronze: DataFrame, on_match: OnMatch = OnMatch.REPLACE) -> QualityCounts:

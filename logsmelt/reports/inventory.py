@@ -13,7 +13,9 @@ def table_sizes(lake: Lake) -> DataFrame:
     """One row per main table with its `row_count`; 0 for an absent one."""
     counts = [
         table.read().agg(
-            F.lit(lake.environment).alias("environment"), F.lit(name).alias("table_name"), F.count("*").alias("row_count")
+            F.lit(lake.environment).alias("environment"),
+            F.lit(name).alias("table_name"),
+            F.count("*").alias("row_count"),
         )
         for name, table in lake.tables.items()
     ]
@@ -22,7 +24,12 @@ def table_sizes(lake: Lake) -> DataFrame:
 
 def lake_totals(lake: Lake) -> DataFrame:
     """One row with the size of each main table, and the runs that gold accounts for."""
-    tables = {"bronze_rows": lake.bronze, "silver_rows": lake.silver, "quarantine_rows": lake.quarantine, "gold_rows": lake.gold}
+    tables = {
+        "bronze_rows": lake.bronze,
+        "silver_rows": lake.silver,
+        "quarantine_rows": lake.quarantine,
+        "gold_rows": lake.gold,
+    }
     gold_runs = F.zeroifnull(F.sum("total_runs")).alias("gold_total_runs")
     return _stack(tables).agg(*[F.count(name).alias(name) for name in tables], gold_runs)
 

@@ -42,7 +42,7 @@ def histogram(silver: DataFrame, edges_ms: Sequence[int] = HISTOGRAM_EDGES_MS) -
 
 
 def slowest_runs(silver: DataFrame, per_agent: int = 5) -> DataFrame:
-    """Each agent's slowest runs with their lineage. Spark keeps only that many per agent and task before it shuffles."""
+    """Each agent's slowest runs with their lineage. Each task shuffles only that many rows per agent."""
     slowest_first = Window.partitionBy("agent_id").orderBy(F.desc("duration_ms"), "record_id")
     lineage = ["record_id", "execution_status", "duration_ms", "source_file", "ingested_at", "raw_payload"]
     ranked = silver.select("agent_id", F.row_number().over(slowest_first).alias("slow_rank"), *lineage)

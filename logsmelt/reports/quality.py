@@ -12,7 +12,9 @@ from logsmelt.operators.quality import Rules, count_failures, failure_column, pa
 from logsmelt.sources.scratch import materialize
 
 
-def overall_quality(bronze: DataFrame, rules: Rules = AGENT_LOG_RULES, threshold: float = MAX_QUARANTINE_RATIO) -> DataFrame:
+def overall_quality(
+    bronze: DataFrame, rules: Rules = AGENT_LOG_RULES, threshold: float = MAX_QUARANTINE_RATIO
+) -> DataFrame:
     """One row: the totals, the gate's verdict and the failures of each rule. A row can fail several."""
     return count_failures(read_fields(bronze), rules).select(
         "total_rows",
@@ -24,7 +26,9 @@ def overall_quality(bronze: DataFrame, rules: Rules = AGENT_LOG_RULES, threshold
     )
 
 
-def quality_by_load(bronze: DataFrame, rules: Rules = AGENT_LOG_RULES, threshold: float = MAX_QUARANTINE_RATIO) -> DataFrame:
+def quality_by_load(
+    bronze: DataFrame, rules: Rules = AGENT_LOG_RULES, threshold: float = MAX_QUARANTINE_RATIO
+) -> DataFrame:
     """The gate applied to each load of each file, with the rule that most of its rows fail (the first, on a tie)."""
     failures = F.array(*map(failure_column, rules))
     top_rule = F.get(F.lit(list(rules)), (F.array_position(failures, F.array_max(failures)) - 1).cast("int"))
@@ -39,7 +43,9 @@ def quality_by_load(bronze: DataFrame, rules: Rules = AGENT_LOG_RULES, threshold
     )
 
 
-def quality_by_day(bronze: DataFrame, rules: Rules = AGENT_LOG_RULES, threshold: float = MAX_QUARANTINE_RATIO) -> DataFrame:
+def quality_by_day(
+    bronze: DataFrame, rules: Rules = AGENT_LOG_RULES, threshold: float = MAX_QUARANTINE_RATIO
+) -> DataFrame:
     """Each day's ratio beside the ratio of all days so far. A hidden breach is a bad day that the latter lets pass."""
     days = count_failures(read_fields(bronze), rules, [ingest_date().alias("ingest_date")])
     # The window is not partitioned, but it sees only one row per calendar day.

@@ -1,19 +1,17 @@
 """Write, audit, publish: prepare the next version of a table out of sight, then make it visible with one rename."""
 
 import json
-from collections.abc import Iterable, Iterator, Mapping
+from collections.abc import Iterator, Mapping
 from contextlib import contextmanager
 from dataclasses import asdict
 from datetime import UTC, datetime
 from pathlib import PurePosixPath
 
-from pyspark.sql import Column, DataFrame
-from pyspark.sql import functions as F
+from pyspark.sql import DataFrame
 
-from logsmelt.operators.lookup import fits_broadcast
-from logsmelt.sources.files import read_parquet, write_and_read, write_parquet
+from logsmelt.sources.files import read_parquet, write_parquet
 from logsmelt.sources.location import Location
-from logsmelt.sources.table import NEW, ORIGIN, REWRITTEN, SET_ASIDE, VERSION_NOTE, Parts, Table, Version
+from logsmelt.sources.table import ABSENT, NEW, ORIGIN, SET_ASIDE, VERSION_NOTE, Parts, Table, Version
 
 # How far a writer has got in its input. Bookmarks are published with the rows, so the two cannot disagree.
 Bookmarks = Mapping[str, object]
@@ -51,15 +49,17 @@ def new_version(table: Table, operation: str, bookmarks: Bookmarks | None = None
 
 
 class Draft:
-    """The next version of a table while it is being prepared. It starts with all that the current one has."""
+    """The next version of a table while it is being prepared. It starts with all that the current one has.
+
+    `workspace` is a folder for intermediate results that is deleted when the draft ends.
+    """
 
     def __init__(self, table: Table, workspace: Location):
         base = table.current()
+        self.table = table
         self.number = base.number + 1
+        self.workspace = workspace
         self.folder = workspace / workspace.name
-        self._table = table
-        self._workspace = workspace
-        self._narrowed: Parts | None = None
         self.start_from(base)
 
     def start_from(self, version: Version) -> None:
@@ -67,47 +67,26 @@ class Draft:
 
     def start_empty(self) -> None:
         """Drop all rows and bookmarks, and take on the declared schema in place of the stored one."""
-        self.schema, self.parts, self.bookmarks = self._table.schema, {}, {}
-
-    def narrow_search(self, rows: DataFrame, trait: Column) -> None:
-        """From now on, look for matches only in the files that hold a row with the same `trait` as one of `rows`.
-
-        That pays if rows with equal keys share a trait that is much cheaper to read than the key.
-        """
-        if not self._is_small(self.parts):
-            self._narrowed = self._sizes(self._files_of(self._search(rows, F.xxhash64(trait))))
-
-    def take_out(self, parts: Iterable[str]) -> DataFrame:
-        """Remove files or folders and return their rows, of which those that are to stay have to be written back."""
-        taken = self._sizes(list(parts))
-        self.parts = {part: size for part, size in self.parts.items() if part not in taken}
-        return self._table.read_parts(taken, self.schema)
-
-    def parts_holding(self, keys: DataFrame, is_unique: bool = False) -> list[str]:
-        """The files that may hold a row which matches one of `keys` in its columns."""
-        if self._is_small(self._searchable()):
-            return list(self._searchable())
-        return self._files_of(self._search(keys, _key_hash(keys), is_unique))
-
-    def take_out_matches(self, keys: DataFrame) -> DataFrame:
-        """Remove and return the rows that match one of `keys`, and perhaps others. Stored keys should be unique.
-
-        If the matches are few, the other rows of their files are copied over here, with no shuffle and in their order.
-        """
-        if self._is_small(self._searchable()):
-            return self.take_out(self._searchable())
-        hits = write_and_read(self._search(keys, _key_hash(keys), is_unique=True), self._workspace / "hits")
-        files = self._files_of(hits)
-        rows = self.take_out(files)
-        if not files or not fits_broadcast(hits):
-            return rows
-        matched, is_match = F.broadcast(hits.select("key_hash")), _key_hash(keys) == F.col("key_hash")
-        self.write(rows.join(matched, is_match, "left_anti"), REWRITTEN)
-        return rows.join(matched, is_match, "left_semi")
-
-    def look_up(self, keys: DataFrame) -> DataFrame:
-        """Like `take_out_matches`, but the rows are left where they are."""
-        return self._table.read_parts(self._sizes(self.parts_holding(keys, is_unique=True)), self.schema)
+        self.start_from(self.table.version(ABSENT))
+
+    def read(self, parts: Parts) -> DataFrame:
+        """The rows of some parts that the draft has from earlier versions."""
+        return self.table.read_parts(parts, self.schema)
+
+    def take_out(self, parts: Parts) -> DataFrame:
+        """Remove such parts and return their rows, of which those that are to stay have to be written back."""
+        for part in parts:
+            del self.parts[part]
+        return self.read(parts)
+
+    def single_out(self, files: list[str]) -> Parts:
+        """The given files as parts. A part that is a folder around one of them gives way to one part per file."""
+        enclosing = {folder for file in files for folder in PurePosixPath(file).parents}
+        folders = [part for part in self.parts if PurePosixPath(part) in enclosing]
+        for folder in folders:
+            del self.parts[folder]
+        self.parts |= self.table.files(folders)
+        return {file: self.parts[file] for file in files}
 
     def check_schema(self, rows: DataFrame, *helper_columns: str) -> None:
         """Raise `SchemaMismatchError` unless the names and types are the table's. Their order does not matter."""
@@ -115,7 +94,7 @@ class Draft:
         offered = {name: data_type for name, data_type in rows.dtypes if name not in helper_columns}
         for column in declared | offered:
             if declared.get(column) != offered.get(column):
-                raise SchemaMismatchError(self._table.folder.name, column, declared.get(column), offered.get(column))
+                raise SchemaMismatchError(self.table.folder.name, column, declared.get(column), offered.get(column))
 
     def write(self, rows: DataFrame, origin: str = NEW) -> Parts:
         """Write rows that all have the same origin. Returns the folders that were added."""
@@ -129,49 +108,20 @@ class Draft:
 
     def set_aside(self) -> DataFrame:
         """The rows that were written as `SET_ASIDE`. They can be read until the draft ends."""
-        folders = [folder for folder in [self._workspace / SET_ASIDE] if folder.exists()]
-        return read_parquet(self._table.spark, folders, self.schema, sum(map(Location.size, folders)))
+        folder = self.workspace / SET_ASIDE
+        folders = [folder] if folder.exists() else []
+        return read_parquet(self.table.spark, folders, self.schema, sum(map(Location.size, folders)))
 
     def _write(self, rows: DataFrame, target: Location, *levels: str) -> Parts:
-        levels = [level for level in (*levels, self._table.partition_by) if level]
+        levels = [level for level in (*levels, self.table.partition_by) if level]
         write_parquet(rows, target, *levels)
         aside = self.folder / f"{ORIGIN}={SET_ASIDE}"
         if aside.exists():
-            aside.move_to(self._workspace / SET_ASIDE)
+            aside.move_to(self.workspace / SET_ASIDE)
         folders = [target]
         for _ in levels:
             folders = [child for folder in folders for child in folder.children()]
-        published = self._table.version_folder(self.number).name
+        published = self.table.version_folder(self.number).name
         written = {published + folder.path.removeprefix(self.folder.path): folder.size() for folder in folders}
         self.parts |= written
         return written
-
-    def _is_small(self, parts: Parts) -> bool:
-        return sum(parts.values()) <= self._table.small_table_bytes
-
-    def _searchable(self) -> Parts:
-        return self.parts if self._narrowed is None else self._narrowed
-
-    def _search(self, rows: DataFrame, key_hash: Column, is_unique: bool = False) -> DataFrame:
-        """`key_hash` and `file_path` of the stored rows that have the same hash as one of `rows`.
-
-        Only the hashed columns are read. A key that may repeat comes down to one row per file before the join.
-        """
-        hashed = key_hash.alias("key_hash")
-        stored = self._table.read_parts(self._searchable(), self.schema).select(hashed, "_metadata.file_path")
-        return (stored if is_unique else stored.distinct()).join(rows.select(hashed).distinct(), "key_hash", "left_semi")
-
-    def _files_of(self, hits: DataFrame) -> list[str]:
-        uris = hits.select("file_path").distinct().collect()
-        return [self._table.part_name(Location.from_uri(self._table.spark, uri).path) for (uri,) in uris]
-
-    def _sizes(self, paths: list[str]) -> Parts:
-        """The given paths as parts. A part that is a folder around one of them gives way to one part per file."""
-        enclosing = {folder for path in paths for folder in PurePosixPath(path).parents}
-        folders = {part: self.parts.pop(part) for part in list(self.parts) if PurePosixPath(part) in enclosing}
-        self.parts |= self._table.files(folders)
-        return {path: self.parts[path] for path in paths}
-
-
-def _key_hash(keys: DataFrame) -> Column:
-    return F.xxhash64(*keys.columns)

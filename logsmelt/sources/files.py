@@ -9,9 +9,6 @@ from pyspark.sql.types import StructType
 
 from logsmelt.sources.location import Location, literal_pattern
 
-# By default a file stream silently skips files that are a week older than the newest one it has seen.
-ANY_FILE_AGE = {"maxFileAge": "36500d"}
-
 # A task with less Parquet than this to read spends more time on starting than on its rows.
 MIN_TASK_BYTES = 128 * 1024
 _FULL_SPLIT_BYTES = 64 * 1024 * 1024
@@ -27,6 +24,11 @@ _WRITE_OPTIONS = {
 }
 
 
+def stream_options(max_files_per_batch: int | None = None) -> dict[str, str]:
+    """Options for a file stream, which by default silently skips files a week older than the newest it has seen."""
+    return {"maxFileAge": "36500d"} | ({"maxFilesPerTrigger": str(max_files_per_batch)} if max_files_per_batch else {})
+
+
 def write_parquet(rows: DataFrame, folder: Location, *partition_by: str) -> None:
     """Add `rows` to a folder, with one level of subfolders for each column of `partition_by`."""
     rows.write.options(**_WRITE_OPTIONS).parquet(folder.path, mode="append", partitionBy=partition_by or None)

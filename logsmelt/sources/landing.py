@@ -17,7 +17,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamReader
 
 from logsmelt.functions.numbers import whole_quotient
-from logsmelt.sources.files import ANY_FILE_AGE
+from logsmelt.sources.files import stream_options
 from logsmelt.sources.location import Location, literal_pattern
 
 LINES_PER_PIECE = 250_000
@@ -37,9 +37,7 @@ def read_lines(spark: SparkSession, folder: Location) -> DataFrame:
 
 def stream_lines(spark: SparkSession, folder: Location, max_files_per_batch: int | None = None) -> DataFrame:
     """`read_lines` as a stream of whole files, each read once. Files must appear in the folder complete."""
-    reader = spark.readStream.format("text").options(**ANY_FILE_AGE)
-    if max_files_per_batch:
-        reader = reader.option("maxFilesPerTrigger", max_files_per_batch)
+    reader = spark.readStream.format("text").options(**stream_options(max_files_per_batch))
     return _with_lineage(reader, folder, "value AS raw_payload")
 
 

@@ -5,7 +5,6 @@ import re
 import uuid
 from collections.abc import Iterator
 from contextlib import contextmanager
-from urllib.parse import unquote
 
 from pyspark.sql import SparkSession
 
@@ -24,11 +23,6 @@ class Location:
         self._file_system = given.getFileSystem(spark._jsc.hadoopConfiguration())
         self.path: str = self._file_system.makeQualified(given).toString()
 
-    @classmethod
-    def from_uri(cls, spark: SparkSession, uri: str) -> "Location":
-        """A path as Spark reports it, percent-encoded."""
-        return cls(spark, unquote(uri))
-
     def __truediv__(self, name: str) -> "Location":
         return self._at(f"{self.path.rstrip('/')}/{name}")
 
@@ -62,7 +56,7 @@ class Location:
     def file_sizes(self) -> dict[str, int]:
         """Path -> bytes for this file, or for each file below this folder that is not hidden."""
         sizes = {}
-        for status in self._list():
+        for status in self._list() if self.exists() else []:
             entry = self._at(status.getPath().toString())
             if not entry.name.startswith(_HIDDEN):
                 sizes |= entry.file_sizes() if status.isDirectory() else {entry.path: status.getLen()}

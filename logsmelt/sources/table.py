@@ -13,12 +13,14 @@ files are never changed or deleted. `logsmelt.sources.draft` is the writing side
 """
 
 import json
+from collections.abc import Iterable
 from dataclasses import dataclass
+from itertools import pairwise
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
-from logsmelt.sources.files import ANY_FILE_AGE, read_parquet
+from logsmelt.sources.files import read_parquet, stream_options
 from logsmelt.sources.location import Location, literal_pattern
 
 VERSION_PREFIX = "table_version="
@@ -27,6 +29,9 @@ VERSION_NOTE = "_version.json"
 # The number of the empty state before the first write.
 ABSENT = -1
 
+# The one operation that changes files but no rows.
+COMPACT = "compact"
+
 # What a written row is to the table. Rows that are set aside share the write, but are never published.
 ORIGIN = "row_origin"
 NEW, REWRITTEN, SET_ASIDE = "new", "rewritten", "aside"
@@ -111,22 +116,33 @@ class Table:
     def read_difference(self, old: Version, new: Version) -> tuple[DataFrame, DataFrame]:
         """The rows of the files that only `old` has, and of those that only `new` has. Shared files are not read."""
         before, after = self.files(_without(old.parts, new.parts)), self.files(_without(new.parts, old.parts))
-        return self.read_parts(_without(before, after), old.schema), self.read_parts(_without(after, before), new.schema)
+        removed, added = _without(before, after), _without(after, before)
+        return self.read_parts(removed, old.schema), self.read_parts(added, new.schema)
+
+    def parts_added(self, since: int, until: int) -> Parts | None:
+        """The parts that hold the rows added between two versions, or None if rows were also changed or removed."""
+        added = {}
+        for old, new in pairwise(map(self.version, range(since, until + 1))):
+            if new.operation != COMPACT:
+                if _without(old.parts, new.parts):
+                    return None
+                added |= _without(new.parts, old.parts)
+        return added
 
     def read_parts(self, parts: Parts, schema: StructType) -> DataFrame:
         paths = [self._locate(part) for part in sorted(parts)]
         rows = read_parquet(self.spark, paths, schema, sum(parts.values()), **self._read_options(bool(parts)))
         return rows.select(*schema.names) if self.partition_by else rows
 
-    def stream(self) -> DataFrame:
+    def stream(self, max_files_per_batch: int | None = None) -> DataFrame:
         """The rows that writes add to the table, as a stream. Updates, deletions and adopted files are not in it."""
         version = self.current()
-        options = self._read_options(bool(version.parts)) | ANY_FILE_AGE
+        options = self._read_options(bool(version.parts)) | stream_options(max_files_per_batch)
         pattern = f"{literal_pattern(self.folder)}/{VERSION_PREFIX}*/{ORIGIN}={NEW}"
         rows = self.spark.readStream.schema(version.schema).options(**options).parquet(pattern)
         return rows.select(*version.schema.names)
 
-    def files(self, parts: Parts | None = None) -> Parts:
+    def files(self, parts: Iterable[str] | None = None) -> Parts:
         """The single files of some parts, by default of the current version."""
         listings = [self._locate(part).file_sizes() for part in (self.current().parts if parts is None else parts)]
         return {self.part_name(path): size for listing in listings for path, size in listing.items()}

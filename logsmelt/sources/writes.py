@@ -1,14 +1,15 @@
 """The ways to change a stored table. Each publishes one version; keyed ones rewrite only the files they must."""
 
+from collections.abc import Sequence
 from pathlib import PurePosixPath
 
 from pyspark.sql import Column, DataFrame, Observation
 from pyspark.sql import functions as F
 
-from logsmelt.operators.lookup import join_lookup
 from logsmelt.operators.merge import OnMatch, merge_records
 from logsmelt.sources.draft import Bookmarks, Draft, new_version
 from logsmelt.sources.location import Location, literal_pattern
+from logsmelt.sources.search import KeySearch
 from logsmelt.sources.table import NEW, ORIGIN, REWRITTEN, Table
 
 
@@ -61,34 +62,32 @@ def upsert_records(
     """Insert unknown records and update known ones, by `record_id`. `records` may hold repeats."""
     with new_version(table, "upsert", bookmarks) as draft:
         draft.check_schema(records)
-        merged = merge_records(draft.take_out_matches(records.select("record_id")), records, on_match)
+        merged = merge_records(KeySearch(draft).take_out(records.select("record_id")), records, on_match)
         origin = F.when(F.col("is_new"), NEW).otherwise(REWRITTEN)
         draft.write_mixed(merged.withColumn(ORIGIN, origin).drop("is_new", "copies"))
 
 
 def replace_rows(
-    table: Table, keys: DataFrame, rows: DataFrame, bookmarks: Bookmarks | None = None, trait: Column | None = None
+    table: Table, keys: DataFrame, rows: DataFrame, bookmarks: Bookmarks | None = None, traits: Sequence[Column] = ()
 ) -> None:
     """Delete all stored rows that match a row of `keys` in its columns, and add `rows`.
 
-    `keys` is a lookup in the sense of `join_lookup`. The stored rows may repeat a key any number of times.
-    `trait`, if given, is something that each row to delete shares with one of `rows`; see `Draft.narrow_search`.
+    `keys` is a lookup in the sense of `join_lookup`. The stored rows may repeat a key any number of times. `traits`
+    that each row to delete is known to share with one of `rows` speed up the search.
     """
     with new_version(table, "replace", bookmarks) as draft:
         if not draft.parts:
             draft.write(rows)
             return
         draft.check_schema(rows)
-        if trait is not None:
-            draft.narrow_search(rows, trait)
-        others = _without_keys(draft, keys)
+        others = KeySearch(draft).narrow(rows, *traits).drop(keys)
         draft.write_mixed(rows.withColumn(ORIGIN, F.lit(NEW)).unionByName(others.withColumn(ORIGIN, F.lit(REWRITTEN))))
 
 
 def delete_rows(table: Table, keys: DataFrame) -> None:
     """Delete all stored rows that match a row of `keys`, a lookup in the sense of `join_lookup`, in its columns."""
     with new_version(table, "delete") as draft:
-        draft.write(_without_keys(draft, keys), REWRITTEN)
+        draft.write(KeySearch(draft).drop(keys), REWRITTEN)
 
 
 def restore(table: Table, number: int) -> None:
@@ -97,11 +96,6 @@ def restore(table: Table, number: int) -> None:
         draft.start_from(table.version(number))
 
 
-def _without_keys(draft: Draft, keys: DataFrame) -> DataFrame:
-    """Take out the files that hold any of `keys`, and return their other rows."""
-    return join_lookup(draft.take_out(draft.parts_holding(keys)), keys, keys.columns, "left_anti")
-
-
 def _write_counting(draft: Draft, rows: DataFrame) -> int:
     observation = Observation()
     draft.write(rows.observe(observation, F.expr("count(*) AS written")))

@@ -35,7 +35,9 @@ HOURLY_QUALITY = schema_of(
 FAILURE_ALERTS = schema_of(
     agent_id=STRING, window_start=TIMESTAMP, runs=LONG, unsuccessful_runs=LONG, timeout_runs=LONG, failure_rate=DOUBLE
 )
-ACTIVE_PERIODS = schema_of(agent_id=STRING, first_seen=TIMESTAMP, last_seen=TIMESTAMP, runs=LONG, unsuccessful_runs=LONG)
+ACTIVE_PERIODS = schema_of(
+    agent_id=STRING, first_seen=TIMESTAMP, last_seen=TIMESTAMP, runs=LONG, unsuccessful_runs=LONG
+)
 
 # All that the agent monitors need to know of a run.
 RUN_COLUMNS = ("agent_id", "execution_status", "ingested_at")
@@ -62,10 +64,11 @@ def active_periods_table(lake: Lake) -> Table:
 def monitor_quality(lake: Lake, bronze: DataFrame, max_lateness: str | None = None) -> StreamJob:
     """From a stream of bronze rows, count faults per feed and hour, with an alarm above the lake's threshold."""
     faults = [F.count_if(~passes(AGENT_LOG_RULES[rule])).alias(name) for name, rule in _FAULT_RULES.items()]
+    invalid = F.count_if(~passes_all(lake.config.rules)).alias("invalid_rows")
     hours = (
         _with_event_time(read_fields(bronze, lake.config.payload_format), max_lateness)
         .groupBy("source_system", F.window("event_time", "1 hour"))
-        .agg(F.count("*").alias("total_rows"), F.count_if(~passes_all(lake.config.rules)).alias("invalid_rows"), *faults)
+        .agg(F.count("*").alias("total_rows"), invalid, *faults)
         .withColumn("quarantine_ratio", share("invalid_rows", "total_rows"))
         .withColumn("alarm", F.col("quarantine_ratio") > lake.config.max_quarantine_ratio)
     )

@@ -30,7 +30,7 @@ def connect(data_dir: Path | str) -> duckdb.DuckDBPyConnection:
 def assert_matches_sql(result: DataFrame, sql: str, data_dir: Path | str) -> None:
     with connect(data_dir) as connection:
         expected = connection.sql(sql)
-        assert result.dtypes == [(name, _SPARK_TYPES[str(kind)]) for name, kind in zip(expected.columns, expected.types)]
+        assert result.dtypes == list(zip(expected.columns, [_SPARK_TYPES[str(kind)] for kind in expected.types]))
         assert_same_rows(result.collect(), expected.fetchall())
 
 

@@ -1,4 +1,4 @@
-"""Whole extracts for the tests: one full of awkward rows, all made up and many corrupted on purpose, and an empty one."""
+"""An empty extract, and one of awkward rows that are made up for the tests, many of them corrupted on purpose."""
 
 import math
 import random
@@ -22,7 +22,8 @@ _SCHEMAS = {
     "lineitem": schema_of(l_suppkey=LONG, l_linestatus=STRING, l_quantity=DOUBLE),
 }
 
-_AGENTS = ["alpha"] * 8 + ["beta"] * 4 + ["Alpha", " alpha ", "café", "cafe\u0301", "\t", "a||b", "\U0001f916", "\uff5e"]
+_ODD_AGENTS = ["Alpha", " alpha ", "café", "cafe\u0301", "\t", "a||b", "\U0001f916", "\uff5e"]
+_AGENTS = ["alpha"] * 8 + ["beta"] * 4 + _ODD_AGENTS
 _DURATIONS = [0, 99, 100, 30_000, 30_000, 60_000, 65_535, 65_536, 70_000, 70_001, 2**31 - 1]
 _FILES = ["a.jsonl", "b [1] +%20.jsonl", "_hidden.jsonl", "c:d/e.gz", "ü*.jsonl", "x=1"]
 _BAD_LINES = [
@@ -70,7 +71,8 @@ def write_awkward_extract(folder: Path) -> Path:
     ]
     resent = [bronze_row(row[0], "copy.jsonl", at(22)) for row in bronze if row[1] == _FILES[0]]
     unruly = [line("alpha", "unknown", -5), line("", "success", 1), line("gamma", "failed", -(2**31))]
-    silver = [silver_row(text, rng.choice(_FILES), moment(rng.choice([*range(1, 16), 21]))) for text in good[:650] + unruly]
+    days = [*range(1, 16), 21]
+    silver = [silver_row(text, rng.choice(_FILES), moment(rng.choice(days))) for text in good[:650] + unruly]
     quarantine = [
         quarantine_row(
             rng.choice(_BAD_LINES),

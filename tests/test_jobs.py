@@ -125,6 +125,26 @@ def test_the_quarantine_is_created_even_if_nothing_is_rejected(spark, lake):
     assert lake.quarantine.read().schema == QUARANTINE
 
 
+def test_compacting_bronze_does_not_make_silver_clean_it_again(spark, lake):
+    land(lake, "a.jsonl", *SAMPLE)
+    run_medallion(spark, lake.config)
+    rejects = rows_of(lake.quarantine.read())
+    land(lake, "b.jsonl", line())
+    bronze.ingest_new_files(lake)
+    maintenance.compact(lake.bronze, maintenance.LOAD_ORDER)
+    assert silver.clean_bronze(lake) == QualityCounts(9, 2)
+    assert lake.silver.read().count() == 7
+    assert rows_of(lake.quarantine.read()) == rejects
+
+
+def test_rolling_bronze_back_resets_the_counts_of_the_gate(spark, lake):
+    for name in ("a.jsonl", "b.jsonl"):
+        land(lake, name, *SAMPLE)
+        run_medallion(spark, lake.config)
+    restore(lake.bronze, 0)
+    assert silver.clean_bronze(lake) == QualityCounts(8, 2)
+
+
 def test_changed_rules_reach_old_rows_on_a_recheck(spark, lake):
     land(lake, "a.jsonl", *SAMPLE[:3], line(status="cancelled"))
     run_medallion(spark, lake.config)
@@ -189,7 +209,7 @@ def test_refresh_recomputes_only_the_agents_whose_runs_changed(lake, either_join
 
     load(lake, bronze_row(line("busy", "failed", 300)), bronze_row(line("new")))
     gold.refresh_gold(lake)
-    assert [tuple(row[:3]) for row in gold.read_gold(lake).collect()] == [("busy", 2, 1), ("new", 1, 1), ("quiet", 1, 1)]
+    assert [row[:3] for row in gold.read_gold(lake).collect()] == [("busy", 2, 1), ("new", 1, 1), ("quiet", 1, 1)]
     assert stamps()["busy"] > first_stamps["busy"]
 
     restore(lake.silver, 0)
@@ -211,7 +231,8 @@ def test_refresh_reads_no_silver_file_twice(spark, lake):
 def test_daily_gold_replaces_the_dates_it_is_given(spark, lake):
     gold.store_daily_gold(lake, frame(spark, SILVER, [run("a", when=at(1)), run("a", when=at(2))]))
     gold.store_daily_gold(lake, frame(spark, SILVER, [run("b", when=at(2, 23.9))]))
-    assert rows_of(gold.daily_table(lake).read(), "agent_id", "ingest_date") == [("a", at(1).date()), ("b", at(2).date())]
+    stored = gold.daily_table(lake).read()
+    assert rows_of(stored, "agent_id", "ingest_date") == [("a", at(1).date()), ("b", at(2).date())]
 
 
 def test_retraction_keeps_what_it_withdraws(lake, either_join):
@@ -221,7 +242,8 @@ def test_retraction_keeps_what_it_withdraws(lake, either_join):
     for _ in range(2):
         maintenance.retract_bad_files(lake)
         assert rows_of(lake.silver.read()) == sorted(silver_row(text, "at limit") for text in good)
-        assert rows_of(maintenance.withdrawn_table(lake).read()) == sorted(silver_row(text, "above") for text in good[:2])
+        withdrawn = maintenance.withdrawn_table(lake).read()
+        assert rows_of(withdrawn) == sorted(silver_row(text, "above") for text in good[:2])
 
 
 def test_repaired_records_move_from_quarantine_to_silver_once(spark, lake):

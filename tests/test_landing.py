@@ -7,8 +7,8 @@ from logsmelt.sources.landing import list_files, read_lines, write_files
 from logsmelt.sources.location import Location
 from tests.builders import at, frame, rows_of
 
-NAMES = ["a.jsonl", "a b+c%20[1]{2}*?#.jsonl", "_hidden", ".dot", "a/b:c", "x.gz", "escaped~x~", "k=v", "日本", "", ".."]
-LINES = ["\ufeffstarts with a byte order mark", "", "  padded\t", '"quoted", \\n', "same", "same", "\u2028\x00", "x" * 70_000]
+NAMES = ["a.jsonl", "a b+c%20[1]{2}*?#", "_hidden", ".dot", "a/b:c", "x.gz", "escaped~x~", "k=v", "日本", "", ".."]
+LINES = ["\ufeffbyte order mark", "", "  padded\t", '"quoted", \\n', "same", "same", "\u2028\x00", "x" * 70_000]
 
 
 def test_round_trip(spark, tmp_path):

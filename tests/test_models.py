@@ -147,7 +147,7 @@ def test_failure_model_learns_to_forget_when_many_agents_change(spark):
 
 def test_one_incident_does_not_make_the_failure_model_forget(spark):
     steady = [run(f"agent-{n}", when=at(day)) for n, day in product(range(20), range(1, 29))]
-    incident = [run("busy", "failed" if day > 19 else "success", when=at(day)) for day in range(1, 29) for _ in range(50)]
+    incident = [run("busy", "failed" if day > 19 else "success", when=at(day)) for day in [*range(1, 29)] * 50]
     model = failure.fit_failure_model(frame(spark, SILVER, steady + incident), before=at(29).date())
     assert model.smoothing.daily_decay == 1
 

@@ -74,7 +74,8 @@ def test_a_broken_file_is_held_and_the_others_load(lake, either_join):
     land(lake, "broken.jsonl", line("held"), "junk")
     land(lake, "fine.jsonl", *[line("loaded")] * 3, "junk")
     run_with_replay(layers.landing_to_silver_by_file(lake))
-    assert rows_of(layers.file_verdicts_table(lake).read()) == [("broken.jsonl", 2, 1, True), ("fine.jsonl", 4, 1, False)]
+    verdicts = layers.file_verdicts_table(lake).read()
+    assert rows_of(verdicts) == [("broken.jsonl", 2, 1, True), ("fine.jsonl", 4, 1, False)]
     assert rows_of(layers.held_table(lake).read(), "agent_id") == [("held",)]
     assert rows_of(lake.silver.read(), "agent_id") == [("loaded",)]
     assert rows_of(lake.quarantine.read(), "source_file") == [("broken.jsonl",), ("fine.jsonl",)]
@@ -90,10 +91,11 @@ def test_quality_counts_survive_a_replay_and_take_late_rows(lake):
 
 
 def test_a_limit_on_lateness_closes_old_windows(lake):
-    for days in [(1, 25), (1, 25)]:
-        add(lake.bronze, *[bronze_row(line(), when=at(day)) for day in days])
+    for _ in range(2):
+        add(lake.bronze, bronze_row(line(), when=at(1)), bronze_row(line(), when=at(25)))
         monitors.monitor_quality(lake, lake.bronze.stream(), max_lateness="2 days").catch_up()
-    assert rows_of(monitors.hourly_quality_table(lake).read(), "window_start", "total_rows") == [(at(1), 1), (at(25), 2)]
+    hours = monitors.hourly_quality_table(lake).read()
+    assert rows_of(hours, "window_start", "total_rows") == [(at(1), 1), (at(25), 2)]
 
 
 def test_an_alert_is_taken_back_when_later_runs_undo_it(lake):

@@ -143,17 +143,19 @@ def test_compaction_sorts_the_rows_and_leaves_its_earlier_work_alone(spark, fold
 
     assert compact(table, target_bytes=target_bytes) == Compaction(files_before=9, files_after=3)
     position = F.struct("agent_id", "ingested_at")
-    spans = sorted(row[1:] for row in table.read().groupBy(F.input_file_name()).agg(F.min(position), F.max(position)).collect())
+    by_file = table.read().groupBy(F.input_file_name()).agg(F.min(position), F.max(position))
+    spans = sorted(row[1:] for row in by_file.collect())
     assert spans[0][1] <= spans[1][0] and spans[1][1] <= spans[2][0]
 
     compacted = table.files()
-    compact(table, target_bytes=target_bytes)
+    assert compact(table, target_bytes=target_bytes) == Compaction(files_before=0, files_after=0)
     assert table.files() == compacted
 
     late = [run("late"), run("later")]
     for row in late:
         append(table, row)
-    assert compact(table, target_bytes=target_bytes) == Compaction(files_before=5, files_after=4)
+    assert compact(table, target_bytes=target_bytes) == Compaction(files_before=2, files_after=1)
+    assert len(table.files()) == 4
     assert compacted.items() <= table.files().items()
     assert rows_of(table.read()) == sorted(runs + late)
 
@@ -166,6 +168,10 @@ def test_obsolete_files_are_those_that_no_kept_version_reads(spark, table):
     assert obsolete_files(table, keep_versions=1) == rolled_back
     assert obsolete_files(table, keep_versions=2) == []
 
+    Path(rolled_back[0].removeprefix("file:")).unlink()
+    assert obsolete_files(table, keep_versions=1) == []
+    assert rows_of(table.read()) == [("a", 1)]
+
 
 def test_staged_rows_lie_in_the_shared_folder_for_the_length_of_the_block(spark):
     shared = Path(spark.conf.get("spark.checkpoint.dir"))
