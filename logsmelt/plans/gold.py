@@ -15,7 +15,8 @@ from logsmelt.sources.writes import overwrite, overwrite_partitions, replace_row
 
 logger = logging.getLogger(__name__)
 
-RUN_COUNTS = schema_of(agent_id=STRING, execution_status=STRING, duration_ms=INT, runs=LONG)
+# `changed_in` is the version of silver as of which `runs` last changed.
+RUN_COUNTS = schema_of(agent_id=STRING, execution_status=STRING, duration_ms=INT, runs=LONG, changed_in=INT)
 
 _RUN = ("agent_id", "execution_status", "duration_ms")
 _SILVER_VERSION = "silver version"
@@ -24,8 +25,8 @@ _SILVER_VERSION = "silver version"
 def rebuild_gold(lake: Lake) -> int:
     """The gold job: recompute every agent from silver and replace the table. Returns the number of agents."""
     version = lake.silver.current()
-    figures = agent_performance(lake.silver.read(version)).withColumn("computed_at", utc_now())
-    agents = overwrite(lake.gold, figures, {_SILVER_VERSION: version.number})
+    figures = agent_performance(lake.silver.read(version))
+    agents = overwrite(lake.gold, _stamped(figures), {_SILVER_VERSION: version.number})
     logger.info("Stored %d agents in %s", agents, lake.config.gold_table)
     return agents
 
@@ -36,19 +37,20 @@ def refresh_gold(lake: Lake) -> None:
     Of silver, only the files that changed are read, whether through an upsert, a retraction or a restore. They update
     a stored count of runs per agent, status and duration, from which all figures follow exactly.
     """
-    version, counts = lake.silver.current(), run_counts_table(lake)
-    shown, counted = _silver_version_in(lake.gold), _silver_version_in(counts)
-    if shown == version.number:
+    latest, shown = lake.silver.current().number, _silver_version_in(lake.gold)
+    if shown == latest:
         return
-    bookmark = {_SILVER_VERSION: version.number}
-    with staged(_run_changes(lake.silver, shown, version)) as changes:
-        if counted != version.number:
-            uncounted = changes if counted == shown else _run_changes(lake.silver, counted, version)
-            overwrite(counts, _add_up(counts.read().unionByName(uncounted)), bookmark)
-        agents = changes.select("agent_id").distinct()
-        figures = agent_performance(counts.read().join(agents, "agent_id", "left_semi"), weight="runs")
-        outdated = lake.gold.read().select("agent_id") if shown == ABSENT else agents
-        replace_rows(lake.gold, outdated, figures.withColumn("computed_at", utc_now()), bookmark)
+    # After `rebuild_gold`, the counts first catch up with gold, so that what it already shows is not taken for news.
+    for number in (shown, latest):
+        _count_runs(lake, number, shown)
+    counts, bookmark = run_counts_table(lake).read(), {_SILVER_VERSION: latest}
+    runs = counts.where("runs > 0")
+    if shown == ABSENT:
+        overwrite(lake.gold, _stamped(agent_performance(runs, weight="runs")), bookmark)
+    else:
+        agents = counts.where(F.col("changed_in") > shown).select("agent_id").distinct()
+        figures = agent_performance(runs.join(agents, "agent_id", "left_semi"), weight="runs")
+        replace_rows(lake.gold, agents, _stamped(figures), bookmark)
 
 
 def run_counts_table(lake: Lake) -> Table:
@@ -69,18 +71,31 @@ def daily_table(lake: Lake) -> Table:
 def store_daily_gold(lake: Lake, silver: DataFrame) -> None:
     """Recompute the dates that occur in `silver`, which must hold all runs of those dates. Other dates stay."""
     figures = agent_performance(silver.withColumn("ingest_date", ingest_date()), ["agent_id", "ingest_date"])
-    overwrite_partitions(daily_table(lake), figures.withColumn("computed_at", utc_now()))
+    overwrite_partitions(daily_table(lake), _stamped(figures))
 
 
 def _silver_version_in(table: Table) -> int:
     return table.current().bookmarks.get(_SILVER_VERSION, ABSENT)
 
 
-def _run_changes(silver: Table, since: int, version: Version) -> DataFrame:
-    """How many runs of each kind silver gained, or lost, between two versions."""
-    removed, added = silver.read_difference(silver.version(since), version)
-    return _add_up(added.select(*_RUN, F.lit(1).alias("runs")).union(removed.select(*_RUN, F.lit(-1))))
-
-
-def _add_up(counts: DataFrame) -> DataFrame:
-    return counts.groupBy(*_RUN).agg(F.sum("runs").alias("runs")).where("runs != 0")
+def _count_runs(lake: Lake, number: int, shown: int) -> None:
+    """Bring the run counts up to a version of silver. A count that fell to 0 stays until gold has `shown` that."""
+    counts, silver = run_counts_table(lake), lake.silver
+    counted = _silver_version_in(counts)
+    if counted >= number:
+        return
+    removed, added = silver.read_difference(silver.version(counted), silver.version(number))
+    changes = added.select(*_RUN, F.lit(1).alias("change")).union(removed.select(*_RUN, F.lit(-1)))
+    updated = (
+        changes.unionByName(counts.read(), allowMissingColumns=True)
+        .groupBy(*_RUN)
+        .agg(
+            F.sum(F.coalesce("runs", "change")).alias("runs"),
+            F.when(F.sum("change") != 0, number).otherwise(F.max("changed_in")).alias("changed_in"),
+        )
+    )
+    overwrite(counts, updated.where((F.col("runs") > 0) | (F.col("changed_in") > shown)), {_SILVER_VERSION: number})
+
+
+def _stamped(figures: DataFrame) -> DataFrame:
+    return figures.withColumn("computed_at", utc_now())

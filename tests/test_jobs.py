@@ -20,6 +20,7 @@ from logsmelt.schemas import BRONZE, QUARANTINE, SILVER
 from logsmelt.sources.writes import append, restore
 from tests.builders import at, bronze_row, frame, land, line, quarantine_row, rows_of, run, silver_row
 
+# Six good runs and two bad lines, which is exactly the share that the gate still lets pass.
 SAMPLE = [
     line("alpha", "success", 120),
     line("beta", "failed", 300),
@@ -228,6 +229,22 @@ def test_refresh_reads_no_silver_file_twice(spark, lake):
     assert gold_rows(lake) == [("a", 20, 19, 0.95, 70_001.0, 70_000, 70_020)]
 
 
+def test_a_refresh_that_stopped_halfway_is_made_up_for(lake, monkeypatch):
+    def stop(*arguments) -> None:
+        raise PlannedStop
+
+    load(lake, bronze_row(line("stays")))
+    load(lake, bronze_row(line("leaves")))
+    gold.refresh_gold(lake)
+    restore(lake.silver, 0)
+    with monkeypatch.context() as patch, pytest.raises(PlannedStop):
+        patch.setattr(gold, "replace_rows", stop)
+        gold.refresh_gold(lake)
+    load(lake, bronze_row(line("comes")))
+    gold.refresh_gold(lake)
+    assert rows_of(lake.gold.read(), "agent_id", "total_runs") == [("comes", 1), ("stays", 1)]
+
+
 def test_daily_gold_replaces_the_dates_it_is_given(spark, lake):
     gold.store_daily_gold(lake, frame(spark, SILVER, [run("a", when=at(1)), run("a", when=at(2))]))
     gold.store_daily_gold(lake, frame(spark, SILVER, [run("b", when=at(2, 23.9))]))
