@@ -27,6 +27,7 @@ _INGEST_JOBS = {
     "unseen-lines": bronze.ingest_unseen_lines,
     "all-files": bronze.ingest_all_files,
 }
+_SILVER_ORDERS = {"agent": maintenance.AGENT_ORDER, "source": maintenance.SOURCE_ORDER}
 _TABLES = ("bronze", "silver", "quarantine", "gold")
 
 # Command-line form of the commands' parameters. A name without dashes is positional.
@@ -41,6 +42,7 @@ _PARAMETERS = {
     "land": ("--land", {"choices": _INGEST_JOBS, "default": "new-files", "help": "what to add to bronze"}),
     "recheck_all": ("--recheck-all", {"action": "store_true", "help": "also check rows that were cleaned before"}),
     "changed_only": ("--changed-only", {"action": "store_true", "help": "recompute only agents whose runs changed"}),
+    "silver_by": ("--silver-by", {"choices": _SILVER_ORDERS, "default": "agent"}),
     "keep_versions": ("--keep-versions", {"type": int, "default": 30}),
     "output": ("--output", {"help": "a new folder for the whole result as Parquet, in place of a preview"}),
 }
@@ -118,11 +120,11 @@ def _retract(lake: Lake) -> None:
     maintenance.retract_bad_files(lake)
 
 
-def _compact(lake: Lake) -> None:
-    """Rewrite recent files into large ones: silver's sorted by agent and time, bronze's and quarantine's by load."""
-    maintenance.compact(lake.silver, maintenance.SILVER_ORDER)
-    for table in (lake.bronze, lake.quarantine):
-        maintenance.compact(table, maintenance.LOAD_ORDER)
+def _compact(lake: Lake, silver_by: str) -> None:
+    """Rewrite the recent files of bronze, silver and quarantine into large, sorted ones."""
+    maintenance.compact(lake.bronze, maintenance.LOAD_ORDER)
+    maintenance.compact(lake.silver, _SILVER_ORDERS[silver_by])
+    maintenance.compact(lake.quarantine, maintenance.SOURCE_ORDER)
 
 
 def _history(lake: Lake, table: str) -> None:

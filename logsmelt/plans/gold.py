@@ -9,8 +9,7 @@ from logsmelt.functions.times import ingest_date, utc_now
 from logsmelt.lake import Lake
 from logsmelt.operators.performance import agent_performance
 from logsmelt.schemas import DAILY_GOLD, INT, LONG, STRING, schema_of
-from logsmelt.sources.scratch import staged
-from logsmelt.sources.table import ABSENT, Table, Version
+from logsmelt.sources.table import ABSENT, Table
 from logsmelt.sources.writes import overwrite, overwrite_partitions, replace_rows
 
 logger = logging.getLogger(__name__)

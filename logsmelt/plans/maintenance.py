@@ -24,8 +24,10 @@ logger = logging.getLogger(__name__)
 
 TARGET_FILE_BYTES = 128 * 1024 * 1024
 
-# The finest key comes last, so that even one agent's or one file's rows of one moment can be spread over many files.
-SILVER_ORDER = ("agent_id", "ingested_at", "record_id")
+# Orders for compaction: for reads by agent and time, for upserts of source files that keep coming back, and for reads
+# by time. The finest key comes last, so that even one agent's or one source's rows can be spread over many files.
+AGENT_ORDER = ("agent_id", "ingested_at", "record_id")
+SOURCE_ORDER = ("source_file", "record_id")
 LOAD_ORDER = ("ingested_at", "source_file", "raw_payload")
 
 
@@ -37,7 +39,7 @@ class Compaction:
     files_after: int = 0
 
 
-def compact(table: Table, order: Sequence[str] = SILVER_ORDER, target_bytes: int = TARGET_FILE_BYTES) -> Compaction:
+def compact(table: Table, order: Sequence[str] = AGENT_ORDER, target_bytes: int = TARGET_FILE_BYTES) -> Compaction:
     """Rewrite a table into files near the target size, sorted so that filters on `order` skip most of them.
 
     What earlier compactions in the same order wrote stays, unless it is under half that size. A regular run thus

@@ -88,10 +88,14 @@ def clean_bronze(
         quarantine_invalid(lake, draft.set_aside())
         after_quarantine()
         counts.enforce(lake.config.max_quarantine_ratio, scope)
-        draft.bookmarks |= {_CLEANED_VERSION: version.number, _CLEANED_COUNTS: asdict(counts)}
+        draft.bookmarks |= _cleaned_up_to(version, counts)
     return counts
 
 
+def _cleaned_up_to(version: Version, counts: QualityCounts) -> Bookmarks:
+    return {_CLEANED_VERSION: version.number, _CLEANED_COUNTS: asdict(counts)}
+
+
 def _uncleaned(lake: Lake, version: Version) -> tuple[Parts, QualityCounts]:
     """The parts of a bronze version that silver has not seen, and the counts of the rows that it has."""
     bookmarks = lake.silver.current().bookmarks
@@ -124,9 +128,11 @@ def insert_unseen(lake: Lake) -> QualityCounts:
 
 def rebuild(lake: Lake) -> QualityCounts:
     """Replace silver, and its schema, with what the lake's payload format reads from all of bronze. No gate applies."""
+    version = lake.bronze.current()
     with new_version(lake.silver, "rebuild") as draft:
         draft.start_empty()
-        counts = merge_bronze(lake, draft, lake.bronze.read(), OnMatch.REPLACE)
+        counts = merge_bronze(lake, draft, lake.bronze.read(version), OnMatch.REPLACE)
         quarantine_invalid(lake, draft.set_aside())
+        draft.bookmarks |= _cleaned_up_to(version, counts)
     logger.info("Rebuilt %s from %s", lake.config.silver_table, counts)
     return counts

@@ -12,6 +12,7 @@ def token_usage(silver: DataFrame) -> DataFrame:
 
     `cache_hit_rate` is taken over the metered runs that say whether they were cached.
     """
+    _require(silver, "tokens")
     return (
         silver.where(F.col("tokens").isNotNull())
         .groupBy("agent_id")
@@ -30,6 +31,7 @@ def error_causes(silver: DataFrame) -> DataFrame:
 
     Runs without a message have a null `cause`.
     """
+    _require(silver, "error_text")
     per_agent = (
         silver.where(~succeeded())
         .groupBy("execution_status", mask_digits(F.col("error_text")).alias("cause"), "agent_id")
@@ -47,3 +49,8 @@ def error_causes(silver: DataFrame) -> DataFrame:
         F.min("first_seen").alias("first_seen"),
         F.max("last_seen").alias("last_seen"),
     )
+
+
+def _require(silver: DataFrame, column: str) -> None:
+    if column not in silver.columns:
+        raise ValueError(f"Silver has no column '{column}'. Rebuild it with the wide payload format.")

@@ -78,7 +78,9 @@ class KeySearch:
 
 
 def _among(stored_hashes: DataFrame, rows: DataFrame, *columns: Column | str) -> DataFrame:
-    return stored_hashes.join(rows.select(F.xxhash64(*columns).alias("key_hash")).distinct(), "key_hash", "left_semi")
+    # Left to itself, Spark would take one narrow column of well-compressed files for far smaller than it is.
+    wanted = rows.select(F.xxhash64(*columns).alias("key_hash")).distinct()
+    return stored_hashes.join(wanted.hint("broadcast" if fits_broadcast(rows) else "merge"), "key_hash", "left_semi")
 
 
 def _join_hashes(rows: DataFrame, hashes: DataFrame, keys: DataFrame, how: str) -> DataFrame:

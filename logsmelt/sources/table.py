@@ -135,7 +135,10 @@ class Table:
         return rows.select(*schema.names) if self.partition_by else rows
 
     def stream(self, max_files_per_batch: int | None = None) -> DataFrame:
-        """The rows that writes add to the table, as a stream. Updates, deletions and adopted files are not in it."""
+        """The rows that writes add to the table, as a stream.
+
+        Updates, deletions and adopted files are not in it. A write that replaces the whole table adds all its rows.
+        """
         version = self.current()
         options = self._read_options(bool(version.parts)) | stream_options(max_files_per_batch)
         pattern = f"{literal_pattern(self.folder)}/{VERSION_PREFIX}*/{ORIGIN}={NEW}"

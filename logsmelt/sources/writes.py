@@ -92,6 +92,8 @@ def delete_rows(table: Table, keys: DataFrame) -> None:
 
 def restore(table: Table, number: int) -> None:
     """Make the rows, schema and bookmarks of an earlier version current again, as a new version. No data moves."""
+    if number < 0:
+        raise LookupError(f"Versions are numbered from 0, so there is no version {number}")
     with new_version(table, f"restore version {number}") as draft:
         draft.start_from(table.version(number))
 

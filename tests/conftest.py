@@ -19,7 +19,8 @@ def spark(tmp_path_factory) -> Iterator[SparkSession]:
             # Each task may be tried twice, so that tests can make one fail.
             "spark.master": "local[4, 2]",
             "spark.driver.memory": "4g",
-            "spark.driver.extraJavaOptions": "-XX:+UseParallelGC -XX:ReservedCodeCacheSize=512m",
+            # On tables this small, the JVM's optimising compiler costs more time than it saves.
+            "spark.driver.extraJavaOptions": "-XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=1g -XX:+UseParallelGC",
             "spark.sql.shuffle.partitions": "4",
             "spark.ui.showConsoleProgress": "false",
             # Far from UTC, by a fraction of an hour and with summer time: no result may depend on the session's zone.

@@ -54,6 +54,8 @@ def test_every_report_can_be_built_from_a_lake(spark, lake):
     wide = Lake(spark, replace(lake.config, payload_format=WIDE_AGENT_LOG_FORMAT))
     for name in REPORTS:
         assert run_report(wide, name).columns
+    with pytest.raises(ValueError, match="wide payload format"):
+        run_report(lake, "token-usage")
 
 
 def test_the_example_configuration_shows_the_defaults():

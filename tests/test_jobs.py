@@ -184,6 +184,17 @@ def test_an_upsert_finds_its_matches_through_the_source_files(lake, either_join)
         assert files.items() <= table.files().items()
 
 
+def test_compaction_by_source_confines_a_file_that_keeps_coming_back(lake):
+    lake.silver.small_table_bytes = 0
+    lines = [line(duration_ms=n) for n in range(200)]
+    load(lake, *[bronze_row(text, f"file-{n}") for text in lines for n in range(10)])
+    maintenance.compact(lake.silver, maintenance.SOURCE_ORDER, target_bytes=lake.silver.current().size // 5)
+    before = lake.silver.files()
+    load(lake, *[bronze_row(text, "file-0", at(2)) for text in lines])
+    assert len(before) >= 5
+    assert len(before.keys() - lake.silver.files().keys()) == 1
+
+
 def test_foreign_keys_are_matched_if_the_lake_is_told_of_them(spark, lake):
     wary = Lake(spark, replace(lake.config, trust_record_ids=False))
     wary.silver.small_table_bytes = 0

@@ -55,7 +55,7 @@ def test_schema_drift_parses_only_after_it_has_counted(spark, sample, plan_of):
 def test_gold_reads_no_payloads_and_counts_before_it_shuffles(spark, sample, plan_of):
     plan = plan_of(agent_performance(read(spark, sample, SILVER)))
     assert "raw_payload" not in plan and "record_id" not in plan
-    assert re.search(r"Exchange hashpartitioning.*\n.*partial_count", plan)
+    assert re.search(r"Exchange hashpartitioning.*\n.*partial_sum", plan)
 
 
 def test_copies_of_a_record_collapse_before_the_only_shuffle(spark, sample, plan_of):

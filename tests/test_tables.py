@@ -48,8 +48,9 @@ def test_versions_stay_readable_and_can_be_restored(spark, table, folder):
 
     reopened = Table(spark, str(folder), PAIRS)
     assert [reopened.read(version).count() for version in reopened.history()] == [2, 1, 2]
-    with pytest.raises(LookupError):
-        writes.restore(table, 7)
+    for number in (-1, 7):
+        with pytest.raises(LookupError):
+            writes.restore(table, number)
 
 
 @pytest.mark.parametrize(
