@@ -3,10 +3,10 @@
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-# A string literal as the JSON reader accepts it, in either kind of quotes. The quantifiers are possessive, so
-# matching takes linear time and no stack, however long the line.
-_DOUBLE_QUOTED_REST = r'(?:[^"\\]++|\\.)*+"'
-_SINGLE_QUOTED_REST = r"(?:[^'\\]++|\\.)*+'"
+# A string literal as the JSON reader accepts it, in either kind of quotes, or one that is cut off. The quantifiers are
+# possessive, so matching takes linear time and no stack, however long the line.
+_DOUBLE_QUOTED_REST = r'(?s:[^"\\]++|\\.)*+"?+'
+_SINGLE_QUOTED_REST = r"(?s:[^'\\]++|\\.)*+'?+"
 _STRING = f"\"{_DOUBLE_QUOTED_REST}|'{_SINGLE_QUOTED_REST}"
 
 
@@ -31,23 +31,19 @@ def skeleton(payload: Column) -> Column:
 
 
 def key_types(payload: Column) -> Column:
-    """The top-level keys of a JSON object, in written order and with repeats, as (key_name, value_type) structs.
+    """The top-level keys of a JSON object as sorted (key_name, position, value_type) structs, repeats included.
 
     Null unless the payload reads as an object. Reading into a map turns every value into text, so each string is
     first given a leading 's' that tells "45" from 45.
     """
     strings = f"(\")({_DOUBLE_QUOTED_REST})|(')({_SINGLE_QUOTED_REST})"
     entries = F.map_entries(F.from_json(F.regexp_replace(payload, strings, "$1$3s$2$4"), "map<string, string>"))
-    return F.transform(
-        entries,
-        lambda entry: F.struct(
-            F.substr(entry["key"], F.lit(2)).alias("key_name"), _value_type(entry["value"]).alias("value_type")
-        ),
-    )
+    return F.sort_array(F.transform(entries, _describe_entry))
 
 
-def _value_type(text: Column) -> Column:
-    return (
+def _describe_entry(entry: Column, position: Column) -> Column:
+    key_name, text = F.substr(entry["key"], F.lit(2)), entry["value"]
+    value_type = (
         F.when(text.isNull(), "null")
         .when(text.startswith("s"), "string")
         .when(text.startswith("{"), "object")
@@ -56,6 +52,7 @@ def _value_type(text: Column) -> Column:
         .when(text.rlike("^-?[0-9]+$"), "integer")
         .otherwise("decimal")
     )
+    return F.struct(key_name.alias("key_name"), position.alias("position"), value_type.alias("value_type"))
 
 
 def without_zero_fractions(payload: Column) -> Column:

@@ -30,8 +30,9 @@ _PRIOR_RUNS = [2, 5, 10, 20, 50, 200]
 _DAILY_DECAYS = [1.0, 0.97, 0.9, 0.7]
 _VALIDATION_WEEKS = 3
 
-# The default gives way only to a setting that beats it by this many standard errors. An agent's runs fail together on
-# its bad days, so the error is taken over agents and not over runs: one incident, however large, proves nothing.
+# Settings are ranked by their gain over the default in the median validation week, and count only if they also gain
+# this many standard errors overall. An agent's runs fail together on its bad days, so the error is taken over agents
+# and not over runs. One incident, whether of one agent or of all, thus proves nothing.
 _MIN_STANDARD_ERRORS = 3
 
 
@@ -56,7 +57,7 @@ def fit_failure_model(silver: DataFrame, before: date) -> FailureModel:
     )
     cuts = [before - timedelta(weeks=weeks) for weeks in range(1, _VALIDATION_WEEKS + 1)]
     fleet_rate, *earlier_rates = daily.agg(*map(_fleet_rate, [before, *cuts])).first()
-    smoothing = _choose_smoothing(_predict(daily, dict(zip(cuts, earlier_rates)), _PRIOR_RUNS, _DAILY_DECAYS))
+    smoothing = _choose_smoothing(daily, dict(zip(cuts, earlier_rates)))
     rates = _predict(daily, {before: fleet_rate}, [smoothing.prior_runs], [smoothing.daily_decay])
     return FailureModel(smoothing, fleet_rate, materialize(rates.select("agent_id", "agent_rate")))
 
@@ -99,18 +100,24 @@ def _predict(daily: DataFrame, fleet_rates: dict[date, float], priors: list[int]
     )
 
 
-def _choose_smoothing(predictions: DataFrame) -> Smoothing:
-    setting, fit, gain = ["prior_runs", "daily_decay"], F.col("log_likelihood"), F.col("gain")
-    default = DEFAULT_SMOOTHING
+def _choose_smoothing(daily: DataFrame, fleet_rates: dict[date, float]) -> Smoothing:
+    setting, default, gain = ["prior_runs", "daily_decay"], DEFAULT_SMOOTHING, F.col("gain")
     is_default = (F.col("prior_runs") == default.prior_runs) & (F.col("daily_decay") == default.daily_decay)
+    fit = F.expr("failures * ln(agent_rate) + (runs - failures) * log1p(-agent_rate)")
+    weeks = {f"gain_{index}": _sum_if(F.col("cut") == cut, gain) for index, cut in enumerate(fleet_rates)}
     best = (
-        predictions.groupBy("agent_id", *setting)
-        .agg(F.expr("sum(failures * ln(agent_rate) + (runs - failures) * log1p(-agent_rate)) AS log_likelihood"))
-        .withColumn("gain", fit - F.max(F.when(is_default, fit)).over(Window.partitionBy("agent_id")))
+        _predict(daily, fleet_rates, _PRIOR_RUNS, _DAILY_DECAYS)
+        .withColumn("gain", fit - F.max(F.when(is_default, fit)).over(Window.partitionBy("agent_id", "cut")))
+        .groupBy("agent_id", *setting)
+        .agg(F.sum(gain).alias("gain"), *[week.alias(name) for name, week in weeks.items()])
         .groupBy(*setting)
-        .agg(F.sum(gain).alias("total_gain"), F.sqrt(F.sum(gain * gain)).alias("standard_error"))
-        .where(F.col("total_gain") > _MIN_STANDARD_ERRORS * F.col("standard_error"))
-        .orderBy(F.desc("total_gain"), *setting)
+        .agg(
+            F.sum(gain).alias("total_gain"),
+            F.sqrt(F.sum(gain * gain)).alias("standard_error"),
+            F.sort_array(F.array(*map(F.sum, weeks)))[len(weeks) // 2].alias("median_gain"),
+        )
+        .where(f"median_gain > 0 AND total_gain > {_MIN_STANDARD_ERRORS} * standard_error")
+        .orderBy(F.desc("median_gain"), *setting)
         .first()
     )
     return Smoothing(best.prior_runs, best.daily_decay) if best else default

@@ -1,6 +1,6 @@
 """Group sets that overlap strongly, exactly and without comparing all pairs.
 
-Three ideas keep the work near the size of the input.
+Exact copies are set aside first. For the rest, three ideas keep the work near the size of the input.
 
 * Prefix filtering (Xiao et al., WWW 2008): two similar sets must share one of their rarest items, so only those,
   the *probe*, are joined. An item that nearly every set holds is in nearly no probe.
@@ -36,22 +36,38 @@ def overlap_groups(members: DataFrame, threshold: Fraction) -> DataFrame:
     """
     if not 0 < threshold <= 1:
         raise ValueError(f"The threshold must be above 0 and at most 1, not {threshold}")
-    members = _with_rarity(materialize(members.distinct()))
-    sets = materialize(_plan_probes(members, threshold))
+    members = materialize(members.distinct())
+    copies = materialize(_exact_copies(members))
+    groups = _link_sets(_with_rarity(join_lookup(members, copies, "set_id", "left_anti")), threshold)
+    of_copies = join_lookup(copies, groups.withColumnRenamed("set_id", "original"), "original")
+    return groups.unionByName(of_copies.drop("original"))
+
+
+def _exact_copies(members: DataFrame) -> DataFrame:
+    """`set_id` and `original` of each set that equals one with a smaller id, going by size and a 128-bit checksum."""
+    checksums = [F.bit_xor(F.xxhash64(F.lit(seed), "item")) for seed in (1, 2)]
+    contents = members.groupBy("set_id").agg(F.array(F.count("*"), *checksums).alias("content"))
+    originals = contents.groupBy("content").agg(F.min("set_id").alias("original"), F.count("*").alias("sets"))
+    copied = materialize(originals.where("sets > 1").drop("sets"))
+    return join_lookup(contents, copied, "content").where("set_id != original").drop("content")
+
+
+def _link_sets(members: DataFrame, threshold: Fraction) -> DataFrame:
     shared = materialize(members.where("holders > 1").drop("holders"))
-    groups = sets.select("set_id", "size", F.col("set_id").alias("group_id"))
+    sets = materialize(_plan_probes(members, threshold).withColumn("group_id", F.col("set_id")))
 
     turns = math.ceil(math.log(sets.agg(F.max("crowd")).first()[0] or 1, _TURN_GROWTH))
     for turn in range(turns):
-        labelled = sets.join(groups.select("set_id", "group_id"), "set_id").withColumn("turn", _turn(turns))
-        waiting = materialize(labelled.where(F.col("turn") >= turn).withColumn("is_due", F.col("turn") == turn))
-        links = _verify(materialize(_candidates(shared, waiting, threshold)), shared, threshold)
-        earlier = groups.where("set_id != group_id").select("set_id", "group_id")
-        components = connected_components(materialize(links.union(earlier)))
-        groups = sets.join(components, F.col("set_id") == F.col("node"), "left").select(
-            "set_id", "size", F.coalesce("component", "set_id").alias("group_id")
-        )
-    return groups
+        waiting = sets.where(_turn(turns) >= turn).withColumn("is_due", _turn(turns) == turn)
+        candidates = materialize(_candidates(shared, waiting, threshold))
+        if not candidates.isEmpty():
+            sets = _merge_groups(sets, materialize(_verify(candidates, shared, threshold)))
+    return sets.select("set_id", "size", "group_id")
+
+
+def _merge_groups(sets: DataFrame, links: DataFrame) -> DataFrame:
+    merged = join_lookup(sets, connected_components(links).withColumnRenamed("node", "group_id"), "group_id", "left")
+    return materialize(merged.withColumn("group_id", F.coalesce("component", "group_id")).drop("component"))
 
 
 def _with_rarity(members: DataFrame) -> DataFrame:
@@ -137,22 +153,24 @@ def _candidates(shared: DataFrame, waiting: DataFrame, threshold: Fraction) -> D
         meetings.groupBy(
             F.col("smaller.set_id").alias("left"),
             F.col("larger.set_id").alias("right"),
+            F.col("smaller.group_id").alias("left_group"),
+            F.col("larger.group_id").alias("right_group"),
             (F.col("smaller.size") + F.col("larger.size")).alias("both_sizes"),
             unseen.alias("unseen"),
         )
         .agg(F.count("*").alias("seen"))
         .where(_is_similar(F.col("seen") + F.col("unseen"), threshold))
-        .select("left", "right", "both_sizes")
     )
 
 
 def _verify(candidates: DataFrame, shared: DataFrame, threshold: Fraction) -> DataFrame:
-    """The candidates that are similar when all their items are counted."""
-    return (
-        join_lookup(shared.select(F.col("set_id").alias("left"), "item"), candidates, "left")
+    """The pairs of groups that some candidate links. Where the probes leave doubt, all its items are counted."""
+    is_certain, groups = _is_similar(F.col("seen"), threshold), ["left_group", "right_group"]
+    counted = (
+        join_lookup(shared.select(F.col("set_id").alias("left"), "item"), candidates.where(~is_certain), "left")
         .join(shared.select(F.col("set_id").alias("right"), "item"), ["right", "item"])
-        .groupBy("left", "right", "both_sizes")
+        .groupBy("left", "right", "both_sizes", *groups)
         .agg(F.count("*").alias("common"))
         .where(_is_similar(F.col("common"), threshold))
-        .select("left", "right")
     )
+    return candidates.where(is_certain).select(*groups).union(counted.select(*groups)).distinct().toDF("left", "right")

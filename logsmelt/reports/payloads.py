@@ -58,13 +58,11 @@ def schema_drift(bronze: DataFrame, payload_format: PayloadFormat = AGENT_LOG_FO
         F.min("ingested_at").alias("first_seen"),
         F.max("ingested_at").alias("last_seen"),
     )
-    last_position = F.size("layout") - F.array_position(F.reverse("layout.key_name"), F.col("entry.key_name"))
+    last_of_each = F.filter("keys", lambda key, i: ~key["key_name"].eqNullSafe(F.get("keys", i + 1)["key_name"]))
     declared = [f"{_json_type(field.dataType)} {field.name}" for field in payload_format.schema]
     return (
-        with_column_once(skeletons, "layout", key_types(F.col("skeleton")))
-        .select("*", F.posexplode("layout").alias("position", "entry"))
-        .where(F.col("position") == last_position)
-        .select("*", "entry.*")
+        with_column_once(skeletons, "keys", key_types(F.col("skeleton")))
+        .select("*", F.inline(last_of_each))
         .groupBy("key_name", "value_type", F.concat_ws(" ", "value_type", "key_name").isin(declared).alias("declared"))
         .agg(
             F.sum("row_count").alias("row_count"),

@@ -14,6 +14,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from logsmelt.models import baseline, change_points, clusters, failure, templates, volume
+from logsmelt.operators.kmeans import refine_clusters
 from logsmelt.queries import agents, gold, quality
 from logsmelt.reports.quality import estimate_quality_by_feed
 from logsmelt.schemas import QUARANTINE, SILVER
@@ -119,6 +120,20 @@ def test_equal_agents_share_a_cluster_even_if_that_leaves_fewer_than_four(spark)
     assert labels["a"] == labels["b"] == labels["c"] == labels["d"] != labels["e"]
 
 
+@pytest.mark.parametrize("seed", range(8))
+def test_few_points_with_repeats_end_in_as_many_settled_clusters_as_they_allow(spark, seed):
+    rng = np.random.default_rng(seed)
+    points = rng.integers(0, 3, size=(seed + 1, 2)).repeat(rng.integers(1, 5, size=seed + 1), axis=0).astype(float)
+    start = 4 * np.arange(len(points)) // len(points)
+    table = frame(spark, "id long, x double, y double, cluster_id long", zip(range(len(points)), *points.T, start))
+    labels = np.array(rows_of(refine_clusters(table, ["x", "y"], k=4), "id", "cluster_id"))[:, 1]
+
+    assert set(labels) == set(range(min(4, len(np.unique(points, axis=0)))))
+    distances = np.array([((points - points[labels == label].mean(axis=0)) ** 2).sum(axis=1) for label in set(labels)])
+    assert (distances[labels, range(len(points))] <= distances.min(axis=0) + 1e-12).all()
+    assert squared_error(points, labels) <= squared_error(points, start) + 1e-12
+
+
 def test_failure_model_holds_its_own_against_smoothed_agent_rates(spark, extract, runs):
     def log_loss(probability: pd.Series) -> float:
         return -np.log(np.where(held_out.failed, probability, 1 - probability)).mean()
@@ -152,6 +167,15 @@ def test_one_incident_does_not_make_the_failure_model_forget(spark):
     assert model.smoothing.daily_decay == 1
 
 
+def test_one_outage_of_the_whole_fleet_does_not_either(spark):
+    rng = random.Random(9)
+    history = [
+        run(f"agent-{n}", "failed" if day > 20 or rng.random() < 0.5 * (n % 2) else "success", when=at(day))
+        for n, day, _ in product(range(40), range(1, 29), range(5))
+    ]
+    assert failure.fit_failure_model(frame(spark, SILVER, history), before=at(29).date()).smoothing.daily_decay > 0.7
+
+
 def test_predictions_do_not_depend_on_the_held_out_week(spark):
     training = [run(agent, "failed" if day % 3 else "success", when=at(day)) for agent in "aab" for day in range(1, 22)]
     predictions = []

@@ -30,13 +30,13 @@ def test_no_link_is_missed_or_invented(spark, threshold):
     originals = [set(rng.sample(range(rng.choice([40, 400])), rng.randrange(1, 30))) for _ in range(60)]
     variants = [{item for item in rng.choice(originals) if rng.random() < 0.8} | {rng.randrange(3)} for _ in range(200)]
     rolling = [set(range(start, start + 8)) for start in range(1000, 1040, 2)]
-    sets = dict(enumerate([*originals, *variants, *rolling]))
+    sets = dict(enumerate([*originals, *variants, *rolling, *variants[:20], *rolling[-2:] * 3]))
     links = [(a, b) for a, b in combinations(sets, 2) if len(sets[a] & sets[b]) >= threshold * len(sets[a] | sets[b])]
     groups = smallest_reachable(sets, links)
     assert group(spark, sets, threshold) == [(set_id, len(items), groups[set_id]) for set_id, items in sets.items()]
 
 
-def test_a_crowd_of_copies_is_not_compared_pair_by_pair(spark, either_join, monkeypatch):
+def test_a_crowd_of_near_copies_is_not_compared_pair_by_pair(spark, either_join, monkeypatch):
     compared, verify = [], overlap._verify
 
     def counting_verify(candidates, *arguments):

@@ -2,6 +2,7 @@
 
 import json
 import random
+import time
 from collections import Counter
 
 import pytest
@@ -155,3 +156,13 @@ def test_schema_drift_agrees_with_a_plain_json_reader(spark):
             expected.update({json.loads(key): kind for key, kind in entries}.items())
     drift = schema_drift(frame(spark, BRONZE, map(bronze_row, lines))).collect()
     assert {(row.key_name, row.value_type): row.row_count for row in drift} == expected
+
+
+def test_huge_lines_take_no_longer_than_their_size_calls_for(spark):
+    many_keys = json.dumps({f"key {n}": n for n in range(50_000)})
+    cut_off_among_quotes = line(note='"' * 500_000)[:-2]
+    started = time.monotonic()
+    assert schema_drift(frame(spark, BRONZE, map(bronze_row, [many_keys, cut_off_among_quotes]))).count() == 50_000
+    repaired = repair_records(frame(spark, QUARANTINE, [quarantine_row(cut_off_among_quotes)]))
+    assert rows_of(repaired, "duration_ms") == [(None,)]
+    assert time.monotonic() - started < 60
