@@ -9,14 +9,15 @@ from datetime import date
 from pyspark.sql import DataFrame
 
 from logsmelt.config import LakeConfig
+from logsmelt.functions.times import ingested_between
 from logsmelt.lake import Lake
 from logsmelt.operators.quality import QualityGateError
-from logsmelt.plans import bronze, gold, maintenance, silver
+from logsmelt.plans import bronze, gold, maintenance, silver, summaries
 from logsmelt.plans.medallion import run_medallion
 from logsmelt.reports.catalog import REPORTS, run_report
 from logsmelt.session import build_session
 from logsmelt.sources import writes
-from logsmelt.streaming import layers
+from logsmelt.streaming import layers, monitors
 
 logger = logging.getLogger(__name__)
 
@@ -42,6 +43,7 @@ _PARAMETERS = {
     "land": ("--land", {"choices": _INGEST_JOBS, "default": "new-files", "help": "what to add to bronze"}),
     "recheck_all": ("--recheck-all", {"action": "store_true", "help": "also check rows that were cleaned before"}),
     "changed_only": ("--changed-only", {"action": "store_true", "help": "recompute only agents whose runs changed"}),
+    "max_lateness": ("--max-lateness", {"help": "ignore rows that are later than this, such as '14 days'"}),
     "silver_by": ("--silver-by", {"choices": _SILVER_ORDERS, "default": "agent"}),
     "keep_versions": ("--keep-versions", {"type": int, "default": 30}),
     "output": ("--output", {"help": "a new folder for the whole result as Parquet, in place of a preview"}),
@@ -100,6 +102,26 @@ def _stream(lake: Lake) -> None:
     layers.bronze_to_silver(lake, lake.bronze.stream(), gated=True, with_gold=True).catch_up()
 
 
+def _monitor(lake: Lake, max_lateness: str | None) -> None:
+    """Bring the live tables hourly_quality, failure_alerts and active_periods up to date."""
+    monitors.monitor_quality(lake, lake.bronze.stream(), max_lateness).catch_up()
+    monitors.alert_on_failures(lake, lake.silver.stream(), max_lateness).catch_up()
+    monitors.track_active_periods(lake, lake.silver.stream()).catch_up()
+
+
+def _daily(lake: Lake, first_day: date, last_day: date) -> None:
+    """Store the per-day figures and summaries of a range of ingest dates."""
+    runs = lake.silver.read().where(ingested_between(first_day, last_day))
+    gold.store_daily_gold(lake, runs)
+    summaries.store_latency_summaries(lake, runs)
+    summaries.store_agent_summaries(lake, runs)
+
+
+def _publish(lake: Lake) -> None:
+    """Point a view in the session's catalog at the current gold table."""
+    logger.info("Published %s", gold.publish_gold(lake))
+
+
 def _backfill(lake: Lake, first_day: date, last_day: date) -> None:
     """Replay a range of ingest dates from bronze into silver."""
     silver.backfill(lake, first_day, last_day)
@@ -150,8 +172,13 @@ def _report(lake: Lake, name: str, output: str | None) -> None:
 
 
 def _sql(lake: Lake, statement: str, output: str | None) -> None:
-    """Query the main tables, by their names without namespace."""
-    lake.register_views()
+    """Query the main, daily and live tables, by their names without namespace."""
+    lake.register_views(
+        gold.daily_table(lake),
+        monitors.hourly_quality_table(lake),
+        monitors.failure_alerts_table(lake),
+        monitors.active_periods_table(lake),
+    )
     _deliver(lake.spark.sql(statement), output)
 
 
@@ -163,6 +190,9 @@ _COMMANDS: dict[str, Callable[..., None]] = {
     "silver": _silver,
     "gold": _gold,
     "stream": _stream,
+    "monitor": _monitor,
+    "daily": _daily,
+    "publish": _publish,
     "backfill": _backfill,
     "rebuild": _rebuild,
     "repair": _repair,

@@ -50,7 +50,7 @@ class Lake:
             (self.folder / namespace).make_folder()
         self.landing.make_folder()
 
-    def register_views(self) -> None:
-        """Make the current version of each main table available to `spark.sql`, under its name without namespace."""
-        for name, table in self.tables.items():
-            table.read().createOrReplaceTempView(name.partition(".")[2])
+    def register_views(self, *further_tables: Table) -> None:
+        """Let `spark.sql` see the current versions of the main and any further tables, named without namespace."""
+        for table in (*self.tables.values(), *further_tables):
+            table.read().createOrReplaceTempView(table.folder.name)

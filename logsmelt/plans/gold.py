@@ -9,7 +9,8 @@ from logsmelt.functions.times import ingest_date, utc_now
 from logsmelt.lake import Lake
 from logsmelt.operators.performance import agent_performance
 from logsmelt.schemas import DAILY_GOLD, INT, LONG, STRING, schema_of
-from logsmelt.sources.table import ABSENT, Table
+from logsmelt.sources.location import literal_pattern
+from logsmelt.sources.table import ABSENT, Table, Version
 from logsmelt.sources.writes import overwrite, overwrite_partitions, replace_rows
 
 logger = logging.getLogger(__name__)
@@ -62,6 +63,22 @@ def read_gold(lake: Lake) -> DataFrame:
     return lake.gold.read().orderBy(F.desc("total_runs"), "agent_id")
 
 
+def publish_gold(lake: Lake) -> str:
+    """Point a view in the session's catalog at the current version of gold, for dashboards. Returns the view's name.
+
+    Its schema is named after the environment and the namespace, such as `prod_gold`, and is created if absent.
+    """
+    if not lake.gold.exists():
+        raise LookupError(f"{lake.config.gold_table} has not been built yet")
+    namespace, _, name = lake.config.gold_table.partition(".")
+    schema, version = f"`{lake.environment}_{namespace}`", lake.gold.current()
+    columns = ", ".join(version.schema.names)
+    scans = [f"SELECT {columns} FROM parquet.`{literal_pattern(lake.gold.locate(part))}`" for part in version.parts]
+    lake.spark.sql(f"CREATE SCHEMA IF NOT EXISTS {schema}")
+    lake.spark.sql(f"CREATE OR REPLACE VIEW {schema}.`{name}` AS {' UNION ALL '.join([_no_rows(version), *scans])}")
+    return f"{schema}.`{name}`"
+
+
 def daily_table(lake: Lake) -> Table:
     """Gold per agent and ingest date, with one folder per date."""
     return lake.table(f"{lake.config.gold_table}_daily", DAILY_GOLD, partition_by="ingest_date")
@@ -73,6 +90,12 @@ def store_daily_gold(lake: Lake, silver: DataFrame) -> None:
     overwrite_partitions(daily_table(lake), _stamped(figures))
 
 
+def _no_rows(version: Version) -> str:
+    """SQL for an empty result with the columns of a version, which need not have any files."""
+    columns = [f"CAST(NULL AS {field.dataType.simpleString()}) AS {field.name}" for field in version.schema]
+    return f"SELECT {', '.join(columns)} WHERE false"
+
+
 def _silver_version_in(table: Table) -> int:
     return table.current().bookmarks.get(_SILVER_VERSION, ABSENT)
 

@@ -65,7 +65,7 @@ def write_files(lines: DataFrame, folder: Location, lines_per_piece: int = LINES
     """Restore archived lines (`source_file`, `line_no`, `line_text`) as text files in `folder`.
 
     A large file is sorted and written as many pieces in parallel, which are then joined byte by byte. Each file
-    appears under its name only once it is complete, and both steps can be retried.
+    appears under its name only once it is complete, and both steps can be retried. Existing files are not replaced.
     """
     source_file = F.col("source_file")
     escaped = F.format_string("escaped~%s~", F.url_encode(source_file))
@@ -116,14 +116,19 @@ def _join_pieces(workspace: str, folder: str, batches: Iterator[pa.RecordBatch])
     (file_system, workspace), (_, folder) = _open_folder(workspace), _open_folder(folder)
     for batch in batches:
         for file in batch.to_pylist():
-            draft = f"{workspace}/{uuid.uuid4().hex}"
-            with file_system.open_output_stream(draft) as whole:
-                for path in file["paths"]:
-                    with file_system.open_input_file(path) as piece:
-                        # Readers drop one byte order mark at the start of a file; keep one that is part of a line.
-                        if whole.tell() == 0 and piece.read(len(codecs.BOM_UTF8)) == codecs.BOM_UTF8:
-                            whole.write(codecs.BOM_UTF8)
-                        piece.seek(0)
-                        copyfileobj(piece, whole)
-            file_system.move(draft, f"{folder}/{file['name']}")
+            draft, target = f"{workspace}/{uuid.uuid4().hex}", f"{folder}/{file['name']}"
+            if file_system.get_file_info(target).type == fs.FileType.NotFound:
+                _concatenate(file_system, file["paths"], draft)
+                file_system.move(draft, target)
         yield batch.select(["name"])
+
+
+def _concatenate(file_system: fs.FileSystem, paths: list[str], target: str) -> None:
+    with file_system.open_output_stream(target) as whole:
+        for path in paths:
+            with file_system.open_input_file(path) as piece:
+                # Readers drop one byte order mark at the start of a file; keep one that is part of a line.
+                if whole.tell() == 0 and piece.read(len(codecs.BOM_UTF8)) == codecs.BOM_UTF8:
+                    whole.write(codecs.BOM_UTF8)
+                piece.seek(0)
+                copyfileobj(piece, whole)

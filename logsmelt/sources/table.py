@@ -130,7 +130,7 @@ class Table:
         return added
 
     def read_parts(self, parts: Parts, schema: StructType) -> DataFrame:
-        paths = [self._locate(part) for part in sorted(parts)]
+        paths = [self.locate(part) for part in sorted(parts)]
         rows = read_parquet(self.spark, paths, schema, sum(parts.values()), **self._read_options(bool(parts)))
         return rows.select(*schema.names) if self.partition_by else rows
 
@@ -147,7 +147,7 @@ class Table:
 
     def files(self, parts: Iterable[str] | None = None) -> Parts:
         """The single files of some parts, by default of the current version."""
-        listings = [self._locate(part).file_sizes() for part in (self.current().parts if parts is None else parts)]
+        listings = [self.locate(part).file_sizes() for part in (self.current().parts if parts is None else parts)]
         return {self.part_name(path): size for listing in listings for path, size in listing.items()}
 
     def part_name(self, path: str) -> str:
@@ -156,7 +156,7 @@ class Table:
     def version_folder(self, number: int) -> Location:
         return self.folder / f"{VERSION_PREFIX}{number}"
 
-    def _locate(self, part: str) -> Location:
+    def locate(self, part: str) -> Location:
         return Location(self.spark, part) if ":/" in part else self.folder / part
 
     def _read_options(self, has_files: bool) -> dict[str, str]:

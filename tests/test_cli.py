@@ -40,6 +40,19 @@ def test_a_day_of_operations(spark, lake, logsmelt, tmp_path, capsys):
     assert "alpha" in shown and "beta" not in shown
 
 
+def test_serving_tables_follow_each_run(spark, lake, logsmelt):
+    for runs in (1, 2):
+        land(lake, f"{runs}.jsonl", line(status="failed"))
+        for command in (["stream"], ["monitor"], ["daily", "2025-01-01", "2999-01-01"], ["publish"]):
+            assert logsmelt(*command) == 0
+        assert rows_of(spark.newSession().table("prod_gold.agent_performance"), "total_runs") == [(runs,)]
+
+    logsmelt("sql", "SELECT * FROM hourly_quality")
+    totals = {"agent_performance_daily": "total_runs", "hourly_quality": "total_rows", "active_periods": "runs"}
+    assert [spark.table(name).groupBy().sum(column).first()[0] for name, column in totals.items()] == [2, 2, 2]
+    assert not spark.table("failure_alerts").isEmpty()
+
+
 @pytest.mark.parametrize("command", ["run", "stream"])
 def test_a_tripped_gate_has_its_own_exit_status_and_stays_in_its_environment(spark, lake, logsmelt, command):
     logsmelt("--environment", "dev", "setup")

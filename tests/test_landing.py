@@ -29,6 +29,12 @@ def test_a_file_written_in_pieces_keeps_its_order(spark, tmp_path, set_conf):
     assert (tmp_path / "big.jsonl").read_text() == "".join(f"{line_no}\n" for line_no in range(1, 101))
 
 
+def test_an_existing_file_is_not_replaced(spark, tmp_path):
+    (tmp_path / "a.jsonl").write_text("newer\n")
+    write_files(frame(spark, LANDING_LINES, [("a.jsonl", 1, "archived", at(1))]), Location(spark, str(tmp_path)))
+    assert (tmp_path / "a.jsonl").read_text() == "newer\n"
+
+
 def test_all_line_endings_subfolders_and_compressed_files_are_read(spark, tmp_path):
     (tmp_path / "mixed.jsonl").write_bytes(b"a\r\nb\rc\n\nd")
     (tmp_path / "packed.jsonl.gz").write_bytes(gzip.compress(b"e\n"))

@@ -1,6 +1,8 @@
 """Every query that SQL can state gives exactly that SQL's result."""
 
 import inspect
+from concurrent.futures import ThreadPoolExecutor
+from pathlib import Path
 
 import pytest
 
@@ -27,10 +29,23 @@ def extracts(data_root, tmp_path_factory):
     }
 
 
+@pytest.fixture(scope="module")
+def comparisons(request, spark, extracts):
+    """The selected comparisons, run a few at a time: on such small tables, one alone leaves most cores idle."""
+
+    def compare(name: str, extract: str) -> None:
+        assert_matches_sql(QUERIES[name](spark, str(extracts[extract])), SQL[name], extracts[extract])
+
+    cases = [test.callspec.params for test in request.session.items if "comparisons" in test.fixturenames]
+    pool = ThreadPoolExecutor(max_workers=4)
+    yield {(case["name"], case["extract"]): pool.submit(compare, **case) for case in cases}
+    pool.shutdown(cancel_futures=True)
+
+
 @pytest.mark.parametrize("extract", ["sample", "awkward", "empty"])
 @pytest.mark.parametrize("name", SQL)
-def test_query_matches_its_sql(spark, extracts, name, extract):
-    assert_matches_sql(QUERIES[name](spark, str(extracts[extract])), SQL[name], extracts[extract])
+def test_query_matches_its_sql(comparisons, name, extract):
+    comparisons[name, extract].result()
 
 
 @pytest.mark.parametrize("name", sorted(QUERIES.keys() - SQL.keys()))
@@ -39,3 +54,8 @@ def test_query_without_sql_gives_rows_exactly_if_there_is_input(spark, extracts,
     assert full.collect()
     assert empty.collect() == []
     assert full.dtypes == empty.dtypes
+
+
+def test_every_query_is_documented():
+    listing = (Path(__file__).parents[1] / "docs" / "queries.md").read_text(encoding="utf-8")
+    assert [name for name in QUERIES if f"| `{name}` |" not in listing] == []

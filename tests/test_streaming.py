@@ -57,6 +57,15 @@ def test_a_replayed_batch_writes_no_table_again(lake):
         assert (table.current().number, table.read().count()) == (0, 1)
 
 
+def test_the_first_batch_of_another_stream_is_not_taken_for_a_replay(lake):
+    land(lake, "a.jsonl", "one")
+    for checkpoint in ("first", "second"):
+        job = layers.landing_to_bronze(lake)
+        job.checkpoint = lake.checkpoint(checkpoint)
+        job.catch_up()
+    assert lake.bronze.read().count() == 2
+
+
 def test_a_bad_batch_halts_every_restart_until_the_threshold_is_raised(spark, lake):
     add(lake.bronze, bronze_row(line(), when=at(22)), bronze_row("junk", when=at(22)))
     for _ in range(2):
