@@ -1,9 +1,7 @@
 """Join rows of any skew with a table that has few rows per key, such as runs with their agents or lines with files."""
 
-import math
 from collections.abc import Sequence
 
-import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -12,14 +10,11 @@ from logsmelt.sources.files import input_bytes
 # A lookup is broadcast only if all of its files together are no larger than this.
 BROADCAST_BYTES = 10 * 1024 * 1024
 
-# At most this many keys are split. Any other key has less than one in this many rows.
-_MAX_HOT_KEYS = 4096
-
 
 def join_lookup(rows: DataFrame, lookup: DataFrame, on: str | Sequence[str], how: str = "inner") -> DataFrame:
     """`rows.join(lookup, on, how)` for an inner, left, left_semi or left_anti join, without a task per hot key.
 
-    `lookup` must be read from files, perhaps filtered or projected, so that their size bounds its own. A small one is
+    `lookup` must come from files by steps that add no rows, so that their size bounds its own. A small one is
     broadcast, unless the session forbids that. A large one is joined by shuffle: the rows of each hot key are dealt
     out over as many slices as its share calls for, and its lookup row is copied to each slice.
     """
@@ -44,15 +39,12 @@ def fits_broadcast(lookup: DataFrame) -> bool:
 
 
 def _hot_keys(rows: DataFrame, keys: list[str]) -> DataFrame:
-    """`hot_hash` and `slices` of the keys that would overfill a shuffle partition, from a sketch of fixed size.
+    """`hot_hash` and `slices` of the keys that have more rows than a shuffle partition's even share.
 
-    The sketch is an estimate, so it is fetched once and both sides of the join are given the same list.
+    There are fewer such keys than partitions, so the list is fetched once and handed to both sides of the join.
     """
     spark = rows.sparkSession
     partitions = int(spark.conf.get("spark.sql.shuffle.partitions"))
-    tracked = min(partitions, _MAX_HOT_KEYS)
-    hashes = rows.select(F.xxhash64(*keys).alias("key_hash"))
-    total, commonest = hashes.selectExpr("count(*)", f"approx_top_k(key_hash, {tracked}, {8 * tracked})").first()
-    slices = {key["item"]: math.ceil(key["count"] / total * partitions) for key in commonest}
-    hot = pa.table({"hot_hash": pa.array(slices.keys(), pa.int64()), "slices": pa.array(slices.values(), pa.int32())})
-    return spark.createDataFrame(hot).where("slices > 1")
+    counts = rows.groupBy(F.xxhash64(*keys).alias("hot_hash")).count()
+    slices = F.ceil(F.col("count") / counts.select(F.sum("count")).scalar() * partitions).cast("int")
+    return spark.createDataFrame(counts.select("hot_hash", slices.alias("slices")).where("slices > 1").toArrow())

@@ -7,7 +7,7 @@ Exact copies are set aside first. For the rest, three ideas keep the work near t
 * Probes are a little longer than that needs. Sets that share a rare item by chance then share too few to be
   similar, and are dismissed before their full contents are compared.
 * Only connectivity is wanted, not every link. Sets take turns, a few first, and sets that are already connected are
-  never paired. A crowd of copies is joined up by its first few members and costs nothing afterwards.
+  never paired. A crowd of near copies is joined up by its first few members and costs nothing afterwards.
 """
 
 import math
@@ -53,6 +53,7 @@ def _exact_copies(members: DataFrame) -> DataFrame:
 
 
 def _link_sets(members: DataFrame, threshold: Fraction) -> DataFrame:
+    """Start each set as a group of its own. In its turn, a set is compared with those that have not had theirs yet."""
     shared = materialize(members.where("holders > 1").drop("holders"))
     sets = materialize(_plan_probes(members, threshold).withColumn("group_id", F.col("set_id")))
 
