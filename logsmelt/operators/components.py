@@ -1,14 +1,18 @@
 """Connected components by randomised contraction (Bögeholz, Brand and Todor, ICDE 2020)."""
 
 from collections.abc import Iterator
-from itertools import count
+from itertools import count, islice
 
-import pandas as pd
+import numpy as np
+import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from logsmelt.operators.lookup import join_lookup
-from logsmelt.sources.scratch import materialize
+from logsmelt.sources.scratch import Scratch, materialize
+
+# A task contracts the edges of this many Arrow batches together.
+_BATCHES_AT_ONCE = 32
 
 
 def connected_components(edges: DataFrame) -> DataFrame:
@@ -16,24 +20,42 @@ def connected_components(edges: DataFrame) -> DataFrame:
 
     In each pass every node takes the name of the lowest-hashed node near it, and edges within one name vanish.
     That removes a constant share of the names on average, so even a long chain takes only logarithmically many
-    passes. `edges` is read more than once and should be cheap to read.
+    passes, each smaller than the last. `edges` is read more than once and should be cheap to read.
     """
+    with Scratch() as scratch:
+        renamings = []
+        for seed in count():
+            renamings.append(leaders := scratch.store(_leaders(edges, seed)))
+            renamed = _rename(_rename(edges, "left", leaders), "right", leaders)
+            edges = scratch.store(renamed.where(F.col("left") != F.col("right")).distinct(), replacing=edges)
+            if edges.isEmpty():
+                break
+        labels = renamings.pop()
+        while renamings:
+            labels = scratch.store(_rename(renamings.pop(), "leader", labels), replacing=labels)
+        smallest = scratch.store(labels.groupBy("leader").agg(F.min("node").alias("component")))
+        return materialize(join_lookup(labels, smallest, "leader").select("node", "component"))
+
+
+def merge_labels(labels: np.ndarray, left: np.ndarray, right: np.ndarray) -> np.ndarray:
+    """Union-find within a task. `labels` gives each index the smallest index of its set, before and after the links."""
+    labels = labels.copy()
+    while (apart := labels[left] != labels[right]).any():
+        left, right = labels[left[apart]], labels[right[apart]]
+        np.minimum.at(labels, np.maximum(left, right), np.minimum(left, right))
+        while not np.array_equal(labels, higher_up := labels[labels]):
+            labels = higher_up
+    return labels
+
+
+def _leaders(edges: DataFrame, seed: int) -> DataFrame:
     node_type = edges.schema["left"].dataType.simpleString()
-    labels = None
-    for seed in count():
-        hashed = edges.select("left", "right", *[F.xxhash64(F.lit(seed), end) for end in ("left", "right")])
-        leaders = materialize(
-            hashed.mapInPandas(_local_leaders, f"node {node_type}, priority long, leader {node_type}")
-            .groupBy("node")
-            .agg(F.min(F.struct("priority", "leader"))["leader"].alias("leader"))
-        )
-        labels = leaders if labels is None else materialize(_rename(labels, "leader", leaders))
-        renamed = _rename(_rename(edges, "left", leaders), "right", leaders)
-        edges = materialize(renamed.where(F.col("left") != F.col("right")).distinct())
-        if edges.isEmpty():
-            break
-    smallest = labels.groupBy("leader").agg(F.min("node").alias("component"))
-    return join_lookup(labels, materialize(smallest), "leader").select("node", "component")
+    hashed = edges.select("left", "right", *[F.xxhash64(F.lit(seed), end) for end in ("left", "right")])
+    return (
+        hashed.mapInArrow(_local_leaders, f"node {node_type}, priority long, leader {node_type}")
+        .groupBy("node")
+        .agg(F.min(F.struct("priority", "leader"))["leader"].alias("leader"))
+    )
 
 
 def _rename(rows: DataFrame, column: str, leaders: DataFrame) -> DataFrame:
@@ -42,18 +64,17 @@ def _rename(rows: DataFrame, column: str, leaders: DataFrame) -> DataFrame:
     return named.withColumn(column, F.coalesce("new_name", column)).select(*rows.columns)
 
 
-def _local_leaders(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-    """A map-side shortcut: within one Arrow batch of edges, "near" extends to everything connected."""
-    for batch in batches:
-        parent = {}
-        for left, right, left_priority, right_priority in batch.itertuples(index=False):
-            low, high = sorted([_root(parent, (left_priority, left)), _root(parent, (right_priority, right))])
-            parent[high] = low
-        yield pd.DataFrame([(node[1], *_root(parent, node)) for node in parent], columns=["node", "priority", "leader"])
-
-
-def _root(parent: dict, node: tuple) -> tuple:
-    while parent.setdefault(node, node) != node:
-        parent[node] = parent[parent[node]]
-        node = parent[node]
-    return node
+def _local_leaders(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """A map-side shortcut: among the edges that a task holds at once, "near" extends to everything connected."""
+    while held := list(islice(batches, _BATCHES_AT_ONCE)):
+        columns = pa.concat_batches(held).columns
+        ends = pa.concat_arrays(columns[:2]).dictionary_encode()
+        priorities = np.empty(len(ends.dictionary), np.int64)
+        priorities[ends.indices.to_numpy()] = pa.concat_arrays(columns[2:]).to_numpy()
+        by_priority = np.argsort(priorities)
+        left, right = np.argsort(by_priority)[ends.indices.to_numpy()].reshape(2, -1)
+        leaders = by_priority[merge_labels(np.arange(len(priorities)), left, right)]
+        nodes = ends.dictionary
+        yield pa.record_batch(
+            {"node": nodes.take(by_priority), "priority": priorities[leaders], "leader": nodes.take(leaders)}
+        )

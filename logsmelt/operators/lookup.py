@@ -5,6 +5,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from logsmelt.session import shuffle_partitions
 from logsmelt.sources.files import input_bytes
 
 # A lookup is broadcast only if all of its files together are no larger than this.
@@ -24,12 +25,12 @@ def join_lookup(rows: DataFrame, lookup: DataFrame, on: str | Sequence[str], how
     hot_keys = F.broadcast(_hot_keys(rows, keys))
 
     def with_slices(side: DataFrame) -> DataFrame:
-        return side.join(hot_keys, F.xxhash64(*keys) == F.col("hot_hash"), "left").fillna(1, "slices")
+        return side.join(hot_keys, F.xxhash64(*keys) == F.col("__hot_hash"), "left").fillna(1, "__slices")
 
     # Unlike a hash of the row, the number of its input partition also deals out exact copies.
-    dealt = with_slices(rows).select(*rows.columns, F.pmod(F.spark_partition_id(), "slices").alias("slice"))
-    copied = with_slices(lookup).select(*lookup.columns, F.explode(F.expr("sequence(0, slices - 1)")).alias("slice"))
-    return dealt.join(copied, [*keys, "slice"], how).drop("slice")
+    dealt = with_slices(rows).withColumn("__slice", F.pmod(F.spark_partition_id(), "__slices"))
+    copied = with_slices(lookup).withColumn("__slice", F.explode(F.expr("sequence(0, __slices - 1)")))
+    return dealt.drop(*hot_keys.columns).join(copied.drop(*hot_keys.columns), [*keys, "__slice"], how).drop("__slice")
 
 
 def fits_broadcast(lookup: DataFrame) -> bool:
@@ -39,12 +40,13 @@ def fits_broadcast(lookup: DataFrame) -> bool:
 
 
 def _hot_keys(rows: DataFrame, keys: list[str]) -> DataFrame:
-    """`hot_hash` and `slices` of the keys that have more rows than a shuffle partition's even share.
+    """The hash and the number of slices of each key that has more rows than a shuffle partition's even share.
 
     There are fewer such keys than partitions, so the list is fetched once and handed to both sides of the join.
     """
     spark = rows.sparkSession
-    partitions = int(spark.conf.get("spark.sql.shuffle.partitions"))
-    counts = rows.groupBy(F.xxhash64(*keys).alias("hot_hash")).count()
-    slices = F.ceil(F.col("count") / counts.select(F.sum("count")).scalar() * partitions).cast("int")
-    return spark.createDataFrame(counts.select("hot_hash", slices.alias("slices")).where("slices > 1").toArrow())
+    counts = rows.groupBy(F.xxhash64(*keys).alias("hash")).count()
+    slices = F.ceil(F.col("count") / counts.select(F.sum("count")).scalar() * shuffle_partitions(spark))
+    hot = counts.select("hash", slices.alias("slices")).where("slices > 1").collect()
+    pairs = ", ".join(f"struct({key_hash}L, {count})" for key_hash, count in hot)
+    return spark.sql(f"SELECT inline(CAST(array({pairs}) AS array<struct<__hot_hash: long, __slices: int>>))")

@@ -16,7 +16,6 @@ from logsmelt.operators.merge import OnMatch, merge_records
 from logsmelt.operators.parse import read_fields
 from logsmelt.operators.quality import QualityCounts, passes_all, split_rows
 from logsmelt.sources.draft import Bookmarks, Draft, new_version
-from logsmelt.sources.files import spread
 from logsmelt.sources.search import KeySearch
 from logsmelt.sources.table import ABSENT, NEW, ORIGIN, REWRITTEN, SET_ASIDE, Parts, Version
 from logsmelt.sources.writes import replace_rows
@@ -36,7 +35,7 @@ def merge_bronze(
     counted like invalid ones. The counts are taken by the writing tasks, which Spark counts once even after a retry.
     """
     admitted = passes_all(lake.config.rules) if hold_back is None else passes_all(lake.config.rules) & ~hold_back
-    parsed = read_fields(spread(bronze).withColumn("record_id", record_id()), lake.config.payload_format)
+    parsed = read_fields(bronze.withColumn("record_id", record_id()), lake.config.payload_format)
     records = parsed.select(*lake.silver.schema.names, admitted.alias("admitted"))
     draft.check_schema(records, "admitted")
 

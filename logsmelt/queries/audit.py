@@ -4,7 +4,6 @@ from pyspark.sql import DataFrame, SparkSession
 
 from logsmelt.reports import audit
 from logsmelt.sources.extract import BRONZE, LANDING_LINES, QUARANTINE, SILVER, read
-from logsmelt.sources.files import spread
 
 
 def landing_backlog(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -19,7 +18,7 @@ def feed_ingest_gaps(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def silver_integrity_audit(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per file, the silver rows whose key or fields disagree with their own line, or that fail today's rules."""
-    return audit.silver_integrity(spread(read(spark, data_dir, SILVER)))
+    return audit.silver_integrity(read(spark, data_dir, SILVER))
 
 
 def layer_reconciliation(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -1,5 +1,8 @@
 """A Spark session for running the jobs on their own. Every function also works with a session of your own."""
 
+from collections.abc import Iterator, Mapping
+from contextlib import contextmanager
+
 from pyspark.sql import SparkSession
 
 DEFAULT_SETTINGS = {
@@ -21,3 +24,21 @@ def build_session(settings: dict[str, str] | None = None) -> SparkSession:
     """The active session, or a new one with `settings` on top of the defaults."""
     builder = SparkSession.builder.config(map=DEFAULT_SETTINGS | (settings or {}))
     return SparkSession.getActiveSession() or builder.getOrCreate()
+
+
+def shuffle_partitions(spark: SparkSession) -> int:
+    """The number of tasks over which the session spreads a large shuffle."""
+    return int(spark.conf.get("spark.sql.shuffle.partitions"))
+
+
+@contextmanager
+def overridden(spark: SparkSession, settings: Mapping[str, str]) -> Iterator[None]:
+    """Change settings of the session for the length of a block."""
+    before = {key: spark.conf.get(key) for key in settings}
+    try:
+        for key, value in settings.items():
+            spark.conf.set(key, value)
+        yield
+    finally:
+        for key, value in before.items():
+            spark.conf.set(key, value)

@@ -110,7 +110,7 @@ class Draft:
         """The rows that were written as `SET_ASIDE`. They can be read until the draft ends."""
         folder = self.workspace / SET_ASIDE
         folders = [folder] if folder.exists() else []
-        return read_parquet(self.table.spark, folders, self.schema, sum(map(Location.size, folders)))
+        return read_parquet(self.table.spark, folders, self.schema)
 
     def _write(self, rows: DataFrame, target: Location, *levels: str) -> Parts:
         levels = [level for level in (*levels, self.table.partition_by) if level]

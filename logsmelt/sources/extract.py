@@ -3,7 +3,6 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from logsmelt import schemas
-from logsmelt.sources.files import spread
 from logsmelt.sources.location import literal_pattern
 
 LANDING_LINES = "landing_lines"
@@ -27,8 +26,3 @@ def read(spark: SparkSession, data_dir: str, table: str) -> DataFrame:
     """A table of the extract, under its declared schema if it has one."""
     reader = spark.read.schema(_SCHEMAS[table]) if table in _SCHEMAS else spark.read
     return reader.parquet(literal_pattern(dataset_path(data_dir, table)))
-
-
-def read_for_parsing(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Bronze, in enough partitions to keep the cores busy."""
-    return spread(read(spark, data_dir, BRONZE))

@@ -1,18 +1,12 @@
-"""Reading and writing files: shared options, and as many tasks as the bytes call for."""
+"""Reading and writing files with the options that all jobs share."""
 
-import math
 from collections.abc import Iterable
 
-from pyspark.errors import AnalysisException
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
 from logsmelt.sources.location import Location, literal_pattern
 
-# A task with less Parquet than this to read spends more time on starting than on its rows.
-MIN_TASK_BYTES = 128 * 1024
-_FULL_SPLIT_BYTES = 64 * 1024 * 1024
-
 _WRITE_OPTIONS = {
     # Hex keys and JSON text take half the space that they do with the default codec.
     "compression": "zstd",
@@ -34,51 +28,20 @@ def write_parquet(rows: DataFrame, folder: Location, *partition_by: str) -> None
     rows.write.options(**_WRITE_OPTIONS).parquet(folder.path, mode="append", partitionBy=partition_by or None)
 
 
-def read_parquet(
-    spark: SparkSession, paths: Iterable[Location], schema: StructType, size: int, **options: str
-) -> DataFrame:
-    """Read files and folders of `size` bytes in all. Tiny files share a task, so that rewrites do not breed more."""
+def read_parquet(spark: SparkSession, paths: Iterable[Location], schema: StructType, **options: str) -> DataFrame:
+    """Read files and folders under a known schema. No paths give no rows."""
     patterns = [literal_pattern(path) for path in paths]
     rows = spark.read.schema(schema).options(**options).parquet(*patterns)
-    if not patterns:
-        return rows.limit(0)
-    tasks = _worthwhile_tasks(size)
-    return rows.coalesce(tasks) if tasks < spark.sparkContext.defaultParallelism else rows
+    return rows if patterns else rows.limit(0)
 
 
 def write_and_read(rows: DataFrame, folder: Location, spark: SparkSession | None = None) -> DataFrame:
     """Compute `rows` into an empty folder and read them back, in the session `spark` if not in their own."""
     write_parquet(rows, folder)
-    return read_parquet(spark or rows.sparkSession, [folder], rows.schema, folder.size())
-
-
-def spread(scan: DataFrame) -> DataFrame:
-    """Deal the rows of a medium-sized scan out evenly over the cores, ahead of costly work on each row.
-
-    Logs compress so well that one split can hold a minute of parsing. A scan that gives every core such splits is
-    left as it is; in a smaller one, a single large file or row group would keep the other cores waiting.
-    """
-    cores, size = scan.sparkSession.sparkContext.defaultParallelism, input_bytes(scan)
-    is_medium = 4 * MIN_TASK_BYTES <= size < cores * _FULL_SPLIT_BYTES
-    return scan.repartition(min(cores, _worthwhile_tasks(size)), *_row_position(scan)) if is_medium else scan
+    return read_parquet(spark or rows.sparkSession, [folder], rows.schema)
 
 
 def input_bytes(rows: DataFrame) -> int:
     """The size of the files that `rows` is computed from, as Spark has listed them. Other sources count as huge."""
     sources = rows._jdf.queryExecution().analyzed().collectLeaves()
     return sum(int(str(sources.apply(index).stats().sizeInBytes())) for index in range(sources.size()))
-
-
-def _row_position(scan: DataFrame) -> list[Column]:
-    """Where each row lies in its Parquet file, if that is known. Dealing by it spares the sort that makes a plain
-    repartition safe under retries."""
-    try:
-        metadata = scan.metadataColumn("_metadata")
-    except AnalysisException:
-        return []
-    is_parquet = "row_index" in scan.select(metadata).schema[0].dataType.names
-    return [metadata["file_name"], metadata["row_index"]] if is_parquet else []
-
-
-def _worthwhile_tasks(size: int) -> int:
-    return max(math.ceil(size / MIN_TASK_BYTES), 1)

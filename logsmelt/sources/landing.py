@@ -7,7 +7,6 @@ from functools import partial
 from itertools import groupby
 from operator import itemgetter
 from shutil import copyfileobj
-from urllib.parse import quote
 
 import pyarrow as pa
 import pyarrow.compute as pc
@@ -18,7 +17,7 @@ from pyspark.sql.streaming import DataStreamReader
 
 from logsmelt.functions.numbers import whole_quotient
 from logsmelt.sources.files import stream_options
-from logsmelt.sources.location import Location, literal_pattern
+from logsmelt.sources.location import Location, arrow_path, literal_pattern
 
 LINES_PER_PIECE = 250_000
 
@@ -88,10 +87,6 @@ def write_files(lines: DataFrame, folder: Location, lines_per_piece: int = LINES
         )
 
 
-def _open_folder(path: str) -> tuple[fs.FileSystem, str]:
-    return fs.FileSystem.from_uri(quote(path.replace("s3a://", "s3://", 1), safe="/:@"))
-
-
 def _piece_texts(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple[tuple[str, int], str]]:
     """Cut sorted batches wherever the piece changes: ((source_file, piece_no), lines with their endings)."""
     for batch in batches:
@@ -103,7 +98,7 @@ def _piece_texts(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple[tuple[str,
 
 
 def _write_pieces(workspace: str, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    file_system, workspace = _open_folder(workspace)
+    file_system, workspace = arrow_path(workspace)
     for (source_file, piece_no), texts in groupby(_piece_texts(batches), key=itemgetter(0)):
         path = f"{workspace}/{uuid.uuid4().hex}"
         with file_system.open_output_stream(path) as piece:
@@ -113,7 +108,7 @@ def _write_pieces(workspace: str, batches: Iterator[pa.RecordBatch]) -> Iterator
 
 
 def _join_pieces(workspace: str, folder: str, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    (file_system, workspace), (_, folder) = _open_folder(workspace), _open_folder(folder)
+    (file_system, workspace), (_, folder) = arrow_path(workspace), arrow_path(folder)
     for batch in batches:
         for file in batch.to_pylist():
             draft, target = f"{workspace}/{uuid.uuid4().hex}", f"{folder}/{file['name']}"

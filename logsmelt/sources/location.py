@@ -5,7 +5,9 @@ import re
 import uuid
 from collections.abc import Iterator
 from contextlib import contextmanager
+from urllib.parse import quote
 
+from pyarrow import fs
 from pyspark.sql import SparkSession
 
 _HIDDEN = ("_", ".")
@@ -117,3 +119,8 @@ class Location:
 def literal_pattern(path: Location | str) -> str:
     """A path in the form for Spark's readers, which would otherwise take brackets and stars in it as wildcards."""
     return re.sub(r"([\\*?\[\]{}])", r"\\\1", str(path))
+
+
+def arrow_path(path: str) -> tuple[fs.FileSystem, str]:
+    """The path of a `Location` as a file system and a path within it, for Python code inside tasks."""
+    return fs.FileSystem.from_uri(quote(path.replace("s3a://", "s3://", 1), safe="/:@"))

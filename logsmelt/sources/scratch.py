@@ -1,22 +1,27 @@
 """Intermediate results in the cluster's shared checkpoint folder, where they outlive any executor."""
 
+import re
 import tempfile
 from collections.abc import Iterator
-from contextlib import contextmanager
+from contextlib import AbstractContextManager, ExitStack, contextmanager
 
 from pyspark.sql import DataFrame, SparkSession
 
+from logsmelt.session import overridden
 from logsmelt.sources.files import write_and_read
 from logsmelt.sources.location import Location
 
 CHECKPOINT_DIR = "spark.checkpoint.dir"
 
+# Once a result is stored, nothing reads the shuffles that led to it. Spark would keep them until a garbage collection.
+_DROP_SHUFFLE_FILES = {"spark.sql.classic.shuffleDependency.fileCleanup.enabled": "true"}
+
 
 def scratch_root(spark: SparkSession) -> Location:
-    """The session's checkpoint folder. Only a single-machine session may leave it unset."""
+    """The session's checkpoint folder. Only a session without separate executors may leave it unset."""
     folder = spark.conf.get(CHECKPOINT_DIR, None) or spark.sparkContext.getCheckpointDir()
     if not folder:
-        if not spark.sparkContext.master.startswith("local"):
+        if not re.fullmatch(r"local(\[.*\])?", spark.sparkContext.master):
             raise RuntimeError(f"Set {CHECKPOINT_DIR} to a folder that all executors share")
         folder = f"file:{tempfile.gettempdir()}"
     return Location(spark, folder)
@@ -28,12 +33,41 @@ def scratch_folder(spark: SparkSession) -> Location:
 
 
 def materialize(rows: DataFrame) -> DataFrame:
-    """Compute `rows` once and keep them until the application ends. This cuts the lineage and makes the size known."""
-    return write_and_read(rows, scratch_folder(rows.sparkSession))
+    """Compute `rows` once and keep them until the application ends. This cuts the lineage and makes the size known.
+
+    It is for what a returned DataFrame depends on. Steps on the way there belong in a `Scratch`.
+    """
+    with overridden(rows.sparkSession, _DROP_SHUFFLE_FILES):
+        return write_and_read(rows, scratch_folder(rows.sparkSession))
 
 
 @contextmanager
 def staged(rows: DataFrame, spark: SparkSession | None = None) -> Iterator[DataFrame]:
     """Like `materialize`, for the length of a block. `spark` is the session to read back in, if not that of `rows`."""
     with scratch_root(rows.sparkSession).temporary_folder("logsmelt") as folder:
-        yield write_and_read(rows, folder, spark)
+        with overridden(rows.sparkSession, _DROP_SHUFFLE_FILES):
+            stored = write_and_read(rows, folder, spark)
+        yield stored
+
+
+class Scratch(AbstractContextManager):
+    """The intermediate results of one job. Each is deleted when it is freed, at the latest when the block ends."""
+
+    def __init__(self):
+        self._held: dict[DataFrame, ExitStack] = {}
+
+    def store(self, rows: DataFrame, replacing: DataFrame | None = None) -> DataFrame:
+        """Compute `rows` once. A loop passes its previous result as `replacing`, so that copies do not pile up."""
+        holder = ExitStack()
+        stored = holder.enter_context(staged(rows))
+        self._held[stored] = holder
+        self.free(replacing)
+        return stored
+
+    def free(self, *stored: DataFrame | None) -> None:
+        """Delete results of `store` that are no longer needed. Anything else is ignored."""
+        for rows in stored:
+            self._held.pop(rows, ExitStack()).close()
+
+    def __exit__(self, *error) -> None:
+        self.free(*self._held)

@@ -131,7 +131,7 @@ class Table:
 
     def read_parts(self, parts: Parts, schema: StructType) -> DataFrame:
         paths = [self.locate(part) for part in sorted(parts)]
-        rows = read_parquet(self.spark, paths, schema, sum(parts.values()), **self._read_options(bool(parts)))
+        rows = read_parquet(self.spark, paths, schema, **self._read_options(bool(parts)))
         return rows.select(*schema.names) if self.partition_by else rows
 
     def stream(self, max_files_per_batch: int | None = None) -> DataFrame:

@@ -8,7 +8,6 @@ from pyspark.sql import functions as F
 from logsmelt.functions.times import ingested_between
 from logsmelt.operators.performance import agent_performance
 from logsmelt.queries import agents, audit, bronze, quality, silver
-from logsmelt.sources import files
 from logsmelt.sources.extract import BRONZE, SILVER, read
 from tests.builders import at
 
@@ -73,12 +72,6 @@ def test_a_date_range_reaches_the_scan(spark, sample, plan_of):
     assert re.search(r"PushedFilters.*GreaterThanOrEqual\(ingested_at.*LessThan\(ingested_at", plan_of(in_range))
 
 
-def test_only_scans_of_medium_size_are_spread(spark, sample, data_root, monkeypatch):
-    small, medium = read(spark, sample, BRONZE), read(spark, str(data_root / "sf0.1"), BRONZE)
-    assert files.spread(small) is small
-    sizes = [row["count"] for row in files.spread(medium).groupBy(F.spark_partition_id()).count().collect()]
-    assert len(sizes) == spark.sparkContext.defaultParallelism
-    assert sum(sizes) == medium.count() and max(sizes) < 1.1 * min(sizes)
-
-    monkeypatch.setattr(files, "_FULL_SPLIT_BYTES", 1024)
-    assert files.spread(medium) is medium
+def test_parsing_needs_no_shuffle_at_any_size(spark, data_root, plan_of):
+    for size in ("sf0.001", "sf0.1"):
+        assert "Exchange" not in plan_of(bronze.parse_payloads(spark, str(data_root / size)))
