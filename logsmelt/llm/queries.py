@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 
 from logsmelt.llm import chat, decontamination, quality, recipe, sharding, simhash, substring_dedup, token_files, urls
 from logsmelt.llm.rows import text_or_empty
+from logsmelt.llm.toxicity import fit_toxicity, score_toxicity
 from logsmelt.sources.extract import read
 from logsmelt.sources.scratch import scratch_folder
 
@@ -92,3 +93,11 @@ def url_verdicts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Allow or block each page: by the standard rules, else by trees that learnt from the URLs those decide."""
     judged = urls.judge_urls(read(spark, data_dir, "pages"), recipe.URL_RULES)
     return judged.select("page_id", "host", "path", "rule", "verdict", "block_probability")
+
+
+def toxicity_scores(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Score every document for toxicity. A quarter is held out: its labels play no part in training."""
+    is_held_out = F.crc32(F.col("doc_id").cast("string").cast("binary")) % 4 == 2
+    docs = read(spark, data_dir, "documents")
+    model = fit_toxicity(docs, read(spark, data_dir, "labels").where(~is_held_out))
+    return score_toxicity(docs, model).select("doc_id", is_held_out.alias("held_out"), "score", "predicted")
