@@ -126,8 +126,6 @@ def _write_file(
 def _encoder_of_worker(tokenizer: Broadcast) -> TextEncoder:
     """A Python worker keeps a broadcast value from task to task, and with it the pieces that the encoder has seen."""
     if "encoder" not in tokenizer.value:
-        # Spark gives a task one core; the library would start a thread for each that the machine has.
-        os.environ.setdefault("TOKENIZERS_PARALLELISM", "false")
         tokenizer.value["encoder"] = TextEncoder(*tokenizer.value["arguments"])
     return tokenizer.value["encoder"]
 

@@ -5,21 +5,27 @@ that pattern is sure to split, and encoding the pieces one by one, therefore giv
 pieces in ten have been seen before. Other kinds of tokenizer get the texts whole.
 """
 
+import codecs
 import json
-from itertools import chain
+from array import array
+from collections.abc import Callable
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 from tokenizers import Tokenizer
 
-from logsmelt.llm.batches import byte_strings, offsets_of, utf8
+from logsmelt.llm.batches import byte_strings, utf8
 
 # Beyond this size, the memory of pieces is cut to its older half, where the common ones are.
 MEMORY_BYTES = 48 << 20
 
-_PIECES_PER_CALL = 4096
 _PLAIN_BYTE_LEVEL = {"type": "ByteLevel", "add_prefix_space": False, "use_regex": True}
+# Latin, Greek and Cyrillic letters, on which all versions of Unicode agree.
+_ONE_WORD = r"\A ?[^\PL\x{0530}-\x{10FFFF}]+\z"
+# A byte-level model spells a visible byte as itself, and the others, in their order, as the characters from U+0100 on.
+_HIDDEN_BYTES = [*range(0x00, 0x21), *range(0x7F, 0xA1), 0xAD]
+_BYTE_LETTERS = "".join(chr(256 + _HIDDEN_BYTES.index(byte) if byte in _HIDDEN_BYTES else byte) for byte in range(256))
 
 
 class TextEncoder:
@@ -33,10 +39,12 @@ class TextEncoder:
         self._tokenizer.no_truncation()
         self._tokenizer.no_padding()
         self._tokenizer.encode_special_tokens = specials_as_text
+        self._model = self._tokenizer.model
         settings = json.loads(definition)
         self._added_tokens = [token["content"] for token in settings.get("added_tokens") or []]
         is_plain = _PLAIN_BYTE_LEVEL.items() <= (settings.get("pre_tokenizer") or {}).items()
         self._can_cut = is_plain and not settings.get("normalizer") and not settings["model"].get("dropout")
+        self._words_are_plain = self._can_cut and not any(f"{token}a".lstrip().isalpha() for token in self._added_tokens)
         self._pieces, self._ids = pa.array([], pa.large_binary()), pa.array([], pa.list_(pa.uint32()))
 
     def encode(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
@@ -65,34 +73,44 @@ class TextEncoder:
         places = np.full(len(pieces.dictionary), -1)
         places[found.drop_null().to_numpy()] = pc.indices_nonzero(found.is_valid()).to_numpy()
         unknown = np.flatnonzero(places < 0)
-        places[unknown] = len(self._pieces) + np.arange(len(unknown))
-        new_pieces = pieces.dictionary.take(unknown)
-        self._pieces = pa.concat_arrays([self._pieces, new_pieces])
-        self._ids = pa.concat_arrays([self._ids, *self._tokenize(new_pieces)])
+        is_word = pc.match_substring_regex(pieces.dictionary.take(unknown).cast(pa.large_string()), _ONE_WORD)
+        is_word = is_word.to_numpy(zero_copy_only=False) & self._words_are_plain
+        for some, tokenize in [(unknown[is_word], self._word_ids), (unknown[~is_word], self._text_ids)]:
+            places[some] = len(self._pieces) + np.arange(len(some))
+            self._remember(pieces.dictionary.take(some), tokenize)
         ids = self._ids.take(places).take(pieces.indices)
         while self._pieces.nbytes + self._ids.nbytes > MEMORY_BYTES:
             self._pieces, self._ids = self._pieces[: len(self._ids) // 2], self._ids[: len(self._ids) // 2]
         return ids
 
-    def _tokenize(self, pieces: pa.Array) -> list[pa.ListArray]:
-        texts, results = pieces.cast(pa.large_string()).to_numpy(zero_copy_only=False).tolist(), []
-        for start in range(0, len(texts), _PIECES_PER_CALL):
-            some = self._tokenizer.encode_batch_fast(texts[start : start + _PIECES_PER_CALL], add_special_tokens=False)
-            ids = np.fromiter(chain.from_iterable(encoding.ids for encoding in some), np.uint32)
-            results.append(pa.ListArray.from_arrays(offsets_of(np.fromiter(map(len, some), int)), ids))
-        return results
+    def _remember(self, pieces: pa.Array, tokenize: Callable[[bytes], list[int]]) -> None:
+        ids, offsets = array("I"), [0]
+        for piece in pieces.to_numpy(zero_copy_only=False):
+            ids.fromlist(tokenize(piece))
+            offsets.append(len(ids))
+        self._pieces = pa.concat_arrays([self._pieces, pieces])
+        self._ids = pa.concat_arrays([self._ids, pa.ListArray.from_arrays(offsets, np.asarray(ids))])
+
+    def _word_ids(self, piece: bytes) -> list[int]:
+        """A piece that the pattern would leave whole goes straight to the model, which is three times as fast."""
+        return [token.id for token in self._model.tokenize(codecs.charmap_decode(piece, "strict", _BYTE_LETTERS)[0])]
+
+    def _text_ids(self, piece: bytes) -> list[int]:
+        return self._tokenizer.encode(piece.decode(), add_special_tokens=False).ids
 
 
 def _sure_splits(data: np.ndarray) -> np.ndarray:
     """For each byte but the first, whether the byte-level pattern splits before it whatever stands further off.
 
-    It does so after an ASCII letter or digit that punctuation follows, after any visible ASCII character that a line
-    feed follows, and before a space that no further white space follows.
+    It does so after an ASCII letter or digit that punctuation follows, before a space that no further white
+    space follows, before a line feed that follows a visible ASCII character, and after such a line feed if it is alone.
     """
     is_visible = (data > 0x20) & (data < 0x7F)
     is_alphanumeric = ((data | 0x20) - ord("a") < 26) | (data - ord("0") < 10)
     # All white space beyond ASCII begins with the byte C2, E1, E2 or E3.
     starts_no_space = is_visible | (data > 0xC2) & ((data < 0xE1) | (data > 0xE3))
-    splits = is_alphanumeric[:-1] & (is_visible & ~is_alphanumeric)[1:] | is_visible[:-1] & (data[1:] == 0x0A)
+    ends_line = is_visible[:-1] & (data[1:] == 0x0A)
+    splits = is_alphanumeric[:-1] & (is_visible & ~is_alphanumeric)[1:] | ends_line
+    splits[1:] |= ends_line[:-1] & starts_no_space[2:]
     splits[:-1] |= (data[1:-1] == 0x20) & starts_no_space[2:]
     return splits
