@@ -9,10 +9,22 @@ _DOUBLE_QUOTED_REST = r'(?s:[^"\\]++|\\.)*+"?+'
 _SINGLE_QUOTED_REST = r"(?s:[^'\\]++|\\.)*+'?+"
 _STRING = f"\"{_DOUBLE_QUOTED_REST}|'{_SINGLE_QUOTED_REST}"
 
+SEPARATOR = "||"
+
+
+def record_text() -> Column:
+    """What a record's key is the hash of."""
+    return F.concat_ws(SEPARATOR, "source_file", "raw_payload")
+
 
 def record_id() -> Column:
     """The key of a line: equal text in the same file is one record, however often it is read."""
-    return F.sha2(F.concat_ws("||", "source_file", "raw_payload"), 256)
+    return F.sha2(record_text(), 256)
+
+
+def may_share_key() -> Column:
+    """Whether another file name and line could give the same key, by holding the separator at another place."""
+    return F.col("source_file").contains("|") | F.col("raw_payload").contains("|")
 
 
 def record_origin() -> Column:
@@ -30,14 +42,17 @@ def skeleton(payload: Column) -> Column:
     return F.regexp_replace(emptied, rf"""\G((?:[^"'1-9]++|{_STRING})*+)[0-9]{{1,18}}+(?![0-9])""", r"$1\1")
 
 
+def with_marked_strings(payload: Column) -> Column:
+    """The payload with a leading 's' in every key and string. Read as text, "45" can then still be told from 45."""
+    return F.regexp_replace(payload, f"(\")({_DOUBLE_QUOTED_REST})|(')({_SINGLE_QUOTED_REST})", "$1$3s$2$4")
+
+
 def key_types(payload: Column) -> Column:
     """The top-level keys of a JSON object as sorted (key_name, position, value_type) structs, repeats included.
 
-    Null unless the payload reads as an object. Reading into a map turns every value into text, so each string is
-    first given a leading 's' that tells "45" from 45.
+    Null unless the payload reads as an object.
     """
-    strings = f"(\")({_DOUBLE_QUOTED_REST})|(')({_SINGLE_QUOTED_REST})"
-    entries = F.map_entries(F.from_json(F.regexp_replace(payload, strings, "$1$3s$2$4"), "map<string, string>"))
+    entries = F.map_entries(F.from_json(with_marked_strings(payload), "map<string, string>"))
     return F.sort_array(F.transform(entries, _describe_entry))
 
 

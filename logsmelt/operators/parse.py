@@ -1,12 +1,13 @@
 """Read raw log lines into typed columns."""
 
 from functools import reduce
+from operator import getitem
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.types import BooleanType, DataType, IntegralType
+from pyspark.sql.types import BooleanType, DataType, IntegralType, StringType
 
-from logsmelt.functions.payload import record_id
+from logsmelt.functions.payload import record_id, with_marked_strings
 from logsmelt.log_format import AGENT_LOG_FORMAT, PayloadFormat
 from logsmelt.schemas import STRING, extended
 
@@ -23,18 +24,21 @@ def with_column_once(rows: DataFrame, name: str, costly: Column) -> DataFrame:
     return rows.withColumn(name, F.explode(F.array(costly)))
 
 
-def read_fields(lines: DataFrame, payload_format: PayloadFormat = AGENT_LOG_FORMAT) -> DataFrame:
+def read_fields(
+    lines: DataFrame, payload_format: PayloadFormat = AGENT_LOG_FORMAT, only_if: Column | None = None
+) -> DataFrame:
     """Put the format's columns, read from `raw_payload`, in front of the existing ones.
 
     No row is dropped. A field that is missing or mistyped is null while the others stay; a line that is no JSON
-    object has only nulls. Keys are case-sensitive, and of a repeated key the last counts.
+    object has only nulls. Keys are case-sensitive, and of a repeated key the last counts. Rows for which
+    `only_if` is not true are not read, and have only nulls too.
     """
     schema = extended(payload_format.schema, **{_FAULT: STRING})
-    payload = F.from_json("raw_payload", schema, {"columnNameOfCorruptRecord": _FAULT})
-    fields = [
-        f"{_field(path, payload_format.column_type(name))} AS `{name}`" for name, path in payload_format.columns.items()
-    ]
-    return with_column_once(lines, "payload", payload).selectExpr(*fields, "* EXCEPT (payload)")
+    typed = F.from_json("raw_payload", schema, {"columnNameOfCorruptRecord": _FAULT})
+    payload = F.transform(F.array(typed), _unless_broken)[0]
+    payload = payload if only_if is None else F.when(only_if, payload)
+    fields = [_field(path, payload_format.column_type(name)).alias(name) for name, path in payload_format.columns.items()]
+    return with_column_once(lines, "payload", payload).select(*fields, F.expr("* EXCEPT (payload)"))
 
 
 def parse_payloads(bronze: DataFrame, payload_format: PayloadFormat = AGENT_LOG_FORMAT) -> DataFrame:
@@ -43,20 +47,31 @@ def parse_payloads(bronze: DataFrame, payload_format: PayloadFormat = AGENT_LOG_
     return read_fields(lines, payload_format).withColumn("record_id", record_id())
 
 
-def _field(path: str, data_type: DataType) -> str:
-    """The SQL expression for the field at a dotted path of the parsed `payload`.
+def _unless_broken(payload: Column) -> Column:
+    """The JSON reader keeps the fields before a fault, be it a mistyped value or a break inside a nested one.
 
-    When a key is repeated with a value of the wrong type, the JSON reader leaves the earlier value in place. So a line
-    that has both a value and a fault is read once more, untyped, to see how its last value is written.
+    Only the lines with a fault are read once more, without types, to tell which it is.
     """
-    steps = [f"`{step}`" for step in path.split(".")]
-    value = f"payload.{'.'.join(steps)}"
-    if not isinstance(data_type, (IntegralType, BooleanType)):
+    return F.when(payload[_FAULT].isNull() | F.from_json("raw_payload", "map<string, string>").isNotNull(), payload)
+
+
+def _field(path: str, data_type: DataType) -> Column:
+    """The field at a dotted path of the parsed `payload`.
+
+    When a key is repeated with a value of the wrong type, the JSON reader leaves the earlier value in place. So in a
+    line that has both a value and a fault, the path is followed once more as text, taking the last value at each step.
+    """
+    steps = path.split(".")
+    value = reduce(getitem, steps, F.col("payload"))
+    is_text = isinstance(data_type, StringType)
+    if not isinstance(data_type, (IntegralType, BooleanType)) and not (is_text and steps[1:]):
         return value
-    untyped = reduce(lambda inner, step: f"struct<{step}: {inner}>", reversed(steps), "variant")
-    last_value = f"from_json(raw_payload, '{untyped}').{'.'.join(steps)}"
-    written_as = "BOOLEAN" if isinstance(data_type, BooleanType) else "BIGINT"
-    return f"""CASE
-        WHEN payload.{_FAULT} IS NULL OR {value} IS NULL THEN {value}
-        WHEN schema_of_variant({last_value}) = '{written_as}' THEN try_cast({last_value} AS {data_type.simpleString()})
-    END"""
+    last = with_marked_strings(F.col("raw_payload"))
+    for step in steps:
+        last = F.from_json(last, f"`s{step}` string")[f"s{step}"]
+    if is_text:
+        checked = F.when(last.isNotNull(), value)
+    else:
+        literal = "true|false" if isinstance(data_type, BooleanType) else "-?[0-9]+"
+        checked = F.regexp_extract(last, rf"\A(?:{literal})\z", 0).try_cast(data_type)
+    return F.when(F.col("payload")[_FAULT].isNull() | value.isNull(), value).otherwise(checked)

@@ -8,7 +8,7 @@ from collections import Counter
 import pytest
 from pyspark.sql import functions as F
 
-from logsmelt.log_format import AGENT_LOG_RULES, WIDE_AGENT_LOG_FORMAT
+from logsmelt.log_format import AGENT_LOG_RULES, PAYLOAD_FORMATS, WIDE_AGENT_LOG_FORMAT
 from logsmelt.operators.parse import parse_payloads, read_fields
 from logsmelt.operators.quality import QualityCounts, QualityGateError, split_rows, tag_failures
 from logsmelt.operators.repair import repair_records
@@ -100,6 +100,45 @@ def test_mistyped_optional_fields_leave_the_others_alone(spark):
     ]
 
 
+def plain_reading(text: str) -> tuple:
+    """The columns of the wide format, by Python's own JSON reader."""
+    try:
+        payload = json.JSONDecoder().raw_decode(text)[0]
+    except ValueError:
+        payload = {}
+
+    def as_text(value: object) -> str | None:
+        return value if value is None or isinstance(value, str) else json.dumps(value, separators=(",", ":"))
+
+    def if_typed(value: object, kind: type) -> object:
+        return value if type(value) is kind and -(2**31) <= value < 2**31 else None
+
+    agent, status, trace, error = (as_text(payload.get(key)) for key in ("agent", "status", "trace", "error"))
+    tokens = payload["usage"].get("tokens") if isinstance(payload.get("usage"), dict) else None
+    duration, cached = if_typed(payload.get("duration_ms"), int), if_typed(payload.get("cached"), bool)
+    return agent, status, duration, trace, error, if_typed(tokens, int), cached
+
+
+@pytest.mark.parametrize("payload_format", PAYLOAD_FORMATS.values(), ids=PAYLOAD_FORMATS)
+def test_every_prefix_of_nested_lines_with_repeated_keys_agrees_with_a_plain_json_reader(spark, payload_format):
+    rng = random.Random(9)
+    keys = ["agent", "status", "duration_ms", "trace", "error", "usage", "usage", "cached", "other"]
+    values = ['"a"', "7", "4.5", "true", "null", '"7"', "3000000000", '{"x":{"y":[1,"z"]}}', '[{"tokens":2}]']
+    values += ['{"tokens":3}', r'"{\"tokens\":4}"']
+    entries = [f'"{key}":{value}' for key in keys for value in values]
+    entries += ['"usage":{"tokens":3,"tokens":"x"}', '"usage":{"tokens":[],"tokens":5}', '"usage":{"tokens":8}'] * 4
+    whole = [
+        '{"status":"success","duration_ms":5,"agent":{"x":1}}',
+        '{"agent":"a","status":{"code":tru}}',
+        '{"agent":"a","usage":{"tokens":3},"usage":7}',
+        *["{" + ",".join(rng.choices(entries, k=7)) + "}" for _ in range(300)],
+    ]
+    lines = {*whole, *[text[:end] for text in whole[:40] for end in range(len(text))]}
+    parsed = read_fields(frame(spark, BRONZE, map(bronze_row, lines)), payload_format)
+    width = len(payload_format.columns)
+    assert {row.raw_payload: row[:width] for row in parsed.collect()} == {text: plain_reading(text)[:width] for text in lines}
+
+
 def test_repair_forgives_only_faults_of_format(spark):
     repaired = {
         line(status=" TimeOut "): ("timeout", 100),
