@@ -1,6 +1,6 @@
-"""Group sets that overlap strongly, exactly and without comparing all pairs.
+"""Group sets that overlap strongly, exactly.
 
-Exact copies are set aside first. For the rest, three ideas keep the work near the size of the input.
+Exact copies are set aside first. For the rest, these ideas keep the work down.
 
 * Prefix filtering (Xiao et al., WWW 2008): two similar sets must share one of their rarest items, so only those,
   the *probe*, are joined. An item that nearly every set holds is in nearly no probe.
@@ -8,6 +8,13 @@ Exact copies are set aside first. For the rest, three ideas keep the work near t
   similar, and are dismissed before their full contents are compared.
 * Only connectivity is wanted, not every link. Sets take turns, a few first, and sets that are already connected are
   never paired. A crowd of near copies is joined up by its first few members and costs nothing afterwards.
+* A set whose probe holds common items also carries a *signature*: the items are hashed into parts, and each part gives
+  one bit, the parity of the set's items in it. By the pigeonhole principle, two sets differ in at least as many items
+  as their signatures do in bits (Sandes et al., 2020). The join tests that, so dissimilar pairs never leave it.
+* The holders of a common item are cut into tiles, and each pair of tiles is a join key of its own.
+
+No exact method is near linear for many dissimilar sets that consist only of common items. There the number of signature
+tests does grow with the square of an item's holders, but they are spread evenly and nothing is stored for them.
 """
 
 import math
@@ -18,7 +25,7 @@ from pyspark.sql import functions as F
 
 from logsmelt.operators.components import connected_components
 from logsmelt.operators.lookup import join_lookup
-from logsmelt.sources.scratch import materialize
+from logsmelt.sources.scratch import Scratch, materialize
 
 # Items with about the same number of holders are spread over this many rarity classes.
 _SLICES = 16
@@ -26,6 +33,11 @@ _SLICES = 16
 _SPARE_SHARE, _SPARE_MAX_HOLDERS = Fraction(1, 10), 16
 # Each turn takes this many times as many sets as the one before.
 _TURN_GROWTH = 16
+# A signature has 64 bits for each of these, and tells sets apart up to about as many items.
+_SIGNATURE_WORDS = 16
+
+# A tile has about this many of the sets that hold an item.
+TILE_SETS = 256
 
 
 def overlap_groups(members: DataFrame, threshold: Fraction) -> DataFrame:
@@ -36,51 +48,66 @@ def overlap_groups(members: DataFrame, threshold: Fraction) -> DataFrame:
     """
     if not 0 < threshold <= 1:
         raise ValueError(f"The threshold must be above 0 and at most 1, not {threshold}")
-    members = materialize(members.distinct())
-    copies = materialize(_exact_copies(members))
-    groups = _link_sets(_with_rarity(join_lookup(members, copies, "set_id", "left_anti")), threshold)
-    of_copies = join_lookup(copies, groups.withColumnRenamed("set_id", "original"), "original")
-    return groups.unionByName(of_copies.drop("original"))
+    with Scratch() as scratch:
+        members = scratch.store(members.distinct())
+        copies = scratch.store(_exact_copies(members, scratch))
+        ranked = _with_rarity(join_lookup(members, copies, "set_id", "left_anti"), scratch)
+        groups = _link_sets(ranked, threshold, scratch)
+        of_copies = join_lookup(copies, groups.withColumnRenamed("set_id", "original"), "original")
+        return materialize(groups.unionByName(of_copies.drop("original")))
 
 
-def _exact_copies(members: DataFrame) -> DataFrame:
+def _exact_copies(members: DataFrame, scratch: Scratch) -> DataFrame:
     """`set_id` and `original` of each set that equals one with a smaller id, going by size and a 128-bit checksum."""
     checksums = [F.bit_xor(F.xxhash64(F.lit(seed), "item")) for seed in (1, 2)]
     contents = members.groupBy("set_id").agg(F.array(F.count("*"), *checksums).alias("content"))
     originals = contents.groupBy("content").agg(F.min("set_id").alias("original"), F.count("*").alias("sets"))
-    copied = materialize(originals.where("sets > 1").drop("sets"))
+    copied = scratch.store(originals.where("sets > 1").drop("sets"))
     return join_lookup(contents, copied, "content").where("set_id != original").drop("content")
 
 
-def _link_sets(members: DataFrame, threshold: Fraction) -> DataFrame:
+def _link_sets(members: DataFrame, threshold: Fraction, scratch: Scratch) -> DataFrame:
     """Start each set as a group of its own. In its turn, a set is compared with those that have not had theirs yet."""
-    shared = materialize(members.where("holders > 1").drop("holders"))
-    sets = materialize(_plan_probes(members, threshold).withColumn("group_id", F.col("set_id")))
+    shared = scratch.store(members.where("holders > 1").drop("holders"))
+    sets = scratch.store(_plan_probes(members, threshold).withColumn("group_id", F.col("set_id")))
+    sets = scratch.store(_with_signatures(sets, shared), replacing=sets)
 
     turns = math.ceil(math.log(sets.agg(F.max("crowd")).first()[0] or 1, _TURN_GROWTH))
     for turn in range(turns):
-        waiting = sets.where(_turn(turns) >= turn).withColumn("is_due", _turn(turns) == turn)
-        candidates = materialize(_candidates(shared, waiting, threshold))
-        if not candidates.isEmpty():
-            sets = _merge_groups(sets, materialize(_verify(candidates, shared, threshold)))
+        with Scratch() as own:
+            waiting = sets.where(_turn(turns) >= turn).withColumn("is_due", _turn(turns) == turn)
+            candidates = own.store(_candidates(_meetings(shared, waiting, threshold, own), threshold))
+            if not candidates.isEmpty():
+                links = own.store(_verify(candidates, shared, threshold))
+                sets = scratch.store(_merge_groups(sets, links), replacing=sets)
     return sets.select("set_id", "size", "group_id")
 
 
 def _merge_groups(sets: DataFrame, links: DataFrame) -> DataFrame:
     merged = join_lookup(sets, connected_components(links).withColumnRenamed("node", "group_id"), "group_id", "left")
-    return materialize(merged.withColumn("group_id", F.coalesce("component", "group_id")).drop("component"))
+    return merged.withColumn("group_id", F.coalesce("component", "group_id")).drop("component")
 
 
-def _with_rarity(members: DataFrame) -> DataFrame:
+def _with_rarity(members: DataFrame, scratch: Scratch) -> DataFrame:
     """Add `holders`, the number of sets with the item, and `rarity`, a class that orders all items rarest first.
 
     There are at most a few thousand classes, so a probe can be chosen from class counts without sorting its set.
     """
-    holders = materialize(members.groupBy("item").agg(F.count("*").alias("holders")).where("holders > 1"))
+    holders = scratch.store(members.groupBy("item").agg(F.count("*").alias("holders")).where("holders > 1"))
     rarity = F.floor(F.log2("holders") * 4) * _SLICES + F.pmod(F.hash("item"), F.lit(_SLICES))
     return join_lookup(members, holders, "item", "left").fillna(1, "holders").withColumn("rarity", rarity)
 
 
+def _with_signatures(sets: DataFrame, shared: DataFrame) -> DataFrame:
+    """Add the `signature` of the shared items of each set that probes with a common one, as an array of numbers."""
+    crowded = sets.where(F.col("crowd") > _SPARE_MAX_HOLDERS).select("set_id")
+    parts = join_lookup(shared, crowded, "set_id", "left_semi").selectExpr(
+        "set_id", f"int(pmod(xxhash64(item), {64 * _SIGNATURE_WORDS})) AS part"
+    )
+    words = [f"bit_xor(IF(part div 64 = {word}, shiftleft(1L, part), 0L))" for word in range(_SIGNATURE_WORDS)]
+    return sets.join(parts.groupBy("set_id").agg(F.expr(f"array({', '.join(words)}) AS signature")), "set_id", "left")
+
+
 def _at_least(count: Column, share: Fraction, whole: Column) -> Column:
     return count * share.denominator >= whole * share.numerator
 
@@ -127,27 +154,52 @@ def _is_similar(common: Column, threshold: Fraction) -> Column:
     return _at_least(common, threshold, F.col("both_sizes") - common)
 
 
-def _candidates(shared: DataFrame, waiting: DataFrame, threshold: Fraction) -> DataFrame:
-    """Pairs from different groups, at least one of them due, whose probes have enough in common."""
+def _meetings(shared: DataFrame, waiting: DataFrame, threshold: Fraction, scratch: Scratch) -> DataFrame:
+    """A `smaller` and a `larger` set for each item in both their probes, if they could be similar.
+
+    They are from different groups, and at least one is due. The join must not even walk through other pairs. So whether
+    the larger one is due is part of the key, and a set meets the groups that hold its item before it meets their members.
+    """
 
     def probes(role: str) -> DataFrame:
-        owner = F.struct("size", "set_id", "group_id", "is_due", f"as_{role}.*").alias(role)
+        owner = F.struct("size", "set_id", "group_id", "signature", f"as_{role}.*").alias(role)
         in_probe = F.col("rarity") <= F.col(f"as_{role}.last_rarity")
-        return join_lookup(shared, waiting, "set_id").where(in_probe).select("item", owner)
-
-    # The joins must not even walk through the unwanted pairs. So whether the partner is due is part of the key, and
-    # a set meets the groups that hold its item before it meets their members.
-    larger = probes("larger").select("item", "larger.group_id", "larger.is_due", "larger")
-    holding = ["item", "is_due", "group_id"]
-    meetings = (
-        probes("smaller")
-        .withColumn("is_due", F.explode(F.expr("IF(smaller.is_due, array(true, false), array(true))")))
-        .join(larger.select(*holding).distinct(), ["item", "is_due"])
-        .where("smaller.group_id != group_id")
-        .join(larger, holding)
-        .where("(smaller.size, smaller.set_id) < (larger.size, larger.set_id)")
-        .where(_at_least(F.col("smaller.size"), threshold, F.col("larger.size")))
+        return join_lookup(shared, waiting, "set_id").where(in_probe).select("item", "is_due", "group_id", owner)
+
+    key, wanted = ["item", "is_due"], F.explode(F.expr("IF(is_due, array(true, false), array(true))"))
+    sides = {"smaller": probes("smaller").withColumn("is_due", wanted), "larger": probes("larger")}
+    items = sides["smaller"].unionByName(sides["larger"], allowMissingColumns=True).groupBy(key)
+    items = items.agg(
+        *[F.ceil(F.count(role) / TILE_SETS).alias(f"{role}_tiles") for role in sides],
+        (F.min("group_id") < F.max("group_id")).alias("is_contested"),
     )
+    items = scratch.store(items.where("is_contested AND smaller_tiles > 0 AND larger_tiles > 0"))
+
+    def tiled(role: str, other: str) -> DataFrame:
+        return join_lookup(sides[role], items, key).selectExpr(
+            *key,
+            role,
+            f"pmod(xxhash64({role}.set_id), {role}_tiles) AS {role}_tile",
+            f"explode(sequence(0L, {other}_tiles - 1)) AS {other}_tile",
+        )
+
+    place = [*key, "smaller_tile", "larger_tile"]
+    groups = tiled("larger", "smaller").groupBy(*place, "larger.group_id").agg(F.collect_list("larger").alias("members"))
+    partners = F.filter("members", lambda larger: _may_be_similar(F.col("smaller"), larger, threshold))
+    met = tiled("smaller", "larger").join(groups, place).where("smaller.group_id != group_id").where(F.size(partners) > 0)
+    return met.select("smaller", F.explode(partners).alias("larger"))
+
+
+def _may_be_similar(smaller: Column, larger: Column, threshold: Fraction) -> Column:
+    words = [smaller["signature"][word].bitwiseXOR(larger["signature"][word]) for word in range(_SIGNATURE_WORDS)]
+    differing = F.greatest(sum(map(F.bit_count, words)), larger["size"] - smaller["size"])
+    both = smaller["size"] + larger["size"]
+    first, second = (F.struct(own["size"].alias("size"), own["set_id"].alias("id")) for own in (smaller, larger))
+    return (first < second) & _at_least(both - differing, threshold, both + differing)
+
+
+def _candidates(meetings: DataFrame, threshold: Fraction) -> DataFrame:
+    """The pairs whose probes have enough in common."""
     # Any further common item lies beyond the probe that ends first.
     unseen = F.expr("IF(smaller.last_rarity <= larger.last_rarity, smaller.left_out, larger.left_out)")
     return (

@@ -36,19 +36,38 @@ def test_no_link_is_missed_or_invented(spark, threshold):
     assert group(spark, sets, threshold) == [(set_id, len(items), groups[set_id]) for set_id, items in sets.items()]
 
 
-def test_a_crowd_of_near_copies_is_not_compared_pair_by_pair(spark, either_join, monkeypatch):
-    compared, verify = [], overlap._verify
+@pytest.fixture
+def compared(monkeypatch) -> list[int]:
+    """The number of candidate pairs in each turn."""
+    counts, verify = [], overlap._verify
 
     def counting_verify(candidates, *arguments):
-        compared.append(candidates.count())
+        counts.append(candidates.count())
         return verify(candidates, *arguments)
 
     monkeypatch.setattr(overlap, "_verify", counting_verify)
+    return counts
+
+
+def test_a_crowd_of_near_copies_is_not_compared_pair_by_pair(spark, either_join, compared):
     sets = {set_id: {*range(9), 100 + set_id} for set_id in range(1000)}
     assert group(spark, sets, Fraction(3, 5)) == [(set_id, 10, 0) for set_id in sets]
     assert sum(compared) < 30 * len(sets)
 
 
+def test_sets_of_only_common_items_give_few_candidates_and_lose_no_link_between_tiles(spark, compared, monkeypatch):
+    monkeypatch.setattr(overlap, "TILE_SETS", 40)
+    rng = random.Random(7)
+    sets = {set_id: set(rng.sample(range(100), 30)) for set_id in range(500)}
+    for set_id in range(20):
+        others = sorted(set(range(100)) - sets[set_id])
+        changed = 7 + set_id % 2
+        sets[500 + set_id] = {*rng.sample(sorted(sets[set_id]), 30 - changed), *rng.sample(others, changed)}
+    groups = smallest_reachable(sets, [(set_id, 500 + set_id) for set_id in range(0, 20, 2)])
+    assert group(spark, sets, Fraction(3, 5)) == [(set_id, 30, groups[set_id]) for set_id in sets]
+    assert sum(compared) < len(sets) / 10
+
+
 def test_components_of_long_chains_and_a_star(spark, set_conf):
     set_conf("spark.sql.execution.arrow.maxRecordsPerBatch", 20)
     rng = random.Random(6)
