@@ -1,14 +1,15 @@
 """Each agent's normal latency band, found by repeatedly setting aside its extreme runs (sigma clipping)."""
 
+from functools import reduce
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from logsmelt.functions.runs import succeeded
-from logsmelt.operators.percentiles import CELL_WIDTH
-from logsmelt.sources.scratch import materialize
+from logsmelt.operators.lookup import join_lookup
+from logsmelt.sources.scratch import Scratch, materialize
 
 _EXACT = "decimal(38, 0)"
-_MOMENTS = ("runs", "total", "squared")
 
 
 def clipped_baseline(silver: DataFrame, deviations: int = 3, max_passes: int = 10) -> DataFrame:
@@ -16,57 +17,43 @@ def clipped_baseline(silver: DataFrame, deviations: int = 3, max_passes: int = 1
 
     Each pass drops the runs strictly beyond that distance for good; `rounds` counts the passes that dropped any.
     What is kept is always a range of durations, so the state is one row per agent. A pass reads the counts per
-    distinct duration, not the runs, and meets them in blocks of bounded size, so no task gets a whole agent.
+    distinct duration, not the runs, and sums only those of the agents that have not settled. It ends when all have.
     """
-    durations = materialize(
-        silver.where(succeeded())
-        .groupBy("agent_id", "duration_ms")
-        .agg(F.count("*").alias("runs"))
-        .selectExpr(
-            "*",
-            f"duration_ms div {CELL_WIDTH} AS block",
-            "runs * duration_ms AS total",
-            f"CAST(runs AS {_EXACT}) * duration_ms * duration_ms AS squared",
-        )
-    )
-    kept = durations.groupBy("agent_id").agg(
-        F.collect_set("block").alias("blocks"),
-        F.sum("runs").alias("success_runs"),
-        F.lit(0).alias("rounds"),
-        F.min("duration_ms").alias("lowest"),
-        F.max("duration_ms").alias("highest"),
-        *[F.sum(moment).alias(f"kept_{moment}") for moment in _MOMENTS],
-    )
-    for _ in range(max_passes):
-        kept = _clip(_with_statistics(kept), durations, deviations)
-    return (
-        _meet(_with_statistics(kept), durations, "duration_ms <= highest")
-        .groupBy("agent_id", "success_runs", "kept_runs", "rounds", "mean_ms", "stddev_ms")
-        .agg(F.max("duration_ms").alias("max_kept_ms"))
-    )
+    counts = silver.where(succeeded()).groupBy("agent_id", "duration_ms").agg(F.count("*").alias("runs"))
+    with Scratch() as scratch:
+        durations = scratch.store(counts)
+        moving = _moments(durations).selectExpr("*", "kept_runs AS success_runs", "0 AS rounds")
+        moving, settled = scratch.store(_with_limits(moving, deviations)), []
+        for _ in range(max_passes):
+            settled.append(moving.where("is_settled"))
+            if (moving := moving.where("NOT is_settled")).isEmpty():
+                break
+            limits = moving.select("agent_id", "success_runs", "rounds", "low", "high")
+            within = join_lookup(durations, limits, "agent_id").where("duration_ms BETWEEN low AND high")
+            clipped = _moments(within, "success_runs", "rounds").withColumn("rounds", F.col("rounds") + 1)
+            moving = scratch.store(_with_limits(clipped, deviations))
+        agents = reduce(DataFrame.unionByName, settled, moving)
+        columns = ["agent_id", "success_runs", "kept_runs", "rounds", "mean_ms", "stddev_ms", "highest AS max_kept_ms"]
+        return materialize(agents.selectExpr(*columns))
 
 
-def _clip(kept: DataFrame, durations: DataFrame, deviations: int) -> DataFrame:
-    """One pass: narrow each agent's range, and subtract the runs that fall out of it from the agent's moments."""
-    narrowed = kept.selectExpr(
-        "*", f"greatest(lowest, {_limit(-1, deviations)}) AS low", f"least(highest, {_limit(1, deviations)}) AS high"
-    )
-    return (
-        _meet(narrowed, durations, "duration_ms BETWEEN lowest AND highest AND duration_ms NOT BETWEEN low AND high")
-        .groupBy("agent_id", "blocks", "success_runs", F.expr("low AS lowest"), F.expr("high AS highest"))
-        .agg(
-            F.expr("max(rounds) + int(count(runs) > 0) AS rounds"),
-            *[F.expr(f"max(kept_{moment}) - zeroifnull(sum({moment})) AS kept_{moment}") for moment in _MOMENTS],
-        )
+def _moments(durations: DataFrame, *constants: str) -> DataFrame:
+    return durations.groupBy("agent_id", *constants).agg(
+        F.min("duration_ms").alias("lowest"),
+        F.max("duration_ms").alias("highest"),
+        F.sum("runs").alias("kept_runs"),
+        F.expr("sum(runs * duration_ms) AS kept_total"),
+        F.expr(f"sum(CAST(runs AS {_EXACT}) * duration_ms * duration_ms) AS kept_squared"),
     )
 
 
-def _meet(agents: DataFrame, durations: DataFrame, condition: str) -> DataFrame:
-    """Each agent with those of its durations that meet the condition, if any."""
-    return agents.withColumn("own_block", F.explode("blocks")).join(
-        durations.withColumnRenamed("agent_id", "owner"),
-        F.expr(f"owner = agent_id AND block = own_block AND {condition}"),
-        "left",
+def _with_limits(kept: DataFrame, deviations: int) -> DataFrame:
+    """Add the range from `low` to `high` that the next pass keeps. An agent `is_settled` if that is all it has."""
+    return _with_statistics(kept).selectExpr(
+        "*",
+        f"greatest(lowest, {_limit(-1, deviations)}) AS low",
+        f"least(highest, {_limit(1, deviations)}) AS high",
+        "low <=> lowest AND high <=> highest AS is_settled",
     )
 
 

@@ -16,18 +16,22 @@ _WORD_WITH_DIGIT = r"(?<![A-Za-z0-9])[A-Za-z]*+[0-9][A-Za-z0-9]*+"
 _WORD = r"\p{L}++"
 # A wildcard, a word or any other single character, each with the space that follows it.
 _TOKEN = rf"(?s)(?:\Q{WILDCARD}\E|{_WORD}|.) ?"
+# Five or more items with the same token between each two, as in a chain of calls, or with the same comma or semicolon.
+_LIST = r"(?<!\S)\S++( \S++ )\S++(?:\1\S++){3,}+|(?<![^\s,;])[^\s,;]++([,;] ?+)[^\s,;]++(?:\2[^\s,;]++){3,}+"
 
 
 def line_templates(quarantine: DataFrame, min_variants: int = 3) -> DataFrame:
     """One row per template, with its volume, spread, time span and an example. Every non-JSON row is in exactly one.
 
-    Anything with a digit in it is masked outright. Other variable words, such as names, are learned (after Nagappan
-    and Vouk, MSR 2010): among lines of one length, a fixed word recurs at its position as often as the words and
-    punctuation around it do, while a variable one is at least `min_variants` times rarer than the median of those.
+    Anything with a digit in it is masked outright, and a list of any length becomes two masked items. Other variable
+    words, such as names, are learned (after Nagappan and Vouk, MSR 2010): among lines of one length, a fixed word recurs
+    at its position as often as the words and punctuation around it do, while a variable one is at least `min_variants`
+    times rarer than the median of those.
     """
     line = F.col("raw_payload")
     is_object = F.from_json(line, "map<string, string>").isNotNull()
     masked = F.regexp_replace(F.trim(F.regexp_replace(line, r"\s+", " ")), _WORD_WITH_DIGIT, WILDCARD)
+    masked = F.regexp_replace(masked, _LIST, f"{WILDCARD}$1$2{WILDCARD}")
     shape = F.when(line.rlike(r"\A\s*\z"), BLANK_TEMPLATE).when(line.rlike(r"\A[\s\[]*\{"), BROKEN_JSON_TEMPLATE)
     sightings = materialize(
         quarantine.where(~is_object & F.try_parse_json(line).isNull())
@@ -40,9 +44,9 @@ def line_templates(quarantine: DataFrame, min_variants: int = 3) -> DataFrame:
         )
         .withColumn("shape_id", F.sha2("shape", 256))
     )
-    templates = _mask_rare_words(sightings.select("shape_id", "shape").distinct(), min_variants)
+    templates = materialize(_mask_rare_words(sightings.select("shape_id", "shape").distinct(), min_variants))
     return (
-        sightings.join(templates, "shape_id")
+        join_lookup(sightings, templates, "shape_id")
         .groupBy("template")
         .agg(
             F.sum("row_count").alias("row_count"),

@@ -1,4 +1,8 @@
-"""Each agent's daily runs a week ahead: the fleet's weekly rhythm times the agent's recent share of it."""
+"""Each agent's daily runs a week ahead.
+
+Most agents follow the fleet's weekly rhythm, which is far less noisy than their own counts, and get their recent share
+of it. For one with a rhythm of its own, repeating its last week is better. A backtest on the past weeks decides.
+"""
 
 import math
 from datetime import date
@@ -9,7 +13,9 @@ from pyspark.sql import functions as F
 
 from logsmelt.functions.times import ingest_date, utc_timestamp
 from logsmelt.models.holdout import WEEK_DAYS, latest_week_start
+from logsmelt.sources.scratch import materialize, staged
 
+_BACKTEST_WEEKS = 3
 # A weekday's usual volume is its median over this many weeks.
 _RHYTHM_WEEKS = 3
 # A day with more than this multiple of its usual volume, as after a reload, is scaled down to it.
@@ -17,33 +23,31 @@ _SPIKE_FACTOR = 1.5
 
 
 def forecast_week(silver: DataFrame, first_day: date, half_life_days: float = 5.0) -> DataFrame:
-    """`forecast_runs` for seven dates from `first_day`, for each agent with earlier runs and from those alone."""
+    """`forecast_runs` for seven dates from `first_day`, for each agent with earlier runs and from those alone.
+
+    Each agent gets the method that would have done better for it in the last weeks, and on a tie the one that did better
+    for the fleet. Without two full weeks to tell, last week is repeated.
+    """
     # Age 0 is the day before the forecast; ages that differ by whole weeks fall on the same weekday.
-    past = silver.where(F.col("ingested_at") < utc_timestamp(first_day)).select(
-        "agent_id", (F.datediff(F.lit(first_day), ingest_date()) - 1).alias("age")
-    )
-    fleet_runs = dict(past.groupBy("age").count().collect())
-    usual = _usual_volumes(fleet_runs)
-
-    decay = 0.5 ** (1 / half_life_days)
-    run_weights = {
-        age: decay**age * min(1.0, _SPIKE_FACTOR * usual[age % WEEK_DAYS] / runs) for age, runs in fleet_runs.items()
-    }
-    weight = F.map_from_arrays(_array(run_weights, "int"), _array(run_weights.values(), "double"))[F.col("age")]
-    # An agent is measured against the fleet only over the weeks it has been around, so a newcomer is not diluted.
-    usual_week = sum(decay**age * volume for age, volume in enumerate(usual))
-    days_around = F.greatest(F.max("age") + 1, F.lit(WEEK_DAYS))
-    exposure = usual_week * (1 - F.pow(decay, days_around)) / (1 - decay**WEEK_DAYS)
-    shares = (
-        past.groupBy("agent_id", "age")
-        .count()
-        .groupBy("agent_id")
-        .agg(F.zeroifnull(F.try_divide(F.sum(weight * F.col("count")), exposure)).alias("share"))
-    )
-    return shares.select("*", F.posexplode(_array(reversed(usual), "double")).alias("day", "usual")).select(
-        "agent_id",
-        F.date_add(F.lit(first_day), "day").alias("forecast_date"),
-        _poisson_median(F.col("share") * F.col("usual")).alias("forecast_runs"),
+    age = (F.datediff(F.lit(first_day), ingest_date()) - 1).alias("age")
+    with staged(silver.where(F.col("ingested_at") < utc_timestamp(first_day)).groupBy("agent_id", age).count()) as past:
+        fleet_runs = dict(past.groupBy("age").sum("count").collect())
+        known_weeks = (max(fleet_runs, default=0) + 1) // WEEK_DAYS
+
+        def error(forecast: Column, weeks_ago: int) -> Column:
+            misses = F.zip_with(forecast, _week_before(weeks_ago - 1), lambda guess, actual: F.abs(guess - actual))
+            return F.aggregate(misses, F.lit(0.0), lambda total, miss: total + miss)
+
+        gains = [
+            error(_week_before(weeks_ago), weeks_ago) - error(_by_rhythm(fleet_runs, weeks_ago, half_life_days), weeks_ago)
+            for weeks_ago in range(1, min(known_weeks, _BACKTEST_WEEKS + 1))
+        ]
+        methods = {"rhythm": _by_rhythm(fleet_runs, 0, half_life_days), "repeat": _week_before(0), "gain": sum(gains, F.lit(0.0))}
+        agents = materialize(past.groupBy("agent_id").agg(*[own.alias(name) for name, own in methods.items()]))
+    gain = F.coalesce(F.nullifzero("gain"), agents.select(F.sum("gain")).scalar())
+    chosen = agents.select("agent_id", F.when(gain > 0, F.col("rhythm")).otherwise(F.col("repeat")).alias("week"))
+    return chosen.select("agent_id", F.posexplode("week").alias("day", "forecast_runs")).select(
+        "agent_id", F.date_add(F.lit(first_day), "day").alias("forecast_date"), "forecast_runs"
     )
 
 
@@ -62,6 +66,27 @@ def backtest_latest_week(silver: DataFrame) -> DataFrame:
     )
 
 
+def _week_before(weeks_ago: int) -> Column:
+    """An aggregate: the agent's runs on each of the seven days before the point some weeks ago, the earliest first."""
+    ages = reversed(range(weeks_ago * WEEK_DAYS, (weeks_ago + 1) * WEEK_DAYS))
+    return F.expr(f"array({', '.join(f'sum(IF(age = {age}, count, 0D))' for age in ages)})")
+
+
+def _by_rhythm(fleet_runs: dict[int, int], weeks_ago: int, half_life_days: float) -> Column:
+    """An aggregate: the fleet's usual week times the agent's share of it, as far as both were known some weeks ago."""
+    shift, decay = weeks_ago * WEEK_DAYS, 0.5 ** (1 / half_life_days)
+    known = {age - shift: runs for age, runs in fleet_runs.items() if age >= shift}
+    usual, age = _usual_volumes(known), F.col("age") - shift
+    weights = [decay**day * min(1.0, _SPIKE_FACTOR * usual[day % WEEK_DAYS] / runs) for day, runs in known.items()]
+    weight = F.try_element_at(F.map_from_arrays(_array(known, "int"), _array(weights, "double")), age)
+    # An agent is measured against the fleet only over the weeks it has been around, so a newcomer is not diluted.
+    usual_week = sum(decay**day * volume for day, volume in enumerate(usual))
+    days_around = F.greatest(F.max(age) + 1, F.lit(WEEK_DAYS))
+    exposure = usual_week * (1 - F.pow(decay, days_around)) / (1 - decay**WEEK_DAYS)
+    share = F.zeroifnull(F.try_divide(F.sum(weight * F.col("count")), exposure))
+    return F.transform(_array(reversed(usual), "double"), lambda volume: _poisson_median(share * volume))
+
+
 def _usual_volumes(fleet_runs: dict[int, int]) -> list[int]:
     """The fleet's usual number of runs for ages 0 to 6, given its runs by age. A day without runs counts 0."""
     known_days = min(max(fleet_runs, default=0) + 1, _RHYTHM_WEEKS * WEEK_DAYS)

@@ -13,7 +13,7 @@ import pandas as pd
 import pytest
 from pyspark.sql import functions as F
 
-from logsmelt.models import baseline, change_points, clusters, failure, templates, volume
+from logsmelt.models import baseline, change_points, clusters, failure, templates, volume, volume
 from logsmelt.operators.kmeans import refine_clusters
 from logsmelt.queries import agents, gold, quality
 from logsmelt.reports.quality import estimate_quality_by_feed
@@ -197,6 +197,14 @@ def test_volume_forecast_beats_repeating_last_week(spark, extract, runs):
     assert sum(abs(row[2] - row[3]) for row in result) <= repeating_error
 
 
+@pytest.mark.parametrize("weeks", [2, 5])
+def test_agents_with_a_rhythm_of_their_own_are_forecast_by_it(spark, weeks):
+    days = [at(7 + day) for day in range(7 * weeks)]
+    rows = [run("weekend" if day.weekday() >= 5 else "weekday", when=day) for day in days for _ in range(10)]
+    forecast = volume.backtest_latest_week(frame(spark, SILVER, rows)).collect()
+    assert len(forecast) == 14 and all(row.forecast_runs == row.actual_runs for row in forecast)
+
+
 def test_weekly_percentiles_from_summaries_are_within_one_percent(spark, extract, runs):
     mondays = runs.day.map(lambda day: day - timedelta(days=day.weekday()))
     weeks = {key: sorted(week) for key, week in runs.duration_ms.clip(lower=0).groupby([runs.agent_id, mondays])}
@@ -232,6 +240,8 @@ def test_templates_mask_numbers_and_learn_variable_words(spark):
     lines = [
         *[f"queue {name} is full after {n}ms" for name in names for n in (5, 70)],
         *[f"at {name}.run(loop:7)" for name in names],
+        *["HALT " + " <- ".join(f"{names[n % 4]}.step:{n}" for n in range(depth)) + " end" for depth in (5, 6, 9000)],
+        *["lost " + ", ".join(names * depth) for depth in (2, 3)],
         *["disk almost full"] * 50,
         "disk quota raised",
         "",
@@ -244,6 +254,8 @@ def test_templates_mask_numbers_and_learn_variable_words(spark):
     assert dict(rows_of(learned, "template", "row_count")) == {
         "queue <*> is full after <*>": 8,
         "at <*>.run(loop:<*>)": 4,
+        "HALT <*> <- <*> end": 3,
+        "lost <*>, <*>": 2,
         "disk almost full": 50,
         "disk quota raised": 1,
         templates.BLANK_TEMPLATE: 2,
@@ -254,4 +266,6 @@ def test_templates_mask_numbers_and_learn_variable_words(spark):
 def test_few_templates_cover_the_sample_quarantine(spark, data_root):
     learned = quality.corrupt_line_templates(spark, str(data_root / "sf0.1")).collect()
     assert len(learned) * 20 < sum(row.row_count for row in learned)
+    assert [row.template for row in learned if row.template.startswith("PANIC")] == ["PANIC <*> <- <*>"]
+    assert max(len(row.template) for row in learned) < 200
     assert not any(character.isdigit() for row in learned for character in row.template)
