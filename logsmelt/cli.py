@@ -9,11 +9,11 @@ from datetime import date
 from pyspark.sql import DataFrame
 
 from logsmelt.config import LakeConfig
-from logsmelt.functions.times import ingested_between
+from logsmelt.functions.times import days_between, ingested_on
 from logsmelt.lake import Lake
-from logsmelt.operators.quality import QualityGateError
+from logsmelt.operators.quality import QualityCounts, QualityGateError
 from logsmelt.plans import bronze, gold, maintenance, silver, summaries
-from logsmelt.plans.medallion import run_medallion
+from logsmelt.plans.medallion import run_dates, run_medallion
 from logsmelt.reports.catalog import REPORTS, run_report
 from logsmelt.session import build_session
 from logsmelt.sources import writes
@@ -43,9 +43,7 @@ _PARAMETERS = {
     "land": ("--land", {"choices": _INGEST_JOBS, "default": "new-files", "help": "what to add to bronze"}),
     "recheck_all": ("--recheck-all", {"action": "store_true", "help": "also check rows that were cleaned before"}),
     "changed_only": ("--changed-only", {"action": "store_true", "help": "recompute only agents whose runs changed"}),
-    "max_lateness": ("--max-lateness", {"help": "ignore rows that are later than this, such as '14 days'"}),
     "silver_by": ("--silver-by", {"choices": _SILVER_ORDERS, "default": "agent"}),
-    "keep_versions": ("--keep-versions", {"type": int, "default": 30}),
     "output": ("--output", {"help": "a new folder for the whole result as Parquet, in place of a preview"}),
 }
 
@@ -66,7 +64,7 @@ def main(arguments: Sequence[str] | None = None) -> int:
 
 
 def _setup(lake: Lake) -> None:
-    """Create the namespaces and the landing folder."""
+    """Create the namespaces and the landing folder, and make the catalog names of the tables current."""
     lake.set_up()
 
 
@@ -102,24 +100,28 @@ def _stream(lake: Lake) -> None:
     layers.bronze_to_silver(lake, lake.bronze.stream(), gated=True, with_gold=True).catch_up()
 
 
-def _monitor(lake: Lake, max_lateness: str | None) -> None:
+def _monitor(lake: Lake) -> None:
     """Bring the live tables hourly_quality, failure_alerts and active_periods up to date."""
-    monitors.monitor_quality(lake, lake.bronze.stream(), max_lateness).catch_up()
-    monitors.alert_on_failures(lake, lake.silver.stream(), max_lateness).catch_up()
+    monitors.monitor_quality(lake, lake.bronze.stream()).catch_up()
+    monitors.alert_on_failures(lake, lake.silver.stream()).catch_up()
     monitors.track_active_periods(lake, lake.silver.stream()).catch_up()
 
 
 def _daily(lake: Lake, first_day: date, last_day: date) -> None:
     """Store the per-day figures and summaries of a range of ingest dates."""
-    runs = lake.silver.read().where(ingested_between(first_day, last_day))
-    gold.store_daily_gold(lake, runs)
-    summaries.store_latency_summaries(lake, runs)
-    summaries.store_agent_summaries(lake, runs)
+    days = days_between(first_day, last_day)
+    runs = lake.silver.read().where(ingested_on(days))
+    gold.store_daily_gold(lake, runs, days)
+    summaries.store_latency_summaries(lake, runs, days)
+    summaries.store_agent_summaries(lake, runs, days)
 
 
-def _publish(lake: Lake) -> None:
-    """Point a view in the session's catalog at the current gold table."""
-    logger.info("Published %s", gold.publish_gold(lake))
+def _run_dates(lake: Lake, first_day: date, last_day: date) -> None:
+    """Take a range of ingest dates from bronze to silver and daily gold, with the gate applied to each date."""
+    refused = run_dates(lake.spark, lake.config, days_between(first_day, last_day), environment=lake.environment)
+    if refused:
+        counts = sum(refused.values(), QualityCounts())
+        raise QualityGateError(counts, lake.config.max_quarantine_ratio, ", ".join(map(str, refused)))
 
 
 def _backfill(lake: Lake, first_day: date, last_day: date) -> None:
@@ -137,6 +139,16 @@ def _repair(lake: Lake) -> None:
     logger.info("Recovered %d records", maintenance.replay_repairable(lake).count())
 
 
+def _release(lake: Lake) -> None:
+    """Move quarantined records that pass the configured rules into silver."""
+    logger.info("Released %d records", maintenance.release_passing(lake).where("is_valid").count())
+
+
+def _consolidate(lake: Lake) -> None:
+    """Rewrite the quarantine with each record once and its reasons restored."""
+    maintenance.consolidate_quarantine(lake)
+
+
 def _retract(lake: Lake) -> None:
     """Withdraw from silver the files that would not pass the gate on their own."""
     maintenance.retract_bad_files(lake)
@@ -147,6 +159,8 @@ def _compact(lake: Lake, silver_by: str) -> None:
     maintenance.compact(lake.bronze, maintenance.LOAD_ORDER)
     maintenance.compact(lake.silver, _SILVER_ORDERS[silver_by])
     maintenance.compact(lake.quarantine, maintenance.SOURCE_ORDER)
+    maintenance.compact(bronze.landed_files_table(lake), ["source_file"])
+    gold.fold_run_counts(lake)
 
 
 def _history(lake: Lake, table: str) -> None:
@@ -160,12 +174,6 @@ def _restore(lake: Lake, table: str, version: int) -> None:
     writes.restore(getattr(lake, table), version)
 
 
-def _obsolete(lake: Lake, table: str, keep_versions: int) -> None:
-    """List the files that only older versions of a table need."""
-    for path in maintenance.obsolete_files(getattr(lake, table), keep_versions):
-        print(path)
-
-
 def _report(lake: Lake, name: str, output: str | None) -> None:
     """Compute a report from the current tables."""
     _deliver(run_report(lake, name), output)
@@ -186,21 +194,22 @@ _COMMANDS: dict[str, Callable[..., None]] = {
     "setup": _setup,
     "adopt": _adopt,
     "run": _run,
+    "run-dates": _run_dates,
     "bronze": _bronze,
     "silver": _silver,
     "gold": _gold,
     "stream": _stream,
     "monitor": _monitor,
     "daily": _daily,
-    "publish": _publish,
     "backfill": _backfill,
     "rebuild": _rebuild,
     "repair": _repair,
+    "release": _release,
+    "consolidate": _consolidate,
     "retract": _retract,
     "compact": _compact,
     "history": _history,
     "restore": _restore,
-    "obsolete": _obsolete,
     "report": _report,
     "sql": _sql,
 }

@@ -1,5 +1,6 @@
 """Settings of a lake: where it lies, what its tables are called and how strict it is."""
 
+import hashlib
 import tomllib
 from dataclasses import dataclass, field
 from pathlib import Path
@@ -15,9 +16,7 @@ class LakeConfig:
     Tables are named `namespace.table`. `landing_folder` lies inside the environment's folder unless it is an
     absolute path or a URI.
 
-    `trust_record_ids` says that each stored `record_id` is that of the row's own file and line, as the jobs make it.
-    An upsert then only opens the stored files that hold lines of its own source files, which for new source files is
-    none. Turn it off for adopted tables that `logsmelt.reports.audit.silver_integrity` has not cleared.
+    `catalog_schema` says what a namespace is called in the session's catalog. If it is empty, the tables get no names.
     """
 
     root: str
@@ -31,7 +30,7 @@ class LakeConfig:
     max_quarantine_ratio: float = MAX_QUARANTINE_RATIO
     rules: Rules = field(default_factory=AGENT_LOG_RULES.copy)
     payload_format: PayloadFormat = AGENT_LOG_FORMAT
-    trust_record_ids: bool = True
+    catalog_schema: str = "{environment}_{namespace}"
 
     def __post_init__(self):
         if not 0 <= self.max_quarantine_ratio <= 1:
@@ -54,3 +53,10 @@ class LakeConfig:
     @property
     def table_names(self) -> tuple[str, ...]:
         return self.bronze_table, self.silver_table, self.quarantine_table, self.gold_table
+
+    @property
+    def rules_digest(self) -> str:
+        """A text that changes whenever a line could be read or judged differently."""
+        rules = [(name, str(rule)) for name, rule in self.rules.items()]
+        reading = self.payload_format.schema.json(), sorted(self.payload_format.columns.items())
+        return hashlib.sha256(repr((rules, reading)).encode()).hexdigest()

@@ -1,5 +1,6 @@
 """Calendar expressions on UTC times. None of them depends on the session's time zone."""
 
+from collections.abc import Collection
 from datetime import date, datetime, timedelta, timezone
 
 from pyspark.sql import Column
@@ -18,16 +19,6 @@ def utc_now() -> Column:
     return utc_timestamp(datetime.now(timezone.utc).replace(tzinfo=None))
 
 
-def to_instant(utc_time: Column) -> Column:
-    """A zoneless UTC time as an instant, the type that watermarks need. A cast would use the session's zone."""
-    return F.timestamp_seconds((utc_time - utc_timestamp(EPOCH)).cast("decimal(18, 6)"))
-
-
-def to_utc_time(instant: Column) -> Column:
-    """The inverse of `to_instant`, to the second."""
-    return utc_timestamp(EPOCH) + F.make_dt_interval(secs=F.unix_seconds(instant))
-
-
 def ingest_date() -> Column:
     """The UTC date of `ingested_at`. A log line has no time of its own, so every calendar goes by this one."""
     return F.col("ingested_at").cast("date")
@@ -48,6 +39,21 @@ def ingested_between(first_day: date, last_day: date) -> Column:
     return (moment >= utc_timestamp(first_day)) & (moment < utc_timestamp(last_day + timedelta(days=1)))
 
 
+def ingested_on(days: Collection[date]) -> Column:
+    """Whether `ingested_at` falls on one of these days. Parquet statistics prune by the first and the last."""
+    if not days:
+        return F.lit(False)
+    in_range = ingested_between(min(days), max(days))
+    return in_range if (max(days) - min(days)).days < len(set(days)) else in_range & ingest_date().isin(*days)
+
+
+def days_between(first_day: date, last_day: date) -> list[date]:
+    """The dates of a range, both ends included."""
+    if first_day > last_day:
+        raise ValueError(f"The range ends on {last_day}, before it starts on {first_day}")
+    return [first_day + timedelta(days=step) for step in range((last_day - first_day).days + 1)]
+
+
 def week_start(day: Column) -> Column:
     """The Monday on or before `day`."""
     return F.trunc(day, "week")

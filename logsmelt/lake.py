@@ -1,4 +1,6 @@
-"""The folders and tables of one environment."""
+"""The folders, tables and catalog names of one environment."""
+
+from functools import partial
 
 from pyspark.sql import SparkSession
 from pyspark.sql.types import StructType
@@ -6,13 +8,15 @@ from pyspark.sql.types import StructType
 from logsmelt import schemas
 from logsmelt.config import LakeConfig
 from logsmelt.sources.location import Location
+from logsmelt.sources.names import publish_view, quoted
 from logsmelt.sources.table import Table
 
 
 class Lake:
     """A handle on one environment. It holds no state: everything a job needs to know is in storage.
 
-    `environment` overrides the configured one.
+    Every write to one of the four main tables, by whichever job, also brings its catalog name up to date. Bronze has a
+    folder per ingest date. `environment` overrides the configured one.
     """
 
     def __init__(self, spark: SparkSession, config: LakeConfig, environment: str | None = None):
@@ -22,32 +26,48 @@ class Lake:
         self.folder = Location(spark, config.root) / self.environment
         is_outside = config.landing_folder.startswith("/") or ":/" in config.landing_folder
         self.landing = Location(spark, config.landing_folder) if is_outside else self.folder / config.landing_folder
-        self.bronze = self.table(config.bronze_table, schemas.BRONZE)
+        self.bronze = self.table(config.bronze_table, schemas.BRONZE, "ingest_date", "CAST(ingested_at AS date)")
         self.silver = self.table(config.silver_table, config.payload_format.silver_schema)
         self.quarantine = self.table(config.quarantine_table, schemas.QUARANTINE)
         self.gold = self.table(config.gold_table, schemas.GOLD)
+        for name, table in self.tables.items() if config.catalog_schema else ():
+            table.on_change = partial(publish_view, schema=self.schema_of(name), home=self.folder / "catalog")
 
     @property
     def tables(self) -> dict[str, Table]:
         """The four main tables by name."""
         return dict(zip(self.config.table_names, (self.bronze, self.silver, self.quarantine, self.gold)))
 
-    def table(self, name: str, schema: StructType, partition_by: str | None = None) -> Table:
+    def table(
+        self, name: str, schema: StructType, partition_by: str | None = None, partition_value: str | None = None
+    ) -> Table:
         """Any table of this environment, by its `namespace.table` name."""
-        return Table(self.spark, self.folder / name.replace(".", "/"), schema, partition_by)
+        return Table(self.spark, self.folder / name.replace(".", "/"), schema, partition_by, partition_value)
 
     def serving_table(self, name: str, schema: StructType, partition_by: str | None = None) -> Table:
         """A further table in the namespace of gold."""
         return self.table(f"{self.config.gold_table.partition('.')[0]}.{name}", schema, partition_by)
 
+    def schema_of(self, name: str) -> str:
+        """The catalog schema for the namespace of a main table, such as `prod_gold`."""
+        return self.config.catalog_schema.format(environment=self.environment, namespace=name.partition(".")[0])
+
+    def catalog_name(self, name: str) -> str:
+        """What `spark.table` and SQL call a main table."""
+        return quoted(self.schema_of(name), name.partition(".")[2])
+
     def checkpoint(self, stream_name: str) -> Location:
         """Where a streaming job keeps its progress: next to its tables, so that the two move together."""
         return self.folder / "checkpoints" / stream_name
 
     def set_up(self) -> None:
-        """Create the namespaces and the landing folder where they are absent. Existing data is left as it is."""
-        for namespace in {name.partition(".")[0] for name in self.config.table_names}:
-            (self.folder / namespace).make_folder()
+        """Create the namespaces and the landing folder where they are absent. Existing data is left as it is.
+
+        The four catalog names are made current too, which mends a stop between a write and the update of its name.
+        """
+        for name, table in self.tables.items():
+            (self.folder / name.partition(".")[0]).make_folder()
+            table.on_change(table)
         self.landing.make_folder()
 
     def register_views(self, *further_tables: Table) -> None:

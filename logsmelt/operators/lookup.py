@@ -33,6 +33,11 @@ def join_lookup(rows: DataFrame, lookup: DataFrame, on: str | Sequence[str], how
     return dealt.drop(*hot_keys.columns).join(copied.drop(*hot_keys.columns), [*keys, "__slice"], how).drop("__slice")
 
 
+def join_unique(rows: DataFrame, lookup: DataFrame, on: str | list[str], how: str = "inner") -> DataFrame:
+    """`join_lookup` where neither side repeats a key, so that none can be hot."""
+    return rows.join(lookup.hint("broadcast" if fits_broadcast(lookup) else "merge"), on, how)
+
+
 def fits_broadcast(lookup: DataFrame) -> bool:
     """Whether the files that `lookup` is read from are small enough to broadcast, and the session allows it."""
     is_forbidden = lookup.sparkSession.conf.get("spark.sql.autoBroadcastJoinThreshold").startswith("-")

@@ -1,12 +1,12 @@
-"""Deduplicate records by their key and merge them with stored ones."""
+"""Deduplicate records by their key and compare them with stored ones."""
 
 from collections.abc import Sequence
 from enum import Enum
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from logsmelt.functions.payload import record_id
+from logsmelt.functions.payload import SEPARATOR, record_id, record_text
 
 # Sorts ascending when `ingested_at` sorts descending.
 LATEST_FIRST = "TIMESTAMP_NTZ '1970-01-01' - ingested_at"
@@ -19,13 +19,9 @@ class OnMatch(Enum):
     KEEP_LATEST = "replace the stored row only with a strictly later one"
     KEEP_STORED = "keep the stored row, and of a new record the row first seen"
 
-
-# Of a record's stored and incoming rows, the first in this order wins.
-_PRECEDENCE = {
-    OnMatch.REPLACE: ("was_stored", LATEST_FIRST, "source_file"),
-    OnMatch.KEEP_LATEST: (LATEST_FIRST, "NOT was_stored", "source_file"),
-    OnMatch.KEEP_STORED: ("NOT was_stored", "ingested_at", "source_file"),
-}
+    def replaces(self, incoming_at: Column, stored_at: Column) -> Column:
+        """Whether an incoming row takes the place of the stored one, given when each was ingested."""
+        return (incoming_at > stored_at).eqNullSafe(True) if self is OnMatch.KEEP_LATEST else F.lit(self is OnMatch.REPLACE)
 
 
 def first_per_key(rows: DataFrame, key: Sequence[str], order: Sequence[str], **totals: str) -> DataFrame:
@@ -40,9 +36,33 @@ def first_per_key(rows: DataFrame, key: Sequence[str], order: Sequence[str], **t
     return grouped.selectExpr(*key, "first_row.*", *totals)
 
 
-def latest_records(records: DataFrame) -> DataFrame:
-    """One row per `record_id`: the last ingested, then that of the smallest file name, then the smallest line."""
-    return first_per_key(records, ["record_id"], [LATEST_FIRST, "source_file", "raw_payload"])
+def one_per_record(records: DataFrame, on_match: OnMatch = OnMatch.REPLACE, **totals: str) -> DataFrame:
+    """One row per `record_id`: the last ingested, or for `KEEP_STORED` the first, then by file name, then by line."""
+    by_time = "ingested_at" if on_match is OnMatch.KEEP_STORED else LATEST_FIRST
+    ties = [name for name in ("source_file", "raw_payload") if name in records.columns]
+    return first_per_key(records, ["record_id"], [by_time, *ties], **totals)
+
+
+def counted_records(bronze: DataFrame, on_match: OnMatch = OnMatch.REPLACE, apart_by: Sequence[str] = ()) -> DataFrame:
+    """`one_per_record` of bronze rows, and per value of `apart_by`, with `record_id` and the number of `copies`.
+
+    Rows are grouped by the very text that the key is a hash of. All that may differ among them is the time and how
+    much of that text is the file's name. Both are numbers, so Spark aggregates by hash and sorts no payload.
+    """
+    pick, sign = ("min", "") if on_match is OnMatch.KEEP_STORED else ("max", "-")
+    seconds = "CAST(ingested_at - TIMESTAMP_NTZ '1970-01-01' AS decimal(18, 6))"
+    precedence = f"{sign}zeroifnull({seconds}) + length(source_file) * 1E-16BD"
+    grouped = bronze.groupBy(record_text().alias("text"), *apart_by).agg(
+        F.expr(f"{pick}(ingested_at) AS ingested_at"),
+        F.expr(f"min_by(length(source_file), {precedence}) AS name_length"),
+        F.expr("count(*) AS copies"),
+    )
+    return grouped.selectExpr(
+        "left(text, name_length) AS source_file",
+        f"IF(source_file = text, NULL, substr(text, nvl(name_length + {len(SEPARATOR)}, 0) + 1)) AS raw_payload",
+        "sha2(text, 256) AS record_id",
+        "* EXCEPT (text, name_length)",
+    )
 
 
 def distinct_records(bronze: DataFrame) -> DataFrame:
@@ -56,30 +76,10 @@ def distinct_records(bronze: DataFrame) -> DataFrame:
     )
 
 
-def merge_records(
-    stored: DataFrame, incoming: DataFrame, on_match: OnMatch = OnMatch.REPLACE, apart_by: Sequence[str] = ()
-) -> DataFrame:
-    """`stored` after an upsert of `incoming`: one row per `record_id` and value of `apart_by`.
-
-    `is_new` marks the inserted rows, and `copies` counts the incoming rows that a row stands for. Deduplicating
-    `incoming` and matching it with the stored rows share a single shuffle.
-    """
-    both = incoming.selectExpr("*", "false AS was_stored").unionByName(
-        stored.selectExpr("*", "true AS was_stored"), allowMissingColumns=True
-    )
-    return first_per_key(
-        both,
-        ["record_id", *apart_by],
-        _PRECEDENCE[on_match],
-        is_new="NOT bool_or(was_stored)",
-        copies="count_if(NOT was_stored)",
-    ).drop("was_stored")
-
-
 def merge_changes(stored: DataFrame, incoming: DataFrame) -> DataFrame:
     """What an upsert would do with each incoming record: 'insert', 'update' or 'unchanged'."""
     values = F.struct(*[name for name in stored.columns if name != "record_id"])
-    new = latest_records(incoming).select("record_id", values.alias("new"))
+    new = one_per_record(incoming).select("record_id", values.alias("new"))
     old = stored.select("record_id", values.alias("old"))
     return new.join(old, "record_id", "left").selectExpr(
         "record_id",

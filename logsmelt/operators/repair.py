@@ -1,4 +1,4 @@
-"""Read rejected lines again, forgiving faults that are only of format."""
+"""Read rejected lines again, as they are or forgiving faults that are only of format."""
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -6,23 +6,25 @@ from pyspark.sql import functions as F
 from logsmelt.functions.payload import without_zero_fractions
 from logsmelt.functions.text import tidy_word
 from logsmelt.log_format import AGENT_LOG_FORMAT, PayloadFormat
-from logsmelt.operators.merge import LATEST_FIRST, first_per_key
+from logsmelt.operators.merge import one_per_record
 from logsmelt.operators.parse import read_fields, with_column_once
 
 
+def reread_records(quarantine: DataFrame, payload_format: PayloadFormat = AGENT_LOG_FORMAT) -> DataFrame:
+    """Each quarantined record once, as last ingested, with fields read afresh and the time it was first rejected."""
+    lines = quarantine.select("record_id", "raw_payload", "source_file", "ingested_at", "quarantined_at")
+    records = one_per_record(lines, first_rejected_at="min(quarantined_at)").drop("quarantined_at")
+    return read_fields(records.withColumnRenamed("first_rejected_at", "quarantined_at"), payload_format)
+
+
 def repair_records(quarantine: DataFrame, payload_format: PayloadFormat = AGENT_LOG_FORMAT) -> DataFrame:
     """Each quarantined record once, parsed afresh from its payload and not yet checked against any rule.
 
     The status loses its padding and upper case, and a duration written as "45" or 45.0 becomes 45. The record keeps
     its key and its original text.
     """
-    records = first_per_key(
-        quarantine.select("record_id", "raw_payload", "source_file", "ingested_at"),
-        ["record_id"],
-        [LATEST_FIRST, "source_file", "raw_payload"],
-    )
     as_text = F.from_json(without_zero_fractions(F.col("raw_payload")), "duration_ms string")["duration_ms"]
-    parsed = with_column_once(read_fields(records, payload_format), "duration_text", as_text)
+    parsed = with_column_once(reread_records(quarantine, payload_format), "duration_text", as_text)
     duration = F.col("duration_text")
     return parsed.withColumns(
         {

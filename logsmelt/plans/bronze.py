@@ -1,28 +1,39 @@
 """Bronze: every line as it was received, with lineage. Nothing is parsed, trimmed or dropped."""
 
 import logging
+from collections.abc import Collection
+from datetime import UTC, date, datetime
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from logsmelt import schemas
-from logsmelt.functions.payload import record_id
-from logsmelt.functions.times import ingest_date, utc_now
+from logsmelt.functions.times import ingested_on, utc_timestamp
 from logsmelt.lake import Lake
 from logsmelt.operators.lookup import join_lookup
+from logsmelt.schemas import STRING, schema_of
 from logsmelt.sources import landing
 from logsmelt.sources.draft import Bookmarks
 from logsmelt.sources.scratch import staged
-from logsmelt.sources.table import Table
-from logsmelt.sources.writes import append, overwrite_partitions
+from logsmelt.sources.table import ABSENT, Table
+from logsmelt.sources.writes import append, overwrite
 
 logger = logging.getLogger(__name__)
 
+_LISTED_VERSION = "listed bronze version"
+# The ingest times of the loads that hold only what was new in a file, and not all of it.
+_PARTIAL_LOADS = "partial loads"
 
-def append_lines(lake: Lake, lines: DataFrame, bookmarks: Bookmarks | None = None) -> int:
+# New files are told from others by a hash of their names, in this many buckets, without fetching any name.
+_NAME_BUCKETS = 2**16
+_COPIES_PER_ROW = 100_000
+
+
+def append_lines(
+    lake: Lake, lines: DataFrame, bookmarks: Bookmarks | None = None, ingested_at: datetime | None = None
+) -> int:
     """Stamp lines with the time of this run and the name of the feed, and append them. Returns their number."""
-    stamps = [utc_now().alias("ingested_at"), F.lit(lake.config.source_system).alias("source_system")]
-    written = append(lake.bronze, lines.select("raw_payload", "source_file", *stamps), bookmarks)
+    stamps = {"ingested_at": utc_timestamp(ingested_at or _now()), "source_system": F.lit(lake.config.source_system)}
+    written = append(lake.bronze, lines.select("raw_payload", "source_file").withColumns(stamps), bookmarks)
     logger.info("Appended %d lines to %s", written, lake.config.bronze_table)
     return written
 
@@ -33,35 +44,78 @@ def ingest_all_files(lake: Lake) -> int:
 
 
 def ingest_new_files(lake: Lake) -> int:
-    """Land the files whose names bronze lacks. Bronze is its own ledger, so a restart can never double a file."""
+    """Land the files whose names bronze lacks. An idle run opens no file of bronze or of the landing folder."""
     if not lake.bronze.exists():
-        return ingest_all_files(lake)
-    known = lake.bronze.read().select("source_file").distinct()
-    with staged(landing.list_files(lake.spark, lake.landing).join(known, "source_file", "left_anti")) as new_files:
-        oldest = new_files.agg(F.unix_micros(F.min("modified_at"))).first()[0]
-        if oldest is None:
-            logger.info("No new files in %s", lake.landing)
-            return 0
-        # Files older than the oldest new one are not even opened.
-        recent = landing.read_lines(lake.spark, lake.landing).where(f"modified_at >= timestamp_micros({oldest})")
-        return append_lines(lake, join_lookup(recent, new_files.select("source_file"), "source_file", "left_semi"))
+        written = ingest_all_files(lake)
+    else:
+        unknown = landing.list_files(lake.spark, lake.landing).join(landed_files(lake), "source_file", "left_anti")
+        with staged(unknown) as new_files:
+            written = _ingest(lake, new_files)
+    landed_files(lake)
+    return written
 
 
 def ingest_unseen_lines(lake: Lake) -> int:
-    """Land new files whole, and of known files the lines that bronze lacks, for files that grow or are overwritten."""
-    key = F.unhex(record_id()).alias("record_key")
-    with staged(landing.list_files(lake.spark, lake.landing).select("source_file")) as files:
-        stored = join_lookup(lake.bronze.read(), files, "source_file", "left_semi")
-        with staged(stored.select(key).distinct()) as known:
-            lines = landing.read_lines(lake.spark, lake.landing).select("*", key)
-            return append_lines(lake, join_lookup(lines, known, "record_key", "left_anti"))
+    """Land new files whole, and of known ones what bronze lacks, for files that grow or are overwritten.
 
-
-def by_date_table(lake: Lake) -> Table:
-    """The copy of bronze that has one folder per ingest date."""
-    return lake.table(f"{lake.config.bronze_table}_by_date", schemas.BRONZE_BY_DATE, partition_by="ingest_date")
-
-
-def store_by_date(lake: Lake, bronze: DataFrame) -> None:
-    """Store bronze rows under their ingest dates. The dates that occur are replaced; the others stay."""
-    overwrite_partitions(by_date_table(lake), bronze.withColumn("ingest_date", ingest_date()))
+    Copies count: if a file has a line five times and bronze has seen two of them, three are landed.
+    """
+    now, partial_loads = _now(), lake.bronze.current().bookmarks.get(_PARTIAL_LOADS, [])
+    line = ["source_file", "raw_payload"]
+    with staged(landing.list_files(lake.spark, lake.landing).select("source_file")) as files:
+        seen = _copies_seen(join_lookup(lake.bronze.read(), files, "source_file", "left_semi"), partial_loads)
+        present = landing.read_lines(lake.spark, lake.landing).groupBy(line).count().join(seen, line, "left")
+        lacking = present.withColumn("surplus", F.col("count") - F.zeroifnull("seen")).where("surplus > 0")
+        lots = lacking.withColumn("rest", F.explode(F.sequence("surplus", F.lit(1), F.lit(-_COPIES_PER_ROW))))
+        copies = lots.select(*line, F.explode(F.sequence(F.lit(1), F.least("rest", F.lit(_COPIES_PER_ROW)))))
+        return append_lines(lake, copies, {_PARTIAL_LOADS: [*partial_loads, now.isoformat()]}, now)
+
+
+def landed_files(lake: Lake) -> DataFrame:
+    """The `source_file`s that bronze has, from a small table that is first brought up to date with its newest rows.
+
+    The table only ever follows bronze, so no stop between two writes can make a file land twice or never.
+    """
+    ledger, version = landed_files_table(lake), lake.bronze.current()
+    listed = ledger.current().bookmarks.get(_LISTED_VERSION, ABSENT)
+    if listed != version.number:
+        added = lake.bronze.parts_added(listed, version.number) if ABSENT < listed < version.number else None
+        names = lake.bronze.read(version, added).select("source_file").distinct()
+        (overwrite if added is None else append)(ledger, names, {_LISTED_VERSION: version.number})
+    return ledger.read()
+
+
+def landed_files_table(lake: Lake) -> Table:
+    return lake.table(f"{lake.config.bronze_table}_files", schema_of(source_file=STRING))
+
+
+def read_dates(lake: Lake, days: Collection[date]) -> DataFrame:
+    """The bronze rows of some ingest dates. The folders of other dates are not touched."""
+    return lake.bronze.read_partitions({day.isoformat() for day in days}.__contains__).where(ingested_on(days))
+
+
+def _ingest(lake: Lake, files: DataFrame) -> int:
+    bucket = f"pmod(hash(source_file), {_NAME_BUCKETS})"
+    oldest, buckets = files.agg(F.unix_micros(F.min("modified_at")), F.collect_set(F.expr(bucket))).first()
+    if not buckets:
+        logger.info("No new files in %s", lake.landing)
+        return 0
+    # Both conditions are about files, so Spark applies them before it opens any.
+    may_be_new = f"modified_at >= timestamp_micros({oldest}) AND {bucket} IN ({', '.join(map(str, buckets))})"
+    lines = landing.read_lines(lake.spark, lake.landing).where(may_be_new)
+    return append_lines(lake, join_lookup(lines, files.select("source_file"), "source_file", "left_semi"))
+
+
+def _copies_seen(bronze: DataFrame, partial_loads: list[str]) -> DataFrame:
+    """How many copies of each line of each file are `seen`. A partial load adds to them; a full one reads them again."""
+    line = ["source_file", "raw_payload"]
+    times = "".join(f", TIMESTAMP_NTZ '{moment}'" for moment in partial_loads)
+    added = F.expr(f"IF(ingested_at IN (NULL{times}), count, 0)")
+    loads = bronze.groupBy(*line, "ingested_at").count().withColumn("added", added)
+    added_since = F.sum("added").over(Window.partitionBy(line).orderBy(F.desc("ingested_at")))
+    totals = loads.select(*line, (F.col("count") - F.col("added") + added_since).alias("seen"))
+    return totals.groupBy(line).agg(F.max("seen").alias("seen"))
+
+
+def _now() -> datetime:
+    return datetime.now(UTC).replace(tzinfo=None)

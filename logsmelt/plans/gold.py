@@ -1,21 +1,24 @@
 """Gold: the per-agent figures that dashboards read."""
 
 import logging
+from collections.abc import Collection
+from datetime import date
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from logsmelt.functions.times import ingest_date, utc_now
+from logsmelt.functions.times import ingest_date, ingested_on, utc_now
 from logsmelt.lake import Lake
+from logsmelt.operators.lookup import join_lookup
 from logsmelt.operators.performance import agent_performance
 from logsmelt.schemas import DAILY_GOLD, INT, LONG, STRING, schema_of
-from logsmelt.sources.location import literal_pattern
-from logsmelt.sources.table import ABSENT, Table, Version
-from logsmelt.sources.writes import overwrite, overwrite_partitions, replace_rows
+from logsmelt.sources.draft import Bookmarks
+from logsmelt.sources.table import ABSENT, Table
+from logsmelt.sources.writes import append, overwrite, overwrite_partitions, replace_rows
 
 logger = logging.getLogger(__name__)
 
-# `changed_in` is the version of silver as of which `runs` last changed.
+# The runs that silver gained, or lost if negative, up to its version `changed_in`.
 RUN_COUNTS = schema_of(agent_id=STRING, execution_status=STRING, duration_ms=INT, runs=LONG, changed_in=INT)
 
 _RUN = ("agent_id", "execution_status", "duration_ms")
@@ -34,89 +37,87 @@ def rebuild_gold(lake: Lake) -> int:
 def refresh_gold(lake: Lake) -> None:
     """Bring gold up to date by recomputing only the agents whose runs changed. The others keep their `computed_at`.
 
-    Of silver, only the files that changed are read, whether through an upsert, a retraction or a restore. They update
-    a stored count of runs per agent, status and duration, from which all figures follow exactly.
+    Of silver, only the files that changed are read, whether through an upsert, a retraction or a restore. What they
+    gained and lost is appended to a table of run counts, from which the figures of these agents follow exactly. An
+    agent without runs leaves gold.
     """
     latest, shown = lake.silver.current().number, _silver_version_in(lake.gold)
     if shown == latest:
         return
+    table, bookmark = run_counts_table(lake), {_SILVER_VERSION: latest}
     # After `rebuild_gold`, the counts first catch up with gold, so that what it already shows is not taken for news.
     for number in (shown, latest):
-        _count_runs(lake, number, shown)
-    counts, bookmark = run_counts_table(lake).read(), {_SILVER_VERSION: latest}
-    runs = counts.where("runs > 0")
+        if (counted := _silver_version_in(table)) < number:
+            changes = _net_changes(lake.silver, counted, number).withColumn("changed_in", F.lit(number))
+            append(table, changes, {_SILVER_VERSION: number})
+    counts = table.read()
     if shown == ABSENT:
-        overwrite(lake.gold, _stamped(agent_performance(runs, weight="runs")), bookmark)
+        overwrite(lake.gold, _stamped(agent_performance(_summed(counts), weight="runs")), bookmark)
     else:
         agents = counts.where(F.col("changed_in") > shown).select("agent_id").distinct()
-        figures = agent_performance(runs.join(agents, "agent_id", "left_semi"), weight="runs")
+        figures = agent_performance(_summed(join_lookup(counts, agents, "agent_id", "left_semi")), weight="runs")
         replace_rows(lake.gold, agents, _stamped(figures), bookmark)
 
 
 def run_counts_table(lake: Lake) -> Table:
-    """The state of `refresh_gold`. It grows with the distinct durations of each agent, not with the runs."""
+    """The state of `refresh_gold`. Once folded, it grows with each agent's distinct durations, not with the runs."""
     return lake.table(f"{lake.config.gold_table}_run_counts", RUN_COUNTS)
 
 
+def fold_run_counts(lake: Lake) -> None:
+    """Add up the changes that refreshes have appended, provided that gold shows them all."""
+    table = run_counts_table(lake)
+    if table.exists() and (counted := _silver_version_in(table)) <= _silver_version_in(lake.gold):
+        overwrite(table, _summed(table.read()).withColumn("changed_in", F.lit(counted)), {_SILVER_VERSION: counted})
+
+
 def read_gold(lake: Lake) -> DataFrame:
     """Gold with the busiest agent first. Files have no order, so it is applied on reading."""
     return lake.gold.read().orderBy(F.desc("total_runs"), "agent_id")
 
 
-def publish_gold(lake: Lake) -> str:
-    """Point a view in the session's catalog at the current version of gold, for dashboards. Returns the view's name.
-
-    Its schema is named after the environment and the namespace, such as `prod_gold`, and is created if absent.
-    """
-    if not lake.gold.exists():
-        raise LookupError(f"{lake.config.gold_table} has not been built yet")
-    namespace, _, name = lake.config.gold_table.partition(".")
-    schema, version = f"`{lake.environment}_{namespace}`", lake.gold.current()
-    columns = ", ".join(version.schema.names)
-    scans = [f"SELECT {columns} FROM parquet.`{literal_pattern(lake.gold.locate(part))}`" for part in version.parts]
-    lake.spark.sql(f"CREATE SCHEMA IF NOT EXISTS {schema}")
-    lake.spark.sql(f"CREATE OR REPLACE VIEW {schema}.`{name}` AS {' UNION ALL '.join([_no_rows(version), *scans])}")
-    return f"{schema}.`{name}`"
-
-
 def daily_table(lake: Lake) -> Table:
     """Gold per agent and ingest date, with one folder per date."""
     return lake.table(f"{lake.config.gold_table}_daily", DAILY_GOLD, partition_by="ingest_date")
 
 
-def store_daily_gold(lake: Lake, silver: DataFrame) -> None:
-    """Recompute the dates that occur in `silver`, which must hold all runs of those dates. Other dates stay."""
+def store_daily_gold(
+    lake: Lake, silver: DataFrame, days: Collection[date] = (), bookmarks: Bookmarks | None = None
+) -> None:
+    """Replace `days`, also those without runs, and the dates that occur in `silver`, which must hold all their runs."""
     figures = agent_performance(silver.withColumn("ingest_date", ingest_date()), ["agent_id", "ingest_date"])
-    overwrite_partitions(daily_table(lake), _stamped(figures))
+    overwrite_partitions(daily_table(lake), _stamped(figures), days, bookmarks)
 
 
-def _no_rows(version: Version) -> str:
-    """SQL for an empty result with the columns of a version, which need not have any files."""
-    columns = [f"CAST(NULL AS {field.dataType.simpleString()}) AS {field.name}" for field in version.schema]
-    return f"SELECT {', '.join(columns)} WHERE false"
+def refresh_daily_gold(lake: Lake) -> None:
+    """Replace the dates whose runs changed since the last refresh, both those that a record came to and left."""
+    table, version = daily_table(lake), lake.silver.current()
+    shown, runs = _silver_version_in(table), lake.silver.read(version)
+    if shown == version.number:
+        return
+    if shown == ABSENT:
+        days = [date.fromisoformat(table.partition_of(part)) for part in table.current().parts]
+    else:
+        changes = _net_changes(lake.silver, shown, version.number, ingest_date().alias("day"))
+        days = [day for (day,) in changes.select("day").distinct().collect()]
+        runs = runs.where(ingested_on(days))
+    store_daily_gold(lake, runs, days, {_SILVER_VERSION: version.number})
 
 
 def _silver_version_in(table: Table) -> int:
     return table.current().bookmarks.get(_SILVER_VERSION, ABSENT)
 
 
-def _count_runs(lake: Lake, number: int, shown: int) -> None:
-    """Bring the run counts up to a version of silver. A count that fell to 0 stays until gold has `shown` that."""
-    counts, silver = run_counts_table(lake), lake.silver
-    counted = _silver_version_in(counts)
-    if counted >= number:
-        return
-    removed, added = silver.read_difference(silver.version(counted), silver.version(number))
-    changes = added.select(*_RUN, F.lit(1).alias("change")).union(removed.select(*_RUN, F.lit(-1)))
-    updated = (
-        changes.unionByName(counts.read(), allowMissingColumns=True)
-        .groupBy(*_RUN)
-        .agg(
-            F.sum(F.coalesce("runs", "change")).alias("runs"),
-            F.when(F.sum("change") != 0, number).otherwise(F.max("changed_in")).alias("changed_in"),
-        )
-    )
-    overwrite(counts, updated.where((F.col("runs") > 0) | (F.col("changed_in") > shown)), {_SILVER_VERSION: number})
+def _net_changes(silver: Table, old: int, new: int, *more_keys: Column) -> DataFrame:
+    """The `runs` of each kind that silver gained between two versions. Rows that were only rewritten cancel out."""
+    removed, added = silver.read_difference(silver.version(old), silver.version(new))
+    gained, lost = (rows.select(*_RUN, *more_keys, F.lit(sign).alias("runs")) for rows, sign in [(added, 1), (removed, -1)])
+    return _summed(gained.union(lost))
+
+
+def _summed(counts: DataFrame) -> DataFrame:
+    keys = counts.drop("runs", "changed_in").columns
+    return counts.groupBy(keys).agg(F.sum("runs").alias("runs")).where("runs != 0")
 
 
 def _stamped(figures: DataFrame) -> DataFrame:

@@ -10,15 +10,18 @@ from itertools import pairwise
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from logsmelt import schemas
 from logsmelt.functions.numbers import share
 from logsmelt.lake import Lake
 from logsmelt.operators.lookup import join_lookup
-from logsmelt.operators.quality import passes_all
-from logsmelt.operators.repair import repair_records
+from logsmelt.operators.merge import OnMatch
+from logsmelt.operators.quality import passes_all, split_rows, tag_failures
+from logsmelt.operators.repair import repair_records, reread_records
 from logsmelt.sources.draft import new_version
 from logsmelt.sources.scratch import materialize, staged
-from logsmelt.sources.table import COMPACT, REWRITTEN, VERSION_PREFIX, Table, Version
-from logsmelt.sources.writes import delete_rows, upsert_records
+from logsmelt.sources.search import FOREIGN_KEYS
+from logsmelt.sources.table import COMPACT, REWRITTEN, Table, Version
+from logsmelt.sources.writes import delete_rows, overwrite, replace_records, upsert_records
 
 logger = logging.getLogger(__name__)
 
@@ -53,32 +56,25 @@ def compact(table: Table, order: Sequence[str] = AGENT_ORDER, target_bytes: int
         return Compaction()
     untidy = unsorted | {part: size for part, size in version.parts.items() if 2 * size < target_bytes}
     wanted_files = math.ceil(sum(untidy.values()) / target_bytes)
+    rows = table.read(version, untidy)
     with new_version(table, COMPACT) as draft:
-        arranged = draft.take_out(untidy).repartitionByRange(wanted_files, *order).sortWithinPartitions(*order)
-        written = draft.write(arranged, REWRITTEN)
+        draft.drop_parts(untidy)
+        written = draft.write(rows.repartitionByRange(wanted_files, *order), REWRITTEN, order=order)
         draft.bookmarks[bookmark] = [*earlier, draft.number]
-    result = Compaction(len(table.files(untidy)), len(table.files(written)))
+    result = Compaction(_count_files(rows), _count_files(table.read(parts=written)))
     logger.info("Compacted %d files of %s into %d", result.files_before, table.folder.name, result.files_after)
     return result
 
 
-def obsolete_files(table: Table, keep_versions: int) -> list[str]:
-    """The table's own data files that none of its last `keep_versions` versions needs.
-
-    Nothing here deletes stored data. Remove these files once no reader or stream is further behind than that.
-    """
-    if keep_versions < 1:
-        raise ValueError("At least the current version has to be kept")
-    history = table.history()
-    needed = {part for version in history[-keep_versions:] for part in version.parts}
-    dropped = {part for version in history[:-keep_versions] for part in version.parts} - needed
-    unused = table.files(part for part in dropped if part.startswith(VERSION_PREFIX)).keys() - table.files(needed)
-    return sorted((table.folder / file).path for file in unused)
+def withdrawn_table(lake: Lake) -> Table:
+    """The rows that were taken out of silver, for coming from a broken file or for failing a later rule."""
+    return lake.table(f"{lake.config.silver_table}_withdrawn", schemas.SILVER)
 
 
-def withdrawn_table(lake: Lake) -> Table:
-    """The silver rows that `retract_bad_files` took out."""
-    return lake.table(f"{lake.config.silver_table}_withdrawn", lake.silver.schema)
+def withdrawn_keys(lake: Lake) -> DataFrame | None:
+    """The records that silver once had, if any. Should one come back, it is no news to the streams that read silver."""
+    table = withdrawn_table(lake)
+    return table.read().select("record_id") if table.exists() else None
 
 
 def retract_bad_files(lake: Lake) -> None:
@@ -92,7 +88,8 @@ def retract_bad_files(lake: Lake) -> None:
     is_bad = share("rejected", F.col("accepted") + F.col("rejected")) > lake.config.max_quarantine_ratio
     with staged(accepted.join(rejected, "source_file").where(is_bad).select("source_file")) as bad_files:
         if not bad_files.isEmpty():
-            upsert_records(withdrawn_table(lake), join_lookup(silver, bad_files, "source_file", "left_semi"))
+            withdrawn = join_lookup(silver, bad_files, "source_file", "left_semi")
+            upsert_records(withdrawn_table(lake), withdrawn.select(*schemas.SILVER.names))
             delete_rows(lake.silver, bad_files)
 
 
@@ -109,6 +106,46 @@ def replay_repairable(lake: Lake) -> DataFrame:
     return recovered
 
 
+def withdraw_failing(lake: Lake) -> None:
+    """Move the silver rows that fail the lake's rules to the quarantine. They leave silver last, so none can be lost."""
+    has_foreign_keys = lake.silver.current().bookmarks.get(FOREIGN_KEYS, False)
+    with staged(split_rows(lake.silver.read(), lake.config.rules).rejected) as failing:
+        if not failing.isEmpty():
+            rejects = failing.select(*schemas.QUARANTINE.names)
+            replace_records(lake.quarantine, rejects, has_foreign_keys=has_foreign_keys)
+            upsert_records(withdrawn_table(lake), failing.select(*schemas.SILVER.names))
+            delete_rows(lake.silver, failing.select("record_id"))
+
+
+def release_passing(lake: Lake, on_match: OnMatch = OnMatch.REPLACE) -> DataFrame:
+    """Move the quarantined records that pass the lake's rules to silver, also those whose lines have left bronze.
+
+    They leave the quarantine only after silver has them. Returns every record that the quarantine held, read afresh,
+    with `dq_failed_rules` and `is_valid` under these rules.
+    """
+    records = reread_records(lake.quarantine.read(), lake.config.payload_format)
+    judged = materialize(tag_failures(records, lake.config.rules))
+    passing = judged.where("is_valid").select(*lake.silver.schema.names)
+    if not passing.isEmpty():
+        upsert_records(lake.silver, passing, on_match, former=withdrawn_keys(lake))
+        delete_rows(lake.quarantine, passing.select("record_id"))
+    return judged
+
+
+def consolidate_quarantine(lake: Lake) -> tuple[int, int]:
+    """Rewrite a quarantine that was only ever appended to: each record once, with its fields and reasons made afresh.
+
+    A record keeps the time it was first rejected, and stays even if it fails no rule. Returns the rows before and after.
+    """
+    version = lake.quarantine.current()
+    stored = lake.quarantine.read(version)
+    records = tag_failures(reread_records(stored, lake.config.payload_format), lake.config.rules)
+    before = stored.count()
+    after = overwrite(lake.quarantine, records.select(*schemas.QUARANTINE.names), version.bookmarks, REWRITTEN)
+    logger.info("Consolidated %d rows of %s into %d", before, lake.config.quarantine_table, after)
+    return before, after
+
+
 def version_history(table: Table) -> DataFrame:
     """One row per version of a table of records: its size, and what it gained, lost and re-timed.
 
@@ -150,3 +187,7 @@ def _differing_records(table: Table, old: Version, new: Version) -> DataFrame:
     before = removed.select("record_id", F.col("ingested_at").alias("before"))
     after = added.select("record_id", F.col("ingested_at").alias("after"))
     return before.unionByName(after, allowMissingColumns=True).withColumn("version_no", F.lit(new.number))
+
+
+def _count_files(rows: DataFrame) -> int:
+    return rows.select("_metadata.file_path").distinct().count()

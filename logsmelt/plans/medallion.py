@@ -1,7 +1,8 @@
 """The whole job: setup, bronze, silver, gold."""
 
-from collections.abc import Callable
+from collections.abc import Callable, Collection
 from dataclasses import dataclass
+from datetime import date
 
 from pyspark.sql import SparkSession
 
@@ -9,8 +10,8 @@ from logsmelt.config import LakeConfig
 from logsmelt.lake import Lake
 from logsmelt.operators.quality import QualityCounts
 from logsmelt.plans.bronze import ingest_new_files
-from logsmelt.plans.gold import rebuild_gold
-from logsmelt.plans.silver import clean_bronze
+from logsmelt.plans.gold import rebuild_gold, refresh_daily_gold
+from logsmelt.plans.silver import clean_bronze, load_dates
 
 
 @dataclass(frozen=True)
@@ -33,7 +34,8 @@ def run_medallion(
     """Take the landing files through bronze, quarantine and silver to the per-agent figures in gold.
 
     Tasks hand over data only through stored tables, and a failed task (`QualityGateError` included) stops those
-    after it. Every write is all or nothing, so after any stop the cure is to run again.
+    after it. Every write is all or nothing, so after any stop the cure is to run again. If `config` has other rules
+    than the last run, all of bronze is judged again. The catalog names of the four tables follow each write.
 
     `ingest` is one of the jobs in `logsmelt.plans.bronze`. `on_progress` is told each step once it is stored:
     'setup', 'bronze', 'quarantine' (if there were rows to check), 'silver' and 'gold'.
@@ -48,3 +50,17 @@ def run_medallion(
     agents = rebuild_gold(lake)
     on_progress("gold")
     return RunReport(landed_lines, quality, agents)
+
+
+def run_dates(
+    spark: SparkSession, config: LakeConfig, days: Collection[date], *, environment: str | None = None
+) -> dict[date, QualityCounts]:
+    """Take some ingest dates of bronze to silver and daily gold. Returns the dates that the gate refused, if any.
+
+    No other date of bronze is read. In daily gold, only the dates that gained or lost a run are replaced.
+    """
+    lake = Lake(spark, config, environment)
+    lake.set_up()
+    counts = load_dates(lake, days)
+    refresh_daily_gold(lake)
+    return {day: own for day, own in counts.items() if own.exceeds(config.max_quarantine_ratio)}

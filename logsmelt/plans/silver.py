@@ -1,70 +1,82 @@
 """Silver: valid records, once each. Invalid records go to quarantine with their reasons, and always go first."""
 
 import logging
-from collections.abc import Callable
-from dataclasses import asdict
+from collections.abc import Callable, Collection
+from dataclasses import asdict, dataclass
 from datetime import date
+from functools import partial
 
 from pyspark.sql import Column, DataFrame, Observation
 from pyspark.sql import functions as F
 
 from logsmelt import schemas
-from logsmelt.functions.payload import record_id, record_origin
-from logsmelt.functions.times import ingested_between
+from logsmelt.functions.payload import may_share_key
+from logsmelt.functions.times import days_between, ingest_date
 from logsmelt.lake import Lake
-from logsmelt.operators.merge import OnMatch, merge_records
+from logsmelt.operators.merge import OnMatch, counted_records, one_per_record
 from logsmelt.operators.parse import read_fields
 from logsmelt.operators.quality import QualityCounts, passes_all, split_rows
+from logsmelt.plans import maintenance
+from logsmelt.plans.bronze import read_dates
+from logsmelt.session import side_by_side
 from logsmelt.sources.draft import Bookmarks, Draft, new_version
-from logsmelt.sources.search import KeySearch
-from logsmelt.sources.table import ABSENT, NEW, ORIGIN, REWRITTEN, SET_ASIDE, Parts, Version
-from logsmelt.sources.writes import replace_rows
+from logsmelt.sources.scratch import Scratch
+from logsmelt.sources.table import ABSENT, Version
+from logsmelt.sources.writes import merge_staged, replace_records, set_bookmarks, upsert_records
 
 logger = logging.getLogger(__name__)
 
 _CLEANED_VERSION = "cleaned bronze version"
 _CLEANED_COUNTS = "cleaned bronze rows"
+# The digest of the rules and format that a table's rows were judged by, or _MIXED while they are being judged again.
+_JUDGED_BY, _MIXED = "judged by", "several rule sets"
 
 
-def merge_bronze(
+@dataclass(frozen=True)
+class Load:
+    """The distinct records of some bronze rows, staged in a draft of silver: those `admitted` to it, and the `rest`."""
+
+    admitted: DataFrame
+    rest: DataFrame
+    counts: QualityCounts
+
+
+def stage_bronze(
     lake: Lake, draft: Draft, bronze: DataFrame, on_match: OnMatch, hold_back: Column | None = None
-) -> QualityCounts:
-    """Merge the valid records among bronze rows into a draft of silver, and set aside one row of each other record.
+) -> Load:
+    """Read bronze rows once, merge their copies, and parse, key and check each record once, with one shuffle.
 
-    All of that takes one parse, one shuffle and one write. Rows for which `hold_back` is true are set aside and
-    counted like invalid ones. The counts are taken by the writing tasks, which Spark counts once even after a retry.
+    Rows for which `hold_back` is true are not admitted and count as invalid. The counts are taken by the writing tasks,
+    which Spark counts once even after a retry.
     """
-    admitted = passes_all(lake.config.rules) if hold_back is None else passes_all(lake.config.rules) & ~hold_back
-    parsed = read_fields(bronze.withColumn("record_id", record_id()), lake.config.payload_format)
-    records = parsed.select(*lake.silver.schema.names, admitted.alias("admitted"))
-    draft.check_schema(records, "admitted")
-
-    insert_only = on_match is OnMatch.KEEP_STORED
-    keys = bronze.select(record_id().alias("record_id"))
-    search = KeySearch(draft).narrow(bronze, *_shared_by_copies(lake))
-    stored = search.look_up(keys).select("record_id") if insert_only else search.take_out(keys)
-
-    observation = Observation()
-    merged = merge_records(stored.withColumn("admitted", F.lit(True)), records, on_match, ["admitted"]).observe(
-        observation,
-        F.expr("zeroifnull(sum(copies)) AS total"),
-        F.expr("zeroifnull(sum(IF(admitted, 0, copies))) AS invalid"),
-    )
-    origin = F.when(~F.col("admitted"), SET_ASIDE).when(F.col("is_new"), NEW).otherwise(REWRITTEN)
-    to_write = merged.where("is_new") if insert_only else merged
-    draft.write_mixed(to_write.select(*lake.silver.schema.names, origin.alias(ORIGIN)))
-    return QualityCounts(**observation.get)
+    flagged = bronze.withColumn("is_held", F.lit(False) if hold_back is None else hold_back)
+    checked, observation = _checked_records(lake, flagged, on_match, "is_held"), Observation()
+    checked = checked.withColumn("admitted", F.col("admitted") & ~F.col("is_held"))
+    checked = checked.observe(observation, *_row_counts()).select(*lake.silver.schema.names, "admitted")
+    return Load(*draft.stage(checked, "admitted"), QualityCounts(**observation.get))
+
+
+def store_load(
+    lake: Lake,
+    draft: Draft,
+    load: Load,
+    on_match: OnMatch,
+    *,
+    admit: bool = True,
+    bookmarks: Bookmarks | None = None,
+    former: DataFrame | None = None,
+) -> None:
+    """Publish a load's rejects in the quarantine, with `bookmarks`, while merging the rest into the draft of silver."""
+    reject = partial(quarantine_invalid, lake, load.rest, bookmarks)
+    if not load.counts.invalid:
+        reject = partial(set_bookmarks, lake.quarantine, bookmarks or {})
+    side_by_side(lake.spark, reject, *[partial(merge_staged, draft, load.admitted, on_match, former)] * admit)
 
 
 def quarantine_invalid(lake: Lake, records: DataFrame, bookmarks: Bookmarks | None = None) -> None:
-    """Store the invalid ones among distinct records, each in place of whatever the quarantine held for it."""
+    """Store the invalid ones among staged, distinct records, each in place of whatever the quarantine held for it."""
     rejected = split_rows(records, lake.config.rules).rejected.select(*schemas.QUARANTINE.names)
-    replace_rows(lake.quarantine, rejected.select("record_id"), rejected, bookmarks, _shared_by_copies(lake))
-
-
-def _shared_by_copies(lake: Lake) -> list[Column]:
-    """What, besides its key, a stored record is known to have in common with a new copy of it."""
-    return [record_origin()] if lake.config.trust_record_ids else []
+    replace_records(lake.quarantine, rejected, bookmarks)
 
 
 def clean_bronze(
@@ -73,51 +85,64 @@ def clean_bronze(
     """The silver job: check bronze, quarantine the invalid records, apply the gate and upsert the valid ones.
 
     The gate and the returned counts cover all of bronze. If it trips, `QualityGateError` is raised and silver is
-    untouched. Rows that an earlier successful run cleaned are not parsed again: their counts are remembered in
-    silver. After a change of rules, pass `recheck_all`.
+    untouched. Rows that an earlier run cleaned are not parsed again: their counts are remembered in silver, together
+    with a digest of the rules and the format. When that differs, or with `recheck_all`, everything is judged again.
+    Records that now fail then leave silver, and those that now pass leave the quarantine.
     """
-    version, scope = lake.bronze.current(), f"all of {lake.config.bronze_table}"
+    version, scope, digest = lake.bronze.current(), f"all of {lake.config.bronze_table}", lake.config.rules_digest
+    threshold, tables = lake.config.max_quarantine_ratio, (lake.silver, lake.quarantine)
+    recheck_all |= any(table.current().bookmarks.get(_JUDGED_BY, digest) != digest for table in tables)
     pending, counts = (version.parts, QualityCounts()) if recheck_all else _uncleaned(lake, version)
-    if not pending and lake.silver.exists():
-        counts.enforce(lake.config.max_quarantine_ratio, scope)
+    if not pending and not recheck_all and lake.silver.exists():
+        counts.enforce(threshold, scope)
         return counts
-    with new_version(lake.silver, "upsert") as draft:
-        counts += merge_bronze(lake, draft, lake.bronze.read_parts(pending, version.schema), OnMatch.REPLACE)
+
+    judged_by = {_JUDGED_BY: _MIXED if recheck_all else digest}
+    with new_version(lake.silver, "upsert", judged_by) as draft:
+        load = stage_bronze(lake, draft, lake.bronze.read(version, pending), OnMatch.REPLACE)
+        counts += load.counts
         logger.info("Checked %s, %s", scope, counts)
-        quarantine_invalid(lake, draft.set_aside())
+        admit, former = not counts.exceeds(threshold), maintenance.withdrawn_keys(lake) if recheck_all else None
+        store_load(lake, draft, load, OnMatch.REPLACE, admit=admit, bookmarks=judged_by, former=former)
         after_quarantine()
-        counts.enforce(lake.config.max_quarantine_ratio, scope)
+        counts.enforce(threshold, scope)
         draft.bookmarks |= _cleaned_up_to(version, counts)
+    if recheck_all:
+        _settle(lake)
     return counts
 
 
-def _cleaned_up_to(version: Version, counts: QualityCounts) -> Bookmarks:
-    return {_CLEANED_VERSION: version.number, _CLEANED_COUNTS: asdict(counts)}
-
-
-def _uncleaned(lake: Lake, version: Version) -> tuple[Parts, QualityCounts]:
-    """The parts of a bronze version that silver has not seen, and the counts of the rows that it has."""
-    bookmarks = lake.silver.current().bookmarks
-    cleaned = bookmarks.get(_CLEANED_VERSION, ABSENT)
-    added = lake.bronze.parts_added(cleaned, version.number) if ABSENT < cleaned <= version.number else None
-    return (version.parts, QualityCounts()) if added is None else (added, QualityCounts(**bookmarks[_CLEANED_COUNTS]))
-
-
 def load_ungated(lake: Lake, bronze: DataFrame, on_match: OnMatch = OnMatch.REPLACE) -> QualityCounts:
     """Quarantine the invalid and merge the valid among the given bronze rows, whatever their ratio."""
     with new_version(lake.silver, "upsert") as draft:
-        counts = merge_bronze(lake, draft, bronze, on_match)
-        quarantine_invalid(lake, draft.set_aside())
-    logger.info("Loaded %s", counts)
+        load = stage_bronze(lake, draft, bronze, on_match)
+        store_load(lake, draft, load, on_match)
+    logger.info("Loaded %s", load.counts)
+    return load.counts
+
+
+def load_dates(lake: Lake, days: Collection[date]) -> dict[date, QualityCounts]:
+    """Clean some ingest dates of bronze, with the gate applied to each. Returns the counts of those that have rows.
+
+    The rejects of all dates are stored, and the valid records of the dates that pass. No record moves back in time, so
+    silver ends up the same in whatever order and however often the dates are loaded.
+    """
+    dated = read_dates(lake, days).withColumn("day", ingest_date())
+    with Scratch() as scratch:
+        checked = scratch.store(_checked_records(lake, dated, OnMatch.KEEP_LATEST, "day"))
+        quarantine_invalid(lake, scratch.store(one_per_record(checked.where("NOT admitted"))))
+        counts = {day: QualityCounts(*own) for day, *own in sorted(checked.groupBy("day").agg(*_row_counts()).collect())}
+        refused = [day for day, own in counts.items() if own.exceeds(lake.config.max_quarantine_ratio)]
+        for day in refused:
+            logger.error("The gate refused %s with %s", day, counts[day])
+        admitted = checked.where(F.col("admitted") & ~F.col("day").isin(refused))
+        upsert_records(lake.silver, admitted.select(*lake.silver.schema.names), OnMatch.KEEP_LATEST)
     return counts
 
 
 def backfill(lake: Lake, first_day: date, last_day: date) -> QualityCounts:
     """Replay a range of ingest dates, both included. No record moves back in time, so any replay is harmless."""
-    if first_day > last_day:
-        raise ValueError(f"The range ends on {last_day}, before it starts on {first_day}")
-    in_range = lake.bronze.read().where(ingested_between(first_day, last_day))
-    return load_ungated(lake, in_range, OnMatch.KEEP_LATEST)
+    return load_ungated(lake, read_dates(lake, days_between(first_day, last_day)), OnMatch.KEEP_LATEST)
 
 
 def insert_unseen(lake: Lake) -> QualityCounts:
@@ -126,12 +151,55 @@ def insert_unseen(lake: Lake) -> QualityCounts:
 
 
 def rebuild(lake: Lake) -> QualityCounts:
-    """Replace silver, and its schema, with what the lake's payload format reads from all of bronze. No gate applies."""
-    version = lake.bronze.current()
-    with new_version(lake.silver, "rebuild") as draft:
+    """Replace silver, and its schema, with what the lake's payload format reads from all of bronze. No gate applies.
+
+    Records that silver had before are no news to the streams that read it, so no monitor counts them again.
+    """
+    version, former = lake.bronze.current(), lake.silver.read() if lake.silver.current().parts else None
+    had_rejects = lake.quarantine.exists()
+    judged_by = {_JUDGED_BY: _MIXED if had_rejects else lake.config.rules_digest}
+    with new_version(lake.silver, "rebuild", judged_by) as draft:
         draft.start_empty()
-        counts = merge_bronze(lake, draft, lake.bronze.read(version), OnMatch.REPLACE)
-        quarantine_invalid(lake, draft.set_aside())
-        draft.bookmarks |= _cleaned_up_to(version, counts)
-    logger.info("Rebuilt %s from %s", lake.config.silver_table, counts)
-    return counts
+        load = stage_bronze(lake, draft, lake.bronze.read(version), OnMatch.REPLACE)
+        store_load(lake, draft, load, OnMatch.REPLACE, bookmarks=judged_by, former=former)
+        draft.bookmarks |= _cleaned_up_to(version, load.counts)
+    if had_rejects:
+        _settle(lake)
+    logger.info("Rebuilt %s from %s", lake.config.silver_table, load.counts)
+    return load.counts
+
+
+def _checked_records(lake: Lake, bronze: DataFrame, on_match: OnMatch, apart_by: str) -> DataFrame:
+    """`counted_records` with their fields and `admitted`. Lines are parsed once their copies have been merged.
+
+    Only the few lines that could share their key with another are judged before too, so that a valid one never merges
+    with an invalid one.
+    """
+    payload_format, is_valid = lake.config.payload_format, passes_all(lake.config.rules)
+    lines = read_fields(bronze, payload_format, may_share_key()).withColumn("side", may_share_key() & is_valid)
+    records = counted_records(lines.fillna(False, "side"), on_match, [apart_by, "side"])
+    return read_fields(records.drop("side"), payload_format).withColumn("admitted", is_valid)
+
+
+def _row_counts() -> list[Column]:
+    return [F.expr("zeroifnull(sum(copies)) AS total"), F.expr("zeroifnull(sum(IF(admitted, 0, copies))) AS invalid")]
+
+
+def _settle(lake: Lake) -> None:
+    """Leave each record only in the table where today's rules put it. Until that is noted, every run starts over."""
+    maintenance.withdraw_failing(lake)
+    maintenance.release_passing(lake, OnMatch.KEEP_STORED)
+    for table in (lake.quarantine, lake.silver):
+        set_bookmarks(table, {_JUDGED_BY: lake.config.rules_digest})
+
+
+def _cleaned_up_to(version: Version, counts: QualityCounts) -> Bookmarks:
+    return {_CLEANED_VERSION: version.number, _CLEANED_COUNTS: asdict(counts)}
+
+
+def _uncleaned(lake: Lake, version: Version) -> tuple[Collection[str], QualityCounts]:
+    """The parts of a bronze version that silver has not seen, and the counts of the rows that it has."""
+    bookmarks = lake.silver.current().bookmarks
+    cleaned = bookmarks.get(_CLEANED_VERSION, ABSENT)
+    added = lake.bronze.parts_added(cleaned, version.number) if ABSENT < cleaned <= version.number else None
+    return (version.parts, QualityCounts()) if added is None else (added, QualityCounts(**bookmarks[_CLEANED_COUNTS]))

@@ -1,5 +1,8 @@
 """Store small daily summaries of silver, so that longer spans never have to read the runs again."""
 
+from collections.abc import Collection
+from datetime import date
+
 from pyspark.sql import DataFrame
 from pyspark.sql.types import BinaryType, MapType
 
@@ -21,11 +24,11 @@ def agent_summaries_table(lake: Lake) -> Table:
     return lake.serving_table("agent_summaries", AGENT_SUMMARIES, partition_by="ingest_date")
 
 
-def store_latency_summaries(lake: Lake, silver: DataFrame) -> None:
-    """Summarise the dates that occur in `silver`, which must hold all runs of those dates. Other dates stay."""
-    overwrite_partitions(latency_summaries_table(lake), daily_latency_summaries(silver))
+def store_latency_summaries(lake: Lake, silver: DataFrame, days: Collection[date] = ()) -> None:
+    """Replace `days`, also those without runs, and the dates that occur in `silver`, which must hold all their runs."""
+    overwrite_partitions(latency_summaries_table(lake), daily_latency_summaries(silver), days)
 
 
-def store_agent_summaries(lake: Lake, silver: DataFrame) -> None:
+def store_agent_summaries(lake: Lake, silver: DataFrame, days: Collection[date] = ()) -> None:
     """Like `store_latency_summaries`, for the sketches of distinct agents."""
-    overwrite_partitions(agent_summaries_table(lake), daily_agent_summaries(silver))
+    overwrite_partitions(agent_summaries_table(lake), daily_agent_summaries(silver), days)

@@ -11,7 +11,7 @@ from pyspark.sql.types import ArrayType, StructType
 from logsmelt.operators.quality import QualityCounts, Rules, passes_all, split_rows
 from logsmelt.schemas import STRING, TIMESTAMP, extended
 from logsmelt.sources.draft import SchemaMismatchError, new_version
-from logsmelt.sources.table import NEW, ORIGIN, SET_ASIDE, Table
+from logsmelt.sources.table import Table
 from logsmelt.sources.writes import append, overwrite
 
 logger = logging.getLogger(__name__)
@@ -33,10 +33,11 @@ def split_by_quality(rows: DataFrame, rules: Rules, threshold: float, clean: Tab
     )
     with new_version(clean, "overwrite") as draft:
         draft.start_empty()
-        draft.write_mixed(checked.withColumn(ORIGIN, F.when(is_valid, NEW).otherwise(SET_ASIDE)).drop("is_valid"))
-        overwrite(quarantine, split_rows(draft.set_aside(), rules).rejected)
+        _, failing = draft.stage(checked, "is_valid")
+        overwrite(quarantine, split_rows(failing, rules).rejected)
         counts = QualityCounts(**observation.get)
         counts.enforce(threshold, clean.folder.name)
+        draft.add_staged()
     return counts
 
 

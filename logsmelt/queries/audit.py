@@ -2,7 +2,7 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from logsmelt.reports import audit
+from logsmelt.reports import audit, drift
 from logsmelt.sources.extract import BRONZE, LANDING_LINES, QUARANTINE, SILVER, read
 
 
@@ -34,3 +34,8 @@ def collapsed_runs_by_agent(spark: SparkSession, data_dir: str) -> DataFrame:
 def resent_file_groups(spark: SparkSession, data_dir: str) -> DataFrame:
     """Groups of files that were sent again or overlap under different names, whose runs silver counts twice."""
     return audit.resent_files(read(spark, data_dir, BRONZE))
+
+
+def incoming_duration_drift(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per agent, whether the durations waiting in bronze differ from those in silver by more than chance."""
+    return drift.duration_drift(read(spark, data_dir, BRONZE), read(spark, data_dir, SILVER))

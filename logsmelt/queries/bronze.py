@@ -5,13 +5,15 @@ from collections.abc import Callable
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from logsmelt.functions.times import ingest_date
 from logsmelt.lake import Lake
 from logsmelt.operators import parse
 from logsmelt.operators.merge import distinct_records
-from logsmelt.plans.bronze import by_date_table, ingest_all_files, ingest_unseen_lines, store_by_date
+from logsmelt.plans.bronze import ingest_all_files, ingest_unseen_lines
 from logsmelt.queries.sandbox import sandbox_lake
 from logsmelt.reports.audit import control_totals
 from logsmelt.sources.extract import BRONZE, LANDING_LINES, read
+from logsmelt.sources.writes import overwrite_partitions
 
 
 def bronze_ingest(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -27,9 +29,9 @@ def bronze_catch_up(spark: SparkSession, data_dir: str) -> DataFrame:
 def bronze_partition_by_date(spark: SparkSession, data_dir: str) -> DataFrame:
     """Store bronze with one folder per ingest date; returns control totals of each stored date."""
     lake = sandbox_lake(spark, data_dir)
-    store_by_date(lake, read(spark, data_dir, BRONZE))
+    overwrite_partitions(lake.bronze, read(spark, data_dir, BRONZE))
     files = F.count_distinct("source_file").alias("source_files")
-    return control_totals(by_date_table(lake).read(), "ingest_date", files)
+    return control_totals(lake.bronze.read().withColumn("ingest_date", ingest_date()), "ingest_date", files)
 
 
 def parse_payloads(spark: SparkSession, data_dir: str) -> DataFrame:

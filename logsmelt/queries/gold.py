@@ -1,14 +1,18 @@
 """The gold figures: rebuilt, refreshed, per day, from stored summaries, and for other kinds of entity."""
 
+from collections.abc import Callable
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from logsmelt.lake import Lake
 from logsmelt.operators.performance import entity_performance
 from logsmelt.operators.sketches import active_agents, weekly_latency
 from logsmelt.plans import gold, summaries
+from logsmelt.plans.maintenance import retract_bad_files
 from logsmelt.plans.silver import load_ungated
 from logsmelt.queries.sandbox import sandbox_lake
-from logsmelt.sources.extract import BRONZE, SILVER, read
+from logsmelt.sources.extract import BRONZE, QUARANTINE, SILVER, read
 
 
 def gold_agent_performance(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -21,11 +25,13 @@ def gold_agent_performance(spark: SparkSession, data_dir: str) -> DataFrame:
 def gold_incremental_refresh(spark: SparkSession, data_dir: str) -> DataFrame:
     """Build gold, upsert bronze into silver and refresh the touched agents; returns gold with their earlier volume."""
     lake = sandbox_lake(spark, data_dir, SILVER)
-    gold.refresh_gold(lake)
-    previous = lake.gold.read().select("agent_id", F.col("total_runs").alias("previous_runs"))
-    load_ungated(lake, read(spark, data_dir, BRONZE))
-    gold.refresh_gold(lake)
-    return lake.gold.read().drop("computed_at").join(previous, "agent_id", "left").fillna(0, "previous_runs")
+    return _refreshed_after(lake, lambda: load_ungated(lake, read(spark, data_dir, BRONZE)))
+
+
+def gold_refresh_after_retraction(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Build gold, retract broken files and refresh the agents that lost runs; returns gold with the earlier volume."""
+    lake = sandbox_lake(spark, data_dir, SILVER, QUARANTINE)
+    return _refreshed_after(lake, lambda: retract_bad_files(lake))
 
 
 def agent_daily_performance(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -56,3 +62,11 @@ def supplier_performance(spark: SparkSession, data_dir: str) -> DataFrame:
     return entity_performance(lines, ["l_suppkey"], "l_linestatus", "F", "quantity").toDF(
         "l_suppkey", "total_lines", "finished_lines", "finished_rate", "avg_quantity", "p95_quantity", "max_quantity"
     )
+
+
+def _refreshed_after(lake: Lake, change_silver: Callable[[], object]) -> DataFrame:
+    gold.refresh_gold(lake)
+    previous = lake.gold.read().select("agent_id", F.col("total_runs").alias("previous_runs"))
+    change_silver()
+    gold.refresh_gold(lake)
+    return lake.gold.read().drop("computed_at").join(previous, "agent_id", "left").fillna(0, "previous_runs")

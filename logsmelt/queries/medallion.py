@@ -1,28 +1,37 @@
 """The whole job under the conditions it meets in production: first run, daily run, reruns, stops and bad input."""
 
 import logging
+from collections.abc import Iterator
 from contextlib import suppress
+from dataclasses import replace
 from datetime import date
-from functools import partial
+from functools import partial, reduce
+from itertools import chain
+from uuid import uuid4
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from logsmelt.config import LakeConfig
 from logsmelt.functions.times import utc_timestamp
 from logsmelt.lake import Lake
 from logsmelt.operators.lookup import join_lookup
-from logsmelt.operators.quality import QualityGateError
+from logsmelt.operators.quality import QualityCounts, QualityGateError, Rules
 from logsmelt.plans.bronze import ingest_all_files
-from logsmelt.plans.gold import read_gold
-from logsmelt.plans.medallion import run_medallion
+from logsmelt.plans.gold import daily_table, read_gold, refresh_daily_gold
+from logsmelt.plans.medallion import run_dates, run_medallion
+from logsmelt.queries.quality import CANDIDATE_RULES
 from logsmelt.queries.sandbox import PlannedStop, reporting_gate_failure, sandbox_lake
-from logsmelt.reports.inventory import lake_totals, rows_by_file, table_sizes
+from logsmelt.reports.inventory import lake_totals, records_lost_since, rows_by_agent, rows_by_file, table_sizes
 from logsmelt.sources.extract import BRONZE, LANDING_LINES, QUARANTINE, SILVER, read
 from logsmelt.sources.landing import write_files
-from logsmelt.sources.scratch import materialize
+from logsmelt.sources.scratch import materialize, staged
+from logsmelt.sources.writes import overwrite_partitions
 
 logger = logging.getLogger(__name__)
 
+SECOND_DELIVERY = date(2025, 4, 30)
+
 
 def medallion_end_to_end(spark: SparkSession, data_dir: str) -> DataFrame:
     """Take the landing files to per-agent figures, starting from nothing; returns gold, empty if the gate trips."""
@@ -40,21 +49,62 @@ def medallion_daily_run(spark: SparkSession, data_dir: str) -> DataFrame:
     return read_gold(lake).drop("computed_at")
 
 
-def medallion_rerun(spark: SparkSession, data_dir: str, second_delivery_from: date = date(2025, 4, 30)) -> DataFrame:
+def medallion_rerun(spark: SparkSession, data_dir: str, second_delivery_from: date = SECOND_DELIVERY) -> DataFrame:
     """Run on the older files, again once the rest has arrived, and once more idle; returns the sizes after each."""
-    lake, lines = sandbox_lake(spark, data_dir), read(spark, data_dir, LANDING_LINES)
-    is_early = F.col("modified_at") < utc_timestamp(second_delivery_from)
-    early_files = materialize(lines.where(is_early).select("source_file").distinct())
-
-    def run(run_no: int) -> DataFrame:
+    lake, sizes = sandbox_lake(spark, data_dir), []
+    for run_no in chain(_deliveries(lake, data_dir, second_delivery_from), [3]):
         with reporting_gate_failure():
             run_medallion(spark, lake.config)
-        return lake_totals(lake).select(F.lit(run_no).alias("run_no"), "*")
+        sizes.append(lake_totals(lake).select(F.lit(run_no).alias("run_no"), "*"))
+    return reduce(DataFrame.union, sizes)
 
-    write_files(join_lookup(lines, early_files, "source_file", "left_semi"), lake.landing)
-    first = run(1)
-    write_files(join_lookup(lines, early_files, "source_file", "left_anti"), lake.landing)
-    return first.union(run(2)).union(run(3))
+
+def medallion_named_tables(
+    spark: SparkSession, data_dir: str, second_delivery_from: date = SECOND_DELIVERY
+) -> DataFrame:
+    """Run on the older files and again on all; returns what a reader who knows only the catalog names sees after each."""
+    lake = sandbox_lake(spark, data_dir, environment=f"trial_{uuid4().hex}", catalog_schema=LakeConfig.catalog_schema)
+    names, seen = lake.config.table_names, []
+    try:
+        for run_no in _deliveries(lake, data_dir, second_delivery_from):
+            with reporting_gate_failure():
+                run_medallion(spark, lake.config)
+            by_name = rows_by_agent(*[spark.table(lake.catalog_name(name)) for name in names])
+            seen.append(materialize(by_name.select(F.lit(run_no).alias("run_no"), "*")))
+    finally:
+        for schema in set(map(lake.schema_of, names)):
+            spark.sql(f"DROP SCHEMA {schema} CASCADE")
+    return reduce(DataFrame.union, seen)
+
+
+def medallion_rule_change(spark: SparkSession, data_dir: str, changed_rules: Rules = CANDIDATE_RULES) -> DataFrame:
+    """Run under the standard rules, changed ones and the standard ones again; returns what each run moved and left."""
+    lake, reports = sandbox_lake(spark, data_dir, BRONZE), []
+    for run_no, rules in enumerate([lake.config.rules, changed_rules, lake.config.rules], start=1):
+        rejected, accepted = lake.quarantine.current(), lake.silver.current()
+        counts = _counts_of_run(spark, replace(lake.config, rules=rules))
+        reports.append(
+            lake_totals(lake).select(
+                F.lit(run_no).alias("run_no"),
+                F.lit(counts.ratio).alias("quarantine_ratio"),
+                F.lit(counts.exceeds(lake.config.max_quarantine_ratio)).alias("gate_tripped"),
+                F.lit(records_lost_since(lake.quarantine, rejected)).cast("long").alias("released_records"),
+                F.lit(records_lost_since(lake.silver, accepted)).cast("long").alias("withdrawn_records"),
+                F.expr("* EXCEPT (bronze_rows)"),
+            )
+        )
+    return reduce(DataFrame.union, reports)
+
+
+def medallion_run_by_date(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Clean bronze by ingest date into the existing silver, the later dates first; returns daily gold as stored."""
+    lake = sandbox_lake(spark, data_dir, SILVER)
+    overwrite_partitions(lake.bronze, read(spark, data_dir, BRONZE))
+    refresh_daily_gold(lake)
+    days = sorted(date.fromisoformat(lake.bronze.partition_of(part)) for part in lake.bronze.current().parts)
+    for some_days in (days[len(days) // 2 :], days[: len(days) // 2]):
+        run_dates(spark, lake.config, some_days)
+    return daily_table(lake).read().drop("computed_at")
 
 
 def medallion_resume_after_stop(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -71,11 +121,7 @@ def medallion_resume_after_stop(spark: SparkSession, data_dir: str) -> DataFrame
 def medallion_gate_halt(spark: SparkSession, data_dir: str, threshold: float = 0.02) -> DataFrame:
     """Run the job under a strict threshold; returns the ratio, the gate's verdict and the size of each table."""
     lake = sandbox_lake(spark, data_dir, LANDING_LINES, SILVER, max_quarantine_ratio=threshold)
-    try:
-        counts = run_medallion(spark, lake.config).quality
-    except QualityGateError as failure:
-        logger.error("The run failed. %s", failure)
-        counts = failure.counts
+    counts = _counts_of_run(spark, lake.config)
     return lake_totals(lake).select(
         F.lit(counts.ratio).alias("quarantine_ratio"),
         F.lit(counts.exceeds(threshold)).alias("gate_tripped"),
@@ -102,3 +148,21 @@ def medallion_environments(spark: SparkSession, data_dir: str) -> DataFrame:
 def _stop_after(last_step: str, step: str) -> None:
     if step == last_step:
         raise PlannedStop(f"Stopped after the {step} write")
+
+
+def _counts_of_run(spark: SparkSession, config: LakeConfig) -> QualityCounts:
+    try:
+        return run_medallion(spark, config).quality
+    except QualityGateError as failure:
+        logger.error("The run failed. %s", failure)
+        return failure.counts
+
+
+def _deliveries(lake: Lake, data_dir: str, second_from: date) -> Iterator[int]:
+    """Put the older landing files into the lake's folder and then the others, pausing after each delivery."""
+    lines = read(lake.spark, data_dir, LANDING_LINES)
+    is_early = F.col("modified_at") < utc_timestamp(second_from)
+    with staged(lines.where(is_early).select("source_file").distinct()) as early_files:
+        for number, how in enumerate(["left_semi", "left_anti"], start=1):
+            write_files(join_lookup(lines, early_files, "source_file", how), lake.landing)
+            yield number

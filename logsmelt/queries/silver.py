@@ -8,16 +8,22 @@ from pyspark.sql import functions as F
 
 from logsmelt.functions.times import ingest_date, utc_timestamp
 from logsmelt.lake import Lake
-from logsmelt.log_format import AGENT_LOG_RULES, WIDE_AGENT_LOG_FORMAT
+from logsmelt.log_format import AGENT_LOG_RULES, STATUSES, WIDE_AGENT_LOG_FORMAT
 from logsmelt.operators.merge import merge_changes
 from logsmelt.operators.parse import parse_payloads
-from logsmelt.operators.quality import passes_all
+from logsmelt.operators.quality import Rules, passes_all
 from logsmelt.plans import maintenance, silver
 from logsmelt.queries.sandbox import reporting_gate_failure, sandbox_lake
 from logsmelt.reports.audit import control_totals
 from logsmelt.sources.extract import BRONZE, QUARANTINE, SILVER, read
 from logsmelt.sources.writes import adopt, create, restore
 
+# The standard rules, with three more statuses allowed.
+RELAXED_RULES = {
+    **AGENT_LOG_RULES,
+    "status_in_vocabulary": f"execution_status IN {(*STATUSES, 'cancelled', 'rate_limited', 'running')}",
+}
+
 
 def silver_clean(spark: SparkSession, data_dir: str) -> DataFrame:
     """Run the silver job over the existing tables; returns silver, which is unchanged if the gate trips."""
@@ -107,3 +113,25 @@ def silver_retract_bad_files(spark: SparkSession, data_dir: str) -> DataFrame:
 def quarantine_repair_replay(spark: SparkSession, data_dir: str) -> DataFrame:
     """Move quarantined records whose only faults are of format into silver; returns the recovered records."""
     return maintenance.replay_repairable(sandbox_lake(spark, data_dir, SILVER, QUARANTINE))
+
+
+def quarantine_release_on_rule_change(spark: SparkSession, data_dir: str, rules: Rules = RELAXED_RULES) -> DataFrame:
+    """Move the quarantined records that pass relaxed rules into silver, then try again; returns where each is now."""
+    lake = sandbox_lake(spark, data_dir, SILVER, QUARANTINE, rules=rules)
+    judged = maintenance.release_passing(lake)
+    maintenance.release_passing(lake)
+    accepted = lake.silver.read().select("record_id", F.lit(True).alias("in_silver"))
+    rejected = lake.quarantine.read().groupBy("record_id").agg(F.count("*").alias("quarantine_rows"))
+    return (
+        judged.select(*lake.silver.read().drop("raw_payload").columns, "dq_failed_rules")
+        .join(accepted, "record_id", "left")
+        .join(rejected, "record_id", "left")
+        .fillna({"in_silver": False, "quarantine_rows": 0})
+    )
+
+
+def quarantine_consolidate(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Rewrite the append-only quarantine to one row per record, with its reasons restored; returns it as stored."""
+    lake = sandbox_lake(spark, data_dir, QUARANTINE)
+    maintenance.consolidate_quarantine(lake)
+    return lake.quarantine.read()

@@ -120,7 +120,9 @@ def reconcile_layers(bronze: DataFrame, silver: DataFrame, quarantine: DataFrame
     )
 
 
-def collapsed_runs(bronze: DataFrame, rules: Rules = AGENT_LOG_RULES) -> DataFrame:
+def collapsed_runs(
+    bronze: DataFrame, rules: Rules = AGENT_LOG_RULES, payload_format: PayloadFormat = AGENT_LOG_FORMAT
+) -> DataFrame:
     """Per agent, the valid rows that the record key merges away.
 
     `reread_rows` come from reading a file again and are true copies. `repeated_rows` are equal lines within one load,
@@ -130,7 +132,7 @@ def collapsed_runs(bronze: DataFrame, rules: Rules = AGENT_LOG_RULES) -> DataFra
         F.count("*").alias("copies"), F.count_distinct("ingested_at").alias("loads")
     )
     return (
-        read_fields(records)
+        read_fields(records, payload_format)
         .where(passes_all(rules))
         .groupBy("agent_id")
         .agg(

@@ -7,7 +7,7 @@ from pyspark.sql import DataFrame
 
 from logsmelt.lake import Lake
 from logsmelt.models import baseline, change_points, clusters, failure, templates, trend, volume
-from logsmelt.reports import audit, fleet, latency, payloads, quality, quarantine, reliability, usage
+from logsmelt.reports import audit, drift, fleet, latency, payloads, quality, quarantine, reliability, usage
 
 REPORTS: dict[str, Callable[..., DataFrame]] = {
     "quality": quality.overall_quality,
@@ -16,6 +16,7 @@ REPORTS: dict[str, Callable[..., DataFrame]] = {
     "quality-estimate": quality.estimate_quality_by_feed,
     "defects": payloads.diagnose_defects,
     "schema-drift": payloads.schema_drift,
+    "duration-drift": drift.duration_drift,
     "rejection-reasons": quarantine.reason_summary,
     "rejection-rates": quarantine.rejection_rates,
     "unknown-statuses": quarantine.unknown_statuses,

@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from logsmelt.lake import Lake
-from logsmelt.sources.table import Table
+from logsmelt.sources.table import Table, Version
 
 
 def table_sizes(lake: Lake) -> DataFrame:
@@ -39,6 +39,27 @@ def rows_by_file(**tables: Table) -> DataFrame:
     return _stack(tables).groupBy("source_file").agg(*[F.count(name).alias(name) for name in tables])
 
 
+def rows_by_agent(bronze: DataFrame, silver: DataFrame, quarantine: DataFrame, gold: DataFrame) -> DataFrame:
+    """Each agent in gold with its rows in the other layers. Its bronze rows are the lines behind its silver rows."""
+    line = ["source_file", "raw_payload"]
+    copies = silver.groupBy(line).agg(F.collect_set("agent_id").alias("agents")).join(bronze.groupBy(line).count(), line)
+    counts = {
+        "silver_rows": silver.groupBy("agent_id").count(),
+        "quarantine_rows": quarantine.groupBy("agent_id").count(),
+        "bronze_rows": copies.select(F.explode("agents").alias("agent_id"), "count").groupBy("agent_id").sum("count"),
+    }
+    agents = gold.select("agent_id", "total_runs", "success_runs", "max_duration_ms")
+    for name, own in counts.items():
+        agents = agents.join(own.toDF("agent_id", name), "agent_id", "left")
+    return agents.fillna(0, list(counts))
+
+
+def records_lost_since(table: Table, earlier: Version) -> int:
+    """How many records of an earlier version the table no longer has. Only the files that changed are read."""
+    removed, added = table.read_difference(earlier, table.current())
+    return removed.select("record_id").distinct().join(added.select("record_id"), "record_id", "left_anti").count()
+
+
 def _stack(tables: dict[str, Table]) -> DataFrame:
     """All rows of the tables, each with a marker column for the table it is from. Unused columns are never read."""
     marked = [table.read().withColumn(name, F.lit(True)) for name, table in tables.items()]

@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from logsmelt.functions.numbers import share
 from logsmelt.functions.times import ingest_date
-from logsmelt.log_format import AGENT_LOG_RULES, MAX_QUARANTINE_RATIO
+from logsmelt.log_format import AGENT_LOG_FORMAT, AGENT_LOG_RULES, MAX_QUARANTINE_RATIO, PayloadFormat
 from logsmelt.operators.lookup import join_lookup
 from logsmelt.operators.parse import read_fields
 from logsmelt.operators.quality import Rules, count_failures, failure_column, passes_all
@@ -13,10 +13,13 @@ from logsmelt.sources.scratch import materialize
 
 
 def overall_quality(
-    bronze: DataFrame, rules: Rules = AGENT_LOG_RULES, threshold: float = MAX_QUARANTINE_RATIO
+    bronze: DataFrame,
+    rules: Rules = AGENT_LOG_RULES,
+    threshold: float = MAX_QUARANTINE_RATIO,
+    payload_format: PayloadFormat = AGENT_LOG_FORMAT,
 ) -> DataFrame:
     """One row: the totals, the gate's verdict and the failures of each rule. A row can fail several."""
-    return count_failures(read_fields(bronze), rules).select(
+    return count_failures(read_fields(bronze, payload_format), rules).select(
         "total_rows",
         (F.col("total_rows") - F.col("invalid_rows")).alias("valid_rows"),
         F.col("invalid_rows").alias("quarantined_rows"),
@@ -27,12 +30,15 @@ def overall_quality(
 
 
 def quality_by_load(
-    bronze: DataFrame, rules: Rules = AGENT_LOG_RULES, threshold: float = MAX_QUARANTINE_RATIO
+    bronze: DataFrame,
+    rules: Rules = AGENT_LOG_RULES,
+    threshold: float = MAX_QUARANTINE_RATIO,
+    payload_format: PayloadFormat = AGENT_LOG_FORMAT,
 ) -> DataFrame:
     """The gate applied to each load of each file, with the rule that most of its rows fail (the first, on a tie)."""
     failures = F.array(*map(failure_column, rules))
     top_rule = F.get(F.lit(list(rules)), (F.array_position(failures, F.array_max(failures)) - 1).cast("int"))
-    return count_failures(read_fields(bronze), rules, ["source_file", "ingested_at"]).select(
+    return count_failures(read_fields(bronze, payload_format), rules, ["source_file", "ingested_at"]).select(
         "source_file",
         "ingested_at",
         "total_rows",
@@ -44,10 +50,13 @@ def quality_by_load(
 
 
 def quality_by_day(
-    bronze: DataFrame, rules: Rules = AGENT_LOG_RULES, threshold: float = MAX_QUARANTINE_RATIO
+    bronze: DataFrame,
+    rules: Rules = AGENT_LOG_RULES,
+    threshold: float = MAX_QUARANTINE_RATIO,
+    payload_format: PayloadFormat = AGENT_LOG_FORMAT,
 ) -> DataFrame:
     """Each day's ratio beside the ratio of all days so far. A hidden breach is a bad day that the latter lets pass."""
-    days = count_failures(read_fields(bronze), rules, [ingest_date().alias("ingest_date")])
+    days = count_failures(read_fields(bronze, payload_format), rules, [ingest_date().alias("ingest_date")])
     # The window is not partitioned, but it sees only one row per calendar day.
     so_far = Window.orderBy("ingest_date")
     return days.select(
@@ -59,11 +68,13 @@ def quality_by_day(
     ).withColumn("hidden_breach", (F.col("day_ratio") > threshold) & (F.col("running_ratio") <= threshold))
 
 
-def compare_rules(bronze: DataFrame, current: Rules, candidate: Rules) -> DataFrame:
+def compare_rules(
+    bronze: DataFrame, current: Rules, candidate: Rules, payload_format: PayloadFormat = AGENT_LOG_FORMAT
+) -> DataFrame:
     """Per feed, the rows that would change sides if the candidate rules replaced the current ones."""
     now, then = F.col("valid_now"), F.col("valid_then")
     return (
-        read_fields(bronze)
+        read_fields(bronze, payload_format)
         .select("source_system", passes_all(current).alias("valid_now"), passes_all(candidate).alias("valid_then"))
         .groupBy("source_system")
         .agg(
@@ -82,6 +93,7 @@ def estimate_quality_by_feed(
     threshold: float = MAX_QUARANTINE_RATIO,
     sample_rows: int = 25_000,
     seed: int = 0,
+    payload_format: PayloadFormat = AGENT_LOG_FORMAT,
 ) -> DataFrame:
     """Estimate each feed's ratio by parsing only about `sample_rows` of its rows; a smaller feed is parsed whole.
 
@@ -91,7 +103,7 @@ def estimate_quality_by_feed(
     feeds = materialize(bronze.groupBy("source_system").agg(F.count("*").alias("feed_rows")))
     drawn = bronze.select("source_system", "raw_payload", F.rand(seed).alias("draw"))
     sample = join_lookup(drawn, feeds, "source_system").where(F.col("draw") * F.col("feed_rows") < sample_rows)
-    return count_failures(read_fields(sample), rules, ["source_system", "feed_rows"]).select(
+    return count_failures(read_fields(sample, payload_format), rules, ["source_system", "feed_rows"]).select(
         "source_system",
         F.col("feed_rows").alias("total_rows"),
         F.col("total_rows").alias("sampled_rows"),

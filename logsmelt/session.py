@@ -1,8 +1,10 @@
 """A Spark session for running the jobs on their own. Every function also works with a session of your own."""
 
-from collections.abc import Iterator, Mapping
+from collections.abc import Callable, Iterator, Mapping
+from concurrent.futures import ThreadPoolExecutor
 from contextlib import contextmanager
 
+from pyspark import inheritable_thread_target
 from pyspark.sql import SparkSession
 
 DEFAULT_SETTINGS = {
@@ -12,6 +14,8 @@ DEFAULT_SETTINGS = {
     # Partitioned writes rely on adaptive execution to split their large partitions.
     "spark.sql.adaptive.enabled": "true",
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
+    # Logs compress so well that a split of the default size holds minutes of parsing.
+    "spark.sql.files.maxPartitionBytes": "32m",
     # Jobs and micro-batches repeat the same plans. These two let them reuse the code generated for the first.
     "spark.sql.codegen.cache.maxEntries": "2000",
     "spark.sql.artifact.isolation.enabled": "false",
@@ -42,3 +46,10 @@ def overridden(spark: SparkSession, settings: Mapping[str, str]) -> Iterator[Non
     finally:
         for key, value in before.items():
             spark.conf.set(key, value)
+
+
+def side_by_side(spark: SparkSession, *jobs: Callable[[], object]) -> None:
+    """Run independent jobs at the same time, so that each fills the cores the other leaves idle. Waits for all."""
+    with ThreadPoolExecutor(len(jobs)) as pool:
+        for running in [pool.submit(inheritable_thread_target(spark)(job)) for job in jobs]:
+            running.result()

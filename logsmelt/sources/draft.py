@@ -1,21 +1,28 @@
 """Write, audit, publish: prepare the next version of a table out of sight, then make it visible with one rename."""
 
 import json
-from collections.abc import Iterator, Mapping
+from collections.abc import Iterable, Iterator, Mapping, Sequence
 from contextlib import contextmanager
-from dataclasses import asdict
+from copy import deepcopy
+from dataclasses import asdict, replace
 from datetime import UTC, datetime
-from pathlib import PurePosixPath
+from urllib.parse import unquote
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from logsmelt.sources.files import read_parquet, write_parquet
 from logsmelt.sources.location import Location
-from logsmelt.sources.table import ABSENT, NEW, ORIGIN, SET_ASIDE, VERSION_NOTE, Parts, Table, Version
+from logsmelt.sources.table import ABSENT, NEW, ORIGIN, VERSION_NOTE, Parts, Table, Version
 
 # How far a writer has got in its input. Bookmarks are published with the rows, so the two cannot disagree.
 Bookmarks = Mapping[str, object]
 
+# The URI of a file, as Spark reports it -> its bytes.
+Files = dict[str, int]
+
+_STAGED = "staged_side"
+
 
 class SchemaMismatchError(ValueError):
     """Rows were offered to a table whose declared columns they do not match."""
@@ -36,16 +43,11 @@ def new_version(table: Table, operation: str, bookmarks: Bookmarks | None = None
     with table.folder.temporary_folder("_draft") as workspace:
         draft = Draft(table, workspace)
         yield draft
-        version = Version(
-            number=draft.number,
-            operation=operation,
-            published_at=datetime.now(UTC).isoformat(),
-            schema_json=draft.schema.jsonValue(),
-            parts=draft.parts,
-            bookmarks={**draft.bookmarks, **(bookmarks or {})},
-        )
+        draft.bookmarks |= bookmarks or {}
+        version = replace(draft.version, operation=operation, published_at=datetime.now(UTC).isoformat())
         (draft.folder / VERSION_NOTE).write_text(json.dumps(asdict(version)))
         draft.folder.move_to(table.version_folder(version.number))
+    table.on_change(table)
 
 
 class Draft:
@@ -62,31 +64,42 @@ class Draft:
         self.folder = workspace / workspace.name
         self.start_from(base)
 
+    @property
+    def version(self) -> Version:
+        return Version(self.number, "", "", self.schema.jsonValue(), self.parts, self.bookmarks, self.replaced)
+
     def start_from(self, version: Version) -> None:
-        self.schema, self.parts, self.bookmarks = version.schema, dict(version.parts), dict(version.bookmarks)
+        self.schema, self.parts = version.schema, dict(version.parts)
+        self.bookmarks, self.replaced = dict(version.bookmarks), deepcopy(version.replaced)
 
     def start_empty(self) -> None:
         """Drop all rows and bookmarks, and take on the declared schema in place of the stored one."""
         self.start_from(self.table.version(ABSENT))
 
-    def read(self, parts: Parts) -> DataFrame:
-        """The rows of some parts that the draft has from earlier versions."""
-        return self.table.read_parts(parts, self.schema)
+    def read(self, parts: Iterable[str] | None = None) -> DataFrame:
+        """The rows that the draft has from earlier versions: all, or those of some parts or files."""
+        return self.table.read(self.version, parts)
+
+    def names_of(self, files: Files) -> list[str]:
+        inside = f"{self.table.folder}/"
+        return [unquote(uri).removeprefix(inside) for uri in files]
 
-    def take_out(self, parts: Parts) -> DataFrame:
-        """Remove such parts and return their rows, of which those that are to stay have to be written back."""
+    def drop_parts(self, parts: Iterable[str]) -> None:
         for part in parts:
             del self.parts[part]
-        return self.read(parts)
-
-    def single_out(self, files: list[str]) -> Parts:
-        """The given files as parts. A part that is a folder around one of them gives way to one part per file."""
-        enclosing = {folder for file in files for folder in PurePosixPath(file).parents}
-        folders = [part for part in self.parts if PurePosixPath(part) in enclosing]
-        for folder in folders:
-            del self.parts[folder]
-        self.parts |= self.table.files(folders)
-        return {file: self.parts[file] for file in files}
+            self.replaced.pop(part, None)
+
+    def take_out(self, files: Files) -> DataFrame:
+        """Remove single files and return their rows, of which those that are to stay have to be written back."""
+        names, inside = self.names_of(files), f"{self.table.folder.uri}/"
+        rows = self.read(names)
+        for part, (uri, size) in zip(names, files.items()):
+            while part not in self.parts:
+                part = part[: part.rindex("/")]
+            self.parts[part] -= size
+            self.replaced.setdefault(part, []).append(uri.removeprefix(inside))
+        self.drop_parts([part for part in self.replaced if self.parts[part] <= 0])
+        return rows
 
     def check_schema(self, rows: DataFrame, *helper_columns: str) -> None:
         """Raise `SchemaMismatchError` unless the names and types are the table's. Their order does not matter."""
@@ -96,31 +109,56 @@ class Draft:
             if declared.get(column) != offered.get(column):
                 raise SchemaMismatchError(self.table.folder.name, column, declared.get(column), offered.get(column))
 
-    def write(self, rows: DataFrame, origin: str = NEW) -> Parts:
-        """Write rows that all have the same origin. Returns the folders that were added."""
+    def write(self, rows: DataFrame, origin: str = NEW, *, rebalance: bool = False, order: Sequence[str] = ()) -> Parts:
+        """Write rows that all have the same origin. Returns the folders that were added.
+
+        `rebalance` gives a small partition one file, and splits a large one over many tasks. `order` sorts each file.
+        """
         self.check_schema(rows)
+        rows = self._with_partition(rows)
+        rows = rows.hint("rebalance", self.table.partition_by) if rebalance else rows
+        # Unless the partition leads the order, Spark would drop this sort in favour of its own.
+        rows = rows.sortWithinPartitions(*filter(None, [self.table.partition_by, *order])) if order else rows
         return self._write(rows, self.folder / f"{ORIGIN}={origin}")
 
     def write_mixed(self, rows: DataFrame) -> None:
         """Write rows of several origins in one pass. Each names its own in the column `row_origin`."""
         self.check_schema(rows, ORIGIN)
-        self._write(rows, self.folder, ORIGIN)
-
-    def set_aside(self) -> DataFrame:
-        """The rows that were written as `SET_ASIDE`. They can be read until the draft ends."""
-        folder = self.workspace / SET_ASIDE
-        folders = [folder] if folder.exists() else []
-        return read_parquet(self.table.spark, folders, self.schema)
+        self._write(self._with_partition(rows), self.folder, ORIGIN)
+
+    def stage(self, rows: DataFrame, admitted: str | None = None) -> tuple[DataFrame, DataFrame]:
+        """Compute rows once into the workspace. Returns those whose column `admitted` is true, and the others."""
+        self.check_schema(rows, admitted)
+        flag = F.col(admitted).cast("int") if admitted else F.lit(1)
+        write_parquet(rows.select(*self.schema.names, flag.alias(_STAGED)), self.workspace / _STAGED, _STAGED)
+        folders = [filter(Location.exists, [self._staged(side)]) for side in (1, 0)]
+        return tuple(read_parquet(self.table.spark, own, self.schema) for own in folders)
+
+    def add_staged(self) -> None:
+        """Let the files of the admitted rows join the table as they are. They can no longer be read as staged."""
+        if self.table.partition_by:
+            self.write(read_parquet(self.table.spark, filter(Location.exists, [self._staged(1)]), self.schema))
+        elif self._staged(1).exists():
+            self.folder.make_folder()
+            self._staged(1).move_to(target := self.folder / f"{ORIGIN}={NEW}")
+            self._add([target])
+
+    def _staged(self, side: int) -> Location:
+        return self.workspace / _STAGED / f"{_STAGED}={side}"
+
+    def _with_partition(self, rows: DataFrame) -> DataFrame:
+        value = self.table.partition_value
+        return rows.withColumn(self.table.partition_by, F.expr(value)) if value else rows
 
     def _write(self, rows: DataFrame, target: Location, *levels: str) -> Parts:
         levels = [level for level in (*levels, self.table.partition_by) if level]
         write_parquet(rows, target, *levels)
-        aside = self.folder / f"{ORIGIN}={SET_ASIDE}"
-        if aside.exists():
-            aside.move_to(self.workspace / SET_ASIDE)
         folders = [target]
         for _ in levels:
             folders = [child for folder in folders for child in folder.children()]
+        return self._add(folders)
+
+    def _add(self, folders: list[Location]) -> Parts:
         published = self.table.version_folder(self.number).name
         written = {published + folder.path.removeprefix(self.folder.path): folder.size() for folder in folders}
         self.parts |= written

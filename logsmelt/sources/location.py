@@ -3,7 +3,8 @@
 import copy
 import re
 import uuid
-from collections.abc import Iterator
+from collections import defaultdict
+from collections.abc import Iterable, Iterator
 from contextlib import contextmanager
 from urllib.parse import quote
 
@@ -55,15 +56,6 @@ class Location:
         """The bytes of this file, or of everything below this folder."""
         return self._file_system.getContentSummary(self._hadoop_path()).getLength()
 
-    def file_sizes(self) -> dict[str, int]:
-        """Path -> bytes for this file, or for each file below this folder that is not hidden."""
-        sizes = {}
-        for status in self._list() if self.exists() else []:
-            entry = self._at(status.getPath().toString())
-            if not entry.name.startswith(_HIDDEN):
-                sizes |= entry.file_sizes() if status.isDirectory() else {entry.path: status.getLen()}
-        return sizes
-
     def read_text(self) -> str:
         stream = self._file_system.open(self._hadoop_path())
         try:
@@ -121,6 +113,19 @@ def literal_pattern(path: Location | str) -> str:
     return re.sub(r"([\\*?\[\]{}])", r"\\\1", str(path))
 
 
+def any_of(patterns: Iterable[str]) -> list[str]:
+    """As few patterns as match what the given ones do, for readers that take only one: a pattern per file system."""
+    paths = defaultdict(list)
+    for pattern in dict.fromkeys(patterns):
+        root, path = re.fullmatch(r"(?s)([^/]*(?://[^/]*)?/)(.*)", pattern).groups()
+        paths[root].append(path)
+    # Hadoop uses up one level of escapes when it takes the braces apart.
+    return [
+        root + (own[0] if len(own) == 1 else "{" + ",".join(re.sub(r"([\\,{}])", r"\\\1", path) for path in own) + "}")
+        for root, own in paths.items()
+    ]
+
+
 def arrow_path(path: str) -> tuple[fs.FileSystem, str]:
     """The path of a `Location` as a file system and a path within it, for Python code inside tasks."""
     return fs.FileSystem.from_uri(quote(path.replace("s3a://", "s3://", 1), safe="/:@"))

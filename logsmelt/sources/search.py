@@ -1,87 +1,60 @@
-"""Find the stored files that a keyed write has to touch, so that it can leave all others alone."""
+"""Find the stored files that a keyed write has to touch, so that it can leave all others alone.
 
-from urllib.parse import unquote
+Only key columns are read and only their hashes joined. What comes back is the name and size of each file with a match.
+"""
 
-from pyspark.sql import Column, DataFrame
+import json
+from collections.abc import Sequence
+
+from pyspark.sql import Column, DataFrame, Observation
 from pyspark.sql import functions as F
 
-from logsmelt.operators.lookup import fits_broadcast, join_lookup
-from logsmelt.sources.draft import Draft
-from logsmelt.sources.files import write_and_read
-from logsmelt.sources.table import REWRITTEN
+from logsmelt.functions.payload import record_id, record_origin
+from logsmelt.operators.lookup import fits_broadcast
+from logsmelt.sources.draft import Draft, Files
 
+# The bookmark of a table in which some `record_id` is not that of the row's own file and line.
+FOREIGN_KEYS = "has foreign keys"
 
-class KeySearch:
-    """One search in a draft. Only key columns are read, only their hashes joined, and only file names fetched.
 
-    Keys are given as a DataFrame whose columns are the key columns of the table.
-    """
+def foreign_keys(rows: DataFrame) -> Column:
+    """An aggregate: whether any of `rows` has a `record_id` that is not that of its own file and line."""
+    has_lines = {"record_id", "source_file", "raw_payload"} <= set(rows.columns)
+    is_foreign = ~F.col("record_id").eqNullSafe(record_id()) if has_lines else F.lit("record_id" in rows.columns)
+    return (F.count_if(is_foreign) > 0).alias(FOREIGN_KEYS)
+
 
-    def __init__(self, draft: Draft):
-        self._draft = draft
-        self._candidates = dict(draft.parts)
-
-    def narrow(self, rows: DataFrame, *traits: Column | str) -> "KeySearch":
-        """Rule out the files in which no row has the same `traits` as one of `rows`. Without traits, all stay in.
-
-        As a first step, that pays if rows with equal keys share a trait that is much cheaper to read than the key.
-        """
-        if traits and not self._is_narrow():
-            # Traits may repeat without limit, so they come down to one row per file before they are joined.
-            self._keep_files_of(_among(self._stored_hashes(*traits).distinct(), rows, *traits))
-        return self
-
-    def look_up(self, keys: DataFrame) -> DataFrame:
-        """The stored rows that have one of `keys`, and perhaps others. For tables in which keys are unique."""
-        hashes = self._matching_hashes(keys)
-        rows = self._draft.read(self._candidates)
-        return rows if hashes is None else _join_hashes(rows, hashes, keys, "left_semi")
-
-    def take_out(self, keys: DataFrame) -> DataFrame:
-        """Like `look_up`, but the returned rows leave the draft.
-
-        If the matches are few, the other rows of their files are copied over here, in their order and with no shuffle.
-        """
-        hashes = self._matching_hashes(keys)
-        rows = self._draft.take_out(self._candidates)
-        if hashes is None:
-            return rows
-        self._draft.write(_join_hashes(rows, hashes, keys, "left_anti"), REWRITTEN)
-        return _join_hashes(rows, hashes, keys, "left_semi")
-
-    def drop(self, keys: DataFrame) -> DataFrame:
-        """Take out the files that hold any of `keys`, and return their other rows, which have to be written back.
-
-        `keys` is a lookup in the sense of `join_lookup`. The stored rows may repeat a key any number of times.
-        """
-        self.narrow(keys, *keys.columns)
-        return join_lookup(self._draft.take_out(self._candidates), keys, keys.columns, "left_anti")
-
-    def _is_narrow(self) -> bool:
-        return sum(self._candidates.values()) <= self._draft.table.small_table_bytes
-
-    def _matching_hashes(self, keys: DataFrame) -> DataFrame | None:
-        """Narrow the search to the files with a match. Returns the matching hashes, if few enough to broadcast."""
-        if self._is_narrow():
-            return None
-        hits = _among(self._stored_hashes(*keys.columns), keys, *keys.columns)
-        hits = write_and_read(hits, self._draft.workspace / "hits")
-        self._keep_files_of(hits)
-        return F.broadcast(hits.select("key_hash")) if self._candidates and fits_broadcast(hits) else None
-
-    def _stored_hashes(self, *columns: Column | str) -> DataFrame:
-        return self._draft.read(self._candidates).select(F.xxhash64(*columns).alias("key_hash"), "_metadata.file_path")
-
-    def _keep_files_of(self, hits: DataFrame) -> None:
-        uris = hits.select("file_path").distinct().collect()
-        self._candidates = self._draft.single_out([self._draft.table.part_name(unquote(uri)) for (uri,) in uris])
-
-
-def _among(stored_hashes: DataFrame, rows: DataFrame, *columns: Column | str) -> DataFrame:
-    # Left to itself, Spark would take one narrow column of well-compressed files for far smaller than it is.
-    wanted = rows.select(F.xxhash64(*columns).alias("key_hash")).distinct()
-    return stored_hashes.join(wanted.hint("broadcast" if fits_broadcast(rows) else "merge"), "key_hash", "left_semi")
-
-
-def _join_hashes(rows: DataFrame, hashes: DataFrame, keys: DataFrame, how: str) -> DataFrame:
-    return rows.join(hashes, F.xxhash64(*keys.columns) == F.col("key_hash"), how)
+def possible_matches(draft: Draft, records: DataFrame) -> DataFrame | None:
+    """The stored rows of the files that could hold a key of `records`, or None if there is no such file.
+
+    Where all keys are the rows' own, only a file with lines of the same source file can. That column is far cheaper to
+    read than the key, and for new source files it rules out the whole table.
+    """
+    if draft.bookmarks.get(FOREIGN_KEYS):
+        return draft.read() if draft.parts else None
+    files = files_matching(draft.read(), records, [record_origin()]) if draft.parts else {}
+    return draft.read(draft.names_of(files)) if files else None
+
+
+def files_matching(stored: DataFrame, wanted: DataFrame, columns: Sequence[Column | str]) -> Files:
+    """The files of `stored` in which a row equals one of `wanted` in `columns`. Both may repeat values without limit."""
+    key = F.xxhash64(*columns).alias("key_hash")
+    stored, wanted = stored.select(key, stored_file()), wanted.select(key)
+    if fits_broadcast(wanted):
+        hits = stored.join(F.broadcast(wanted), "key_hash", "left_semi")
+    else:
+        # Left to itself, Spark would take one narrow column of well-compressed files for far smaller than it is.
+        hits = stored.distinct().join(wanted.distinct().hint("merge"), "key_hash", "left_semi")
+    observation = Observation()
+    hits.observe(observation, F.to_json(F.collect_set("file")).alias("files")).write.save(format="noop", mode="append")
+    return read_files(observation.get["files"])
+
+
+def stored_file() -> Column:
+    """The column `file`: the URI and the size of the file that a row is read from."""
+    return F.struct("_metadata.file_path", "_metadata.file_size").alias("file")
+
+
+def read_files(listed: str) -> Files:
+    """Values of `stored_file` from a JSON array, the form in which any number of them cross to Python in one call."""
+    return {file["file_path"]: file["file_size"] for file in json.loads(listed)}

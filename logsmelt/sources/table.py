@@ -1,27 +1,30 @@
 """Plain Parquet tables that change all at once and keep their earlier versions.
 
-Every write adds a folder `table_version=<n>`, with the new files and a small note that lists all the files and folders
-the table then consists of. Readers follow the note of the highest version, so they never see half a write. Stored
-files are never changed or deleted. `logsmelt.sources.draft` is the writing side.
+Every write adds a folder `table_version=<n>`, with the new files and a small note. The note lists the folders that the
+table then consists of, and the single files in them that have been replaced. Readers follow the note of the highest
+version, so they never see half a write. Stored files are never changed or deleted, and only Spark ever lists them.
+`logsmelt.sources.draft` is the writing side.
 
     agent_logs_clean/
         table_version=0/_version.json
         table_version=0/row_origin=new/part-....parquet
         table_version=1/_version.json
         table_version=1/row_origin=new/...          rows that this write added
-        table_version=1/row_origin=rewritten/...    rows of files that it replaced
+        table_version=1/row_origin=rewritten/...    rows that the table had before
 """
 
 import json
-from collections.abc import Iterable
-from dataclasses import dataclass
+import re
+from collections.abc import Callable, Iterable
+from dataclasses import dataclass, field
 from itertools import pairwise
+from urllib.parse import unquote
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
 from logsmelt.sources.files import read_parquet, stream_options
-from logsmelt.sources.location import Location, literal_pattern
+from logsmelt.sources.location import Location, any_of, literal_pattern
 
 VERSION_PREFIX = "table_version="
 VERSION_NOTE = "_version.json"
@@ -29,23 +32,23 @@ VERSION_NOTE = "_version.json"
 # The number of the empty state before the first write.
 ABSENT = -1
 
-# The one operation that changes files but no rows.
-COMPACT = "compact"
+# The operation that changes files but no rows, and the one that adds rows but no files.
+COMPACT, ADOPT = "compact", "adopt"
 
-# What a written row is to the table. Rows that are set aside share the write, but are never published.
+# What a written row is to the table.
 ORIGIN = "row_origin"
-NEW, REWRITTEN, SET_ASIDE = "new", "rewritten", "aside"
+NEW, REWRITTEN = "new", "rewritten"
 
-# Up to this size, rewriting a whole table is cheaper than searching it for the files to rewrite.
-SMALL_TABLE_BYTES = 16 * 1024 * 1024
-
-# File or folder -> size in bytes. Paths inside the table's folder are relative to it.
+# Folder or file -> the bytes in it that count. Paths inside the table's folder are relative to it.
 Parts = dict[str, int]
 
 
 @dataclass(frozen=True)
 class Version:
-    """One published state of a table. `bookmarks` say how far its writers had got in their inputs."""
+    """One state of a table. `bookmarks` say how far its writers had got in their inputs.
+
+    `replaced` has, for some parts, the files that no longer count, percent-encoded as Spark reports them.
+    """
 
     number: int
     operation: str
@@ -53,6 +56,7 @@ class Version:
     schema_json: dict
     parts: Parts
     bookmarks: dict[str, object]
+    replaced: dict[str, list[str]] = field(default_factory=dict)
 
     @property
     def schema(self) -> StructType:
@@ -62,9 +66,19 @@ class Version:
     def size(self) -> int:
         return sum(self.parts.values())
 
+    def missing_from(self, other: "Version") -> list[str]:
+        """The parts and single files that count in this version but not in the other."""
+        shared = [part for part in other.replaced if part in self.parts]
+        files = [file for part in shared for file in set(other.replaced[part]).difference(self.replaced.get(part, ()))]
+        return [part for part in self.parts if part not in other.parts] + list(map(unquote, files))
+
 
 class Table:
-    """A versioned Parquet table. An absent table reads as empty and is created by its first write."""
+    """A versioned Parquet table. An absent table reads as empty and is created by its first write.
+
+    With `partition_by`, each write makes a folder per value of that column. If the schema lacks the column,
+    `partition_value` is the SQL expression that gives it. `on_change` is called after each write.
+    """
 
     def __init__(
         self,
@@ -72,13 +86,15 @@ class Table:
         path: Location | str,
         schema: StructType,
         partition_by: str | None = None,
-        small_table_bytes: int = SMALL_TABLE_BYTES,
+        partition_value: str | None = None,
+        on_change: Callable[["Table"], None] = lambda table: None,
     ):
         self.spark = spark
         self.folder = path if isinstance(path, Location) else Location(spark, path)
         self.schema = schema
         self.partition_by = partition_by
-        self.small_table_bytes = small_table_bytes
+        self.partition_value = partition_value
+        self.on_change = on_change
         self._latest = self.version(ABSENT)
 
     def current(self) -> Version:
@@ -108,50 +124,63 @@ class Table:
     def exists(self) -> bool:
         return self.current().number >= 0
 
-    def read(self, version: Version | None = None) -> DataFrame:
-        """The rows of a version, by default the current one. Later writes do not affect the result."""
+    def read(self, version: Version | None = None, parts: Iterable[str] | None = None) -> DataFrame:
+        """The rows of a version, by default the current one, or of some of its parts. Later writes do not show."""
         version = version or self.current()
-        return self.read_parts(version.parts, version.schema)
+        parts = sorted(version.parts if parts is None else parts)
+        rows = read_parquet(self.spark, map(self.locate, parts), version.schema, **self._read_options(bool(parts)))
+        if condition := self.file_condition(version, parts):
+            rows = rows.where(condition)
+        return rows.select(*version.schema.names) if self.partition_by else rows
+
+    def read_partitions(self, is_wanted: Callable[[str], bool]) -> DataFrame:
+        """The partitions whose value, as text, is wanted, and all adopted rows. No other folder is even listed."""
+        version = self.current()
+        values = {part: self.partition_of(part) for part in version.parts}
+        return self.read(version, [part for part, value in values.items() if value is None or is_wanted(value)])
 
     def read_difference(self, old: Version, new: Version) -> tuple[DataFrame, DataFrame]:
         """The rows of the files that only `old` has, and of those that only `new` has. Shared files are not read."""
-        before, after = self.files(_without(old.parts, new.parts)), self.files(_without(new.parts, old.parts))
-        removed, added = _without(before, after), _without(after, before)
-        return self.read_parts(removed, old.schema), self.read_parts(added, new.schema)
+        return self.read(old, old.missing_from(new)), self.read(new, new.missing_from(old))
 
-    def parts_added(self, since: int, until: int) -> Parts | None:
+    def parts_added(self, since: int, until: int) -> list[str] | None:
         """The parts that hold the rows added between two versions, or None if rows were also changed or removed."""
-        added = {}
+        added = []
         for old, new in pairwise(map(self.version, range(since, until + 1))):
             if new.operation != COMPACT:
-                if _without(old.parts, new.parts):
+                if old.missing_from(new):
                     return None
-                added |= _without(new.parts, old.parts)
+                added += new.missing_from(old)
         return added
 
-    def read_parts(self, parts: Parts, schema: StructType) -> DataFrame:
-        paths = [self.locate(part) for part in sorted(parts)]
-        rows = read_parquet(self.spark, paths, schema, **self._read_options(bool(parts)))
-        return rows.select(*schema.names) if self.partition_by else rows
-
     def stream(self, max_files_per_batch: int | None = None) -> DataFrame:
-        """The rows that writes add to the table, as a stream.
+        """The rows that writes add to the table, as a stream. Updates and deletions are not in it.
 
-        Updates, deletions and adopted files are not in it. A write that replaces the whole table adds all its rows.
+        Rows that are adopted while the stream runs arrive after its next start.
         """
         version = self.current()
+        adoptions = [(old, new) for old, new in pairwise([self.version(ABSENT), *self.history()]) if new.operation == ADOPT]
+        adopted = [self.locate(part) for old, new in adoptions for part in new.missing_from(old)]
+        written = f"{literal_pattern(self.folder)}/{VERSION_PREFIX}*/{ORIGIN}={NEW}"
+        patterns = any_of([written, *map(literal_pattern, adopted)])
+        if len(patterns) > 1:
+            raise ValueError(f"{self.folder} cannot be streamed, since it adopted files on another file system")
         options = self._read_options(bool(version.parts)) | stream_options(max_files_per_batch)
-        pattern = f"{literal_pattern(self.folder)}/{VERSION_PREFIX}*/{ORIGIN}={NEW}"
-        rows = self.spark.readStream.schema(version.schema).options(**options).parquet(pattern)
+        rows = self.spark.readStream.schema(version.schema).options(**options).parquet(patterns[0])
         return rows.select(*version.schema.names)
 
-    def files(self, parts: Iterable[str] | None = None) -> Parts:
-        """The single files of some parts, by default of the current version."""
-        listings = [self.locate(part).file_sizes() for part in (self.current().parts if parts is None else parts)]
-        return {self.part_name(path): size for listing in listings for path, size in listing.items()}
+    def file_condition(self, version: Version, parts: Iterable[str]) -> str | None:
+        """The SQL condition that keeps Spark from opening the replaced files in some parts, if there are any."""
+        files = [file for part in parts for file in version.replaced.get(part, ())]
+        if not files:
+            return None
+        inside = self.folder.uri
+        uris = [file if ":/" in file else f"{inside}/{file}" for file in files]
+        return "_metadata.file_path NOT IN ('" + "', '".join(uri.replace("'", "\\'") for uri in uris) + "')"
 
-    def part_name(self, path: str) -> str:
-        return path.removeprefix(f"{self.folder}/")
+    def partition_of(self, part: str) -> str | None:
+        match = re.fullmatch(rf"{VERSION_PREFIX}.*/{self.partition_by}=([^/]*)", part)
+        return match and unquote(match[1])
 
     def version_folder(self, number: int) -> Location:
         return self.folder / f"{VERSION_PREFIX}{number}"
@@ -160,8 +189,5 @@ class Table:
         return Location(self.spark, part) if ":/" in part else self.folder / part
 
     def _read_options(self, has_files: bool) -> dict[str, str]:
-        return {"basePath": self.folder.path} if self.partition_by and has_files else {"recursiveFileLookup": "true"}
-
-
-def _without(parts: Parts, others: Parts) -> Parts:
-    return {part: size for part, size in parts.items() if part not in others}
+        is_in_paths = has_files and self.partition_by and not self.partition_value
+        return {"basePath": self.folder.path} if is_in_paths else {"recursiveFileLookup": "true"}

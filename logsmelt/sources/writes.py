@@ -1,16 +1,17 @@
 """The ways to change a stored table. Each publishes one version; keyed ones rewrite only the files they must."""
 
-from collections.abc import Sequence
-from pathlib import PurePosixPath
+from collections.abc import Iterable
 
-from pyspark.sql import Column, DataFrame, Observation
+from pyspark.sql import DataFrame, Observation
 from pyspark.sql import functions as F
 
-from logsmelt.operators.merge import OnMatch, merge_records
-from logsmelt.sources.draft import Bookmarks, Draft, new_version
+from logsmelt.operators.lookup import join_lookup, join_unique
+from logsmelt.operators.merge import OnMatch, one_per_record
+from logsmelt.sources.draft import Bookmarks, Draft, Files, new_version
+from logsmelt.sources.files import write_and_read
 from logsmelt.sources.location import Location, literal_pattern
-from logsmelt.sources.search import KeySearch
-from logsmelt.sources.table import NEW, ORIGIN, REWRITTEN, Table
+from logsmelt.sources.search import FOREIGN_KEYS, files_matching, foreign_keys, possible_matches, read_files, stored_file
+from logsmelt.sources.table import ADOPT, NEW, ORIGIN, REWRITTEN, Table
 
 
 def create(table: Table) -> None:
@@ -21,73 +22,119 @@ def create(table: Table) -> None:
 
 
 def adopt(table: Table, path: str) -> None:
-    """Add existing Parquet data to the table where it lies, without copying or ever changing it."""
-    if table.partition_by:
-        raise ValueError("A partitioned table cannot adopt outside files")
+    """Add existing Parquet data to the table where it lies, without copying or ever changing it.
+
+    Record keys are verified here, once, and the answer is stored with the table.
+    """
+    if table.partition_by and not table.partition_value:
+        raise ValueError("A table that keeps a column in its folder names cannot adopt outside files")
     source = Location(table.spark, path)
-    with new_version(table, "adopt") as draft:
-        draft.check_schema(table.spark.read.parquet(literal_pattern(source), recursiveFileLookup=True))
-        draft.parts[table.part_name(source.path)] = source.size()
+    with new_version(table, ADOPT) as draft:
+        rows = table.spark.read.parquet(literal_pattern(source), recursiveFileLookup=True)
+        draft.check_schema(rows)
+        if "record_id" in rows.columns and rows.agg(foreign_keys(rows)).first()[0]:
+            draft.bookmarks[FOREIGN_KEYS] = True
+        draft.parts[source.path.removeprefix(f"{table.folder}/")] = source.size()
 
 
 def append(table: Table, rows: DataFrame, bookmarks: Bookmarks | None = None) -> int:
     """Add rows, leaving the stored files alone. Returns their number."""
     with new_version(table, "append", bookmarks) as draft:
-        return _write_counting(draft, rows)
+        return _write_checking(draft, rows, NEW)
 
 
-def overwrite(table: Table, rows: DataFrame, bookmarks: Bookmarks | None = None) -> int:
+def overwrite(table: Table, rows: DataFrame, bookmarks: Bookmarks | None = None, origin: str = NEW) -> int:
     """Replace all rows, and the stored schema with the declared one. Returns the number of rows."""
     with new_version(table, "overwrite", bookmarks) as draft:
         draft.start_empty()
-        return _write_counting(draft, rows)
+        return _write_checking(draft, rows, origin)
 
 
-def overwrite_partitions(table: Table, rows: DataFrame) -> None:
-    """Replace the partitions that occur in `rows` and keep the others."""
+def overwrite_partitions(
+    table: Table, rows: DataFrame, values: Iterable[object] = (), bookmarks: Bookmarks | None = None
+) -> None:
+    """Replace the partitions that occur in `rows` and those of `values`, which may so become empty. Others stay."""
     if not table.partition_by:
         raise ValueError(f"{table.folder} is not partitioned")
-    with new_version(table, "overwrite partitions") as draft:
-        stored = list(draft.parts)
-        # Rebalancing gives a small partition one file and splits a large one over many tasks.
-        replaced = {PurePosixPath(part).name for part in draft.write(rows.hint("rebalance", table.partition_by))}
-        for part in stored:
-            if PurePosixPath(part).name in replaced:
-                del draft.parts[part]
+    with new_version(table, "overwrite partitions", bookmarks) as draft:
+        stored = {part: table.partition_of(part) for part in draft.parts}
+        if None in stored.values():
+            raise ValueError(f"{table.folder} has adopted files, which belong to no partition. Compact it first.")
+        written = draft.write(rows, rebalance=True)
+        replaced = {*map(table.partition_of, written), *map(str, values)}
+        draft.drop_parts([part for part, value in stored.items() if value in replaced])
 
 
 def upsert_records(
-    table: Table, records: DataFrame, on_match: OnMatch = OnMatch.REPLACE, bookmarks: Bookmarks | None = None
+    table: Table,
+    records: DataFrame,
+    on_match: OnMatch = OnMatch.REPLACE,
+    bookmarks: Bookmarks | None = None,
+    former: DataFrame | None = None,
 ) -> None:
     """Insert unknown records and update known ones, by `record_id`. `records` may hold repeats."""
     with new_version(table, "upsert", bookmarks) as draft:
-        draft.check_schema(records)
-        merged = merge_records(KeySearch(draft).take_out(records.select("record_id")), records, on_match)
-        origin = F.when(F.col("is_new"), NEW).otherwise(REWRITTEN)
-        draft.write_mixed(merged.withColumn(ORIGIN, origin).drop("is_new", "copies"))
+        observation = Observation()
+        staged, _ = draft.stage(one_per_record(records, on_match).observe(observation, foreign_keys(records)))
+        if observation.get[FOREIGN_KEYS]:
+            draft.bookmarks[FOREIGN_KEYS] = True
+        merge_staged(draft, staged, on_match, former)
 
 
-def replace_rows(
-    table: Table, keys: DataFrame, rows: DataFrame, bookmarks: Bookmarks | None = None, traits: Sequence[Column] = ()
+def merge_staged(draft: Draft, staged: DataFrame, on_match: OnMatch, former: DataFrame | None = None) -> None:
+    """Upsert the distinct records that `draft.stage` admitted, by `record_id` alone.
+
+    If none is stored yet, the staged files join the table as they are. Otherwise one more write replaces the files in
+    which a row loses to its match. `former` has distinct keys that the table once held; these do not count as new rows.
+    """
+    matches, files = _find_matches(draft, staged, on_match)
+    if matches is None and former is None:
+        draft.add_staged()
+        return
+    rows = staged.withColumn(ORIGIN, F.lit(NEW))
+    if former is not None:
+        rows = _join_verdicts(rows, former.select("record_id", F.lit(True).alias("replaces")))
+    if matches is not None:
+        rows = _join_verdicts(rows, matches)
+    if files:
+        others = join_unique(draft.take_out(files), matches.where("replaces"), "record_id", "left_anti")
+        rows = rows.unionByName(others.withColumn(ORIGIN, F.lit(REWRITTEN)))
+    draft.write_mixed(rows)
+
+
+def replace_records(
+    table: Table, records: DataFrame, bookmarks: Bookmarks | None = None, *, has_foreign_keys: bool = False
 ) -> None:
+    """Add stored, distinct `records`, each in place of all rows with its `record_id`, however many."""
+    with new_version(table, "replace", bookmarks) as draft:
+        if has_foreign_keys:
+            draft.bookmarks[FOREIGN_KEYS] = True
+        _replace(draft, possible_matches(draft, records), records.select("record_id"), records)
+
+
+def replace_rows(table: Table, keys: DataFrame, rows: DataFrame, bookmarks: Bookmarks | None = None) -> None:
     """Delete all stored rows that match a row of `keys` in its columns, and add `rows`.
 
-    `keys` is a lookup in the sense of `join_lookup`. The stored rows may repeat a key any number of times. `traits`
-    that each row to delete is known to share with one of `rows` speed up the search.
+    `keys` is a lookup in the sense of `join_lookup`. The stored rows may repeat a key any number of times.
     """
     with new_version(table, "replace", bookmarks) as draft:
-        if not draft.parts:
-            draft.write(rows)
-            return
-        draft.check_schema(rows)
-        others = KeySearch(draft).narrow(rows, *traits).drop(keys)
-        draft.write_mixed(rows.withColumn(ORIGIN, F.lit(NEW)).unionByName(others.withColumn(ORIGIN, F.lit(REWRITTEN))))
+        if "record_id" in rows.columns and rows.agg(foreign_keys(rows)).first()[0]:
+            draft.bookmarks[FOREIGN_KEYS] = True
+        _replace(draft, draft.read() if draft.parts else None, keys, rows)
 
 
 def delete_rows(table: Table, keys: DataFrame) -> None:
     """Delete all stored rows that match a row of `keys`, a lookup in the sense of `join_lookup`, in its columns."""
     with new_version(table, "delete") as draft:
-        draft.write(KeySearch(draft).drop(keys), REWRITTEN)
+        if files := files_matching(draft.read(), keys, keys.columns):
+            draft.write(join_lookup(draft.take_out(files), keys, keys.columns, "left_anti"), REWRITTEN)
+
+
+def set_bookmarks(table: Table, bookmarks: Bookmarks) -> None:
+    """Publish a version that differs from the last only in its bookmarks, unless it would not differ at all."""
+    if not table.exists() or any(table.current().bookmarks.get(name) != value for name, value in bookmarks.items()):
+        with new_version(table, "bookmark") as draft:
+            draft.bookmarks |= bookmarks
 
 
 def restore(table: Table, number: int) -> None:
@@ -98,7 +145,37 @@ def restore(table: Table, number: int) -> None:
         draft.start_from(table.version(number))
 
 
-def _write_counting(draft: Draft, rows: DataFrame) -> int:
+def _write_checking(draft: Draft, rows: DataFrame, origin: str) -> int:
     observation = Observation()
-    draft.write(rows.observe(observation, F.expr("count(*) AS written")))
+    draft.write(rows.observe(observation, F.count("*").alias("written"), foreign_keys(rows)), origin)
+    if observation.get[FOREIGN_KEYS]:
+        draft.bookmarks[FOREIGN_KEYS] = True
     return observation.get["written"]
+
+
+def _find_matches(draft: Draft, staged: DataFrame, on_match: OnMatch) -> tuple[DataFrame | None, Files]:
+    """The stored keys among `staged`, if any, with whether the new row `replaces` the old, and the files of these."""
+    if (candidates := possible_matches(draft, staged)) is None:
+        return None, {}
+    stored = candidates.select("record_id", F.col("ingested_at").alias("stored_at"), stored_file())
+    pairs = join_unique(stored, staged.select("record_id", "ingested_at"), "record_id")
+    observation, losing_files = Observation(), F.collect_set(F.when(F.col("replaces"), F.col("file")))
+    judged = pairs.withColumn("replaces", on_match.replaces(F.col("ingested_at"), F.col("stored_at")))
+    judged = judged.observe(observation, F.count("*").alias("matches"), F.to_json(losing_files).alias("files"))
+    matches = write_and_read(judged.select("record_id", "replaces"), draft.workspace / "matches")
+    return (matches, read_files(observation.get["files"])) if observation.get["matches"] else (None, {})
+
+
+def _join_verdicts(rows: DataFrame, known: DataFrame) -> DataFrame:
+    """Drop the rows that lose to a known record, and mark those that win as no news."""
+    kept = join_unique(rows, known, "record_id", "left").where("replaces IS NOT FALSE")
+    return kept.withColumn(ORIGIN, F.when(F.col("replaces"), REWRITTEN).otherwise(F.col(ORIGIN))).drop("replaces")
+
+
+def _replace(draft: Draft, candidates: DataFrame | None, keys: DataFrame, rows: DataFrame) -> None:
+    draft.check_schema(rows)
+    if candidates is None or not (files := files_matching(candidates, keys, keys.columns)):
+        draft.write(rows)
+        return
+    others = join_lookup(draft.take_out(files), keys, keys.columns, "left_anti")
+    draft.write_mixed(rows.withColumn(ORIGIN, F.lit(NEW)).unionByName(others.withColumn(ORIGIN, F.lit(REWRITTEN))))

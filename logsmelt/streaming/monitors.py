@@ -1,22 +1,24 @@
 """Live tables for whoever is on call: data quality by hour, failing agents, and when each agent was up.
 
-By default no row is ever too late, since archives are reloaded weeks after the fact. The windowed jobs then keep
-one small state row per window for good; give them `max_lateness` to let Spark drop older windows and rows.
+No row is ever too late, since archives are reloaded weeks after the fact. A window is thus never final, and Spark's
+state store would have to hold every one for good. So these jobs keep no state there: each adds the counts of a batch
+to a stored table, in the same write that notes the batch as done.
 """
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from logsmelt.functions.numbers import share
 from logsmelt.functions.runs import has_status, succeeded
-from logsmelt.functions.times import to_instant, to_utc_time
+from logsmelt.functions.times import ingest_hour
 from logsmelt.lake import Lake
 from logsmelt.log_format import AGENT_LOG_RULES, TIMEOUT
+from logsmelt.operators.lookup import join_unique
 from logsmelt.operators.parse import read_fields
 from logsmelt.operators.periods import daily_spans, merge_spans
 from logsmelt.operators.quality import passes, passes_all
 from logsmelt.schemas import BOOLEAN, DOUBLE, LONG, STRING, TIMESTAMP, schema_of
-from logsmelt.sources.scratch import staged
+from logsmelt.sources.scratch import Scratch, staged
 from logsmelt.sources.table import Table
 from logsmelt.sources.writes import replace_rows
 from logsmelt.streaming.job import Batch, StreamJob
@@ -42,6 +44,8 @@ ACTIVE_PERIODS = schema_of(
 # All that the agent monitors need to know of a run.
 RUN_COLUMNS = ("agent_id", "execution_status", "ingested_at")
 
+_WINDOW_HOURS, _SLIDE_HOURS = 24, 6
+
 _FAULT_RULES = {
     "bad_agent_rows": "agent_id_present",
     "bad_status_rows": "status_in_vocabulary",
@@ -57,41 +61,50 @@ def failure_alerts_table(lake: Lake) -> Table:
     return lake.serving_table("failure_alerts", FAILURE_ALERTS)
 
 
+def failure_windows_table(lake: Lake) -> Table:
+    """The counts behind the alerts: every window of every agent, also those in which all was well."""
+    return lake.serving_table("failure_windows", FAILURE_ALERTS)
+
+
 def active_periods_table(lake: Lake) -> Table:
     return lake.serving_table("active_periods", ACTIVE_PERIODS)
 
 
-def monitor_quality(lake: Lake, bronze: DataFrame, max_lateness: str | None = None) -> StreamJob:
+def monitor_quality(lake: Lake, bronze: DataFrame) -> StreamJob:
     """From a stream of bronze rows, count faults per feed and hour, with an alarm above the lake's threshold."""
+    table, key = hourly_quality_table(lake), ["source_system", "window_start"]
     faults = [F.count_if(~passes(AGENT_LOG_RULES[rule])).alias(name) for name, rule in _FAULT_RULES.items()]
     invalid = F.count_if(~passes_all(lake.config.rules)).alias("invalid_rows")
-    hours = (
-        _with_event_time(read_fields(bronze, lake.config.payload_format), max_lateness)
-        .groupBy("source_system", F.window("event_time", "1 hour"))
-        .agg(F.count("*").alias("total_rows"), invalid, *faults)
-        .withColumn("quarantine_ratio", share("invalid_rows", "total_rows"))
-        .withColumn("alarm", F.col("quarantine_ratio") > lake.config.max_quarantine_ratio)
-    )
-    return _keep_windows_current(lake, hours, hourly_quality_table(lake), "source_system", F.lit(True))
 
+    def store(batch: Batch) -> None:
+        if not batch.is_missing_from(table):
+            return
+        lines = read_fields(batch.rows, lake.config.payload_format).withColumn("window_start", ingest_hour())
+        with staged(lines.groupBy(key).agg(F.count("*").alias("total_rows"), invalid, *faults), lake.spark) as counts:
+            hours = _added_to(table, counts, key).withColumn("quarantine_ratio", share("invalid_rows", "total_rows"))
+            hours = hours.withColumn("alarm", F.col("quarantine_ratio") > lake.config.max_quarantine_ratio)
+            replace_rows(table, counts.select(key), hours, batch.bookmark)
+
+    return StreamJob(bronze, lake.checkpoint(table.folder.name), store)
 
-def alert_on_failures(
-    lake: Lake, runs: DataFrame, max_lateness: str | None = None, min_failures: int = 2, max_failure_rate: float = 0.25
-) -> StreamJob:
+
+def alert_on_failures(lake: Lake, runs: DataFrame, min_failures: int = 2, max_failure_rate: float = 0.25) -> StreamJob:
     """From a stream of runs, keep one alert per agent and 24-hour window (one starts every 6 hours) in which the
     agent fails too often. An alert that later runs undo is taken back."""
-    windows = (
-        _with_event_time(runs, max_lateness)
-        .groupBy("agent_id", F.window("event_time", "24 hours", "6 hours"))
-        .agg(
-            F.count("*").alias("runs"),
-            F.count_if(~succeeded()).alias("unsuccessful_runs"),
-            F.count_if(has_status(TIMEOUT)).alias("timeout_runs"),
-        )
-        .withColumn("failure_rate", share("unsuccessful_runs", "runs"))
-    )
+    alerts, windows, key = failure_alerts_table(lake), failure_windows_table(lake), ["agent_id", "window_start"]
     is_alert = (F.col("unsuccessful_runs") >= min_failures) & (F.col("failure_rate") > max_failure_rate)
-    return _keep_windows_current(lake, windows, failure_alerts_table(lake), "agent_id", is_alert)
+
+    def store(batch: Batch) -> None:
+        if not batch.is_missing_from(windows):
+            return
+        with staged(_count_windows(batch.rows), lake.spark) as counts, Scratch() as scratch:
+            totals = _added_to(windows, counts, key).withColumn("failure_rate", share("unsuccessful_runs", "runs"))
+            totals = scratch.store(totals)
+            # The alerts go first: until the windows are stored, a replay arrives at the same totals.
+            replace_rows(alerts, totals.select(key), totals.where(is_alert))
+            replace_rows(windows, totals.select(key), totals, batch.bookmark)
+
+    return StreamJob(runs.select(*RUN_COLUMNS), lake.checkpoint(alerts.folder.name), store)
 
 
 def track_active_periods(lake: Lake, runs: DataFrame) -> StreamJob:
@@ -112,19 +125,19 @@ def track_active_periods(lake: Lake, runs: DataFrame) -> StreamJob:
     return StreamJob(runs.select(*RUN_COLUMNS), lake.checkpoint(table.folder.name), store)
 
 
-def _with_event_time(rows: DataFrame, max_lateness: str | None) -> DataFrame:
-    timed = rows.withColumn("event_time", to_instant(F.col("ingested_at")))
-    return timed.withWatermark("event_time", max_lateness) if max_lateness else timed
-
-
-def _keep_windows_current(lake: Lake, windows: DataFrame, table: Table, key: str, is_listed: Column) -> StreamJob:
-    """Each batch brings the new totals of the windows it changed; they replace the stored ones."""
+def _count_windows(runs: DataFrame) -> DataFrame:
+    """Runs are counted per six hours, and only these counts are copied into the four windows that hold them."""
+    latest_start = ingest_hour() - F.make_dt_interval(hours=F.hour("ingested_at") % _SLIDE_HOURS)
+    counts = {"runs": F.lit(True), "unsuccessful_runs": ~succeeded(), "timeout_runs": has_status(TIMEOUT)}
+    slots = runs.groupBy("agent_id", latest_start.alias("slot")).agg(
+        *[F.count_if(condition).alias(name) for name, condition in counts.items()]
+    )
+    starts = [F.col("slot") - F.make_dt_interval(hours=F.lit(back)) for back in range(0, _WINDOW_HOURS, _SLIDE_HOURS)]
+    windows = slots.withColumn("window_start", F.explode(F.array(*starts))).groupBy("agent_id", "window_start")
+    return windows.agg(*[F.sum(name).alias(name) for name in counts])
 
-    def store(batch: Batch) -> None:
-        # Also a replayed batch has to be computed, or Spark would not advance its state.
-        with staged(batch.rows, lake.spark) as changed:
-            if batch.is_missing_from(table):
-                replace_rows(table, changed.select(key, "window_start"), changed.where(is_listed), batch.bookmark)
 
-    rows = windows.withColumn("window_start", to_utc_time(F.col("window.start"))).select(*table.schema.names)
-    return StreamJob(rows, lake.checkpoint(table.folder.name), store, output_mode="update")
+def _added_to(table: Table, counts: DataFrame, key: list[str]) -> DataFrame:
+    """The counts of a batch, one row per key, plus what the table has for the same keys."""
+    known = join_unique(table.read(), counts.select(key), key, "left_semi").select(*counts.columns)
+    return known.union(counts).groupBy(key).agg(*[F.sum(name).alias(name) for name in counts.drop(*key).columns])

@@ -7,6 +7,7 @@ from collections.abc import Iterable
 from datetime import datetime, timedelta
 from itertools import count
 from pathlib import Path
+from urllib.parse import unquote
 
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
@@ -14,6 +15,7 @@ from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
 from logsmelt.lake import Lake
+from logsmelt.sources.table import Table
 
 _serial_numbers = count()
 
@@ -76,3 +78,14 @@ def land(lake: Lake, name: str, *lines: str, modified_at: datetime | None = None
     path.write_text("".join(f"{text}\n" for text in lines), encoding="utf-8")
     if modified_at:
         os.utime(path, (modified_at.timestamp(),) * 2)
+
+
+def files_of(table: Table) -> set[Path]:
+    """The files that hold the current rows of a table."""
+    uris = table.read().select("_metadata.file_path").distinct().collect()
+    return {Path(unquote(uri).removeprefix("file:")) for (uri,) in uris}
+
+
+def spoil(files: Iterable[Path]) -> None:
+    for file in files:
+        file.write_bytes(b"spoiled by the test, to show that it is not opened again")

@@ -37,12 +37,15 @@ def spark(tmp_path_factory) -> Iterator[SparkSession]:
 @pytest.fixture(scope="session")
 def data_root() -> Path:
     """The folder that holds the sample extracts sf0.001, sf0.01 and sf0.1."""
+    if not os.environ.get("TEST_DATA_DIR"):
+        pytest.fail("Set TEST_DATA_DIR to the folder that holds sf0.001, sf0.01 and sf0.1", pytrace=False)
     return Path(os.environ["TEST_DATA_DIR"])
 
 
 @pytest.fixture
 def lake(spark, tmp_path) -> Lake:
-    lake = Lake(spark, LakeConfig(root=str(tmp_path / "lake")))
+    """A new lake without names in the catalog, which all tests share."""
+    lake = Lake(spark, LakeConfig(root=str(tmp_path / "lake"), catalog_schema=""))
     lake.set_up()
     return lake
 

@@ -1,6 +1,7 @@
 """The command line, used as an operator would. The corrupt lines here are made up for the tests."""
 
 from dataclasses import replace
+from datetime import date, timedelta
 from pathlib import Path
 
 import pytest
@@ -9,9 +10,12 @@ from logsmelt.cli import GATE_TRIPPED, main
 from logsmelt.config import LakeConfig
 from logsmelt.lake import Lake
 from logsmelt.log_format import WIDE_AGENT_LOG_FORMAT
+from logsmelt.plans.bronze import ingest_all_files
 from logsmelt.reports.catalog import REPORTS, run_report
 from tests.builders import land, line, rows_of
 
+AROUND_TODAY = [str(date.today() + timedelta(days=step)) for step in (-2, 2)]
+
 
 @pytest.fixture
 def logsmelt(lake, tmp_path):
@@ -22,7 +26,7 @@ def logsmelt(lake, tmp_path):
 
 def test_a_day_of_operations(spark, lake, logsmelt, tmp_path, capsys):
     land(lake, "a.jsonl", line("alpha"), line("beta", "FAILED"))
-    for command in (["run"], ["repair"], ["retract"], ["compact"], ["gold", "--changed-only"]):
+    for command in (["run"], ["repair"], ["release"], ["consolidate"], ["retract"], ["compact"], ["gold", "--changed-only"]):
         assert logsmelt(*command) == 0
     assert rows_of(lake.gold.read(), "agent_id") == [("alpha",), ("beta",)]
 
@@ -43,7 +47,7 @@ def test_a_day_of_operations(spark, lake, logsmelt, tmp_path, capsys):
 def test_serving_tables_follow_each_run(spark, lake, logsmelt):
     for runs in (1, 2):
         land(lake, f"{runs}.jsonl", line(status="failed"))
-        for command in (["stream"], ["monitor"], ["daily", "2025-01-01", "2999-01-01"], ["publish"]):
+        for command in (["stream"], ["monitor"], ["daily", *AROUND_TODAY]):
             assert logsmelt(*command) == 0
         assert rows_of(spark.newSession().table("prod_gold.agent_performance"), "total_runs") == [(runs,)]
 
@@ -71,6 +75,21 @@ def test_every_report_can_be_built_from_a_lake(spark, lake):
         run_report(lake, "token-usage")
 
 
+def test_reports_can_apply_a_rule_on_a_column_of_the_wide_format(spark, lake):
+    wide = Lake(spark, replace(lake.config, payload_format=WIDE_AGENT_LOG_FORMAT, rules={"metered": "tokens > 0"}))
+    land(wide, "a.jsonl", line(usage={"tokens": 3}), line())
+    ingest_all_files(wide)
+    assert rows_of(run_report(wide, "quality"), "metered_failures") == [(1,)]
+    for name in ("quality-by-load", "quality-by-day", "quality-estimate", "collapsed-runs", "duration-drift"):
+        assert run_report(wide, name).count() == 1
+
+
+def test_a_refused_date_has_the_exit_status_of_a_tripped_gate(lake, logsmelt):
+    land(lake, "a.jsonl", "junk")
+    logsmelt("bronze")
+    assert logsmelt("run-dates", *AROUND_TODAY) == GATE_TRIPPED
+
+
 def test_the_example_configuration_shows_the_defaults():
     example = LakeConfig.from_toml(Path(__file__).parents[1] / "lake.example.toml")
     assert example == LakeConfig(root=example.root)

@@ -1,5 +1,6 @@
 """The batch jobs on a lake. The corrupt lines here are made up for the tests."""
 
+import gzip
 from collections.abc import Iterator
 from dataclasses import replace
 from pathlib import Path
@@ -13,12 +14,12 @@ from logsmelt.lake import Lake
 from logsmelt.log_format import AGENT_LOG_RULES, WIDE_AGENT_LOG_FORMAT
 from logsmelt.operators.quality import QualityCounts, QualityGateError
 from logsmelt.plans import bronze, gold, maintenance, silver
-from logsmelt.plans.medallion import RunReport, run_medallion
+from logsmelt.plans.medallion import RunReport, run_dates, run_medallion
 from logsmelt.plans.validation import quarantine_schema, split_by_quality
 from logsmelt.queries.sandbox import PlannedStop
 from logsmelt.schemas import BRONZE, QUARANTINE, SILVER
-from logsmelt.sources.writes import append, restore
-from tests.builders import at, bronze_row, frame, land, line, quarantine_row, rows_of, run, silver_row
+from logsmelt.sources.writes import adopt, append, restore, upsert_records
+from tests.builders import at, bronze_row, files_of, frame, land, line, quarantine_row, rows_of, run, silver_row, spoil
 
 # Six good runs and two bad lines, which is exactly the share that the gate still lets pass.
 SAMPLE = [
@@ -80,6 +81,51 @@ def test_late_files_and_grown_files(lake, either_join):
     assert bronze.ingest_unseen_lines(lake) == 0
 
 
+def test_further_copies_of_a_known_line_land_but_a_full_reread_is_no_further_copy(lake):
+    land(lake, "a.jsonl", "junk", "junk")
+    assert bronze.ingest_all_files(lake) + bronze.ingest_all_files(lake) == 4
+    land(lake, "a.jsonl", *["junk"] * 53)
+    assert bronze.ingest_unseen_lines(lake) == 51
+    assert bronze.ingest_all_files(lake) == 53
+    land(lake, "a.jsonl", *["junk"] * 200_060)
+    assert [bronze.ingest_unseen_lines(lake) for _ in range(2)] == [200_007, 0]
+
+
+def test_an_idle_rerun_opens_no_bronze_file(spark, lake):
+    named = LakeConfig(lake.config.root)
+    land(lake, "a.jsonl", line())
+    run_medallion(spark, named)
+    spoil(files_of(lake.bronze))
+    assert run_medallion(spark, named) == RunReport(0, QualityCounts(1, 0), agents=1)
+
+
+def test_a_late_file_is_landed_without_reading_bronze_or_any_newer_file(lake):
+    newer = Path(lake.landing.path.removeprefix("file:")) / "a.jsonl.gz"
+    newer.write_bytes(gzip.compress(line().encode()))
+    assert bronze.ingest_new_files(lake) == 1
+    spoil([*files_of(lake.bronze), newer])
+    land(lake, "late.jsonl", line("beta"), modified_at=at(-900))
+    assert bronze.ingest_new_files(lake) == 1
+
+
+def test_the_four_names_are_current_after_every_run_also_a_failed_one(spark, lake):
+    def by_name() -> list[int]:
+        names = ["bronze.agent_logs_raw", "silver.agent_logs_quarantine", "silver.agent_logs_clean", "gold.agent_performance"]
+        return [reader.table(f"prod_{name}").count() for name in names]
+
+    reader, lake = spark.newSession(), Lake(spark, LakeConfig(lake.config.root))
+    lake.set_up()
+    assert by_name() == [0, 0, 0, 0]
+    land(lake, "sample.jsonl", *SAMPLE)
+    for bronze_rows in (8, 16):
+        run_medallion(spark, lake.config, ingest=bronze.ingest_all_files)
+        assert by_name() == [bronze_rows, 2, 6, 3]
+    land(lake, "bad.jsonl", "junk")
+    with pytest.raises(QualityGateError):
+        run_medallion(spark, lake.config)
+    assert by_name() == [17, 3, 6, 3]
+
+
 def test_a_tripped_gate_keeps_the_rejects_and_opens_once_enough_good_lines_come(spark, lake):
     land(lake, "bad.jsonl", line(), "junk", "junk")
     with pytest.raises(QualityGateError, match=r"0\.6667.*0\.25"):
@@ -144,14 +190,61 @@ def test_rolling_bronze_back_resets_the_counts_of_the_gate(spark, lake):
         run_medallion(spark, lake.config)
     restore(lake.bronze, 0)
     assert silver.clean_bronze(lake) == QualityCounts(8, 2)
+    assert bronze.ingest_new_files(lake) == 8
+
+
+def test_changed_rules_move_old_records_both_ways_and_a_rerun_changes_nothing(spark, lake):
+    land(lake, "a.jsonl", *SAMPLE[:3], line("new", "cancelled"))
+    run_medallion(spark, lake.config)
+    changed = replace(lake.config, rules={"is_quick": "duration_ms < 200"})
+    assert run_medallion(spark, changed) == RunReport(0, QualityCounts(4, 1), agents=2)
+    assert rows_of(lake.silver.read(), "agent_id") == [("alpha",), ("alpha",), ("new",)]
+    assert rows_of(lake.quarantine.read(), "agent_id", "dq_failed_rules") == [("beta", ["is_quick"])]
+
+    versions = lake.silver.current(), lake.quarantine.current()
+    run_medallion(spark, changed)
+    assert (lake.silver.current(), lake.quarantine.current()) == versions
 
 
-def test_changed_rules_reach_old_rows_on_a_recheck(spark, lake):
-    land(lake, "a.jsonl", *SAMPLE[:3], line(status="cancelled"))
+def test_going_back_after_rules_tripped_the_gate_clears_their_rejects(spark, lake):
+    land(lake, "a.jsonl", *SAMPLE)
+    run_medallion(spark, lake.config)
+    with pytest.raises(QualityGateError):
+        run_medallion(spark, replace(lake.config, rules={"impossible": "false"}))
+    assert sizes(lake) == [8, 8, 6, 3]
     run_medallion(spark, lake.config)
-    lenient = Lake(spark, replace(lake.config, rules={"has_agent": "agent_id IS NOT NULL"}))
-    assert silver.clean_bronze(lenient, recheck_all=True) == QualityCounts(4, 0)
-    assert lake.silver.read().count() == 4
+    assert sizes(lake) == [8, 2, 6, 3]
+
+
+def test_a_change_of_rules_that_stopped_halfway_is_finished_by_the_next_run(spark, lake, monkeypatch):
+    def stop(*arguments) -> None:
+        raise PlannedStop
+
+    land(lake, "a.jsonl", *SAMPLE)
+    run_medallion(spark, lake.config)
+    lenient = replace(lake.config, rules={"has_agent": "agent_id IS NOT NULL"})
+    with monkeypatch.context() as patch, pytest.raises(PlannedStop):
+        patch.setattr(maintenance, "delete_rows", stop)
+        run_medallion(spark, lenient)
+    assert sizes(lake) == [8, 2, 7, 3]
+    run_medallion(spark, lenient)
+    assert sizes(lake) == [8, 1, 7, 4]
+
+
+def test_a_run_by_date_reads_only_its_dates_and_moves_a_record_between_days(spark, lake):
+    rows = [(line("moves"), 1), (line("stays"), 2), (line("moves"), 3), (line("refused"), 4), ("junk", 4)]
+    append(lake.bronze, frame(spark, BRONZE, [bronze_row(text, when=at(day)) for text, day in rows]))
+    assert run_dates(spark, lake.config, [at(1).date(), at(2).date()]) == {}
+    daily = gold.daily_table(lake)
+    untouched = {file for file in files_of(daily) if "04-02" in str(file)}
+    spoil(file for file in files_of(lake.bronze) if "04-02" in str(file))
+
+    refused = run_dates(spark, lake.config, [at(day).date() for day in (1, 3, 4)])
+    assert refused == {at(4).date(): QualityCounts(2, 1)}
+    assert rows_of(daily.read(), "agent_id", "ingest_date") == [("moves", at(3).date()), ("stays", at(2).date())]
+    assert untouched < files_of(daily)
+    assert rows_of(lake.quarantine.read(), "raw_payload") == [("junk",)]
+    assert silver.backfill(lake, at(3).date(), at(9).date()) == QualityCounts(3, 1)
 
 
 def test_one_key_can_stand_for_a_valid_and_an_invalid_line(lake):
@@ -160,47 +253,47 @@ def test_one_key_can_stand_for_a_valid_and_an_invalid_line(lake):
     assert rows_of(lake.quarantine.read(), "source_file") == [("a",)]
 
 
-@pytest.mark.parametrize("small_table_bytes", [0, 2**30])
-def test_insert_only_keeps_stored_files_and_first_seen_times(spark, lake, small_table_bytes):
-    lake.silver.small_table_bytes = small_table_bytes
+def test_insert_only_keeps_stored_files_and_first_seen_times(spark, lake, either_join):
     load(lake, bronze_row(line("old"), when=at(5)))
-    stored_files = lake.silver.files()
+    stored_files = files_of(lake.silver)
     rows = [bronze_row(line(agent), when=at(day)) for agent in ("old", "new") for day in (3, 9)]
     append(lake.bronze, frame(spark, BRONZE, rows))
     for _ in range(2):
         assert silver.insert_unseen(lake) == QualityCounts(4, 0)
         assert rows_of(lake.silver.read(), "agent_id", "ingested_at") == [("new", at(3)), ("old", at(5))]
-    assert stored_files.items() <= lake.silver.files().items()
+    assert stored_files <= files_of(lake.silver)
 
 
 def test_an_upsert_finds_its_matches_through_the_source_files(lake, either_join):
-    lake.silver.small_table_bytes = lake.quarantine.small_table_bytes = 0
     load(lake, bronze_row(line(), "other"), bronze_row("junk", "other"))
-    untouched = [table.files() for table in (lake.silver, lake.quarantine)]
+    untouched = [files_of(table) for table in (lake.silver, lake.quarantine)]
     load(lake, bronze_row(line(), "a"), bronze_row("junk", "a||b"))
     load(lake, bronze_row(line(), "a", at(2)), bronze_row("b||junk", "a", at(2)))
     for table, files in zip((lake.silver, lake.quarantine), untouched):
         assert rows_of(table.read(), "source_file", "ingested_at") == [("a", at(2)), ("other", at(1))]
-        assert files.items() <= table.files().items()
+        assert files <= files_of(table)
 
 
 def test_compaction_by_source_confines_a_file_that_keeps_coming_back(lake):
-    lake.silver.small_table_bytes = 0
     lines = [line(duration_ms=n) for n in range(200)]
     load(lake, *[bronze_row(text, f"file-{n}") for text in lines for n in range(10)])
     maintenance.compact(lake.silver, maintenance.SOURCE_ORDER, target_bytes=lake.silver.current().size // 5)
-    before = lake.silver.files()
+    before = files_of(lake.silver)
     load(lake, *[bronze_row(text, "file-0", at(2)) for text in lines])
     assert len(before) >= 5
-    assert len(before.keys() - lake.silver.files().keys()) == 1
+    assert len(before - files_of(lake.silver)) == 1
 
 
-def test_foreign_keys_are_matched_if_the_lake_is_told_of_them(spark, lake):
-    wary = Lake(spark, replace(lake.config, trust_record_ids=False))
-    wary.silver.small_table_bytes = 0
-    append(wary.silver, frame(spark, SILVER, [silver_row(line())]).withColumn("source_file", F.lit("renamed")))
-    load(wary, bronze_row(line()))
-    assert rows_of(wary.silver.read()) == [silver_row(line())]
+@pytest.mark.parametrize("way_in", ["append", "adopt", "upsert"])
+def test_a_record_stored_under_another_file_name_is_still_matched(spark, lake, tmp_path, way_in):
+    renamed = frame(spark, SILVER, [silver_row(line())]).withColumn("source_file", F.lit("renamed"))
+    if way_in == "adopt":
+        renamed.write.parquet(str(tmp_path / "old"))
+        adopt(lake.silver, str(tmp_path / "old"))
+    else:
+        (append if way_in == "append" else upsert_records)(lake.silver, renamed)
+    load(lake, bronze_row(line()))
+    assert rows_of(lake.silver.read()) == [silver_row(line())]
 
 
 def test_widening_replaces_the_schema_and_keeps_the_old_version(spark, lake):
@@ -233,13 +326,27 @@ def test_refresh_recomputes_only_the_agents_whose_runs_changed(lake, either_join
 def test_refresh_reads_no_silver_file_twice(spark, lake):
     append(lake.silver, frame(spark, SILVER, [run("a", duration_ms=70_000) for _ in range(19)]))
     gold.refresh_gold(lake)
-    for file in lake.silver.read().inputFiles():
-        Path(file.removeprefix("file://")).write_bytes(b"spoiled by the test, to show that it is not opened again")
+    spoil(files_of(lake.silver))
     append(lake.silver, frame(spark, SILVER, [run("a", "failed", 70_020)]))
     gold.refresh_gold(lake)
     assert gold_rows(lake) == [("a", 20, 19, 0.95, 70_001.0, 70_000, 70_020)]
 
 
+def test_refreshing_one_agent_rewrites_no_other_agents_counts(spark, lake):
+    append(lake.silver, frame(spark, SILVER, [run("quiet"), run("busy")]))
+    gold.refresh_gold(lake)
+    counts = gold.run_counts_table(lake)
+    for runs in (2, 3):
+        before = counts.current()
+        append(lake.silver, frame(spark, SILVER, [run("busy")]))
+        gold.refresh_gold(lake)
+        removed, added = counts.read_difference(before, counts.current())
+        assert removed.isEmpty() and rows_of(added, "agent_id", "runs") == [("busy", 1)]
+        gold.fold_run_counts(lake)
+        for table, column in [(counts, "runs"), (lake.gold, "total_runs")]:
+            assert rows_of(table.read(), "agent_id", column) == [("busy", runs), ("quiet", 1)]
+
+
 def test_a_refresh_that_stopped_halfway_is_made_up_for(lake, monkeypatch):
     def stop(*arguments) -> None:
         raise PlannedStop
@@ -261,6 +368,8 @@ def test_daily_gold_replaces_the_dates_it_is_given(spark, lake):
     gold.store_daily_gold(lake, frame(spark, SILVER, [run("b", when=at(2, 23.9))]))
     stored = gold.daily_table(lake).read()
     assert rows_of(stored, "agent_id", "ingest_date") == [("a", at(1).date()), ("b", at(2).date())]
+    gold.store_daily_gold(lake, frame(spark, SILVER, []), [at(1).date()])
+    assert rows_of(gold.daily_table(lake).read(), "agent_id") == [("b",)]
 
 
 def test_retraction_keeps_what_it_withdraws(lake, either_join):

@@ -5,12 +5,17 @@ from itertools import accumulate
 
 import pytest
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
+from logsmelt.functions.payload import record_id
 from logsmelt.operators import lookup
-from logsmelt.operators.merge import OnMatch, merge_records
+from logsmelt.operators.merge import OnMatch, counted_records, one_per_record
 from logsmelt.operators.ranking import with_running_totals
+from logsmelt.schemas import BRONZE
 from logsmelt.sources.scratch import materialize
-from tests.builders import at, frame, rows_of
+from logsmelt.sources.table import Table
+from logsmelt.sources.writes import append, upsert_records
+from tests.builders import at, bronze_row, frame, rows_of
 
 
 @pytest.mark.parametrize("how", ["inner", "left", "left_semi", "left_anti"])
@@ -59,11 +64,26 @@ def test_running_totals_across_blocks(spark, either_join):
         (OnMatch.KEEP_STORED, dict.fromkeys(["older", "tied", "newer", "untouched"], "stored") | {"new": "d"}),
     ],
 )
-def test_which_row_wins_a_merge(spark, on_match, winners):
+def test_which_row_wins_a_merge(spark, tmp_path, either_join, on_match, winners):
     schema = "record_id string, source_file string, ingested_at timestamp_ntz"
     stored = [(record, "stored", at(5)) for record in ("older", "tied", "newer", "untouched")]
     matches = [("older", "x", at(4)), ("tied", "x", at(5)), ("newer", "x", at(6))]
     new = [("new", "c", at(2)), ("new", "b", at(2)), ("new", "b", at(2)), ("new", "d", at(1))]
-    merged = merge_records(frame(spark, schema, stored), frame(spark, schema, matches + new), on_match)
-    assert rows_of(merged, "record_id", "source_file") == sorted(winners.items())
-    assert rows_of(merged.where("is_new"), "record_id", "copies") == [("new", 4)]
+    table = Table(spark, str(tmp_path), StructType.fromDDL(schema))
+    append(table, frame(spark, schema, stored))
+    upsert_records(table, frame(spark, schema, matches + new), on_match)
+    assert rows_of(table.read(), "record_id", "source_file") == sorted(winners.items())
+    assert rows_of(table.read(parts=["table_version=1/row_origin=new"]), "record_id") == [("new",)]
+
+
+@pytest.mark.parametrize("on_match", OnMatch)
+def test_counting_records_by_hash_equals_ranking_their_rows(spark, on_match):
+    rng = random.Random(2)
+    files, payloads = ["a", "a||b", "a|", "", "é🙂"], ["", "c", "b||c", "|b||c", "|c", "é"]
+    rows = [bronze_row(rng.choice(payloads), rng.choice(files), at(rng.choice([-40_000, 1, 2]))) for _ in range(150)]
+    bronze = frame(spark, BRONZE, [*rows, bronze_row(None, "alone"), bronze_row("nameless", None)])
+    columns = ["record_id", "source_file", "raw_payload", "ingested_at", "copies"]
+    ranked = one_per_record(bronze.withColumn("record_id", record_id()), on_match, copies="count(*)")
+    counted = counted_records(bronze, on_match)
+    assert rows_of(counted, *columns) == rows_of(ranked, *columns)
+    assert "Sort" not in counted._jdf.queryExecution().executedPlan().toString()

@@ -7,11 +7,11 @@ import pytest
 from logsmelt.lake import Lake
 from logsmelt.operators.quality import QualityGateError
 from logsmelt.plans.maintenance import compact
-from logsmelt.plans.silver import load_ungated
+from logsmelt.plans.silver import clean_bronze, load_ungated, rebuild
 from logsmelt.queries.sandbox import PlannedStop
 from logsmelt.schemas import BRONZE
 from logsmelt.sources.table import Table
-from logsmelt.sources.writes import append
+from logsmelt.sources.writes import adopt, append, replace_rows
 from logsmelt.streaming import layers, monitors
 from logsmelt.streaming.job import StreamJob
 from tests.builders import at, bronze_row, frame, land, line, rows_of, run
@@ -99,12 +99,46 @@ def test_quality_counts_survive_a_replay_and_take_late_rows(lake):
     assert hours == [(at(1, 9), 4, 1, False), (at(25), 1, 0, False)]
 
 
-def test_a_limit_on_lateness_closes_old_windows(lake):
-    for _ in range(2):
-        add(lake.bronze, bronze_row(line(), when=at(1)), bronze_row(line(), when=at(25)))
-        monitors.monitor_quality(lake, lake.bronze.stream(), max_lateness="2 days").catch_up()
-    hours = monitors.hourly_quality_table(lake).read()
-    assert rows_of(hours, "window_start", "total_rows") == [(at(1), 1), (at(25), 2)]
+def test_adopted_rows_are_streamed_once_like_any_others(spark, lake, tmp_path):
+    for number, folder in enumerate([tmp_path / "old, [a]", tmp_path / "older {b}"], start=1):
+        frame(spark, BRONZE, [bronze_row(line(folder.name))]).write.parquet(str(folder))
+        adopt(lake.bronze, str(folder))
+        add(lake.bronze, bronze_row(line(duration_ms=number)))
+        layers.bronze_to_silver(lake, lake.bronze.stream()).catch_up()
+        monitors.monitor_quality(lake, lake.bronze.stream()).catch_up()
+        assert lake.silver.read().count() == 2 * number
+        assert rows_of(monitors.hourly_quality_table(lake).read(), "total_rows") == [(2 * number,)]
+
+
+def test_a_rebuild_or_a_reversed_rule_makes_no_monitor_count_a_run_again(spark, lake):
+    def counted_runs() -> list[tuple]:
+        monitors.track_active_periods(lake, lake.silver.stream()).catch_up()
+        return rows_of(monitors.active_periods_table(lake).read(), "runs")
+
+    add(lake.bronze, *[bronze_row(line(duration_ms=n)) for n in range(4)])
+    clean_bronze(lake)
+    assert counted_runs() == [(4,)]
+    add(lake.bronze, bronze_row(line(duration_ms=4)))
+    rebuild(lake)
+    clean_bronze(Lake(spark, replace(lake.config, rules={"took_time": "duration_ms > 0"})))
+    clean_bronze(lake)
+    assert counted_runs() == [(5,)]
+
+
+def test_alerts_keep_no_stream_state_and_survive_a_stop_between_their_two_writes(lake, monkeypatch):
+    def stop_at_the_counts(table: Table, *arguments) -> None:
+        if table.folder.name == "failure_windows":
+            raise PlannedStop
+        replace_rows(table, *arguments)
+
+    add(lake.silver, *[run("shaky", "failed") for _ in range(2)])
+    job = monitors.alert_on_failures(lake, lake.silver.stream())
+    with monkeypatch.context() as patch, pytest.raises(PlannedStop):
+        patch.setattr(monitors, "replace_rows", stop_at_the_counts)
+        job.catch_up()
+    job.catch_up()
+    assert rows_of(monitors.failure_alerts_table(lake).read(), "runs") == [(2,)] * 4
+    assert not (job.checkpoint / "state").exists()
 
 
 def test_an_alert_is_taken_back_when_later_runs_undo_it(lake):

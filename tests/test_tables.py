@@ -1,19 +1,22 @@
 """Stored tables: writes are all or nothing, versions stay readable, and keyed writes touch few files."""
 
 import math
+from functools import partial
 from pathlib import Path
 
 import pytest
 from pyspark.errors import SparkRuntimeException
 from pyspark.sql import functions as F
 
-from logsmelt.plans.maintenance import Compaction, compact, obsolete_files
+from logsmelt.plans.maintenance import Compaction, compact
+from logsmelt.plans.validation import append_batches
 from logsmelt.schemas import INT, SILVER, STRING, schema_of
 from logsmelt.sources import writes
 from logsmelt.sources.draft import SchemaMismatchError, new_version
-from logsmelt.sources.scratch import materialize, scratch_root, staged
+from logsmelt.sources.names import publish_view
+from logsmelt.sources.scratch import Scratch, materialize, scratch_root, staged
 from logsmelt.sources.table import Table
-from tests.builders import at, frame, line, rows_of, run, silver_row
+from tests.builders import at, files_of, frame, line, rows_of, run, silver_row
 
 PAIRS = schema_of(key=STRING, value=INT)
 
@@ -25,8 +28,7 @@ def folder(tmp_path) -> Path:
 
 @pytest.fixture
 def table(spark, folder) -> Table:
-    """A table that is searched file by file, as a large one would be."""
-    return Table(spark, str(folder), PAIRS, small_table_bytes=0)
+    return Table(spark, str(folder), PAIRS)
 
 
 def append(table: Table, *rows: tuple) -> int:
@@ -88,7 +90,7 @@ def test_of_two_concurrent_writers_the_later_fails(spark, table, folder):
 
 def test_replace_and_delete_rewrite_only_the_files_with_the_keys(spark, table, either_join):
     append(table, ("c", 3))
-    untouched = table.files()
+    untouched = files_of(table)
     append(table, ("a", 1), ("a", 1), ("b", 2), (None, 0))
     keys = materialize(frame(spark, "key string", [("a",), ("z",)]))
 
@@ -96,21 +98,21 @@ def test_replace_and_delete_rewrite_only_the_files_with_the_keys(spark, table, e
     assert rows_of(table.read()) == [(None, 0), ("a", 9), ("b", 2), ("c", 3)]
     writes.delete_rows(table, keys)
     assert rows_of(table.read()) == [(None, 0), ("b", 2), ("c", 3)]
-    assert untouched.items() <= table.files().items()
+    assert untouched <= files_of(table)
 
 
 def test_upsert_rewrites_only_the_file_with_the_match(spark, folder, either_join):
-    table = Table(spark, str(folder), SILVER, small_table_bytes=0)
+    table = Table(spark, str(folder), SILVER)
     stored = [silver_row(line(duration_ms=n)) for n in range(12)]
     writes.append(table, frame(spark, SILVER, stored).repartition(4))
-    before = table.files()
+    before = files_of(table)
 
     incoming = [silver_row(line(duration_ms=n), when=at(9)) for n in (0, 50)]
     writes.upsert_records(table, frame(spark, SILVER, incoming * 2))
 
     assert rows_of(table.read()) == sorted(stored[1:] + incoming)
     assert len(before) == 4
-    assert len(before.keys() - table.files().keys()) == 1
+    assert len(before - files_of(table)) == 1
 
 
 def test_adopted_files_are_never_changed(spark, table, tmp_path):
@@ -122,7 +124,6 @@ def test_adopted_files_are_never_changed(spark, table, tmp_path):
 
     assert rows_of(table.read()) == [("b", 2)]
     assert {file: file.read_bytes() for file in outside.iterdir()} == contents
-    assert obsolete_files(table, keep_versions=1) == []
 
 
 def test_writing_a_partition_again_replaces_it_alone(spark, folder):
@@ -148,30 +149,60 @@ def test_compaction_sorts_the_rows_and_leaves_its_earlier_work_alone(spark, fold
     spans = sorted(row[1:] for row in by_file.collect())
     assert spans[0][1] <= spans[1][0] and spans[1][1] <= spans[2][0]
 
-    compacted = table.files()
+    compacted = files_of(table)
     assert compact(table, target_bytes=target_bytes) == Compaction(files_before=0, files_after=0)
-    assert table.files() == compacted
+    assert files_of(table) == compacted
 
     late = [run("late"), run("later")]
     for row in late:
         append(table, row)
     assert compact(table, target_bytes=target_bytes) == Compaction(files_before=2, files_after=1)
-    assert len(table.files()) == 4
-    assert compacted.items() <= table.files().items()
+    assert len(files_of(table)) == 4
+    assert compacted <= files_of(table)
     assert rows_of(table.read()) == sorted(runs + late)
 
 
-def test_obsolete_files_are_those_that_no_kept_version_reads(spark, table):
-    append(table, ("a", 1))
-    writes.overwrite(table, frame(spark, PAIRS, [("b", 2)]).coalesce(1))
-    rolled_back = [(table.folder / file).path for file in table.files()]
-    writes.restore(table, 0)
-    assert obsolete_files(table, keep_versions=1) == rolled_back
-    assert obsolete_files(table, keep_versions=2) == []
+def test_replaced_files_are_noted_until_their_whole_folder_is_gone(spark, table, either_join):
+    writes.append(table, frame(spark, PAIRS, [("a", 1), ("b", 2)]).repartitionByRange(2, "key"))
+    first, (folder,) = table.current(), table.current().parts
+    writes.delete_rows(table, materialize(frame(spark, "key string", [("a",)])))
+    assert folder in table.current().parts and len(table.current().replaced[folder]) == 1
+    assert [rows_of(rows) for rows in table.read_difference(first, table.current())] == [[("a", 1)], []]
+    assert [rows_of(rows) for rows in table.read_difference(table.current(), first)] == [[], [("a", 1)]]
 
-    Path(rolled_back[0].removeprefix("file:")).unlink()
-    assert obsolete_files(table, keep_versions=1) == []
-    assert rows_of(table.read()) == [("a", 1)]
+    writes.delete_rows(table, materialize(frame(spark, "key string", [("b",)])))
+    assert folder not in table.current().parts and not table.current().replaced
+
+
+def test_a_name_shows_exactly_the_current_rows_wherever_they_lie(spark, table, tmp_path):
+    outside = tmp_path / "it's {old}, [data]"
+    frame(spark, PAIRS, [("a", 1), ("b", 2)]).repartitionByRange(2, "key").write.parquet(str(outside))
+    table = Table(spark, table.folder / "pairs", PAIRS)
+    table.on_change = partial(publish_view, schema="awkward_paths", home=table.folder / "catalog")
+    writes.adopt(table, str(outside))
+    append(table, ("c", 3))
+    writes.delete_rows(table, materialize(frame(spark, "key string", [("a",)])))
+    assert rows_of(spark.table("awkward_paths.pairs")) == rows_of(table.read()) == [("b", 2), ("c", 3)]
+
+
+def test_only_batches_with_the_declared_schema_are_appended(spark, table):
+    good, mistyped = frame(spark, PAIRS, [("a", 1), ("b", 2)]), frame(spark, "key string, value long", [("c", 3)])
+    attempts = append_batches(table, {"first": good, "mistyped": mistyped, "short": good.drop("key"), "second": good})
+    assert rows_of(attempts) == [
+        (1, "first", True, None, 2),
+        (2, "mistyped", False, "value", 2),
+        (3, "short", False, "key", 2),
+        (4, "second", True, None, 4),
+    ]
+
+
+def test_a_loop_keeps_only_its_latest_result(spark):
+    with Scratch() as scratch:
+        first = scratch.store(spark.range(5))
+        first_files = [Path(uri.removeprefix("file://")) for uri in first.inputFiles()]
+        second = scratch.store(first.where("id > 2"), replacing=first)
+        assert rows_of(second) == [(3,), (4,)] and not any(map(Path.exists, first_files))
+    assert not any(Path(uri.removeprefix("file://")).exists() for uri in second.inputFiles())
 
 
 def test_staged_rows_lie_in_the_shared_folder_for_the_length_of_the_block(spark):
