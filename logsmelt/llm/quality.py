@@ -21,8 +21,11 @@ MAX_REPEAT_PERCENT = 50
 SYMBOL_PATTERN = "[#*$%&|<>]"
 
 # Letters with at most a capital in front, and the punctuation that prose puts around a word.
-_PLAIN_WORD = r"""(?<!\S)[\p{Ps}\p{Pi}"'¿¡]?+\p{L}[\p{Ll}\p{Lo}\p{M}'’-]*+[\p{Pe}\p{Pf}"']?+[.,;:!?]?+["']?+(?!\S)"""
-_SENTENCE_END = r"""[.!?…。！？؟।][\p{Pe}\p{Pf}"']?+\s*+\z"""
+_PLAIN_WORD = r"""[\p{Ps}\p{Pi}"'¿¡]?+\p{L}[a-z]*+[\p{Ll}\p{Lo}\p{M}'’-]*+[\p{Pe}\p{Pf}"']?+[.,;:!?]?+["']?+"""
+# Any plain words and then one that is not. There are few of these, and a match costs far more than a character.
+_UP_TO_ODD_WORD = rf"\G(?:[a-z]++ |\s*+{_PLAIN_WORD}(?!\S) ?+)*+\s*+\S++"
+_SENTENCE_END = r"""[.!?…。！？؟।][\p{Pe}\p{Pf}"']?+\z"""
+_WHITE_SPACE = " \t\n\x0b\x0c\r"
 
 
 @dataclass(frozen=True)
@@ -112,13 +115,14 @@ def measure(docs: DataFrame) -> DataFrame:
         {
             "__words": words(text),
             "__lines": F.filter(F.split(text, "\n"), lambda line: line.rlike(WORD_PATTERN)),
-            # Prose has few characters besides small letters and spaces. All classes are counted among these few.
-            "__rare": F.regexp_replace(text, r"[a-z\s\p{Ll}\p{Lo}\p{M}]++", ""),
+            # Most prose is mainly these characters, and no class below has any of them.
+            "__rare": F.regexp_replace(text, "[a-z ]++", ""),
         }
     )
-    sorted_phrases = split.withColumns(
-        {"__phrases": _sorted_phrases(F.col("__words")), "word_chars": F.length(F.array_join("__words", ""))}
+    hashed = split.withColumns(
+        {"__hashes": _sorted_hashes(F.col("__words")), "word_chars": F.length(F.concat_ws("", "__words"))}
     )
+    sorted_phrases = hashed.withColumn("__phrases", _suspect_phrases(F.col("__hashes"), F.col("__words")))
     counts = {
         "n_words": F.size("__words"),
         "word_chars": F.col("word_chars"),
@@ -126,9 +130,9 @@ def measure(docs: DataFrame) -> DataFrame:
         "n_dup_lines": F.size(line_list) - F.size(F.array_distinct(line_list)),
         "n_repeat_words": _repeat_words(F.col("__phrases")),
         "n_lines": F.size(line_list),
-        "n_ended_lines": F.size(F.filter(line_list, lambda line: line.rlike(_SENTENCE_END))),
-        "n_plain_words": _count(text, _PLAIN_WORD),
-        "n_letters": F.col("word_chars") - _count(rare, r"\P{L}"),
+        "n_ended_lines": F.size(F.filter(line_list, _ends_sentence)),
+        "n_plain_words": F.size("__words") - _count(text, _UP_TO_ODD_WORD),
+        "n_letters": F.col("word_chars") - _count(rare, r"[^\p{L}\p{M}\s]"),
         "n_capitals": _count(rare, r"\p{Lu}"),
         "n_digits": _count(rare, r"\p{Nd}"),
         "n_exclamations": _count(rare, "!"),
@@ -142,15 +146,32 @@ def _count(text: Column, pattern: str) -> Column:
     return F.regexp_count(text, F.lit(pattern))
 
 
-def _sorted_phrases(word_list: Column) -> Column:
-    """Each run of three words with its position, sorted, so that equal phrases are neighbours."""
+def _ends_sentence(line: Column) -> Column:
+    return F.right(F.rtrim(line, F.lit(_WHITE_SPACE)), F.lit(2)).rlike(_SENTENCE_END)
 
-    def phrase(at: Column) -> Column:
-        joined = F.concat_ws(" ", word_list[at], word_list[at + 1], word_list[at + 2])
-        return F.struct(joined.alias("words"), at.alias("at"))
+
+def _sorted_hashes(word_list: Column) -> Column:
+    """For each run of three words a number with their hash in its upper half and their position in its lower, sorted."""
+
+    def number(at: Column) -> Column:
+        return F.shiftleft(F.hash(word_list[at], word_list[at + 1], word_list[at + 2]).cast("long"), 32).bitwiseOR(at)
 
     positions = F.when(F.size(word_list) >= 3, F.sequence(F.lit(0), F.size(word_list) - 3)).otherwise(F.array())
-    return F.sort_array(F.transform(positions, phrase))
+    return F.sort_array(F.transform(positions, number))
+
+
+def _suspect_phrases(hashes: Column, word_list: Column) -> Column:
+    """The few runs whose hash recurs, each with its position, sorted by their words, so that equal ones are neighbours."""
+
+    def recurs(number: Column, place: Column) -> Column:
+        before, after = (F.shiftright(number.bitwiseXOR(F.get(hashes, place + step)), 32) for step in (-1, 1))
+        return (before == 0) | (after == 0)
+
+    def phrase(number: Column) -> Column:
+        at = number.bitwiseAND(2**31 - 1).cast("int")
+        return F.struct(F.concat_ws(" ", *[word_list[at + step] for step in range(3)]).alias("words"), at.alias("at"))
+
+    return F.sort_array(F.transform(F.filter(hashes, recurs), phrase))
 
 
 def _repeat_words(phrases: Column) -> Column:
