@@ -76,7 +76,8 @@ def fit_trees(rows: DataFrame, features: Sequence[str], label: str, boosting: Bo
 
     # Each value is replaced by the next cut above it. Trees treat both alike, and rows that become equal merge.
     binned = [_round_up(name, own or []).alias(name) for name, own in zip(features, quantiles)]
-    with staged(rows.groupBy(*binned, F.col(label).cast("int").alias("__label")).agg(F.count("*").alias("__n"))) as data:
+    merged = rows.groupBy(*binned, F.col(label).cast("int").alias("__label")).agg(F.count("*").alias("__n"))
+    with staged(merged) as data:
         data = data.coalesce(math.ceil(total / _ROWS_PER_TASK))
         for _ in range(boosting.n_trees):
             if not (tree := _grow(data, features, model, boosting)).splits:

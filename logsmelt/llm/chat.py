@@ -1,8 +1,8 @@
 """Turn conversations into training examples: one per assistant turn, with all earlier turns as its context.
 
-A turn is written as `<|im_start|>role`, a line feed, its text, `<|im_end|>` and a line feed. Wherever a text or role has
-`<`, any backslashes and `|`, one more backslash is put in. That can be undone, changes no other text, and leaves `<|`
-to the template alone, so nothing that a user typed can pose as a turn. Only built-in Spark functions are used.
+A turn is written as `<|im_start|>role`, a line feed, its text, `<|im_end|>` and a line feed. Wherever a text or role
+has `<`, any backslashes and `|`, one more backslash is put in. That can be undone, changes no other text, and leaves
+`<|` to the template alone, so nothing that a user typed can pose as a turn. Only built-in Spark functions are used.
 """
 
 from pyspark.sql import Column, DataFrame, Window
@@ -23,8 +23,8 @@ def expand_prefixes(
 
     The result has `conv_id`, `example_no` from 0, `n_turns`, `text` and the loss mask: `loss_length` code points from
     `loss_start`, counted from 0. It covers the text of the example's last turn and nothing else, so every reply is
-    trained on once. With `keep_tail`, a conversation that does not end in a reply gets a last example with all its turns
-    and `has_target` false, and no turn is lost.
+    trained on once. With `keep_tail`, a conversation that does not end in a reply gets a last example with all its
+    turns and `has_target` false, and no turn is lost.
 
     Turns go by `turn`, nulls last, then by role and text. Repeated rows are separate turns. A null text or role is
     empty. Rows without a `conv_id` belong to no conversation and are left out. Other columns are ignored.

@@ -43,8 +43,8 @@ class Matching:
 def flag_contaminated(docs: DataFrame, benchmark: DataFrame, matching: Matching = Matching()) -> DataFrame:
     """Per row `doc_id`, `contaminated`, `n_matches` and `matches`: `edit_distance`, `item_id` and `passage`.
 
-    Each item of `benchmark` (`item_id`, `text`) is sought in all of every text. It is listed once per document, with its
-    closest passage in folded words, the first on a tie; the closest items come first.
+    Each item of `benchmark` (`item_id`, `text`) is sought in all of every text. It is listed once per document, with
+    its closest passage in folded words, the first on a tie; the closest items come first.
 
     Null and empty texts match nothing, on either side, and so does an empty benchmark. Repeated items count once, and
     an item may lack an id. Each row is judged by its own text, whether its id is null or repeated. Other columns are

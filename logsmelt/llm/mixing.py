@@ -61,7 +61,7 @@ class Mixture:
     gap: float
 
     def sample(self, docs: DataFrame, seed: int = 0) -> DataFrame:
-        """The drawn rows with `sampling_rate`, and `epoch` from 0. A rate of 2.3 gives two copies, and a third by chance.
+        """The drawn rows with `sampling_rate`, and `epoch` from 0. A rate of 2.3 gives two copies, perhaps three.
 
         The draw depends only on the seed, id and text. So it survives retries, and repeated rows share their fate.
         """
@@ -76,11 +76,12 @@ class Mixture:
 def fit_mixture(
     docs: DataFrame, marginals: Sequence[Marginal], tokens: str, token_share: float, max_epochs: float = 1.0
 ) -> Mixture:
-    """Rates that draw `token_share` of the `tokens` in all of `docs` in the wanted proportions, none above `max_epochs`.
+    """Rates that draw `token_share` of all `tokens` in the wanted proportions, none above `max_epochs`.
 
     A value that has too few tokens for its target gives all it has, and the other values make up for it. The budget
     shrinks if the values with a weight cannot fill it. Targets that still cannot hold together are logged, and show in
-    `gap`. Null and negative token counts are 0; a cell without tokens is not drawn from. An empty corpus gives no rates.
+    `gap`. Null and negative token counts are 0; a cell without tokens is not drawn from. An empty corpus gives no
+    rates.
     """
     if not marginals or token_share <= 0 or max_epochs <= 0:
         raise ValueError("A mixture needs a marginal, and a token share and a number of epochs above 0")
@@ -114,7 +115,7 @@ def _by_value(cells: DataFrame, amount: Column) -> DataFrame:
 def _targets(
     cells: DataFrame, marginals: Sequence[Marginal], token_share: float, max_epochs: float, scratch: Scratch
 ) -> tuple[float, DataFrame]:
-    """The budget, and the `target` of each `axis` and `value`: its weight times the axis's level, or all it can give."""
+    """The budget, and the `target` of each `axis` and `value`: its weight times the axis's level, or all it has."""
     weights = F.array(*[marginal.weight(F.col("value"), F.col("tokens")) for marginal in marginals])
     values = scratch.store(_by_value(cells, F.col("tokens")).withColumn("weight", weights[F.col("axis")]))
     supply = F.when(F.col("weight") > 0, F.col("tokens") * max_epochs).otherwise(0.0)

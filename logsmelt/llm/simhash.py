@@ -21,7 +21,7 @@ from pyspark.sql import functions as F
 
 from logsmelt.llm.batches import Words, offsets_of, owners_of, ranges, slices
 from logsmelt.llm.rows import ROW_KEY, on_arrow, row_key, with_row_key
-from logsmelt.llm.vantage import Split, Tree, descend, forest
+from logsmelt.llm.vantage import Split, descend, forest
 from logsmelt.operators.components import connected_components
 from logsmelt.operators.lookup import join_lookup
 from logsmelt.sources.scratch import Scratch, materialize
@@ -33,6 +33,7 @@ SHARD_POINTS = 250_000
 
 _SAMPLE_PER_SHARD, _MAX_SAMPLE = 64, 4_000_000
 _BATCHES_ROUTED_AT_ONCE = 200
+_ROUTED = "tree int, shard int, residents array<long>, visitors array<long>"
 
 
 def near_duplicate_groups(
@@ -81,7 +82,7 @@ def link_fingerprints(
         firsts = present[trees[shard["tree"][0].as_py()].link(present.view(np.uint64), len(residents))]
         return pa.table({"left": firsts, "right": present}).filter(firsts != present)
 
-    routed = points.mapInArrow(partial(_route, tops), "tree int, shard int, residents array<long>, visitors array<long>")
+    routed = points.mapInArrow(partial(_route, tops), _ROUTED)
     # Shards are small in bytes but not in work, so their number decides that of the tasks.
     shards = routed.repartition(n_trees * n_shards, "tree", "shard").groupBy("tree", "shard")
     return shards.applyInArrow(link_shard, "left long, right long")
@@ -93,14 +94,12 @@ def _with_keepers(docs: DataFrame, shingle_words: int, max_distance: int) -> Dat
         raise ValueError(f"A shingle has at least one word, not {shingle_words}")
     prints = materialize(docs.select(row_key(), fingerprint(F.col("text"), shingle_words).alias("fingerprint")))
     with Scratch() as scratch:
-        points = scratch.store(prints.groupBy("fingerprint").agg(F.min(ROW_KEY).alias("first"), F.count("*").alias("n")))
+        points = prints.groupBy("fingerprint").agg(F.min(ROW_KEY).alias("first"), F.count("*").alias("n"))
+        points = scratch.store(points)
         components = connected_components(scratch.store(link_fingerprints(points, max_distance)))
         in_company = points.join(components.withColumnRenamed("node", "fingerprint"), "fingerprint", "left")
-        in_company = scratch.store(
-            in_company.where("n > 1 OR component IS NOT NULL").withColumn(
-                "component", F.coalesce("component", "fingerprint")
-            )
-        )
+        in_company = in_company.where("n > 1 OR component IS NOT NULL")
+        in_company = scratch.store(in_company.withColumn("component", F.coalesce("component", "fingerprint")))
         keepers = scratch.store(in_company.groupBy("component").agg(F.min("first").alias("keeper")))
         keepers = materialize(join_lookup(in_company, keepers, "component").select("fingerprint", "keeper"))
     return join_lookup(prints, keepers, "fingerprint", "left").withColumn("keeper", F.coalesce("keeper", ROW_KEY))

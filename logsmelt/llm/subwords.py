@@ -57,7 +57,9 @@ class Bags(NamedTuple):
     weights: np.ndarray
 
     def average(self, per_row: np.ndarray) -> np.ndarray:
-        return np.column_stack([np.bincount(self.texts, self.weights * own[self.rows], self.n_texts) for own in per_row.T])
+        """The vector of each text, given that of each row."""
+        sums = [np.bincount(self.texts, self.weights * own[self.rows], self.n_texts) for own in per_row.T]
+        return np.column_stack(sums)
 
     def distribute(self, per_text: np.ndarray, n_rows: int) -> np.ndarray:
         """The transpose of `average`."""

@@ -81,7 +81,7 @@ def write_token_files(
 
 
 def read_manifest(spark: SparkSession, path: str) -> DataFrame:
-    """Per segment its file, `offset` and `length` in bytes, its documents, `n_tokens`, and `start`, the ids before it."""
+    """Per segment its place in a file, its documents, `n_tokens`, and `start`, the number of ids before it."""
     return read_parquet(spark, [Location(spark, path) / "manifest"], StructType.fromDDL(_MANIFEST))
 
 

@@ -44,7 +44,8 @@ class TextEncoder:
         self._added_tokens = [token["content"] for token in settings.get("added_tokens") or []]
         is_plain = _PLAIN_BYTE_LEVEL.items() <= (settings.get("pre_tokenizer") or {}).items()
         self._can_cut = is_plain and not settings.get("normalizer") and not settings["model"].get("dropout")
-        self._words_are_plain = self._can_cut and not any(f"{token}a".lstrip().isalpha() for token in self._added_tokens)
+        has_added_words = any(f"{token}a".lstrip().isalpha() for token in self._added_tokens)
+        self._words_are_plain = self._can_cut and not has_added_words
         self._pieces, self._ids = pa.array([], pa.large_binary()), pa.array([], pa.list_(pa.uint32()))
 
     def encode(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:

@@ -61,7 +61,7 @@ def fit_toxicity(
 
 
 def score_toxicity(docs: DataFrame, model: SubwordModel, threshold: float = THRESHOLD) -> DataFrame:
-    """`docs` with `score`, the probability that the whole text is toxic, and `predicted`, 1 from `threshold` on, else 0.
+    """`docs` with `score`, the probability that the whole text is toxic, and `predicted`: 1 from `threshold` on.
 
     Each row is scored by its own text, without a shuffle. Null and empty texts get the score of a text in which the
     model knows no n-gram.

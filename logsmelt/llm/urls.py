@@ -95,7 +95,7 @@ def fit_url_model(labelled: DataFrame, max_urls: int = MAX_TRAINING_URLS, boosti
 
 
 def with_host_and_path(rows: DataFrame) -> DataFrame:
-    """The host runs from the first `://` to `/`, `?` or `#`, with A-Z in lower case. The path follows, to `?` or `#`."""
+    """The host runs from the first `://` to `/`, `?` or `#`, A-Z in lower case; then the path, to `?` or `#`."""
     host, path = (F.regexp_extract(text_or_empty("url"), "://([^/?#]*+)([^?#]*+)", group) for group in (1, 2))
     return rows.withColumns({"host": F.translate(host, ascii_uppercase, ascii_lowercase), "path": path})
 

@@ -111,7 +111,8 @@ def descend(
             continue
         beyond, visitors_beyond = (split.distances(points[some]) - split.radius for some in (residents, visitors))
         crossing = residents[(beyond > 0) & (beyond <= split.slack) & with_visitors]
-        waiting.append((2 * node, residents[beyond <= 0], np.append(visitors[visitors_beyond <= split.slack], crossing)))
+        inner_visitors = np.append(visitors[visitors_beyond <= split.slack], crossing)
+        waiting.append((2 * node, residents[beyond <= 0], inner_visitors))
         waiting.append((2 * node + 1, residents[beyond > 0], visitors[visitors_beyond > -split.slack]))
 
 

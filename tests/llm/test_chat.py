@@ -22,7 +22,8 @@ def hostile_turns() -> list[tuple]:
     rows = []
     for _ in range(400):
         text = chance.choice([*ODD_TEXTS, *["".join(chance.choices(fragments, k=6))] * 9])
-        rows.append((chance.choice([0, chance.randrange(60)]), chance.choice([None, *range(9)]), chance.choice(roles), text))
+        conv_id, turn = chance.choice([0, chance.randrange(60)]), chance.choice([None, *range(9)])
+        rows.append((conv_id, turn, chance.choice(roles), text))
     return [*rows, *rows[:20], (99, 0, "assistant", "long " * 100_000)]
 
 
@@ -57,7 +58,8 @@ def test_each_reply_becomes_an_example_with_all_turns_before_it(spark):
 
 @pytest.mark.parametrize("examples_per_task", [0, 3])
 def test_no_text_can_forge_a_turn_or_move_the_mask(spark, examples_per_task):
-    examples = chat.expand_prefixes(frame(spark, SCHEMA, hostile_turns()), keep_tail=False, examples_per_task=examples_per_task)
+    conversations = frame(spark, SCHEMA, hostile_turns())
+    examples = chat.expand_prefixes(conversations, keep_tail=False, examples_per_task=examples_per_task)
     found = examples.select("conv_id", "example_no", chat.read_turns(F.col("text")), chat.read_target())
     expected = []
     for conv_id, turns in in_order(hostile_turns()).items():
@@ -70,7 +72,7 @@ def test_digests_read_back_every_turn(spark, extract):
     sample = table_rows(extract, "conversations", "conv_id", "turn", "role", "text")
     for rows in (sample, hostile_turns(), []):
         digests = chat_digests(frame(spark, SCHEMA, rows).repartition(3))
-        assert rows_of(digests, "conv_id", "n_turns", "turns_sha256", "loss_chars", "loss_sha256") == plain_digests(rows)
+        assert rows_of(digests.drop("formatted_chars", "n_examples")) == plain_digests(rows)
 
 
 def test_one_shuffle_and_no_python(spark, extract):

@@ -1,5 +1,6 @@
 import random
 import re
+from itertools import product
 
 import pyarrow as pa
 import pytest
@@ -40,9 +41,10 @@ def test_pieces_miss_nothing_within_the_budget(edit_percent):
     texts = [chance.choices("abcde", k=chance.randint(0, 70)) for _ in range(60)] + [own[1:] for own in patterns]
     index = PieceIndex(pa.array(map(" ".join, patterns)), edit_percent, min_words=3)
     found = list(index.search(pa.array(map(" ".join, texts))))
-    distances = {(row, item): min(last_row(own, text)) for row, text in enumerate(texts) for item, own in enumerate(patterns)}
+    pairs = product(range(len(texts)), range(len(patterns)))
+    distances = [(row, item, min(last_row(patterns[item], texts[row]))) for row, item in pairs]
     budgets = [len(own) * edit_percent // 100 if len(own) >= 3 else -1 for own in patterns]
-    assert sorted(match[:3] for match in found) == [(*pair, far) for pair, far in distances.items() if far <= budgets[pair[1]]]
+    assert sorted(match[:3] for match in found) == [pair for pair in distances if pair[2] <= budgets[pair[1]]]
     for row, item, distance, passage in found:
         assert passage in " ".join(texts[row]) and last_row(patterns[item], passage.split(), False)[-1] == distance
 

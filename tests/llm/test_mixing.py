@@ -54,7 +54,7 @@ def test_all_marginals_are_met_at_once(spark, either_join):
 
 
 def test_a_small_source_gives_all_it_has_or_is_repeated(spark):
-    docs = frame(spark, SCHEMA, [(doc_id, "", "big" if doc_id >= 100 else "small", "en", 0, 10) for doc_id in range(1000)])
+    docs = frame(spark, SCHEMA, [(n, "", "big" if n >= 100 else "small", "en", 0, 10) for n in range(1000)])
     equal = [Marginal("source", exponent=0)]
     for max_epochs, expected in [(1, {"small": 1, "big": 4 / 9}), (4, {"small": 2.5, "big": 2.5 / 9})]:
         drawn = fit_mixture(docs, equal, "size", 0.5, max_epochs).sample(docs).collect()

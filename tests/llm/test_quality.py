@@ -39,9 +39,10 @@ def test_counts_on_odd_texts_match_brute_force(spark):
 
 def test_the_sample_matches_brute_force_and_its_labels(spark, extract):
     verdicts = queries.quality_verdicts(spark, str(extract))
-    assert rows_of(verdicts, *COUNTS) == sorted(plain_counts(*row) for row in table_rows(extract, "documents", "doc_id", "text"))
+    rows = table_rows(extract, "documents", "doc_id", "text")
+    assert rows_of(verdicts, *COUNTS) == sorted(plain_counts(*row) for row in rows)
     labels = dict(table_rows(extract, "labels", "doc_id", "quality"))
-    judged = Counter((labels[row.doc_id], row.kept) for row in verdicts.where("NOT base_failed").collect() if row.doc_id in labels)
+    judged = Counter((labels.get(row.doc_id), row.kept) for row in verdicts.where("NOT base_failed").collect())
     assert judged[1, False] <= 0.01 * judged[1, True] and judged[0, True] <= 0.05 * judged[0, False]
 
 
@@ -65,7 +66,7 @@ def test_accuracies_are_recovered_without_labels(spark):
 
 def test_junk_goes_but_one_failed_rule_does_not_reject(spark):
     # Junk made up for the test: shouting, symbols and numbers.
-    spoilers = [lambda word: f"{word.upper()}!!", lambda word: f"{word}###", lambda word: f"{word[:2]}{len(word) * 9173}"]
+    spoilers = [lambda word: f"{word.upper()}!!", lambda word: f"{word}###", lambda word: f"{word[:2]}9173"]
     junk = [" ".join(map(spoilers[seed % 3], words_of(prose(-seed)))) for seed in range(1, 31)]
     clean = [*map(prose, range(100)), prose("no full stops").replace(".", "")]
     docs = with_columns_named(documents(spark, enumerate(clean + junk)), "kept")

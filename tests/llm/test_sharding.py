@@ -76,7 +76,8 @@ def test_balance_by_bytes_is_within_one_row(spark):
 def test_a_range_of_any_dimension_skips_most_shards(spark, tmp_path):
     chance = random.Random(1)
     rows = [(number, "", chance.random() ** 4, chance.randrange(1000)) for number in range(3000)]
-    write_shards(frame(spark, "doc_id long, text string, skewed double, even int", rows), str(tmp_path), ["skewed", "even"], 16)
+    docs = frame(spark, "doc_id long, text string, skewed double, even int", rows)
+    write_shards(docs, str(tmp_path), ["skewed", "even"], 16)
     bounds = spark.read.parquet(str(tmp_path / "bounds")).collect()
     for name, column, (low, high) in [("skewed", 2, (0.0, 0.001)), ("even", 3, (800, 950))]:
         found = read_shards(spark, str(tmp_path), {name: (low, high)})
