@@ -24,9 +24,9 @@ def line_templates(quarantine: DataFrame, min_variants: int = 3) -> DataFrame:
     """One row per template, with its volume, spread, time span and an example. Every non-JSON row is in exactly one.
 
     Anything with a digit in it is masked outright, and a list of any length becomes two masked items. Other variable
-    words, such as names, are learned (after Nagappan and Vouk, MSR 2010): among lines of one length, a fixed word recurs
-    at its position as often as the words and punctuation around it do, while a variable one is at least `min_variants`
-    times rarer than the median of those.
+    words, such as names, are learned (after Nagappan and Vouk, MSR 2010): among lines of one length, a fixed word
+    recurs at its position as often as the words and punctuation around it do, while a variable one is at least
+    `min_variants` times rarer than the median of those.
     """
     line = F.col("raw_payload")
     is_object = F.from_json(line, "map<string, string>").isNotNull()

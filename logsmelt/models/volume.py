@@ -25,8 +25,8 @@ _SPIKE_FACTOR = 1.5
 def forecast_week(silver: DataFrame, first_day: date, half_life_days: float = 5.0) -> DataFrame:
     """`forecast_runs` for seven dates from `first_day`, for each agent with earlier runs and from those alone.
 
-    Each agent gets the method that would have done better for it in the last weeks, and on a tie the one that did better
-    for the fleet. Without two full weeks to tell, last week is repeated.
+    Each agent gets the method that would have done better for it in the last weeks, and on a tie the one that did
+    better for the fleet. Without two full weeks to tell, last week is repeated.
     """
     # Age 0 is the day before the forecast; ages that differ by whole weeks fall on the same weekday.
     age = (F.datediff(F.lit(first_day), ingest_date()) - 1).alias("age")
@@ -39,11 +39,11 @@ def forecast_week(silver: DataFrame, first_day: date, half_life_days: float = 5.
             return F.aggregate(misses, F.lit(0.0), lambda total, miss: total + miss)
 
         gains = [
-            error(_week_before(weeks_ago), weeks_ago) - error(_by_rhythm(fleet_runs, weeks_ago, half_life_days), weeks_ago)
-            for weeks_ago in range(1, min(known_weeks, _BACKTEST_WEEKS + 1))
+            error(_week_before(ago), ago) - error(_by_rhythm(fleet_runs, ago, half_life_days), ago)
+            for ago in range(1, min(known_weeks, _BACKTEST_WEEKS + 1))
         ]
-        methods = {"rhythm": _by_rhythm(fleet_runs, 0, half_life_days), "repeat": _week_before(0), "gain": sum(gains, F.lit(0.0))}
-        agents = materialize(past.groupBy("agent_id").agg(*[own.alias(name) for name, own in methods.items()]))
+        methods = _by_rhythm(fleet_runs, 0, half_life_days).alias("rhythm"), _week_before(0).alias("repeat")
+        agents = materialize(past.groupBy("agent_id").agg(*methods, sum(gains, F.lit(0.0)).alias("gain")))
     gain = F.coalesce(F.nullifzero("gain"), agents.select(F.sum("gain")).scalar())
     chosen = agents.select("agent_id", F.when(gain > 0, F.col("rhythm")).otherwise(F.col("repeat")).alias("week"))
     return chosen.select("agent_id", F.posexplode("week").alias("day", "forecast_runs")).select(

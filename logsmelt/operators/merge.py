@@ -21,7 +21,9 @@ class OnMatch(Enum):
 
     def replaces(self, incoming_at: Column, stored_at: Column) -> Column:
         """Whether an incoming row takes the place of the stored one, given when each was ingested."""
-        return (incoming_at > stored_at).eqNullSafe(True) if self is OnMatch.KEEP_LATEST else F.lit(self is OnMatch.REPLACE)
+        if self is OnMatch.KEEP_LATEST:
+            return (incoming_at > stored_at).eqNullSafe(True)
+        return F.lit(self is OnMatch.REPLACE)
 
 
 def first_per_key(rows: DataFrame, key: Sequence[str], order: Sequence[str], **totals: str) -> DataFrame:

@@ -158,7 +158,8 @@ def _meetings(shared: DataFrame, waiting: DataFrame, threshold: Fraction, scratc
     """A `smaller` and a `larger` set for each item in both their probes, if they could be similar.
 
     They are from different groups, and at least one is due. The join must not even walk through other pairs. So whether
-    the larger one is due is part of the key, and a set meets the groups that hold its item before it meets their members.
+    the larger one is due is part of the key, and a set meets the groups that hold its item before it meets their
+    members.
     """
 
     def probes(role: str) -> DataFrame:
@@ -184,10 +185,11 @@ def _meetings(shared: DataFrame, waiting: DataFrame, threshold: Fraction, scratc
         )
 
     place = [*key, "smaller_tile", "larger_tile"]
-    groups = tiled("larger", "smaller").groupBy(*place, "larger.group_id").agg(F.collect_list("larger").alias("members"))
+    groups = tiled("larger", "smaller").groupBy(*place, "larger.group_id")
+    groups = groups.agg(F.collect_list("larger").alias("members"))
     partners = F.filter("members", lambda larger: _may_be_similar(F.col("smaller"), larger, threshold))
-    met = tiled("smaller", "larger").join(groups, place).where("smaller.group_id != group_id").where(F.size(partners) > 0)
-    return met.select("smaller", F.explode(partners).alias("larger"))
+    met = tiled("smaller", "larger").join(groups, place).where("smaller.group_id != group_id")
+    return met.where(F.size(partners) > 0).select("smaller", F.explode(partners).alias("larger"))
 
 
 def _may_be_similar(smaller: Column, larger: Column, threshold: Fraction) -> Column:

@@ -37,7 +37,8 @@ def read_fields(
     typed = F.from_json("raw_payload", schema, {"columnNameOfCorruptRecord": _FAULT})
     payload = F.transform(F.array(typed), _unless_broken)[0]
     payload = payload if only_if is None else F.when(only_if, payload)
-    fields = [_field(path, payload_format.column_type(name)).alias(name) for name, path in payload_format.columns.items()]
+    paths = payload_format.columns
+    fields = [_field(path, payload_format.column_type(name)).alias(name) for name, path in paths.items()]
     return with_column_once(lines, "payload", payload).select(*fields, F.expr("* EXCEPT (payload)"))
 
 

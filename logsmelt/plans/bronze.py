@@ -107,7 +107,7 @@ def _ingest(lake: Lake, files: DataFrame) -> int:
 
 
 def _copies_seen(bronze: DataFrame, partial_loads: list[str]) -> DataFrame:
-    """How many copies of each line of each file are `seen`. A partial load adds to them; a full one reads them again."""
+    """How many copies of each line of each file are `seen`. A partial load adds to them; a full one does not."""
     line = ["source_file", "raw_payload"]
     times = "".join(f", TIMESTAMP_NTZ '{moment}'" for moment in partial_loads)
     added = F.expr(f"IF(ingested_at IN (NULL{times}), count, 0)")

@@ -111,8 +111,8 @@ def _silver_version_in(table: Table) -> int:
 def _net_changes(silver: Table, old: int, new: int, *more_keys: Column) -> DataFrame:
     """The `runs` of each kind that silver gained between two versions. Rows that were only rewritten cancel out."""
     removed, added = silver.read_difference(silver.version(old), silver.version(new))
-    gained, lost = (rows.select(*_RUN, *more_keys, F.lit(sign).alias("runs")) for rows, sign in [(added, 1), (removed, -1)])
-    return _summed(gained.union(lost))
+    keys = [*_RUN, *more_keys]
+    return _summed(added.select(*keys, F.lit(1).alias("runs")).union(removed.select(*keys, F.lit(-1))))
 
 
 def _summed(counts: DataFrame) -> DataFrame:

@@ -107,7 +107,7 @@ def replay_repairable(lake: Lake) -> DataFrame:
 
 
 def withdraw_failing(lake: Lake) -> None:
-    """Move the silver rows that fail the lake's rules to the quarantine. They leave silver last, so none can be lost."""
+    """Move the silver rows that fail the lake's rules to the quarantine. They leave silver last, so none is lost."""
     has_foreign_keys = lake.silver.current().bookmarks.get(FOREIGN_KEYS, False)
     with staged(split_rows(lake.silver.read(), lake.config.rules).rejected) as failing:
         if not failing.isEmpty():
@@ -135,7 +135,8 @@ def release_passing(lake: Lake, on_match: OnMatch = OnMatch.REPLACE) -> DataFram
 def consolidate_quarantine(lake: Lake) -> tuple[int, int]:
     """Rewrite a quarantine that was only ever appended to: each record once, with its fields and reasons made afresh.
 
-    A record keeps the time it was first rejected, and stays even if it fails no rule. Returns the rows before and after.
+    A record keeps the time it was first rejected, and stays even if it fails no rule. Returns the rows before and
+    after.
     """
     version = lake.quarantine.current()
     stored = lake.quarantine.read(version)

@@ -131,7 +131,8 @@ def load_dates(lake: Lake, days: Collection[date]) -> dict[date, QualityCounts]:
     with Scratch() as scratch:
         checked = scratch.store(_checked_records(lake, dated, OnMatch.KEEP_LATEST, "day"))
         quarantine_invalid(lake, scratch.store(one_per_record(checked.where("NOT admitted"))))
-        counts = {day: QualityCounts(*own) for day, *own in sorted(checked.groupBy("day").agg(*_row_counts()).collect())}
+        per_day = checked.groupBy("day").agg(*_row_counts()).collect()
+        counts = {day: QualityCounts(*own) for day, *own in sorted(per_day)}
         refused = [day for day, own in counts.items() if own.exceeds(lake.config.max_quarantine_ratio)]
         for day in refused:
             logger.error("The gate refused %s with %s", day, counts[day])

@@ -62,7 +62,7 @@ def medallion_rerun(spark: SparkSession, data_dir: str, second_delivery_from: da
 def medallion_named_tables(
     spark: SparkSession, data_dir: str, second_delivery_from: date = SECOND_DELIVERY
 ) -> DataFrame:
-    """Run on the older files and again on all; returns what a reader who knows only the catalog names sees after each."""
+    """Run on the older files and again on all; returns what a reader sees through the catalog names after each."""
     lake = sandbox_lake(spark, data_dir, environment=f"trial_{uuid4().hex}", catalog_schema=LakeConfig.catalog_schema)
     names, seen = lake.config.table_names, []
     try:

@@ -24,8 +24,8 @@ class PlannedStop(Exception):
 def sandbox_lake(spark: SparkSession, data_dir: str, *tables: str, **settings) -> Lake:
     """A new lake that holds the named tables of the extract and nothing else. `settings` go to `LakeConfig`.
 
-    Stored tables are adopted where they lie; the landing lines are laid out as files. Unless asked to, it takes no names
-    in the catalog, where they would replace those of a real lake.
+    Stored tables are adopted where they lie; the landing lines are laid out as files. Unless asked to, it takes no
+    names in the catalog, where they would replace those of a real lake.
     """
     lake = Lake(spark, LakeConfig(root=scratch_folder(spark).path, **{"catalog_schema": "", **settings}))
     lake.set_up()

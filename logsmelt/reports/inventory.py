@@ -42,7 +42,8 @@ def rows_by_file(**tables: Table) -> DataFrame:
 def rows_by_agent(bronze: DataFrame, silver: DataFrame, quarantine: DataFrame, gold: DataFrame) -> DataFrame:
     """Each agent in gold with its rows in the other layers. Its bronze rows are the lines behind its silver rows."""
     line = ["source_file", "raw_payload"]
-    copies = silver.groupBy(line).agg(F.collect_set("agent_id").alias("agents")).join(bronze.groupBy(line).count(), line)
+    owners = silver.groupBy(line).agg(F.collect_set("agent_id").alias("agents"))
+    copies = owners.join(bronze.groupBy(line).count(), line)
     counts = {
         "silver_rows": silver.groupBy("agent_id").count(),
         "quarantine_rows": quarantine.groupBy("agent_id").count(),

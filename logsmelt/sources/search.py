@@ -37,7 +37,7 @@ def possible_matches(draft: Draft, records: DataFrame) -> DataFrame | None:
 
 
 def files_matching(stored: DataFrame, wanted: DataFrame, columns: Sequence[Column | str]) -> Files:
-    """The files of `stored` in which a row equals one of `wanted` in `columns`. Both may repeat values without limit."""
+    """The files of `stored` in which a row equals one of `wanted` in `columns`. Both may repeat values freely."""
     key = F.xxhash64(*columns).alias("key_hash")
     stored, wanted = stored.select(key, stored_file()), wanted.select(key)
     if fits_broadcast(wanted):
@@ -47,7 +47,7 @@ def files_matching(stored: DataFrame, wanted: DataFrame, columns: Sequence[Colum
         hits = stored.distinct().join(wanted.distinct().hint("merge"), "key_hash", "left_semi")
     observation = Observation()
     hits.observe(observation, F.to_json(F.collect_set("file")).alias("files")).write.save(format="noop", mode="append")
-    return read_files(observation.get["files"])
+    return files_in(observation.get["files"])
 
 
 def stored_file() -> Column:
@@ -55,6 +55,6 @@ def stored_file() -> Column:
     return F.struct("_metadata.file_path", "_metadata.file_size").alias("file")
 
 
-def read_files(listed: str) -> Files:
+def files_in(listed: str) -> Files:
     """Values of `stored_file` from a JSON array, the form in which any number of them cross to Python in one call."""
     return {file["file_path"]: file["file_size"] for file in json.loads(listed)}

@@ -159,8 +159,8 @@ class Table:
         Rows that are adopted while the stream runs arrive after its next start.
         """
         version = self.current()
-        adoptions = [(old, new) for old, new in pairwise([self.version(ABSENT), *self.history()]) if new.operation == ADOPT]
-        adopted = [self.locate(part) for old, new in adoptions for part in new.missing_from(old)]
+        steps = pairwise([self.version(ABSENT), *self.history()])
+        adopted = [self.locate(part) for old, new in steps if new.operation == ADOPT for part in new.missing_from(old)]
         written = f"{literal_pattern(self.folder)}/{VERSION_PREFIX}*/{ORIGIN}={NEW}"
         patterns = any_of([written, *map(literal_pattern, adopted)])
         if len(patterns) > 1:

@@ -10,7 +10,7 @@ from logsmelt.operators.merge import OnMatch, one_per_record
 from logsmelt.sources.draft import Bookmarks, Draft, Files, new_version
 from logsmelt.sources.files import write_and_read
 from logsmelt.sources.location import Location, literal_pattern
-from logsmelt.sources.search import FOREIGN_KEYS, files_matching, foreign_keys, possible_matches, read_files, stored_file
+from logsmelt.sources.search import FOREIGN_KEYS, files_in, files_matching, foreign_keys, possible_matches, stored_file
 from logsmelt.sources.table import ADOPT, NEW, ORIGIN, REWRITTEN, Table
 
 
@@ -163,7 +163,7 @@ def _find_matches(draft: Draft, staged: DataFrame, on_match: OnMatch) -> tuple[D
     judged = pairs.withColumn("replaces", on_match.replaces(F.col("ingested_at"), F.col("stored_at")))
     judged = judged.observe(observation, F.count("*").alias("matches"), F.to_json(losing_files).alias("files"))
     matches = write_and_read(judged.select("record_id", "replaces"), draft.workspace / "matches")
-    return (matches, read_files(observation.get["files"])) if observation.get["matches"] else (None, {})
+    return (matches, files_in(observation.get["files"])) if observation.get["matches"] else (None, {})
 
 
 def _join_verdicts(rows: DataFrame, known: DataFrame) -> DataFrame:

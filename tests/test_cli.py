@@ -26,8 +26,8 @@ def logsmelt(lake, tmp_path):
 
 def test_a_day_of_operations(spark, lake, logsmelt, tmp_path, capsys):
     land(lake, "a.jsonl", line("alpha"), line("beta", "FAILED"))
-    for command in (["run"], ["repair"], ["release"], ["consolidate"], ["retract"], ["compact"], ["gold", "--changed-only"]):
-        assert logsmelt(*command) == 0
+    for command in ("run", "repair", "release", "consolidate", "retract", "compact", "gold --changed-only"):
+        assert logsmelt(*command.split()) == 0
     assert rows_of(lake.gold.read(), "agent_id") == [("alpha",), ("beta",)]
 
     logsmelt("report", "quality", "--output", str(tmp_path / "quality"))

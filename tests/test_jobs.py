@@ -110,8 +110,8 @@ def test_a_late_file_is_landed_without_reading_bronze_or_any_newer_file(lake):
 
 def test_the_four_names_are_current_after_every_run_also_a_failed_one(spark, lake):
     def by_name() -> list[int]:
-        names = ["bronze.agent_logs_raw", "silver.agent_logs_quarantine", "silver.agent_logs_clean", "gold.agent_performance"]
-        return [reader.table(f"prod_{name}").count() for name in names]
+        names = ["bronze.agent_logs_raw", "silver.agent_logs_quarantine", "silver.agent_logs_clean"]
+        return [reader.table(f"prod_{name}").count() for name in [*names, "gold.agent_performance"]]
 
     reader, lake = spark.newSession(), Lake(spark, LakeConfig(lake.config.root))
     lake.set_up()

@@ -136,7 +136,8 @@ def test_every_prefix_of_nested_lines_with_repeated_keys_agrees_with_a_plain_jso
     lines = {*whole, *[text[:end] for text in whole[:40] for end in range(len(text))]}
     parsed = read_fields(frame(spark, BRONZE, map(bronze_row, lines)), payload_format)
     width = len(payload_format.columns)
-    assert {row.raw_payload: row[:width] for row in parsed.collect()} == {text: plain_reading(text)[:width] for text in lines}
+    found = {row.raw_payload: row[:width] for row in parsed.collect()}
+    assert found == {text: plain_reading(text)[:width] for text in lines}
 
 
 def test_repair_forgives_only_faults_of_format(spark):

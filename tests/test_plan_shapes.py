@@ -3,7 +3,6 @@
 import re
 
 import pytest
-from pyspark.sql import functions as F
 
 from logsmelt.functions.times import ingested_between
 from logsmelt.operators.performance import agent_performance

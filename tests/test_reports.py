@@ -17,8 +17,8 @@ def wide_run(agent: str, status: str, *, day=1, error=None, tokens=None, cached=
 
 def test_a_silence_counts_from_just_over_three_hours_and_may_still_last(spark):
     hours = {"steady": [0, 3, 6, 9, 12], "gappy": [0, 0.5, 4, 4.25, 12], "dead": [0, 2], "late": [9]}
-    bronze = frame(spark, BRONZE, [bronze_row("", when=at(1, h), feed=feed) for feed, own in hours.items() for h in own])
-    assert rows_of(audit.feed_gaps(bronze)) == [
+    rows = [bronze_row("", when=at(1, hour), feed=feed) for feed, own in hours.items() for hour in own]
+    assert rows_of(audit.feed_gaps(frame(spark, BRONZE, rows))) == [
         ("dead", at(1, 2), None, 10.0),
         ("gappy", at(1, 0.5), at(1, 4), 3.5),
         ("gappy", at(1, 4.25), at(1, 12), 7.75),
