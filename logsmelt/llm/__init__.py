@@ -1,6 +1,6 @@
 """Prepare text for training language models: filter, deduplicate, decontaminate, mix, format, shard and encode it.
 
 Operators on documents take a DataFrame with `doc_id` (long) and `text`, and any further columns. Where an operator
-passes those on, a column that is named like one of its results is replaced by that result. Names that begin with two
-underscores are reserved. Nothing else in logsmelt depends on this package. README.md beside this file is its guide.
+passes those on, a column that is named like one of its results is replaced by that result, and all others stay as
+they are. Nothing else in logsmelt depends on this package. README.md beside this file is its guide.
 """

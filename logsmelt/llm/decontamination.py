@@ -1,26 +1,26 @@
 """Find and drop the documents that hold an item of a benchmark, also a lightly edited one.
 
-The texts stay where they are and the benchmark goes to them. It is measured first and broadcast in blocks of bounded
-size, so a benchmark beyond one block costs further scans of the corpus, but no more memory.
+The texts are never shuffled: the benchmark goes to them. It is measured first and broadcast in blocks of bounded size,
+so a benchmark beyond one block costs a further pass over the corpus for each, but no more memory.
 """
 
 import math
 from collections.abc import Iterator
 from dataclasses import dataclass
-from functools import partial, reduce
 
 import pyarrow as pa
 from pyspark import Broadcast
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from logsmelt.llm.batches import SLICE_BYTES, slices
 from logsmelt.llm.edit_matching import PieceIndex
-from logsmelt.llm.rows import ROW_KEY, decodable_text, row_key, with_row_key
-from logsmelt.operators.lookup import join_lookup
+from logsmelt.llm.rows import decodable_text, keeping_columns
 from logsmelt.operators.ranking import with_running_totals
 from logsmelt.sources.scratch import Scratch, materialize
 
+_MATCHES = "array<struct<edit_distance: int, item_id: long, passage: string>>"
+
 
 @dataclass(frozen=True)
 class Matching:
@@ -50,44 +50,49 @@ def flag_contaminated(docs: DataFrame, benchmark: DataFrame, matching: Matching
     an item may lack an id. Each row is judged by its own text, whether its id is null or repeated. Other columns are
     ignored.
     """
-    matches = _matches(docs, benchmark, matching)
-    return join_lookup(docs.select("doc_id", row_key()), matches, ROW_KEY, "left").select(
+    return _with_matches(docs.select("doc_id", "text"), benchmark, matching).select(
         "doc_id",
-        F.col("matches").isNotNull().alias("contaminated"),
-        F.zeroifnull(F.array_size("matches")).alias("n_matches"),
-        F.coalesce("matches", F.array()).alias("matches"),
+        (F.size("__matches") > 0).alias("contaminated"),
+        F.size("__matches").alias("n_matches"),
+        F.sort_array("__matches").alias("matches"),
     )
 
 
+@keeping_columns
 def drop_contaminated(docs: DataFrame, benchmark: DataFrame, matching: Matching = Matching()) -> DataFrame:
     """The rows that `flag_contaminated` finds clean, with all their columns."""
-    contaminated = _matches(docs, benchmark, matching).select(ROW_KEY)
-    return join_lookup(with_row_key(docs), contaminated, ROW_KEY, "left_anti").drop(ROW_KEY)
+    return _with_matches(docs, benchmark, matching).where(F.size("__matches") == 0).drop("__matches")
 
 
-def _matches(docs: DataFrame, benchmark: DataFrame, matching: Matching) -> DataFrame:
-    texts = docs.select(row_key(), decodable_text())
+def _with_matches(docs: DataFrame, benchmark: DataFrame, matching: Matching) -> DataFrame:
+    """The rows are stored between two blocks, so that no task ever holds more than one."""
     items = benchmark.select(F.col("item_id").cast("long"), decodable_text()).distinct()
     placed = with_running_totals(items, ["item_id", "text"], {"end": F.octet_length("text") + 16})
     n_blocks = math.ceil((placed.agg(F.max("end")).first()[0] or 1) / matching.block_bytes)
-    schema = f"{texts.select(ROW_KEY).schema.toDDL()}, edit_distance int, item_id long, passage string"
+    docs = docs.withColumn("__matches", F.array().cast(_MATCHES))
     with Scratch() as scratch:
-        found = []
-        for number in range(n_blocks):
-            block = placed.where(f"(end - 1) div {matching.block_bytes} = {number}").select("item_id", "text")
+        for blocks_left in reversed(range(n_blocks)):
+            block = placed.where(f"(end - 1) div {matching.block_bytes} = {blocks_left}").select("item_id", "text")
             shared = docs.sparkSession.sparkContext.broadcast(block.toArrow())
-            found.append(scratch.store(texts.mapInArrow(partial(_search, shared, matching), schema)))
-            shared.destroy()
-        listed = F.sort_array(F.collect_set(F.struct("edit_distance", "item_id", "passage")))
-        return materialize(reduce(DataFrame.union, found).groupBy(ROW_KEY).agg(listed.alias("matches")))
-
-
-def _search(block: Broadcast, matching: Matching, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    item_ids, items = (column.combine_chunks() for column in block.value.columns)
-    index = PieceIndex(items, matching.edit_percent, matching.min_words)
-    # Each slice hashes the words of the block anew, so it must not be much smaller than the block.
-    for batch in slices(batches, max(SLICE_BYTES, items.nbytes // 2)):
-        if found := list(index.search(batch["text"])):
-            rows, numbers, distances, passages = map(list, zip(*found))
-            columns = {"edit_distance": pa.array(distances, pa.int32()), "item_id": item_ids.take(numbers)}
-            yield pa.record_batch({ROW_KEY: batch[ROW_KEY].take(rows), **columns, "passage": passages})
+            searched = docs.withColumn("__matches", F.array_union("__matches", _search(shared, matching)))
+            if blocks_left:
+                docs = scratch.store(searched, replacing=docs) if blocks_left > 1 else materialize(searched)
+                shared.destroy()
+    return searched
+
+
+def _search(block: Broadcast, matching: Matching) -> Column:
+    @F.arrow_udf(_MATCHES)
+    def search(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
+        item_ids, items = block.value["item_id"].to_pylist(), block.value["text"].combine_chunks()
+        index = PieceIndex(items, matching.edit_percent, matching.min_words)
+        match = pa.struct({"edit_distance": pa.int32(), "item_id": pa.int64(), "passage": pa.string()})
+        # Each slice hashes the words of the block anew, so it must not be much smaller than the block.
+        slice_bytes = max(SLICE_BYTES, items.nbytes // 2)
+        for part in slices((pa.record_batch({"text": texts}) for texts in batches), slice_bytes):
+            found = [[] for _ in range(len(part))]
+            for row, item, distance, passage in index.search(part["text"]):
+                found[row].append((distance, item_ids[item], passage))
+            yield pa.array(found, pa.list_(match))
+
+    return search(decodable_text())

@@ -17,6 +17,7 @@ from logsmelt.llm.batches import Words, offsets_of, owners_of, ranges, run_start
 _MULTIPLIER = 0x9E3779B97F4A7C15
 # A table of this many bits of a piece's hash dismisses almost all positions before any search.
 _SIEVE_BITS = 22
+_HITS_AT_ONCE = 1 << 20
 
 
 class PieceIndex:
@@ -46,13 +47,19 @@ class PieceIndex:
         words = Words.folded(texts)
         values = words.values
         numbers = pc.index_in(values, value_set=self._vocabulary).fill_null(-1).to_numpy()
-        positions, first_piece, n_pieces = self._hits(numbers)
-        borders = np.searchsorted(positions, words.offsets)
+        hits = self._hits(numbers)
+        borders = np.searchsorted(hits[0], words.offsets)
         for row in np.flatnonzero(np.diff(borders)).tolist():
-            start, end, hits = *words.offsets[row : row + 2], slice(*borders[row : row + 2])
-            pieces, at = ranges(first_piece[hits], n_pieces[hits]), np.repeat(positions[hits], n_pieces[hits])
-            for item, distance, first, stop in self._verify(numbers[start:end], pieces, at - start):
-                yield row, item, distance, b" ".join(values[start + first : start + stop].to_pylist()).decode()
+            start, closest = words.offsets[row], {}
+            text, own = numbers[start : words.offsets[row + 1]], hits[:, borders[row] : borders[row + 1]]
+            # Items from one template share pieces, so a position can stand for any number of hits.
+            for positions, firsts, sizes in np.hsplit(own, run_starts(np.cumsum(own[2]) // _HITS_AT_ONCE)[1:]):
+                for item, *found in self._verify(text, ranges(firsts, sizes), np.repeat(positions - start, sizes)):
+                    closest[item] = min(found, closest.get(item, found))
+            for item, (distance, end) in closest.items():
+                backwards = text[max(end - self._lengths[item] - distance, 0) : end][::-1]
+                _, length = closest_end(self._pattern(item)[::-1], backwards.tolist())
+                yield row, item, distance, b" ".join(values[start + end - length : start + end].to_pylist()).decode()
 
     def _hits(self, numbers: np.ndarray) -> np.ndarray:
         """In ascending order the positions at which pieces start, each with its first piece and their number."""
@@ -64,24 +71,19 @@ class PieceIndex:
         hits = np.hstack(found)
         return hits[:, np.argsort(hits[0])]
 
-    def _verify(self, text: np.ndarray, pieces: np.ndarray, at: np.ndarray) -> Iterator[tuple[int, int, int, int]]:
-        """Overlapping surroundings are verified as one, so however many hits an item has, it reads a word only once."""
+    def _verify(self, text: np.ndarray, pieces: np.ndarray, at: np.ndarray) -> Iterator[tuple[int, int, int]]:
+        """Item, distance and end of the passages around hits. An item's overlapping surroundings are read as one."""
         items, aligned = self._items[pieces], at - self._firsts[pieces]
         order = np.lexsort([aligned, items])
         items, aligned = items[order], aligned[order]
         starts = np.maximum(aligned - self._budgets[items], 0)
         ends = aligned + self._lengths[items] + self._budgets[items]
         regions = run_starts(items, np.cumsum(np.append(False, starts[1:] > ends[:-1])))
-
-        closest: dict[int, tuple[int, int]] = {}
         for first, stop in pairwise([*regions, len(items)]):
             item = int(items[first])
             distance, end = closest_end(self._pattern(item), text[starts[first] : ends[stop - 1]].tolist())
             if distance <= self._budgets[item]:
-                closest[item] = min(found := (distance, starts[first] + end), closest.get(item, found))
-        for item, (distance, end) in closest.items():
-            backwards = text[max(end - self._lengths[item] - distance, 0) : end][::-1]
-            yield item, distance, end - closest_end(self._pattern(item)[::-1], backwards.tolist())[1], end
+                yield item, distance, starts[first] + end
 
     def _pattern(self, item: int) -> list[int]:
         return self._words[self._offsets[item] : self._offsets[item + 1]].tolist()

@@ -16,7 +16,7 @@ import numpy as np
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from logsmelt.llm.rows import row_key
+from logsmelt.llm.rows import keeping_columns, row_key
 from logsmelt.operators.lookup import fits_broadcast, join_lookup
 from logsmelt.sources.scratch import Scratch, materialize
 
@@ -60,6 +60,7 @@ class Mixture:
     budget: float
     gap: float
 
+    @keeping_columns
     def sample(self, docs: DataFrame, seed: int = 0) -> DataFrame:
         """The drawn rows with `sampling_rate`, and `epoch` from 0. A rate of 2.3 gives two copies, perhaps three.
 
@@ -120,6 +121,7 @@ def _targets(
     values = scratch.store(_by_value(cells, F.col("tokens")).withColumn("weight", weights[F.col("axis")]))
     supply = F.when(F.col("weight") > 0, F.col("tokens") * max_epochs).otherwise(0.0)
     levels, n_exhausted = [0.0] * len(marginals), -1
+    # Each raise of the levels may exhaust more values, whose shortfall calls for another.
     while True:
         wanted = F.col("weight") * F.lit(levels)[F.col("axis")]
         is_exhausted = wanted >= supply
@@ -130,7 +132,8 @@ def _targets(
             F.sum(F.when(~is_exhausted, F.col("weight"))).alias("open_weight"),
         ).collect()
         budget = min((axis.budget for axis in axes), default=0.0)
-        if n_exhausted == (n_exhausted := sum(axis.n_exhausted for axis in axes)):
+        n_before, n_exhausted = n_exhausted, sum(axis.n_exhausted for axis in axes)
+        if n_exhausted == n_before:
             return budget, values.select("axis", "value", F.least(wanted, supply).alias("target"))
         for axis in axes:
             if axis.open_weight:

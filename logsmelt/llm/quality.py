@@ -12,8 +12,9 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from logsmelt.llm.label_model import ABSTAIN, BAD, GOOD, LabelModel, fit_label_model
-from logsmelt.llm.rows import ROW_KEY, WORD_PATTERN, row_key, text_or_empty, with_row_key, words
-from logsmelt.operators.lookup import join_lookup
+from logsmelt.llm.rows import ROW_KEY, WORD_PATTERN, keeping_columns, row_key, text_or_empty, with_row_key, words
+from logsmelt.operators.lookup import join_unique
+from logsmelt.sources.names import quoted
 from logsmelt.sources.scratch import materialize
 
 MIN_WORDS = 50
@@ -78,10 +79,11 @@ class Judgement:
         """Per row `doc_id`, the columns of `measure`, `base_failed`, `votes` in rule order, `quality` and `kept`."""
         return self._keyed.select(F.col(ROW_KEY)["doc_id"].alias("doc_id"), "*").drop(ROW_KEY)
 
+    @keeping_columns
     def apply(self, docs: DataFrame) -> DataFrame:
         """The rows of the judged corpus that are kept, with all their columns."""
         rejected = self._keyed.where("NOT kept").select(ROW_KEY).distinct()
-        return join_lookup(with_row_key(docs), materialize(rejected), ROW_KEY, "left_anti").drop(ROW_KEY)
+        return join_unique(with_row_key(docs), materialize(rejected), ROW_KEY, "left_anti").drop(ROW_KEY)
 
 
 def judge(docs: DataFrame, rules: Sequence[Rule] = RULES, min_quality: float = 0.5) -> Judgement:
@@ -89,7 +91,8 @@ def judge(docs: DataFrame, rules: Sequence[Rule] = RULES, min_quality: float = 0
 
     A row is kept if it has `MIN_WORDS` words, at most `MAX_REPEAT_PERCENT` of them in repeated phrases, and a `quality`
     of at least `min_quality`. Null and blank texts have no words and so fail. Each row is judged by its own text,
-    whether its id is null or repeated. An empty corpus gives no verdicts and the model's prior. Other columns are ignored.
+    whether its id is null or repeated. An empty corpus gives no verdicts and the model's prior. Other columns are
+    ignored.
     """
     measured = materialize(measure(docs.select(row_key(), "text")))
     base_failed = F.expr(f"n_words < {MIN_WORDS} OR 100 * n_repeat_words > {MAX_REPEAT_PERCENT} * n_words")
@@ -104,6 +107,7 @@ def keep_good(docs: DataFrame, rules: Sequence[Rule] = RULES, min_quality: float
     return judge(docs, rules, min_quality).apply(docs)
 
 
+@keeping_columns
 def measure(docs: DataFrame) -> DataFrame:
     """Replace `text` with counts over all of it. No shuffle is needed, and a text of n words costs n log n.
 
@@ -137,9 +141,8 @@ def measure(docs: DataFrame) -> DataFrame:
         "n_digits": _count(rare, r"\p{Nd}"),
         "n_exclamations": _count(rare, "!"),
     }
-    passed_on = docs.drop("text", *counts).columns
-    quoted = [F.col("`" + name.replace("`", "``") + "`") for name in passed_on]
-    return sorted_phrases.select(*quoted, *[count.cast("long").alias(name) for name, count in counts.items()])
+    passed_on = map(quoted, docs.drop("text", *counts).columns)
+    return sorted_phrases.select(*passed_on, *[count.cast("long").alias(name) for name, count in counts.items()])
 
 
 def _count(text: Column, pattern: str) -> Column:
@@ -151,7 +154,7 @@ def _ends_sentence(line: Column) -> Column:
 
 
 def _sorted_hashes(word_list: Column) -> Column:
-    """For each run of three words a number with their hash in its upper half and their position in its lower, sorted."""
+    """Sorted numbers, one per run of three words, with its hash in the upper half and its position in the lower."""
 
     def number(at: Column) -> Column:
         return F.shiftleft(F.hash(word_list[at], word_list[at + 1], word_list[at + 2]).cast("long"), 32).bitwiseOR(at)
@@ -161,7 +164,7 @@ def _sorted_hashes(word_list: Column) -> Column:
 
 
 def _suspect_phrases(hashes: Column, word_list: Column) -> Column:
-    """The few runs whose hash recurs, each with its position, sorted by their words, so that equal ones are neighbours."""
+    """The few runs whose hash recurs, with their positions, sorted by their words so that equal ones are adjacent."""
 
     def recurs(number: Column, place: Column) -> Column:
         before, after = (F.shiftright(number.bitwiseXOR(F.get(hashes, place + step)), 32) for step in (-1, 1))

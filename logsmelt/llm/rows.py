@@ -1,6 +1,8 @@
-"""Column expressions that the corpus operators share."""
+"""Column expressions and small steps that the corpus operators share."""
 
+import uuid
 from collections.abc import Callable
+from functools import wraps
 
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame
@@ -46,3 +48,31 @@ def on_arrow(return_type: str, function: Callable, *settings: object) -> Callabl
         return function(*settings, *arrays)
 
     return F.arrow_udf(on_batch, return_type)
+
+
+def keeping_columns(operator: Callable[..., DataFrame]) -> Callable[..., DataFrame]:
+    """Let an operator pass on input columns that are named like its helper columns, with two leading underscores."""
+
+    @wraps(operator)
+    def guarded(*arguments: object, **options: object) -> DataFrame:
+        aliases: dict[str, str] = {}
+
+        def aliased(value: object) -> object:
+            if not isinstance(value, DataFrame):
+                return value
+            clashing = [name for name in value.columns if name.startswith("__")]
+            return value.withColumnsRenamed({name: aliases.setdefault(name, uuid.uuid4().hex) for name in clashing})
+
+        result = operator(*map(aliased, arguments), **{name: aliased(value) for name, value in options.items()})
+        return result.withColumnsRenamed({alias: name for name, alias in aliases.items()})
+
+    return guarded
+
+
+def bounded_sample(rows: DataFrame, n_rows: int, size: int) -> DataFrame:
+    """At most `size` distinct ones of `n_rows` rows, chosen by their hashes and so the same in every run.
+
+    A filter comes first, so that no more than about twice that many are ever ranked.
+    """
+    chosen = rows.where(F.pmod(F.xxhash64(*rows.columns), F.lit(max(n_rows // size, 1))) == 0)
+    return chosen.distinct().orderBy(F.xxhash64(*rows.columns)).limit(size)

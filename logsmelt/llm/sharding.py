@@ -19,7 +19,7 @@ from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from logsmelt.llm.batches import offsets_of
-from logsmelt.llm.rows import on_arrow
+from logsmelt.llm.rows import keeping_columns, on_arrow
 from logsmelt.operators.ranking import with_running_totals
 from logsmelt.session import shuffle_partitions
 from logsmelt.sources.files import write_parquet
@@ -40,6 +40,7 @@ def stored_size() -> Column:
     return F.zeroifnull(F.octet_length("text")).cast("long") + ROW_OVERHEAD_BYTES
 
 
+@keeping_columns
 def assign_shards(
     docs: DataFrame, dimensions: Sequence[str], n_shards: int, balance: Balance = "rows", bits: int = 8
 ) -> DataFrame:

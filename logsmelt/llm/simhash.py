@@ -3,7 +3,8 @@
 Equal fingerprints are merged by an aggregation, so any number of copies is one point. The top of each vantage-point
 tree then deals the points out over shards, and copies those near a boundary into the shard beyond it. A task grows the
 rest of the tree for one shard and returns one link per point at most, never all pairs. The top is fitted to a bounded
-sample, which decides only how even the shards are. A crowd of near copies is spread over as many shards as it fills.
+sample, which decides only how even the shards are. A crowd of near copies is spread over as many shards as it fills,
+and a shard with very many visitors over several tasks.
 """
 
 import math
@@ -20,7 +21,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from logsmelt.llm.batches import Words, offsets_of, owners_of, ranges, slices
-from logsmelt.llm.rows import ROW_KEY, on_arrow, row_key, with_row_key
+from logsmelt.llm.rows import ROW_KEY, bounded_sample, keeping_columns, on_arrow, row_key, with_row_key
 from logsmelt.llm.vantage import Split, descend, forest
 from logsmelt.operators.components import connected_components
 from logsmelt.operators.lookup import join_lookup
@@ -32,6 +33,8 @@ SHINGLE_SEED = 42
 SHARD_POINTS = 250_000
 
 _SAMPLE_PER_SHARD, _MAX_SAMPLE = 64, 4_000_000
+# A task takes about this many visitors for each resident that a full shard has.
+_VISITORS_PER_RESIDENT = 2
 _BATCHES_ROUTED_AT_ONCE = 200
 _ROUTED = "tree int, shard int, residents array<long>, visitors array<long>"
 
@@ -55,6 +58,7 @@ def near_duplicate_groups(
     )
 
 
+@keeping_columns
 def drop_near_duplicates(
     docs: DataFrame, shingle_words: int = SHINGLE_WORDS, max_distance: int = MAX_DISTANCE
 ) -> DataFrame:
@@ -71,21 +75,31 @@ def link_fingerprints(
     if max_distance < 0 or not 1 <= n_trees <= 64:
         raise ValueError(f"Cannot search within {max_distance} bits with {n_trees} trees")
     context, trees = points.sparkSession.sparkContext, forest(max_distance, n_trees)
-    points = points.select("fingerprint")
-    n_shards = max(math.ceil(points.count() / shard_points), context.defaultParallelism)
-    sample = _sample(points, min(n_shards * _SAMPLE_PER_SHARD, _MAX_SAMPLE))
-    tops = context.broadcast([_numbered(tree.fit_top(sample, n_shards)) for tree in trees])
+    points, n_points = points.select("fingerprint"), points.count()
+    n_shards = max(math.ceil(n_points / shard_points), context.defaultParallelism)
+    sample = bounded_sample(points, n_points, min(n_shards * _SAMPLE_PER_SHARD, _MAX_SAMPLE)).toArrow()[0].to_numpy()
+    tops = context.broadcast([_numbered(tree.fit_top(sample.view(np.uint64), n_shards)) for tree in trees])
 
-    def link_shard(shard: pa.Table) -> pa.Table:
-        residents, visitors = (pc.list_flatten(shard[name]).to_numpy() for name in ("residents", "visitors"))
+    def link_lot(lot: pa.Table) -> pa.Table:
+        residents, visitors = (pc.list_flatten(lot[name]).to_numpy() for name in ("residents", "visitors"))
         present = np.concatenate([residents, visitors])
-        firsts = present[trees[shard["tree"][0].as_py()].link(present.view(np.uint64), len(residents))]
+        firsts = present[trees[lot["tree"][0].as_py()].link(present.view(np.uint64), len(residents))]
         return pa.table({"left": firsts, "right": present}).filter(firsts != present)
 
-    routed = points.mapInArrow(partial(_route, tops), _ROUTED)
-    # Shards are small in bytes but not in work, so their number decides that of the tasks.
-    shards = routed.repartition(n_trees * n_shards, "tree", "shard").groupBy("tree", "shard")
-    return shards.applyInArrow(link_shard, "left long, right long")
+    with Scratch() as scratch:
+        routed = scratch.store(points.mapInArrow(partial(_route, tops), _ROUTED))
+        n_lots = F.floor(F.sum(F.size("visitors")) / (_VISITORS_PER_RESIDENT * shard_points)) + 1
+        lots = _in_lots(routed, scratch.store(routed.groupBy("tree", "shard").agg(n_lots.alias("n_lots"))))
+        # Shards are small in bytes but not in work, so their number decides that of the tasks.
+        lots = lots.repartition(n_trees * n_shards, "tree", "shard", "lot").groupBy("tree", "shard", "lot")
+        return materialize(lots.applyInArrow(link_lot, "left long, right long"))
+
+
+def _in_lots(routed: DataFrame, shards: DataFrame) -> DataFrame:
+    """Deal the visitors of a much-visited shard out over its `n_lots`, each of which gets all the residents."""
+    lot, own_lot = F.explode(F.expr("sequence(0, n_lots - 1)")), F.pmod(F.xxhash64("visitors"), "n_lots")
+    dealt = join_lookup(routed, shards, ["tree", "shard"]).withColumn("own_lot", own_lot).withColumn("lot", lot)
+    return dealt.selectExpr("tree", "shard", "lot", "residents", "IF(lot = own_lot, visitors, array()) AS visitors")
 
 
 def _with_keepers(docs: DataFrame, shingle_words: int, max_distance: int) -> DataFrame:
@@ -96,7 +110,7 @@ def _with_keepers(docs: DataFrame, shingle_words: int, max_distance: int) -> Dat
     with Scratch() as scratch:
         points = prints.groupBy("fingerprint").agg(F.min(ROW_KEY).alias("first"), F.count("*").alias("n"))
         points = scratch.store(points)
-        components = connected_components(scratch.store(link_fingerprints(points, max_distance)))
+        components = connected_components(link_fingerprints(points, max_distance))
         in_company = points.join(components.withColumnRenamed("node", "fingerprint"), "fingerprint", "left")
         in_company = in_company.where("n > 1 OR component IS NOT NULL")
         in_company = scratch.store(in_company.withColumn("component", F.coalesce("component", "fingerprint")))
@@ -132,13 +146,6 @@ def _majority_bits(texts: pa.Array, shingle_words: int) -> np.ndarray:
     return np.packbits(2 * votes > n_shingles[:, None], axis=1, bitorder="little").view("<i8").ravel()
 
 
-def _sample(points: DataFrame, size: int) -> np.ndarray:
-    """At most `size` fingerprints, in a random order. A filter finds them, so no task has to rank more."""
-    every = max(points.count() // size, 1)
-    chosen = points.where(F.pmod(F.xxhash64("fingerprint"), F.lit(every)) == 0).orderBy(F.hash("fingerprint"))
-    return chosen.limit(size).toArrow()["fingerprint"].to_numpy().view(np.uint64)
-
-
 def _numbered(top: dict) -> dict[int, tuple | int]:
     """The top of a tree as plain data: node -> the fields of its split, or for a leaf the number of its shard."""
     return {node: number if split is None else tuple(split) for number, (node, split) in enumerate(top.items())}

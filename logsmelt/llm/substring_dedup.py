@@ -21,7 +21,7 @@ from pyspark.sql import functions as F
 
 from logsmelt.llm.batches import Words, byte_strings, offsets_of, owners_of, ranges, run_starts, slices
 from logsmelt.llm.recompression import anchors
-from logsmelt.llm.rows import on_arrow
+from logsmelt.llm.rows import keeping_columns, on_arrow
 from logsmelt.operators.lookup import join_lookup
 from logsmelt.sources.scratch import Scratch, materialize
 
@@ -33,6 +33,7 @@ _STRETCH = "doc_id long, __text_hash int, symbol long, content long, first_windo
 _CUT_TEXT = "text string, n_words long, n_removed long, removed_spans array<struct<first_word: long, n_words: long>>"
 
 
+@keeping_columns
 def remove_repeats(docs: DataFrame, window: int = WINDOW_WORDS) -> DataFrame:
     """`docs` without the words that lie in `window` consecutive words which a document with a smaller id also has.
 

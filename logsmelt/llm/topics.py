@@ -7,12 +7,13 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from logsmelt.llm.batches import Words, owners_of, slices
-from logsmelt.llm.rows import on_arrow
+from logsmelt.llm.rows import keeping_columns, on_arrow
 
 # Shorter words are mostly those that every text has.
 KEYWORD_BYTES = 7
 
 
+@keeping_columns
 def with_tokens_and_topic(docs: DataFrame, n_topics: int = 8) -> DataFrame:
     """Add `n_tokens`, the number of words, and `topic`, which is the same for all texts with the same keyword.
 

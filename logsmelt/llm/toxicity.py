@@ -15,7 +15,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from logsmelt.llm.batches import slices
-from logsmelt.llm.rows import decodable_text, on_arrow
+from logsmelt.llm.rows import bounded_sample, decodable_text, on_arrow
 from logsmelt.llm.subwords import BUCKET_BITS, Bags, SubwordModel, Subwords, Training, rows_by_bucket
 from logsmelt.sources.scratch import Scratch
 
@@ -36,15 +36,15 @@ def fit_toxicity(
 ) -> SubwordModel:
     """Train on the whole texts of the documents that `labels` (`doc_id`, `toxic`) marks 0 or 1. Only texts are inputs.
 
-    Of each class, the `max_docs_per_class` ids with the smallest hashes are used, weighted to the class's true share.
+    Of each class at most `max_docs_per_class` ids are drawn, by their hashes, and weighted to the class's true share.
     Copies of a text count once per label. Null labels and null ids are ignored. Without labels every score is one half.
     """
     labelled = labels.select("doc_id", F.col("toxic").cast("int")).where("doc_id IS NOT NULL AND toxic IN (0, 1)")
+    totals = labelled.agg(*[F.count_if(F.col("toxic") == label) for label in (0, 1)]).first()
     clean, toxic = (
-        labelled.where(F.col("toxic") == label).distinct().orderBy(F.xxhash64("doc_id")).limit(max_docs_per_class)
-        for label in (0, 1)
+        bounded_sample(labelled.where(F.col("toxic") == label), total, max_docs_per_class)
+        for label, total in enumerate(totals)
     )
-    totals = np.array(labelled.agg(*[F.count_if(F.col("toxic") == label) for label in (0, 1)]).first())
     with Scratch() as scratch:
         chosen = docs.select("doc_id", decodable_text()).join(F.broadcast(clean.union(toxic)), "doc_id")
         examples = scratch.store(chosen.select("text", "toxic").distinct())
@@ -56,7 +56,7 @@ def fit_toxicity(
         table = table.toArrow().sort_by("key")
     entries = [pc.list_parent_indices(table["rows"]), pc.list_flatten(table["rows"]), pc.list_flatten(table["weights"])]
     bags = Bags(len(table), *(column.to_numpy() for column in entries))
-    class_weights = np.maximum(totals / max_docs_per_class, 1)
+    class_weights = np.maximum(np.array(totals) / max_docs_per_class, 1)
     return SubwordModel.train(buckets, bags, table["toxic"].to_numpy(), class_weights / class_weights.min(), training)
 
 

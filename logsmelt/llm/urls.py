@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 
 from logsmelt.functions.numbers import share
 from logsmelt.llm.boosting import BoostedTrees, Boosting, fit_trees
-from logsmelt.llm.rows import text_or_empty
+from logsmelt.llm.rows import bounded_sample, keeping_columns, text_or_empty
 from logsmelt.operators.lookup import join_lookup
 from logsmelt.sources.scratch import Scratch, materialize
 
@@ -54,12 +54,14 @@ class UrlModel:
     suffixes: DataFrame
     block_share: float
 
+    @keeping_columns
     def score(self, rows: DataFrame) -> DataFrame:
         """Add `host`, `path` and `block_probability` to rows with a `url`."""
         featured, features = _with_features(rows, self.suffixes, self.block_share)
         return featured.withColumn("block_probability", self.trees.probability()).drop(*features)
 
 
+@keeping_columns
 def judge_urls(
     pages: DataFrame, rules: Sequence[UrlRule], model: UrlModel | None = None, threshold: float = 0.5
 ) -> DataFrame:
@@ -81,10 +83,10 @@ def judge_urls(
 
 
 def fit_url_model(labelled: DataFrame, max_urls: int = MAX_TRAINING_URLS, boosting: Boosting = Boosting()) -> UrlModel:
-    """Learn from `url` and boolean `blocked`: from the `max_urls` distinct labelled rows with the smallest hashes."""
-    rows = labelled.select(text_or_empty("url").alias("url"), "blocked").where("blocked IS NOT NULL").distinct()
+    """Learn from `url` and boolean `blocked`: from at most `max_urls` distinct rows that have a label."""
+    rows = labelled.select(text_or_empty("url").alias("url"), "blocked").where("blocked IS NOT NULL")
     with Scratch() as scratch:
-        sample = scratch.store(with_host_and_path(rows.orderBy(F.xxhash64("url", "blocked")).limit(max_urls)))
+        sample = scratch.store(with_host_and_path(bounded_sample(rows, rows.count(), max_urls)))
         block_share = sample.agg(share(F.count_if("blocked"), F.count("*"))).first()[0]
         ends = sample.select(F.explode(F.array(*map(_suffix_key, _SUFFIXES))).alias("key"), "blocked").groupBy("key")
         counted = ends.agg(F.count("*").alias("urls"), F.count_if("blocked").alias("blocked"))

@@ -14,6 +14,8 @@ from tests.builders import frame
 # Texts that break careless code: none, blank, spaces that are not ASCII, control and astral characters.
 ODD_TEXTS = [None, "", " \t\n\x0b\x0c\r", "one", " two  words\n", "no break here \x00 \x1c\x85 🙂 É́"]
 
+HELPER_NAMES = ["__row_key", "__stretches", "__rate", "__first", "__matches", "__tld_urls", "__slices"]
+
 _SYLLABLES = "ba ke di lo mu ran tes vin po shu gal fe or ni wes tha".split()
 
 
@@ -38,8 +40,8 @@ def documents(spark: SparkSession, rows: Iterable[tuple[int | None, str | None]]
 
 
 def with_columns_named(docs: DataFrame, *names: str) -> DataFrame:
-    """Add a column for each name, and one with a dot in its name. All hold the text 'mine'."""
-    return docs.withColumns({name: F.lit("mine") for name in (*names, "dotted.name")})
+    """Add a column for each name, one with a dot and some named like helper columns. All hold the text 'mine'."""
+    return docs.withColumns({name: F.lit("mine") for name in (*names, "dotted.name", *HELPER_NAMES)})
 
 
 def table_rows(extract: Path, table: str, *columns: str) -> list[tuple]:

@@ -5,7 +5,7 @@ from itertools import product
 import pyarrow as pa
 import pytest
 
-from logsmelt.llm import queries
+from logsmelt.llm import edit_matching, queries
 from logsmelt.llm.decontamination import Matching, drop_contaminated, flag_contaminated
 from logsmelt.llm.edit_matching import PieceIndex, closest_end
 from tests.builders import frame, rows_of
@@ -35,7 +35,8 @@ def test_the_bit_parallel_distance_equals_the_table():
 
 
 @pytest.mark.parametrize("edit_percent", [0, 20, 45])
-def test_pieces_miss_nothing_within_the_budget(edit_percent):
+def test_pieces_miss_nothing_within_the_budget(edit_percent, monkeypatch):
+    monkeypatch.setattr(edit_matching, "_HITS_AT_ONCE", 50)
     chance = random.Random(edit_percent)
     patterns = [chance.choices("abcd", k=chance.randint(0, 22)) for _ in range(40)]
     texts = [chance.choices("abcde", k=chance.randint(0, 70)) for _ in range(60)] + [own[1:] for own in patterns]
@@ -61,7 +62,7 @@ def test_the_sample_is_flagged_exactly_where_it_holds_an_item(spark, extract):
     assert {(row.doc_id, match.item_id) for row in flagged for match in row.matches} == expected
 
 
-@pytest.mark.parametrize("block_bytes", [1 << 20, 200])
+@pytest.mark.parametrize("block_bytes", [1 << 20, 150])
 def test_edited_items_are_found_in_odd_rows(spark, block_bytes):
     item, other = random_words("item", 20), random_words("other", 30)
 

@@ -63,7 +63,7 @@ def test_links_across_many_shards_connect_what_all_pairs_do(spark, distance, n_t
     points = awkward_points()
     index_of = {point: index for index, point in enumerate(points.view(np.int64).tolist())}
     stored = frame(spark, "fingerprint long", [(point,) for point in index_of]).repartition(3)
-    links = [(index_of[a], index_of[b]) for a, b in link_fingerprints(stored, distance, n_trees, 250).collect()]
+    links = [(index_of[a], index_of[b]) for a, b in link_fingerprints(stored, distance, n_trees, 150).collect()]
     assert groups_of(len(points), links) == groups_of(len(points), all_close_pairs(points, distance))
 
 

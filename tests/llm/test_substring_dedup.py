@@ -9,7 +9,7 @@ from logsmelt.llm.batches import scramble
 from logsmelt.llm.recompression import anchors
 from logsmelt.llm.substring_dedup import remove_repeats
 from tests.builders import rows_of
-from tests.llm.corpus import ODD_TEXTS, documents, random_words, table_rows, with_columns_named, words_of
+from tests.llm.corpus import HELPER_NAMES, ODD_TEXTS, documents, random_words, table_rows, with_columns_named, words_of
 
 
 def brute_force(rows: list[tuple], window: int) -> list[tuple]:
@@ -91,6 +91,7 @@ def test_spacing_and_other_columns_stay(spark):
         (3, None, 0, [], "mine", "mine"),
         (4, "x ", 3, [(1, 3)], "mine", "mine"),
     ]
+    assert set(result.select(HELPER_NAMES).first()) == {"mine"}
 
 
 def test_no_rows_give_no_rows(spark):
