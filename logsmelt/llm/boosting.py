@@ -5,8 +5,9 @@ each node, feature and bin, and that small histogram decides the level's splits
 """
 
 import math
+import sys
 from collections import defaultdict
-from collections.abc import Sequence
+from collections.abc import Mapping, Sequence
 from dataclasses import dataclass, field
 from itertools import accumulate, pairwise
 
@@ -35,18 +36,27 @@ class Boosting:
 
 @dataclass
 class Tree:
-    """Node n has the children 2n, for values up to its threshold, and 2n + 1. A node without a split is a leaf."""
+    """Node n has the children 2n, for values up to its threshold, and 2n + 1. A node without a split is a leaf.
+
+    Nulls go with the high values. Where a node met none in training, that would be a guess, so a null follows both
+    branches in the proportion that the training rows did: `low_shares`.
+    """
 
     splits: dict[int, tuple[str, float]] = field(default_factory=dict)
+    low_shares: dict[int, float] = field(default_factory=dict)
     values: dict[int, float] = field(default_factory=dict)
 
-    def sql(self, give_node: bool = False, node: int = 1) -> str:
-        """An expression for the value of the leaf that a row falls into, or for its number."""
+    def sql(self, leaves: Mapping[int, float], *, blend: bool = False, node: int = 1) -> str:
+        """An expression for what `leaves` has for a row's leaf. Only with `blend` does a null take both branches."""
         if node not in self.splits:
-            return str(node) if give_node else f"{self.values[node]!r}D"
+            return f"{leaves[node]!r}D"
         feature, threshold = self.splits[node]
-        low, high = (self.sql(give_node, child) for child in (2 * node, 2 * node + 1))
-        return f"IF(`{feature}` <= {threshold!r}D, {low}, {high})"
+        is_low = f"`{feature}` <= {threshold!r}D"
+        low, high = (self.sql(leaves, blend=blend, node=child) for child in (2 * node, 2 * node + 1))
+        if not blend or node not in self.low_shares:
+            return f"IF({is_low}, {low}, {high})"
+        share = f"nvl(double({is_low}), {self.low_shares[node]!r}D)"
+        return f"({share} * {low} + (1 - {share}) * {high})"
 
 
 @dataclass(frozen=True)
@@ -56,9 +66,9 @@ class BoostedTrees:
     bias: float
     trees: tuple[Tree, ...] = ()
 
-    def probability(self) -> Column:
-        """The probability of a true label, from the feature columns. A null feature counts as very large."""
-        log_odds = " + ".join([f"{self.bias!r}D", *(tree.sql() for tree in self.trees)])
+    def probability(self, *, blend: bool = True) -> Column:
+        """The probability of a true label, from the feature columns. Training rows have no need to `blend`."""
+        log_odds = " + ".join([f"{self.bias!r}D", *(tree.sql(tree.values, blend=blend) for tree in self.trees)])
         return F.expr(f"1 / (1 + exp(-({log_odds})))")
 
 
@@ -90,21 +100,20 @@ def _round_up(name: str, quantiles: list[float]) -> Column:
     """Cuts lie midway between quantiles, so that a value which training never saw goes with the nearer one."""
     cuts = [(low + high) / 2 for low, high in pairwise(quantiles)]
     cases = "".join(f"WHEN `{name}` <= {cut!r}D THEN {cut!r}D " for cut in cuts)
-    return F.expr(f"CASE {cases}WHEN true THEN double('inf') END")
+    return F.expr(f"CASE {cases}WHEN `{name}` IS NULL THEN double('inf') ELSE {sys.float_info.max!r}D END")
 
 
 def _grow(data: DataFrame, features: Sequence[str], model: BoostedTrees, boosting: Boosting) -> Tree:
     guess, scale = F.col("__guess"), F.col("__n") * _FIXED_POINT
-    scored = data.withColumn("__guess", model.probability()).select(
+    scored = data.withColumn("__guess", model.probability(blend=False)).select(
         *features,
         ((F.col("__label") - guess) * scale).cast("long").alias("__gradient"),
         (guess * (1 - guess) * scale).cast("long").alias("__curvature"),
     )
     tree, frontier = Tree(), [1]
     for _ in range(boosting.depth):
-        cells = scored.withColumn("__node", F.expr(tree.sql(give_node=True))).select(
-            "__node", F.posexplode(F.array(*features)), "__gradient", "__curvature"
-        )
+        leaf = F.expr(tree.sql({node: node for node in (1, *tree.values)})).cast("int").alias("__node")
+        cells = scored.select(leaf, F.posexplode(F.array(*features)), "__gradient", "__curvature")
         histograms = defaultdict(list)
         summed = cells.groupBy("__node", "pos", "col").sum("__gradient", "__curvature")
         for node, feature, threshold, gradient, curvature in sorted(summed.collect()):
@@ -112,8 +121,10 @@ def _grow(data: DataFrame, features: Sequence[str], model: BoostedTrees, boostin
         for node in frontier:
             best = max(_best_split(name, histograms[node, name], boosting.l2) for name in features)
             if best[0] > boosting.min_gain:
-                _, name, threshold, *steps = best
+                _, name, threshold, low_share, *steps = best
                 tree.splits[node] = name, threshold
+                if histograms[node, name][-1][0] < math.inf:
+                    tree.low_shares[node] = low_share
                 tree.values |= {2 * node + side: boosting.learning_rate * step for side, step in enumerate(steps)}
         if not (frontier := [2 * node + side for node in frontier if node in tree.splits for side in (0, 1)]):
             break
@@ -121,12 +132,12 @@ def _grow(data: DataFrame, features: Sequence[str], model: BoostedTrees, boostin
 
 
 def _best_split(feature: str, histogram: list[tuple[float, float, float]], l2: float) -> tuple:
-    """The gain, feature and threshold of the best cut through one histogram, and the Newton step of either side."""
+    """The best cut through a histogram: gain, feature, threshold, the low side's share, and each side's step."""
     thresholds, gradients, curvatures = zip(*histogram)
     gradient, curvature = sum(gradients), sum(curvatures)
     best = (0.0,)
     for threshold, low_gradient, low_curvature in zip(thresholds[:-1], accumulate(gradients), accumulate(curvatures)):
         low, high = low_gradient / (low_curvature + l2), (gradient - low_gradient) / (curvature - low_curvature + l2)
         gain = (low * low_gradient + high * (gradient - low_gradient) - gradient**2 / (curvature + l2)) / 2
-        best = max(best, (gain, feature, threshold, low, high))
+        best = max(best, (gain, feature, threshold, low_curvature / (curvature or 1), low, high))
     return best

@@ -48,16 +48,15 @@ class UrlRule(NamedTuple):
 
 @dataclass(frozen=True)
 class UrlModel:
-    """The trees, and the suffix statistics and share of blocked URLs that their features are made from."""
+    """The trees, and the suffix statistics that some of their features are made from."""
 
     trees: BoostedTrees
     suffixes: DataFrame
-    block_share: float
 
     @keeping_columns
     def score(self, rows: DataFrame) -> DataFrame:
         """Add `host`, `path` and `block_probability` to rows with a `url`."""
-        featured, features = _with_features(rows, self.suffixes, self.block_share)
+        featured, features = _with_features(rows, self.suffixes)
         return featured.withColumn("block_probability", self.trees.probability()).drop(*features)
 
 
@@ -87,13 +86,12 @@ def fit_url_model(labelled: DataFrame, max_urls: int = MAX_TRAINING_URLS, boosti
     rows = labelled.select(text_or_empty("url").alias("url"), "blocked").where("blocked IS NOT NULL")
     with Scratch() as scratch:
         sample = scratch.store(with_host_and_path(bounded_sample(rows, rows.count(), max_urls)))
-        block_share = sample.agg(share(F.count_if("blocked"), F.count("*"))).first()[0]
         ends = sample.select(F.explode(F.array(*map(_suffix_key, _SUFFIXES))).alias("key"), "blocked").groupBy("key")
         counted = ends.agg(F.count("*").alias("urls"), F.count_if("blocked").alias("blocked"))
         suffixes = materialize(counted.where(F.col("urls") >= _MIN_SUFFIX_URLS))
-        featured, features = _with_features(sample, suffixes, block_share)
+        featured, features = _with_features(sample, suffixes)
         trees = fit_trees(scratch.store(featured.select(*features, "blocked")), features, "blocked", boosting)
-    return UrlModel(trees, suffixes, block_share)
+    return UrlModel(trees, suffixes)
 
 
 def with_host_and_path(rows: DataFrame) -> DataFrame:
@@ -118,8 +116,8 @@ def _suffix_key(kind: str) -> Column:
     return F.xxhash64(F.lit(kind), F.expr(_SUFFIXES[kind]))
 
 
-def _with_features(rows: DataFrame, suffixes: DataFrame, block_share: float) -> tuple[DataFrame, list[str]]:
-    """`rows` with host, path and the features, and the names of the features."""
+def _with_features(rows: DataFrame, suffixes: DataFrame) -> tuple[DataFrame, list[str]]:
+    """`rows` with host, path and the features, and the names of these. An unknown suffix has null statistics."""
     url, host, path = text_or_empty("url"), F.col("host"), F.col("path")
     query = F.regexp_extract(url, r"\A[^?#]*+\?([^#]*+)", 1)
     lexical = {
@@ -136,12 +134,10 @@ def _with_features(rows: DataFrame, suffixes: DataFrame, block_share: float) ->
     }
     rows, features = with_host_and_path(rows).withColumns(lexical), list(lexical)
     for kind in _SUFFIXES:
-        rate = (F.col("blocked") + block_share * _MIN_SUFFIX_URLS) / (F.col("urls") + _MIN_SUFFIX_URLS)
-        defaults = {f"__{kind}_urls": 0, f"__{kind}_block_rate": block_share}
-        known = suffixes.select("key", "urls", rate).toDF("__key", *defaults)
+        names = [f"__{kind}_urls", f"__{kind}_block_rate"]
+        known = suffixes.select("key", "urls", F.col("blocked") / F.col("urls")).toDF("__key", *names)
         rows = join_lookup(rows.withColumn("__key", _suffix_key(kind)), known, "__key", "left").drop("__key")
-        rows = rows.withColumns({name: F.coalesce(name, F.lit(default)) for name, default in defaults.items()})
-        features += defaults
+        features += names
     return rows, features
 
 

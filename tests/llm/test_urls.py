@@ -93,6 +93,14 @@ def test_a_stump_takes_the_newton_step(spark):
     assert model.trees[0].values == pytest.approx({2: -5 / 3.5, 3: 5 / 3.5})
 
 
+def test_a_null_that_training_never_saw_follows_both_branches(spark):
+    rows = frame(spark, "x double, y boolean", [(1.0, False), (3.0, True)] * 20)
+    model = fit_trees(rows, ["x"], "y", Boosting(n_trees=2, depth=1))
+    probes = frame(spark, "x double", [(None,), (1.0,), (3.0,)]).select("x", model.probability())
+    unknown, low, high = (probability for _, probability in rows_of(probes))
+    assert unknown == pytest.approx(0.5) and low == pytest.approx(1 - high) and high > 0.75
+
+
 def test_entropy_is_in_bits_per_character(spark):
     texts = ["", "aaa", "ab", "abracadabra", "é🙂é"]
     found = frame(spark, "text string", [(text,) for text in texts]).select("text", urls._entropy(F.col("text")))
