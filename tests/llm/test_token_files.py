@@ -1,13 +1,15 @@
 import zlib
+from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
 import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
+from pyspark import TaskContext
 from tokenizers import Tokenizer
 
-from logsmelt.llm import queries, recipe, simple8b, tokenizing
+from logsmelt.llm import queries, recipe, simple8b, token_files, tokenizing
 from logsmelt.llm.batches import offsets_of
 from logsmelt.llm.segments import Segment
 from logsmelt.llm.token_files import read_token_files, tokenizer_path, write_token_files
@@ -119,6 +121,23 @@ def test_odd_rows_round_trip_over_many_files_and_segments(spark, tmp_path, token
         write_token_files(docs, folder, tokenizer_file, 2)
 
 
+def test_what_a_failed_task_wrote_is_never_read(spark, tmp_path, tokenizer_file, library, monkeypatch):
+    write_file = token_files._write_file
+
+    def die_on_first_attempt(*arguments) -> Iterator:
+        for segment in write_file(*arguments):
+            yield segment
+            if TaskContext.get().attemptNumber() == 0:
+                raise OSError("lost on purpose")
+
+    monkeypatch.setattr(token_files, "_write_file", die_on_first_attempt)
+    texts = list(map(prose, range(20)))
+    write_token_files(documents(spark, enumerate(texts)), str(tmp_path), tokenizer_file, 2, segment_text_bytes=3000)
+    assert len(list(tmp_path.glob("*.s8b"))) == 2
+    stored = rows_of(read_token_files(spark, str(tmp_path)), "doc_id", "ids")
+    assert stored == list(enumerate([*ids, 2] for ids in plainly(library, texts)))
+
+
 def test_no_rows_give_an_empty_manifest(spark, tmp_path, tokenizer_file):
     assert write_token_files(documents(spark, []), str(tmp_path), tokenizer_file, 2).isEmpty()
     assert read_token_files(spark, str(tmp_path)).isEmpty()
