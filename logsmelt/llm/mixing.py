@@ -107,10 +107,10 @@ def _cell(marginals: Sequence[Marginal]) -> Column:
     return F.array(*[_label(F.col(marginal.column)) for marginal in marginals])
 
 
-def _by_value(cells: DataFrame, amount: Column) -> DataFrame:
-    """`axis`, `value` and the sum of `amount` over the cells with that value, as `tokens`."""
-    spread = cells.select(F.posexplode("cell").alias("axis", "value"), amount.alias("tokens"))
-    return spread.groupBy("axis", "value").agg(F.sum("tokens").alias("tokens"))
+def _by_value(cells: DataFrame, **amounts: Column) -> DataFrame:
+    """`axis`, `value` and the sum of each amount over the cells with that value."""
+    spread = cells.select(F.posexplode("cell").alias("axis", "value"), "*")
+    return spread.groupBy("axis", "value").agg(*[F.sum(amount).alias(name) for name, amount in amounts.items()])
 
 
 def _targets(
@@ -118,7 +118,7 @@ def _targets(
 ) -> tuple[float, DataFrame]:
     """The budget, and the `target` of each `axis` and `value`: its weight times the axis's level, or all it has."""
     weights = F.array(*[marginal.weight(F.col("value"), F.col("tokens")) for marginal in marginals])
-    values = scratch.store(_by_value(cells, F.col("tokens")).withColumn("weight", weights[F.col("axis")]))
+    values = scratch.store(_by_value(cells, tokens=F.col("tokens")).withColumn("weight", weights[F.col("axis")]))
     supply = F.when(F.col("weight") > 0, F.col("tokens") * max_epochs).otherwise(0.0)
     levels, n_exhausted = [0.0] * len(marginals), -1
     # Each raise of the levels may exhaust more values, whose shortfall calls for another.
@@ -143,18 +143,23 @@ def _targets(
 def _rake_on_cluster(
     cells: DataFrame, targets: DataFrame, n_axes: int, max_epochs: float, tolerance: float, scratch: Scratch
 ) -> tuple[DataFrame, float]:
-    """Each cell's `factor`, which is its rate before the cap, and the tokens by which the worst axis is off."""
+    """Each cell's `factor`, which is its rate before the cap, and the tokens by which the worst axis is off.
+
+    Only the cells below the cap can make up a shortfall, so a raise is measured against their tokens alone.
+    """
     drawn = F.col("tokens") * F.least("factor", F.lit(max_epochs))
-    cells = cells.withColumn("factor", F.lit(1.0))
+    amounts = {"tokens": drawn, "uncapped": F.when(F.col("factor") < max_epochs, drawn)}
+    step = F.expr("1 + zeroifnull(try_divide(target - tokens, IF(target > tokens, uncapped, tokens))) AS step")
+    cells = cells.withColumn("factor", F.lit(max_epochs / 2))
     for _ in range(MAX_SWEEPS):
         for axis in range(n_axes):
-            reached = _by_value(cells, drawn).where(F.col("axis") == axis).join(targets, ["axis", "value"])
-            steps = scratch.store(reached.select("value", F.zeroifnull(F.try_divide("target", "tokens")).alias("step")))
+            reached = _by_value(cells, **amounts).where(F.col("axis") == axis).join(targets, ["axis", "value"])
+            steps = scratch.store(reached.select("value", step))
             stepped = join_lookup(cells.withColumn("value", F.col("cell")[axis]), steps, "value")
             factor = F.least(F.col("factor") * F.col("step"), F.lit(_MAX_FACTOR))
             cells = scratch.store(stepped.select("cell", "tokens", factor.alias("factor")), replacing=cells)
             scratch.free(steps)
-        reached = _by_value(cells, drawn).join(targets, ["axis", "value"])
+        reached = _by_value(cells, tokens=drawn).join(targets, ["axis", "value"])
         off = reached.groupBy("axis").agg(F.sum(F.abs(F.col("tokens") - F.col("target")))).collect()
         if (missed := max((tokens for _, tokens in off), default=0.0)) <= tolerance:
             break
@@ -171,19 +176,21 @@ def _rake_in_memory(
         numbered = join_lookup(numbered.withColumn("value", F.col("cell")[axis]), own, "value")
         numbered = numbered.withColumnRenamed("value", f"value_{axis}")
     table = numbered.toArrow().sort_by([(f"value_{axis}", "ascending") for axis in range(n_axes)])
-    tokens, factors = table["tokens"].to_numpy(), np.ones(len(table))
+    tokens, factors = table["tokens"].to_numpy(), np.full(len(table), max_epochs / 2)
     values = [table[f"value_{axis}"].combine_chunks().dictionary_encode().indices.to_numpy() for axis in range(n_axes)]
     wanted = [table[f"target_{axis}"].to_numpy() for axis in range(n_axes)]
 
-    def reached(axis: int) -> np.ndarray:
-        return np.bincount(values[axis], tokens * np.minimum(factors, max_epochs))[values[axis]]
+    def reached(axis: int, among: np.ndarray | bool = True) -> np.ndarray:
+        return np.bincount(values[axis], tokens * np.minimum(factors, max_epochs) * among)[values[axis]]
 
     def off(axis: int) -> float:
         return float((abs(reached(axis) - wanted[axis]) / np.bincount(values[axis])[values[axis]]).sum())
 
     for _ in range(MAX_SWEEPS):
         for axis in range(n_axes):
-            steps = np.divide(wanted[axis], now := reached(axis), out=np.zeros(len(table)), where=now > 0)
+            lacking = wanted[axis] - reached(axis)
+            movable = np.where(lacking > 0, reached(axis, factors < max_epochs), reached(axis))
+            steps = 1 + np.divide(lacking, movable, out=np.zeros(len(table)), where=movable > 0)
             factors = np.minimum(factors * steps, _MAX_FACTOR)
         if (missed := max(map(off, range(n_axes)))) <= tolerance:
             break
