@@ -59,7 +59,8 @@ def assign_shards(
         raise ValueError(f"{len(dimensions)} dimensions of {bits} bits need 1 to 16 bits each and at most 63 in all")
     values = {f"__value_{axis}": F.col(name) for axis, name in enumerate(dimensions)}
     keys = {"__text_hash": F.xxhash64("text"), "__id": F.zeroifnull(F.col("doc_id").cast("long"))}
-    helpers = values | keys | {"__weight": stored_size() if balance == "bytes" else F.lit(1).cast("long")}
+    sizes = {"__bytes": stored_size(), "__weight": stored_size() if balance == "bytes" else F.lit(1).cast("long")}
+    helpers = values | keys | sizes
     keyed = docs.withColumns(helpers)
 
     with staged(keyed.select(*helpers)) as metadata:
@@ -155,18 +156,22 @@ def _count_reached(borders: pa.Table, rows: pa.Table) -> np.ndarray:
     return reached[len(borders) :]
 
 
+def _blocks(ordered: DataFrame) -> pa.Table:
+    """The first key, `rows` and `weight` of at most one block per shuffle partition, in order.
+
+    Blocks are even in bytes, not in rows, since the curve may well put all long texts side by side.
+    """
+    sums = [F.sum(name).alias(name) for name in ("rows", "weight", "bytes")]
+    keys = ordered.selectExpr(*_ORDER, "1 AS rows", "__weight AS weight", "__bytes AS bytes").groupBy(_ORDER).agg(*sums)
+    placed = with_running_totals(keys, _ORDER, {"end": F.col("bytes")})
+    block = F.floor((F.col("end") - F.col("bytes")) / F.col("end_overall") * shuffle_partitions(ordered.sparkSession))
+    blocks = placed.groupBy(block.alias("number")).agg(F.min(F.struct(*_ORDER)).alias("first"), *sums)
+    return blocks.select("number", "first.*", "rows", "weight").toArrow().sort_by("number")
+
+
 def _placement(ordered: DataFrame, n_shards: int) -> Callable[[DataFrame], DataFrame]:
     """A step that adds `__position` in the whole order and `__shard` to any table with the keys of `ordered`."""
-    spark = ordered.sparkSession
-    # One row per shuffle partition.
-    blocks = (
-        ordered.repartitionByRange(shuffle_partitions(spark), *_ORDER)
-        .groupBy(F.spark_partition_id().alias("block"))
-        .agg(F.min(F.struct(*_ORDER)).alias("first"), F.count("*").alias("rows"), F.sum("__weight").alias("weight"))
-        .select("block", "first.*", "rows", "weight")
-        .toArrow()
-        .sort_by("block")
-    )
+    blocks = _blocks(ordered)
     rows_before, weight_before = (offsets_of(blocks[name].to_numpy()) for name in ("rows", "weight"))
 
     @F.arrow_udf("number int, rows_before long, weight_before long")
