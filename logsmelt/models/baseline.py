@@ -2,7 +2,7 @@
 
 from functools import reduce
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Observation
 from pyspark.sql import functions as F
 
 from logsmelt.functions.runs import succeeded
@@ -22,19 +22,19 @@ def clipped_baseline(silver: DataFrame, deviations: int = 3, max_passes: int = 1
     counts = silver.where(succeeded()).groupBy("agent_id", "duration_ms").agg(F.count("*").alias("runs"))
     with Scratch() as scratch:
         durations = scratch.store(counts)
-        moving = _moments(durations).selectExpr("*", "kept_runs AS success_runs", "0 AS rounds")
-        moving, settled = scratch.store(_with_limits(moving, deviations)), []
-        for _ in range(max_passes):
-            settled.append(moving.where("is_settled"))
-            if (moving := moving.where("NOT is_settled")).isEmpty():
+        kept, finished = _moments(durations).withColumn("success_runs", F.col("kept_runs")), []
+        for passes in range(max_passes + 1):
+            observation, is_done = Observation(), F.col("is_settled") | F.lit(passes == max_passes)
+            judged = _with_limits(kept, deviations).observe(observation, F.count_if(~is_done).alias("moving"))
+            agents = scratch.store(judged)
+            finished.append(agents.where(is_done).withColumn("rounds", F.lit(passes)))
+            if not observation.get["moving"]:
                 break
-            limits = moving.select("agent_id", "success_runs", "rounds", "low", "high")
+            limits = agents.where(~is_done).select("agent_id", "success_runs", "low", "high")
             within = join_lookup(durations, limits, "agent_id").where("duration_ms BETWEEN low AND high")
-            clipped = _moments(within, "success_runs", "rounds").withColumn("rounds", F.col("rounds") + 1)
-            moving = scratch.store(_with_limits(clipped, deviations))
-        agents = reduce(DataFrame.unionByName, settled, moving)
+            kept = _moments(within, "success_runs")
         columns = ["agent_id", "success_runs", "kept_runs", "rounds", "mean_ms", "stddev_ms", "highest AS max_kept_ms"]
-        return materialize(agents.selectExpr(*columns))
+        return materialize(reduce(DataFrame.union, finished).selectExpr(*columns))
 
 
 def _moments(durations: DataFrame, *constants: str) -> DataFrame:

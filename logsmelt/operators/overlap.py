@@ -8,7 +8,7 @@ Exact copies are set aside first. For the rest, these ideas keep the work down.
   similar, and are dismissed before their full contents are compared.
 * Only connectivity is wanted, not every link. Sets take turns, a few first, and sets that are already connected are
   never paired. A crowd of near copies is joined up by its first few members and costs nothing afterwards.
-* A set whose probe holds common items also carries a *signature*: the items are hashed into parts, and each part gives
+* A set that holds common items also carries a *signature*: the items are hashed into parts, and each part gives
   one bit, the parity of the set's items in it. By the pigeonhole principle, two sets differ in at least as many items
   as their signatures do in bits (Sandes et al., 2020). The join tests that, so dissimilar pairs never leave it.
 * The holders of a common item are cut into tiles, and each pair of tiles is a join key of its own.
@@ -70,7 +70,6 @@ def _link_sets(members: DataFrame, threshold: Fraction, scratch: Scratch) -> Dat
     """Start each set as a group of its own. In its turn, a set is compared with those that have not had theirs yet."""
     shared = scratch.store(members.where("holders > 1").drop("holders"))
     sets = scratch.store(_plan_probes(members, threshold).withColumn("group_id", F.col("set_id")))
-    sets = scratch.store(_with_signatures(sets, shared), replacing=sets)
 
     turns = math.ceil(math.log(sets.agg(F.max("crowd")).first()[0] or 1, _TURN_GROWTH))
     for turn in range(turns):
@@ -98,24 +97,21 @@ def _with_rarity(members: DataFrame, scratch: Scratch) -> DataFrame:
     return join_lookup(members, holders, "item", "left").fillna(1, "holders").withColumn("rarity", rarity)
 
 
-def _with_signatures(sets: DataFrame, shared: DataFrame) -> DataFrame:
-    """Add the `signature` of the shared items of each set that probes with a common one, as an array of numbers."""
-    crowded = sets.where(F.col("crowd") > _SPARE_MAX_HOLDERS).select("set_id")
-    parts = join_lookup(shared, crowded, "set_id", "left_semi").selectExpr(
-        "set_id", f"int(pmod(xxhash64(item), {64 * _SIGNATURE_WORDS})) AS part"
-    )
-    words = [f"bit_xor(IF(part div 64 = {word}, shiftleft(1L, part), 0L))" for word in range(_SIGNATURE_WORDS)]
-    return sets.join(parts.groupBy("set_id").agg(F.expr(f"array({', '.join(words)}) AS signature")), "set_id", "left")
-
-
 def _at_least(count: Column, share: Fraction, whole: Column) -> Column:
     return count * share.denominator >= whole * share.numerator
 
 
 def _plan_probes(members: DataFrame, threshold: Fraction) -> DataFrame:
     """Per set its `size` and two probes, `as_smaller` and `as_larger` of a pair, each the last rarity class it
-    takes and the number of items it leaves out. `crowd` is the most holders of any item that it probes with."""
-    classes = members.groupBy("set_id", "rarity").agg(F.count("*").alias("items"), F.max("holders").alias("holders"))
+    takes and the number of items it leaves out. `crowd` is the most holders of any item that it probes with. Only a
+    set that has a common item gets a `signature`."""
+    words = [f"word_{number}" for number in range(_SIGNATURE_WORDS)]
+    parities = [f"bit_xor(IF(part div 64 = {at}, shiftleft(1L, part), 0L)) AS {word}" for at, word in enumerate(words)]
+    classes = (
+        members.withColumn("part", F.pmod(F.xxhash64("item"), F.lit(64 * _SIGNATURE_WORDS)).cast("int"))
+        .groupBy("set_id", "rarity")
+        .agg(F.count("*").alias("items"), F.max("holders").alias("holders"), *map(F.expr, parities))
+    )
     commonest_first = Window.partitionBy("set_id").orderBy(F.desc("rarity"))
     whole_set = commonest_first.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
     placed = classes.withColumns(
@@ -141,6 +137,7 @@ def _plan_probes(members: DataFrame, threshold: Fraction) -> DataFrame:
         probe(needed_by_smaller).alias("as_smaller"),
         probe(threshold).alias("as_larger"),
         F.max(F.when(in_probe(needed_by_smaller), F.col("holders"))).alias("crowd"),
+        F.when(F.max("holders") > _SPARE_MAX_HOLDERS, F.array(*map(F.bit_xor, words))).alias("signature"),
     )
 
 
