@@ -19,9 +19,9 @@ def row_key() -> Column:
 
     Unlike the id alone, this is never null and tells apart rows that share an id. It orders by id, null ids last.
     """
-    doc_id = F.col("doc_id").cast("long")
-    fields = [doc_id.isNull().alias("is_unnamed"), doc_id.alias("doc_id"), F.xxhash64("text").alias("text_hash")]
-    return F.struct(*fields).alias(ROW_KEY)
+    key = F.struct(F.col("doc_id").isNull(), "doc_id", F.xxhash64("text"))
+    # With the nullable fields that a stored key has, a join of the two needs no cast and so no further shuffle.
+    return key.cast("struct<is_unnamed: boolean, doc_id: long, text_hash: long>").alias(ROW_KEY)
 
 
 def with_row_key(docs: DataFrame) -> DataFrame:
