@@ -1,83 +1,93 @@
-"""Each agent's normal latency band, found by repeatedly setting aside its extreme runs (sigma clipping)."""
+"""Each agent's normal latency band, found by repeatedly setting aside its extreme runs (sigma clipping).
 
-from functools import reduce
+What is kept is always a range of durations, and a pass only ever cuts into its two ends. So Spark reduces an agent to
+its sums and a bounded number of its lowest and highest durations, and as many passes as these suffice for are made in
+one step. Only an agent whose limits move beyond them is summed up again, and the job ends when none is left.
+"""
 
-from pyspark.sql import DataFrame, Observation
+import math
+from collections.abc import Iterator
+from functools import partial, reduce
+
+import pyarrow as pa
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
+from pyspark.sql.pandas.types import to_arrow_schema
 
 from logsmelt.functions.runs import succeeded
 from logsmelt.operators.lookup import join_lookup
+from logsmelt.schemas import BOOLEAN, DOUBLE, INT, LONG, STRING, extended, schema_of
 from logsmelt.sources.scratch import Scratch, materialize
 
-_EXACT = "decimal(38, 0)"
+# Distinct durations taken from either end. Up to this many, Spark picks them before it shuffles.
+END_VALUES = 1000
+
+_BASELINE = schema_of(
+    agent_id=STRING, success_runs=LONG, kept_runs=LONG, rounds=INT, mean_ms=DOUBLE, stddev_ms=DOUBLE, max_kept_ms=INT
+)
+_STATE = extended(_BASELINE, min_kept_ms=INT, is_done=BOOLEAN)
 
 
 def clipped_baseline(silver: DataFrame, deviations: int = 3, max_passes: int = 10) -> DataFrame:
     """The mean and deviation of each agent's successful runs once no run is `deviations` deviations from the mean.
 
     Each pass drops the runs strictly beyond that distance for good; `rounds` counts the passes that dropped any.
-    What is kept is always a range of durations, so the state is one row per agent. A pass reads the counts per
-    distinct duration, not the runs, and sums only those of the agents that have not settled. It ends when all have.
     """
-    counts = silver.where(succeeded()).groupBy("agent_id", "duration_ms").agg(F.count("*").alias("runs"))
+    timed = silver.where(succeeded() & F.col("duration_ms").isNotNull())
+    clip = partial(_clip_agents, deviations, max_passes)
     with Scratch() as scratch:
-        durations = scratch.store(counts)
-        kept, finished = _moments(durations).withColumn("success_runs", F.col("kept_runs")), []
-        for passes in range(max_passes + 1):
-            observation, is_done = Observation(), F.col("is_settled") | F.lit(passes == max_passes)
-            judged = _with_limits(kept, deviations).observe(observation, F.count_if(~is_done).alias("moving"))
-            agents = scratch.store(judged)
-            finished.append(agents.where(is_done).withColumn("rounds", F.lit(passes)))
-            if not observation.get["moving"]:
-                break
-            limits = agents.where(~is_done).select("agent_id", "success_runs", "low", "high")
-            within = join_lookup(durations, limits, "agent_id").where("duration_ms BETWEEN low AND high")
-            kept = _moments(within, "success_runs")
-        columns = ["agent_id", "success_runs", "kept_runs", "rounds", "mean_ms", "stddev_ms", "highest AS max_kept_ms"]
-        return materialize(reduce(DataFrame.union, finished).selectExpr(*columns))
-
-
-def _moments(durations: DataFrame, *constants: str) -> DataFrame:
-    return durations.groupBy("agent_id", *constants).agg(
-        F.min("duration_ms").alias("lowest"),
-        F.max("duration_ms").alias("highest"),
-        F.sum("runs").alias("kept_runs"),
-        F.expr("sum(runs * duration_ms) AS kept_total"),
-        F.expr(f"sum(CAST(runs AS {_EXACT}) * duration_ms * duration_ms) AS kept_squared"),
-    )
-
-
-def _with_limits(kept: DataFrame, deviations: int) -> DataFrame:
-    """Add the range from `low` to `high` that the next pass keeps. An agent `is_settled` if that is all it has."""
-    return _with_statistics(kept).selectExpr(
-        "*",
-        f"greatest(lowest, {_limit(-1, deviations)}) AS low",
-        f"least(highest, {_limit(1, deviations)}) AS high",
-        "low <=> lowest AND high <=> highest AS is_settled",
+        durations = scratch.store(timed.groupBy("agent_id", "duration_ms").agg(F.count("*").alias("runs")))
+        kept, finished = durations.selectExpr("*", "CAST(NULL AS long) AS success_runs", "0 AS rounds"), []
+        while True:
+            agents = scratch.store(_summaries(kept).mapInArrow(clip, _STATE))
+            finished.append(agents.where("is_done").select(*_BASELINE.names))
+            if (moving := agents.where("NOT is_done")).isEmpty():
+                return materialize(reduce(DataFrame.union, finished))
+            kept = join_lookup(durations, moving, "agent_id").where("duration_ms BETWEEN min_kept_ms AND max_kept_ms")
+
+
+def _summaries(durations: DataFrame) -> DataFrame:
+    """Per agent the sums over all its runs, and the runs at each duration of its two `ends`, in ascending order."""
+    sums = durations.groupBy("agent_id", "success_runs", "rounds").agg(
+        F.count("*").alias("n_values"),
+        F.sum("runs").alias("runs"),
+        F.expr("sum(runs * duration_ms) AS total"),
+        F.expr("sum(CAST(runs AS decimal(38, 0)) * duration_ms * duration_ms) AS squares"),
     )
+    ranks = [F.row_number().over(Window.partitionBy("agent_id").orderBy(way("duration_ms"))) for way in (F.asc, F.desc)]
+    lowest, highest = (durations.withColumn("rank", rank).where(F.col("rank") <= END_VALUES) for rank in ranks)
+    ends = F.sort_array(F.collect_set(F.array("duration_ms", "runs"))).alias("ends")
+    return sums.join(lowest.union(highest).groupBy("agent_id").agg(ends), "agent_id")
 
 
-def _with_statistics(kept: DataFrame) -> DataFrame:
-    """Add the mean and deviation, also in whole numbers: the mean is `centre + excess / kept_runs`, and `squares`
-    sums the squared distances from `centre`."""
-    return kept.selectExpr(
-        "*",
-        "kept_total div kept_runs AS centre",
-        "kept_total % kept_runs AS excess",
-        f"kept_squared - CAST(centre AS {_EXACT}) * (kept_total + excess) AS squares",
-        "centre + excess / kept_runs AS mean_ms",
-        "sqrt((double(squares) - pow(excess, 2) / kept_runs) / kept_runs) AS stddev_ms",
-    )
+def _clip_agents(deviations: int, max_passes: int, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    for batch in batches:
+        states = [_clip(agent.as_py(), deviations, max_passes) for agent in batch.to_struct_array()]
+        yield pa.RecordBatch.from_pylist([dict(zip(_STATE.names, state)) for state in states], to_arrow_schema(_STATE))
 
 
-def _limit(side: int, deviations: int) -> str:
-    """SQL for the last whole number below (`side` -1) or above (1) the mean that is within `deviations` deviations.
+def _clip(agent: dict, deviations: int, max_passes: int) -> tuple:
+    """The state of one agent after all the passes that its ends allow.
 
     Runs do lie exactly on a limit: one that differs from nine equal ones is three deviations away, and must stay. So
-    floating point only names a candidate, which is then tested with the squares multiplied out.
+    the limits are worked out in whole numbers.
     """
-    candidate = f"bigint(rint(mean_ms + {side * deviations} * stddev_ms))"
-    distance, factor = f"CAST({candidate} - centre AS {_EXACT})", deviations**2
-    correction = f"({factor + 1} * CAST(excess AS {_EXACT}) * excess + kept_runs - 1) div kept_runs"
-    is_within = f"{distance} * (kept_runs * {distance} - 2 * excess) + {correction} <= {factor} * squares"
-    return f"{candidate} - IF({is_within}, 0, {side})"
+    runs, total, squares = agent["runs"], agent["total"], int(agent["squares"])
+    ends, passes, is_done = agent["ends"], agent["rounds"], True
+    # Between these two lie the durations that are known only by their sums.
+    inner = [ends[len(ends) // 2 + step][0] for step in (-1, 0)] if len(ends) < agent["n_values"] else []
+    low, high = ends[0][0], ends[-1][0]
+    while passes < max_passes:
+        reach = math.isqrt(deviations**2 * (runs * squares - total**2))
+        limits = max(low, -((reach - total) // runs)), min(high, (reach + total) // runs)
+        if limits == (low, high):
+            break
+        (low, high), passes = limits, passes + 1
+        if not (is_done := all(low <= duration <= high for duration in inner)):
+            break
+        for duration, count in (end for end in ends if not low <= end[0] <= high):
+            runs, total, squares = runs - count, total - count * duration, squares - count * duration**2
+        ends = [end for end in ends if low <= end[0] <= high]
+        low, high = ends[0][0], ends[-1][0]
+    band = total / runs, math.sqrt((runs * squares - total**2) / runs**2), high, low
+    return agent["agent_id"], agent["success_runs"] or agent["runs"], runs, passes, *band, is_done

@@ -57,7 +57,9 @@ def clip_by_hand(durations: list[int]) -> tuple:
         kept, rounds = near, rounds + 1
 
 
-def test_clipping_agrees_with_exact_arithmetic(spark, either_join):
+@pytest.mark.parametrize("end_values", [4, baseline.END_VALUES])
+def test_clipping_agrees_with_exact_arithmetic(spark, either_join, monkeypatch, end_values):
+    monkeypatch.setattr(baseline, "END_VALUES", end_values)
     rng, top = random.Random(8), 2**31 - 1
     durations = {
         "single": [5],
