@@ -10,21 +10,15 @@ _SINGLE_QUOTED_REST = r"(?s:[^'\\]++|\\.)*+'?+"
 _STRING = f"\"{_DOUBLE_QUOTED_REST}|'{_SINGLE_QUOTED_REST}"
 
 SEPARATOR = "||"
-
-
-def record_text() -> Column:
-    """What a record's key is the hash of."""
-    return F.concat_ws(SEPARATOR, "source_file", "raw_payload")
+# What a record's key is the hash of.
+RECORD_TEXT = f"concat_ws('{SEPARATOR}', source_file, raw_payload)"
+# Whether another file name and line could give the same text, by holding the separator at another place.
+MAY_SHARE_KEY = "(contains(source_file, '|') OR contains(raw_payload, '|')) IS NOT FALSE"
 
 
 def record_id() -> Column:
     """The key of a line: equal text in the same file is one record, however often it is read."""
-    return F.sha2(record_text(), 256)
-
-
-def may_share_key() -> Column:
-    """Whether another file name and line could give the same key, by holding the separator at another place."""
-    return F.col("source_file").contains("|") | F.col("raw_payload").contains("|")
+    return F.expr(f"sha2({RECORD_TEXT}, 256)")
 
 
 def record_origin() -> Column:

@@ -6,7 +6,7 @@ from enum import Enum
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from logsmelt.functions.payload import SEPARATOR, record_id, record_text
+from logsmelt.functions.payload import MAY_SHARE_KEY, RECORD_TEXT, SEPARATOR, record_id
 
 # Sorts ascending when `ingested_at` sorts descending.
 LATEST_FIRST = "TIMESTAMP_NTZ '1970-01-01' - ingested_at"
@@ -53,10 +53,10 @@ def counted_records(bronze: DataFrame, on_match: OnMatch = OnMatch.REPLACE, apar
     """
     pick, sign = ("min", "") if on_match is OnMatch.KEEP_STORED else ("max", "-")
     seconds = "CAST(ingested_at - TIMESTAMP_NTZ '1970-01-01' AS decimal(18, 6))"
-    precedence = f"{sign}zeroifnull({seconds}) + length(source_file) * 1E-16BD"
-    grouped = bronze.groupBy(record_text().alias("text"), *apart_by).agg(
+    precedence = f"IF({MAY_SHARE_KEY}, {sign}zeroifnull({seconds}) + length(source_file) * 1E-16BD, NULL)"
+    grouped = bronze.groupBy(F.expr(f"{RECORD_TEXT} AS text"), *apart_by).agg(
         F.expr(f"{pick}(ingested_at) AS ingested_at"),
-        F.expr(f"min_by(length(source_file), {precedence}) AS name_length"),
+        F.expr(f"nvl(min_by(length(source_file), {precedence}), min(length(source_file))) AS name_length"),
         F.expr("count(*) AS copies"),
     )
     return grouped.selectExpr(

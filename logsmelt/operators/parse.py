@@ -1,11 +1,12 @@
 """Read raw log lines into typed columns."""
 
-from functools import reduce
+import json
+from functools import lru_cache, reduce
 from operator import getitem
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.types import BooleanType, DataType, IntegralType, StringType
+from pyspark.sql.types import BooleanType, DataType, IntegralType, StringType, StructType
 
 from logsmelt.functions.payload import record_id, with_marked_strings
 from logsmelt.log_format import AGENT_LOG_FORMAT, PayloadFormat
@@ -33,12 +34,8 @@ def read_fields(
     object has only nulls. Keys are case-sensitive, and of a repeated key the last counts. Rows for which
     `only_if` is not true are not read, and have only nulls too.
     """
-    schema = extended(payload_format.schema, **{_FAULT: STRING})
-    typed = F.from_json("raw_payload", schema, {"columnNameOfCorruptRecord": _FAULT})
-    payload = F.transform(F.array(typed), _unless_broken)[0]
+    payload, fields = _reading(payload_format.schema.json(), tuple(payload_format.columns.items()))
     payload = payload if only_if is None else F.when(only_if, payload)
-    paths = payload_format.columns
-    fields = [_field(path, payload_format.column_type(name)).alias(name) for name, path in paths.items()]
     return with_column_once(lines, "payload", payload).select(*fields, F.expr("* EXCEPT (payload)"))
 
 
@@ -48,6 +45,16 @@ def parse_payloads(bronze: DataFrame, payload_format: PayloadFormat = AGENT_LOG_
     return read_fields(lines, payload_format).withColumn("record_id", record_id())
 
 
+@lru_cache
+def _reading(schema_json: str, paths: tuple[tuple[str, str], ...]) -> tuple[Column, list[Column]]:
+    """The parsed payload of a format and its fields. Building them takes long enough to show in every micro-batch."""
+    payload_format = PayloadFormat(StructType.fromJson(json.loads(schema_json)), dict(paths))
+    schema = extended(payload_format.schema, **{_FAULT: STRING})
+    typed = F.from_json("raw_payload", schema, {"columnNameOfCorruptRecord": _FAULT})
+    fields = [_field(path, payload_format.column_type(name)).alias(name) for name, path in paths]
+    return F.transform(F.array(typed), _unless_broken)[0], fields
+
+
 def _unless_broken(payload: Column) -> Column:
     """The JSON reader keeps the fields before a fault, be it a mistyped value or a break inside a nested one.
 

@@ -61,18 +61,25 @@ class QualityCounts:
 
 def passes(rule: Column | str) -> Column:
     """Whether a row meets the rule. A null verdict is a failure, so that no row escapes both sides of a split."""
-    return (F.expr(rule) if isinstance(rule, str) else rule).eqNullSafe(True)
+    return passes_all({"": rule})
 
 
 def passes_all(rules: Rules) -> Column:
-    return reduce(and_, map(passes, rules.values()), F.lit(True))
+    # Rules in SQL are joined as text. Each operation on a Column is a call to the JVM, and micro-batches repeat them.
+    texts = [f"({rule}\n) <=> true" for rule in rules.values() if isinstance(rule, str)]
+    columns = [rule.eqNullSafe(True) for rule in rules.values() if not isinstance(rule, str)]
+    return reduce(and_, columns, F.expr(" AND ".join(texts) or "true"))
+
+
+def failed_rules(rules: Rules) -> Column:
+    """The names of the rules that a row fails, in rule order."""
+    none = F.expr("CAST(array() AS array<string>)")
+    return F.concat(none, *[F.when(passes(rule), none).otherwise(F.array(F.lit(name))) for name, rule in rules.items()])
 
 
 def tag_failures(rows: DataFrame, rules: Rules) -> DataFrame:
-    """Add `dq_failed_rules`, the names of the failed rules in rule order, and `is_valid`. Neither is ever null."""
-    none = F.array().cast("array<string>")
-    failures = [F.when(passes(rule), none).otherwise(F.array(F.lit(name))) for name, rule in rules.items()]
-    return rows.withColumns({"dq_failed_rules": F.concat(none, *failures), "is_valid": passes_all(rules)})
+    """Add `dq_failed_rules` and `is_valid`. Neither is ever null."""
+    return rows.withColumns({"dq_failed_rules": failed_rules(rules), "is_valid": passes_all(rules)})
 
 
 class Split(NamedTuple):
@@ -82,8 +89,9 @@ class Split(NamedTuple):
 
 def split_rows(rows: DataFrame, rules: Rules) -> Split:
     """Each row on exactly one side. Rejected rows gain `dq_failed_rules` and `quarantined_at`."""
-    rejected = tag_failures(rows, rules).where("NOT is_valid").drop("is_valid")
-    return Split(rows.where(passes_all(rules)), rejected.withColumn("quarantined_at", utc_now()))
+    is_valid = passes_all(rules)
+    rejected = rows.where(~is_valid).withColumn("dq_failed_rules", failed_rules(rules))
+    return Split(rows.where(is_valid), rejected.withColumn("quarantined_at", utc_now()))
 
 
 def failure_column(rule_name: str) -> str:

@@ -52,11 +52,10 @@ def refresh_gold(lake: Lake) -> None:
             append(table, changes, {_SILVER_VERSION: number})
     counts = table.read()
     if shown == ABSENT:
-        overwrite(lake.gold, _stamped(agent_performance(_summed(counts), weight="runs")), bookmark)
+        overwrite(lake.gold, _figures_from(counts), bookmark)
     else:
         agents = counts.where(F.col("changed_in") > shown).select("agent_id").distinct()
-        figures = agent_performance(_summed(join_lookup(counts, agents, "agent_id", "left_semi")), weight="runs")
-        replace_rows(lake.gold, agents, _stamped(figures), bookmark)
+        replace_rows(lake.gold, agents, _figures_from(join_lookup(counts, agents, "agent_id", "left_semi")), bookmark)
 
 
 def run_counts_table(lake: Lake) -> Table:
@@ -120,5 +119,10 @@ def _summed(counts: DataFrame) -> DataFrame:
     return counts.groupBy(keys).agg(F.sum("runs").alias("runs")).where("runs != 0")
 
 
+def _figures_from(counts: DataFrame) -> DataFrame:
+    """Gains and losses cancel out in the figures' own sums, so they need not be added up first."""
+    return _stamped(agent_performance(counts, weight="runs").where("total_runs > 0"))
+
+
 def _stamped(figures: DataFrame) -> DataFrame:
     return figures.withColumn("computed_at", utc_now())

@@ -10,7 +10,7 @@ from pyspark.sql import Column, DataFrame, Observation
 from pyspark.sql import functions as F
 
 from logsmelt import schemas
-from logsmelt.functions.payload import may_share_key
+from logsmelt.functions.payload import MAY_SHARE_KEY
 from logsmelt.functions.times import days_between, ingest_date
 from logsmelt.lake import Lake
 from logsmelt.operators.merge import OnMatch, counted_records, one_per_record
@@ -177,8 +177,9 @@ def _checked_records(lake: Lake, bronze: DataFrame, on_match: OnMatch, apart_by:
     with an invalid one.
     """
     payload_format, is_valid = lake.config.payload_format, passes_all(lake.config.rules)
-    lines = read_fields(bronze, payload_format, may_share_key()).withColumn("side", may_share_key() & is_valid)
-    records = counted_records(lines.fillna(False, "side"), on_match, [apart_by, "side"])
+    may_share_key = F.expr(MAY_SHARE_KEY)
+    lines = read_fields(bronze, payload_format, may_share_key).withColumn("side", may_share_key & is_valid)
+    records = counted_records(lines, on_match, [apart_by, "side"])
     return read_fields(records.drop("side"), payload_format).withColumn("admitted", is_valid)
 
 

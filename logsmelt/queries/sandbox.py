@@ -3,12 +3,14 @@
 import logging
 from collections.abc import Iterator
 from contextlib import contextmanager
+from functools import partial
 
 from pyspark.sql import SparkSession
 
 from logsmelt.config import LakeConfig
 from logsmelt.lake import Lake
 from logsmelt.operators.quality import QualityGateError
+from logsmelt.session import side_by_side
 from logsmelt.sources import extract
 from logsmelt.sources.landing import write_files
 from logsmelt.sources.scratch import scratch_folder
@@ -30,11 +32,14 @@ def sandbox_lake(spark: SparkSession, data_dir: str, *tables: str, **settings) -
     lake = Lake(spark, LakeConfig(root=scratch_folder(spark).path, **{"catalog_schema": "", **settings}))
     lake.set_up()
     stored = {extract.BRONZE: lake.bronze, extract.SILVER: lake.silver, extract.QUARANTINE: lake.quarantine}
-    for name in tables:
+
+    def bring_in(name: str) -> None:
         if name == extract.LANDING_LINES:
             write_files(extract.read(spark, data_dir, name), lake.landing)
         else:
             adopt(stored[name], extract.dataset_path(data_dir, name))
+
+    side_by_side(spark, *[partial(bring_in, name) for name in tables])
     return lake
 
 

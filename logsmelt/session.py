@@ -50,6 +50,9 @@ def overridden(spark: SparkSession, settings: Mapping[str, str]) -> Iterator[Non
 
 def side_by_side(spark: SparkSession, *jobs: Callable[[], object]) -> None:
     """Run independent jobs at the same time, so that each fills the cores the other leaves idle. Waits for all."""
-    with ThreadPoolExecutor(len(jobs)) as pool:
-        for running in [pool.submit(inheritable_thread_target(spark)(job)) for job in jobs]:
+    with ThreadPoolExecutor() as pool:
+        others = [pool.submit(inheritable_thread_target(spark)(job)) for job in jobs[1:]]
+        for job in jobs[:1]:
+            job()
+        for running in others:
             running.result()

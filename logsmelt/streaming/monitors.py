@@ -5,6 +5,8 @@ state store would have to hold every one for good. So these jobs keep no state t
 to a stored table, in the same write that notes the batch as done.
 """
 
+from functools import partial
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -18,7 +20,8 @@ from logsmelt.operators.parse import read_fields
 from logsmelt.operators.periods import daily_spans, merge_spans
 from logsmelt.operators.quality import passes, passes_all
 from logsmelt.schemas import BOOLEAN, DOUBLE, LONG, STRING, TIMESTAMP, schema_of
-from logsmelt.sources.scratch import Scratch, staged
+from logsmelt.session import side_by_side
+from logsmelt.sources.scratch import staged
 from logsmelt.sources.table import Table
 from logsmelt.sources.writes import replace_rows
 from logsmelt.streaming.job import Batch, StreamJob
@@ -95,14 +98,15 @@ def alert_on_failures(lake: Lake, runs: DataFrame, min_failures: int = 2, max_fa
     is_alert = (F.col("unsuccessful_runs") >= min_failures) & (F.col("failure_rate") > max_failure_rate)
 
     def store(batch: Batch) -> None:
-        if not batch.is_missing_from(windows):
+        lacking = [table for table in (alerts, windows) if batch.is_missing_from(table)]
+        if not lacking:
             return
-        with staged(_count_windows(batch.rows), lake.spark) as counts, Scratch() as scratch:
-            totals = _added_to(windows, counts, key).withColumn("failure_rate", share("unsuccessful_runs", "runs"))
-            totals = scratch.store(totals)
-            # The alerts go first: until the windows are stored, a replay arrives at the same totals.
-            replace_rows(alerts, totals.select(key), totals.where(is_alert))
-            replace_rows(windows, totals.select(key), totals, batch.bookmark)
+        # After a stop between the two writes, the stored counts may already include this batch.
+        totals = _added_to(windows, _count_windows(batch.rows, weight=int(windows in lacking)), key)
+        with staged(totals.withColumn("failure_rate", share("unsuccessful_runs", "runs")), lake.spark) as totals:
+            keys, rows = totals.select(key), {alerts: totals.where(is_alert), windows: totals}
+            writes = [partial(replace_rows, table, keys, rows[table], batch.bookmark) for table in lacking]
+            side_by_side(lake.spark, *writes)
 
     return StreamJob(runs.select(*RUN_COLUMNS), lake.checkpoint(alerts.folder.name), store)
 
@@ -125,7 +129,7 @@ def track_active_periods(lake: Lake, runs: DataFrame) -> StreamJob:
     return StreamJob(runs.select(*RUN_COLUMNS), lake.checkpoint(table.folder.name), store)
 
 
-def _count_windows(runs: DataFrame) -> DataFrame:
+def _count_windows(runs: DataFrame, weight: int) -> DataFrame:
     """Runs are counted per six hours, and only these counts are copied into the four windows that hold them."""
     latest_start = ingest_hour() - F.make_dt_interval(hours=F.hour("ingested_at") % _SLIDE_HOURS)
     counts = {"runs": F.lit(True), "unsuccessful_runs": ~succeeded(), "timeout_runs": has_status(TIMEOUT)}
@@ -134,7 +138,7 @@ def _count_windows(runs: DataFrame) -> DataFrame:
     )
     starts = [F.col("slot") - F.make_dt_interval(hours=F.lit(back)) for back in range(0, _WINDOW_HOURS, _SLIDE_HOURS)]
     windows = slots.withColumn("window_start", F.explode(F.array(*starts))).groupBy("agent_id", "window_start")
-    return windows.agg(*[F.sum(name).alias(name) for name in counts])
+    return windows.agg(*[(F.sum(name) * weight).alias(name) for name in counts])
 
 
 def _added_to(table: Table, counts: DataFrame, key: list[str]) -> DataFrame:

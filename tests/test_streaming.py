@@ -125,16 +125,17 @@ def test_a_rebuild_or_a_reversed_rule_makes_no_monitor_count_a_run_again(spark,
     assert counted_runs() == [(5,)]
 
 
-def test_alerts_keep_no_stream_state_and_survive_a_stop_between_their_two_writes(lake, monkeypatch):
-    def stop_at_the_counts(table: Table, *arguments) -> None:
-        if table.folder.name == "failure_windows":
+@pytest.mark.parametrize("unwritten", ["failure_windows", "failure_alerts"])
+def test_alerts_keep_no_stream_state_and_survive_a_stop_between_their_two_writes(lake, monkeypatch, unwritten):
+    def write_the_other(table: Table, *arguments) -> None:
+        if table.folder.name == unwritten:
             raise PlannedStop
         replace_rows(table, *arguments)
 
     add(lake.silver, *[run("shaky", "failed") for _ in range(2)])
     job = monitors.alert_on_failures(lake, lake.silver.stream())
     with monkeypatch.context() as patch, pytest.raises(PlannedStop):
-        patch.setattr(monitors, "replace_rows", stop_at_the_counts)
+        patch.setattr(monitors, "replace_rows", write_the_other)
         job.catch_up()
     job.catch_up()
     assert rows_of(monitors.failure_alerts_table(lake).read(), "runs") == [(2,)] * 4
