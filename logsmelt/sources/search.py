@@ -1,10 +1,12 @@
 """Find the stored files that a keyed write has to touch, so that it can leave all others alone.
 
-Only key columns are read and only their hashes joined. What comes back is the name and size of each file with a match.
+Only key columns are read and only their hashes joined. What comes back is the name and size of each file with a match,
+and a filter of bounded size for the source files in which the matches lie.
 """
 
 import json
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
+from typing import NamedTuple
 
 from pyspark.sql import Column, DataFrame, Observation
 from pyspark.sql import functions as F
@@ -16,6 +18,9 @@ from logsmelt.sources.draft import Draft, Files
 # The bookmark of a table in which some `record_id` is not that of the row's own file and line.
 FOREIGN_KEYS = "has foreign keys"
 
+# The source files that a batch shares with a table are hashed to slots, which bounds their list. All powers of two.
+_MIN_SLOTS, _MAX_SLOTS, _SLOTS_PER_SOURCE = 1 << 12, 1 << 20, 32
+
 
 def foreign_keys(rows: DataFrame) -> Column:
     """An aggregate: whether any of `rows` has a `record_id` that is not that of its own file and line."""
@@ -24,30 +29,40 @@ def foreign_keys(rows: DataFrame) -> Column:
     return (F.count_if(is_foreign) > 0).alias(FOREIGN_KEYS)
 
 
-def possible_matches(draft: Draft, records: DataFrame) -> DataFrame | None:
-    """The stored rows of the files that could hold a key of `records`, or None if there is no such file.
+class PossibleMatches(NamedTuple):
+    """The `stored` rows that could share a key with a batch. On both sides, only rows that meet `may_match` can."""
+
+    stored: DataFrame
+    may_match: Column
+
+    def apart(self, rows: DataFrame, resolve: Callable[[DataFrame], DataFrame] = lambda rows: rows) -> DataFrame:
+        """`rows`, of which only those that may match go through `resolve` and whatever it shuffles.
+
+        Other tasks write them than the rest, so a source file that recurs in every load stays in few stored files.
+        """
+        return rows.where(~self.may_match).unionByName(resolve(rows.where(self.may_match)))
+
+
+def possible_matches(draft: Draft, records: DataFrame) -> PossibleMatches | None:
+    """The stored rows that could have a key of `records`, or None if there is no such row.
 
-    Where all keys are the rows' own, only a file with lines of the same source file can. That column is far cheaper to
-    read than the key, and for new source files it rules out the whole table.
+    Where all keys are the rows' own, only lines of the same source file can. That column is far cheaper to read than
+    the key, and for new source files it rules out the whole table.
     """
+    if not draft.parts:
+        return None
     if draft.bookmarks.get(FOREIGN_KEYS):
-        return draft.read() if draft.parts else None
-    files = files_matching(draft.read(), records, [record_origin()]) if draft.parts else {}
-    return draft.read(draft.names_of(files)) if files else None
+        return PossibleMatches(draft.read(), F.lit(True))
+    found = _observe_hits(draft.read(), records, [record_origin()], files="file", slots=f"pmod(key_hash, {_MAX_SLOTS})")
+    if not (files := files_in(found["files"])):
+        return None
+    may_match = _in_slots(F.xxhash64(record_origin()), json.loads(found["slots"]))
+    return PossibleMatches(draft.read(draft.names_of(files)).where(may_match), may_match)
 
 
 def files_matching(stored: DataFrame, wanted: DataFrame, columns: Sequence[Column | str]) -> Files:
     """The files of `stored` in which a row equals one of `wanted` in `columns`. Both may repeat values freely."""
-    key = F.xxhash64(*columns).alias("key_hash")
-    stored, wanted = stored.select(key, stored_file()), wanted.select(key)
-    if fits_broadcast(wanted):
-        hits = stored.join(F.broadcast(wanted), "key_hash", "left_semi")
-    else:
-        # Left to itself, Spark would take one narrow column of well-compressed files for far smaller than it is.
-        hits = stored.distinct().join(wanted.distinct().hint("merge"), "key_hash", "left_semi")
-    observation = Observation()
-    hits.observe(observation, F.to_json(F.collect_set("file")).alias("files")).write.save(format="noop", mode="append")
-    return files_in(observation.get["files"])
+    return files_in(_observe_hits(stored, wanted, columns, files="file")["files"])
 
 
 def stored_file() -> Column:
@@ -58,3 +73,27 @@ def stored_file() -> Column:
 def files_in(listed: str) -> Files:
     """Values of `stored_file` from a JSON array, the form in which any number of them cross to Python in one call."""
     return {file["file_path"]: file["file_size"] for file in json.loads(listed)}
+
+
+def _observe_hits(stored: DataFrame, wanted: DataFrame, columns: Sequence[Column | str], **of: str) -> dict[str, str]:
+    """For each SQL expression over `file` and `key_hash`, a JSON array of its distinct values in the matching rows."""
+    key = F.xxhash64(*columns).alias("key_hash")
+    stored, wanted = stored.select(key, stored_file()), wanted.select(key)
+    if fits_broadcast(wanted):
+        hits = stored.join(F.broadcast(wanted), "key_hash", "left_semi")
+    else:
+        # Left to itself, Spark would take one narrow column of well-compressed files for far smaller than it is.
+        hits = stored.distinct().join(wanted.distinct().hint("merge"), "key_hash", "left_semi")
+    observation, lists = Observation(), [F.expr(f"to_json(collect_set({sql})) AS {name}") for name, sql in of.items()]
+    hits.observe(observation, *lists).write.save(format="noop", mode="append")
+    return observation.get
+
+
+def _in_slots(hashed: Column, slots: list[int]) -> Column:
+    """True for every hash that falls into one of `slots`, and for a few others: a Bloom filter with one hash."""
+    size = min(max(_SLOTS_PER_SOURCE << len(slots).bit_length(), _MIN_SLOTS), _MAX_SLOTS)
+    words = [0] * (size // 32)
+    for slot in slots:
+        words[slot % size // 32] |= 1 << slot % 32
+    word = F.from_json(F.lit(json.dumps(words)), "array<long>")[F.shiftright(F.pmod(hashed, F.lit(size)), 5)]
+    return F.getbit(word, F.pmod(hashed, F.lit(32)).cast("int")) == 1

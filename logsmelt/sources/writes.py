@@ -1,6 +1,7 @@
 """The ways to change a stored table. Each publishes one version; keyed ones rewrite only the files they must."""
 
 from collections.abc import Iterable
+from functools import partial
 
 from pyspark.sql import DataFrame, Observation
 from pyspark.sql import functions as F
@@ -10,7 +11,15 @@ from logsmelt.operators.merge import OnMatch, one_per_record
 from logsmelt.sources.draft import Bookmarks, Draft, Files, new_version
 from logsmelt.sources.files import write_and_read
 from logsmelt.sources.location import Location, literal_pattern
-from logsmelt.sources.search import FOREIGN_KEYS, files_in, files_matching, foreign_keys, possible_matches, stored_file
+from logsmelt.sources.search import (
+    FOREIGN_KEYS,
+    PossibleMatches,
+    files_in,
+    files_matching,
+    foreign_keys,
+    possible_matches,
+    stored_file,
+)
 from logsmelt.sources.table import ADOPT, NEW, ORIGIN, REWRITTEN, Table
 
 
@@ -84,21 +93,24 @@ def upsert_records(
 def merge_staged(draft: Draft, staged: DataFrame, on_match: OnMatch, former: DataFrame | None = None) -> None:
     """Upsert the distinct records that `draft.stage` admitted, by `record_id` alone.
 
-    If none is stored yet, the staged files join the table as they are. Otherwise one more write replaces the files in
-    which a row loses to its match. `former` has distinct keys that the table once held; these do not count as new rows.
+    If all their source files are new, the staged files join the table as they are. Otherwise one more write replaces
+    the files in which a row loses to its match. `former` has distinct keys that the table once held; these do not count
+    as new rows.
     """
-    matches, files = _find_matches(draft, staged, on_match)
-    if matches is None and former is None:
+    possible = possible_matches(draft, staged)
+    if possible is None and former is None:
         draft.add_staged()
         return
     rows = staged.withColumn(ORIGIN, F.lit(NEW))
     if former is not None:
         rows = _join_verdicts(rows, former.select("record_id", F.lit(True).alias("replaces")))
-    if matches is not None:
-        rows = _join_verdicts(rows, matches)
-    if files:
-        others = join_unique(draft.take_out(files), matches.where("replaces"), "record_id", "left_anti")
-        rows = rows.unionByName(others.withColumn(ORIGIN, F.lit(REWRITTEN)))
+    if possible is not None:
+        matches, files = _find_matches(draft, possible, staged, on_match)
+        rows = possible.apart(rows, lambda exposed: _join_verdicts(exposed, matches))
+        if files:
+            survivors = partial(join_unique, lookup=matches.where("replaces"), on="record_id", how="left_anti")
+            others = possible.apart(draft.take_out(files), survivors)
+            rows = rows.unionByName(others.withColumn(ORIGIN, F.lit(REWRITTEN)))
     draft.write_mixed(rows)
 
 
@@ -120,7 +132,7 @@ def replace_rows(table: Table, keys: DataFrame, rows: DataFrame, bookmarks: Book
     with new_version(table, "replace", bookmarks) as draft:
         if "record_id" in rows.columns and rows.agg(foreign_keys(rows)).first()[0]:
             draft.bookmarks[FOREIGN_KEYS] = True
-        _replace(draft, draft.read() if draft.parts else None, keys, rows)
+        _replace(draft, PossibleMatches(draft.read(), F.lit(True)) if draft.parts else None, keys, rows)
 
 
 def delete_rows(table: Table, keys: DataFrame) -> None:
@@ -153,17 +165,17 @@ def _write_checking(draft: Draft, rows: DataFrame, origin: str) -> int:
     return observation.get["written"]
 
 
-def _find_matches(draft: Draft, staged: DataFrame, on_match: OnMatch) -> tuple[DataFrame | None, Files]:
-    """The stored keys among `staged`, if any, with whether the new row `replaces` the old, and the files of these."""
-    if (candidates := possible_matches(draft, staged)) is None:
-        return None, {}
-    stored = candidates.select("record_id", F.col("ingested_at").alias("stored_at"), stored_file())
-    pairs = join_unique(stored, staged.select("record_id", "ingested_at"), "record_id")
+def _find_matches(
+    draft: Draft, possible: PossibleMatches, staged: DataFrame, on_match: OnMatch
+) -> tuple[DataFrame, Files]:
+    """The stored keys among `staged`, with whether the new row `replaces` the old, and the files of those replaced."""
+    stored = possible.stored.select("record_id", F.col("ingested_at").alias("stored_at"), stored_file())
+    pairs = join_unique(stored, staged.where(possible.may_match).select("record_id", "ingested_at"), "record_id")
     observation, losing_files = Observation(), F.collect_set(F.when(F.col("replaces"), F.col("file")))
     judged = pairs.withColumn("replaces", on_match.replaces(F.col("ingested_at"), F.col("stored_at")))
-    judged = judged.observe(observation, F.count("*").alias("matches"), F.to_json(losing_files).alias("files"))
+    judged = judged.observe(observation, F.to_json(losing_files).alias("files"))
     matches = write_and_read(judged.select("record_id", "replaces"), draft.workspace / "matches")
-    return (matches, files_in(observation.get["files"])) if observation.get["matches"] else (None, {})
+    return matches, files_in(observation.get["files"])
 
 
 def _join_verdicts(rows: DataFrame, known: DataFrame) -> DataFrame:
@@ -172,10 +184,11 @@ def _join_verdicts(rows: DataFrame, known: DataFrame) -> DataFrame:
     return kept.withColumn(ORIGIN, F.when(F.col("replaces"), REWRITTEN).otherwise(F.col(ORIGIN))).drop("replaces")
 
 
-def _replace(draft: Draft, candidates: DataFrame | None, keys: DataFrame, rows: DataFrame) -> None:
+def _replace(draft: Draft, possible: PossibleMatches | None, keys: DataFrame, rows: DataFrame) -> None:
     draft.check_schema(rows)
-    if candidates is None or not (files := files_matching(candidates, keys, keys.columns)):
+    rows = rows if possible is None else possible.apart(rows)
+    if possible is None or not (files := files_matching(possible.stored, keys, keys.columns)):
         draft.write(rows)
         return
-    others = join_lookup(draft.take_out(files), keys, keys.columns, "left_anti")
+    others = possible.apart(draft.take_out(files), partial(join_lookup, lookup=keys, on=keys.columns, how="left_anti"))
     draft.write_mixed(rows.withColumn(ORIGIN, F.lit(NEW)).unionByName(others.withColumn(ORIGIN, F.lit(REWRITTEN))))

@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 from logsmelt.plans.maintenance import Compaction, compact
 from logsmelt.plans.validation import append_batches
 from logsmelt.schemas import INT, SILVER, STRING, schema_of
-from logsmelt.sources import writes
+from logsmelt.sources import search, writes
 from logsmelt.sources.draft import SchemaMismatchError, new_version
 from logsmelt.sources.names import publish_view
 from logsmelt.sources.scratch import Scratch, materialize, scratch_root, staged
@@ -115,6 +115,34 @@ def test_upsert_rewrites_only_the_file_with_the_match(spark, folder, either_join
     assert len(before - files_of(table)) == 1
 
 
+@pytest.mark.parametrize("write", [writes.upsert_records, writes.replace_records])
+def test_a_source_that_recurs_in_every_load_does_not_drag_the_others_along(spark, folder, either_join, write):
+    table = Table(spark, str(folder), SILVER)
+    loads = [[silver_row(line(duration_ms=n), file) for file in ("daily.jsonl", f"{n}.jsonl")] for n in range(3)]
+    for rows in loads:
+        write(table, materialize(frame(spark, SILVER, rows).coalesce(1)))
+
+    def files_of_others() -> list[tuple]:
+        return rows_of(table.read().where("source_file != 'daily.jsonl'"), "_metadata.file_path")
+
+    before, again = files_of_others(), [silver_row(line(duration_ms=n), "daily.jsonl", at(9)) for n in (1, 2)]
+    write(table, materialize(frame(spark, SILVER, again)))
+
+    assert rows_of(table.read()) == sorted([*loads[0], loads[1][1], loads[2][1], *again])
+    assert files_of_others() == before
+
+
+@pytest.mark.parametrize("max_slots", [64, search._MAX_SLOTS])
+def test_no_match_is_lost_however_many_sources_share_a_slot(spark, folder, monkeypatch, max_slots):
+    monkeypatch.setattr(search, "_MAX_SLOTS", max_slots)
+    table = Table(spark, str(folder), SILVER)
+    stored = [silver_row(line(), f"{n}.jsonl") for n in range(300)]
+    incoming = [silver_row(line(), f"{n}.jsonl", at(9)) for n in range(150, 450)]
+    writes.append(table, frame(spark, SILVER, stored))
+    writes.upsert_records(table, frame(spark, SILVER, incoming))
+    assert rows_of(table.read()) == sorted(stored[:150] + incoming)
+
+
 def test_adopted_files_are_never_changed(spark, table, tmp_path):
     outside = tmp_path / "old data [x]"
     frame(spark, PAIRS, [("a", 1), ("b", 2)]).write.parquet(str(outside))
