@@ -11,10 +11,12 @@ Exact copies are set aside first. For the rest, these ideas keep the work down.
 * A set that holds common items also carries a *signature*: the items are hashed into parts, and each part gives
   one bit, the parity of the set's items in it. By the pigeonhole principle, two sets differ in at least as many items
   as their signatures do in bits (Sandes et al., 2020). The join tests that, so dissimilar pairs never leave it.
-* The holders of a common item are cut into tiles, and each pair of tiles is a join key of its own.
+* An item is *crowded* if it would still bring together too many sets of different groups. Nothing is joined on it.
+  Its holders meet on the keys of `logsmelt.operators.covering` instead, each of which stands for many items.
+* The holders of a key that stays common are cut into tiles, and each pair of tiles is a join key of its own.
 
-No exact method is near linear for many dissimilar sets that consist only of common items. There the number of signature
-tests does grow with the square of an item's holders, but they are spread evenly and nothing is stored for them.
+No exact method is linear for many dissimilar sets that consist only of common items. Here each of them gets more keys
+as their number grows, and a small share of their pairs still meets by chance; that share rises with the sets' size.
 """
 
 import math
@@ -24,6 +26,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from logsmelt.operators.components import connected_components
+from logsmelt.operators.covering import covering_keys
 from logsmelt.operators.lookup import join_lookup
 from logsmelt.sources.scratch import Scratch, materialize
 
@@ -38,6 +41,13 @@ _SIGNATURE_WORDS = 16
 
 # A tile has about this many of the sets that hold an item.
 TILE_SETS = 256
+# An item is crowded if a join on it would test more pairs than this for each of its holders.
+CROWDED_PAIRS = 24
+
+# Sets meet on an item and on whether the larger one is due, so that the join never walks through pairs that must wait.
+_KEY = ["item", "is_due"]
+# The rows with which sets enter a join, as the `smaller` and as the `larger` of a pair.
+_Sides = dict[str, DataFrame]
 
 
 def overlap_groups(members: DataFrame, threshold: Fraction) -> DataFrame:
@@ -75,7 +85,7 @@ def _link_sets(members: DataFrame, threshold: Fraction, scratch: Scratch) -> Dat
     for turn in range(turns):
         with Scratch() as own:
             waiting = sets.where(_turn(turns) >= turn).withColumn("is_due", _turn(turns) == turn)
-            candidates = own.store(_candidates(_meetings(shared, waiting, threshold, own), threshold))
+            candidates = own.store(_candidates(_all_meetings(shared, waiting, threshold, own), threshold))
             if not candidates.isEmpty():
                 links = own.store(_verify(candidates, shared, threshold))
                 sets = scratch.store(_merge_groups(sets, links), replacing=sets)
@@ -151,37 +161,68 @@ def _is_similar(common: Column, threshold: Fraction) -> Column:
     return _at_least(common, threshold, F.col("both_sizes") - common)
 
 
-def _meetings(shared: DataFrame, waiting: DataFrame, threshold: Fraction, scratch: Scratch) -> DataFrame:
-    """A `smaller` and a `larger` set for each item in both their probes, if they could be similar.
+def _all_meetings(shared: DataFrame, waiting: DataFrame, threshold: Fraction, scratch: Scratch) -> DataFrame:
+    """The `_meetings` on the items in both probes, and, `in_crowd`, on covering keys for holders of crowded items."""
+    held = join_lookup(shared, waiting, "set_id")
+    probes = _sides(*[held.where(f"rarity <= as_{role}.last_rarity") for role in ("smaller", "larger")])
+    items = scratch.store(_contested(probes))
+    if (crowded := items.where("is_crowded")).isEmpty():
+        return _meetings(probes, items, threshold).withColumn("in_crowd", F.lit(False))
+
+    smaller, larger = (side.select(*_KEY, f"{role}.set_id") for role, side in probes.items())
+    holders = smaller.union(larger)
+    of_crowded = join_lookup(holders, crowded, _KEY, "left_semi").select("set_id").distinct()
+    crowd = scratch.store(waiting.join(of_crowded, "set_id", "left_semi"))
+    # The covering keys find every link within the crowd, so an item matters only if some other set has it.
+    held_outside = join_lookup(holders, crowd, "set_id", "left_anti").select(_KEY).distinct()
+    on_items = _meetings(probes, scratch.store(items.join(held_outside, _KEY, "left_semi")), threshold)
+    keys = covering_keys(shared, crowd, threshold, scratch).withColumnRenamed("key", "item")
+    keyed = join_lookup(keys, crowd, "set_id")
+    covers = _sides(keyed, keyed.where("in_own_class"))
+    on_keys = _meetings(covers, scratch.store(_contested(covers)), threshold)
+    return on_items.withColumn("in_crowd", F.lit(False)).union(on_keys.withColumn("in_crowd", F.lit(True)))
+
+
+def _sides(smaller: DataFrame, larger: DataFrame) -> _Sides:
+    """Both have a row per set and item. A smaller set that is due seeks all larger ones, any other only the due."""
+
+    def side(rows: DataFrame, role: str) -> DataFrame:
+        owner = F.struct("size", "set_id", "group_id", "signature", f"as_{role}.*").alias(role)
+        return rows.select(*_KEY, "group_id", owner)
 
-    They are from different groups, and at least one is due. The join must not even walk through other pairs. So whether
-    the larger one is due is part of the key, and a set meets the groups that hold its item before it meets their
-    members.
-    """
+    wanted = F.explode(F.expr("IF(is_due, array(true, false), array(true))"))
+    return {"smaller": side(smaller, "smaller").withColumn("is_due", wanted), "larger": side(larger, "larger")}
 
-    def probes(role: str) -> DataFrame:
-        owner = F.struct("size", "set_id", "group_id", "signature", f"as_{role}.*").alias(role)
-        in_probe = F.col("rarity") <= F.col(f"as_{role}.last_rarity")
-        return join_lookup(shared, waiting, "set_id").where(in_probe).select("item", "is_due", "group_id", owner)
-
-    key, wanted = ["item", "is_due"], F.explode(F.expr("IF(is_due, array(true, false), array(true))"))
-    sides = {"smaller": probes("smaller").withColumn("is_due", wanted), "larger": probes("larger")}
-    items = sides["smaller"].unionByName(sides["larger"], allowMissingColumns=True).groupBy(key)
-    items = items.agg(
-        *[F.ceil(F.count(role) / TILE_SETS).alias(f"{role}_tiles") for role in sides],
-        (F.min("group_id") < F.max("group_id")).alias("is_contested"),
+
+def _contested(sides: _Sides) -> DataFrame:
+    """Each key on which sets of different groups meet: its `pairs`, both sides' tiles, and whether it `is_crowded`."""
+    both = sides["smaller"].unionByName(sides["larger"], allowMissingColumns=True)
+    groups = both.groupBy(*_KEY, "group_id").agg(*[F.count(role).alias(role) for role in sides])
+    pairs = F.expr("sum(smaller) * sum(larger) - sum(smaller * larger)")
+    keys = groups.groupBy(_KEY).agg(
+        pairs.alias("pairs"),
+        *[F.ceil(F.sum(role) / TILE_SETS).alias(f"{role}_tiles") for role in sides],
+        (pairs > F.expr("sum(smaller + larger)") * CROWDED_PAIRS).alias("is_crowded"),
     )
-    items = scratch.store(items.where("is_contested AND smaller_tiles > 0 AND larger_tiles > 0"))
+    return keys.where("pairs > 0")
+
+
+def _meetings(sides: _Sides, keys: DataFrame, threshold: Fraction) -> DataFrame:
+    """A `smaller` and a `larger` set for each of the stored `keys` that both have, if they could be similar.
+
+    They are from different groups, and at least one is due. A set meets the groups that hold its key before it meets
+    their members, so the join does not even walk through the pairs within a group.
+    """
 
     def tiled(role: str, other: str) -> DataFrame:
-        return join_lookup(sides[role], items, key).selectExpr(
-            *key,
+        return join_lookup(sides[role], keys, _KEY).selectExpr(
+            *_KEY,
             role,
             f"pmod(xxhash64({role}.set_id), {role}_tiles) AS {role}_tile",
             f"explode(sequence(0L, {other}_tiles - 1)) AS {other}_tile",
         )
 
-    place = [*key, "smaller_tile", "larger_tile"]
+    place = [*_KEY, "smaller_tile", "larger_tile"]
     groups = tiled("larger", "smaller").groupBy(*place, "larger.group_id")
     groups = groups.agg(F.collect_list("larger").alias("members"))
     partners = F.filter("members", lambda larger: _may_be_similar(F.col("smaller"), larger, threshold))
@@ -198,7 +239,7 @@ def _may_be_similar(smaller: Column, larger: Column, threshold: Fraction) -> Col
 
 
 def _candidates(meetings: DataFrame, threshold: Fraction) -> DataFrame:
-    """The pairs whose probes have enough in common."""
+    """The pairs whose probes have enough in common, and those that met in a crowd, where not all items are `seen`."""
     # Any further common item lies beyond the probe that ends first.
     unseen = F.expr("IF(smaller.last_rarity <= larger.last_rarity, smaller.left_out, larger.left_out)")
     return (
@@ -210,8 +251,8 @@ def _candidates(meetings: DataFrame, threshold: Fraction) -> DataFrame:
             (F.col("smaller.size") + F.col("larger.size")).alias("both_sizes"),
             unseen.alias("unseen"),
         )
-        .agg(F.count("*").alias("seen"))
-        .where(_is_similar(F.col("seen") + F.col("unseen"), threshold))
+        .agg(F.count_if(~F.col("in_crowd")).alias("seen"), F.bool_or("in_crowd").alias("in_crowd"))
+        .where(F.col("in_crowd") | _is_similar(F.col("seen") + F.col("unseen"), threshold))
     )
 
 

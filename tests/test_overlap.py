@@ -1,13 +1,16 @@
 """Grouping overlapping sets, against comparing every pair."""
 
 import random
+from collections import defaultdict
 from fractions import Fraction
-from itertools import combinations, pairwise
+from itertools import combinations, pairwise, permutations
 
 import pytest
 
 from logsmelt.operators import overlap
 from logsmelt.operators.components import connected_components
+from logsmelt.operators.covering import covering_keys
+from logsmelt.sources.scratch import Scratch, materialize
 from tests.builders import frame, rows_of
 
 
@@ -24,8 +27,18 @@ def group(spark, sets: dict[int, set], threshold: Fraction) -> list[tuple]:
     return rows_of(overlap.overlap_groups(frame(spark, "set_id int, item int", members + members[:50]), threshold))
 
 
-@pytest.mark.parametrize("threshold", [Fraction(3, 5), Fraction(1, 4), Fraction(1)])
-def test_no_link_is_missed_or_invented(spark, threshold):
+@pytest.mark.parametrize(
+    ("threshold", "crowded_pairs"),
+    [
+        (Fraction(3, 5), overlap.CROWDED_PAIRS),
+        (Fraction(1, 4), overlap.CROWDED_PAIRS),
+        (Fraction(1), overlap.CROWDED_PAIRS),
+        (Fraction(3, 5), 0),
+        (Fraction(1, 2), 2),
+    ],
+)
+def test_no_link_is_missed_or_invented(spark, monkeypatch, threshold, crowded_pairs):
+    monkeypatch.setattr(overlap, "CROWDED_PAIRS", crowded_pairs)
     rng = random.Random(5)
     originals = [set(rng.sample(range(rng.choice([40, 400])), rng.randrange(1, 30))) for _ in range(60)]
     variants = [{item for item in rng.choice(originals) if rng.random() < 0.8} | {rng.randrange(3)} for _ in range(200)]
@@ -68,6 +81,40 @@ def test_sets_of_only_common_items_give_few_candidates_and_lose_no_link_between_
     assert sum(compared) < len(sets) / 10
 
 
+def test_the_join_walks_through_few_of_the_pairs_in_a_crowd_of_dissimilar_sets(spark, monkeypatch):
+    tested, meetings = [], overlap._meetings
+
+    def counting_meetings(sides, keys, threshold):
+        tested.append(keys.groupBy().sum("pairs").first()[0] or 0)
+        return meetings(sides, keys, threshold)
+
+    monkeypatch.setattr(overlap, "_meetings", counting_meetings)
+    rng = random.Random(8)
+    sets = {set_id: set(rng.sample(range(100), 30)) for set_id in range(2100)}
+    assert group(spark, sets, Fraction(3, 5)) == [(set_id, 30, set_id) for set_id in sets]
+    assert sum(tested) < len(sets) ** 2 / 10
+
+
+@pytest.mark.parametrize("threshold", [Fraction(3, 5), Fraction(1, 3), Fraction(9, 10), Fraction(1)])
+def test_sets_at_the_very_threshold_share_a_covering_key(spark, threshold):
+    rng, sets = random.Random(9), []
+    for scale in [1, 2, 3, 5, 8, 13] * 6:
+        items = rng.sample(range(300), threshold.denominator * scale)
+        common = threshold.numerator * scale
+        cut = rng.randint(common, len(items))
+        sets += [set(items[:cut]), {*items[:common], *items[cut:]}]
+    members = frame(spark, "set_id int, item int", [(at, item) for at, items in enumerate(sets) for item in items])
+    sizes = materialize(frame(spark, "set_id int, size long", list(enumerate(map(len, sets)))))
+    keys, own_keys = defaultdict(set), defaultdict(set)
+    with Scratch() as scratch:
+        for set_id, key, in_own_class in covering_keys(members, sizes, threshold, scratch).collect():
+            keys[set_id].add(key)
+            own_keys[set_id].update([key] * in_own_class)
+    for (a, smaller), (b, larger) in permutations(enumerate(sets), 2):
+        if len(smaller) <= len(larger) and len(smaller & larger) >= threshold * len(smaller | larger):
+            assert keys[a] & own_keys[b]
+
+
 def test_components_of_long_chains_and_a_star(spark, set_conf):
     set_conf("spark.sql.execution.arrow.maxRecordsPerBatch", 20)
     rng = random.Random(6)
