@@ -109,8 +109,7 @@ def merge_staged(draft: Draft, staged: DataFrame, on_match: OnMatch, former: Dat
         rows = possible.apart(rows, lambda exposed: _join_verdicts(exposed, matches))
         if files:
             survivors = partial(join_unique, lookup=matches.where("replaces"), on="record_id", how="left_anti")
-            others = possible.apart(draft.take_out(files), survivors)
-            rows = rows.unionByName(others.withColumn(ORIGIN, F.lit(REWRITTEN)))
+            rows = _with_rewritten(rows, possible.apart(draft.take_out(files), survivors))
     draft.write_mixed(rows)
 
 
@@ -191,4 +190,9 @@ def _replace(draft: Draft, possible: PossibleMatches | None, keys: DataFrame, ro
         draft.write(rows)
         return
     others = possible.apart(draft.take_out(files), partial(join_lookup, lookup=keys, on=keys.columns, how="left_anti"))
-    draft.write_mixed(rows.withColumn(ORIGIN, F.lit(NEW)).unionByName(others.withColumn(ORIGIN, F.lit(REWRITTEN))))
+    draft.write_mixed(_with_rewritten(rows.withColumn(ORIGIN, F.lit(NEW)), others))
+
+
+def _with_rewritten(rows: DataFrame, others: DataFrame) -> DataFrame:
+    """Add the rows that stay of replaced files. These files tend to be the largest, so their tasks start first."""
+    return others.withColumn(ORIGIN, F.lit(REWRITTEN)).unionByName(rows)
