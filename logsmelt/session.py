@@ -16,6 +16,9 @@ DEFAULT_SETTINGS = {
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
     # Logs compress so well that a split of the default size holds minutes of parsing.
     "spark.sql.files.maxPartitionBytes": "32m",
+    # For the same reason, even a fraction of a megabyte is worth a task while cores are idle.
+    "spark.sql.files.openCostInBytes": "512k",
+    "spark.sql.adaptive.coalescePartitions.minPartitionSize": "256k",
     # Jobs and micro-batches repeat the same plans. These two let them reuse the code generated for the first.
     "spark.sql.codegen.cache.maxEntries": "2000",
     "spark.sql.artifact.isolation.enabled": "false",
