@@ -9,16 +9,17 @@ _DOUBLE_QUOTED_REST = r'(?s:[^"\\]++|\\.)*+"?+'
 _SINGLE_QUOTED_REST = r"(?s:[^'\\]++|\\.)*+'?+"
 _STRING = f"\"{_DOUBLE_QUOTED_REST}|'{_SINGLE_QUOTED_REST}"
 
-SEPARATOR = "||"
 # What a record's key is the hash of.
-RECORD_TEXT = f"concat_ws('{SEPARATOR}', source_file, raw_payload)"
+_RECORD_TEXT = "concat_ws('||', source_file, raw_payload)"
 # Whether another file name and line could give the same text, by holding the separator at another place.
 MAY_SHARE_KEY = "(contains(source_file, '|') OR contains(raw_payload, '|')) IS NOT FALSE"
+# Of two different lines with the same text, this holds for at least one: it has the longer file name, or lacks a part.
+AMBIGUOUS = "(contains(source_file, '|') OR raw_payload IS NULL) IS NOT FALSE"
 
 
 def record_id() -> Column:
     """The key of a line: equal text in the same file is one record, however often it is read."""
-    return F.expr(f"sha2({RECORD_TEXT}, 256)")
+    return F.expr(f"sha2({_RECORD_TEXT}, 256)")
 
 
 def record_origin() -> Column:

@@ -6,7 +6,7 @@ from enum import Enum
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from logsmelt.functions.payload import MAY_SHARE_KEY, RECORD_TEXT, SEPARATOR, record_id
+from logsmelt.functions.payload import MAY_SHARE_KEY, record_id
 
 # Sorts ascending when `ingested_at` sorts descending.
 LATEST_FIRST = "TIMESTAMP_NTZ '1970-01-01' - ingested_at"
@@ -45,26 +45,21 @@ def one_per_record(records: DataFrame, on_match: OnMatch = OnMatch.REPLACE, **to
     return first_per_key(records, ["record_id"], [by_time, *ties], **totals)
 
 
-def counted_records(bronze: DataFrame, on_match: OnMatch = OnMatch.REPLACE, apart_by: Sequence[str] = ()) -> DataFrame:
-    """`one_per_record` of bronze rows, and per value of `apart_by`, with `record_id` and the number of `copies`.
+def counted_lines(bronze: DataFrame, on_match: OnMatch = OnMatch.REPLACE, apart_by: Sequence[Column] = ()) -> DataFrame:
+    """Each line of each file once per value of `apart_by`, with `record_id` and the number of its `copies`.
 
-    Rows are grouped by the very text that the key is a hash of. All that may differ among them is the time and how
-    much of that text is the file's name. Both are numbers, so Spark aggregates by hash and sorts no payload.
+    Copies differ only in their time, so Spark aggregates by hash and sorts no payload. The rows are distinct records
+    unless some are `AMBIGUOUS`; `merge_shared_keys` then makes them so.
     """
-    pick, sign = ("min", "") if on_match is OnMatch.KEEP_STORED else ("max", "-")
-    seconds = "CAST(ingested_at - TIMESTAMP_NTZ '1970-01-01' AS decimal(18, 6))"
-    precedence = f"IF({MAY_SHARE_KEY}, {sign}zeroifnull({seconds}) + length(source_file) * 1E-16BD, NULL)"
-    grouped = bronze.groupBy(F.expr(f"{RECORD_TEXT} AS text"), *apart_by).agg(
-        F.expr(f"{pick}(ingested_at) AS ingested_at"),
-        F.expr(f"nvl(min_by(length(source_file), {precedence}), min(length(source_file))) AS name_length"),
-        F.expr("count(*) AS copies"),
-    )
-    return grouped.selectExpr(
-        "left(text, name_length) AS source_file",
-        f"IF(source_file = text, NULL, substr(text, nvl(name_length + {len(SEPARATOR)}, 0) + 1)) AS raw_payload",
-        "sha2(text, 256) AS record_id",
-        "* EXCEPT (text, name_length)",
-    )
+    time = F.expr(f"{'min' if on_match is OnMatch.KEEP_STORED else 'max'}(ingested_at) AS ingested_at")
+    lines = bronze.groupBy("source_file", "raw_payload", *apart_by)
+    return lines.agg(time, record_id().alias("record_id"), F.expr("count(*) AS copies"))
+
+
+def merge_shared_keys(lines: DataFrame, on_match: OnMatch = OnMatch.REPLACE) -> DataFrame:
+    """`one_per_record` of distinct, stored lines. Only the few that could share their key are shuffled."""
+    may_share_key = F.expr(MAY_SHARE_KEY)
+    return lines.where(~may_share_key).unionByName(one_per_record(lines.where(may_share_key), on_match))
 
 
 def distinct_records(bronze: DataFrame) -> DataFrame:

@@ -25,17 +25,13 @@ def with_column_once(rows: DataFrame, name: str, costly: Column) -> DataFrame:
     return rows.withColumn(name, F.explode(F.array(costly)))
 
 
-def read_fields(
-    lines: DataFrame, payload_format: PayloadFormat = AGENT_LOG_FORMAT, only_if: Column | None = None
-) -> DataFrame:
+def read_fields(lines: DataFrame, payload_format: PayloadFormat = AGENT_LOG_FORMAT) -> DataFrame:
     """Put the format's columns, read from `raw_payload`, in front of the existing ones.
 
     No row is dropped. A field that is missing or mistyped is null while the others stay; a line that is no JSON
-    object has only nulls. Keys are case-sensitive, and of a repeated key the last counts. Rows for which
-    `only_if` is not true are not read, and have only nulls too.
+    object has only nulls. Keys are case-sensitive, and of a repeated key the last counts.
     """
     payload, fields = _reading(payload_format.schema.json(), tuple(payload_format.columns.items()))
-    payload = payload if only_if is None else F.when(only_if, payload)
     return with_column_once(lines, "payload", payload).select(*fields, F.expr("* EXCEPT (payload)"))
 
 
@@ -50,7 +46,9 @@ def _reading(schema_json: str, paths: tuple[tuple[str, str], ...]) -> tuple[Colu
     """The parsed payload of a format and its fields. Building them takes long enough to show in every micro-batch."""
     payload_format = PayloadFormat(StructType.fromJson(json.loads(schema_json)), dict(paths))
     schema = extended(payload_format.schema, **{_FAULT: STRING})
-    typed = F.from_json("raw_payload", schema, {"columnNameOfCorruptRecord": _FAULT})
+    # The reader pays for each broken line with exceptions. Most of these lines cannot even close an object.
+    closed = F.expr("IF(contains(raw_payload, '}'), raw_payload, NULL)")
+    typed = F.from_json(closed, schema, {"columnNameOfCorruptRecord": _FAULT})
     fields = [_field(path, payload_format.column_type(name)).alias(name) for name, path in paths]
     return F.transform(F.array(typed), _unless_broken)[0], fields
 

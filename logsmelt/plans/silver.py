@@ -4,16 +4,16 @@ import logging
 from collections.abc import Callable, Collection
 from dataclasses import asdict, dataclass
 from datetime import date
-from functools import partial
+from functools import partial, reduce
 
 from pyspark.sql import Column, DataFrame, Observation
 from pyspark.sql import functions as F
 
 from logsmelt import schemas
-from logsmelt.functions.payload import MAY_SHARE_KEY
+from logsmelt.functions.payload import AMBIGUOUS
 from logsmelt.functions.times import days_between, ingest_date
 from logsmelt.lake import Lake
-from logsmelt.operators.merge import OnMatch, counted_records, one_per_record
+from logsmelt.operators.merge import OnMatch, counted_lines, merge_shared_keys, one_per_record
 from logsmelt.operators.parse import read_fields
 from logsmelt.operators.quality import QualityCounts, passes_all, split_rows
 from logsmelt.plans import maintenance
@@ -47,13 +47,21 @@ def stage_bronze(
     """Read bronze rows once, merge their copies, and parse, key and check each record once, with one shuffle.
 
     Rows for which `hold_back` is true are not admitted and count as invalid. The counts are taken by the writing tasks,
-    which Spark counts once even after a retry.
+    which Spark counts once even after a retry. Different lines can share a key only if a file's name runs into the
+    separator. The same tasks look out for that, and only such a load is staged once more.
     """
-    flagged = bronze.withColumn("is_held", F.lit(False) if hold_back is None else hold_back)
-    checked, observation = _checked_records(lake, flagged, on_match, "is_held"), Observation()
-    checked = checked.withColumn("admitted", F.col("admitted") & ~F.col("is_held"))
-    checked = checked.observe(observation, *_row_counts()).select(*lake.silver.schema.names, "admitted")
-    return Load(*draft.stage(checked, "admitted"), QualityCounts(**observation.get))
+    is_held, observation = (F.lit(False) if hold_back is None else hold_back).alias("is_held"), Observation()
+    is_valid = passes_all(lake.config.rules)
+    checked = _parsed_lines(lake, bronze, on_match, is_held).withColumn("admitted", is_valid & ~F.col("is_held"))
+    checked = checked.observe(observation, *_row_counts(), F.expr(f"count_if({AMBIGUOUS}) AS ambiguous"))
+    admitted, rest = draft.stage(checked.select(*lake.silver.schema.names, "admitted"), "admitted")
+    seen = observation.get
+    if seen["ambiguous"]:
+        # A valid line never merges with an invalid one.
+        sides = [(admitted, True), (rest.where(is_valid), False), (rest.where(~is_valid), False)]
+        merged = [merge_shared_keys(lines, on_match).withColumn("admitted", F.lit(flag)) for lines, flag in sides]
+        admitted, rest = draft.stage(reduce(DataFrame.union, merged), "admitted")
+    return Load(admitted, rest, QualityCounts(seen["total"], seen["invalid"]))
 
 
 def store_load(
@@ -127,9 +135,9 @@ def load_dates(lake: Lake, days: Collection[date]) -> dict[date, QualityCounts]:
     The rejects of all dates are stored, and the valid records of the dates that pass. No record moves back in time, so
     silver ends up the same in whatever order and however often the dates are loaded.
     """
-    dated = read_dates(lake, days).withColumn("day", ingest_date())
+    lines = _parsed_lines(lake, read_dates(lake, days), OnMatch.KEEP_LATEST, ingest_date().alias("day"))
     with Scratch() as scratch:
-        checked = scratch.store(_checked_records(lake, dated, OnMatch.KEEP_LATEST, "day"))
+        checked = scratch.store(lines.withColumn("admitted", passes_all(lake.config.rules)))
         quarantine_invalid(lake, scratch.store(one_per_record(checked.where("NOT admitted"))))
         per_day = checked.groupBy("day").agg(*_row_counts()).collect()
         counts = {day: QualityCounts(*own) for day, *own in sorted(per_day)}
@@ -170,17 +178,9 @@ def rebuild(lake: Lake) -> QualityCounts:
     return load.counts
 
 
-def _checked_records(lake: Lake, bronze: DataFrame, on_match: OnMatch, apart_by: str) -> DataFrame:
-    """`counted_records` with their fields and `admitted`. Lines are parsed once their copies have been merged.
-
-    Only the few lines that could share their key with another are judged before too, so that a valid one never merges
-    with an invalid one.
-    """
-    payload_format, is_valid = lake.config.payload_format, passes_all(lake.config.rules)
-    may_share_key = F.expr(MAY_SHARE_KEY)
-    lines = read_fields(bronze, payload_format, may_share_key).withColumn("side", may_share_key & is_valid)
-    records = counted_records(lines, on_match, [apart_by, "side"])
-    return read_fields(records.drop("side"), payload_format).withColumn("admitted", is_valid)
+def _parsed_lines(lake: Lake, bronze: DataFrame, on_match: OnMatch, apart_by: Column) -> DataFrame:
+    """`counted_lines` with their fields. Lines are parsed once their copies have been merged."""
+    return read_fields(counted_lines(bronze, on_match, [apart_by]), lake.config.payload_format)
 
 
 def _row_counts() -> list[Column]:

@@ -62,6 +62,7 @@ class Draft:
         self.number = base.number + 1
         self.workspace = workspace
         self.folder = workspace / workspace.name
+        self._stagings = 0
         self.start_from(base)
 
     @property
@@ -127,10 +128,14 @@ class Draft:
         self._write(self._with_partition(rows), self.folder, ORIGIN)
 
     def stage(self, rows: DataFrame, admitted: str | None = None) -> tuple[DataFrame, DataFrame]:
-        """Compute rows once into the workspace. Returns those whose column `admitted` is true, and the others."""
+        """Compute rows once into the workspace. Returns those whose column `admitted` is true, and the others.
+
+        A later call takes the place of an earlier one, whose rows it may read.
+        """
         self.check_schema(rows, admitted)
+        self._stagings += 1
         flag = F.col(admitted).cast("int") if admitted else F.lit(1)
-        write_parquet(rows.select(*self.schema.names, flag.alias(_STAGED)), self.workspace / _STAGED, _STAGED)
+        write_parquet(rows.select(*self.schema.names, flag.alias(_STAGED)), self._staging_folder(), _STAGED)
         folders = [filter(Location.exists, [self._staged(side)]) for side in (1, 0)]
         return tuple(read_parquet(self.table.spark, own, self.schema) for own in folders)
 
@@ -143,8 +148,11 @@ class Draft:
             self._staged(1).move_to(target := self.folder / f"{ORIGIN}={NEW}")
             self._add([target])
 
+    def _staging_folder(self) -> Location:
+        return self.workspace / f"staging-{self._stagings}"
+
     def _staged(self, side: int) -> Location:
-        return self.workspace / _STAGED / f"{_STAGED}={side}"
+        return self._staging_folder() / f"{_STAGED}={side}"
 
     def _with_partition(self, rows: DataFrame) -> DataFrame:
         value = self.table.partition_value

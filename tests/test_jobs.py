@@ -253,6 +253,16 @@ def test_one_key_can_stand_for_a_valid_and_an_invalid_line(lake):
     assert rows_of(lake.quarantine.read(), "source_file") == [("a",)]
 
 
+def test_different_lines_with_one_key_are_one_record_on_either_side(lake):
+    first, second = line("alpha"), line("beta")
+    valid = [bronze_row(f"{first}||{second}", "a"), bronze_row(second, f"a||{first}", at(2))]
+    invalid = [bronze_row("b||junk", "a", at(2)), bronze_row("junk", "a||b")]
+    assert load(lake, *valid, *invalid, bronze_row(first, "plain")) == QualityCounts(5, 2)
+    assert set(rows_of(lake.silver.read())) == {silver_row(second, f"a||{first}", at(2)), silver_row(first, "plain")}
+    assert sizes(lake)[1:3] == [1, 2]
+    assert rows_of(lake.quarantine.read(), "source_file", "raw_payload") == [("a", "b||junk")]
+
+
 def test_insert_only_keeps_stored_files_and_first_seen_times(spark, lake, either_join):
     load(lake, bronze_row(line("old"), when=at(5)))
     stored_files = files_of(lake.silver)

@@ -7,9 +7,9 @@ import pytest
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from logsmelt.functions.payload import record_id
+from logsmelt.functions.payload import AMBIGUOUS, record_id
 from logsmelt.operators import lookup
-from logsmelt.operators.merge import OnMatch, counted_records, one_per_record
+from logsmelt.operators.merge import OnMatch, counted_lines, merge_shared_keys, one_per_record
 from logsmelt.operators.ranking import with_running_totals
 from logsmelt.schemas import BRONZE
 from logsmelt.sources.scratch import materialize
@@ -84,6 +84,9 @@ def test_counting_records_by_hash_equals_ranking_their_rows(spark, on_match):
     bronze = frame(spark, BRONZE, [*rows, bronze_row(None, "alone"), bronze_row("nameless", None)])
     columns = ["record_id", "source_file", "raw_payload", "ingested_at", "copies"]
     ranked = one_per_record(bronze.withColumn("record_id", record_id()), on_match, copies="count(*)")
-    counted = counted_records(bronze, on_match)
-    assert rows_of(counted, *columns) == rows_of(ranked, *columns)
+    counted = counted_lines(bronze, on_match)
+    assert rows_of(merge_shared_keys(counted, on_match), *columns[:-1]) == rows_of(ranked, *columns[:-1])
+    assert rows_of(counted.groupBy("record_id").sum("copies")) == rows_of(ranked, "record_id", "copies")
+    plain_keys = rows_of(counted.where(~F.expr(AMBIGUOUS)), "record_id")
+    assert plain_keys and len(set(plain_keys)) == len(plain_keys)
     assert "Sort" not in counted._jdf.queryExecution().executedPlan().toString()
