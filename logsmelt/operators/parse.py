@@ -20,9 +20,9 @@ def with_column_once(rows: DataFrame, name: str, costly: Column) -> DataFrame:
     """Add a column that is evaluated once per row, whatever is done with it later.
 
     Catalyst pushes a filter through a projection by copying the projected expression into every place where the
-    filter uses it. It does not push one through a generator.
+    filter uses it. It does not push one through a generator, and this one needs no array built for each row.
     """
-    return rows.withColumn(name, F.explode(F.array(costly)))
+    return rows.withColumn(name, F.stack(F.lit(1), costly))
 
 
 def read_fields(lines: DataFrame, payload_format: PayloadFormat = AGENT_LOG_FORMAT) -> DataFrame:
@@ -31,8 +31,9 @@ def read_fields(lines: DataFrame, payload_format: PayloadFormat = AGENT_LOG_FORM
     No row is dropped. A field that is missing or mistyped is null while the others stay; a line that is no JSON
     object has only nulls. Keys are case-sensitive, and of a repeated key the last counts.
     """
-    payload, fields = _reading(payload_format.schema.json(), tuple(payload_format.columns.items()))
-    return with_column_once(lines, "payload", payload).select(*fields, F.expr("* EXCEPT (payload)"))
+    typed, checked, fields = _reading(payload_format.schema.json(), tuple(payload_format.columns.items()))
+    read = with_column_once(with_column_once(lines, "unchecked", typed), "payload", checked)
+    return read.select(*fields, F.expr("* EXCEPT (unchecked, payload)"))
 
 
 def parse_payloads(bronze: DataFrame, payload_format: PayloadFormat = AGENT_LOG_FORMAT) -> DataFrame:
@@ -42,15 +43,15 @@ def parse_payloads(bronze: DataFrame, payload_format: PayloadFormat = AGENT_LOG_
 
 
 @lru_cache
-def _reading(schema_json: str, paths: tuple[tuple[str, str], ...]) -> tuple[Column, list[Column]]:
-    """The parsed payload of a format and its fields. Building them takes long enough to show in every micro-batch."""
+def _reading(schema_json: str, paths: tuple[tuple[str, str], ...]) -> tuple[Column, Column, list[Column]]:
+    """A payload as parsed and as checked, and its fields. Building them anew would show in every micro-batch."""
     payload_format = PayloadFormat(StructType.fromJson(json.loads(schema_json)), dict(paths))
     schema = extended(payload_format.schema, **{_FAULT: STRING})
     # The reader pays for each broken line with exceptions. Most of these lines cannot even close an object.
     closed = F.expr("IF(contains(raw_payload, '}'), raw_payload, NULL)")
     typed = F.from_json(closed, schema, {"columnNameOfCorruptRecord": _FAULT})
     fields = [_field(path, payload_format.column_type(name)).alias(name) for name, path in paths]
-    return F.transform(F.array(typed), _unless_broken)[0], fields
+    return typed, _unless_broken(F.col("unchecked")), fields
 
 
 def _unless_broken(payload: Column) -> Column:
