@@ -35,12 +35,11 @@ class Subwords:
         self.owners, self.buckets = _ngrams(numbered.dictionary.cast(pa.string()))
 
     def bags(self, row_of_bucket: np.ndarray) -> "Bags":
-        """The texts over the buckets that have a row, not -1. Repeats of a word count by their logarithm."""
+        """The texts over the buckets that have a row, not -1. A word weighs by its share of the text's words."""
         rows = row_of_bucket[self.buckets]
         by_word = np.flatnonzero(rows >= 0)[np.argsort(self.owners[rows >= 0], kind="stable")]
         offsets = offsets_of(np.bincount(self.owners[by_word], minlength=self.n_words))
-        weights = 1 + np.log(self.counts)
-        weights *= _PER_WORDS / (np.bincount(self.texts, weights)[self.texts] + _PADDING_WORDS)
+        weights = self.counts * _PER_WORDS / (np.bincount(self.texts, self.counts)[self.texts] + _PADDING_WORDS)
 
         sizes = np.diff(offsets)[self.words]
         entries = np.repeat(self.texts, sizes) << 32 | rows[by_word][ranges(offsets[self.words], sizes)]

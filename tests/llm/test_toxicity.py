@@ -17,9 +17,9 @@ INSULTS = ["zqwarglox", "jyxthrumk", "krzywoblj"]
 MISSPELT = ["ZQWARGLOXES", "jyxthrumkk", "krzyw0blj"]
 
 
-def insulting(seed: int, insults: list[str], count: int = 120) -> str:
+def insulting(seed: int, insults: list[str], count: int = 120, every: int = 40) -> str:
     words, chance = words_of(prose(seed, count)), random.Random(seed)
-    return " ".join(chance.choice(insults) if at % 40 == 7 else word for at, word in enumerate(words))
+    return " ".join(chance.choice(insults) if at % every == 7 else word for at, word in enumerate(words))
 
 
 @pytest.fixture(scope="module")
@@ -57,6 +57,12 @@ def test_odd_rows_get_a_score_and_a_long_text_is_read_to_its_end(spark, model):
     assert score_toxicity(documents(spark, []), model).isEmpty()
 
 
+@pytest.mark.parametrize("count", [300, 20_000, 150_000])
+def test_the_same_share_of_insults_is_flagged_at_any_length(spark, model, count):
+    docs = documents(spark, [(0, prose(2000, count)), (1, insulting(2000, INSULTS, count, every=60))])
+    assert rows_of(score_toxicity(docs, model), "doc_id", "predicted") == [(0, 0), (1, 1)]
+
+
 def test_no_labels_and_one_class(spark):
     docs = documents(spark, [(1, prose(1)), (2, prose(2))])
     unsure, calm = (fit_toxicity(docs, frame(spark, "doc_id long, toxic int", rows)) for rows in ([], [(1, 0), (2, 0)]))
