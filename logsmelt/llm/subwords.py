@@ -1,8 +1,8 @@
 """A linear softmax over the average embedding of a text's character n-grams (Joulin et al., EACL 2017).
 
 A word is the bag of its n-grams, with marks for its start and end, and its vector is the sum of theirs. A spelling that
-training never saw still shares most of them with the word it stands for. N-grams are hashed into buckets, and only a
-chosen few buckets have an embedding.
+training never saw still shares most of them with the word it stands for. N-grams are hashed into buckets, and only
+chosen buckets have an embedding.
 """
 
 from typing import NamedTuple

@@ -21,7 +21,6 @@ from logsmelt.sources.scratch import Scratch
 
 THRESHOLD = 0.3
 MAX_DOCS_PER_CLASS = 20_000
-MAX_NGRAMS = 2048
 
 # An n-gram leans to a class if it is this many times as common there, and a G-test puts chance below one in a thousand.
 _MIN_LIFT, _MIN_G_STATISTIC = 5, 10.83
@@ -31,7 +30,6 @@ def fit_toxicity(
     docs: DataFrame,
     labels: DataFrame,
     max_docs_per_class: int = MAX_DOCS_PER_CLASS,
-    max_ngrams: int = MAX_NGRAMS,
     training: Training = Training(),
 ) -> SubwordModel:
     """Train on the whole texts of the documents that `labels` (`doc_id`, `toxic`) marks 0 or 1. Only texts are inputs.
@@ -50,7 +48,7 @@ def fit_toxicity(
         examples = scratch.store(chosen.select("text", "toxic").distinct())
         counts = examples.mapInArrow(_count_ngrams, "bucket long, clean long, toxic long")
         counts = scratch.store(counts.groupBy("bucket").agg(*[F.sum(name).alias(name) for name in ("clean", "toxic")]))
-        buckets = _leaning_buckets(counts, max_ngrams)
+        buckets = _leaning_buckets(counts)
         keyed = examples.withColumn("key", F.xxhash64("text", "toxic"))
         table = keyed.mapInArrow(partial(_bags, buckets), "key long, toxic int, rows array<int>, weights array<float>")
         table = table.toArrow().sort_by("key")
@@ -83,7 +81,8 @@ def _count_ngrams(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]
     yield pa.record_batch({"bucket": seen, "clean": counts[0, seen], "toxic": counts[1, seen]})
 
 
-def _leaning_buckets(counts: DataFrame, limit: int) -> np.ndarray:
+def _leaning_buckets(counts: DataFrame) -> np.ndarray:
+    """Every bucket that leans to a class. However large the vocabulary, there are at most 2^`BUCKET_BITS`."""
     all_clean, all_toxic = counts.agg(F.sum("clean"), F.sum("toxic")).first()
     if not (all_clean and all_toxic):
         return np.zeros(0, np.int64)
@@ -95,7 +94,7 @@ def _leaning_buckets(counts: DataFrame, limit: int) -> np.ndarray:
     statistic = surprise("clean") + surprise("toxic")
     rates = [F.col(name) / share + 2 for name, share in shares.items()]
     leaning = counts.where((statistic > _MIN_G_STATISTIC) & (F.greatest(*rates) >= _MIN_LIFT * F.least(*rates)))
-    return leaning.orderBy(statistic.desc(), "bucket").limit(limit).toArrow()["bucket"].to_numpy()
+    return np.sort(leaning.select("bucket").toArrow()["bucket"].to_numpy())
 
 
 def _bags(buckets: np.ndarray, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:

@@ -63,6 +63,22 @@ def test_the_same_share_of_insults_is_flagged_at_any_length(spark, model, count)
     assert rows_of(score_toxicity(docs, model), "doc_id", "predicted") == [(0, 0), (1, 1)]
 
 
+def test_the_rarer_words_of_a_large_toxic_vocabulary_are_learnt(spark):
+    # Insults made up for the test. The 80 common ones alone have over 2,000 n-grams.
+    chance = random.Random(0)
+    vocabulary = ["".join(chance.choices("bcdfghjklmnpqrstvwxz", k=12)) for _ in range(100)]
+    common, rare = vocabulary[:80], vocabulary[80:]
+    toxic = [(seed, insulting(seed, [insult])) for seed, insult in enumerate(common * 8 + rare * 5)]
+    rows = [*toxic, *[(seed, prose(seed)) for seed in range(len(toxic), 3200)]]
+    labels = frame(spark, "doc_id long, toxic int", [(seed, int(seed < len(toxic))) for seed, _ in rows])
+    model = fit_toxicity(documents(spark, rows), labels)
+
+    unseen = [(1, insulting(seed, [insult])) for seed, insult in enumerate(rare, 5000)]
+    unseen += [(0, prose(seed)) for seed in range(5000, 5020)]
+    predicted = rows_of(score_toxicity(documents(spark, unseen), model), "doc_id", "predicted")
+    assert (predicted.count((1, 1)), predicted.count((0, 0))) == (20, 20)
+
+
 def test_no_labels_and_one_class(spark):
     docs = documents(spark, [(1, prose(1)), (2, prose(2))])
     unsure, calm = (fit_toxicity(docs, frame(spark, "doc_id long, toxic int", rows)) for rows in ([], [(1, 0), (2, 0)]))
