@@ -17,14 +17,19 @@ _ROLE_LINE_FEED = "<|lf|>"
 
 
 def expand_prefixes(
-    conversations: DataFrame, target_role: str = "assistant", *, keep_tail: bool = True, examples_per_task: int = 0
+    conversations: DataFrame,
+    target_role: str = "assistant",
+    *,
+    keep_tail: bool = True,
+    examples_per_task: int = 0,
+    mark_last: bool = False,
 ) -> DataFrame:
     """One example per turn of `target_role` in `conversations` (`conv_id`, `turn`, `role`, `text`).
 
     The result has `conv_id`, `example_no` from 0, `n_turns`, `text` and the loss mask: `loss_length` code points from
     `loss_start`, counted from 0. It covers the text of the example's last turn and nothing else, so every reply is
     trained on once. With `keep_tail`, a conversation that does not end in a reply gets a last example with all its
-    turns and `has_target` false, and no turn is lost.
+    turns and `has_target` false, and no turn is lost. `mark_last` adds `is_last`, true for each one's last example.
 
     Turns go by `turn`, nulls last, then by role and text. Repeated rows are separate turns. A null text or role is
     empty. Rows without a `conv_id` belong to no conversation and are left out. Other columns are ignored.
@@ -39,15 +44,18 @@ def expand_prefixes(
         is_covered = F.try_element_at("examples", F.lit(-1))["n_turns"] == F.col("n_turns")
         examples = F.when(is_covered, F.col("examples")).otherwise(F.concat("examples", F.array(tail)))
         transcripts = transcripts.withColumn("examples", examples)
+    transcripts = transcripts.withColumn("last", F.size("examples") - 1)
     lots = _dealt_out(transcripts, examples_per_task) if examples_per_task else transcripts.withColumn("skip", F.lit(0))
-    return lots.select("conv_id", "text", "skip", F.posexplode("examples").alias("place", "example")).select(
+    number = F.col("skip") + F.col("place")
+    return lots.select("conv_id", "text", "skip", "last", F.posexplode("examples").alias("place", "example")).select(
         "conv_id",
-        (F.col("skip") + F.col("place")).alias("example_no"),
+        number.alias("example_no"),
         "example.n_turns",
         F.left("text", F.col("example.length")).alias("text"),
         "example.loss_start",
         "example.loss_length",
         "example.has_target",
+        *([(number == F.col("last")).alias("is_last")] if mark_last else []),
     )
 
 
@@ -110,4 +118,6 @@ def _dealt_out(transcripts: DataFrame, lot_size: int) -> DataFrame:
     skips = F.sequence(F.lit(0), F.greatest(F.size("examples") - 1, F.lit(0)), F.lit(lot_size))
     lots = transcripts.withColumn("skip", F.explode(skips))
     lots = lots.withColumn("examples", F.slice("examples", F.col("skip") + 1, F.lit(lot_size)))
+    # A lot travels with no more of the text than its longest example needs.
+    lots = lots.withColumn("text", F.left("text", F.try_element_at("examples", F.lit(-1))["length"]))
     return lots.repartition(shuffle_partitions(transcripts.sparkSession), "conv_id", "skip")

@@ -9,8 +9,12 @@ from pyspark.sql import functions as F
 from logsmelt.llm import chat, decontamination, quality, recipe, sharding, simhash, substring_dedup, token_files, urls
 from logsmelt.llm.rows import text_or_empty
 from logsmelt.llm.toxicity import fit_toxicity, score_toxicity
+from logsmelt.operators.lookup import join_lookup
 from logsmelt.sources.extract import read
-from logsmelt.sources.scratch import scratch_folder
+from logsmelt.sources.scratch import materialize, scratch_folder
+
+# Each lot of examples is shuffled with a copy of the text before it, so small lots would cost more than they save.
+EXAMPLES_PER_TASK = 256
 
 
 def repeated_passages(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -50,13 +54,30 @@ def curve_shards(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
-def chat_digests(conversations: DataFrame) -> DataFrame:
-    """Expand conversations into examples, and read each conversation's turns and trained text back from them."""
-    examples = chat.expand_prefixes(conversations).withColumn("target", chat.read_target())
+def chat_digests(conversations: DataFrame, examples_per_task: int = EXAMPLES_PER_TASK) -> DataFrame:
+    """Expand conversations into examples, and read each conversation's turns and trained text back from them.
+
+    A conversation with more than `examples_per_task` replies is dealt out over many tasks. The others are spared the
+    two further shuffles that this takes.
+    """
+    replies = conversations.where("conv_id IS NOT NULL AND role = 'assistant'").groupBy("conv_id").count()
+    long_ids = materialize(replies.where(F.col("count") > examples_per_task).select("conv_id"))
+    if long_ids.isEmpty():
+        return _read_back(conversations)
+    short, long = (join_lookup(conversations, long_ids, "conv_id", how) for how in ("left_anti", "left_semi"))
+    return _read_back(short).union(_read_back(long, examples_per_task))
+
+
+def _read_back(conversations: DataFrame, examples_per_task: int = 0) -> DataFrame:
+    examples = chat.expand_prefixes(conversations, examples_per_task=examples_per_task, mark_last=True)
+    # An aggregate may sort and spill its input, so only the last example takes its text along.
+    examples = examples.withColumns(
+        {"target": chat.read_target(), "chars": F.length("text"), "whole": F.when(F.col("is_last"), F.col("text"))}
+    )
     gathered = examples.groupBy("conv_id").agg(
-        chat.read_turns(F.max_by("text", "example_no")).alias("turns"),
+        chat.read_turns(F.max("whole")).alias("turns"),
         F.array_join(F.sort_array(F.collect_list(F.struct("example_no", "target")))["target"], "").alias("trained"),
-        F.sum(F.length("text")).alias("formatted_chars"),
+        F.sum("chars").alias("formatted_chars"),
         F.count_if("has_target").alias("n_examples"),
     )
     lines = F.transform("turns", lambda turn: F.concat(turn["role"], F.lit("\n"), turn["text"], F.lit("\n")))

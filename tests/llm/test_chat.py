@@ -1,5 +1,6 @@
 import hashlib
 import random
+import re
 from collections import defaultdict
 
 import pytest
@@ -8,6 +9,7 @@ from pyspark.sql import functions as F
 from logsmelt.llm import chat
 from logsmelt.llm.queries import chat_digests
 from logsmelt.sources.extract import read
+from logsmelt.sources.scratch import materialize
 from tests.builders import frame, rows_of
 from tests.llm.corpus import ODD_TEXTS, assert_native, table_rows, with_columns_named
 
@@ -75,6 +77,22 @@ def test_digests_read_back_every_turn(spark, extract):
         assert rows_of(digests.drop("formatted_chars", "n_examples")) == plain_digests(rows)
 
 
+def test_a_long_conversation_is_dealt_out_and_read_back_whole(spark, either_join):
+    # A made-up conversation of 600 replies that ends in a question, among the short ones.
+    long = [(100, turn, "assistant" if turn % 2 else "user", f"é<|{turn}") for turn in range(1201)]
+    rows = [*hostile_turns(), *long]
+    conversations = materialize(frame(spark, SCHEMA, [*rows, (None, 0, "assistant", "lost")]))
+    digests = chat_digests(conversations)
+
+    assert re.search(r"hashpartitioning\(conv_id\S+ skip", digests._jdf.queryExecution().executedPlan().toString())
+    assert_native(digests)
+    found = rows_of(digests)
+    assert [row[:5] for row in found] == plain_digests(rows)
+    examples = chat.expand_prefixes(conversations)
+    totals = examples.groupBy("conv_id").agg(F.sum(F.length("text")), F.count_if("has_target"))
+    assert [(row[0], *row[5:]) for row in found] == rows_of(totals)
+
+
 def test_one_shuffle_and_no_python(spark, extract):
     digests = chat_digests(read(spark, str(extract), "conversations"))
     assert_native(digests)
