@@ -1,7 +1,7 @@
 """Find the stored files that a keyed write has to touch, so that it can leave all others alone.
 
-Only key columns are read and only their hashes joined. What comes back is the name and size of each file with a match,
-and a filter of bounded size for the source files in which the matches lie.
+Only key columns are read and only their hashes joined. What comes back is the name and size of each file with a match.
+The source files in which the matches lie stay in Spark, as a table to join with.
 """
 
 import json
@@ -12,14 +12,14 @@ from pyspark.sql import Column, DataFrame, Observation
 from pyspark.sql import functions as F
 
 from logsmelt.functions.payload import record_id, record_origin
-from logsmelt.operators.lookup import fits_broadcast
+from logsmelt.operators.lookup import fits_broadcast, join_lookup
 from logsmelt.sources.draft import Draft, Files
+from logsmelt.sources.files import write_and_read
 
 # The bookmark of a table in which some `record_id` is not that of the row's own file and line.
 FOREIGN_KEYS = "has foreign keys"
 
-# The source files that a batch shares with a table are hashed to slots, which bounds their list. All powers of two.
-_MIN_SLOTS, _MAX_SLOTS, _SLOTS_PER_SOURCE = 1 << 12, 1 << 20, 32
+_KEY_HASH = "__key_hash"
 
 
 def foreign_keys(rows: DataFrame) -> Column:
@@ -30,17 +30,26 @@ def foreign_keys(rows: DataFrame) -> Column:
 
 
 class PossibleMatches(NamedTuple):
-    """The `stored` rows that could share a key with a batch. On both sides, only rows that meet `may_match` can."""
+    """The `stored` rows that could share a key with a batch.
+
+    On both sides, only rows of the source files that have their hash in `sources` can. Without `sources`, any row can.
+    """
 
     stored: DataFrame
-    may_match: Column
+    sources: DataFrame | None = None
+
+    def among(self, rows: DataFrame) -> DataFrame:
+        """Those of `rows` that may match."""
+        return rows if self.sources is None else _join_sources(rows, self.sources, "left_semi")
 
     def apart(self, rows: DataFrame, resolve: Callable[[DataFrame], DataFrame] = lambda rows: rows) -> DataFrame:
         """`rows`, of which only those that may match go through `resolve` and whatever it shuffles.
 
         Other tasks write them than the rest, so a source file that recurs in every load stays in few stored files.
         """
-        return rows.where(~self.may_match).unionByName(resolve(rows.where(self.may_match)))
+        if self.sources is None:
+            return resolve(rows)
+        return _join_sources(rows, self.sources, "left_anti").unionByName(resolve(self.among(rows)))
 
 
 def possible_matches(draft: Draft, records: DataFrame) -> PossibleMatches | None:
@@ -52,17 +61,21 @@ def possible_matches(draft: Draft, records: DataFrame) -> PossibleMatches | None
     if not draft.parts:
         return None
     if draft.bookmarks.get(FOREIGN_KEYS):
-        return PossibleMatches(draft.read(), F.lit(True))
-    found = _observe_hits(draft.read(), records, [record_origin()], files="file", slots=f"pmod(key_hash, {_MAX_SLOTS})")
-    if not (files := files_in(found["files"])):
+        return PossibleMatches(draft.read())
+    hits, observation = _observing_files(_hits(draft.read(), records, [record_origin()]).distinct())
+    sources = write_and_read(hits.select(_KEY_HASH), draft.workspace / "sources")
+    if not (files := files_in(observation.get["files"])):
         return None
-    may_match = _in_slots(F.xxhash64(record_origin()), json.loads(found["slots"]))
-    return PossibleMatches(draft.read(draft.names_of(files)).where(may_match), may_match)
+    # The hidden column that names a row's file would not survive the join.
+    stored = draft.read(draft.names_of(files)).withColumn("_metadata", stored_file())
+    return PossibleMatches(_join_sources(stored, sources, "left_semi"), sources)
 
 
 def files_matching(stored: DataFrame, wanted: DataFrame, columns: Sequence[Column | str]) -> Files:
     """The files of `stored` in which a row equals one of `wanted` in `columns`. Both may repeat values freely."""
-    return files_in(_observe_hits(stored, wanted, columns, files="file")["files"])
+    hits, observation = _observing_files(_hits(stored, wanted, columns))
+    hits.write.save(format="noop", mode="append")
+    return files_in(observation.get["files"])
 
 
 def stored_file() -> Column:
@@ -75,25 +88,20 @@ def files_in(listed: str) -> Files:
     return {file["file_path"]: file["file_size"] for file in json.loads(listed)}
 
 
-def _observe_hits(stored: DataFrame, wanted: DataFrame, columns: Sequence[Column | str], **of: str) -> dict[str, str]:
-    """For each SQL expression over `file` and `key_hash`, a JSON array of its distinct values in the matching rows."""
-    key = F.xxhash64(*columns).alias("key_hash")
+def _hits(stored: DataFrame, wanted: DataFrame, columns: Sequence[Column | str]) -> DataFrame:
+    """The hash of `columns` and the `file` of the rows of `stored` that match one of `wanted`."""
+    key = F.xxhash64(*columns).alias(_KEY_HASH)
     stored, wanted = stored.select(key, stored_file()), wanted.select(key)
     if fits_broadcast(wanted):
-        hits = stored.join(F.broadcast(wanted), "key_hash", "left_semi")
-    else:
-        # Left to itself, Spark would take one narrow column of well-compressed files for far smaller than it is.
-        hits = stored.distinct().join(wanted.distinct().hint("merge"), "key_hash", "left_semi")
-    observation, lists = Observation(), [F.expr(f"to_json(collect_set({sql})) AS {name}") for name, sql in of.items()]
-    hits.observe(observation, *lists).write.save(format="noop", mode="append")
-    return observation.get
-
-
-def _in_slots(hashed: Column, slots: list[int]) -> Column:
-    """True for every hash that falls into one of `slots`, and for a few others: a Bloom filter with one hash."""
-    size = min(max(_SLOTS_PER_SOURCE << len(slots).bit_length(), _MIN_SLOTS), _MAX_SLOTS)
-    words = [0] * (size // 32)
-    for slot in slots:
-        words[slot % size // 32] |= 1 << slot % 32
-    word = F.from_json(F.lit(json.dumps(words)), "array<long>")[F.shiftright(F.pmod(hashed, F.lit(size)), 5)]
-    return F.getbit(word, F.pmod(hashed, F.lit(32)).cast("int")) == 1
+        return stored.join(F.broadcast(wanted), _KEY_HASH, "left_semi")
+    # Left to itself, Spark would take one narrow column of well-compressed files for far smaller than it is.
+    return stored.distinct().join(wanted.distinct().hint("merge"), _KEY_HASH, "left_semi")
+
+
+def _observing_files(hits: DataFrame) -> tuple[DataFrame, Observation]:
+    observation = Observation()
+    return hits.observe(observation, F.to_json(F.collect_set("file")).alias("files")), observation
+
+
+def _join_sources(rows: DataFrame, sources: DataFrame, how: str) -> DataFrame:
+    return join_lookup(rows.withColumn(_KEY_HASH, F.xxhash64(record_origin())), sources, _KEY_HASH, how).drop(_KEY_HASH)

@@ -131,7 +131,7 @@ def replace_rows(table: Table, keys: DataFrame, rows: DataFrame, bookmarks: Book
     with new_version(table, "replace", bookmarks) as draft:
         if "record_id" in rows.columns and rows.agg(foreign_keys(rows)).first()[0]:
             draft.bookmarks[FOREIGN_KEYS] = True
-        _replace(draft, PossibleMatches(draft.read(), F.lit(True)) if draft.parts else None, keys, rows)
+        _replace(draft, PossibleMatches(draft.read()) if draft.parts else None, keys, rows)
 
 
 def delete_rows(table: Table, keys: DataFrame) -> None:
@@ -169,7 +169,7 @@ def _find_matches(
 ) -> tuple[DataFrame, Files]:
     """The stored keys among `staged`, with whether the new row `replaces` the old, and the files of those replaced."""
     stored = possible.stored.select("record_id", F.col("ingested_at").alias("stored_at"), stored_file())
-    pairs = join_unique(stored, staged.where(possible.may_match).select("record_id", "ingested_at"), "record_id")
+    pairs = join_unique(stored, possible.among(staged).select("record_id", "ingested_at"), "record_id")
     observation, losing_files = Observation(), F.collect_set(F.when(F.col("replaces"), F.col("file")))
     judged = pairs.withColumn("replaces", on_match.replaces(F.col("ingested_at"), F.col("stored_at")))
     judged = judged.observe(observation, F.to_json(losing_files).alias("files"))

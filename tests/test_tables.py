@@ -132,9 +132,16 @@ def test_a_source_that_recurs_in_every_load_does_not_drag_the_others_along(spark
     assert files_of_others() == before
 
 
-@pytest.mark.parametrize("max_slots", [64, search._MAX_SLOTS])
-def test_no_match_is_lost_however_many_sources_share_a_slot(spark, folder, monkeypatch, max_slots):
-    monkeypatch.setattr(search, "_MAX_SLOTS", max_slots)
+def test_only_the_rows_of_shared_sources_are_searched(spark, folder, either_join):
+    table = Table(spark, str(folder), SILVER)
+    stored = [silver_row(line(), f"{n}.jsonl") for n in range(1000)]
+    writes.append(table, frame(spark, SILVER, stored).coalesce(1))
+    with new_version(table, "search") as draft:
+        possible = search.possible_matches(draft, materialize(frame(spark, SILVER, stored[:120])))
+        assert rows_of(possible.stored, *SILVER.names) == sorted(stored[:120])
+
+
+def test_no_match_is_lost_however_many_sources_are_shared(spark, folder, either_join):
     table = Table(spark, str(folder), SILVER)
     stored = [silver_row(line(), f"{n}.jsonl") for n in range(300)]
     incoming = [silver_row(line(), f"{n}.jsonl", at(9)) for n in range(150, 450)]
