@@ -2,7 +2,8 @@
 
 import logging
 import math
-from collections.abc import Sequence
+from collections.abc import Iterator, Sequence
+from contextlib import contextmanager
 from dataclasses import dataclass
 from functools import reduce
 from itertools import pairwise
@@ -15,13 +16,14 @@ from logsmelt.functions.numbers import share
 from logsmelt.lake import Lake
 from logsmelt.operators.lookup import join_lookup
 from logsmelt.operators.merge import OnMatch
+from logsmelt.operators.parse import read_fields
 from logsmelt.operators.quality import passes_all, split_rows, tag_failures
 from logsmelt.operators.repair import repair_records, reread_records
 from logsmelt.sources.draft import new_version
 from logsmelt.sources.scratch import materialize, staged
 from logsmelt.sources.search import FOREIGN_KEYS
 from logsmelt.sources.table import COMPACT, REWRITTEN, Table, Version
-from logsmelt.sources.writes import delete_rows, overwrite, replace_records, upsert_records
+from logsmelt.sources.writes import delete_rows, delete_where, overwrite, replace_records, upsert_records
 
 logger = logging.getLogger(__name__)
 
@@ -114,16 +116,25 @@ def withdraw_failing(lake: Lake) -> None:
             rejects = failing.select(*schemas.QUARANTINE.names)
             replace_records(lake.quarantine, rejects, has_foreign_keys=has_foreign_keys)
             upsert_records(withdrawn_table(lake), failing.select(*schemas.SILVER.names))
-            delete_rows(lake.silver, failing.select("record_id"))
+            delete_where(lake.silver, ~passes_all(lake.config.rules))
 
 
-def release_passing(lake: Lake, on_match: OnMatch = OnMatch.REPLACE) -> DataFrame:
+@contextmanager
+def rejects_that_may_pass(lake: Lake) -> Iterator[DataFrame]:
+    """All quarantined rows of the records of which some row passes the lake's rules. No other can be released."""
+    rejects = lake.quarantine.read().withColumn("__key_hash", F.xxhash64("record_id"))
+    fresh = read_fields(rejects.drop(*lake.config.payload_format.columns), lake.config.payload_format)
+    with staged(fresh.where(passes_all(lake.config.rules)).select("__key_hash").distinct()) as keys:
+        yield join_lookup(rejects, keys, "__key_hash", "left_semi").drop("__key_hash")
+
+
+def release_passing(lake: Lake, on_match: OnMatch = OnMatch.REPLACE, rejects: DataFrame | None = None) -> DataFrame:
     """Move the quarantined records that pass the lake's rules to silver, also those whose lines have left bronze.
 
     They leave the quarantine only after silver has them. Returns every record that the quarantine held, read afresh,
-    with `dq_failed_rules` and `is_valid` under these rules.
+    with `dq_failed_rules` and `is_valid` under these rules. `rejects` narrows both to the rows of some records.
     """
-    records = reread_records(lake.quarantine.read(), lake.config.payload_format)
+    records = reread_records(lake.quarantine.read() if rejects is None else rejects, lake.config.payload_format)
     judged = materialize(tag_failures(records, lake.config.rules))
     passing = judged.where("is_valid").select(*lake.silver.schema.names)
     if not passing.isEmpty():

@@ -5,6 +5,7 @@ from functools import reduce
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from logsmelt.functions.payload import short_key
 from logsmelt.lake import Lake
 from logsmelt.sources.table import Table, Version
 
@@ -58,7 +59,7 @@ def rows_by_agent(bronze: DataFrame, silver: DataFrame, quarantine: DataFrame, g
 def records_lost_since(table: Table, earlier: Version) -> int:
     """How many records of an earlier version the table no longer has. Only the files that changed are read."""
     removed, added = table.read_difference(earlier, table.current())
-    return removed.select("record_id").distinct().join(added.select("record_id"), "record_id", "left_anti").count()
+    return removed.select(short_key()).join(added.select(short_key()), "record_id", "left_anti").distinct().count()
 
 
 def _stack(tables: dict[str, Table]) -> DataFrame:
