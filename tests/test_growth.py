@@ -20,6 +20,17 @@ from tests.usage import many_lines, usage_of
 LINES = 20_000
 
 
+def test_an_upsert_too_large_to_broadcast_shuffles_no_stored_line(spark, lake, monkeypatch):
+    monkeypatch.setattr(lookup, "BROADCAST_BYTES", 50_000)
+    silver.load_ungated(lake, many_lines(spark, LINES))
+    later = many_lines(spark, LINES, first=LINES // 2).withColumn("ingested_at", F.expr("TIMESTAMP_NTZ '2025-04-02'"))
+    usage = usage_of(spark, lambda: silver.load_ungated(lake, later, OnMatch.KEEP_LATEST))
+    assert rows_of(lake.silver.read(), "duration_ms", "ingested_at") == [
+        (n, at(1 if n < LINES // 2 else 2)) for n in range(LINES * 3 // 2)
+    ]
+    assert usage.shuffled_bytes < 150 * LINES
+
+
 def test_a_change_of_rules_writes_only_the_records_that_move(spark, lake):
     append(lake.bronze, many_lines(spark, LINES, first=-1))
     silver.clean_bronze(lake)
