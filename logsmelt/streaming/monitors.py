@@ -143,5 +143,5 @@ def _count_windows(runs: DataFrame, weight: int) -> DataFrame:
 
 def _added_to(table: Table, counts: DataFrame, key: list[str]) -> DataFrame:
     """The counts of a batch, one row per key, plus what the table has for the same keys."""
-    known = join_unique(table.read(), counts.select(key), key, "left_semi").select(*counts.columns)
+    known = join_unique(table.read(), counts.select(key), key, "left_semi", count_keys=True).select(*counts.columns)
     return known.union(counts).groupBy(key).agg(*[F.sum(name).alias(name) for name in counts.drop(*key).columns])

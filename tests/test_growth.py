@@ -50,3 +50,13 @@ def test_a_recheck_still_corrects_altered_rows_and_settles_shared_keys(spark, la
         append(lake.bronze, frame(spark, BRONZE, rows))
         silver.clean_bronze(lake, recheck_all=True)
         assert rows_of(lake.silver.read()) == sorted(right)
+
+
+def test_many_keys_in_small_files_are_not_collected(spark, lake):
+    count = 600_000
+    rows = materialize(spark.range(count).selectExpr("string(id div 100) AS agent", "id % 100 AS hour", "1 AS runs"))
+    table = lake.table("gold.hours", rows.schema)
+    append(table, rows)
+    usage = usage_of(spark, lambda: replace_rows(table, rows.drop("runs"), rows.withColumn("runs", F.lit(2))))
+    assert rows_of(table.read().groupBy("runs").count()) == [(2, count)]
+    assert usage.result_bytes < 2 * count
