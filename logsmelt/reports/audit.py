@@ -12,6 +12,7 @@ from logsmelt.operators.lookup import join_lookup
 from logsmelt.operators.overlap import overlap_groups
 from logsmelt.operators.parse import read_fields
 from logsmelt.operators.quality import Rules, passes_all
+from logsmelt.sources.files import bounded_tasks
 from logsmelt.sources.scratch import materialize
 
 
@@ -131,6 +132,8 @@ def collapsed_runs(
     records = bronze.groupBy("source_file", "raw_payload").agg(
         F.count("*").alias("copies"), F.count_distinct("ingested_at").alias("loads")
     )
+    with bounded_tasks(records):
+        records = materialize(records)
     return (
         read_fields(records, payload_format)
         .where(passes_all(rules))

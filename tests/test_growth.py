@@ -20,6 +20,14 @@ from tests.usage import many_lines, usage_of
 LINES = 20_000
 
 
+@pytest.fixture
+def small_tasks(monkeypatch, set_conf) -> None:
+    """Scale the bounds on a task down to the size of the tests' tables."""
+    bounds = {"spark.sql.files.maxPartitionBytes": 1024, "spark.sql.adaptive.advisoryPartitionSizeInBytes": 16 * 1024}
+    monkeypatch.setattr(files, "TASK_BYTES", bounds, raising=False)
+    set_conf("spark.sql.adaptive.coalescePartitions.minPartitionSize", "1k")
+
+
 def test_an_upsert_too_large_to_broadcast_shuffles_no_stored_line(spark, lake, monkeypatch):
     monkeypatch.setattr(lookup, "BROADCAST_BYTES", 50_000)
     silver.load_ungated(lake, many_lines(spark, LINES))
@@ -60,3 +68,10 @@ def test_many_keys_in_small_files_are_not_collected(spark, lake):
     usage = usage_of(spark, lambda: replace_rows(table, rows.drop("runs"), rows.withColumn("runs", F.lit(2))))
     assert rows_of(table.read().groupBy("runs").count()) == [(2, count)]
     assert usage.result_bytes < 2 * count
+
+
+def test_more_lines_to_collapse_make_more_tasks(spark, small_tasks):
+    lines, found = many_lines(spark, LINES), []
+    usage = usage_of(spark, lambda: found.extend(rows_of(collapsed_runs(lines))))
+    assert found == [("alpha", LINES, LINES, 0, 0)]
+    assert usage.shuffled_rows_per_task < LINES / 5
