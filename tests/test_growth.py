@@ -75,3 +75,9 @@ def test_more_lines_to_collapse_make_more_tasks(spark, small_tasks):
     usage = usage_of(spark, lambda: found.extend(rows_of(collapsed_runs(lines))))
     assert found == [("alpha", LINES, LINES, 0, 0)]
     assert usage.shuffled_rows_per_task < LINES / 5
+
+
+def test_a_larger_rebuild_makes_more_tasks(spark, lake, small_tasks):
+    append(lake.bronze, many_lines(spark, LINES))
+    assert usage_of(spark, lambda: silver.rebuild(lake)).shuffled_rows_per_task < LINES / 5
+    assert lake.silver.read().count() == LINES
