@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 
 from logsmelt import schemas
 from logsmelt.functions.numbers import share
+from logsmelt.functions.payload import short_key
 from logsmelt.lake import Lake
 from logsmelt.operators.lookup import join_lookup
 from logsmelt.operators.merge import OnMatch
@@ -196,8 +197,8 @@ def version_history(table: Table) -> DataFrame:
 
 def _differing_records(table: Table, old: Version, new: Version) -> DataFrame:
     removed, added = table.read_difference(old, new)
-    before = removed.select("record_id", F.col("ingested_at").alias("before"))
-    after = added.select("record_id", F.col("ingested_at").alias("after"))
+    before = removed.select(short_key(), F.col("ingested_at").alias("before"))
+    after = added.select(short_key(), F.col("ingested_at").alias("after"))
     return before.unionByName(after, allowMissingColumns=True).withColumn("version_no", F.lit(new.number))
 
 

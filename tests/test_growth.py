@@ -81,3 +81,11 @@ def test_a_larger_rebuild_makes_more_tasks(spark, lake, small_tasks):
     append(lake.bronze, many_lines(spark, LINES))
     assert usage_of(spark, lambda: silver.rebuild(lake)).shuffled_rows_per_task < LINES / 5
     assert lake.silver.read().count() == LINES
+
+
+def test_versions_are_compared_without_shuffling_hex_keys(spark, lake):
+    create(lake.silver)
+    silver.load_ungated(lake, many_lines(spark, LINES))
+    history = maintenance.version_history(lake.silver)
+    assert usage_of(spark, history.collect).shuffled_bytes < 40 * LINES
+    assert rows_of(history) == [(0, 0, 0, 0, 0, None), (1, LINES, LINES, 0, 0, at(1))]
