@@ -89,3 +89,18 @@ def test_versions_are_compared_without_shuffling_hex_keys(spark, lake):
     history = maintenance.version_history(lake.silver)
     assert usage_of(spark, history.collect).shuffled_bytes < 40 * LINES
     assert rows_of(history) == [(0, 0, 0, 0, 0, None), (1, LINES, LINES, 0, 0, at(1))]
+
+
+def test_a_load_by_date_shuffles_and_writes_each_line_once(spark, lake):
+    append(lake.bronze, many_lines(spark, LINES))
+    usage = usage_of(spark, lambda: silver.load_dates(lake, [at(1).date()]))
+    assert usage.written_rows == lake.silver.read().count() == LINES
+    assert usage.shuffled_bytes < 50 * LINES
+
+
+def test_a_refused_date_moves_no_record_but_is_the_latest_ingest_of_its_rejects(spark, lake):
+    rows = [*[bronze_row(line())] * 3, bronze_row("junk"), *[bronze_row(text, when=at(2)) for text in (line(), "junk")]]
+    append(lake.bronze, frame(spark, BRONZE, rows))
+    silver.load_dates(lake, [at(1).date(), at(2).date()])
+    assert rows_of(lake.silver.read()) == [silver_row(line())]
+    assert rows_of(lake.quarantine.read(), "raw_payload", "ingested_at") == [("junk", at(2))]
