@@ -104,3 +104,12 @@ def test_a_refused_date_moves_no_record_but_is_the_latest_ingest_of_its_rejects(
     silver.load_dates(lake, [at(1).date(), at(2).date()])
     assert rows_of(lake.silver.read()) == [silver_row(line())]
     assert rows_of(lake.quarantine.read(), "raw_payload", "ingested_at") == [("junk", at(2))]
+
+
+def test_the_keys_of_rejects_from_new_files_are_not_collected(spark, lake):
+    recurring = frame(spark, BRONZE, [bronze_row("junk", "daily.jsonl")])
+    silver.load_ungated(lake, recurring)
+    batch = many_lines(spark, 3 * LINES, status="unheard of").union(recurring)
+    usage = usage_of(spark, lambda: silver.load_ungated(lake, batch))
+    assert lake.quarantine.read().count() == 3 * LINES + 1
+    assert usage.result_bytes < 3 * LINES * 15
