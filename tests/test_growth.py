@@ -113,3 +113,11 @@ def test_the_keys_of_rejects_from_new_files_are_not_collected(spark, lake):
     usage = usage_of(spark, lambda: silver.load_ungated(lake, batch))
     assert lake.quarantine.read().count() == 3 * LINES + 1
     assert usage.result_bytes < 3 * LINES * 15
+
+
+def test_a_larger_first_load_makes_more_tasks_and_leaves_the_settings_alone(spark, lake, small_tasks):
+    append(lake.bronze, many_lines(spark, LINES))
+    settings = {key: spark.conf.get(key) for key in ("spark.sql.shuffle.partitions", *files.TASK_BYTES)}
+    assert usage_of(spark, lambda: silver.clean_bronze(lake)).shuffled_rows_per_task < LINES / 5
+    assert lake.silver.read().count() == LINES
+    assert {key: spark.conf.get(key) for key in settings} == settings
