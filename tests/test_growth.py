@@ -121,3 +121,10 @@ def test_a_larger_first_load_makes_more_tasks_and_leaves_the_settings_alone(spar
     assert usage_of(spark, lambda: silver.clean_bronze(lake)).shuffled_rows_per_task < LINES / 5
     assert lake.silver.read().count() == LINES
     assert {key: spark.conf.get(key) for key in settings} == settings
+
+
+def test_more_unseen_lines_make_more_tasks(spark, lake, small_tasks):
+    silver.load_ungated(lake, many_lines(spark, 10))
+    append(lake.bronze, many_lines(spark, LINES))
+    assert usage_of(spark, lambda: silver.insert_unseen(lake)).shuffled_rows_per_task < LINES / 5
+    assert lake.silver.read().count() == LINES
