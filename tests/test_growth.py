@@ -1,5 +1,6 @@
 """What the jobs shuffle, write, collect and hold per row. All log lines here are made up for the tests."""
 
+from contextlib import ExitStack
 from dataclasses import replace
 
 import pytest
@@ -11,6 +12,7 @@ from logsmelt.operators.merge import OnMatch
 from logsmelt.plans import maintenance, silver
 from logsmelt.reports.audit import collapsed_runs
 from logsmelt.schemas import BRONZE, SILVER
+from logsmelt.session import overridden, shuffle_partitions
 from logsmelt.sources import files
 from logsmelt.sources.scratch import materialize
 from logsmelt.sources.writes import append, create, replace_rows
@@ -128,3 +130,23 @@ def test_more_unseen_lines_make_more_tasks(spark, lake, small_tasks):
     append(lake.bronze, many_lines(spark, LINES))
     assert usage_of(spark, lambda: silver.insert_unseen(lake)).shuffled_rows_per_task < LINES / 5
     assert lake.silver.read().count() == LINES
+
+
+def test_a_first_load_spreads_the_lines_of_a_split_over_several_tasks(spark, lake, small_tasks, monkeypatch):
+    splits = 8
+    append(lake.bronze, many_lines(spark, LINES))
+    monkeypatch.setitem(files.TASK_BYTES, "spark.sql.files.maxPartitionBytes", lake.bronze.current().size // splits)
+    assert usage_of(spark, lambda: silver.clean_bronze(lake)).shuffled_rows_per_task < 0.6 * LINES / splits
+    assert rows_of(lake.silver.read(), "duration_ms") == [(n,) for n in range(LINES)]
+
+
+def test_a_setting_holds_until_the_last_of_overlapping_blocks_ends(spark):
+    own, key = shuffle_partitions(spark), "spark.sql.shuffle.partitions"
+    with ExitStack() as first, ExitStack() as second:
+        first.enter_context(overridden(spark, {key: "7"}))
+        second.enter_context(overridden(spark, {key: "9"}))
+        with overridden(spark, {key: str(own)}):
+            assert shuffle_partitions(spark) == own
+        first.close()
+        assert shuffle_partitions(spark) == 9
+    assert shuffle_partitions(spark) == own
