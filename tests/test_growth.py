@@ -150,3 +150,23 @@ def test_a_setting_holds_until_the_last_of_overlapping_blocks_ends(spark):
         first.close()
         assert shuffle_partitions(spark) == 9
     assert shuffle_partitions(spark) == own
+
+
+def test_an_insert_writes_its_records_in_bounded_tasks(spark, lake, small_tasks, monkeypatch, set_conf):
+    monkeypatch.setitem(files.TASK_BYTES, "spark.sql.files.maxPartitionBytes", 64 * 1024)
+    set_conf("spark.sql.shuffle.partitions", 20)
+    silver.load_ungated(lake, many_lines(spark, 10))
+    append(lake.bronze, many_lines(spark, LINES))
+    silver.insert_unseen(lake)
+    per_file = lake.silver.read().groupBy("_metadata.file_path").count()
+    assert per_file.agg(F.max("count")).first()[0] < LINES / 8
+    assert rows_of(lake.silver.read(), "duration_ms") == [(n,) for n in range(LINES)]
+
+
+def test_the_stored_lines_of_one_file_are_searched_by_many_tasks(spark, lake, small_tasks, monkeypatch):
+    monkeypatch.setattr(lookup, "BROADCAST_BYTES", 200_000)
+    monkeypatch.setitem(files.TASK_BYTES, "spark.sql.files.maxPartitionBytes", 64 * 1024)
+    silver.load_ungated(lake, many_lines(spark, LINES))
+    append(lake.bronze, many_lines(spark, LINES // 4, first=LINES * 7 // 8))
+    assert usage_of(spark, lambda: silver.insert_unseen(lake)).shuffled_rows_per_task < LINES / 5
+    assert rows_of(lake.silver.read(), "duration_ms") == [(n,) for n in range(LINES * 9 // 8)]
